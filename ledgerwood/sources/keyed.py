@@ -1,0 +1,69 @@
+"""Upserts and deletes on a stored table, at a write cost that follows the size of the change."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerwood.sources.store import Commit, Draft, Store
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null key, kept as a full copy plus the changes since.
+
+    Every ``fold_every`` commits the changes are folded into a new full copy, which bounds the
+    files that a read opens and the versions that one key can have.
+    """
+
+    store: Store
+    name: str
+    keys: Sequence[str]
+    fold_every: int = 16
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key occurs in ``only``."""
+        rows = self._merged(self._since_full_copy())
+        if only is None:
+            return rows
+        return rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+
+    def upsert(self, draft: Draft, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Insert or update ``rows``. Keys of ``replacing`` that are not among them are deleted."""
+        commits = self._since_full_copy()
+        if not commits:
+            draft.write(self.name, rows)
+            return
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if replacing is not None:
+            deletes = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(deletes, allowMissingColumns=True)
+        draft.write(self._changes, changes.withColumn("_commit", F.lit(draft.number)))
+        if len(commits) >= self.fold_every:
+            draft.write(self.name, self._merged([*commits, draft]))
+
+    def _since_full_copy(self) -> list[Commit]:
+        commits = self.store.commits()
+        for start in reversed(range(len(commits))):
+            if self.name in commits[start].schemas:
+                return commits[start:]
+        return []
+
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        full_copy = self.store.read_all(self.name, commits[:1])
+        later = [commit for commit in commits[1:] if self._changes in commit.schemas]
+        if not later:
+            return full_copy
+        changes = self.store.read_all(self._changes, later)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"), "_deleted")
+        changed = (
+            changes.withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1 AND NOT _deleted")
+            .select(*full_copy.columns)
+        )
+        return changed.unionByName(full_copy.join(changes, list(self.keys), "left_anti"))
