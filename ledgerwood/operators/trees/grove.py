@@ -1,0 +1,214 @@
+"""One request at a time on a grove: a bounded group of trees that requests tie together.
+
+A delete recodes activities, which changes what later requests mean. A mixed log therefore has to be
+resolved as it is applied. Each rule here does what its bulk operator does for a single request.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from itertools import groupby
+from operator import attrgetter
+
+from ledgerwood.operators.trees.forest import FIXED
+from ledgerwood.operators.trees.funding import Budget, fund_up_to_cap
+
+
+@dataclass(eq=False, kw_only=True)
+class _Activity(Budget):
+    m_id: int
+    mer_node: int
+    mer_parent: int | None = None
+    mer_name: str | None
+    mer_code: str | None
+    cp: int | None
+    years: tuple[int | None, int | None]
+    type_fin: int | None
+    children: set["_Activity"] = field(default_factory=set, init=False)
+    links: dict[int, int | None] = field(default_factory=dict, init=False)
+
+    @classmethod
+    def of(cls, row: tuple) -> "_Activity":
+        copied = ("fin", "m_id", "mer_node", "mer_parent", "mer_name", "mer_code", "cp", "type_fin")
+        values = {name: getattr(row, name) for name in copied}
+        return cls(fixed=row.type_fin == FIXED, years=(row.year_start, row.year_stop), **values)
+
+    def move_under(self, parent: "_Activity | None") -> None:
+        if self.parent:
+            self.parent.children.remove(self)
+            self.parent.children_sum -= self.fin or 0
+        self.parent = parent
+        if parent:
+            self.mer_parent = parent.mer_node
+            parent.children.add(self)
+            parent.children_sum += self.fin or 0
+
+    def hand_links_to(self, other: "_Activity") -> None:
+        links, self.links = self.links, {}
+        other.links.update(links)
+
+    def subtree(self) -> list["_Activity"]:
+        """Itself and all below it, parents first."""
+        found = [self]
+        for activity in found:
+            found.extend(activity.children)
+        return found
+
+
+class _Refusal(Exception):
+    """Why a request changes nothing."""
+
+
+def _require(condition: object, reason: str) -> None:
+    if not condition:
+        raise _Refusal(reason)
+
+
+class _Grove:
+    """Activities by id and by name and code. The public methods are named for request kinds."""
+
+    def __init__(self):
+        self.by_id: dict[int, _Activity] = {}
+        self._by_key: dict[tuple, set[_Activity]] = defaultdict(set)
+
+    def plant(self, activity: _Activity, parent: _Activity | None = None) -> _Activity:
+        self.by_id[activity.m_id] = activity
+        self._by_key[activity.mer_name, activity.mer_code].add(activity)
+        activity.move_under(parent)
+        return activity
+
+    def _fell(self, activity: _Activity) -> None:
+        del self.by_id[activity.m_id]
+        self._by_key[activity.mer_name, activity.mer_code].remove(activity)
+        activity.move_under(None)
+
+    def _named(self, name: str | None, code: str | None) -> set[_Activity]:
+        return set() if name is None or code is None else self._by_key[name, code]
+
+    def _only(self, name: str | None, code: str | None, subject: str = "activity") -> _Activity:
+        found = self._named(name, code)
+        _require(len(found) == 1, f"{subject}_{'ambiguous' if found else 'not_found'}")
+        return next(iter(found))
+
+    def _target(self, call: tuple) -> _Activity:
+        target = self._only(call.mer_name, call.mer_code)
+        _require(call.obstacle is None, call.obstacle)
+        return target
+
+    def add_node(self, call: tuple) -> None:
+        _require(not self._named(call.mer_name, call.mer_code), "exists")
+        parents = self._named(call.other_name, call.other_code)
+        _require(len(parents) <= 1, "ambiguous")
+        child, parent = _Activity.of(call), next(iter(parents), None)
+        if parent:
+            if None not in parent.years:
+                span = range(parent.years[0], parent.years[1] + 1)
+                pairs = zip(child.years, parent.years)
+                child.years = tuple(y if y is not None and y in span else own for y, own in pairs)
+            cap = parent.cap()
+            if cap is not None and child.fin is not None:
+                child.fin = min(child.fin, cap)
+            if any(user is not None for user in parent.links.values()):
+                parent.hand_links_to(child)
+        self.plant(child, parent)
+
+    def delete_node(self, call: tuple) -> None:
+        target = self._target(call)
+        _require(not target.loops(), "ancestors_loop")
+        parent = target.parent
+        for activity in target.subtree():
+            self._fell(activity)
+        if parent is None:
+            return
+        if len(parent.children) == 1:
+            (lone,) = parent.children
+            self._fell(lone)
+            lone.hand_links_to(parent)
+            for child in list(lone.children):
+                child.move_under(parent)
+        ranked = sorted((len(c.mer_code or ""), c.mer_code or "", c.m_id) for c in parent.children)
+        positions = {m_id: position for position, (_, _, m_id) in enumerate(ranked, 1)}
+        for activity in parent.subtree()[1:]:
+            segment = positions.get(activity.m_id) or (activity.mer_code or "").rpartition(".")[2]
+            self._by_key[activity.mer_name, activity.mer_code].remove(activity)
+            activity.mer_code = f"{activity.parent.mer_code or ''}.{segment}"
+            self._by_key[activity.mer_name, activity.mer_code].add(activity)
+
+    def set_budget(self, call: tuple) -> None:
+        target = self._target(call)
+        _require(call.fin is not None, "no_amount")
+        _require(not target.loops(), "ancestors_loop")
+        obstacle, _ = fund_up_to_cap(target, call.fin)
+        _require(obstacle is None, obstacle)
+
+    def add_member(self, call: tuple) -> None:
+        leaf = self._target(call)
+        _require(not leaf.children, "not_leaf")
+        _require(call.usr_id not in leaf.links.values(), "already_member")
+        if leaf.links:
+            _require(None not in (call.fin, leaf.fin) and call.fin < leaf.fin, "too_large")
+            halves = [
+                replace(
+                    leaf,
+                    m_id=call.m_id + offset,
+                    mer_node=call.mer_node + offset,
+                    mer_code=f"{leaf.mer_code}.{offset + 1}",
+                    fin=fin,
+                    parent=None,
+                )
+                for offset, fin in enumerate((leaf.fin - call.fin, call.fin))
+            ]
+            leaf.hand_links_to(self.plant(halves[0], leaf))
+            leaf = self.plant(halves[1], leaf)
+        elif call.fin is not None and not leaf.loops():
+            fund_up_to_cap(leaf, call.fin)
+        leaf.links[call.mtu_id] = call.usr_id
+
+    def remove_member(self, call: tuple) -> None:
+        leaf = self._target(call)
+        _require(not leaf.children, "not_leaf")
+        _require(call.usr_id in leaf.links.values(), "not_member")
+        leaf.links = {link: user for link, user in leaf.links.items() if user != call.usr_id}
+
+    def replace_member(self, call: tuple) -> None:
+        links = self._target(call).links
+        _require(call.usr_id in links.values(), "not_member")
+        _require(call.new_usr_id not in links.values(), "already_member")
+        links.update({link: call.new_usr_id for link, user in links.items() if user == call.usr_id})
+
+    def move_members(self, call: tuple) -> None:
+        source = self._target(call)
+        source.hand_links_to(self._only(call.other_name, call.other_code, "destination"))
+
+
+ACTIVITY, LINK, REQUEST = range(3)
+
+GROVE_RESULTS = """
+    role INT, request_id BIGINT, obstacle STRING, mtu_id BIGINT, usr_id BIGINT,
+    m_id BIGINT, mer_name STRING, mer_code STRING, mer_parent BIGINT, mer_node BIGINT, cp BIGINT,
+    year_start INT, year_stop INT, fin DECIMAL(18,4), type_fin INT
+"""
+
+
+def tend_grove(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Apply a grove's requests, which arrive after its activities and links, in order."""
+    grove = _Grove()
+    for role, records in groupby(rows, attrgetter("role")):
+        if role == ACTIVITY:
+            by_node = {row.mer_node: grove.plant(_Activity.of(row)) for row in records}
+            for activity in by_node.values():
+                activity.move_under(by_node.get(activity.mer_parent))
+        elif role == LINK:
+            for link in records:
+                grove.by_id[link.m_id].links[link.mtu_id] = link.usr_id
+        else:
+            for call in records:
+                try:
+                    getattr(grove, call.kind)(call)
+                    yield REQUEST, call.request_id
+                except _Refusal as refusal:
+                    yield REQUEST, call.request_id, str(refusal)
+    for it in grove.by_id.values():
+        place = (it.m_id, it.mer_name, it.mer_code, it.mer_parent, it.mer_node)
+        yield ACTIVITY, None, None, None, None, *place, it.cp, *it.years, it.fin, it.type_fin
+        yield from ((LINK, None, None, *link, it.m_id) for link in it.links.items())
