@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def _restate(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.withColumns({key: F.expr(f"IF(`{key}` IS NULL, NULL, `{key}`)") for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def skew_join(

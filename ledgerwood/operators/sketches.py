@@ -5,8 +5,6 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.money import or_zero
-
 # 2**15 registers give a standard error of about 0.6%.
 _HLL_BITS = 15
 _QUANTILES = {"low_amt": 0.0015, "median_amt": 0.5, "high_amt": 0.9985}
@@ -77,11 +75,12 @@ def busiest_clients(txns: DataFrame, share: float = 0.002) -> DataFrame:
         .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("merge_task")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Merging no sketches at all is an error, which an ungrouped aggregate would run into.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            or_zero(F.sum("rows")).alias("total_count"),
+            F.sum("rows").alias("total_count"),
         )
-        .where("total_count > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total_count")
         .toDF("client_id", "approx_count", "total_count")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_count"))

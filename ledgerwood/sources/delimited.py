@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -20,10 +21,10 @@ _ISO_DATE = r"^[+-]?\d{4,}-\d{2}-\d{2}$"
 _RAGGED = "_ragged_record"
 
 
-def write_extract(rows: DataFrame, path: str, line_end: str = "\n") -> None:
+def write_extract(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder of text files, each with a header; dates are ``yyyy-MM-dd``."""
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    text.write.options(**_DIALECT, lineSep=line_end).csv(path)
+    text.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def _parsed(field: StructField) -> Column:

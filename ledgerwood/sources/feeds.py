@@ -33,8 +33,8 @@ def backfill(rows: DataFrame, arrival: Column, folder: str, deliveries: int) ->
             else:
                 draft.write("rows/delivery=000000", rows)
     depot.files.make_folder(inbox)
-    if depot.files.glob(f"{inbox}/*"):
+    if depot.files.glob(inbox, "*"):
         yield inbox
-    for pending in depot.files.glob(f"{depot.latest().path}/rows/delivery=*"):
+    for pending in depot.files.glob(depot.latest().path, "rows/delivery=*"):
         depot.files.move(pending, f"{inbox}/{pending.rpartition('=')[2]}")
         yield inbox

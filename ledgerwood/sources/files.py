@@ -1,8 +1,15 @@
 """The few file operations that Spark's writers lack, on any file system that Hadoop supports."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """Escape a path for readers that would take its brackets or stars for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -10,9 +17,9 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match, sorted."""
-        found = self._system.globStatus(self._path(pattern)) or []
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match, sorted."""
+        found = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
         return sorted(status.getPath().toString() for status in found)
 
     def make_folder(self, path: str) -> None:

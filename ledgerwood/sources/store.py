@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerwood.sources.files import Files
+from ledgerwood.sources.files import Files, literal
 from ledgerwood.sources.scratch import scratch_folder
 from ledgerwood.sources.tables import conform
 
@@ -64,7 +64,7 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        markers = self.files.glob(f"{self.root}/*/{_MARKER}")
+        markers = self.files.glob(self.root, f"*/{_MARKER}")
         return [Commit(self, marker.split("/")[-2]) for marker in markers]
 
     def latest(self) -> Commit | None:
@@ -113,4 +113,4 @@ class Store:
         if not holding:
             raise FileNotFoundError(f"no table {table} in {self.root}")
         reader = self.spark.read.schema(StructType.fromJson(holding[-1].schemas[table]))
-        return reader.parquet(*(f"{commit.path}/{table}" for commit in holding))
+        return reader.parquet(*(literal(f"{commit.path}/{table}") for commit in holding))
