@@ -10,7 +10,7 @@ The functions below read the columns named in ``MOMENTS``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.money import UNITS_PER_WHOLE, from_units, to_units
+from ledgerwood.functions.money import UNITS_PER_WHOLE, to_units
 
 MOMENTS = ("n", "units", "squares", "rough_squares")
 
@@ -48,22 +48,11 @@ def stddev() -> Column:
     return F.sqrt(_variance_in_units()) / UNITS_PER_WHOLE
 
 
-def _reach(sigmas: float) -> Column:
-    """The allowed distance from the mean in units, times ``n`` so that the mean stays whole."""
+def reach(sigmas: float) -> Column:
+    """The greatest ``departure`` that lies within ``sigmas`` deviations."""
     return F.sqrt(_variance_in_units()) * F.col("n") * (sigmas * _TIE_MARGIN)
 
 
-def is_outlier(amount: str, sigmas: float) -> Column:
-    """Whether an amount lies strictly more than ``sigmas`` deviations from the mean."""
-    distance = F.abs(to_units(F.col(amount)) * F.col("n") - F.col("units"))
-    return distance.cast("double") > _reach(sigmas)
-
-
-def normal_range(sigmas: float) -> tuple[Column, Column]:
-    """The lowest and the highest amount that is no outlier."""
-    reach = F.floor(_reach(sigmas).cast("decimal(38,4)"))
-
-    def floor_of_mean(units: Column) -> Column:
-        return from_units((units - F.pmod(units, F.col("n"))) / F.col("n"))
-
-    return -floor_of_mean(reach - F.col("units")), floor_of_mean(reach + F.col("units"))
+def departure(amount: str) -> Column:
+    """How far an amount lies above the mean, in units and times ``n`` so that it stays whole."""
+    return (to_units(F.col(amount)) * F.col("n") - F.col("units")).cast("double")

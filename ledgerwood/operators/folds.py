@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice, zip_longest
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -17,14 +18,61 @@ from ledgerwood.operators.running import numbered
 from ledgerwood.sources.scratch import stage
 
 WAVE_SIZE = 100_000
+_BATCH_ROWS = 10_000
 
 # Folds travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(ledgerwood)
 
 
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _group_starts(rows: pa.RecordBatch | pa.Table, keys: Sequence[str]) -> list[int]:
+    changes = np.zeros(len(rows) - 1, bool)
+    for key in keys:
+        for part in (rows[key].is_null(), rows[key].fill_null(0)):
+            values = part.to_numpy(zero_copy_only=False)
+            changes |= values[1:] != values[:-1]
+    return [0, *(np.flatnonzero(changes) + 1).tolist()]
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    transform: Callable[[pa.Table, list[int]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``transform(table, starts)`` on Arrow tables of whole groups, each sorted by ``order``.
+
+    Unlike with ``applyInArrow``, many small groups share one call; ``starts`` are their first rows.
+    The keys are integers, and callers bound the size of a group.
+    """
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        unfinished = []
+        for batch in batches:
+            if last_start := _group_starts(batch, keys)[-1]:
+                yield pa.Table.from_batches([*unfinished, batch[:last_start]])
+                unfinished = []
+            unfinished.append(batch[last_start:])
+        if unfinished:
+            yield pa.Table.from_batches(unfinished)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            yield from transform(table, _group_starts(table, keys)).to_batches(_BATCH_ROWS)
+
+    return _in_order(rows, keys, order).mapInArrow(run, schema)
+
+
 def _values(column: pa.Array) -> list:
-    numeric = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
-    return column.to_numpy().tolist() if numeric and not column.null_count else column.to_pylist()
+    """The same as ``to_pylist`` for plain types, several times faster."""
+    values = np.full(len(column), None)
+    present = column.is_valid().to_numpy(zero_copy_only=False)
+    values[present] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()
 
 
 def fold_groups(
@@ -32,7 +80,7 @@ def fold_groups(
     keys: Sequence[str],
     order: Sequence[str],
     fold: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
-    schema: str | StructType,
+    schema: str,
 ) -> DataFrame:
     """Call ``fold(key, rows)`` on each group's rows, as named tuples in ``order``.
 
@@ -40,8 +88,7 @@ def fold_groups(
     without being loaded, so a task holds only what the fold itself keeps. Callers bound their
     groups, with slices or with ``in_waves``. A result may leave out trailing nulls.
     """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     names = [*keys, *(name for name in rows.columns if name not in keys)]
     key_of = itemgetter(slice(len(keys)))
 
@@ -50,13 +97,12 @@ def fold_groups(
         values = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
         groups = groupby(map(record._make, values), key_of)
         results = chain.from_iterable(fold(key, group) for key, group in groups)
-        while chunk := list(islice(results, 10_000)):
+        while chunk := list(islice(results, _BATCH_ROWS)):
             columns = list(zip_longest(*chunk))
             columns += [[None] * len(chunk)] * (len(arrow_schema) - len(columns))
             yield pa.record_batch(columns, schema=arrow_schema)
 
-    arranged = rows.select(*names).repartition(*keys).sortWithinPartitions(*keys, *order)
-    return arranged.mapInArrow(run, schema)
+    return _in_order(rows.select(*names), keys, order).mapInArrow(run, schema)
 
 
 def in_waves(requests: DataFrame, group: str, order: str, size: int) -> list[DataFrame]:

@@ -1,8 +1,9 @@
 """Walking parent pointers at any depth, by pointer jumping.
 
-Every node knows a stretch of the path above it. A pass joins four stretches end to end, so a depth
-of ``d`` takes about ``log4(d)`` passes, and no tree ever has to fit in one task. Parents may be
-missing and paths may loop.
+Every parent knows a stretch of the path above it. A pass joins four stretches end to end, so a
+depth of ``d`` takes about ``log4(d)`` passes, and no tree ever has to fit in one task. Leaves, which
+are most nodes, skip the passes and join their parent's finished walk. Parents may be missing and
+paths may loop.
 """
 
 from collections.abc import Mapping
@@ -12,57 +13,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.joins import skew_join, union_all
-from ledgerwood.sources.scratch import stage_and_count
+from ledgerwood.sources.scratch import stage, stage_and_count
 
 _STRETCHES_PER_PASS = 4
+# Labels are unique, so the same lowest label on two stretches in a row means a full lap.
+_LOOP = "coalesce(lower.loop, upper.loop, IF(lower.lowest = upper.lowest, upper.lowest, NULL))"
+
+
+def _meet(walks: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Pair each walk, as ``lower``, with the ``upper`` stretch that starts where it stands."""
+    # Finished walks match nothing; keying them by their own node keeps them off one null partition.
+    meets = F.expr("coalesce(lower.up, lower.node) = upper.node AND lower.up IS NOT NULL")
+    return walks.alias("lower").join(stretches.alias("upper"), meets, "left")
+
+
+def _folded(folds: Mapping[str, str]) -> list[str]:
+    return [f"IF(upper.node IS NULL, lower.{name}, {fold}) {name}" for name, fold in folds.items()]
 
 
 @dataclass(frozen=True)
 class Climb:
-    """The finished walks of all nodes.
+    """The finished walks of all ``parents``: the ``nodes`` that have a child.
 
-    ``ends`` has one row per ``node``, with the values folded over its whole path and ``loop``: the
-    lowest label on the loop that the path runs into, or null. Folded values mean nothing where a
-    path loops. ``passes`` records the ancestors that each node stopped at in each pass. Every
-    distance is one sum of those jumps, which is how the methods reach each ancestor exactly once.
+    ``passes`` records the ancestors that each parent stopped at in each pass. Every distance is
+    one sum of those jumps, which is how the methods reach each ancestor exactly once.
     """
 
-    ends: DataFrame
+    nodes: DataFrame
+    folds: Mapping[str, str]
+    parents: DataFrame
     passes: list[DataFrame]
 
+    def finish(self, nodes: DataFrame | None = None) -> DataFrame:
+        """All nodes, or the given ones, with their values folded over the whole path.
+
+        Adds ``loop``: the lowest label on the loop that the path runs into, or null. Folded values
+        mean nothing where a path loops. Other columns pass through.
+        """
+        nodes = self.nodes if nodes is None else nodes
+        kept = [f"lower.{name}" for name in nodes.columns if name not in self.folds]
+        return _meet(nodes, self.parents).selectExpr(*kept, *_folded(self.folds), "upper.loop")
+
     def loop_nodes(self) -> DataFrame:
         """The nodes that are their own ancestors: exactly those where an endless walk stands."""
-        return self.ends.where("loop IS NOT NULL").selectExpr("up AS node").distinct()
+        return self.parents.where("loop IS NOT NULL").selectExpr("up AS node").distinct()
 
-    def gather(self, values: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate ``values``, keyed by ``node``, over the subtree of every node not on a loop.
+    def gather(self, *aggregates: Column) -> DataFrame:
+        """Aggregate the columns of all nodes strictly below each ``node`` that is not on a loop.
 
         The aggregates are applied to their own results once per pass, and may read ``distance``:
         the levels that a partial result has just risen.
         """
+        risen = self.nodes.where("up IS NOT NULL").withColumn("distance", F.lit(1))
+        values = risen.groupBy(F.col("up").alias("node")).agg(*aggregates)
         for level in range(len(self.passes)):
             values = self._rise(values, level).groupBy("node").agg(*aggregates)
         return values
 
     def ancestors(self, starts: DataFrame) -> DataFrame:
-        """The distinct rows of ``starts`` with ``node`` replaced by each node at or above it."""
+        """The distinct rows of ``starts`` with ``up`` replaced by each ``node`` at or above it."""
+        found = starts.withColumnRenamed("up", "node").where("node IS NOT NULL")
         for level in range(len(self.passes)):
-            starts = self._rise(starts, level).drop("distance").distinct()
-        return starts
+            found = self._rise(found, level).drop("distance").distinct()
+        return found
 
     def descendants(self, starts: DataFrame) -> DataFrame:
-        """Each distinct ``node`` of ``starts``, as ``start``, with every node at or below it."""
-        jumps = [self._jumps(level) for level in reversed(range(len(self.passes)))]
-        starts = starts.select("node").join(self.ends.select("node", "loop"), "node")
-        columns = ["node AS start", "node", "0 AS distance"]
-        plain = starts.where("loop IS NULL").selectExpr(*columns)
-        looping = starts.where("loop IS NOT NULL").selectExpr(*columns)
-        for jump in jumps:
-            plain = _descend(plain, jump)
+        """All nodes at or below each start, with its label and their shortest ``distance``.
+
+        ``starts`` are distinct rows of the nodes, each with a unique label in ``start``.
+        """
+        tops = starts.select("start", "node").join(self.parents.select("node", "loop"), "node")
+        columns = ["start", "node AS top", "node", "0 AS distance"]
+        plain = tops.where("loop IS NULL").selectExpr(*columns)
+        looping = tops.where("loop IS NOT NULL").selectExpr(*columns)
+        for level in reversed(range(len(self.passes))):
+            plain = self._descend(plain, level)
             # Only a loop can reach a node twice, so the other pairs skip this shuffle.
-            repeated = _descend(looping, jump).groupBy("start", "node")
+            repeated = self._descend(looping, level).groupBy("start", "top", "node")
             looping = repeated.agg(F.min("distance").alias("distance"))
-        return plain.unionByName(looping)
+        below = (
+            plain.unionByName(looping)
+            .selectExpr("start", "top", "node AS up", "distance + 1 AS distance")
+            .join(self.nodes, "up")
+            .where("node <> top")
+        )
+        return below.drop("top").unionByName(starts.withColumn("distance", F.lit(0)))
 
     def _rise(self, rows: DataFrame, level: int) -> DataFrame:
         others = [name for name in rows.columns if name != "node"]
@@ -73,33 +108,16 @@ class Climb:
             .selectExpr("node", *others, f"hops * {_STRETCHES_PER_PASS**level} AS distance")
         )
 
-    def _jumps(self, level: int) -> DataFrame:
-        stride = _STRETCHES_PER_PASS**level
-        stops = self.passes[level].selectExpr("node AS below", "posexplode(stops) AS (hop, node)")
-        moves = stops.selectExpr("below", "node", f"(hop + 1) * {stride} AS levels")
-        return moves.unionByName(self.ends.selectExpr("node AS below", "node", "0 AS levels"))
-
-
-def _descend(pairs: DataFrame, jumps: DataFrame) -> DataFrame:
-    return pairs.join(jumps, "node").selectExpr(
-        "start", "below AS node", "distance + levels AS distance"
-    )
-
-
-def _extend(walks: DataFrame, stretches: DataFrame, folds: Mapping[str, str]) -> DataFrame:
-    """Lengthen every unfinished walk by the stretch that starts where it stands."""
-    # Finished walks match nothing; keying them by their own node keeps them off one null partition.
-    meets = F.expr("coalesce(lower.up, lower.node) = upper.node AND lower.up IS NOT NULL")
-    joined = walks.alias("lower").join(stretches.alias("upper"), meets, "left")
-    folds = {**folds, "stops": "concat(lower.stops, array(upper.node))"}
-    return joined.selectExpr(
-        "lower.node",
-        "upper.up",
-        "least(lower.lowest, upper.lowest) AS lowest",
-        # Labels are unique, so the same lowest label on both stretches means a full lap.
-        "coalesce(lower.loop, upper.loop, IF(lower.lowest = upper.lowest, upper.lowest, NULL)) loop",
-        *(f"IF(upper.node IS NULL, lower.{name}, {fold}) AS {name}" for name, fold in folds.items()),
-    )
+    def _descend(self, pairs: DataFrame, level: int) -> DataFrame:
+        jumps = (
+            self.passes[level]
+            .selectExpr("node AS below", "posexplode(stops) AS (hop, node)")
+            .selectExpr("below", "node", f"(hop + 1) * {_STRETCHES_PER_PASS**level} AS levels")
+            .unionByName(self.parents.selectExpr("node AS below", "node", "0 AS levels"))
+        )
+        return pairs.join(jumps, "node").selectExpr(
+            "start", "top", "below AS node", "distance + levels AS distance"
+        )
 
 
 def climb(nodes: DataFrame, folds: Mapping[str, str] | None = None, label: str = "node") -> Climb:
@@ -111,20 +129,21 @@ def climb(nodes: DataFrame, folds: Mapping[str, str] | None = None, label: str =
     ``nodes`` is read more than once, so stage it first if it is costly.
     """
     folds = folds or {}
-    stretches = nodes.selectExpr(
-        "node", "up", f"{label} AS lowest", "CAST(NULL AS BIGINT) AS loop", *folds
-    )
+    merged = _folded({**folds, "stops": "concat(lower.stops, array(upper.node))"})
+    merged += ["least(lower.lowest, upper.lowest) AS lowest", f"{_LOOP} AS loop"]
+    stretches = nodes.selectExpr("node", "up", f"{label} AS lowest", "BIGINT(NULL) AS loop", *folds)
+    stretches = stretches.join(nodes.selectExpr("up AS node").distinct(), "node", "left_semi")
     walks, finished, passes = stretches, [], []
     while True:
         walks = walks.withColumn("stops", F.array().cast("array<bigint>"))
         for _ in range(_STRETCHES_PER_PASS - 1):
-            walks = _extend(walks, stretches, folds)
+            walks = _meet(walks, stretches).selectExpr("lower.node", "upper.up", *merged)
         walks, undecided = stage_and_count(walks, F.expr("up IS NOT NULL AND loop IS NULL"))
         passes.append(walks)
         walks = walks.drop("stops")
         stretches = union_all([*finished, walks])
         if not undecided:
-            return Climb(stretches, passes)
+            return Climb(nodes, folds, stretches, passes)
         finished.append(walks.where("up IS NULL"))
         walks = walks.where("up IS NOT NULL")
 
@@ -140,7 +159,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = labels.withColumn("component", F.col("vertex"))
     while remaining:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        merged = climb(both_ways.groupBy("node").agg(F.min("neighbour").alias("up"))).ends
+        merged = climb(both_ways.groupBy("node").agg(F.min("neighbour").alias("up"))).finish()
+        merged = stage(merged.select("node", "loop"))
         labels = _relabel(labels, "component", merged)
         contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
         edges, remaining = stage_and_count(contracted.where("a <> b").distinct())
@@ -148,5 +168,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    joined = skew_join(rows, merged.selectExpr(f"node AS {column}", "loop"), column, "left")
+    joined = skew_join(rows, merged.withColumnRenamed("node", column), column, "left")
     return joined.withColumn(column, F.coalesce("loop", column)).drop("loop")

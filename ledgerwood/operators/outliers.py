@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.moments import (
     MOMENTS,
-    is_outlier,
+    departure,
     mean,
     moment_terms,
-    normal_range,
+    reach,
     stddev,
     summed_moments,
 )
@@ -31,30 +31,30 @@ def moment_rows(purchases: DataFrame) -> DataFrame:
     return purchases.select(*_ORDER).withColumns(moment_terms("amount"))
 
 
-def _breached_ranges(purchases: DataFrame, sigmas: float) -> DataFrame:
-    """Moments, extremes and normal range of the customers who have an outlier."""
-    low, high = normal_range(sigmas)
+def _customers_with_outliers(purchases: DataFrame, sigmas: float) -> DataFrame:
+    """Their moments, ``least`` and ``greatest`` amount, and the ``reach`` of a normal one."""
     return (
         moment_rows(purchases)
         .groupBy("customer_id")
         .agg(*summed_moments(), F.min("amount").alias("least"), F.max("amount").alias("greatest"))
-        .withColumns({"low": low, "high": high})
-        .where(_outside("least") | _outside("greatest"))
+        # No amount of n lies further out than sqrt(n) deviations, which spares most of the work.
+        .where(F.col("n") > sigmas**2)
+        .withColumn("reach", reach(sigmas))
+        .where(F.greatest(departure("greatest"), -departure("least")) > F.col("reach"))
     )
 
 
 def _outside(amount: str) -> Column:
-    return ~F.col(amount).between(F.col("low"), F.col("high"))
+    return F.abs(departure(amount)) > F.col("reach")
 
 
 def outlier_rows(purchases: DataFrame, sigmas: float = 3) -> DataFrame:
     """Every order beyond its customer's limits, with the mean and deviation that set them."""
-    ranges = _breached_ranges(purchases, sigmas).select(
-        "customer_id", "low", "high", mean().alias("mean_amt"), stddev().alias("stddev_amt")
-    )
-    direction = F.when(F.col("amount") > F.col("high"), "high").otherwise("low")
+    customers = _customers_with_outliers(purchases, sigmas)
+    customers = customers.withColumns({"mean_amt": mean(), "stddev_amt": stddev()})
+    direction = F.when(departure("amount") > 0, "high").otherwise("low")
     return (
-        skew_join(purchases, ranges, "customer_id")
+        skew_join(purchases, customers, "customer_id")
         .where(_outside("amount"))
         .select(*_ORDER, "mean_amt", "stddev_amt", direction.alias("direction"))
     )
@@ -64,14 +64,13 @@ def outlier_days(
     persons: DataFrame, purchases: DataFrame, sigmas: float = 3, max_days: int = 5
 ) -> DataFrame:
     """Each known customer's earliest dates that hold an outlier, with the extremes of each date."""
-    ranges = _breached_ranges(purchases, sigmas).select("customer_id", "low", "high")
     days = purchases.groupBy("customer_id", F.to_date("ord_time").alias("order_date")).agg(
         F.min("amount").alias("min_amt"), F.max("amount").alias("max_amt")
     )
     names = persons.selectExpr("person_id AS customer_id", "full_name AS customer_name")
     earliest_first = Window.partitionBy("customer_id").orderBy("order_date")
     return (
-        skew_join(days, ranges, "customer_id")
+        skew_join(days, _customers_with_outliers(purchases, sigmas), "customer_id")
         .where(_outside("min_amt") | _outside("max_amt"))
         .withColumn("place", F.row_number().over(earliest_first))
         .where(F.col("place") <= max_days)
@@ -88,7 +87,8 @@ def alerts_on_arrival(rows: DataFrame, sigmas: float = 3, min_history: int = 10)
     history = {name: lenient_total(name) for name in MOMENTS}
     return (
         running(rows, ["customer_id"], ["purchase_id"], history, inclusive=False)
-        .where((F.col("n") >= min_history) & is_outlier("amount", sigmas))
+        .withColumn("reach", reach(sigmas))
+        .where((F.col("n") >= min_history) & _outside("amount"))
         .select(
             *_ORDER,
             F.col("n").alias("history_count"),
@@ -122,20 +122,20 @@ def _clip_sorted(sigmas: float, key: tuple, orders: Iterator[tuple]) -> Iterator
             yield orders[index].purchase_id, *key, orders[index].amount, sweep
 
 
-def _clip_by_aggregates(purchases: DataFrame, ranges: DataFrame, sigmas: float) -> DataFrame:
+def _clip_by_aggregates(purchases: DataFrame, customers: DataFrame, sigmas: float) -> DataFrame:
     """Clip customers of any size. A sweep only reads their orders and narrows one range each."""
     sweeps, active = [], True
-    orders = stage(skew_join(purchases.select(*_ORDER), ranges, "customer_id", "left_semi"))
+    orders = stage(skew_join(purchases.select(*_ORDER), customers, "customer_id", "left_semi"))
     while active:
-        sweeps.append(ranges.withColumn("removed_in", F.lit(len(sweeps) + 1)))
-        kept = _still_in_play(orders, ranges).where(~_outside("amount"))
-        ranges, active = stage_and_count(_breached_ranges(kept, sigmas))
+        sweeps.append(customers.withColumn("removed_in", F.lit(len(sweeps) + 1)))
+        kept = _still_in_play(orders, customers).where(~_outside("amount"))
+        customers, active = stage_and_count(_customers_with_outliers(kept, sigmas))
     removed = _still_in_play(orders, union_all(sweeps)).where(_outside("amount"))
     return removed.select(*_ORDER, "removed_in")
 
 
-def _still_in_play(orders: DataFrame, ranges: DataFrame) -> DataFrame:
-    return skew_join(orders, ranges, "customer_id").where("amount BETWEEN least AND greatest")
+def _still_in_play(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return skew_join(orders, customers, "customer_id").where("amount BETWEEN least AND greatest")
 
 
 def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 250_000) -> DataFrame:
@@ -145,14 +145,14 @@ def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 250
     distributed aggregate per sweep.
     """
     is_large = F.col("n") > task_rows
-    ranges, large = stage_and_count(_breached_ranges(purchases, sigmas), is_large)
+    customers, large = stage_and_count(_customers_with_outliers(purchases, sigmas), is_large)
     removed = fold_groups(
-        skew_join(purchases.select(*_ORDER), ranges.where(~is_large), "customer_id", "left_semi"),
+        skew_join(purchases.select(*_ORDER), customers.where(~is_large), "customer_id", "left_semi"),
         ["customer_id"],
         ["amount"],
         partial(_clip_sorted, sigmas),
         "purchase_id BIGINT, customer_id BIGINT, amount DECIMAL(19,4), removed_in INT",
     )
     if large:
-        removed = removed.unionByName(_clip_by_aggregates(purchases, ranges.where(is_large), sigmas))
+        removed = removed.unionByName(_clip_by_aggregates(purchases, customers.where(is_large), sigmas))
     return removed

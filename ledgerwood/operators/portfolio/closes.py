@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.money import or_zero
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.portfolio.ledger import (
     ENTRY_COLUMNS,
     INSTRUMENT,
     LEDGER_ORDER,
-    position_measures,
+    net_positions,
     with_open_qty,
 )
 from ledgerwood.sources.keyed import KeyedTable
@@ -20,54 +21,63 @@ from ledgerwood.sources.store import Draft, Store
 def _extent(entries: DataFrame) -> DataFrame:
     return entries.groupBy("instrument_id").agg(
         F.count("*").alias("trade_count"),
-        F.min(F.struct(*LEDGER_ORDER)).alias("first_trade"),
-        F.max(F.struct(*LEDGER_ORDER)).alias("last_trade"),
+        F.struct(*(F.min(name).alias(name) for name in LEDGER_ORDER)).alias("earliest"),
+        F.struct(*(F.max(name).alias(name) for name in LEDGER_ORDER)).alias("latest"),
     )
 
 
 def _settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The positions after ``entries``, and the open lots as entries that can be settled again."""
-    settled = stage(with_open_qty(entries))
-    lots = settled.where("open_qty <> 0").withColumn("signed_qty", F.col("open_qty"))
-    return settled.groupBy("instrument_id").agg(*position_measures()), lots.select(*ENTRY_COLUMNS)
+    """The positions after ``entries``, and the open lots as entries that can be settled again.
+
+    All closed entries of an instrument shrink to one row before the result is staged.
+    """
+    lot = F.struct("trade_id", "trade_date", "price", "open_qty")
+    settled = stage(
+        with_open_qty(entries)
+        .groupBy("instrument_id", F.when(F.col("open_qty") != 0, lot).alias("lot"))
+        .agg(F.sum("closed_cash").alias("closed_cash"))
+        .select("instrument_id", "lot.*", "closed_cash")
+    )
+    lots = settled.where("open_qty <> 0").withColumnRenamed("open_qty", "signed_qty")
+    return net_positions(settled), lots.select(*ENTRY_COLUMNS)
 
 
 class PositionBook:
     """The tables ``positions`` and ``open_lots`` of a store.
 
-    A position has ``qty``, ``avg_cost``, unrounded ``realized``, ``trade_count`` and the
-    ``last_trade`` that it includes.
+    A position has ``qty``, ``avg_cost``, unrounded ``realized``, ``trade_count``, and in ``latest``
+    a date and id that none of its trades comes after.
     """
 
     def __init__(self, store: Store):
         self.positions = KeyedTable(store, "positions", INSTRUMENT)
         self.lots = KeyedTable(store, "open_lots", ["trade_id"])
+        self._spark = store.spark
 
     def open(self, draft: Draft, entries: DataFrame) -> None:
         """Write the first close, from all ledger entries so far."""
         positions, lots = _settle(entries)
-        self.positions.upsert(draft, positions.join(_extent(entries), INSTRUMENT).drop("first_trade"))
-        self.lots.upsert(draft, lots)
+        self._merge(draft, positions.join(_extent(entries), INSTRUMENT).drop("earliest"), lots)
 
     def roll_forward(self, draft: Draft, arrivals: DataFrame, booked: DataFrame) -> None:
         """Merge new ledger entries into the close; ``booked`` are those that it already includes.
 
-        An instrument continues from its open lots. Only if an arrival is dated before its last
-        booked trade is its history read and restated.
+        An instrument continues from its open lots. Only if an arrival may belong before one of its
+        booked trades is its history read and restated.
         """
-        prior = self.positions.read(only=arrivals).select(
-            "instrument_id", F.struct("realized", "trade_count", "last_trade").alias("prior")
+        prior = self.positions.read().select(
+            "instrument_id", F.struct("realized", "trade_count", "latest").alias("prior")
         )
         changed = stage(
             _extent(arrivals)
             .join(prior, INSTRUMENT, "left")
-            .withColumn("restated", F.col("first_trade") < F.col("prior.last_trade"))
+            .withColumn("restated", F.col("earliest") < F.col("prior.latest"))
         )
         marks = changed.select("instrument_id", "restated")
-        old_lots = stage(skew_join(self.lots.read(), marks, INSTRUMENT))
+        old_lots = skew_join(self.lots.read(), marks, INSTRUMENT)
         history = skew_join(booked, marks.where("restated"), INSTRUMENT)
         entries = union_all([arrivals, old_lots.where("NOT restated"), history])
-        positions, lots = _settle(entries.select(*ENTRY_COLUMNS))
+        positions, lots = _settle(stage(entries.select(*ENTRY_COLUMNS)))
         carried = or_zero(F.when(~F.col("restated"), F.col("prior.realized")))
         updated = positions.join(changed, INSTRUMENT).select(
             "instrument_id",
@@ -75,7 +85,15 @@ class PositionBook:
             "avg_cost",
             (carried + F.col("realized")).alias("realized"),
             (or_zero("prior.trade_count") + F.col("trade_count")).alias("trade_count"),
-            F.greatest("last_trade", "prior.last_trade").alias("last_trade"),
+            F.greatest("latest", "prior.latest").alias("latest"),
+        )
+        self._merge(draft, updated, lots, old_lots)
+
+    def _merge(
+        self, draft: Draft, positions: DataFrame, lots: DataFrame, old_lots: DataFrame | None = None
+    ) -> None:
+        concurrently(
+            self._spark,
+            lambda: self.positions.upsert(draft, positions),
+            lambda: self.lots.upsert(draft, lots, replacing=old_lots),
         )
-        self.positions.upsert(draft, updated)
-        self.lots.upsert(draft, lots, replacing=old_lots)

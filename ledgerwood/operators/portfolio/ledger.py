@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.money import is_price
+from ledgerwood.functions.money import is_price, or_zero
 from ledgerwood.operators.running import SLICE, accumulate, lowest, slice_column, total
 
 INSTRUMENT = ["instrument_id"]
@@ -62,7 +62,10 @@ def with_positions(entries: DataFrame) -> DataFrame:
 
 
 def with_open_qty(entries: DataFrame) -> DataFrame:
-    """Add ``open_qty``: the signed part of each entry that is still held after the last one."""
+    """Add ``open_qty``, the signed part of an entry that is still held after the last one.
+
+    ``closed_cash`` is what the rest of it brought in, or cost if negative.
+    """
     positions = accumulate(
         with_positions(entries),
         INSTRUMENT,
@@ -73,7 +76,8 @@ def with_open_qty(entries: DataFrame) -> DataFrame:
     )
     held = F.greatest(F.least("depth", "later_floor") - F.col("floor"), F.lit(0))
     open_qty = F.when(F.col("signed_qty") > 0, held).otherwise(-held)
-    return positions.select(*entries.columns, open_qty.alias("open_qty"))
+    cash = (open_qty - F.col("signed_qty")) * F.col("price")
+    return positions.select(*entries.columns, open_qty.alias("open_qty"), cash.alias("closed_cash"))
 
 
 def running_positions(trades: DataFrame) -> DataFrame:
@@ -87,17 +91,17 @@ def running_positions(trades: DataFrame) -> DataFrame:
 
 def open_lots(trades: DataFrame, as_of: date) -> DataFrame:
     """The lots still held at the end of ``as_of``; short lots have a negative ``open_qty``."""
-    return with_open_qty(ledger_entries(trades, as_of)).where("open_qty <> 0").drop("signed_qty")
+    lots = with_open_qty(ledger_entries(trades, as_of)).where("open_qty <> 0")
+    return lots.select("trade_id", "instrument_id", "trade_date", "price", "open_qty")
 
 
-def position_measures() -> list[Column]:
-    """Aggregates of an instrument's entries with ``open_qty``: quantity, cost and profit.
+def net_positions(entries: DataFrame) -> DataFrame:
+    """``qty``, ``avg_cost`` and ``realized`` per instrument, from entries ``with_open_qty``.
 
     Closed buys and closed sells cover the same shares, so their net cash is the realized profit.
     """
-    open_qty, price = F.col("open_qty"), F.col("price")
-    return [
-        F.sum(open_qty).alias("qty"),
-        F.try_divide(F.sum(open_qty * price), F.sum(open_qty)).alias("avg_cost"),
-        F.sum((open_qty - F.col("signed_qty")) * price).alias("realized"),
-    ]
+    return entries.groupBy("instrument_id").agg(
+        or_zero(F.sum("open_qty")).alias("qty"),
+        F.try_divide(F.sum(F.col("open_qty") * F.col("price")), F.sum("open_qty")).alias("avg_cost"),
+        F.sum("closed_cash").alias("realized"),
+    )

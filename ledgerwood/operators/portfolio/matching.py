@@ -8,14 +8,17 @@ Pairing needs a stack, but no task needs a whole instrument. One fold runs at th
 3. Within each band, on the shares that the first level left unpaired: two slices at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import chain, count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import to_four_places
-from ledgerwood.operators.folds import fold_groups
+from ledgerwood.operators.folds import map_sorted_groups
 from ledgerwood.operators.portfolio.ledger import (
     INSTRUMENT,
     LEDGER_ORDER,
@@ -27,40 +30,50 @@ from ledgerwood.sources.scratch import stage, stage_and_count
 
 _LAYERS = """
     instrument_id BIGINT, part INT, low BIGINT, high BIGINT,
-    open_id BIGINT, open_day INT, open_price DOUBLE, open_sign INT,
-    close_id BIGINT, close_day INT, close_price DOUBLE, close_sign INT
+    open_id BIGINT, open_day DATE, open_price DOUBLE, open_sign INT,
+    close_id BIGINT, close_day DATE, close_price DOUBLE, close_sign INT
 """
+_PLACE = ("instrument_id", "part")
 _TRADE_FIELDS = ("id", "day", "price", "sign")
-_NO_TRADE = (None,) * len(_TRADE_FIELDS)
-
-
-def _peel_stack(key: tuple, moves: Iterator[tuple]) -> Iterator[tuple]:
-    """Yield each layer ``(low, high]`` of the stack with the moves that opened and closed it."""
-    place = key[:2]
-    lots = [(0, _NO_TRADE)]
-    depth = 0
-    for move in moves:
-        trade = (move.id, move.day, move.price, move.sign)
-        depth = move.prior_depth
-        while depth > move.floor:
-            base, opener = lots[-1]
-            low = max(base, move.floor)
-            yield *place, low, depth, *opener, *trade
+_NO_MOVE = -1
+
+
+def _peel_stack(moves: Iterable[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Yield the opening row, closing row and depths ``(low, high]`` of each layer of one stack."""
+    lots, depth = [(_NO_MOVE, 0)], 0
+    for row, depth, floor, new_depth in moves:
+        while depth > floor:
+            opener, base = lots[-1]
+            low = max(base, floor)
+            yield opener, row, low, depth
             if low == base:
                 lots.pop()
             depth = low
-        if move.depth > depth:
-            lots.append((depth, trade))
-            depth = move.depth
-    for base, opener in reversed(lots):
-        if opener is not _NO_TRADE:
-            yield *place, base, depth, *opener, *_NO_TRADE
+        if new_depth > depth:
+            lots.append((row, depth))
+            depth = new_depth
+    for opener, base in reversed(lots):
+        if opener != _NO_MOVE:
+            yield opener, _NO_MOVE, base, depth
         depth = base
 
 
+def _peel_stacks(moves: pa.Table, starts: list[int]) -> pa.Table:
+    """Only depths pass through the loop; the trades' other fields are gathered by Arrow."""
+    depths = (moves[name].to_numpy().tolist() for name in ("prior_depth", "floor", "depth"))
+    rows = zip(count(), *depths)
+    stacks = (_peel_stack(islice(rows, size)) for size in np.diff([*starts, len(moves)]))
+    opener, closer, low, high = np.fromiter(chain.from_iterable(stacks), (np.int64, 4)).T
+    layers = {name: moves[name].take(np.maximum(opener, closer)) for name in _PLACE}
+    layers |= {"low": low, "high": high}
+    for end, row in (("open", opener), ("close", closer)):
+        known = pa.array(row, mask=row == _NO_MOVE)
+        layers |= {f"{end}_{name}": moves[name].take(known) for name in _TRADE_FIELDS}
+    return pa.table(layers)
+
+
 def _layers(moves: DataFrame, *finer_keys: str) -> DataFrame:
-    keys = ["instrument_id", "part", *finer_keys]
-    return fold_groups(moves, keys, ["day", "id"], _peel_stack, _LAYERS)
+    return map_sorted_groups(moves, [*_PLACE, *finer_keys], ["day", "id"], _peel_stacks, _LAYERS)
 
 
 def _pair_across_slices(loose: DataFrame) -> DataFrame:
@@ -75,13 +88,13 @@ def _pair_across_slices(loose: DataFrame) -> DataFrame:
         *(F.coalesce(f"open_{name}", f"close_{name}").alias(name) for name in _TRADE_FIELDS),
     )
     net_moves = (
-        loose.groupBy("instrument_id", F.col("part").alias("id"))
+        loose.groupBy("instrument_id", F.col("part").cast("long").alias("id"))
         .agg(
             F.coalesce(F.max(F.when(~opens, F.col("high"))), F.min("low")).alias("prior_depth"),
             F.min("low").alias("floor"),
             F.coalesce(F.max(F.when(opens, F.col("high"))), F.min("low")).alias("depth"),
         )
-        .selectExpr("*", "0 AS part", "0 AS day", "0D AS price", "0 AS sign")
+        .selectExpr("*", "0 AS part", "DATE(NULL) AS day", "0D AS price", "0 AS sign")
     )
     band_ends = _layers(net_moves).selectExpr(
         "instrument_id",
@@ -121,7 +134,7 @@ def holdings(trades: DataFrame, as_of: date) -> DataFrame:
         "floor",
         "depth",
         "trade_id AS id",
-        "unix_date(trade_date) AS day",
+        "trade_date AS day",
         "price",
         "INT(signum(signed_qty)) AS sign",
     )
@@ -133,10 +146,10 @@ def holdings(trades: DataFrame, as_of: date) -> DataFrame:
         "instrument_id",
         "(high - low) * open_sign AS held_qty",
         "open_id AS open_trade_id",
-        "date_from_unix_date(open_day) AS open_date",
+        "open_day AS open_date",
         "open_price",
         "close_id AS close_trade_id",
-        "date_from_unix_date(close_day) AS close_date",
+        "close_day AS close_date",
         "(high - low) * open_sign * (close_price - open_price) AS profit",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.dates import Period, each_day, month_end, month_number
 from ledgerwood.functions.money import or_zero, to_four_places
 from ledgerwood.operators.joins import union_all
-from ledgerwood.operators.portfolio.ledger import ledger_entries, position_measures, with_open_qty
+from ledgerwood.operators.portfolio.ledger import ledger_entries, net_positions, with_open_qty
 from ledgerwood.operators.portfolio.matching import holdings
 from ledgerwood.operators.portfolio.quotes import closing_prices, hold_daily
 
@@ -37,11 +37,9 @@ def position_snapshot(
 
     A flat position has no cost. An open one without a quote has no unrealized profit.
     """
-    entries = with_open_qty(ledger_entries(trades, as_of))
+    positions = net_positions(with_open_qty(ledger_entries(trades, as_of)))
     return (
-        instruments.join(
-            entries.groupBy("instrument_id").agg(*position_measures()), "instrument_id", "left"
-        )
+        instruments.join(positions, "instrument_id", "left")
         .join(closing_prices(quotes, as_of), "instrument_id", "left")
         .select("instrument_id", *_marked_position())
     )

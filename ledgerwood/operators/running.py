@@ -8,7 +8,9 @@ cuts fall; the result is the same for any cuts.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,21 @@ def highest(value: Column | str) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def _count_at_or_before(ascending: Column, size: int, value: Column) -> Column:
+    """A binary search in an array of known size."""
+    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def step(count: Column, stride: Column) -> Column:
+            passed = F.get(ascending, count + stride - 1) <= sought
+            return F.when(passed, count + stride).otherwise(count)
+
+        return F.aggregate(strides, F.lit(0), step)
+
+    # Passing the value as a lambda's argument computes it once instead of at every step.
+    return F.coalesce(F.transform(F.array(value), search)[0], F.lit(0))
+
+
 def slice_column(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """Sample ``rows`` and return an expression for the slice that a row falls in.
 
@@ -73,16 +90,11 @@ def slice_column(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ]
     if not cuts:
         return F.lit(None).cast("int")
-    bounds = F.from_json(
-        F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(points.schema["point"].dataType)
-    )
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    binary_search = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda at, stride: F.when(F.get(bounds, at + stride - 1) <= point, at + stride).otherwise(at),
-    )
-    return F.when(key.isin(sorted({cut.key for cut in cuts})), F.coalesce(binary_search, F.lit(0)))
+    # One JSON literal carries any number of cuts, of any type, to the executors as a constant.
+    cuts_json = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
+    points_type = ArrayType(points.schema["point"].dataType)
+    place = _count_at_or_before(F.from_json(cuts_json, points_type), len(cuts), point)
+    return F.when(key.isin(sorted({cut.key for cut in cuts})), place)
 
 
 def accumulate(
@@ -101,8 +113,9 @@ def accumulate(
     in_slice = in_slice.rowsBetween(start, 0 if inclusive else -1)
     earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(start, -1)
 
+    contributes = reduce(or_, (F.isnotnull(each.value) for each in measures.values()))
     carried = (
-        sliced.where(F.col(SLICE).isNotNull())
+        sliced.where(F.isnotnull(SLICE) & contributes)
         .groupBy(*keys, SLICE)
         .agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
         .select(

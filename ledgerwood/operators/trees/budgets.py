@@ -6,82 +6,75 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.money import exact_sum, or_zero
 from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.trees.forest import (
-    DERIVED,
-    Forest,
-    families,
-    is_fixed,
-    leaves,
-    with_children,
-)
-from ledgerwood.operators.trees.structure import climb_activities
+from ledgerwood.operators.trees.forest import DERIVED, Forest, families, is_fixed, leaves
+from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage
 
 _TOTAL = "decimal(38,4)"
 
 
-def _until_fixed(activities: DataFrame, *values: Column) -> DataFrame:
-    """Nodes for a climb that stops at the first fixed activity, which it names in ``fixed_id``."""
-    return activities.select(
-        F.col("mer_node").alias("node"),
-        F.when(~is_fixed(), F.col("mer_parent")).alias("up"),
-        F.when(is_fixed(), F.col("m_id")).alias("fixed_id"),
-        *values,
+def _until_fixed(activities: DataFrame) -> DataFrame:
+    """Nodes for a climb that stops at the first fixed activity, with that one's id and budget."""
+    return activities.withColumns(
+        {
+            "node": F.col("mer_node"),
+            "up": F.when(~is_fixed(), F.col("mer_parent")),
+            "fixed_id": F.when(is_fixed(), F.col("m_id")),
+            "fixed_fin": F.when(is_fixed(), F.col("fin")),
+            "distance": F.when(is_fixed(), 0).otherwise(1),
+        }
     )
 
 
-def fixed_ancestors(activities: DataFrame) -> DataFrame:
-    """The id, budget and distance of the nearest fixed activity at or above each one, or nulls."""
-    nodes = _until_fixed(
-        activities,
-        F.col("m_id"),
-        F.when(is_fixed(), F.col("fin")).alias("fixed_fin"),
-        F.lit(1).alias("walked"),
-    )
-    folds = {
-        "m_id": "lower.m_id",
-        "fixed_id": "upper.fixed_id",
-        "fixed_fin": "upper.fixed_fin",
-        "walked": "lower.walked + upper.walked",
-    }
-    return climb(nodes, folds).ends.selectExpr(
-        "node AS mer_node",
-        "m_id",
-        "fixed_id",
-        "fixed_fin",
-        "IF(fixed_id IS NULL, NULL, walked - 1) AS distance",
-    )
+class Ceilings:
+    """The nearest fixed activity at or above any activity of a forest."""
 
+    def __init__(self, activities: DataFrame):
+        folds = {
+            "fixed_id": "upper.fixed_id",
+            "fixed_fin": "upper.fixed_fin",
+            "distance": "lower.distance + upper.distance",
+        }
+        self._walk = climb(_until_fixed(activities), folds)
 
-def with_cap(rows: DataFrame, activities: DataFrame, own_fin: str) -> DataFrame:
-    """Add ``cap_rule`` and ``cap`` to rows with an activity's ``mer_node`` and ``mer_parent``.
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``fixed_id``, ``fixed_fin`` and ``distance`` to activities; null if none is fixed."""
+        found = self._walk.finish(_until_fixed(rows))
+        distance = F.when(F.isnotnull("fixed_id"), F.col("distance")).alias("distance")
+        return found.select(*rows.columns, "fixed_id", "fixed_fin", distance)
+
+
+def cap(fixed_fin: Column, distance: Column, sibling_sum: Column) -> Column:
+    """The most that an activity may get, given its ceiling; null if nothing limits it.
 
     A fixed activity is capped by its own budget, the child of a fixed one by what its siblings
     leave over, and any other by the budget of its nearest fixed ancestor.
     """
-    ceilings = fixed_ancestors(activities).select("mer_node", "fixed_fin", "distance")
-    siblings = families(activities).selectExpr("mer_node AS mer_parent", "children_sum AS family_sum")
-    joined = skew_join(skew_join(rows, ceilings, "mer_node", "left"), siblings, "mer_parent", "left")
-    distance = F.col("distance")
-    rule = (
-        F.when(distance == 0, "own")
-        .when(distance == 1, "parent")
-        .when(distance > 1, "ancestor")
-        .otherwise("none")
-    )
-    taken = F.when(distance == 1, F.col("family_sum") - or_zero(own_fin)).otherwise(0)
-    cap = (F.col("fixed_fin") - taken).cast(_TOTAL)
-    return joined.select(*rows.columns, rule.alias("cap_rule"), cap.alias("cap"))
+    return (fixed_fin - F.when(distance == 1, sibling_sum).otherwise(0)).cast(_TOTAL)
+
+
+def own_cap() -> Column:
+    """The ``cap`` of an activity that has its ceiling and its ``sibling_sum`` attached."""
+    return cap(F.col("fixed_fin"), F.col("distance"), F.col("sibling_sum"))
+
+
+def fixed_ancestors(activities: DataFrame) -> DataFrame:
+    """The id, budget and distance of the nearest fixed activity at or above each one."""
+    found = Ceilings(activities).attach(activities)
+    return found.select("m_id", "fixed_id", "fixed_fin", "distance")
+
+
+def _inner_with_slack(activities: DataFrame) -> DataFrame:
+    """The activities that have children, with the budget that those leave unused."""
+    inner = activities.join(families(activities), "mer_node")
+    return inner.withColumn("slack", (or_zero("fin") - F.col("children_sum")).cast(_TOTAL))
 
 
 def headroom(activities: DataFrame) -> DataFrame:
     """How far each budget can grow: the slack of its ancestors, through the first fixed one."""
-    slack = (or_zero("fin") - F.col("children_sum")).cast(_TOTAL)
-    walk = climb(
-        _until_fixed(with_children(activities), slack.alias("slack")),
-        {"fixed_id": "upper.fixed_id", "slack": "lower.slack + upper.slack"},
-    )
-    from_parent = walk.ends.selectExpr("node AS mer_parent", "fixed_id", "slack")
+    inner = _until_fixed(_inner_with_slack(activities)).select("node", "up", "fixed_id", "slack")
+    walk = climb(stage(inner), {"fixed_id": "upper.fixed_id", "slack": "lower.slack + upper.slack"})
+    from_parent = walk.finish().selectExpr("node AS mer_parent", "fixed_id", "slack")
     governed = F.col("fixed_id") != F.col("m_id")
     return skew_join(activities, from_parent, "mer_parent", "left").select(
         "m_id",
@@ -93,20 +86,21 @@ def headroom(activities: DataFrame) -> DataFrame:
 def rollup(activities: DataFrame) -> DataFrame:
     """Derived budgets recomputed from the leaves up, and their drift from the stored amounts.
 
-    A derived budget drifts by its own gap to its children's stored total, plus the drift of its
-    derived children. So the gaps are summed over each connected stretch of derived activities.
+    A derived budget loses its own slack and whatever its derived children lose. So the slack is
+    summed over each connected stretch of derived activities.
     """
-    derived = with_children(activities).where((F.col("type_fin") == DERIVED) & (F.col("child_count") > 0))
-    gaps = stage(
-        derived.select(
-            F.col("mer_node").alias("node"),
-            F.col("mer_parent").alias("up"),
-            (F.col("children_sum") - or_zero("fin")).alias("gap"),
-        ).join(climb_activities(activities).loop_nodes(), "node", "left_anti")
+    derived = stage(
+        as_nodes(_inner_with_slack(activities))
+        .where(F.col("type_fin") == DERIVED)
+        .select("node", "up", "slack")
+        .join(climb_activities(activities).loop_nodes(), "node", "left_anti")
+    )
+    below = climb(derived).gather(exact_sum("slack", 4).alias("slack")).toDF("node", "slack_below")
+    losses = derived.join(below, "node", "left").select(
+        F.col("node").alias("mer_node"), (F.col("slack") + or_zero("slack_below")).alias("loss")
     )
-    shifts = climb(gaps).gather(gaps.drop("up"), exact_sum("gap", 4).alias("gap"))
-    rolled = F.coalesce(or_zero("fin") + F.col("gap"), "fin").cast(_TOTAL)
-    return activities.join(shifts.withColumnRenamed("node", "mer_node"), "mer_node", "left").select(
+    rolled = F.coalesce(or_zero("fin") - F.col("loss"), "fin").cast(_TOTAL)
+    return activities.join(losses, "mer_node", "left").select(
         "m_id",
         "fin",
         rolled.alias("rolled_fin"),

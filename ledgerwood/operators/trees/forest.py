@@ -1,11 +1,8 @@
-"""The forest of activities, and finding in it what requests name.
+"""The forest of activities, and the facts about an activity's direct relatives and members.
 
-A child's ``mer_parent`` is its parent's ``mer_node``. A link's ``mer_id`` is an activity's
-``m_id``. Requests name an activity by ``mer_name`` and ``mer_code`` and a user by login; nothing
-makes either unique.
+A child's ``mer_parent`` is its parent's ``mer_node``. A link's ``mer_id`` is an activity's ``m_id``.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import exact_sum, or_zero
 from ledgerwood.operators.joins import skew_join
+from ledgerwood.sources.store import Commit
 
 DERIVED, FIXED = 0, 1
-ACTIVITY_KEY = ("mer_name", "mer_code")
-OTHER_KEY = ("other_name", "other_code")
 BUDGET = "decimal(18,4)"
 
-# Reasons for which a request changes nothing because there is nothing to do.
-NO_CHANGE_NEEDED = ("exists", "already_member", "not_member", "already_deleted")
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -30,10 +23,13 @@ class Forest:
     activities: DataFrame
     links: DataFrame
 
-    def with_link_counts(self) -> DataFrame:
-        """The activities, each with its ``link_count``."""
-        counted = self.activities.join(link_counts(self.links), "m_id", "left")
-        return counted.withColumn("link_count", or_zero("link_count"))
+    @classmethod
+    def stored_in(cls, commit: Commit) -> "Forest":
+        return cls(commit.read("activities"), commit.read("activity_members"))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Both frames by the name that they are stored under."""
+        return {"activities": self.activities, "activity_members": self.links}
 
 
 def is_fixed() -> Column:
@@ -41,10 +37,6 @@ def is_fixed() -> Column:
     return F.col("type_fin").eqNullSafe(FIXED)
 
 
-def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
-    return requests.where(F.col("kind").isin(*kinds))
-
-
 def families(activities: DataFrame) -> DataFrame:
     """``child_count`` and ``children_sum`` for every ``mer_node`` that is named as a parent."""
     return (
@@ -54,12 +46,19 @@ def families(activities: DataFrame) -> DataFrame:
     )
 
 
-def with_children(activities: DataFrame) -> DataFrame:
-    """The activities, each with its ``child_count`` and ``children_sum``, both 0 for a leaf."""
-    joined = activities.join(families(activities), "mer_node", "left")
+def with_children(rows: DataFrame, activities: DataFrame | None = None) -> DataFrame:
+    """Add ``child_count`` and ``children_sum`` to all activities, or to some of ``activities``."""
+    joined = rows.join(families(rows if activities is None else activities), "mer_node", "left")
     return joined.withColumns({name: or_zero(name) for name in ("child_count", "children_sum")})
 
 
+def with_sibling_sum(rows: DataFrame, activities: DataFrame) -> DataFrame:
+    """Add ``sibling_sum`` to rows with an activity's parent and budget. Roots are not siblings."""
+    totals = families(activities).selectExpr("mer_node AS mer_parent", "children_sum AS _family")
+    others = or_zero(F.col("_family") - or_zero("fin")).alias("sibling_sum")
+    return skew_join(rows, totals, "mer_parent", "left").select(*rows.columns, others)
+
+
 def with_parent(rows: DataFrame, activities: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``parent``, with those columns of the activity that ``mer_parent`` names."""
     parents = activities.select(
@@ -68,18 +67,30 @@ def with_parent(rows: DataFrame, activities: DataFrame, *columns: str) -> DataFr
     return skew_join(rows, parents, "mer_parent", "left")
 
 
+def years_within_parent() -> dict[str, Column]:
+    """Both years, each replaced by the ``parent`` struct's own if it is outside that span."""
+    start, stop = F.col("parent.year_start"), F.col("parent.year_stop")
+    unbounded = start.isNull() | stop.isNull()
+    return {
+        name: F.when(unbounded | F.col(name).between(start, stop), F.col(name)).otherwise(bound)
+        for name, bound in (("year_start", start), ("year_stop", stop))
+    }
+
+
 def leaves(activities: DataFrame) -> DataFrame:
     return activities.join(families(activities), "mer_node", "left_anti")
 
 
-def link_counts(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("mer_id").alias("m_id")).agg(F.count("*").alias("link_count"))
+def with_link_counts(activities: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``link_count``, which includes links to null, unknown and repeated users."""
+    counts = links.groupBy(F.col("mer_id").alias("m_id")).agg(F.count("*").alias("link_count"))
+    return activities.join(counts, "m_id", "left").withColumn("link_count", or_zero("link_count"))
 
 
-def with_membership(requests: DataFrame, links: DataFrame) -> DataFrame:
+def with_membership(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``is_member``: whether a link joins the row's ``m_id`` and ``usr_id``."""
     pairs = links.selectExpr("mer_id AS m_id", "usr_id", "true AS is_member").distinct()
-    joined = skew_join(requests, pairs, ["m_id", "usr_id"], "left")
+    joined = skew_join(rows, pairs, ["m_id", "usr_id"], "left")
     return joined.withColumn("is_member", F.isnotnull("is_member"))
 
 
@@ -87,59 +98,3 @@ def relink(links: DataFrame, moves: DataFrame) -> DataFrame:
     """Hand the links of each ``mer_id`` in ``moves`` to its ``new_mer_id``."""
     moved = skew_join(links, moves.select("mer_id", "new_mer_id"), "mer_id", "left")
     return moved.withColumn("mer_id", F.coalesce("new_mer_id", "mer_id")).select(*links.columns)
-
-
-def _resolve(
-    requests: DataFrame, candidates: DataFrame, key: Sequence[str], status: str
-) -> DataFrame:
-    only_one = F.count("*") == 1
-    found = [name for name in candidates.columns if name not in key]
-    matches = candidates.groupBy(*key).agg(
-        F.when(only_one, "ok").otherwise("ambiguous").alias(status),
-        *(F.when(only_one, F.first(name)).alias(name) for name in found),
-    )
-    resolved = skew_join(requests, matches, key, "left")
-    return resolved.withColumn(status, F.coalesce(status, F.lit("not_found")))
-
-
-def resolve_activity(
-    requests: DataFrame,
-    activities: DataFrame,
-    *columns: str,
-    key: Sequence[str] = ACTIVITY_KEY,
-    status: str = "status",
-) -> DataFrame:
-    """Add a ``status`` of ok, not_found or ambiguous for the name and code in ``key``.
-
-    ``columns`` are SQL expressions over the matching activity, null unless the status is ok.
-    Candidates are reduced to one row per key first, so repeated keys never multiply requests.
-    """
-    named = [f"{own} AS {asked}" for own, asked in zip(ACTIVITY_KEY, key)]
-    return _resolve(requests, activities.selectExpr(*named, *columns), key, status)
-
-
-def resolve_user(requests: DataFrame, persons: DataFrame, prefix: str = "") -> DataFrame:
-    """Add ``usr_id`` and ``user_status`` for ``user_name``; a prefix applies to all three."""
-    login = f"{prefix}user_name"
-    users = persons.selectExpr(f"user_name AS {login}", f"person_id AS {prefix}usr_id")
-    return _resolve(requests, users, [login], f"{prefix}user_status")
-
-
-def unresolved(**statuses: str) -> Column:
-    """A reason such as ``activity_not_found`` for the first status column that is not ok."""
-    reasons = (
-        F.when(F.col(status) != "ok", F.concat(F.lit(f"{subject}_"), status))
-        for subject, status in statuses.items()
-    )
-    return F.coalesce(*reasons)
-
-
-def outcomes(requests: DataFrame, obstacle: Column) -> DataFrame:
-    """``request_id``, ``outcome`` and ``reason``, given what stood in a request's way, if any."""
-    outcome = (
-        F.when(obstacle.isNull(), "applied")
-        .when(obstacle.isin(*NO_CHANGE_NEEDED), "noop")
-        .otherwise("rejected")
-    )
-    reason = F.coalesce(obstacle, F.lit("ok"))
-    return requests.select("request_id", outcome.alias("outcome"), reason.alias("reason"))

@@ -9,22 +9,24 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.verdicts import first_that_applies
 from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
-from ledgerwood.operators.joins import skew_join, union_all
-from ledgerwood.operators.trees.forest import (
-    is_fixed,
+from ledgerwood.operators.hierarchy import Climb, climb
+from ledgerwood.operators.joins import union_all
+from ledgerwood.operators.trees.forest import is_fixed, with_children
+from ledgerwood.operators.trees.requests import (
+    ACTIVITY_KEY,
     of_kind,
     outcomes,
     resolve_activity,
     unresolved,
-    with_children,
 )
-from ledgerwood.operators.trees.structure import climb_activities
+from ledgerwood.operators.trees.structure import as_nodes
 from ledgerwood.sources.scratch import stage
 
 Verdict = tuple[str | None, Decimal | None]
@@ -106,95 +108,100 @@ def fund_within_ceilings(target: Budget, fin: Decimal) -> Verdict:
     return None, headroom
 
 
+# Requests can only affect each other within a pool, which is named after the first activity on the
+# way up that closes one, or else after the top.
+_POOL_FOLDS = {
+    "pool": "IF(lower.closed, lower.pool, upper.pool)",
+    "closed": "lower.closed OR upper.closed",
+}
 _RESULTS = """
     request_id BIGINT, obstacle STRING, headroom DECIMAL(38,4),
-    node BIGINT, fin DECIMAL(18,4), children_sum DECIMAL(38,4)
+    mer_node BIGINT, fin DECIMAL(18,4), children_sum DECIMAL(38,4)
 """
 
 
 def _judge_in_order(
     fund: Callable[[Budget, Decimal], Verdict], _: tuple, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    """Yield a verdict per request, then the budgets as they end up. Parents arrive first."""
+    """Take a pool's budgets and then its requests; yield the verdicts and then the budgets."""
     budgets: dict[int, Budget] = {}
-    for row in rows:
-        if row.request_id is None:
-            parent = budgets.get(row.mer_parent)
-            budgets[row.node] = Budget(row.fixed, row.fin, row.children_sum, row.inner, parent)
+    for are_requests, records in groupby(rows, lambda row: row.request_id is not None):
+        if are_requests:
+            yield from ((r.request_id, *fund(budgets[r.mer_node], r.asked_fin)) for r in records)
         else:
-            yield row.request_id, *fund(budgets[row.node], row.fin)
+            paths = list(records)
+            budgets = {r.mer_node: Budget(r.fixed, r.fin, r.children_sum, r.inner) for r in paths}
+            for row in paths:
+                budgets[row.mer_node].parent = budgets.get(row.mer_parent)
     for node, budget in budgets.items():
         yield None, None, None, node, budget.fin, budget.children_sum
 
 
-def _overlay(rows: DataFrame, key: str, results: DataFrame, *columns: str) -> DataFrame:
-    changed = results.select(F.col("node").alias(key), F.struct(*columns).alias("_new"))
+def _overlay(rows: DataFrame, results: DataFrame, *columns: str) -> DataFrame:
+    changed = results.select("mer_node", F.struct(*columns).alias("_new"))
     updates = {name: F.coalesce(F.col("_new")[name], name) for name in columns}
-    return rows.join(changed, key, "left").withColumns(updates).select(*rows.columns)
+    return rows.join(changed, "mer_node", "left").withColumns(updates).select(*rows.columns)
+
+
+def _pool_nodes(activities: DataFrame, closes_pool: Column) -> DataFrame:
+    return as_nodes(activities).withColumns({"pool": F.col("mer_node"), "closed": closes_pool})
+
+
+def _paths(wave: DataFrame, pools: Climb, budgets: DataFrame) -> DataFrame:
+    """The budgets of a wave's targets and of all their ancestors in the same pool."""
+    above = pools.ancestors(wave.select("up", "pool")).join(pools.parents, ["node", "pool"], "semi")
+    touched = wave.select("mer_node", "pool").union(above).distinct()
+    return budgets.join(touched, "mer_node").select(
+        "pool",
+        "mer_node",
+        "mer_parent",
+        "fin",
+        "children_sum",
+        is_fixed().alias("fixed"),
+        (F.col("child_count") > 0).alias("inner"),
+    )
 
 
 def _apply_in_order(
     activities: DataFrame,
     calls: DataFrame,
-    barriers: DataFrame,
+    pools: Climb,
     fund: Callable[[Budget, Decimal], Verdict],
     wave_size: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run ``calls`` through ``fund``. No effect crosses a ``mer_node`` of ``barriers``."""
-    nodes = with_children(activities).join(
-        barriers.selectExpr("mer_node", "mer_node AS barrier"), "mer_node", "left"
-    )
-    own = F.struct(
-        "mer_parent",
-        is_fixed().alias("fixed"),
-        "fin",
-        "children_sum",
-        (F.col("child_count") > 0).alias("inner"),
-    )
-    nodes = nodes.select("m_id", "mer_node", "mer_parent", "barrier", own.alias("own"))
-    walk = climb_activities(
-        stage(nodes).selectExpr("*", "mer_node AS top", "1 AS level"),
-        {
-            "own": "lower.own",
-            "barrier": "coalesce(lower.barrier, upper.barrier)",
-            "top": "upper.top",
-            "level": "lower.level + upper.level",
-        },
-    )
-    budgets = walk.ends.where("loop IS NULL").selectExpr(
-        "node", "coalesce(barrier, top) AS pool", "level", "own.*"
-    )
-    placed = skew_join(calls, budgets.select("node", "pool"), "node", "left")
+    """Run resolved ``calls`` through ``fund``, pool by pool; return activities and verdicts."""
     obstacle = F.coalesce(
-        "obstacle", first_that_applies(no_amount=F.isnull("fin"), ancestors_loop=F.isnull("pool"))
+        unresolved(activity="status"),
+        first_that_applies(no_amount=F.isnull("asked_fin"), ancestors_loop=F.isnotnull("loop")),
     )
-    placed = stage(placed.withColumn("obstacle", obstacle))
+    placed = pools.finish(_pool_nodes(calls, F.lit(False))).withColumn("obstacle", obstacle)
+    placed = stage(placed.select("request_id", "mer_node", "up", "pool", "asked_fin", "obstacle"))
     verdicts = [placed.where("obstacle IS NOT NULL")]
-    valid = placed.where("obstacle IS NULL").drop("obstacle")
-    results = None
-    for wave in in_waves(valid, "pool", "request_id", wave_size):
-        if results is not None:
-            budgets = stage(_overlay(budgets, "node", results, "fin", "children_sum"))
-        paths = budgets.join(walk.ancestors(wave.select("node", "pool")), ["node", "pool"])
+    waves = in_waves(placed.where("obstacle IS NULL"), "pool", "request_id", wave_size)
+    budgets = with_children(activities)
+    for wave in waves:
+        rows = union_all([_paths(wave, pools, budgets), wave.drop("up", "obstacle")])
         judge = partial(_judge_in_order, fund)
-        order = ["request_id", "level"]
-        results = stage(fold_groups(union_all([paths, wave]), ["pool"], order, judge, _RESULTS))
+        results = stage(fold_groups(rows, ["pool"], ["request_id"], judge, _RESULTS))
         verdicts.append(results.where("request_id IS NOT NULL"))
-    funded = _overlay(activities, "mer_node", _overlay(budgets, "node", results, "fin"), "fin")
-    return funded, union_all(verdicts).select("request_id", "obstacle", "headroom")
+        budgets = _overlay(budgets, results, "fin", "children_sum")
+        if wave is not waves[-1]:
+            budgets = stage(budgets)
+    report = union_all(verdicts).select("request_id", "obstacle", "headroom")
+    return budgets.select(*activities.columns), report
 
 
 def _budget_calls(activities: DataFrame, requests: DataFrame) -> DataFrame:
-    resolved = resolve_activity(of_kind(requests, "set_budget"), activities, "mer_node AS node")
-    return resolved.select("request_id", "node", "fin", unresolved(activity="status").alias("obstacle"))
+    asked = of_kind(requests, "set_budget").selectExpr("request_id", *ACTIVITY_KEY, "fin asked_fin")
+    return resolve_activity(asked, activities, "mer_node", "mer_parent").drop(*ACTIVITY_KEY)
 
 
 def set_budgets(
     activities: DataFrame, calls: DataFrame, wave_size: int = WAVE_SIZE
 ) -> tuple[DataFrame, DataFrame]:
-    """``update_budgets`` for resolved calls: ``request_id``, ``node``, ``fin`` and ``obstacle``."""
-    no_barriers = activities.limit(0)
-    funded, verdicts = _apply_in_order(activities, calls, no_barriers, fund_up_to_cap, wave_size)
+    """``update_budgets`` for calls that have a ``status``, node, parent and ``asked_fin``."""
+    pools = climb(_pool_nodes(activities, F.lit(False)), _POOL_FOLDS)
+    funded, verdicts = _apply_in_order(activities, calls, pools, fund_up_to_cap, wave_size)
     return funded, outcomes(verdicts, F.col("obstacle"))
 
 
@@ -214,13 +221,14 @@ def update_within_ceilings(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``set_budget`` requests first come, first served, holding every fixed ceiling.
 
-    A fixed activity that no request names never changes, so it divides its tree into parts that
+    A fixed activity that no request names never changes, so it divides its tree into pools that
     are judged side by side.
     """
     calls = stage(_budget_calls(activities, requests))
-    named = calls.selectExpr("node AS mer_node").distinct()
-    barriers = activities.where(is_fixed()).join(named, "mer_node", "left_anti")
-    funded, verdicts = _apply_in_order(activities, calls, barriers, fund_within_ceilings, wave_size)
+    named = calls.selectExpr("mer_node", "true AS is_named").distinct()
+    nodes = _pool_nodes(activities.join(named, "mer_node", "left"), is_fixed() & F.isnull("is_named"))
+    pools = climb(stage(nodes.select("node", "up", *_POOL_FOLDS)), _POOL_FOLDS)
+    funded, verdicts = _apply_in_order(activities, calls, pools, fund_within_ceilings, wave_size)
     obstacle = F.col("obstacle")
     outcome = (
         F.when(obstacle.isNull(), "applied")

@@ -1,16 +1,20 @@
 """Repeatable ids for new activities and links."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.joins import union_all
 from ledgerwood.operators.running import numbered
-from ledgerwood.operators.trees.forest import ACTIVITY_KEY, Forest, of_kind
+from ledgerwood.operators.trees.forest import Forest
+from ledgerwood.operators.trees.requests import ACTIVITY_KEY, of_kind
+from ledgerwood.sources.scratch import stage
 
 # Where each id sequence starts in an empty store.
 FIRST_IDS = {"m_id": 1000, "usr_id": 300, "mer_node": 2500, "mtu_id": 700}
+# The most activities that one request adds: a split makes two.
+_IDS_PER_REQUEST = 2
 
 
 def _next_ids(used: DataFrame) -> DataFrame:
@@ -33,8 +37,7 @@ def id_counters(forest: Forest, persons: DataFrame | None = None) -> DataFrame:
     return _next_ids(union_all(used))
 
 
-@dataclass(frozen=True)
-class FreeIds:
+class FreeIds(NamedTuple):
     """The start of an unused range of each id."""
 
     m_id: int
@@ -43,20 +46,26 @@ class FreeIds:
 
     @classmethod
     def after(cls, forest: Forest) -> "FreeIds":
-        return cls(*id_counters(forest).select("m_id", "mer_node", "mtu_id").first())
+        return cls(*id_counters(forest).select(*cls._fields).first())
 
-    def skip(self, count: int) -> "FreeIds":
-        return FreeIds(self.m_id + count, self.mer_node + count, self.mtu_id + count)
+    def reserve(self, requests: DataFrame) -> DataFrame:
+        """Number requests by ``turn`` and give each a struct ``free`` with the start of its own ids.
+
+        Requests can then draw ids independently. As with a sequence, unused ones leave gaps.
+        """
+        offset = (F.col("turn") - 1) * _IDS_PER_REQUEST
+        free = F.struct(*((offset + first).alias(name) for name, first in self._asdict().items()))
+        return numbered(requests, [], ["request_id"], "turn").withColumn("free", free)
 
 
 def assign_surrogate_keys(activities: DataFrame, requests: DataFrame) -> DataFrame:
     """Consecutive ids, in request order, for each requested name and code that is not yet taken."""
-    new_keys = (
+    new_keys = stage(
         of_kind(requests, "add_node")
         .dropna(subset=ACTIVITY_KEY)
         .groupBy(*ACTIVITY_KEY)
         .agg(F.min("request_id").alias("request_id"))
-        .join(activities, list(ACTIVITY_KEY), "left_anti")
+        .join(activities.select(*ACTIVITY_KEY).distinct(), list(ACTIVITY_KEY), "left_anti")
     )
     first = _next_ids(activities.select("m_id", "mer_node")).first().asDict()
     return numbered(new_keys, [], ["request_id"], "serial").select(

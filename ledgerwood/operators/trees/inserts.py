@@ -7,117 +7,115 @@ caps and links then flow down from parent to child, one generation of new activi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.money import capped, or_zero
 from ledgerwood.functions.verdicts import first_that_applies
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import running, total
-from ledgerwood.operators.trees.budgets import fixed_ancestors
+from ledgerwood.operators.trees.budgets import Ceilings, cap
 from ledgerwood.operators.trees.forest import (
-    ACTIVITY_KEY,
     BUDGET,
-    OTHER_KEY,
     Forest,
     is_fixed,
-    of_kind,
     relink,
-    resolve_activity,
+    with_children,
     with_parent,
+    with_sibling_sum,
+    years_within_parent,
 )
 from ledgerwood.operators.trees.ids import FreeIds
-from ledgerwood.operators.trees.lookups import years_within_parent
+from ledgerwood.operators.trees.requests import (
+    ACTIVITY_KEY,
+    OTHER_KEY,
+    activity_index,
+    look_up,
+    of_kind,
+)
 from ledgerwood.sources.scratch import stage, stage_and_count
 
-# What a stored activity hands down to a new child.
-_LEGACY = ["mer_parent", "fin", "year_start", "year_stop", "fixed_fin", "distance", "members"]
+# What an activity hands down to a new child. Its two sums leave out activities added in this run.
+_LEGACY = (
+    "mer_parent",
+    "year_start",
+    "year_stop",
+    "fixed_fin",
+    "distance",
+    "sibling_sum",
+    "children_sum",
+    "added_fin",
+    "members",
+)
 
 
-def _classify(activities: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests with their ``outcome`` and their stored parent or the request that adds it."""
-    calls = resolve_activity(of_kind(requests, "add_node"), activities)
-    calls = resolve_activity(
-        calls, activities, "mer_node AS mer_parent", key=OTHER_KEY, status="parent_status"
-    )
-    calls = stage(calls)
+def _resolve(activities: DataFrame, requests: DataFrame, ids: FreeIds) -> DataFrame:
+    """The requests with the ids that they would use, and their parent if it is already stored."""
+    calls = ids.reserve(of_kind(requests, "add_node")).select("*", "free.m_id", "free.mer_node")
+    index = activity_index(activities)
+    calls = look_up(calls.drop("free"), index, ACTIVITY_KEY, "status", "mer_node AS namesake")
+    return stage(look_up(calls, index, OTHER_KEY, "parent_status", "mer_node AS mer_parent"))
+
+
+def _classify(calls: DataFrame) -> DataFrame:
+    """Add each request's ``outcome``, and its parent if an earlier request adds that."""
     adders = (
         calls.where("status = 'not_found' AND parent_status <> 'ambiguous'")
         .groupBy(*ACTIVITY_KEY)
-        .agg(F.min("request_id").alias("added_by"))
+        .agg(F.min("mer_node").alias("first_node"))
     )
     calls = skew_join(calls, adders, ACTIVITY_KEY, "left")
-    calls = skew_join(calls, adders.toDF(*OTHER_KEY, "parent_request"), OTHER_KEY, "left")
-    parent_is_new = F.col("parent_request") < F.col("request_id")
+    calls = skew_join(calls, adders.toDF(*OTHER_KEY, "new_parent"), OTHER_KEY, "left")
+    # Ids rise with the request order, so a lower node was added earlier.
+    parent = F.expr("IF(new_parent < mer_node, new_parent, mer_parent)")
     outcome = first_that_applies(
-        exists=F.expr("status <> 'not_found' OR added_by < request_id"),
+        exists=F.expr("status <> 'not_found' OR first_node < mer_node"),
         ambiguous=F.col("parent_status") == "ambiguous",
-        child=F.isnotnull("mer_parent") | parent_is_new,
+        child=parent.isNotNull(),
         otherwise="root",
     )
-    return calls.withColumns(
-        {"outcome": outcome, "parent_request": F.when(parent_is_new, F.col("parent_request"))}
-    )
+    return stage(calls.withColumns({"outcome": outcome, "mer_parent": parent}))
 
 
-def _with_ids(added: DataFrame, ids: FreeIds) -> DataFrame:
-    """Give the new activities ids, point them at new parents, and mark each parent's first."""
-    serials = running(added, [], ["request_id"], {"serial": total(F.lit(1))})
-    added = stage(
-        serials.withColumns(
-            {
-                "m_id": F.col("serial") + (ids.m_id - 1),
-                "mer_node": F.col("serial") + (ids.mer_node - 1),
-            }
-        )
-    )
-    new_parents = added.selectExpr("request_id AS parent_request", "mer_node AS new_parent")
-    firstborn = added.groupBy("mer_parent", "parent_request").agg(F.min("request_id").alias("id"))
-    return (
-        skew_join(added, new_parents, "parent_request", "left")
-        .join(firstborn.selectExpr("id AS request_id", "true AS firstborn"), "request_id", "left")
-        .withColumn("mer_parent", F.coalesce("mer_parent", "new_parent"))
-    )
-
-
-def _stored_legacies(forest: Forest) -> DataFrame:
+def _stored_parents(forest: Forest, ceilings: Ceilings, calls: DataFrame) -> DataFrame:
+    """The legacy of each stored activity that a request names as its parent."""
+    activities = forest.activities
+    named = activities.join(calls.selectExpr("mer_parent AS mer_node").distinct(), "mer_node")
     members = (
         forest.links.groupBy(F.col("mer_id").alias("m_id"))
         .agg(F.count("*").alias("links"), F.count("usr_id").alias("users"))
         .where("users > 0")
-        .select("m_id", F.struct(F.col("m_id").alias("mer_id"), "links").alias("members"))
-    )
-    return (
-        forest.activities.join(fixed_ancestors(forest.activities).drop("mer_node"), "m_id")
-        .join(members, "m_id", "left")
-        .select("mer_node", F.lit(None).cast("long").alias("request_id"), *_LEGACY)
+        .selectExpr("m_id", "struct(m_id AS mer_id, links) AS members")
     )
+    parents = with_sibling_sum(ceilings.attach(with_children(named, activities)), activities)
+    parents = parents.join(members, "m_id", "left").withColumn("added_fin", F.lit(0))
+    return stage(parents.select("mer_node", *_LEGACY))
 
 
-def _with_family_sum(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Add what the parent and its siblings hold, under a fixed grandparent, at each request."""
-    held = (
-        parents.where("mer_parent IS NOT NULL AND distance <= 1")
-        .groupBy(F.col("mer_parent").alias("grandparent"), "request_id")
-        .agg(F.sum("fin").alias("family_sum"))
-    )
-    asking = children.withColumn("grandparent", F.expr("IF(parent.distance = 1, parent.mer_parent, NULL)"))
-    timeline = stage(union_all([asking, held]))
-    summed = running(timeline, ["grandparent"], ["request_id"], {"family_sum": total("family_sum")})
-    return summed.where("m_id IS NOT NULL")
+def _with_added_uncles(children: DataFrame, generation: DataFrame) -> DataFrame:
+    """Add ``uncles_fin``: the budgets that earlier requests gave to new siblings of the parent."""
+    uncles = generation.selectExpr("mer_parent AS grandparent", "request_id", "added_fin")
+    asking = children.withColumn("grandparent", F.col("parent.mer_parent"))
+    timeline = union_all([asking, uncles.where("grandparent IS NOT NULL")])
+    summed = running(timeline, ["grandparent"], ["request_id"], {"added_fin": total("added_fin")})
+    others = or_zero("added_fin") - or_zero("parent.added_fin")
+    return summed.where("m_id IS NOT NULL").select(*children.columns, others.alias("uncles_fin"))
 
 
 def _inherit(children: DataFrame) -> DataFrame:
     """Apply the legacy in ``parent``. Rows without one keep what they requested."""
-    taken = F.when(F.col("parent.distance") == 1, or_zero("family_sum") - or_zero("parent.fin"))
-    fin = capped(F.col("fin"), F.col("parent.fixed_fin") - or_zero(taken)).cast(BUDGET)
-    return children.withColumns(
-        {
-            **years_within_parent(),
-            "fin": fin,
-            "fixed_fin": F.when(is_fixed(), fin).otherwise(F.col("parent.fixed_fin")),
-            "distance": F.when(is_fixed(), 0).otherwise(F.col("parent.distance") + 1),
-            "members": F.when(F.col("firstborn"), F.col("parent.members")),
-            "waiting": F.isnull("parent") & F.isnotnull("mer_parent"),
-        }
-    )
+    parent = F.col("parent")
+    limit = cap(parent.fixed_fin, parent.distance, parent.sibling_sum + F.col("uncles_fin"))
+    fin = capped(F.col("fin"), limit).cast(BUDGET)
+    legacy = {
+        **years_within_parent(),
+        "fixed_fin": F.when(is_fixed(), fin).otherwise(parent.fixed_fin),
+        "distance": F.when(is_fixed(), 0).otherwise(parent.distance + 1),
+        "sibling_sum": or_zero(parent.children_sum),
+        "children_sum": F.lit(0),
+        "added_fin": fin,
+        "members": F.when(F.col("firstborn"), parent.members),
+    }
+    waiting = parent.isNull() & F.isnotnull("mer_parent")
+    return children.withColumns({**legacy, "fin": fin, "waiting": waiting}).drop("parent")
 
 
 def _settle(added: DataFrame, stored: DataFrame) -> DataFrame:
@@ -126,17 +124,19 @@ def _settle(added: DataFrame, stored: DataFrame) -> DataFrame:
     A cap under a fixed grandparent needs all of that grandparent's new children settled. They are
     always settled together, so stored parents with such a cap simply sit out the first pass.
     """
-    first = with_parent(added, stored.where("distance IS DISTINCT FROM 1"), *_LEGACY)
-    children, settled = first.withColumn("family_sum", F.lit(0)), []
+    eldest = added.groupBy("mer_parent").agg(F.min("m_id").alias("eldest"))
+    added = skew_join(added, eldest, "mer_parent", "left").selectExpr("*", "m_id = eldest firstborn")
+    children = with_parent(added, stored.where("distance IS DISTINCT FROM 1"), *_LEGACY)
+    children, settled = children.withColumn("uncles_fin", F.lit(0)), []
     while True:
         judged, waiting = stage_and_count(_inherit(children), F.col("waiting"))
-        generation = judged.where("NOT waiting").drop("parent", "family_sum")
+        generation = judged.where("NOT waiting")
         parents = generation if settled else union_all([generation, stored])
         settled.append(generation)
         if not waiting:
             return union_all(settled)
         pending = judged.where("waiting").select(*added.columns)
-        children = _with_family_sum(with_parent(pending, parents, *_LEGACY), parents)
+        children = _with_added_uncles(with_parent(pending, parents, *_LEGACY), generation)
 
 
 def add_nodes(
@@ -147,13 +147,25 @@ def add_nodes(
     A child's years are clamped to its parent's span and its budget to its parent's cap, and it
     takes over the parent's members. An activity whose parent is unknown becomes a root as given.
     """
-    columns = forest.activities.columns
-    calls = stage(_classify(forest.activities, requests))
-    added = _with_ids(calls.where("outcome IN ('root', 'child')"), ids or FreeIds.after(forest))
-    added = _settle(added.select("request_id", "firstborn", *columns), stage(_stored_legacies(forest)))
+    spark, columns = requests.sparkSession, forest.activities.columns
+    resolved, ceilings = concurrently(
+        spark,
+        lambda: _resolve(forest.activities, requests, ids or FreeIds.after(forest)),
+        lambda: Ceilings(forest.activities),
+    )
+    calls, stored = concurrently(
+        spark, lambda: _classify(resolved), lambda: _stored_parents(forest, ceilings, resolved)
+    )
+    accepted = calls.where("outcome IN ('root', 'child')")
+    added = _settle(accepted.select("request_id", *columns), stored)
+
+    activities = forest.activities.unionByName(added.select(*columns))
     # Links pass down a line of firstborn children, and the youngest of them has the highest id.
     moves = added.groupBy("members.mer_id").agg(F.max("m_id").alias("new_mer_id"))
-    grown = Forest(forest.activities.unionByName(added.select(*columns)), relink(forest.links, moves))
-    report = calls.select("request_id", "outcome").join(added, "request_id", "left")
     moved = or_zero("members.links").alias("links_moved")
-    return grown, report.select("request_id", "outcome", "year_start", "year_stop", "fin", moved)
+    report = (
+        calls.select("request_id", "outcome")
+        .join(added, "request_id", "left")
+        .select("request_id", "outcome", "year_start", "year_stop", "fin", moved)
+    )
+    return Forest(activities, relink(forest.links, moves)), report

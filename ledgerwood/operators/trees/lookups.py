@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import capped, or_zero
 from ledgerwood.functions.verdicts import first_that_applies
-from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.trees.budgets import with_cap
+from ledgerwood.operators.trees.budgets import Ceilings, own_cap
 from ledgerwood.operators.trees.forest import (
     Forest,
-    families,
-    resolve_activity,
-    resolve_user,
     with_children,
+    with_link_counts,
     with_membership,
     with_parent,
+    with_sibling_sum,
+    years_within_parent,
+)
+from ledgerwood.operators.trees.requests import (
+    ACTIVITY_KEY,
+    resolve_activity,
+    resolve_user,
+    user_index,
 )
 
 
@@ -51,7 +56,7 @@ def locate(activities: DataFrame, requests: DataFrame) -> DataFrame:
 
 def node_counts(forest: Forest, requests: DataFrame) -> DataFrame:
     """The activity's direct children and its links, null and repeated users included."""
-    counted = Forest(with_children(forest.activities), forest.links).with_link_counts()
+    counted = with_link_counts(with_children(forest.activities), forest.links)
     return _answers(
         resolve_activity(requests, counted, "child_count", "link_count"),
         _is_unambiguous(),
@@ -62,7 +67,8 @@ def node_counts(forest: Forest, requests: DataFrame) -> DataFrame:
 
 def has_member(forest: Forest, persons: DataFrame, requests: DataFrame) -> DataFrame:
     """Whether the named user is linked to the activity itself."""
-    resolved = resolve_user(resolve_activity(requests, forest.activities, "m_id"), persons)
+    resolved = resolve_activity(requests, forest.activities, "m_id")
+    resolved = resolve_user(resolved, user_index(persons))
     status = first_that_applies(
         ambiguous=F.expr("'ambiguous' IN (status, user_status)"),
         unknown_user=F.col("user_status") == "not_found",
@@ -74,14 +80,13 @@ def has_member(forest: Forest, persons: DataFrame, requests: DataFrame) -> DataF
 
 
 def family_sums(activities: DataFrame, requests: DataFrame) -> DataFrame:
-    """The budgets of the activity's siblings, children and parent. Roots are not siblings."""
-    columns = ["mer_parent", "fin AS own_fin", "children_sum"]
-    resolved = resolve_activity(requests, with_children(activities), *columns)
-    siblings = families(activities).selectExpr("mer_node AS mer_parent", "children_sum AS family_sum")
+    """The budgets of the activity's siblings, children and parent."""
+    asked = requests.select("request_id", *ACTIVITY_KEY)
+    found = resolve_activity(asked, with_children(activities), "mer_parent", "fin", "children_sum")
     return _answers(
-        skew_join(with_parent(resolved, activities, "fin"), siblings, "mer_parent", "left"),
+        with_parent(with_sibling_sum(found, activities), activities, "fin"),
         _is_unambiguous(),
-        sibling_sum=or_zero(F.col("family_sum") - or_zero("own_fin")),
+        sibling_sum=F.col("sibling_sum"),
         children_sum=or_zero("children_sum"),
         parent_fin=or_zero("parent.fin"),
     )
@@ -89,25 +94,20 @@ def family_sums(activities: DataFrame, requests: DataFrame) -> DataFrame:
 
 def allowed_amounts(activities: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested ``fin`` held down to the activity's cap, and the rule that sets that cap."""
-    resolved = resolve_activity(requests, activities, "mer_node", "mer_parent", "fin AS own_fin")
+    asked = requests.selectExpr("request_id", *ACTIVITY_KEY, "fin AS asked_fin")
+    found = resolve_activity(asked, activities, "m_id", "mer_node", "mer_parent", "fin", "type_fin")
+    distance = F.col("distance")
+    rule = first_that_applies(
+        own=distance == 0, parent=distance == 1, ancestor=distance > 1, otherwise="none"
+    )
     return _answers(
-        with_cap(resolved, activities, "own_fin"),
+        with_sibling_sum(Ceilings(activities).attach(found), activities),
         _is_ok(),
-        cap_rule=F.col("cap_rule"),
-        allowed=capped(F.col("fin"), F.col("cap")),
+        cap_rule=rule,
+        allowed=capped(F.col("asked_fin"), own_cap()),
     )
 
 
-def years_within_parent() -> dict[str, Column]:
-    """Both years, each replaced by the ``parent`` struct's own if it is outside that span."""
-    start, stop = F.col("parent.year_start"), F.col("parent.year_stop")
-    unbounded = start.isNull() | stop.isNull()
-    return {
-        name: F.when(unbounded | F.col(name).between(start, stop), F.col(name)).otherwise(bound)
-        for name, bound in (("year_start", start), ("year_stop", stop))
-    }
-
-
 def clamp_years(activities: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested years brought inside the span of the activity's parent."""
     resolved = resolve_activity(requests, activities, "mer_parent")

@@ -6,22 +6,23 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.verdicts import first_that_applies
 from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
 from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import lowest, running
-from ledgerwood.operators.trees.forest import (
+from ledgerwood.operators.trees.forest import Forest, relink, with_children, with_membership
+from ledgerwood.operators.trees.requests import (
+    ACTIVITY_KEY,
     OTHER_KEY,
-    Forest,
+    activity_index,
+    look_up,
     of_kind,
     outcomes,
-    relink,
     resolve_activity,
     resolve_user,
     unresolved,
-    with_children,
-    with_membership,
+    unresolved_users,
+    user_index,
 )
 from ledgerwood.operators.trees.reshaping import remove_subtrees
 from ledgerwood.sources.scratch import stage
@@ -29,46 +30,22 @@ from ledgerwood.sources.scratch import stage
 _SEAT = ["mer_id", "usr_id"]
 
 
-def _removals(activities: DataFrame, persons: DataFrame, requests: DataFrame) -> DataFrame:
-    asked = of_kind(requests, "remove_member")
-    calls = resolve_activity(asked, with_children(activities), "m_id", "child_count")
-    obstacle = F.coalesce(
-        unresolved(activity="status", user="user_status"),
-        F.when(F.col("child_count") > 0, "not_leaf"),
-    )
-    calls = resolve_user(calls, persons)
-    return calls.select("request_id", "m_id", "usr_id", obstacle.alias("obstacle"))
-
-
-def _replacements(activities: DataFrame, persons: DataFrame, requests: DataFrame) -> DataFrame:
-    calls = resolve_activity(of_kind(requests, "replace_member"), activities, "m_id")
-    calls = resolve_user(resolve_user(calls, persons), persons, prefix="new_")
-    obstacle = unresolved(activity="status", user="user_status", new_user="new_user_status")
-    return calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle.alias("obstacle"))
-
-
-def _moves(activities: DataFrame, requests: DataFrame) -> DataFrame:
-    calls = resolve_activity(of_kind(requests, "move_members"), activities, "m_id")
-    calls = resolve_activity(
-        calls, activities, "m_id AS destination", key=OTHER_KEY, status="destination_status"
-    )
-    obstacle = unresolved(activity="status", destination="destination_status")
-    return calls.select("request_id", "m_id", "destination", obstacle.alias("obstacle"))
-
-
 def remove_members(
     forest: Forest, persons: DataFrame, requests: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``remove_member`` requests to leaves; return the links and the outcomes."""
-    calls = stage(with_membership(_removals(forest.activities, persons, requests), forest.links))
-    removed = (
-        calls.where("obstacle IS NULL AND is_member")
-        .groupBy(F.col("m_id").alias("mer_id"), "usr_id")
-        .agg(F.min("request_id").alias("request_id"))
+    calls = resolve_user(of_kind(requests, "remove_member"), user_index(persons))
+    calls = resolve_activity(calls, with_children(forest.activities), "m_id", "child_count")
+    obstacle = F.coalesce(
+        unresolved(activity="status", user="user_status"),
+        F.when(F.col("child_count") > 0, "not_leaf").when(~F.col("is_member"), "not_member"),
     )
+    calls = with_membership(calls, forest.links).withColumn("obstacle", obstacle)
+    calls = stage(calls.selectExpr("request_id", "m_id AS mer_id", "usr_id", "obstacle"))
+    removed = calls.where("obstacle IS NULL").groupBy(*_SEAT).agg(F.min("request_id").alias("first"))
     links = skew_join(forest.links, removed, _SEAT, "left_anti").select(*forest.links.columns)
-    judged = calls.join(removed.selectExpr("request_id", "true AS removes"), "request_id", "left")
-    return links, outcomes(judged, F.coalesce("obstacle", F.when(F.isnull("removes"), "not_member")))
+    retried = F.when(F.col("request_id") > F.col("first"), "not_member")
+    return links, outcomes(skew_join(calls, removed, _SEAT, "left"), F.coalesce("obstacle", retried))
 
 
 def remove_members_and_prune(
@@ -77,8 +54,9 @@ def remove_members_and_prune(
     """Remove members, delete the leaves that lose their last link, and repair the trees."""
     links, report = remove_members(forest, persons, requests)
     before, after = (each.selectExpr("mer_id AS m_id").distinct() for each in (forest.links, links))
-    emptied = stage(before.join(after, "m_id", "left_anti"))
-    pruned, _ = remove_subtrees(Forest(forest.activities, links), emptied)
+    emptied = forest.activities.join(before.join(after, "m_id", "left_anti"), "m_id")
+    targets = stage(emptied.select("mer_node", "mer_parent"))
+    pruned, _ = remove_subtrees(Forest(forest.activities, links), targets)
     return pruned, report
 
 
@@ -89,14 +67,14 @@ def _with_final_stop(calls: DataFrame) -> DataFrame:
     form trees, so chains of any length are followed by one climb.
     """
     departures = calls.where("destination IS NOT NULL").selectExpr(
-        "m_id AS pool", "request_id", "false AS arrives", "request_id AS up"
+        "m_id AS pool", "request_id", "request_id AS up"
     )
-    arrivals = calls.selectExpr("coalesce(destination, m_id) AS pool", "request_id", "true AS arrives")
-    timeline = union_all([departures, arrivals])
-    onward = running(timeline, ["pool"], ["request_id", "arrives"], {"up": lowest("up")}, backward=True)
-    chains = stage(onward.where("arrives").selectExpr("request_id AS node", "up", "pool"))
-    ends = climb(chains, {"pool": "upper.pool"}).ends
-    return calls.join(ends.selectExpr("node AS request_id", "pool"), "request_id")
+    arrivals = calls.selectExpr("*", "coalesce(destination, m_id) AS pool", "request_id AS node")
+    # A departure has no node, which sorts it ahead of the arrival of the same request.
+    timeline, order = union_all([departures, arrivals]), ["request_id", "node"]
+    onward = running(timeline, ["pool"], order, {"up": lowest("up")}, backward=True)
+    chains = climb(stage(onward.where("node IS NOT NULL")), {"pool": "upper.pool"})
+    return chains.finish().select(*calls.columns, "pool")
 
 
 def _final_homes(calls: DataFrame) -> DataFrame:
@@ -105,9 +83,16 @@ def _final_homes(calls: DataFrame) -> DataFrame:
     return sources.agg(F.min_by("pool", "request_id").alias("new_mer_id"))
 
 
+def _with_destination(calls: DataFrame, index: DataFrame) -> DataFrame:
+    return look_up(calls, index, OTHER_KEY, "destination_status", "m_id AS destination")
+
+
 def move_members(forest: Forest, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply ``move_members`` requests in order; return the links and the outcomes."""
-    calls = stage(_moves(forest.activities, requests))
+    index = activity_index(forest.activities)
+    calls = look_up(of_kind(requests, "move_members"), index, ACTIVITY_KEY, "status", "m_id")
+    obstacle = unresolved(activity="status", destination="destination_status").alias("obstacle")
+    calls = stage(_with_destination(calls, index).select("request_id", "m_id", "destination", obstacle))
     homes = _final_homes(_with_final_stop(calls.where("obstacle IS NULL")))
     return relink(forest.links, homes), outcomes(calls, F.col("obstacle"))
 
@@ -196,20 +181,43 @@ def replace_members(
 
     The new user takes all the old user's links on the activity, unless already a member there.
     """
-    calls = stage(_replacements(forest.activities, persons, requests))
+    users = user_index(persons)
+    calls = resolve_activity(of_kind(requests, "replace_member"), forest.activities, "m_id")
+    calls = resolve_user(resolve_user(calls, users), users, prefix="new_")
+    obstacle = F.coalesce(unresolved(activity="status"), unresolved_users()).alias("obstacle")
+    calls = stage(calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle))
     valid = calls.where("obstacle IS NULL").selectExpr("*", "m_id AS pool", "BIGINT(NULL) destination")
     links, verdicts = _apply_by_pool(forest.links.withColumn("pool", F.col("mer_id")), valid, wave_size)
     return links, _report(calls, verdicts)
 
 
-def member_calls(activities: DataFrame, persons: DataFrame, requests: DataFrame) -> DataFrame:
+def member_index(activities: DataFrame) -> DataFrame:
+    """The part of the ``activity_index`` that ``member_calls`` needs."""
+    return activity_index(with_children(activities).select(*ACTIVITY_KEY, "m_id", "child_count"))
+
+
+def member_calls(requests: DataFrame, index: DataFrame, users: DataFrame) -> DataFrame:
     """Removals, replacements and moves with their names resolved, ready for ``change_members``."""
-    calls = [
-        _removals(activities, persons, requests),
-        _replacements(activities, persons, requests),
-        _moves(activities, requests),
-    ]
-    return stage(union_all(calls))
+    calls = of_kind(requests, "remove_member", "replace_member", "move_members")
+    calls = look_up(calls, index, ACTIVITY_KEY, "status", "m_id", "child_count")
+    calls = resolve_user(resolve_user(_with_destination(calls, index), users), users, prefix="new_")
+    kind = F.col("kind")
+    obstacle = F.coalesce(
+        unresolved(activity="status"),
+        unresolved_users(),
+        F.when(kind == "move_members", unresolved(destination="destination_status")),
+        F.when((kind == "remove_member") & (F.col("child_count") > 0), "not_leaf"),
+    )
+    return stage(
+        calls.select(
+            "request_id",
+            "m_id",
+            F.when(kind != "move_members", F.col("usr_id")).alias("usr_id"),
+            F.when(kind == "replace_member", F.col("new_usr_id")).alias("new_usr_id"),
+            F.when(kind == "move_members", F.col("destination")).alias("destination"),
+            obstacle.alias("obstacle"),
+        )
+    )
 
 
 def change_members(

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from ledgerwood.operators.folds import fold_groups
 from ledgerwood.operators.hierarchy import connected_components
 from ledgerwood.operators.joins import skew_join, union_all
-from ledgerwood.operators.running import numbered
 from ledgerwood.operators.trees import funding, inserts, members, reshaping, splits
-from ledgerwood.operators.trees.forest import Forest, of_kind, outcomes, resolve_user, unresolved
+from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.grove import ACTIVITY, GROVE_RESULTS, LINK, REQUEST, tend_grove
 from ledgerwood.operators.trees.ids import FreeIds
+from ledgerwood.operators.trees.requests import (
+    of_kind,
+    outcomes,
+    resolve_user,
+    unresolved_users,
+    user_index,
+)
 from ledgerwood.operators.trees.structure import climb_activities
 from ledgerwood.sources.schemas import SCHEMAS
 from ledgerwood.sources.scratch import stage, stage_and_count
-from ledgerwood.sources.store import Commit, Store
+from ledgerwood.sources.store import Store
 
 GROVE_ROWS = 2_000_000
 REQUESTS_PER_COMMIT = 100_000_000
@@ -27,20 +33,15 @@ REQUESTS_PER_COMMIT = 100_000_000
 # The bulk operators of these kinds let each request see the ones before it.
 _ORDERED_KINDS = ("add_node", "set_budget", "remove_member", "replace_member", "move_members")
 _KINDS = (*_ORDERED_KINDS, "delete_node", "add_member")
-# A request adds two activities at most. Reserving that many ids keeps groves independent.
-_IDS_PER_REQUEST = 2
 
 
 def _prepare(requests: DataFrame, persons: DataFrame, ids: FreeIds) -> DataFrame:
     """The changing requests with their ``turn`` from 1, reserved ids and resolved users."""
-    calls = numbered(of_kind(requests, *_KINDS), [], ["request_id"], "turn")
-    calls = resolve_user(resolve_user(calls, persons), persons, prefix="new_")
-    kind, offset = F.col("kind"), (F.col("turn") - 1) * _IDS_PER_REQUEST
-    obstacle = F.when(kind.isin("add_member", "remove_member"), unresolved(user="user_status")).when(
-        kind == "replace_member", unresolved(user="user_status", new_user="new_user_status")
-    )
-    reserved = {name: offset + first for name, first in vars(ids).items()}
-    return calls.withColumns({**reserved, "obstacle": obstacle}).drop("user_status", "new_user_status")
+    users = user_index(persons)
+    calls = ids.reserve(of_kind(requests, *_KINDS))
+    calls = resolve_user(resolve_user(calls, users), users, prefix="new_")
+    obstacle = unresolved_users().alias("obstacle")
+    return calls.select(*requests.columns, "turn", "free.*", "usr_id", "new_usr_id", obstacle)
 
 
 def _name_vertex(column: str) -> Column:
@@ -53,10 +54,9 @@ def _into_groves(forest: Forest, calls: DataFrame) -> DataFrame:
 
     Codes change but names do not, so a call can only reach the trees that hold one of its names.
     """
-    tops = climb_activities(forest.activities.withColumn("top", F.col("m_id")), {"top": "upper.top"})
-    activities = forest.activities.join(
-        tops.ends.selectExpr("m_id", "coalesce(loop, top) AS vertex"), "m_id"
-    )
+    tops = forest.activities.withColumn("top", F.col("m_id"))
+    tops = climb_activities(tops, {"top": "upper.top"}).finish()
+    activities = stage(tops.selectExpr(*forest.activities.columns, "coalesce(loop, top) AS vertex"))
     own, other = _name_vertex("mer_name"), _name_vertex("other_name")
     calls = calls.withColumn("vertex", F.coalesce(own, other, F.xxhash64("request_id")))
     names = calls.select(F.explode(F.array(own, other)).alias("a")).distinct()
@@ -95,7 +95,8 @@ def _apply_in_bulk(
     if kind == "set_budget":
         activities, report = funding.update_budgets(forest.activities, requests)
         return Forest(activities, forest.links), report
-    resolved = members.member_calls(forest.activities, persons, requests)
+    index = members.member_index(forest.activities)
+    resolved = members.member_calls(requests, index, user_index(persons))
     links, report = members.change_members(forest.links, resolved)
     return Forest(forest.activities, links), report
 
@@ -135,10 +136,6 @@ def _replay(
     return whole, report.unionByName(large_report)
 
 
-def stored_forest(commit: Commit) -> Forest:
-    return Forest(commit.read("activities"), commit.read("activity_members"))
-
-
 def replay_log(
     forest: Forest,
     persons: DataFrame,
@@ -158,11 +155,9 @@ def replay_log(
     while latest is None or applied < logged:
         through = min(applied + requests_per_commit, logged)
         stretch = calls.where(F.col("turn").between(applied + 1, through))
-        before = stored_forest(latest) if latest else forest
+        before = Forest.stored_in(latest) if latest else forest
         after, report = _replay(before, persons, stretch, grove_rows)
         with store.commit(str(through)) as latest:
-            latest.write("activities", after.activities)
-            latest.write("activity_members", after.links)
-            latest.write("outcomes", report)
+            latest.write_all(**after.tables(), outcomes=report)
         applied = through
-    return stored_forest(latest)
+    return Forest.stored_in(latest)

@@ -7,86 +7,71 @@ Each change first marks activities from what their own family shows:
 - ``recodes``: everything below it gets a new code.
 - ``position``: its new last code segment; without one it keeps the old.
 
-One climb then carries all the marks down the trees.
+One climb then carries all the marks down the trees. Activities whose ancestors loop never change.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.text import last_segment, or_empty
 from ledgerwood.functions.verdicts import first_that_applies
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import numbered
-from ledgerwood.operators.trees.forest import (
-    Forest,
-    families,
-    of_kind,
-    outcomes,
-    relink,
-    resolve_activity,
-    unresolved,
-)
+from ledgerwood.operators.trees.forest import Forest, families, relink
+from ledgerwood.operators.trees.requests import of_kind, outcomes, resolve_activity, unresolved
 from ledgerwood.operators.trees.structure import climb_activities
 from ledgerwood.sources.scratch import stage
 
 _MARKS = ("dropped", "folded", "recodes")
 
+# A new code is that of the highest recoding ancestor plus the segments of the way down from it.
+# The heir is the first activity that stays, counting from oneself.
 _CARRY_DOWN = {
     "dropped": "lower.dropped OR upper.dropped",
-    "folded": "lower.folded",
     "recodes": "lower.recodes OR upper.recodes",
-    "segments": "concat(upper.segments, lower.segments)",
-    "new_code": "IF(upper.recodes, concat(nvl(upper.new_code, ''), lower.segments), lower.new_code)",
+    "segments": "upper.segments || lower.segments",
+    "new_code": "IF(upper.recodes, nvl(upper.new_code, '') || lower.segments, lower.new_code)",
     "heir": "coalesce(lower.heir, upper.heir)",
     "new_parent": "coalesce(lower.new_parent, upper.heir.mer_node)",
 }
 
 
-def _with_position(activities: DataFrame, renumbered: DataFrame) -> DataFrame:
-    """Rank the ``renumbered`` among their siblings. Shorter codes go first, so 1.10 follows 1.9."""
+def _with_position(siblings: DataFrame) -> DataFrame:
+    """Rank activities under their parent. Shorter codes go first, so 1.10 follows 1.9."""
     code = or_empty("mer_code")
-    siblings = renumbered.select("mer_parent", "m_id", code.alias("code"), F.length(code).alias("size"))
-    positions = numbered(siblings, ["mer_parent"], ["size", "code", "m_id"], "position")
-    return activities.join(positions.select("m_id", "position"), "m_id", "left")
+    keyed = siblings.withColumns({"_size": F.length(code), "_code": code})
+    ranked = numbered(keyed, ["mer_parent"], ["_size", "_code", "m_id"], "position")
+    return ranked.drop("_size", "_code")
 
 
 def _with_marks(activities: DataFrame, marks: DataFrame) -> DataFrame:
-    """Turn rows of ``mer_node`` and ``mark`` into one flag per mark on the activities."""
-    flags = marks.groupBy("mer_node").agg(
-        *(F.bool_or(F.col("mark") == name).alias(name) for name in _MARKS)
-    )
-    return activities.join(flags, "mer_node", "left").fillna(False, _MARKS)
+    """Turn rows of ``mer_node``, ``mark`` and ``position`` into columns of the activities."""
+    flags = (F.bool_or(F.col("mark") == name).alias(name) for name in _MARKS)
+    per_node = marks.groupBy("mer_node").agg(F.max("position").alias("position"), *flags)
+    return activities.join(per_node, "mer_node", "left").fillna(False, _MARKS)
 
 
-def _fates(marked: DataFrame, segment: Column) -> DataFrame:
-    """What becomes of each ``m_id``. Those whose ancestors loop are absent and stay as they are."""
+def _fates(marked: DataFrame) -> DataFrame:
+    """The activities with their final parent and code, whether they go, and their ``heir``."""
     stays = ~F.col("folded")
-    nodes = marked.select(
-        "m_id",
-        "mer_node",
-        "mer_parent",
-        *_MARKS,
-        F.when(stays, F.concat(F.lit("."), segment)).otherwise("").alias("segments"),
-        F.col("mer_code").alias("new_code"),
-        F.when(stays, F.struct("m_id", "mer_node")).alias("heir"),
-        F.lit(None).cast("long").alias("new_parent"),
+    segment = F.coalesce(F.col("position").cast("string"), last_segment("mer_code"))
+    nodes = stage(marked).withColumns(
+        {
+            "is_target": F.col("dropped"),
+            "segments": F.when(stays, F.concat(F.lit("."), segment)).otherwise(""),
+            "new_code": F.when(F.col("recodes"), F.col("mer_code")),
+            "heir": F.when(stays, F.struct("m_id", "mer_node")),
+            "new_parent": F.lit(None).cast("long"),
+        }
     )
-    ends = climb_activities(stage(nodes), _CARRY_DOWN).ends
-    affected = ends.where("loop IS NULL AND (dropped OR recodes)")
-    return affected.select("m_id", "dropped", "folded", "new_code", "heir", "new_parent")
-
-
-def _surviving_activities(activities: DataFrame, fates: DataFrame) -> DataFrame:
-    changes = {
-        "mer_code": F.coalesce("new_code", "mer_code"),
-        "mer_parent": F.coalesce("new_parent", "mer_parent"),
+    sound = F.isnull("loop")
+    fates = {
+        "mer_code": F.coalesce(F.when(sound, F.col("new_code")), "mer_code"),
+        "mer_parent": F.coalesce(F.when(sound, F.col("new_parent")), "mer_parent"),
+        "dropped": sound & F.col("dropped"),
+        "folded": sound & F.col("folded"),
     }
-    return (
-        activities.join(fates, "m_id", "left")
-        .where("(dropped OR folded) IS NOT TRUE")
-        .withColumns(changes)
-        .select(*activities.columns)
-    )
+    return climb_activities(nodes, _CARRY_DOWN).finish().withColumns(fates)
 
 
 def _rebuild(forest: Forest, fates: DataFrame) -> Forest:
@@ -97,92 +82,91 @@ def _rebuild(forest: Forest, fates: DataFrame) -> Forest:
         .withColumn("mer_id", F.coalesce("heir.m_id", "mer_id"))
         .select(*forest.links.columns)
     )
-    return Forest(_surviving_activities(forest.activities, fates), links)
+    return Forest(fates.where("NOT (dropped OR folded)").select(*forest.activities.columns), links)
 
 
 def remove_subtrees(forest: Forest, targets: DataFrame) -> tuple[Forest, DataFrame]:
-    """Remove each ``m_id`` of ``targets`` with its subtree and repair the parents left behind.
+    """Remove ``targets``, given by node and parent, with their subtrees and repair the parents.
 
     A lone surviving child is folded into its parent, and the parent's children are renumbered.
-    Targets whose ancestors loop are left alone. Also returns the ``m_id`` of everything dropped.
+    Also returns the ``mer_node`` of the targets that went: those whose ancestors do not loop.
     """
     activities = forest.activities
-    flagged = activities.join(
-        targets.selectExpr("m_id", "true AS is_target").distinct(), "m_id", "left"
+    targets = targets.select("mer_node", "mer_parent").distinct()
+    survivors = activities.join(targets, "mer_node", "left_anti")
+    bereft = (
+        targets.select("mer_parent")
+        .distinct()
+        .join(activities.selectExpr("mer_node AS mer_parent"), "mer_parent", "left_semi")
     )
-    survivor = F.when(F.isnull("is_target"), F.col("mer_node"))
-    repairs = (
-        flagged.groupBy(F.col("mer_parent").alias("parent"))
-        .agg(
-            F.count("is_target").alias("lost"),
-            F.when(F.count(survivor) == 1, F.max(survivor)).alias("lone_child"),
-        )
-        .where("lost > 0")
-        .join(activities.selectExpr("mer_node AS parent"), "parent", "left_semi")
-        .selectExpr("stack(2, parent, 'recodes', lone_child, 'folded') AS (mer_node, mark)")
+    lone = _only_children(skew_join(survivors, bereft, "mer_parent", "left_semi"))
+    marked = {"dropped": targets, "folded": lone, "recodes": bereft.toDF("mer_node")}
+    marks = stage(
+        union_all(rows.selectExpr("mer_node", f"'{mark}' AS mark") for mark, rows in marked.items())
     )
-    drops = flagged.where("is_target").selectExpr("mer_node", "'dropped' AS mark")
-    marked = stage(_with_marks(activities, repairs.unionByName(drops)))
     # After folding, a repaired parent's children all come from one family, so it can be ranked now.
-    repaired = marked.where("recodes OR folded").selectExpr("mer_node AS mer_parent")
-    renumbered = skew_join(marked.where("NOT dropped"), repaired, "mer_parent", "left_semi")
-    segment = F.coalesce(F.col("position").cast("string"), last_segment("mer_code"))
-    fates = _fates(_with_position(marked, renumbered), segment)
-    return _rebuild(forest, fates), fates.where("dropped").select("m_id")
+    repaired = marks.where("mark <> 'dropped'").selectExpr("mer_node AS mer_parent")
+    renumbered = (
+        skew_join(activities, repaired, "mer_parent", "left_semi")
+        .join(marks.where("mark = 'dropped'"), "mer_node", "left_anti")
+        .select("m_id", "mer_node", "mer_parent", "mer_code")
+    )
+    fates = _fates(_with_marks(activities, union_all([marks, _with_position(stage(renumbered))])))
+    return _rebuild(forest, fates), fates.where("is_target AND dropped").select("mer_node")
 
 
 def delete_subtrees(forest: Forest, requests: DataFrame) -> tuple[Forest, DataFrame]:
     """Apply ``delete_node`` requests, all resolved on the input; return the forest and outcomes."""
-    calls = resolve_activity(of_kind(requests, "delete_node"), forest.activities, "m_id")
-    calls = stage(calls.select("request_id", "status", "m_id"))
-    pruned, dropped = remove_subtrees(forest, calls)
-    first_calls = calls.groupBy("m_id").agg(F.min("request_id").alias("first")).join(dropped, "m_id")
-    obstacle = F.coalesce(
-        unresolved(activity="status"),
-        first_that_applies(
-            ancestors_loop=F.isnull("first"), already_deleted=F.col("first") < F.col("request_id")
-        ),
+    place = ["mer_node", "mer_parent"]
+    calls = resolve_activity(of_kind(requests, "delete_node"), forest.activities, *place)
+    calls = stage(calls.select("request_id", "status", *place))
+    pruned, removed = remove_subtrees(forest, calls)
+    first_calls = calls.groupBy("mer_node").agg(F.min("request_id").alias("first"))
+    judged = skew_join(calls, first_calls.join(removed, "mer_node"), "mer_node", "left")
+    obstacle = first_that_applies(
+        ancestors_loop=F.isnull("first"), already_deleted=F.col("first") < F.col("request_id")
     )
-    return pruned, outcomes(skew_join(calls, first_calls, "m_id", "left"), obstacle)
+    return pruned, outcomes(judged, F.coalesce(unresolved(activity="status"), obstacle))
 
 
 def renumber(activities: DataFrame) -> DataFrame:
     """Recode every tree so that each parent's children are numbered 1, 2, 3 under its code."""
-    marked = _with_position(activities, activities.where("mer_parent IS NOT NULL")).selectExpr(
-        "*", "false AS dropped", "false AS folded", "true AS recodes"
-    )
-    return _surviving_activities(activities, _fates(marked, or_empty(F.col("position").cast("string"))))
+    marks = {name: F.lit(name == "recodes") for name in _MARKS}
+    return _fates(_with_position(activities).withColumns(marks)).select(*activities.columns)
 
 
-def _only_children(activities: DataFrame) -> DataFrame:
-    """``m_id`` and ``mer_node`` of each only child, with ``parent_id`` and ``parent_node``."""
-    parents = activities.selectExpr("mer_node AS parent_node", "m_id AS parent_id")
-    return (
-        activities.groupBy(F.col("mer_parent").alias("parent_node"))
-        .agg(F.count("*").alias("size"), *(F.max(name).alias(name) for name in ("m_id", "mer_node")))
-        .where("size = 1")
-        .join(parents, "parent_node")
-    )
+def _only_children(children: DataFrame) -> DataFrame:
+    """The parent, id and node of each of ``children`` that has no sibling among them."""
+    ids = (F.max(name).alias(name) for name in ("m_id", "mer_node"))
+    by_parent = children.groupBy("mer_parent").agg(F.count("*").alias("size"), *ids)
+    return by_parent.where("size = 1").drop("size")
+
+
+def _only_children_with_parent(activities: DataFrame) -> DataFrame:
+    parents = activities.selectExpr("mer_node AS mer_parent", "m_id AS parent_id")
+    return _only_children(activities).join(parents, "mer_parent")
 
 
 def promote_subtrees(forest: Forest) -> Forest:
     """Remove every only child that has children, so that its subtree rises into its place."""
     activities = forest.activities
     marks = (
-        _only_children(activities)
+        _only_children_with_parent(activities)
         .join(families(activities), "mer_node", "left_semi")
-        .selectExpr("stack(2, parent_node, 'recodes', mer_node, 'folded') AS (mer_node, mark)")
+        .selectExpr("stack(2, mer_parent, 'recodes', mer_node, 'folded') AS (mer_node, mark)")
+        .withColumn("position", F.lit(None).cast("long"))
     )
-    return _rebuild(forest, _fates(_with_marks(activities, marks), last_segment("mer_code")))
+    return _rebuild(forest, _fates(_with_marks(activities, marks)))
 
 
 def collapse_leaves(forest: Forest) -> tuple[Forest, DataFrame]:
     """Fold every only child that is a leaf into its parent, once.
 
-    Also returns each parent's ``m_id`` with the ``absorbed_id``.
+    Also returns each such parent's ``m_id`` with the ``absorbed_id``.
     """
     activities = forest.activities
-    lone = stage(_only_children(activities).join(families(activities), "mer_node", "left_anti"))
+    lone = _only_children_with_parent(activities)
+    lone = stage(lone.join(families(activities), "mer_node", "left_anti"))
     collapsed = Forest(
         activities.join(lone, "m_id", "left_anti"),
         relink(forest.links, lone.selectExpr("m_id AS mer_id", "parent_id AS new_mer_id")),

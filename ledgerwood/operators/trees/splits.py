@@ -3,39 +3,45 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.money import capped, from_units, to_units
 from ledgerwood.functions.text import child_code
 from ledgerwood.functions.verdicts import fails, first_that_applies
 from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.running import numbered, running, total
-from ledgerwood.operators.trees.budgets import with_cap
+from ledgerwood.operators.running import running, total
+from ledgerwood.operators.trees.budgets import Ceilings, own_cap
 from ledgerwood.operators.trees.forest import (
     BUDGET,
     Forest,
     leaves,
-    of_kind,
     relink,
-    resolve_activity,
-    resolve_user,
     with_children,
+    with_link_counts,
     with_membership,
+    with_sibling_sum,
 )
 from ledgerwood.operators.trees.funding import set_budgets
 from ledgerwood.operators.trees.ids import FreeIds
+from ledgerwood.operators.trees.requests import (
+    ACTIVITY_KEY,
+    of_kind,
+    resolve_activity,
+    resolve_user,
+    user_index,
+)
 from ledgerwood.sources.scratch import stage
 
-_INHERITED = ["cp", "year_start", "year_stop", "type_fin"]
 
-
-def _as_children(parents: DataFrame, ids: FreeIds, offset: Column) -> DataFrame:
-    """Turn rows of a parent and a ``position`` into its children, ``offset`` into the free ids."""
-    return parents.withColumns(
+def _children(parents: DataFrame, count: Column, first_id: Column, first_node: Column) -> DataFrame:
+    """Turn each parent into ``count`` children with a ``position``, consecutive ids and a code."""
+    position = F.col("position")
+    return parents.withColumn("position", F.explode(F.sequence(F.lit(1), count))).withColumns(
         {
             "parent_id": F.col("m_id"),
-            "m_id": offset + ids.m_id,
+            "m_id": first_id + position - 1,
             "mer_parent": F.col("mer_node"),
-            "mer_node": offset + ids.mer_node,
-            "mer_code": child_code("mer_code", F.col("position")),
+            "mer_node": first_node + position - 1,
+            "mer_code": child_code("mer_code", position),
         }
     )
 
@@ -52,37 +58,40 @@ def split_by_year(forest: Forest) -> tuple[Forest, DataFrame]:
 
     Shares are truncated to four decimals and the last year takes the remainder, so none is lost.
     """
-    spanning = leaves(forest.activities).where("year_stop > year_start")
     years = F.col("year_stop").cast("long") - F.col("year_start") + 1
-    parents = stage(Forest(spanning, forest.links).with_link_counts().withColumn("years", years))
-    ranges = running(parents, [], ["m_id"], {"ids_used": total("years")})
-    per_year = ranges.withColumn("position", F.explode(F.sequence(F.lit(1), "years")))
-
-    position, years = F.col("position"), F.col("years")
-    units = to_units(F.col("fin")).cast("long")
-    remainder = F.when(position == years, units % years).otherwise(0)
+    share = from_units(F.call_function("div", to_units(F.col("fin")), years)).cast(BUDGET)
+    spanning = with_link_counts(leaves(forest.activities), forest.links).where(years > 1)
+    spanning, ids = concurrently(
+        spanning.sparkSession,
+        lambda: stage(spanning.withColumn("share", share)),
+        lambda: FreeIds.after(forest),
+    )
+    parents = stage(running(spanning, [], ["m_id"], {"ids_used": total(years)}))
+    offset, position = F.col("ids_used") - years, F.col("position")
+    rest = (F.col("fin") - F.col("share") * (years - 1)).cast(BUDGET)
     year = (F.col("year_start") + position - 1).cast("int")
-    children = _as_children(per_year, FreeIds.after(forest), F.col("ids_used") - years + position - 1)
-    children = children.withColumns(
+    children = _children(parents, years, offset + ids.m_id, offset + ids.mer_node).withColumns(
         {
             "year_start": year,
             "year_stop": year,
-            "fin": from_units(F.call_function("div", units, years) + remainder).cast(BUDGET),
+            "fin": F.when(position == years, rest).otherwise(F.col("share")),
             "link_count": F.when(position == 1, F.col("link_count")).otherwise(0),
         }
     )
-    children = stage(children)
     return _graft(forest, children), children
 
 
-def _judge_additions(forest: Forest, persons: DataFrame, requests: DataFrame) -> DataFrame:
+def _judge_additions(
+    forest: Forest, persons: DataFrame, requests: DataFrame, ids: FreeIds | None = None
+) -> DataFrame:
     """Each ``add_member`` request with its leaf, user and ``outcome``, judged on the input."""
     asked = of_kind(requests, "add_member").selectExpr(
-        "request_id", "mer_name", "mer_code", "user_name", "fin AS asked_fin"
+        "request_id", *ACTIVITY_KEY, "user_name", "fin AS asked_fin"
     )
-    profiles = Forest(with_children(forest.activities), forest.links).with_link_counts()
-    leaf = ["m_id", "mer_node", "mer_parent", "fin", "child_count", "link_count", *_INHERITED]
-    resolved = resolve_user(resolve_activity(asked, profiles, *leaf), persons)
+    asked = (ids or FreeIds.after(forest)).reserve(asked)
+    profiles = with_link_counts(with_children(forest.activities), forest.links).drop("children_sum")
+    leaf = [name for name in profiles.columns if name not in ACTIVITY_KEY]
+    resolved = resolve_user(resolve_activity(asked, profiles, *leaf), user_index(persons))
     occupied = F.col("link_count") > 0
     outcome = first_that_applies(
         unresolved=F.isnull("m_id") | F.isnull("usr_id"),
@@ -100,20 +109,17 @@ def _judge_additions(forest: Forest, persons: DataFrame, requests: DataFrame) ->
     return judged.withColumn("outcome", F.when(beaten, "deferred").otherwise(F.col("outcome")))
 
 
-def _halves(splits: DataFrame, ids: FreeIds) -> DataFrame:
+def _halves(splits: DataFrame) -> DataFrame:
     """Two children per split: the old members with the rest, the new one with what they asked."""
-    halves = splits.withColumn("position", F.explode(F.lit([1, 2])))
     old = F.col("position") == 1
     fin = F.when(old, F.col("fin") - F.col("asked_fin")).otherwise(F.col("asked_fin"))
-    children = _as_children(halves, ids, (F.col("serial") - 1) * 2 + F.col("position") - 1)
-    return children.withColumns(
+    return _children(splits, F.lit(2), F.col("free.m_id"), F.col("free.mer_node")).withColumns(
         {"fin": fin.cast(BUDGET), "link_count": F.when(old, F.col("link_count")).otherwise(1)}
     )
 
 
-def _link(forest: Forest, joiners: DataFrame, ids: FreeIds) -> Forest:
-    mtu_id = F.col("serial") + (ids.mtu_id - 1)
-    links = joiners.select(mtu_id.alias("mtu_id"), F.col("m_id").alias("mer_id"), "usr_id")
+def _link(forest: Forest, joiners: DataFrame) -> Forest:
+    links = joiners.selectExpr("free.mtu_id", "m_id AS mer_id", "usr_id")
     return Forest(forest.activities, forest.links.unionByName(links))
 
 
@@ -125,12 +131,14 @@ def split_leaves(
     Both children are held to the leaf's cap. Returns the forest, the children, and the
     ``request_id`` of the qualifying requests that came too late.
     """
-    ids = FreeIds.after(forest)
-    judged = _judge_additions(forest, persons, requests).where("link_count > 0")
-    splits = numbered(judged.where("outcome = 'split'"), [], ["request_id"], "serial")
-    halves = _halves(with_cap(splits, forest.activities, "fin"), ids)
-    children = stage(halves.withColumn("fin", capped(F.col("fin"), F.col("cap")).cast(BUDGET)))
-    grown = _link(_graft(forest, children), children.where("position = 2"), ids)
+    judged, ceilings = concurrently(
+        requests.sparkSession,
+        lambda: _judge_additions(forest, persons, requests).where("link_count > 0"),
+        lambda: Ceilings(forest.activities),
+    )
+    splits = with_sibling_sum(ceilings.attach(judged.where("outcome = 'split'")), forest.activities)
+    children = stage(_halves(splits).withColumn("fin", capped(F.col("fin"), own_cap()).cast(BUDGET)))
+    grown = _link(_graft(forest, children), children.where("position = 2"))
     return grown, children, judged.where("outcome = 'deferred'").select("request_id")
 
 
@@ -142,20 +150,11 @@ def add_members(
     The user joins an empty leaf, which gets the requested budget if its cap allows. An occupied
     leaf is split in two. Later requests for the same leaf are deferred.
     """
-    ids = ids or FreeIds.after(forest)
-    judged = _judge_additions(forest, persons, requests)
-    winners = judged.where("outcome IN ('linked', 'split')")
-    winners = stage(numbered(winners, [], ["request_id"], "serial"))
-    linked = winners.where("outcome = 'linked'")
-    calls = linked.selectExpr(
-        "request_id", "mer_node AS node", "asked_fin AS fin", "STRING(NULL) AS obstacle"
-    )
-    funded, _ = set_budgets(forest.activities, calls)
-    children = _halves(winners.where("outcome = 'split'"), ids)
-    joiners = linked.unionByName(children.where("position = 2").select(*linked.columns))
-    grown = _link(_graft(Forest(funded, forest.links), children), joiners, ids)
-    joined_code = F.when(F.col("outcome") == "linked", F.col("mer_code")).when(
-        F.col("outcome") == "split", child_code("mer_code", F.lit(2))
-    )
-    report = judged.select("request_id", "m_id", "usr_id", "outcome", joined_code.alias("joined_code"))
-    return grown, report
+    judged = stage(_judge_additions(forest, persons, requests, ids))
+    is_linked, is_split = F.col("outcome") == "linked", F.col("outcome") == "split"
+    linked, children = judged.where(is_linked), _halves(judged.where(is_split))
+    funded, _ = set_budgets(forest.activities, linked.withColumn("status", F.lit("ok")))
+    grown = _graft(Forest(funded, forest.links), children)
+    grown = _link(_link(grown, linked), children.where("position = 2"))
+    code = F.when(is_linked, F.col("mer_code")).when(is_split, child_code("mer_code", F.lit(2)))
+    return grown, judged.select("request_id", "m_id", "usr_id", "outcome", code.alias("joined_code"))

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.concurrency import concurrently
+from ledgerwood.functions.money import or_zero
 from ledgerwood.functions.verdicts import first_that_applies
 from ledgerwood.operators.hierarchy import Climb, climb
 from ledgerwood.operators.joins import skew_join
@@ -12,19 +14,23 @@ from ledgerwood.operators.trees.forest import (
     DERIVED,
     Forest,
     is_fixed,
-    resolve_activity,
     with_children,
+    with_link_counts,
     with_parent,
 )
+from ledgerwood.operators.trees.requests import resolve_activity
 from ledgerwood.sources.scratch import stage
 
 _JOINS_PER_STAGE = 6
 
 
+def as_nodes(activities: DataFrame) -> DataFrame:
+    return activities.selectExpr("*", "mer_node AS node", "mer_parent AS up")
+
+
 def climb_activities(activities: DataFrame, folds: Mapping[str, str] | None = None) -> Climb:
-    """Walk from every activity to its top. The ends keep ``m_id``, which also labels loops."""
-    nodes = activities.withColumns({"node": F.col("mer_node"), "up": F.col("mer_parent")})
-    return climb(nodes, {"m_id": "lower.m_id", **(folds or {})}, label="m_id")
+    """Walk from every activity to its top. A loop is named by its lowest ``m_id``."""
+    return climb(as_nodes(activities), folds, label="m_id")
 
 
 def _with_loop_flag(rows: DataFrame, walk: Climb) -> DataFrame:
@@ -35,14 +41,8 @@ def _with_loop_flag(rows: DataFrame, walk: Climb) -> DataFrame:
 def trace_to_roots(activities: DataFrame) -> DataFrame:
     """Each activity's ``state`` (rooted, orphaned, on_loop, below_loop), top activity and level."""
     walk = climb_activities(
-        activities.selectExpr(
-            "*", "m_id AS top_id", "mer_parent IS NULL AS rooted", "1 AS tree_level"
-        ),
-        {
-            "top_id": "upper.top_id",
-            "rooted": "upper.rooted",
-            "tree_level": "lower.tree_level + upper.tree_level",
-        },
+        activities.selectExpr("*", "m_id AS top_id", "mer_parent IS NULL AS rooted", "1 AS level"),
+        {"top_id": "upper.top_id", "rooted": "upper.rooted", "level": "lower.level + upper.level"},
     )
     state = first_that_applies(
         on_loop=F.col("on_loop"),
@@ -50,48 +50,49 @@ def trace_to_roots(activities: DataFrame) -> DataFrame:
         rooted=F.col("rooted"),
         otherwise="orphaned",
     )
-    return _with_loop_flag(walk.ends, walk).select(
+    return _with_loop_flag(walk.finish(), walk).select(
         "m_id",
         state.alias("state"),
         F.coalesce("loop", "top_id").alias("top_id"),
-        F.when(F.isnull("loop"), F.col("tree_level")).alias("tree_level"),
+        F.when(F.isnull("loop"), F.col("level")).alias("tree_level"),
     )
 
 
 def heights(activities: DataFrame) -> DataFrame:
     """The levels and the activities in every subtree; null for an activity on a loop."""
-    walk = climb_activities(activities)
-    measured = walk.gather(
-        activities.selectExpr("mer_node AS node", "1 AS height", "1L AS subtree_size"),
-        F.max(F.col("height") + F.col("distance")).alias("height"),
-        F.sum("subtree_size").alias("subtree_size"),
-    ).join(walk.loop_nodes(), "node", "left_anti")
-    return walk.ends.join(measured, "node", "left").select("m_id", "height", "subtree_size")
-
-
-def _climb_by_id(activities: DataFrame) -> Climb:
-    """A climb whose nodes are ``m_id`` values, so that large outputs need no translation."""
-    edges = with_parent(activities, activities, "m_id")
-    return climb(stage(edges.selectExpr("m_id AS node", "parent.m_id AS up")))
+    walk = climb_activities(activities.selectExpr("*", "0 AS levels", "1L AS size"))
+    below = walk.gather(
+        F.max(F.col("levels") + F.col("distance")).alias("levels"), F.sum("size").alias("size")
+    )
+    measured = walk.nodes.select("m_id", "node").join(below, "node", "left")
+    return _with_loop_flag(measured, walk).select(
+        "m_id",
+        F.when(~F.col("on_loop"), or_zero("levels") + 1).alias("height"),
+        F.when(~F.col("on_loop"), or_zero("size") + 1).alias("subtree_size"),
+    )
 
 
 def closure(activities: DataFrame) -> DataFrame:
     """Every ancestor and descendant pair with its shortest distance, itself at 0 included."""
-    walk = _climb_by_id(activities)
-    return walk.descendants(walk.ends).toDF("ancestor_id", "descendant_id", "distance")
+    walk = climb_activities(activities)
+    pairs = walk.descendants(walk.nodes.withColumn("start", F.col("m_id")))
+    return pairs.selectExpr("start AS ancestor_id", "m_id AS descendant_id", "distance")
 
 
 def _targets(activities: DataFrame, requests: DataFrame) -> DataFrame:
     resolved = resolve_activity(requests, activities, "mer_node AS start")
-    return resolved.where("status = 'ok'").select("request_id", "start")
+    return stage(resolved.where("status = 'ok'").select("request_id", "start"))
 
 
 def subtrees(activities: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's target, at level 1, with all its descendants. A target is expanded once."""
-    targets = stage(_targets(activities, requests))
-    below = climb_activities(activities).descendants(targets.selectExpr("start AS node").distinct())
-    named = below.join(activities.selectExpr("mer_node AS node", "m_id", "mer_code"), "node")
-    return skew_join(named, targets, "start").selectExpr(
+    targets, walk = concurrently(
+        activities.sparkSession,
+        lambda: _targets(activities, requests),
+        lambda: climb_activities(activities),
+    )
+    starts = walk.nodes.join(targets.selectExpr("start", "start AS node").distinct(), "node")
+    return skew_join(walk.descendants(starts), targets, "start").selectExpr(
         "request_id", "m_id", "mer_code", "distance + 1 AS tree_level"
     )
 
@@ -101,31 +102,31 @@ def level_nodes(activities: DataFrame, requests: DataFrame, level: int) -> DataF
     if level < 1:
         raise ValueError("levels count from 1")
     targets = _targets(activities, requests)
-    children = activities.selectExpr("mer_parent AS mer_node", "mer_node AS child")
     reached = targets.selectExpr("start", "start AS mer_node").distinct()
+    if level == 1:
+        reached = reached.join(activities, "mer_node")
     for depth in range(1, level):
-        # With one parent each, a way down can only repeat itself by passing its start again.
-        stepped = skew_join(children, reached, "mer_node").where("child <> start")
-        reached = stepped.selectExpr("start", "child AS mer_node")
+        parents = reached.selectExpr("start", "mer_node AS mer_parent")
         if depth % _JOINS_PER_STAGE == 0:
-            reached = stage(reached)
-    found = skew_join(reached.join(activities, "mer_node"), targets, "start")
-    return found.select("request_id", "m_id", "mer_code", "fin")
+            parents = stage(parents)
+        # With one parent each, a way down can only repeat itself by passing its start again.
+        reached = skew_join(activities, parents, "mer_parent").where("mer_node <> start")
+    return skew_join(reached, targets, "start").select("request_id", "m_id", "mer_code", "fin")
 
 
 def audit(forest: Forest) -> DataFrame:
     """One row per activity and rule that it breaks."""
-    profile = with_children(forest.activities)
-    profile = Forest(profile, forest.links).with_link_counts()
+    profile = with_link_counts(with_children(forest.activities), forest.links)
     profile = with_parent(profile, forest.activities, "year_start", "year_stop")
     inner = F.col("child_count") > 0
+    too_early = F.least("year_start", "year_stop") < F.col("parent.year_start")
+    too_late = F.greatest("year_start", "year_stop") > F.col("parent.year_stop")
     rules = {
         "over_ceiling": is_fixed() & inner & (F.col("children_sum") > F.col("fin")),
         "derived_root": F.isnull("mer_parent") & (F.col("type_fin") == DERIVED),
         "only_child": F.col("child_count") == 1,
         "member_on_inner": inner & (F.col("link_count") > 0),
-        "years_outside": (F.least("year_start", "year_stop") < F.col("parent.year_start"))
-        | (F.greatest("year_start", "year_stop") > F.col("parent.year_stop")),
+        "years_outside": too_early | too_late,
     }
     broken = F.array(*(F.when(rule, name) for name, rule in rules.items()))
     return profile.select("m_id", F.explode(broken).alias("breach")).where("breach IS NOT NULL")

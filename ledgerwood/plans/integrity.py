@@ -1,13 +1,14 @@
 """Jobs that compare the input tables with their declared constraints."""
 
-from functools import cache, partial
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.operators import checks
 from ledgerwood.operators.joins import union_all
 from ledgerwood.plans.rules import FOREIGN_KEYS, KEYS, RELATIONS, domains_of
-from ledgerwood.sources.tables import read_table
+from ledgerwood.sources.tables import read_tables
 
 MONITORED_COLUMNS = {
     "trades": ["side", "qty"],
@@ -19,24 +20,25 @@ MONITORED_COLUMNS = {
 }
 
 
+def _by_name(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    names = sorted(set(names))
+    return dict(zip(names, read_tables(spark, data_dir, *names)))
+
+
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the key values that repeat or have a null part."""
-    return union_all(
-        checks.key_breaches(read_table(spark, data_dir, table), table, key)
-        for table, key in KEYS.items()
-    ).select("table_name", "key_1", "key_2", "problem", "row_count")
+    tables = _by_name(spark, data_dir, KEYS)
+    breaches = union_all(checks.key_breaches(tables[name], name, KEYS[name]) for name in tables)
+    return breaches.select("table_name", "key_1", "key_2", "problem", "row_count")
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids, across all tables, that point to no row."""
-    read = cache(partial(read_table, spark, data_dir))
-
-    def values(qualified_name: str) -> DataFrame:
-        table, column = qualified_name.split(".")
-        return read(table).select(column)
-
+    columns = {name: name.split(".") for name in chain(FOREIGN_KEYS, *FOREIGN_KEYS.values())}
+    tables = _by_name(spark, data_dir, (table for table, _ in columns.values()))
+    ids = {name: tables[table].select(column) for name, (table, column) in columns.items()}
     return union_all(
-        checks.dangling_ids({child: values(child) for child in children}, values(target))
+        checks.dangling_ids({child: ids[child] for child in children}, ids[target])
         for target, children in FOREIGN_KEYS.items()
     )
 
@@ -44,15 +46,15 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls and breaches of length, range and allowed values in the monitored columns."""
     return union_all(
-        checks.domain_breaches(read_table(spark, data_dir, table), table, domains_of(table, *names))
-        for table, names in MONITORED_COLUMNS.items()
+        checks.domain_breaches(rows, table, domains_of(table, *MONITORED_COLUMNS[table]))
+        for table, rows in _by_name(spark, data_dir, MONITORED_COLUMNS).items()
     )
 
 
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each relation of the library is as one-sided as it is declared."""
-    read = cache(partial(read_table, spark, data_dir))
+    tables = _by_name(spark, data_dir, (table for table, *_ in RELATIONS.values()))
     return union_all(
-        checks.cardinality(read(table), relation, left, right, declared)
+        checks.cardinality(tables[table], relation, left, right, declared)
         for relation, (table, left, right, declared) in RELATIONS.items()
     )

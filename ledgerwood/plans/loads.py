@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.money import exact_sum
 from ledgerwood.functions.verdicts import fails
 from ledgerwood.operators.banking import STATEMENT_ORDER
@@ -21,11 +22,7 @@ from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.ids import id_counters
 from ledgerwood.plans.rules import domains_of
 from ledgerwood.sources.store import Commit, Store
-from ledgerwood.sources.tables import ORIGIN, read_table
-
-
-def _read_raw(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table, with_origin=True) for table in tables]
+from ledgerwood.sources.tables import ORIGIN, read_tables
 
 
 def _account(load: Commit, tables: Sequence[str], *measures: Column) -> DataFrame:
@@ -36,43 +33,51 @@ def _account(load: Commit, tables: Sequence[str], *measures: Column) -> DataFram
 def portfolio_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load shares, quotes and trades, quarantining invalid, orphaned and repeated rows."""
     tables = ("instruments", "quotes", "trades")
-    instruments, quotes, trades = _read_raw(spark, data_dir, tables)
+    instruments, quotes, trades = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(instruments=instruments.select("instrument_id"))
     with Store(spark, out_dir).commit() as load:
         instruments = refuse(instruments, "invalid", breaks_any(domains_of("instruments")))
         shares = write_screened(load, "instruments", instruments).select("instrument_id")
 
-        quotes = refuse(quotes, "invalid", fails(is_valid_quote()))
-        quotes = refuse_dangling(quotes, "unknown_instrument", "instrument_id", shares)
-        write_screened(load, "quotes", refuse_repeats(quotes, QUOTE_KEY, ["booked_at", "price"]))
+        def screen(table: str, rows: DataFrame, valid: Column, *one_per: Sequence[str]) -> None:
+            rows = refuse(rows, "invalid", fails(valid))
+            rows = refuse_dangling(rows, "unknown_instrument", "instrument_id", shares)
+            write_screened(load, table, refuse_repeats(rows, *one_per))
 
-        trades = refuse(trades, "invalid", fails(is_valid_trade()))
-        trades = refuse_dangling(trades, "unknown_instrument", "instrument_id", shares)
-        write_screened(load, "trades", refuse_repeats(trades, ["trade_id"]))
+        concurrently(
+            spark,
+            lambda: screen("quotes", quotes, is_valid_quote(), QUOTE_KEY, ["booked_at", "price"]),
+            lambda: screen("trades", trades, is_valid_trade(), ["trade_id"]),
+        )
     return _account(load, tables)
 
 
 def bank_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load clients, documents and transactions, the last in client and time order."""
     tables = ("persons", "id_docs", "txns")
-    persons, docs, txns = _read_raw(spark, data_dir, tables)
+    persons, docs, txns = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(
         persons=persons.select("person_id"), id_docs=docs.select("doc_id"), txns=txns.select("txn_id")
     )
     with Store(spark, out_dir).commit() as load:
         persons = refuse(persons, "too_long", breaks_any(domains_of("persons", "surname")))
         clients = write_screened(load, "persons", persons).select("person_id")
-        for table, rows, order in (("id_docs", docs, ()), ("txns", txns, STATEMENT_ORDER)):
-            sized = refuse(rows, "too_long", breaks_any(domains_of(table)))
-            owned = refuse_dangling(sized, "unknown_client", "client_id", clients)
-            write_screened(load, table, owned, cluster_by=order)
+
+        def screen(table: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
+            rows = refuse(rows, "too_long", breaks_any(domains_of(table)))
+            rows = refuse_dangling(rows, "unknown_client", "client_id", clients)
+            write_screened(load, table, rows, cluster_by)
+
+        concurrently(
+            spark, lambda: screen("id_docs", docs), lambda: screen("txns", txns, STATEMENT_ORDER)
+        )
     return _account(load, tables, exact_sum("amount", 1).alias("amount_total"))
 
 
 def activity_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load activities, users and links, and store the next free ids in ``id_counters``."""
     tables = ("activities", "persons", "activity_members")
-    activities, persons, links = _read_raw(spark, data_dir, tables)
+    activities, persons, links = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(
         activities=activities.select("m_id"),
         activity_nodes=activities.select("mer_node"),

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerwood.functions.money import to_four_places
 from ledgerwood.operators.banking import latest_documents
 from ledgerwood.operators.portfolio.closes import PositionBook
-from ledgerwood.operators.trees.forest import Forest
+from ledgerwood.operators.trees.members import member_index
+from ledgerwood.operators.trees.requests import user_index
 from ledgerwood.plans.sales import GIFT_THRESHOLD
 from ledgerwood.sources.feeds import backfill, read_feed
 from ledgerwood.sources.scratch import stage
@@ -125,8 +126,9 @@ def stream_member_changes(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Apply the feed of member removals, replacements and moves to the stored links."""
-    forest = Forest(*read_tables(spark, data_dir, "activities", "activity_members"))
-    persons = read_table(spark, data_dir, "persons")
-    job = partial(members.apply_member_changes, forest=forest, persons=persons)
+    tables = ("activities", "activity_members", "persons")
+    activities, links, persons = read_tables(spark, data_dir, *tables)
+    index, users = stage(member_index(activities)), stage(user_index(persons))
+    job = partial(members.apply_member_changes, first_links=links, index=index, users=users)
     store = _consume(spark, data_dir, inbox, out_dir, "activity_requests", job)
     return members.link_table(store).read()

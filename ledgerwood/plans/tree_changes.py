@@ -7,7 +7,7 @@ So a rerun after a stop applies no request twice. Results are read back from wha
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.operators.trees import funding, ids, inserts, members, replay, reshaping, splits
-from ledgerwood.operators.trees.forest import Forest
+from ledgerwood.operators.trees.forest import Forest, with_link_counts
 from ledgerwood.sources.store import Commit, Store
 from ledgerwood.sources.tables import read_table, read_tables
 
@@ -30,12 +30,12 @@ def _member_inputs(spark: SparkSession, data_dir: str) -> tuple[Forest, DataFram
 
 
 def _publish(forest: Forest, out_dir: str | None, **reports: DataFrame) -> Commit:
-    store = Store(forest.activities.sparkSession, out_dir)
-    return store.publish(activities=forest.activities, activity_members=forest.links, **reports)
+    return Store(forest.activities.sparkSession, out_dir).publish(**forest.tables(), **reports)
 
 
 def _outline(commit: Commit) -> DataFrame:
-    activities = replay.stored_forest(commit).with_link_counts()
+    forest = Forest.stored_in(commit)
+    activities = with_link_counts(forest.activities, forest.links)
     return activities.select("m_id", "mer_parent", "mer_code", "fin", "link_count")
 
 
@@ -164,4 +164,5 @@ def tree_request_replay(
 ) -> DataFrame:
     """Apply the whole mixed log of changes in call order, resuming after the last commit."""
     inputs = _member_inputs(spark, data_dir)
-    return replay.replay_log(*inputs, Store(spark, out_dir), requests_per_commit).with_link_counts()
+    forest = replay.replay_log(*inputs, Store(spark, out_dir), requests_per_commit)
+    return with_link_counts(forest.activities, forest.links)

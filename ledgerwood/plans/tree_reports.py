@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.operators.trees import budgets, lookups, structure
-from ledgerwood.operators.trees.forest import Forest, of_kind
+from ledgerwood.operators.trees.forest import Forest
+from ledgerwood.operators.trees.requests import of_kind
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
 
@@ -84,7 +85,7 @@ def tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_fixed_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest fixed budget at or above every activity."""
-    return budgets.fixed_ancestors(_activities(spark, data_dir)).drop("mer_node")
+    return budgets.fixed_ancestors(_activities(spark, data_dir))
 
 
 def budget_headroom(spark: SparkSession, data_dir: str) -> DataFrame:

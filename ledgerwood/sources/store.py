@@ -7,13 +7,14 @@ folders with a marker. Nothing is overwritten or removed, and one writer at a ti
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.sources.files import Files, literal
 from ledgerwood.sources.scratch import scratch_folder
 from ledgerwood.sources.tables import conform
@@ -53,6 +54,10 @@ class Draft(Commit):
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 
+    def write_all(self, **tables: DataFrame) -> None:
+        """Write several tables side by side."""
+        concurrently(self.store.spark, *(partial(self.write, *table) for table in tables.items()))
+
 
 class Store:
     """A folder of commits. Without a ``root`` it lies in scratch space."""
@@ -85,8 +90,7 @@ class Store:
     def publish(self, **tables: DataFrame) -> Commit:
         """Replace the named tables in one step."""
         with self.commit() as draft:
-            for table, rows in tables.items():
-                draft.write(table, rows)
+            draft.write_all(**tables)
         return draft
 
     def append_once(self, table: str, rows: DataFrame, batch: str) -> bool:

@@ -1,11 +1,13 @@
 """Reading Parquet tables under their declared schemas, and laying rows out for writing."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.sources.schemas import SCHEMAS
 
 ORIGIN = ("origin_file", "origin_row")
@@ -41,9 +43,12 @@ def read_table(
     return rows.selectExpr(*SCHEMAS[table].names, *(origin if with_origin else []))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Read several tables, in the order named."""
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: str, with_origin: bool = False
+) -> list[DataFrame]:
+    """Read several tables, in the order named. Their files are listed side by side."""
+    read = partial(read_table, spark, data_dir, with_origin=with_origin)
+    return concurrently(spark, *(partial(read, table) for table in tables))
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.members import change_members, member_calls
 from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.scratch import stage
@@ -17,24 +17,28 @@ def link_table(store: Store) -> KeyedTable:
 
 
 def apply_member_changes(
-    requests: DataFrame, forest: Forest, persons: DataFrame, store: Store
+    requests: DataFrame, first_links: DataFrame, index: DataFrame, users: DataFrame, store: Store
 ) -> DataStreamWriter:
     """Merge removals, replacements and moves into the links, and append their ``outcomes``.
 
-    An empty store starts from the forest's links. A batch writes only the links of the activities
-    that it names.
+    ``index`` and ``users`` are a ``member_index`` and a ``user_index``; stage them, as every batch
+    reads them. An empty store starts from ``first_links``. A batch writes only the links of the
+    activities that it names.
     """
     links = link_table(store)
     if not store.latest():
         with store.commit("start") as first:
-            links.upsert(first, forest.links)
+            links.upsert(first, first_links)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        calls = member_calls(forest.activities, persons, batch)
+        calls = member_calls(batch, index, users)
         named = calls.selectExpr("explode(array(m_id, destination)) AS mer_id").distinct()
         touched = stage(skew_join(links.read(), named, "mer_id", "left_semi"))
-        changed, outcomes = change_members(touched.select(*forest.links.columns), calls)
-        links.upsert(draft, changed, replacing=touched)
-        draft.write("outcomes", outcomes)
+        changed, outcomes = change_members(touched.select(*first_links.columns), calls)
+        concurrently(
+            store.spark,
+            lambda: links.upsert(draft, changed, replacing=touched),
+            lambda: draft.write("outcomes", outcomes),
+        )
 
     return commit_each_batch(requests, store, merge)

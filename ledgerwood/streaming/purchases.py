@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.moments import summed_moments
 from ledgerwood.functions.money import exact_sum
 from ledgerwood.operators.joins import union_all
@@ -32,8 +33,11 @@ def alert_on_outliers(
 
     def judge(draft: Draft, batch: DataFrame) -> None:
         rows = _with_opening_rows(draft, moment_rows(batch), history)
-        draft.write("alerts", alerts_on_arrival(rows, sigmas, min_history))
-        history.upsert(draft, rows.groupBy("customer_id").agg(*summed_moments()))
+        concurrently(
+            store.spark,
+            lambda: draft.write("alerts", alerts_on_arrival(rows, sigmas, min_history)),
+            lambda: history.upsert(draft, rows.groupBy("customer_id").agg(*summed_moments())),
+        )
 
     return commit_each_batch(purchases, store, judge)
 
@@ -49,7 +53,11 @@ def announce_firms(
         crossings = first_crossings(orders, threshold)
         if draft.number:
             crossings = crossings.join(store.read_all("announcements"), FIRM_YEAR, "left_anti")
-        draft.write("announcements", crossings)
-        totals.upsert(draft, orders.groupBy(*FIRM_YEAR).agg(exact_sum("amount", 4).alias("amount")))
+        sums = orders.groupBy(*FIRM_YEAR).agg(exact_sum("amount", 4).alias("amount"))
+        concurrently(
+            store.spark,
+            lambda: draft.write("announcements", crossings),
+            lambda: totals.upsert(draft, sums),
+        )
 
     return commit_each_batch(purchases, store, announce)

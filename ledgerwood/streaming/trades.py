@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.verdicts import fails, first_that_applies
 from ledgerwood.operators.portfolio.closes import PositionBook
 from ledgerwood.operators.portfolio.ledger import ledger_entries, trade_requirements
@@ -39,9 +40,12 @@ def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> Da
             "instrument_id",
             instruments.select("instrument_id"),
         ).withColumnRenamed("outcome", "reason")
-        ids = _id_range(batch)
-        _append_unseen(draft, "ledger", judged.where("reason IS NULL").drop("reason"), ids)
-        _append_unseen(draft, "quarantine", judged.where("reason IS NOT NULL"), ids)
+        ids, valid = _id_range(batch), F.isnull("reason")
+        concurrently(
+            store.spark,
+            lambda: _append_unseen(draft, "ledger", judged.where(valid).drop("reason"), ids),
+            lambda: _append_unseen(draft, "quarantine", judged.where(~valid), ids),
+        )
 
     return commit_each_batch(trades, store, ingest)
 

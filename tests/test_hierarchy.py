@@ -34,11 +34,11 @@ ON_LOOP = {node for node, path in PATHS.items() if UP[path[-1]] == node}
 def walk(spark):
     nodes = spark.createDataFrame(UP.items(), "node BIGINT, up BIGINT")
     folds = {"path": "concat(lower.path, upper.path)"}
-    return climb(nodes.withColumn("path", F.array("node")), folds)
+    return climb(nodes.selectExpr("*", "array(node) AS path", "1 AS size"), folds)
 
 
 def test_folds_follow_the_whole_path_and_loops_get_their_lowest_label(walk):
-    ends = walk.ends.collect()
+    ends = walk.finish().collect()
     assert len(ends) == len(UP)
     for end in ends:
         path = PATHS[end.node]
@@ -54,26 +54,27 @@ def test_loop_nodes(walk):
 
 def test_descendants_come_once_at_their_shortest_distance(walk):
     expected = [(top, node, far) for node, path in PATHS.items() for far, top in enumerate(path)]
-    assert sorted(map(tuple, walk.descendants(walk.ends).collect())) == sorted(expected)
+    found = walk.descendants(walk.nodes.withColumn("start", F.col("node"))).collect()
+    assert sorted((row.start, row.node, row.distance) for row in found) == sorted(expected)
 
 
 def test_ancestors(walk):
     starts = list(UP)[-5:]
-    found = walk.ancestors(walk.ends.where(F.col("node").isin(starts)).select("node")).collect()
-    assert sorted(row.node for row in found) == sorted({n for s in starts for n in PATHS[s]})
+    found = walk.ancestors(walk.nodes.where(F.col("node").isin(starts)).select("up")).collect()
+    assert sorted(row.node for row in found) == sorted({n for s in starts for n in PATHS[s][1:]})
 
 
-def test_gather_counts_every_subtree(walk):
-    sizes = walk.gather(walk.ends.selectExpr("node", "1 AS size"), F.sum("size").alias("size"))
-    expected = Counter(node for path in PATHS.values() for node in path if node not in ON_LOOP)
-    assert {node: size for node, size in sizes.collect() if node not in ON_LOOP} == expected
+def test_gather_counts_all_nodes_below(walk):
+    sizes = dict(walk.gather(F.sum("size").alias("size")).collect())
+    expected = Counter(node for path in PATHS.values() for node in path[1:])
+    assert all(sizes.get(node, 0) == expected[node] for node in UP.keys() - ON_LOOP)
 
 
 def test_passes_grow_with_the_logarithm_of_the_depth(spark):
     chain = spark.range(4000).selectExpr("id AS node", "id - 1 AS up", "1 AS level")
     deep = climb(chain, {"level": "lower.level + upper.level"})
     assert len(deep.passes) == 6
-    assert deep.ends.where("level = node + 1").count() == 4000
+    assert deep.finish().where("level = node + 1").count() == 4000
 
 
 def test_connected_components(spark):

@@ -7,6 +7,7 @@ from ledgerwood.operators.folds import in_waves
 from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.trees import funding, members, replay
 from ledgerwood.operators.trees.forest import Forest
+from ledgerwood.operators.trees.requests import user_index
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_tables
 from tests.support.plain_trees import PlainForest
@@ -70,7 +71,8 @@ def test_member_changes_in_waves(inputs, plain):
     forest, persons, requests = inputs
     for request in plain.requests("remove_member", "replace_member", "move_members"):
         plain.apply(request)
-    calls = members.member_calls(forest.activities, persons, requests)
+    index = members.member_index(forest.activities)
+    calls = members.member_calls(requests, index, user_index(persons))
     links, _ = members.change_members(forest.links, calls, wave_size=3)
     assert_same_rows(links, plain.links)
 
