@@ -1,5 +1,7 @@
 """Expressions over prices and amounts."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,14 @@ def is_price(column: str) -> Column:
 
 
 def to_four_places(value: Column | str) -> Column:
-    """A floating-point profit or value at the precision that reports show."""
-    return F.round(value, 4)
+    """A floating-point value at the precision that reports show, halves away from zero.
+
+    Spark's own function takes every double through a decimal string, at many times the cost.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    just_above_one = math.nextafter(1, 2)
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(value * UNITS_PER_WHOLE * just_above_one) / UNITS_PER_WHOLE + 0.0
 
 
 def exact_sum(amount: Column | str, scale: int) -> Column:

@@ -1,6 +1,6 @@
 """Reports on bank transactions and clients' identity documents."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.dates import Period
@@ -24,9 +24,8 @@ def _client_transactions(txns: DataFrame) -> DataFrame:
 
 
 def _latest_with_ties(rows: DataFrame, time: str) -> DataFrame:
-    """Spark applies a rank filter before the shuffle too, so only each task's winners travel."""
-    newest_first = Window.partitionBy("client_id").orderBy(F.desc(time))
-    return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    latest = rows.groupBy("client_id").agg(F.max(time).alias(time))
+    return skew_join(rows, latest, ["client_id", time], "left_semi")
 
 
 def _greatest_row(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:

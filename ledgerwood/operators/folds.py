@@ -2,8 +2,8 @@
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice, zip_longest
-from operator import itemgetter
+from itertools import chain, groupby, islice
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -77,32 +77,29 @@ def _values(column: pa.Array) -> list:
 
 def fold_groups(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     order: Sequence[str],
-    fold: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    fold: Callable[[Iterator[tuple]], Iterable[dict]],
     schema: str,
 ) -> DataFrame:
-    """Call ``fold(key, rows)`` on each group's rows, as named tuples in ``order``.
+    """Call ``fold`` on each key's rows, as named tuples in ``order``, and gather the dicts it yields.
 
     Spark partitions and sorts. Many small groups share one Arrow batch, and a group streams through
     without being loaded, so a task holds only what the fold itself keeps. Callers bound their
-    groups, with slices or with ``in_waves``. A result may leave out trailing nulls.
+    groups, for one with ``in_waves``. A result gets its group's key; other missing fields are null.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    names = [*keys, *(name for name in rows.columns if name not in keys)]
-    key_of = itemgetter(slice(len(keys)))
+    result_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        record = namedtuple("Record", names, rename=True)
+        record = namedtuple("Record", names)
         values = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
-        groups = groupby(map(record._make, values), key_of)
-        results = chain.from_iterable(fold(key, group) for key, group in groups)
+        groups = groupby(map(record._make, values), attrgetter(key))
+        results = (result | {key: value} for value, group in groups for result in fold(group))
         while chunk := list(islice(results, _BATCH_ROWS)):
-            columns = list(zip_longest(*chunk))
-            columns += [[None] * len(chunk)] * (len(arrow_schema) - len(columns))
-            yield pa.record_batch(columns, schema=arrow_schema)
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(result_schema)))
 
-    return _in_order(rows.select(*names), keys, order).mapInArrow(run, schema)
+    return _in_order(rows, [key], order).mapInArrow(run, schema)
 
 
 def in_waves(requests: DataFrame, group: str, order: str, size: int) -> list[DataFrame]:

@@ -72,7 +72,7 @@ class Climb:
 
     def ancestors(self, starts: DataFrame) -> DataFrame:
         """The distinct rows of ``starts`` with ``up`` replaced by each ``node`` at or above it."""
-        found = starts.withColumnRenamed("up", "node").where("node IS NOT NULL")
+        found = starts.withColumnRenamed("up", "node").where("node IS NOT NULL").distinct()
         for level in range(len(self.passes)):
             found = self._rise(found, level).drop("distance").distinct()
         return found
@@ -91,12 +91,9 @@ class Climb:
             # Only a loop can reach a node twice, so the other pairs skip this shuffle.
             repeated = self._descend(looping, level).groupBy("start", "top", "node")
             looping = repeated.agg(F.min("distance").alias("distance"))
-        below = (
-            plain.unionByName(looping)
-            .selectExpr("start", "top", "node AS up", "distance + 1 AS distance")
-            .join(self.nodes, "up")
-            .where("node <> top")
-        )
+        parents = plain.unionByName(looping)
+        last_step = parents.selectExpr("start", "top", "node AS up", "distance + 1 AS distance")
+        below = skew_join(last_step, self.nodes, "up").where("node <> top")
         return below.drop("top").unionByName(starts.withColumn("distance", F.lit(0)))
 
     def _rise(self, rows: DataFrame, level: int) -> DataFrame:
@@ -115,7 +112,7 @@ class Climb:
             .selectExpr("below", "node", f"(hop + 1) * {_STRETCHES_PER_PASS**level} AS levels")
             .unionByName(self.parents.selectExpr("node AS below", "node", "0 AS levels"))
         )
-        return pairs.join(jumps, "node").selectExpr(
+        return skew_join(pairs, jumps, "node").selectExpr(
             "start", "top", "below AS node", "distance + levels AS distance"
         )
 

@@ -98,7 +98,7 @@ def alerts_on_arrival(rows: DataFrame, sigmas: float = 3, min_history: int = 10)
     )
 
 
-def _clip_sorted(sigmas: float, key: tuple, orders: Iterator[tuple]) -> Iterator[tuple]:
+def _clip_sorted(sigmas: float, orders: Iterator[tuple]) -> Iterator[dict]:
     """Clip one customer's orders, sorted by amount: what is kept is always one stretch of them."""
     orders = list(orders)
     units = [int(order.amount * UNITS_PER_WHOLE) for order in orders]
@@ -119,7 +119,7 @@ def _clip_sorted(sigmas: float, key: tuple, orders: Iterator[tuple]) -> Iterator
         for index in removed:
             total -= units[index]
             squares -= units[index] ** 2
-            yield orders[index].purchase_id, *key, orders[index].amount, sweep
+            yield orders[index]._asdict() | {"removed_in": sweep}
 
 
 def _clip_by_aggregates(purchases: DataFrame, customers: DataFrame, sigmas: float) -> DataFrame:
@@ -148,7 +148,7 @@ def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 250
     customers, large = stage_and_count(_customers_with_outliers(purchases, sigmas), is_large)
     removed = fold_groups(
         skew_join(purchases.select(*_ORDER), customers.where(~is_large), "customer_id", "left_semi"),
-        ["customer_id"],
+        "customer_id",
         ["amount"],
         partial(_clip_sorted, sigmas),
         "purchase_id BIGINT, customer_id BIGINT, amount DECIMAL(19,4), removed_in INT",

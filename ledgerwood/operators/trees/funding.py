@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ from ledgerwood.operators.trees.requests import (
 from ledgerwood.operators.trees.structure import as_nodes
 from ledgerwood.sources.scratch import stage
 
-Verdict = tuple[str | None, Decimal | None]
+
+class Verdict(NamedTuple):
+    obstacle: str | None = None
+    headroom: Decimal | None = None
 
 
 @dataclass(eq=False)
@@ -39,7 +43,7 @@ class Budget:
     fixed: bool
     fin: Decimal | None
     children_sum: Decimal = Decimal(0)
-    has_children: bool = False
+    child_count: int = 0
     parent: "Budget | None" = None
 
     def ancestors(self) -> Iterator["Budget"]:
@@ -68,23 +72,26 @@ class Budget:
         self.fin = fin
 
 
+FundingRule = Callable[[Budget, Decimal], Verdict]
+
+
 def fund_up_to_cap(target: Budget, fin: Decimal) -> Verdict:
     """Set a budget within its cap and raise any ancestor but a fixed top to cover it."""
     cap = target.cap()
     if cap is not None and fin > cap:
-        return "over_cap", None
+        return Verdict("over_cap")
     changes, growth = [(target, fin)], fin - (target.fin or 0)
     for above in target.ancestors():
         needed = above.children_sum + growth
         if above.fin is None or needed <= above.fin:
             break
         if above.fixed and above.parent is None:
-            return "would_raise_fixed_root", None
+            return Verdict("would_raise_fixed_root")
         changes.append((above, needed))
         growth = needed - above.fin
     for budget, amount in changes:
         budget.assign(amount)
-    return None, None
+    return Verdict()
 
 
 def fund_within_ceilings(target: Budget, fin: Decimal) -> Verdict:
@@ -97,15 +104,15 @@ def fund_within_ceilings(target: Budget, fin: Decimal) -> Verdict:
             break
     growth = fin - (target.fin or 0)
     if growth > 0 and (target.fixed or (headroom is not None and growth > headroom)):
-        return "over_ceiling", headroom
-    if growth < 0 and target.fixed and target.has_children and fin < target.children_sum:
-        return "below_children", headroom
+        return Verdict("over_ceiling", headroom)
+    if growth < 0 and target.fixed and target.child_count and fin < target.children_sum:
+        return Verdict("below_children", headroom)
     target.assign(fin)
     for above in target.ancestors():
         if growth <= 0 or above.fixed or (above.fin or 0) >= above.children_sum:
             break
         above.assign(above.children_sum)
-    return None, headroom
+    return Verdict(headroom=headroom)
 
 
 # Requests can only affect each other within a pool, which is named after the first activity on the
@@ -120,21 +127,22 @@ _RESULTS = """
 """
 
 
-def _judge_in_order(
-    fund: Callable[[Budget, Decimal], Verdict], _: tuple, rows: Iterator[tuple]
-) -> Iterator[tuple]:
+def _judge_in_order(fund: FundingRule, rows: Iterator[tuple]) -> Iterator[dict]:
     """Take a pool's budgets and then its requests; yield the verdicts and then the budgets."""
     budgets: dict[int, Budget] = {}
     for are_requests, records in groupby(rows, lambda row: row.request_id is not None):
         if are_requests:
-            yield from ((r.request_id, *fund(budgets[r.mer_node], r.asked_fin)) for r in records)
+            for call in records:
+                verdict = fund(budgets[call.mer_node], call.asked_fin)
+                yield {"request_id": call.request_id, **verdict._asdict()}
         else:
             paths = list(records)
-            budgets = {r.mer_node: Budget(r.fixed, r.fin, r.children_sum, r.inner) for r in paths}
+            for row in paths:
+                budgets[row.mer_node] = Budget(row.fixed, row.fin, row.children_sum, row.child_count)
             for row in paths:
                 budgets[row.mer_node].parent = budgets.get(row.mer_parent)
     for node, budget in budgets.items():
-        yield None, None, None, node, budget.fin, budget.children_sum
+        yield {"mer_node": node, "fin": budget.fin, "children_sum": budget.children_sum}
 
 
 def _overlay(rows: DataFrame, results: DataFrame, *columns: str) -> DataFrame:
@@ -151,22 +159,15 @@ def _paths(wave: DataFrame, pools: Climb, budgets: DataFrame) -> DataFrame:
     """The budgets of a wave's targets and of all their ancestors in the same pool."""
     above = pools.ancestors(wave.select("up", "pool")).join(pools.parents, ["node", "pool"], "semi")
     touched = wave.select("mer_node", "pool").union(above).distinct()
-    return budgets.join(touched, "mer_node").select(
-        "pool",
-        "mer_node",
-        "mer_parent",
-        "fin",
-        "children_sum",
-        is_fixed().alias("fixed"),
-        (F.col("child_count") > 0).alias("inner"),
-    )
+    columns = ["pool", "mer_node", "mer_parent", "fin", "children_sum", "child_count"]
+    return budgets.join(touched, "mer_node").select(*columns, is_fixed().alias("fixed"))
 
 
 def _apply_in_order(
     activities: DataFrame,
     calls: DataFrame,
     pools: Climb,
-    fund: Callable[[Budget, Decimal], Verdict],
+    fund: FundingRule,
     wave_size: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Run resolved ``calls`` through ``fund``, pool by pool; return activities and verdicts."""
@@ -182,7 +183,7 @@ def _apply_in_order(
     for wave in waves:
         rows = union_all([_paths(wave, pools, budgets), wave.drop("up", "obstacle")])
         judge = partial(_judge_in_order, fund)
-        results = stage(fold_groups(rows, ["pool"], ["request_id"], judge, _RESULTS))
+        results = stage(fold_groups(rows, "pool", ["request_id"], judge, _RESULTS))
         verdicts.append(results.where("request_id IS NOT NULL"))
         budgets = _overlay(budgets, results, "fin", "children_sum")
         if wave is not waves[-1]:

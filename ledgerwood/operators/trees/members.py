@@ -1,6 +1,5 @@
 """Removing, replacing and moving the members of activities."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -25,9 +24,10 @@ from ledgerwood.operators.trees.requests import (
     user_index,
 )
 from ledgerwood.operators.trees.reshaping import remove_subtrees
+from ledgerwood.operators.trees.seating import SEAT, SEAT_CHANGES, Seating, named_seats, reseated
 from ledgerwood.sources.scratch import stage
 
-_SEAT = ["mer_id", "usr_id"]
+_RESULTS = f"pool BIGINT, request_id BIGINT, obstacle STRING, {SEAT_CHANGES}"
 
 
 def remove_members(
@@ -42,10 +42,10 @@ def remove_members(
     )
     calls = with_membership(calls, forest.links).withColumn("obstacle", obstacle)
     calls = stage(calls.selectExpr("request_id", "m_id AS mer_id", "usr_id", "obstacle"))
-    removed = calls.where("obstacle IS NULL").groupBy(*_SEAT).agg(F.min("request_id").alias("first"))
-    links = skew_join(forest.links, removed, _SEAT, "left_anti").select(*forest.links.columns)
+    removed = calls.where("obstacle IS NULL").groupBy(*SEAT).agg(F.min("request_id").alias("first"))
+    links = skew_join(forest.links, removed, SEAT, "left_anti").select(*forest.links.columns)
     retried = F.when(F.col("request_id") > F.col("first"), "not_member")
-    return links, outcomes(skew_join(calls, removed, _SEAT, "left"), F.coalesce("obstacle", retried))
+    return links, outcomes(skew_join(calls, removed, SEAT, "left"), F.coalesce("obstacle", retried))
 
 
 def remove_members_and_prune(
@@ -66,10 +66,10 @@ def _with_final_stop(calls: DataFrame) -> DataFrame:
     From where a call leaves them, links travel on with that activity's next move. Those pointers
     form trees, so chains of any length are followed by one climb.
     """
-    departures = calls.where("destination IS NOT NULL").selectExpr(
+    departures = calls.where("other_id IS NOT NULL").selectExpr(
         "m_id AS pool", "request_id", "request_id AS up"
     )
-    arrivals = calls.selectExpr("*", "coalesce(destination, m_id) AS pool", "request_id AS node")
+    arrivals = calls.selectExpr("*", "coalesce(other_id, m_id) AS pool", "request_id AS node")
     # A departure has no node, which sorts it ahead of the arrival of the same request.
     timeline, order = union_all([departures, arrivals]), ["request_id", "node"]
     onward = running(timeline, ["pool"], order, {"up": lowest("up")}, backward=True)
@@ -79,12 +79,12 @@ def _with_final_stop(calls: DataFrame) -> DataFrame:
 
 def _final_homes(calls: DataFrame) -> DataFrame:
     """Where the links that each activity starts with end up: they leave with its first move."""
-    sources = calls.where("destination IS NOT NULL").groupBy(F.col("m_id").alias("mer_id"))
+    sources = calls.where("other_id IS NOT NULL").groupBy(F.col("m_id").alias("mer_id"))
     return sources.agg(F.min_by("pool", "request_id").alias("new_mer_id"))
 
 
 def _with_destination(calls: DataFrame, index: DataFrame) -> DataFrame:
-    return look_up(calls, index, OTHER_KEY, "destination_status", "m_id AS destination")
+    return look_up(calls, index, OTHER_KEY, "destination_status", "m_id AS other_id")
 
 
 def move_members(forest: Forest, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,69 +92,26 @@ def move_members(forest: Forest, requests: DataFrame) -> tuple[DataFrame, DataFr
     index = activity_index(forest.activities)
     calls = look_up(of_kind(requests, "move_members"), index, ACTIVITY_KEY, "status", "m_id")
     obstacle = unresolved(activity="status", destination="destination_status").alias("obstacle")
-    calls = stage(_with_destination(calls, index).select("request_id", "m_id", "destination", obstacle))
+    calls = stage(_with_destination(calls, index).select("request_id", "m_id", "other_id", obstacle))
     homes = _final_homes(_with_final_stop(calls.where("obstacle IS NULL")))
     return relink(forest.links, homes), outcomes(calls, F.col("obstacle"))
 
 
-_RESEATED = """
-    request_id BIGINT, obstacle STRING,
-    pool BIGINT, mer_id BIGINT, usr_id BIGINT, new_mer_id BIGINT, new_usr_id BIGINT
-"""
-
-
-def _reseat(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Run one wave of a pool's calls over the seats, pairs of activity and user, that it names.
-
-    Yields a verdict per call, each seat's new user (null if removed), and each activity's new home.
-    The seat of user ``None`` stands for all of an activity's links on their way through moves.
-    """
-    seats: dict[int, dict] = defaultdict(dict)
-    departed = set()
+def _reseat(rows: Iterator[tuple]) -> Iterator[dict]:
+    """Take a pool's seats and then its calls; yield the verdicts and then the seat changes."""
+    seating = Seating()
     for row in rows:
-        here, obstacle = seats[row.m_id], None
         if row.request_id is None:
-            here[row.usr_id] = [(row.m_id, row.usr_id)]
+            seating.load(row.m_id, row.usr_id)
             continue
-        if row.destination is not None:
-            if row.m_id not in departed:
-                departed.add(row.m_id)
-                here.setdefault(None, []).append((row.m_id, None))
-            for user, origins in seats.pop(row.m_id).items():
-                fewer, more = sorted((origins, seats[row.destination].get(user, [])), key=len)
-                more.extend(fewer)
-                seats[row.destination][user] = more
-        elif row.usr_id not in here:
-            obstacle = "not_member"
-        elif row.new_usr_id is None:
-            yield from ((None, None, *key, *origin) for origin in here.pop(row.usr_id))
-        elif row.new_usr_id in here:
-            obstacle = "already_member"
+        if row.other_id is not None:
+            obstacle = seating.move(row.m_id, row.other_id)
+        elif row.new_usr_id is not None:
+            obstacle = seating.replace(row.m_id, row.usr_id, row.new_usr_id)
         else:
-            here[row.new_usr_id] = here.pop(row.usr_id)
-        yield row.request_id, obstacle
-    for home, users in seats.items():
-        for user, origins in users.items():
-            yield from ((None, None, *key, *origin, home, user) for origin in origins)
-
-
-def _named_seats(links: DataFrame, wave: DataFrame) -> DataFrame:
-    seats = links.selectExpr("pool", "mer_id AS m_id", "usr_id")
-    for column, other in (("usr_id", "new_usr_id"), ("m_id", "destination")):
-        named = wave.selectExpr("pool", f"explode(array({column}, {other})) AS {column}")
-        seats = skew_join(seats, named.distinct(), ["pool", column], "left_semi")
-    return seats.distinct()
-
-
-def _reseated(links: DataFrame, results: DataFrame) -> DataFrame:
-    users = results.selectExpr("pool", *_SEAT, "new_usr_id", "new_usr_id IS NULL AS removed")
-    homes = results.where("usr_id IS NULL").select("pool", "mer_id", "new_mer_id")
-    changed = skew_join(links, users, ["pool", *_SEAT], "left").where("removed IS NOT TRUE")
-    return (
-        skew_join(changed, homes, ["pool", "mer_id"], "left")
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in _SEAT})
-        .select(*links.columns)
-    )
+            obstacle = seating.remove(row.m_id, row.usr_id)
+        yield {"request_id": row.request_id, "obstacle": obstacle}
+    yield from seating.changes()
 
 
 def _apply_by_pool(links: DataFrame, calls: DataFrame, wave_size: int) -> tuple[DataFrame, DataFrame]:
@@ -163,9 +120,9 @@ def _apply_by_pool(links: DataFrame, calls: DataFrame, wave_size: int) -> tuple[
     for wave in in_waves(calls, "pool", "request_id", wave_size):
         if verdicts:
             links = stage(links)
-        rows = union_all([wave.drop("obstacle"), _named_seats(links, wave)])
-        results = stage(fold_groups(rows, ["pool"], ["request_id"], _reseat, _RESEATED))
-        links = _reseated(links, results)
+        rows = union_all([wave.drop("obstacle"), named_seats(links, wave)])
+        results = stage(fold_groups(rows, "pool", ["request_id"], _reseat, _RESULTS))
+        links = reseated(links, results)
         verdicts.append(results.where("request_id IS NOT NULL").select("request_id", "obstacle"))
     return links.drop("pool"), union_all(verdicts)
 
@@ -186,7 +143,7 @@ def replace_members(
     calls = resolve_user(resolve_user(calls, users), users, prefix="new_")
     obstacle = F.coalesce(unresolved(activity="status"), unresolved_users()).alias("obstacle")
     calls = stage(calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle))
-    valid = calls.where("obstacle IS NULL").selectExpr("*", "m_id AS pool", "BIGINT(NULL) destination")
+    valid = calls.where("obstacle IS NULL").selectExpr("*", "m_id AS pool", "BIGINT(NULL) other_id")
     links, verdicts = _apply_by_pool(forest.links.withColumn("pool", F.col("mer_id")), valid, wave_size)
     return links, _report(calls, verdicts)
 
@@ -214,7 +171,7 @@ def member_calls(requests: DataFrame, index: DataFrame, users: DataFrame) -> Dat
             "m_id",
             F.when(kind != "move_members", F.col("usr_id")).alias("usr_id"),
             F.when(kind == "replace_member", F.col("new_usr_id")).alias("new_usr_id"),
-            F.when(kind == "move_members", F.col("destination")).alias("destination"),
+            F.when(kind == "move_members", F.col("other_id")).alias("other_id"),
             obstacle.alias("obstacle"),
         )
     )

@@ -1,163 +1,165 @@
 """Applying a mixed log of requests in call order.
 
-Spark splits the forest into groves that no request connects. Groves that fit a task are replayed
-side by side, and trees that no request names are passed through. For a grove that is too large the
-log is halved, which breaks it into smaller ones; what is left of it goes through the bulk operators.
+Each request sees the activities, budgets and members that the earlier ones left. Codes alone hold
+still until the log is through, because callers wrote them before anything was renumbered; otherwise
+a retried delete would hit the sibling that took over the code. So a deleted subtree is out of reach
+at once, but lone children are folded and codes repaired at the end, as in ``delete_subtrees``. A
+name and code that several activities share stays ambiguous until then.
+
+Spark divides the log into pools that touch no common tree. A task gets one wave of a pool, with only
+the paths and seats that the wave names, so no tree has to fit in a task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.operators.folds import fold_groups
-from ledgerwood.operators.hierarchy import connected_components
+from ledgerwood.functions.text import child_code
+from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
+from ledgerwood.operators.hierarchy import Climb, connected_components
 from ledgerwood.operators.joins import skew_join, union_all
-from ledgerwood.operators.trees import funding, inserts, members, reshaping, splits
-from ledgerwood.operators.trees.forest import Forest
-from ledgerwood.operators.trees.grove import ACTIVITY, GROVE_RESULTS, LINK, REQUEST, tend_grove
+from ledgerwood.operators.trees import turns
+from ledgerwood.operators.trees.forest import Forest, with_children
 from ledgerwood.operators.trees.ids import FreeIds
 from ledgerwood.operators.trees.requests import (
+    ACTIVITY_KEY,
+    OTHER_KEY,
+    activity_index,
     of_kind,
     outcomes,
     resolve_user,
     unresolved_users,
     user_index,
 )
-from ledgerwood.operators.trees.structure import climb_activities
-from ledgerwood.sources.schemas import SCHEMAS
+from ledgerwood.operators.trees.reshaping import remove_subtrees
+from ledgerwood.operators.trees.seating import SEAT_CHANGES, named_in, named_seats, reseated
+from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage, stage_and_count
 from ledgerwood.sources.store import Store
 
-GROVE_ROWS = 2_000_000
-REQUESTS_PER_COMMIT = 100_000_000
-
-# The bulk operators of these kinds let each request see the ones before it.
-_ORDERED_KINDS = ("add_node", "set_budget", "remove_member", "replace_member", "move_members")
-_KINDS = (*_ORDERED_KINDS, "delete_node", "add_member")
+CHANGING_KINDS = (
+    "add_node",
+    "delete_node",
+    "set_budget",
+    "add_member",
+    "remove_member",
+    "replace_member",
+    "move_members",
+)
+_WAVE, _REPAIRED = "wave", "repaired"
 
 
 def _prepare(requests: DataFrame, persons: DataFrame, ids: FreeIds) -> DataFrame:
-    """The changing requests with their ``turn`` from 1, reserved ids and resolved users."""
     users = user_index(persons)
-    calls = ids.reserve(of_kind(requests, *_KINDS))
+    calls = ids.reserve(of_kind(requests, *CHANGING_KINDS))
     calls = resolve_user(resolve_user(calls, users), users, prefix="new_")
     obstacle = unresolved_users().alias("obstacle")
-    return calls.select(*requests.columns, "turn", "free.*", "usr_id", "new_usr_id", obstacle)
+    return calls.select(*requests.columns, "free", "usr_id", "new_usr_id", obstacle)
 
 
-def _name_vertex(column: str) -> Column:
-    """Names and trees share one id space. A hash collision only merges two groves."""
-    return F.when(F.isnotnull(column), F.xxhash64(column))
+def _with_top(activities: DataFrame) -> DataFrame:
+    return activities.withColumn("top", F.col("m_id"))
 
 
-def _into_groves(forest: Forest, calls: DataFrame) -> DataFrame:
-    """Activities, links and calls in one frame, each with its ``role`` and its ``grove``, if any.
+def _named_keys(activities: DataFrame, calls: DataFrame, trees: Climb) -> DataFrame:
+    """Each name and code in the calls, with its activity and the ``vertex`` that stands for it.
 
-    Codes change but names do not, so a call can only reach the trees that hold one of its names.
+    That is its tree, or the key's own hash if it has none. A collision only merges two pools.
+    """
+    keys = calls.select(*ACTIVITY_KEY).union(calls.select(*OTHER_KEY)).dropna().distinct()
+    found = keys.join(activity_index(activities.where("NOT deleted")), list(ACTIVITY_KEY), "left")
+    return trees.finish(as_nodes(_with_top(found))).select(
+        *ACTIVITY_KEY,
+        "m_id",
+        F.col("is_unique").eqNullSafe(False).alias("ambiguous"),
+        F.coalesce("loop", "top", F.xxhash64(*ACTIVITY_KEY)).alias("vertex"),
+    )
+
+
+def _into_pools(calls: DataFrame, keys: DataFrame) -> DataFrame:
+    """Resolve both keys of each call, and give calls that can affect each other one ``pool``."""
+    others = keys.toDF(*OTHER_KEY, "other_id", "other_ambiguous", "other_vertex")
+    calls = stage(skew_join(skew_join(calls, keys, ACTIVITY_KEY, "left"), others, OTHER_KEY, "left"))
+    split_codes = F.array(*(child_code("mer_code", F.lit(position)) for position in (1, 2)))
+    may_create = of_kind(calls, "add_member").select("vertex", "mer_name", F.explode(split_codes))
+    created_and_named = skew_join(may_create.toDF("vertex", *OTHER_KEY), others, OTHER_KEY)
+    ties = union_all([calls, created_and_named]).selectExpr("vertex AS a", "other_vertex AS b")
+    placed = calls.withColumn("vertex", F.coalesce("vertex", "other_vertex", F.xxhash64("request_id")))
+    pooled = skew_join(placed, connected_components(ties), "vertex", "left")
+    return pooled.withColumn("pool", F.coalesce("component", "vertex"))
+
+
+def _paths(activities: DataFrame, named: DataFrame, trees: Climb) -> DataFrame:
+    """The named activities and their ancestors, each with its ``pool`` and its children's totals."""
+    targets = as_nodes(activities).join(named, "m_id")
+    nodes = targets.select("node", "pool").union(trees.ancestors(targets.select("up", "pool")))
+    on_paths = activities.join(nodes.distinct().toDF("mer_node", "pool"), "mer_node")
+    return with_children(on_paths, activities.where("NOT deleted"))
+
+
+def _apply_next_wave(work: Forest, calls: DataFrame, wave_size: int) -> tuple[Forest, DataFrame]:
+    """Apply the first calls of every pool. Deleted activities are only flagged as ``deleted``."""
+    trees = climb_activities(_with_top(work.activities), {"top": "upper.top"})
+    pooled = stage(_into_pools(calls, stage(_named_keys(work.activities, calls, trees))))
+    wave = in_waves(pooled, "pool", "request_id", wave_size)[0]
+
+    named = named_in(wave, "m_id", "other_id")
+    links = skew_join(work.links, named.toDF("pool", "mer_id"), "mer_id", "left")
+    parts = {
+        turns.PATH: _paths(work.activities, named, trees),
+        turns.SEAT: named_seats(links, wave),
+        turns.CALL: wave.select(*calls.columns, "pool", "ambiguous", "other_ambiguous", "free.*"),
+    }
+    rows = union_all(part.withColumn("role", F.lit(role)) for role, part in parts.items())
+    schema = f"""
+        pool BIGINT, request_id BIGINT, obstacle STRING, {SEAT_CHANGES},
+        {work.activities.schema.toNullable().toDDL()}
     """
-    tops = forest.activities.withColumn("top", F.col("m_id"))
-    tops = climb_activities(tops, {"top": "upper.top"}).finish()
-    activities = stage(tops.selectExpr(*forest.activities.columns, "coalesce(loop, top) AS vertex"))
-    own, other = _name_vertex("mer_name"), _name_vertex("other_name")
-    calls = calls.withColumn("vertex", F.coalesce(own, other, F.xxhash64("request_id")))
-    names = calls.select(F.explode(F.array(own, other)).alias("a")).distinct()
-    holds = activities.select(own.alias("a"), F.col("vertex").alias("b")).distinct()
-    edges = skew_join(holds, names, "a").union(calls.select(own, other))
-    groves = stage(connected_components(edges).withColumnRenamed("component", "grove"))
-
-    activities = skew_join(activities, groves, "vertex", "left")
-    links = forest.links.withColumnRenamed("mer_id", "m_id")
-    links = skew_join(links, activities.select("m_id", "grove"), "m_id", "left")
-    calls = skew_join(calls, groves, "vertex", "left").withColumn("grove", F.coalesce("grove", "vertex"))
-    parts = {ACTIVITY: activities, LINK: links, REQUEST: calls}
-    return union_all(rows.withColumn("role", F.lit(role)) for role, rows in parts.items()).drop("vertex")
-
-
-def _as_forest(rows: DataFrame) -> Forest:
-    activities = rows.where(F.col("role") == ACTIVITY).select(*SCHEMAS["activities"].names)
-    links = rows.where(F.col("role") == LINK).selectExpr("mtu_id", "m_id AS mer_id", "usr_id")
-    return Forest(activities, links)
-
-
-def _apply_in_bulk(
-    forest: Forest, persons: DataFrame, calls: DataFrame, kind: str
-) -> tuple[Forest, DataFrame]:
-    requests = calls.select(*SCHEMAS["activity_requests"].names)
-    if kind in ("add_node", "add_member"):
-        ids = FreeIds(*calls.agg(F.min("m_id"), F.min("mer_node"), F.min("mtu_id")).first())
-        if kind == "add_node":
-            forest, report = inserts.add_nodes(forest, requests, ids)
-        else:
-            forest, report = splits.add_members(forest, persons, requests, ids)
-        refused = ~F.col("outcome").isin("root", "child", "linked", "split")
-        return forest, outcomes(report, F.when(refused, F.col("outcome")))
-    if kind == "delete_node":
-        return reshaping.delete_subtrees(forest, requests)
-    if kind == "set_budget":
-        activities, report = funding.update_budgets(forest.activities, requests)
-        return Forest(activities, forest.links), report
-    index = members.member_index(forest.activities)
-    resolved = members.member_calls(requests, index, user_index(persons))
-    links, report = members.change_members(forest.links, resolved)
-    return Forest(forest.activities, links), report
-
-
-def _replay_oversized(
-    forest: Forest, persons: DataFrame, calls: DataFrame, grove_rows: int
-) -> tuple[Forest, DataFrame]:
-    first, last, kinds = calls.agg(F.min("turn"), F.max("turn"), F.collect_set("kind")).first()
-    if first == last or (len(kinds) == 1 and kinds[0] in _ORDERED_KINDS):
-        return _apply_in_bulk(forest, persons, calls, kinds[0])
-    earlier = F.col("turn") <= (first + last) // 2
-    reports = []
-    for half in (calls.where(earlier), calls.where(~earlier)):
-        forest, report = _replay(forest, persons, half, grove_rows)
-        forest = Forest(stage(forest.activities), stage(forest.links))
-        reports.append(report)
-    return forest, stage(union_all(reports))
-
-
-def _replay(
-    forest: Forest, persons: DataFrame, calls: DataFrame, grove_rows: int
-) -> tuple[Forest, DataFrame]:
-    rows = stage(_into_groves(forest, calls))
-    named = rows.where("grove IS NOT NULL")
-    sizes = named.groupBy("grove").count()
-    oversized, any_oversized = stage_and_count(sizes.where(F.col("count") > grove_rows))
-    fitting = skew_join(named, oversized, "grove", "left_anti")
-    tended = stage(fold_groups(fitting, ["grove"], ["role", "turn"], tend_grove, GROVE_RESULTS))
-    done = _as_forest(union_all([tended, rows.where("grove IS NULL")]))
-    report = outcomes(tended.where(F.col("role") == REQUEST), F.col("obstacle"))
-    if not any_oversized:
-        return done, report
-    rest = skew_join(named, oversized, "grove", "left_semi")
-    rest_calls = rest.where(F.col("role") == REQUEST).select(*calls.columns)
-    large, large_report = _replay_oversized(_as_forest(rest), persons, rest_calls, grove_rows)
-    whole = Forest(done.activities.unionByName(large.activities), done.links.unionByName(large.links))
-    return whole, report.unionByName(large_report)
+    order = ["role", "request_id"]
+    results = stage(fold_groups(rows.drop("free"), "pool", order, turns.take_turns, schema))
+
+    changed = results.where("m_id IS NOT NULL").select(*work.activities.columns)
+    new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id").dropna()
+    after = Forest(
+        work.activities.join(changed, "m_id", "left_anti").unionByName(changed),
+        reseated(links, results).select(*work.links.columns).unionByName(new_links),
+    )
+    return after, outcomes(results.where("request_id IS NOT NULL"), F.col("obstacle"))
+
+
+def _work_in_progress(forest: Forest, store: Store) -> Forest:
+    latest = store.latest()
+    if latest and latest.label == _WAVE:
+        return Forest(latest.read("work_activities"), latest.read("work_links"))
+    forest = Forest.stored_in(latest) if latest else forest
+    return Forest(forest.activities.withColumn("deleted", F.lit(False)), forest.links)
+
+
+def _pending(calls: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    if store.has(_WAVE):
+        calls = calls.join(store.read_all("outcomes"), "request_id", "left_anti")
+    return stage_and_count(calls)
 
 
 def replay_log(
-    forest: Forest,
-    persons: DataFrame,
-    requests: DataFrame,
-    store: Store,
-    requests_per_commit: int = REQUESTS_PER_COMMIT,
-    grove_rows: int = GROVE_ROWS,
+    forest: Forest, persons: DataFrame, requests: DataFrame, store: Store, wave_size: int = WAVE_SIZE
 ) -> Forest:
-    """Apply every changing request in ``request_id`` order and return the stored forest.
+    """Apply every changing request in ``request_id`` order and return the published forest.
 
-    Each commit holds the activities and links after a stretch of the log, with the ``outcomes`` of
-    that stretch. A later run continues after the last commit, also if the log has grown since.
+    Each wave commits its ``outcomes`` together with the work so far. A later run applies only the
+    requests without an outcome, so it resumes after a stop and continues a log that has grown.
     """
-    calls, logged = stage_and_count(_prepare(requests, persons, FreeIds.after(forest)))
+    calls, pending = _pending(_prepare(requests, persons, FreeIds.after(forest)), store)
+    while pending:
+        work, report = _apply_next_wave(_work_in_progress(forest, store), calls, wave_size)
+        with store.commit(_WAVE) as draft:
+            draft.write_all(work_activities=work.activities, work_links=work.links, outcomes=report)
+        calls, pending = _pending(calls, store)
+
     latest = store.latest()
-    applied = int(latest.label) if latest else 0
-    while latest is None or applied < logged:
-        through = min(applied + requests_per_commit, logged)
-        stretch = calls.where(F.col("turn").between(applied + 1, through))
-        before = Forest.stored_in(latest) if latest else forest
-        after, report = _replay(before, persons, stretch, grove_rows)
-        with store.commit(str(through)) as latest:
-            latest.write_all(**after.tables(), outcomes=report)
-        applied = through
+    if not latest or latest.label == _WAVE:
+        work = _work_in_progress(forest, store)
+        unrepaired = Forest(work.activities.drop("deleted"), work.links)
+        repaired, _ = remove_subtrees(unrepaired, work.activities.where("deleted"))
+        with store.commit(_REPAIRED) as latest:
+            latest.write_all(**repaired.tables())
     return Forest.stored_in(latest)

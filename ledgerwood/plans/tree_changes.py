@@ -6,6 +6,7 @@ So a rerun after a stop applies no request twice. Results are read back from wha
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwood.operators.folds import WAVE_SIZE
 from ledgerwood.operators.trees import funding, ids, inserts, members, replay, reshaping, splits
 from ledgerwood.operators.trees.forest import Forest, with_link_counts
 from ledgerwood.sources.store import Commit, Store
@@ -157,12 +158,8 @@ def members_move(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def tree_request_replay(
-    spark: SparkSession,
-    data_dir: str,
-    requests_per_commit: int = replay.REQUESTS_PER_COMMIT,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, wave_size: int = WAVE_SIZE, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the whole mixed log of changes in call order, resuming after the last commit."""
-    inputs = _member_inputs(spark, data_dir)
-    forest = replay.replay_log(*inputs, Store(spark, out_dir), requests_per_commit)
+    """Apply the whole mixed log of changes in call order, resuming after the last stored wave."""
+    forest = replay.replay_log(*_member_inputs(spark, data_dir), Store(spark, out_dir), wave_size)
     return with_link_counts(forest.activities, forest.links)

@@ -32,7 +32,7 @@ def apply_member_changes(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         calls = member_calls(batch, index, users)
-        named = calls.selectExpr("explode(array(m_id, destination)) AS mer_id").distinct()
+        named = calls.selectExpr("explode(array(m_id, other_id)) AS mer_id").distinct()
         touched = stage(skew_join(links.read(), named, "mer_id", "left_semi"))
         changed, outcomes = change_members(touched.select(*first_links.columns), calls)
         concurrently(

@@ -224,9 +224,6 @@ class PlainForest:
                 self.recode(node, positions.get(node["m_id"]))
         return bool(targets)
 
-    def delete_node(self, request: dict) -> bool:
-        return self.delete([self.target(request)])
-
     def promote(self) -> None:
         leaving = [
             node
@@ -246,3 +243,41 @@ class PlainForest:
         if request["kind"] == "add_node":
             return self.add_node(request)["outcome"] in ("root", "child")
         return getattr(self, request["kind"])(request)
+
+
+class PlainReplay(PlainForest):
+    """A mixed log, in which deleted subtrees are out of reach until one repair at the end."""
+
+    def __init__(self, data_dir: str):
+        super().__init__(data_dir)
+        self.deleted: Rows = []
+
+    def holders(self, request: dict, prefix: str = "mer") -> Rows:
+        return [node for node in super().matches(request, prefix) if node not in self.deleted]
+
+    def matches(self, request: dict, prefix: str = "mer") -> Rows:
+        found = self.holders(request, prefix)
+        gone = len(found) == 1 and any(above in self.deleted for above in self.ancestors(found[0]))
+        return [] if gone else found
+
+    def children(self, node: dict) -> Rows:
+        return [child for child in super().children(node) if child not in self.deleted]
+
+    def add_node(self, request: dict) -> dict:
+        former_holders, report = self.holders(request), super().add_node(request)
+        if report["outcome"] in ("root", "child"):
+            self.deleted += former_holders
+        return report
+
+    def delete_node(self, request: dict) -> bool:
+        node = self.target(request)
+        if not node or self.loops(node):
+            return False
+        self.deleted.append(node)
+        return True
+
+    def replay(self, log: Rows) -> dict[int, bool]:
+        took_effect = {r["request_id"]: self.apply(r) for r in log if r["kind"] != "lookup"}
+        targets, self.deleted = self.deleted, []
+        self.delete(targets)
+        return took_effect

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerwood.operators.folds import in_waves
 from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.trees import funding, members, replay
+from ledgerwood.operators.trees import funding, members
 from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.requests import user_index
-from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_tables
 from tests.support.plain_trees import PlainForest
-from tests.support.shapes import assert_same_forest
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture
@@ -75,15 +73,3 @@ def test_member_changes_in_waves(inputs, plain):
     calls = members.member_calls(requests, index, user_index(persons))
     links, _ = members.change_members(forest.links, calls, wave_size=3)
     assert_same_rows(links, plain.links)
-
-
-def test_replay_of_groves_that_fit_no_task(spark, inputs, plain):
-    forest, persons, _ = inputs
-    one_of_each_kind = {}
-    for request in plain.log:
-        if request["kind"] not in ("lookup", *one_of_each_kind) and plain.apply(request):
-            one_of_each_kind[request["kind"]] = request
-    assert len(one_of_each_kind) == 7
-    log, store = frame(spark, "activity_requests", one_of_each_kind.values()), Store(spark)
-    assert_same_forest(replay.replay_log(forest, persons, log, store, grove_rows=0), plain)
-    assert [row.outcome for row in store.read("outcomes").collect()] == ["applied"] * 7

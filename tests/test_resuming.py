@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerwood.plans import portfolio, portfolio_sql, streams, streams_sql, tree_changes
 from ledgerwood.sources.files import Files
+from ledgerwood.sources.schemas import SCHEMAS
 from ledgerwood.sources.store import Store
-from tests.support.plain_trees import PlainForest
+from tests.support.plain_trees import PlainForest, PlainReplay
 from tests.support.shapes import assert_same_forest, stored_forest
-from tests.support.tables import as_arrow, assert_same_rows, read_rows, run_sql
+from tests.support.tables import as_arrow, assert_same_rows, read_rows, run_sql, write_tables
 
 
 class Stopped(Exception):
@@ -69,21 +70,30 @@ def test_member_feed_repeats_no_request_after_a_stop(spark, datasets, tmp_path):
     assert_same_rows(links, plain.links)
 
 
-def test_replay_continues_after_its_last_commit(spark, datasets, tmp_path):
-    plain = PlainForest(datasets["awkward"])
-    changing = [request for request in plain.log if request["kind"] != "lookup"]
-    for request in changing:
-        plain.apply(request)
-    options = {"requests_per_commit": 400, "out_dir": str(tmp_path)}
+def test_replay_in_waves_continues_after_its_last_commit(spark, datasets, tmp_path):
+    plain = PlainReplay(datasets["awkward"])
+    took_effect = plain.replay(plain.log)
+    options = {"wave_size": 400, "out_dir": str(tmp_path)}
     with stopped_at(tmp_path, 0, after_commit=True):
         tree_changes.tree_request_replay(spark, datasets["awkward"], **options)
     tree_changes.tree_request_replay(spark, datasets["awkward"], **options)
     store = Store(spark, tmp_path)
-    assert [commit.label for commit in store.commits()] == ["400", str(len(changing))]
-    assert store.read_all("outcomes").count() == len(changing)
+    assert [commit.label for commit in store.commits()] == ["wave", "wave", "repaired"]
+    assert store.read_all("outcomes").count() == len(took_effect)
     assert_same_forest(stored_forest(store), plain)
 
 
+def test_a_grown_log_is_replayed_on_the_repaired_forest(spark, datasets, tmp_path):
+    plain = PlainReplay(datasets["awkward"])
+    tables = {name: read_rows(datasets["awkward"], name) for name in SCHEMAS}
+    for done, logged in ((0, 100), (100, 200)):
+        plain.replay(plain.log[done:logged])
+        tables["activity_requests"] = plain.log[:logged]
+        data_dir = write_tables(tmp_path / str(logged), **tables)
+        tree_changes.tree_request_replay(spark, data_dir, out_dir=str(tmp_path / "out"))
+    assert_same_forest(stored_forest(Store(spark, tmp_path / "out")), plain)
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
