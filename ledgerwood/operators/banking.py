@@ -82,7 +82,8 @@ def daily_counts(txns: DataFrame) -> DataFrame:
 
 def daily_totals(txns: DataFrame, txn_type: str = COMMISSION) -> DataFrame:
     """The number and sum of transactions of a type on each date. Also works on a stream."""
-    return _per_day(txns.where(F.col("txn_type") == txn_type), exact_sum("amount", 1).alias("total"))
+    typed = txns.where(F.col("txn_type") == txn_type)
+    return _per_day(typed, exact_sum("amount", 1).alias("total"))
 
 
 def daily_commission_sum(txns: DataFrame, period: Period, txn_type: str = COMMISSION) -> DataFrame:

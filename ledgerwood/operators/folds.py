@@ -82,7 +82,7 @@ def fold_groups(
     fold: Callable[[Iterator[tuple]], Iterable[dict]],
     schema: str,
 ) -> DataFrame:
-    """Call ``fold`` on each key's rows, as named tuples in ``order``, and gather the dicts it yields.
+    """Feed ``fold`` each key's rows, as named tuples in ``order``, and gather the dicts it yields.
 
     Spark partitions and sorts. Many small groups share one Arrow batch, and a group streams through
     without being loaded, so a task holds only what the fold itself keeps. Callers bound their

@@ -1,9 +1,9 @@
 """Walking parent pointers at any depth, by pointer jumping.
 
 Every parent knows a stretch of the path above it. A pass joins four stretches end to end, so a
-depth of ``d`` takes about ``log4(d)`` passes, and no tree ever has to fit in one task. Leaves, which
-are most nodes, skip the passes and join their parent's finished walk. Parents may be missing and
-paths may loop.
+depth of ``d`` takes about ``log4(d)`` passes, and no tree ever has to fit in one task. Leaves,
+which are most nodes, skip the passes and join their parent's finished walk. Parents may be missing
+and paths may loop.
 """
 
 from collections.abc import Mapping

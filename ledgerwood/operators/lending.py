@@ -96,7 +96,8 @@ def _spells_out(loans: DataFrame, period: Period) -> DataFrame:
     )
     # One row per book and day of the period at most, however often a loan is repeated.
     daily = spells.where("gone < back").groupBy("book_id", "gone").agg(F.max("back").alias("back"))
-    earlier = Window.partitionBy("book_id").orderBy("gone").rowsBetween(Window.unboundedPreceding, -1)
+    per_book = Window.partitionBy("book_id").orderBy("gone")
+    earlier = per_book.rowsBetween(Window.unboundedPreceding, -1)
     trimmed = daily.withColumn("gone", F.greatest("gone", F.max("back").over(earlier)))
     return trimmed.where("gone < back")
 

@@ -34,25 +34,33 @@ def _limits(low: Column, high: Column) -> list[Column]:
     ]
 
 
+def _level() -> Column:
+    return _on_grid(F.asinh("amount"))
+
+
+def _profiles(purchases: DataFrame) -> DataFrame:
+    """Each customer's number of ``orders``, and the ``centre`` and ``spread`` of their levels."""
+    quartiles = F.percentile(_level(), [0.25, 0.5, 0.75])
+    return purchases.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        quartiles[1].alias("centre"),
+        ((quartiles[2] - quartiles[0]) / _IQR_IN_SIGMAS).alias("spread"),
+    )
+
+
 def fit_limits(purchases: DataFrame, sigmas: float = 3) -> DataFrame:
     """``low_limit`` and ``high_limit`` per ``customer_id``; the null id stands for newcomers."""
-    level = _on_grid(F.asinh("amount"))
-    profiles = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("orders"), F.percentile(level, [0.25, 0.5, 0.75]).alias("quartiles")
-    )
-    orders, quartiles = F.col("orders"), F.col("quartiles")
-    spread = (quartiles[2] - quartiles[0]) / _IQR_IN_SIGMAS
-    profiles = stage(profiles.select("customer_id", orders, quartiles[1].alias("centre"), spread.alias("spread")))
-    weight = F.least(orders - 1, F.lit(_PRIOR_ORDERS))
-    typical = profiles.agg(F.percentile(_on_grid(F.col("spread")), 0.5, weight)).first()[0] or 0.0
-    blended = ((orders - 1) * F.pow("spread", 2) + _PRIOR_ORDERS * typical**2) / (
-        orders - 1 + _PRIOR_ORDERS
-    )
+    profiles = stage(_profiles(purchases))
+    orders, centre, spread = F.col("orders"), F.col("centre"), F.col("spread")
+    evidence = orders - 1
+    say = F.least(evidence, F.lit(_PRIOR_ORDERS))
+    typical = profiles.agg(or_zero(F.percentile(_on_grid(spread), 0.5, say))).first()[0]
+    variance = (evidence * spread**2 + _PRIOR_ORDERS * typical**2) / (evidence + _PRIOR_ORDERS)
     # The second factor allows for the error of a median taken from few orders.
-    reach = sigmas * F.sqrt(blended * (1 + pi / 2 / orders))
-    known = profiles.select("customer_id", *_limits(F.col("centre") - reach, F.col("centre") + reach))
-    overall = purchases.agg(*_limits(*(or_zero(F.percentile(level, p)) for p in (0.01, 0.99))))
-    return known.unionByName(overall, allowMissingColumns=True)
+    reach = sigmas * F.sqrt(variance * (1 + pi / 2 / orders))
+    known = profiles.select("customer_id", *_limits(centre - reach, centre + reach))
+    low, high = (or_zero(F.percentile(_level(), share)) for share in (0.01, 0.99))
+    return known.unionByName(purchases.agg(*_limits(low, high)), allowMissingColumns=True)
 
 
 def flag_orders(purchases: DataFrame, model: DataFrame) -> DataFrame:

@@ -122,10 +122,10 @@ def _clip_sorted(sigmas: float, orders: Iterator[tuple]) -> Iterator[dict]:
             yield orders[index]._asdict() | {"removed_in": sweep}
 
 
-def _clip_by_aggregates(purchases: DataFrame, customers: DataFrame, sigmas: float) -> DataFrame:
+def _clip_by_aggregates(orders: DataFrame, customers: DataFrame, sigmas: float) -> DataFrame:
     """Clip customers of any size. A sweep only reads their orders and narrows one range each."""
     sweeps, active = [], True
-    orders = stage(skew_join(purchases.select(*_ORDER), customers, "customer_id", "left_semi"))
+    orders = stage(skew_join(orders, customers, "customer_id", "left_semi"))
     while active:
         sweeps.append(customers.withColumn("removed_in", F.lit(len(sweeps) + 1)))
         kept = _still_in_play(orders, customers).where(~_outside("amount"))
@@ -144,15 +144,15 @@ def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 250
     Customers with up to ``task_rows`` orders are finished in one sorted pass. Larger ones take one
     distributed aggregate per sweep.
     """
-    is_large = F.col("n") > task_rows
-    customers, large = stage_and_count(_customers_with_outliers(purchases, sigmas), is_large)
+    orders, is_large = purchases.select(*_ORDER), F.col("n") > task_rows
+    customers, any_large = stage_and_count(_customers_with_outliers(orders, sigmas), is_large)
     removed = fold_groups(
-        skew_join(purchases.select(*_ORDER), customers.where(~is_large), "customer_id", "left_semi"),
+        skew_join(orders, customers.where(~is_large), "customer_id", "left_semi"),
         "customer_id",
         ["amount"],
         partial(_clip_sorted, sigmas),
         "purchase_id BIGINT, customer_id BIGINT, amount DECIMAL(19,4), removed_in INT",
     )
-    if large:
-        removed = removed.unionByName(_clip_by_aggregates(purchases, customers.where(is_large), sigmas))
-    return removed
+    if not any_large:
+        return removed
+    return removed.unionByName(_clip_by_aggregates(orders, customers.where(is_large), sigmas))

@@ -100,8 +100,9 @@ def net_positions(entries: DataFrame) -> DataFrame:
 
     Closed buys and closed sells cover the same shares, so their net cash is the realized profit.
     """
+    qty, cost = F.sum("open_qty"), F.sum(F.col("open_qty") * F.col("price"))
     return entries.groupBy("instrument_id").agg(
-        or_zero(F.sum("open_qty")).alias("qty"),
-        F.try_divide(F.sum(F.col("open_qty") * F.col("price")), F.sum("open_qty")).alias("avg_cost"),
+        or_zero(qty).alias("qty"),
+        F.try_divide(cost, qty).alias("avg_cost"),
         F.sum("closed_cash").alias("realized"),
     )

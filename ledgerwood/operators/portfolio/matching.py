@@ -181,4 +181,5 @@ def realized_by_trade(trades: DataFrame, as_of: date) -> DataFrame:
         .agg(F.sum(F.abs("held_qty")).alias("closed_qty"), F.sum("profit").alias("realized"))
     )
     totals = running(closings, INSTRUMENT, LEDGER_ORDER, {"realized_total": total("realized")})
-    return totals.withColumns({name: to_four_places(name) for name in ("realized", "realized_total")})
+    profits = {name: to_four_places(name) for name in ("realized", "realized_total")}
+    return totals.withColumns(profits)

@@ -1,6 +1,7 @@
 """The forest of activities, and the facts about an activity's direct relatives and members.
 
-A child's ``mer_parent`` is its parent's ``mer_node``. A link's ``mer_id`` is an activity's ``m_id``.
+A child's ``mer_parent`` is its parent's ``mer_node``, whereas a link's ``mer_id`` is its
+activity's ``m_id``.
 """
 
 from dataclasses import dataclass

@@ -137,8 +137,10 @@ def _judge_in_order(fund: FundingRule, rows: Iterator[tuple]) -> Iterator[dict]:
                 yield {"request_id": call.request_id, **verdict._asdict()}
         else:
             paths = list(records)
-            for row in paths:
-                budgets[row.mer_node] = Budget(row.fixed, row.fin, row.children_sum, row.child_count)
+            budgets = {
+                row.mer_node: Budget(row.fixed, row.fin, row.children_sum, row.child_count)
+                for row in paths
+            }
             for row in paths:
                 budgets[row.mer_node].parent = budgets.get(row.mer_parent)
     for node, budget in budgets.items():
@@ -227,7 +229,8 @@ def update_within_ceilings(
     """
     calls = stage(_budget_calls(activities, requests))
     named = calls.selectExpr("mer_node", "true AS is_named").distinct()
-    nodes = _pool_nodes(activities.join(named, "mer_node", "left"), is_fixed() & F.isnull("is_named"))
+    never_changes = is_fixed() & F.isnull("is_named")
+    nodes = _pool_nodes(activities.join(named, "mer_node", "left"), never_changes)
     pools = climb(stage(nodes.select("node", "up", *_POOL_FOLDS)), _POOL_FOLDS)
     funded, verdicts = _apply_in_order(activities, calls, pools, fund_within_ceilings, wave_size)
     obstacle = F.col("obstacle")

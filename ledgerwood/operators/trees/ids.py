@@ -49,13 +49,14 @@ class FreeIds(NamedTuple):
         return cls(*id_counters(forest).select(*cls._fields).first())
 
     def reserve(self, requests: DataFrame) -> DataFrame:
-        """Number requests by ``turn`` and give each a struct ``free`` with the start of its own ids.
+        """Give each request a struct ``free`` with the start of a range of ids of its own.
 
         Requests can then draw ids independently. As with a sequence, unused ones leave gaps.
         """
-        offset = (F.col("turn") - 1) * _IDS_PER_REQUEST
+        offset = (F.col("_turn") - 1) * _IDS_PER_REQUEST
         free = F.struct(*((offset + first).alias(name) for name, first in self._asdict().items()))
-        return numbered(requests, [], ["request_id"], "turn").withColumn("free", free)
+        in_order = numbered(requests, [], ["request_id"], "_turn")
+        return in_order.withColumn("free", free).drop("_turn")
 
 
 def assign_surrogate_keys(activities: DataFrame, requests: DataFrame) -> DataFrame:

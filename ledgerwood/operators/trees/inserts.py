@@ -112,7 +112,7 @@ def _inherit(children: DataFrame) -> DataFrame:
         "sibling_sum": or_zero(parent.children_sum),
         "children_sum": F.lit(0),
         "added_fin": fin,
-        "members": F.when(F.col("firstborn"), parent.members),
+        "members": F.when(F.col("m_id") == F.col("eldest"), parent.members),
     }
     waiting = parent.isNull() & F.isnotnull("mer_parent")
     return children.withColumns({**legacy, "fin": fin, "waiting": waiting}).drop("parent")
@@ -125,7 +125,7 @@ def _settle(added: DataFrame, stored: DataFrame) -> DataFrame:
     always settled together, so stored parents with such a cap simply sit out the first pass.
     """
     eldest = added.groupBy("mer_parent").agg(F.min("m_id").alias("eldest"))
-    added = skew_join(added, eldest, "mer_parent", "left").selectExpr("*", "m_id = eldest firstborn")
+    added = skew_join(added, eldest, "mer_parent", "left")
     children = with_parent(added, stored.where("distance IS DISTINCT FROM 1"), *_LEGACY)
     children, settled = children.withColumn("uncles_fin", F.lit(0)), []
     while True:

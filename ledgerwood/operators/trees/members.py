@@ -92,7 +92,8 @@ def move_members(forest: Forest, requests: DataFrame) -> tuple[DataFrame, DataFr
     index = activity_index(forest.activities)
     calls = look_up(of_kind(requests, "move_members"), index, ACTIVITY_KEY, "status", "m_id")
     obstacle = unresolved(activity="status", destination="destination_status").alias("obstacle")
-    calls = stage(_with_destination(calls, index).select("request_id", "m_id", "other_id", obstacle))
+    calls = _with_destination(calls, index)
+    calls = stage(calls.select("request_id", "m_id", "other_id", obstacle))
     homes = _final_homes(_with_final_stop(calls.where("obstacle IS NULL")))
     return relink(forest.links, homes), outcomes(calls, F.col("obstacle"))
 
@@ -114,7 +115,9 @@ def _reseat(rows: Iterator[tuple]) -> Iterator[dict]:
     yield from seating.changes()
 
 
-def _apply_by_pool(links: DataFrame, calls: DataFrame, wave_size: int) -> tuple[DataFrame, DataFrame]:
+def _apply_by_pool(
+    links: DataFrame, calls: DataFrame, wave_size: int
+) -> tuple[DataFrame, DataFrame]:
     """Apply calls in order to the links of their ``pool``; pools cannot affect each other."""
     verdicts = []
     for wave in in_waves(calls, "pool", "request_id", wave_size):
@@ -144,7 +147,8 @@ def replace_members(
     obstacle = F.coalesce(unresolved(activity="status"), unresolved_users()).alias("obstacle")
     calls = stage(calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle))
     valid = calls.where("obstacle IS NULL").selectExpr("*", "m_id AS pool", "BIGINT(NULL) other_id")
-    links, verdicts = _apply_by_pool(forest.links.withColumn("pool", F.col("mer_id")), valid, wave_size)
+    pooled = forest.links.withColumn("pool", F.col("mer_id"))
+    links, verdicts = _apply_by_pool(pooled, valid, wave_size)
     return links, _report(calls, verdicts)
 
 

@@ -6,8 +6,8 @@ a retried delete would hit the sibling that took over the code. So a deleted sub
 at once, but lone children are folded and codes repaired at the end, as in ``delete_subtrees``. A
 name and code that several activities share stays ambiguous until then.
 
-Spark divides the log into pools that touch no common tree. A task gets one wave of a pool, with only
-the paths and seats that the wave names, so no tree has to fit in a task.
+Spark divides the log into pools that touch no common tree. A task gets one wave of a pool, with
+only the paths and seats that the wave names, so no tree has to fit in a task.
 """
 
 from pyspark.sql import DataFrame
@@ -78,18 +78,20 @@ def _named_keys(activities: DataFrame, calls: DataFrame, trees: Climb) -> DataFr
 def _into_pools(calls: DataFrame, keys: DataFrame) -> DataFrame:
     """Resolve both keys of each call, and give calls that can affect each other one ``pool``."""
     others = keys.toDF(*OTHER_KEY, "other_id", "other_ambiguous", "other_vertex")
-    calls = stage(skew_join(skew_join(calls, keys, ACTIVITY_KEY, "left"), others, OTHER_KEY, "left"))
+    calls = skew_join(calls, keys, ACTIVITY_KEY, "left")
+    calls = stage(skew_join(calls, others, OTHER_KEY, "left"))
     split_codes = F.array(*(child_code("mer_code", F.lit(position)) for position in (1, 2)))
     may_create = of_kind(calls, "add_member").select("vertex", "mer_name", F.explode(split_codes))
     created_and_named = skew_join(may_create.toDF("vertex", *OTHER_KEY), others, OTHER_KEY)
     ties = union_all([calls, created_and_named]).selectExpr("vertex AS a", "other_vertex AS b")
-    placed = calls.withColumn("vertex", F.coalesce("vertex", "other_vertex", F.xxhash64("request_id")))
+    any_vertex = F.coalesce("vertex", "other_vertex", F.xxhash64("request_id"))
+    placed = calls.withColumn("vertex", any_vertex)
     pooled = skew_join(placed, connected_components(ties), "vertex", "left")
     return pooled.withColumn("pool", F.coalesce("component", "vertex"))
 
 
 def _paths(activities: DataFrame, named: DataFrame, trees: Climb) -> DataFrame:
-    """The named activities and their ancestors, each with its ``pool`` and its children's totals."""
+    """The named activities and their ancestors, with their ``pool`` and children's totals."""
     targets = as_nodes(activities).join(named, "m_id")
     nodes = targets.select("node", "pool").union(trees.ancestors(targets.select("up", "pool")))
     on_paths = activities.join(nodes.distinct().toDF("mer_node", "pool"), "mer_node")
@@ -118,10 +120,10 @@ def _apply_next_wave(work: Forest, calls: DataFrame, wave_size: int) -> tuple[Fo
     results = stage(fold_groups(rows.drop("free"), "pool", order, turns.take_turns, schema))
 
     changed = results.where("m_id IS NOT NULL").select(*work.activities.columns)
-    new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id").dropna()
+    new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id")
     after = Forest(
         work.activities.join(changed, "m_id", "left_anti").unionByName(changed),
-        reseated(links, results).select(*work.links.columns).unionByName(new_links),
+        reseated(links, results).select(*work.links.columns).unionByName(new_links.dropna()),
     )
     return after, outcomes(results.where("request_id IS NOT NULL"), F.col("obstacle"))
 
@@ -141,7 +143,11 @@ def _pending(calls: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
 
 def replay_log(
-    forest: Forest, persons: DataFrame, requests: DataFrame, store: Store, wave_size: int = WAVE_SIZE
+    forest: Forest,
+    persons: DataFrame,
+    requests: DataFrame,
+    store: Store,
+    wave_size: int = WAVE_SIZE,
 ) -> Forest:
     """Apply every changing request in ``request_id`` order and return the published forest.
 

@@ -70,10 +70,11 @@ def unresolved(**statuses: str) -> Column:
 
 def unresolved_users() -> Column:
     """``unresolved`` for the logins that a request's kind makes use of."""
-    kind = F.col("kind")
-    one = unresolved(user="user_status")
-    both = unresolved(user="user_status", new_user="new_user_status")
-    return F.when(kind.isin("add_member", "remove_member"), one).when(kind == "replace_member", both)
+    names_one = F.col("kind").isin("add_member", "remove_member", "replace_member")
+    return F.coalesce(
+        F.when(names_one, unresolved(user="user_status")),
+        F.when(F.col("kind") == "replace_member", unresolved(new_user="new_user_status")),
+    )
 
 
 def outcomes(requests: DataFrame, obstacle: Column) -> DataFrame:

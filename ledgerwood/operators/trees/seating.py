@@ -57,7 +57,7 @@ class Seating:
         self._holds[destination] = _merged(leaving, self._holds.get(destination, [destination]))
 
     def changes(self) -> Iterator[dict]:
-        """Rows of ``SEAT_CHANGES``: the fate of each seat and new link, and each activity's move."""
+        """Rows of ``SEAT_CHANGES``: the fate of each seat and new link, then the moves."""
         yield from self._removed
         for m_id, users in self._seats.items():
             for usr_id, origins in users.items():

@@ -137,7 +137,8 @@ def split_leaves(
         lambda: Ceilings(forest.activities),
     )
     splits = with_sibling_sum(ceilings.attach(judged.where("outcome = 'split'")), forest.activities)
-    children = stage(_halves(splits).withColumn("fin", capped(F.col("fin"), own_cap()).cast(BUDGET)))
+    within_cap = capped(F.col("fin"), own_cap()).cast(BUDGET)
+    children = stage(_halves(splits).withColumn("fin", within_cap))
     grown = _link(_graft(forest, children), children.where("position = 2"))
     return grown, children, judged.where("outcome = 'deferred'").select("request_id")
 
@@ -157,4 +158,5 @@ def add_members(
     grown = _graft(Forest(funded, forest.links), children)
     grown = _link(_link(grown, linked), children.where("position = 2"))
     code = F.when(is_linked, F.col("mer_code")).when(is_split, child_code("mer_code", F.lit(2)))
-    return grown, judged.select("request_id", "m_id", "usr_id", "outcome", code.alias("joined_code"))
+    report = judged.select("request_id", "m_id", "usr_id", "outcome", code.alias("joined_code"))
+    return grown, report

@@ -92,8 +92,9 @@ class _Turns:
             return
         start, stop = (parent.row[name] for name in _YEARS)
         if start is not None and stop is not None:
-            outside = (name for name in _YEARS if row[name] is None or not start <= row[name] <= stop)
-            row |= {name: parent.row[name] for name in outside}
+            for name in _YEARS:
+                if row[name] is None or not start <= row[name] <= stop:
+                    row[name] = parent.row[name]
         if call.fin is not None and parent.cap() is not None:
             row["fin"] = min(call.fin, parent.cap())
         child = self._insert(row, parent)

@@ -17,7 +17,8 @@ LATEST_DOCUMENT_AND_TRANSACTION = """
 SELECT client_id, doc_id, doc_number, doc_serial, doc_date, txn_id, amount, txn_type, ts
 FROM id_docs d JOIN txns t USING (client_id)
 WHERE doc_type = 'P'
-  AND doc_date = (SELECT max(doc_date) FROM id_docs WHERE client_id = d.client_id AND doc_type = 'P')
+  AND doc_date = (SELECT max(doc_date) FROM id_docs
+                  WHERE client_id = d.client_id AND doc_type = 'P')
   AND ts = (SELECT max(ts) FROM txns WHERE client_id = t.client_id)
 """
 

@@ -1,6 +1,8 @@
 """What the library jobs return, in DuckDB's SQL over views named after the tables."""
 
-BOOKS_UNDER_PRICE = "SELECT DISTINCT title FROM books WHERE cost < 100000 ORDER BY title NULLS FIRST"
+BOOKS_UNDER_PRICE = """
+SELECT DISTINCT title FROM books WHERE cost < 100000 ORDER BY title NULLS FIRST
+"""
 
 LIVING_AUTHOR_GENRE_COUNTS = """
 SELECT full_name AS author_name, count(*) AS book_count

@@ -57,7 +57,9 @@ def bank_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     tables = ("persons", "id_docs", "txns")
     persons, docs, txns = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(
-        persons=persons.select("person_id"), id_docs=docs.select("doc_id"), txns=txns.select("txn_id")
+        persons=persons.select("person_id"),
+        id_docs=docs.select("doc_id"),
+        txns=txns.select("txn_id"),
     )
     with Store(spark, out_dir).commit() as load:
         persons = refuse(persons, "too_long", breaks_any(domains_of("persons", "surname")))
@@ -74,7 +76,9 @@ def bank_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _account(load, tables, exact_sum("amount", 1).alias("amount_total"))
 
 
-def activity_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def activity_store_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load activities, users and links, and store the next free ids in ``id_counters``."""
     tables = ("activities", "persons", "activity_members")
     activities, persons, links = read_tables(spark, data_dir, *tables, with_origin=True)

@@ -78,7 +78,8 @@ TREE_RENUMBER = f"""{TREE_TABLES}, ranked AS (
     SELECT mer_node, mer_code AS code FROM activities a
     WHERE NOT EXISTS (FROM activities WHERE mer_node = a.mer_parent)
     UNION ALL
-    SELECT r.mer_node, concat(code, '.', place) FROM codes c JOIN ranked r ON mer_parent = c.mer_node
+    SELECT r.mer_node, concat(code, '.', place)
+    FROM codes c JOIN ranked r ON mer_parent = c.mer_node
 )
 SELECT m_id, mer_code AS old_code, coalesce(code, mer_code) AS mer_code
 FROM activities LEFT JOIN codes USING (mer_node)

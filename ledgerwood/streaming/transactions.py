@@ -23,7 +23,9 @@ def latest_transaction_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "latest_transaction", ["client_id"])
 
 
-def track_latest_transactions(txns: DataFrame, documents: DataFrame, store: Store) -> DataStreamWriter:
+def track_latest_transactions(
+    txns: DataFrame, documents: DataFrame, store: Store
+) -> DataStreamWriter:
     """Upsert the latest transaction of each client in a batch. State is one row per client.
 
     ``documents`` has one row per client, as ``banking.latest_documents`` gives.

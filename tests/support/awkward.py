@@ -11,6 +11,7 @@ from tests.support.tables import Rows
 
 NAMES = ["Ann", "ann", "Ann ", "Zoé", "Zoé", "Юрий", "\U0001d400da", "Ａda", "", 'O"N\nB']
 BAD_PRICES = [None, 0.0, -1.0, float("nan"), float("inf")]
+BIRTHDAYS = [date(1980, 2, 29), date(1975, 12, 31), date(1990, 3, 1), None]
 PEOPLE, BOOKS = 30, 60
 
 
@@ -85,7 +86,7 @@ def client_tables(dice: Dice) -> dict[str, Rows]:
             "surname": dice.mostly(dice.maybe(dice.choice(NAMES)), "ы" * 50, "ы" * 51),
             "first_name": dice.maybe(dice.choice(NAMES)),
             "gender": dice.choice(["M", "F", "m", None]),
-            "birthday": dice.choice([date(1980, 2, 29), date(1975, 12, 31), date(1990, 3, 1), None]),
+            "birthday": dice.choice(BIRTHDAYS),
             "death_date": dice.maybe(date(2020, 5, 5), 0.8),
             "user_name": {7: "twin", 8: "twin", 9: None, 10: "u" * 41}.get(n, f"user{n}"),
             "firm_id": dice.maybe(dice.key(3), 0.4),

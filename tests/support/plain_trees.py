@@ -161,8 +161,8 @@ class PlainForest:
         elif None in (fin, leaf["fin"]) or fin >= leaf["fin"]:
             return False
         else:
-            code = leaf["mer_code"]
-            self.hand_over(leaf, self.insert(leaf, leaf, mer_code=f"{code}.1", fin=leaf["fin"] - fin))
+            code, rest = leaf["mer_code"], leaf["fin"] - fin
+            self.hand_over(leaf, self.insert(leaf, leaf, mer_code=f"{code}.1", fin=rest))
             leaf = self.insert(leaf, leaf, mer_code=f"{code}.2", fin=fin)
         self.link(leaf, user)
         return True

@@ -34,7 +34,7 @@ def test_a_join_with_an_aggregate_of_the_same_key_is_split(tuned_spark):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }
     )
-    facts = session.range(50_000).selectExpr("IF(id % 9 = 0, id, 1) AS key", "xxhash64(id) AS value")
+    facts = session.range(50_000).selectExpr("IF(id % 9 = 0, id, 1) key", "xxhash64(id) value")
     joined = skew_join(facts, facts.groupBy("key").count(), "key")
     regrouped = joined.groupBy("key").agg(F.max(F.col("value") / F.col("count")))
     regrouped.collect()

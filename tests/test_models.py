@@ -43,7 +43,8 @@ def loans() -> Rows:
     """A quarter of the subscribers keep books long. Some rows are incomplete or repeated."""
     random, rows = Random(6), []
     for n in range(3000):
-        subscriber, lent = random.randrange(200), date(2019, 1, 1) + timedelta(random.randrange(1090))
+        subscriber = random.randrange(200)
+        lent = date(2019, 1, 1) + timedelta(random.randrange(1090))
         days = random.expovariate(1 / (50 if subscriber % 4 == 0 else 14))
         rows.append(
             {
@@ -85,7 +86,8 @@ def test_limits_are_tight(run):
 
 
 def test_limits_catch_spikes_and_ignore_later_orders(spark, purchases, tmp_path):
-    result = rows_of(outliers.outlier_limits_model(spark, write_tables(tmp_path, purchases=purchases)))
+    data_dir = write_tables(tmp_path, purchases=purchases)
+    result = rows_of(outliers.outlier_limits_model(spark, data_dir))
     check_limits_are_sound(result, purchases)
     check_limits_are_tight(result, purchases)
     assert np.mean([row["flagged"] for row in result if row["purchase_id"] % 70 == 0]) > 0.9
@@ -125,18 +127,21 @@ def test_segments_list_the_figures_of_every_buyer(run):
         assert (row["order_count"], row["total"], row["idle_days"]) == expected
 
 
+def segment(spark, purchases: Rows) -> Rows:
+    return rows_of(segments.buyer_segments(frame(spark, "purchases", purchases), Period.year(2021)))
+
+
 def test_segments_do_not_depend_on_partitioning(spark, tuned_spark, purchases):
-    first = rows_of(segments.buyer_segments(frame(spark, "purchases", purchases), Period.year(2021)))
+    first = segment(spark, purchases)
     check_segments(first)
-    other = tuned_spark({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"})
-    again = segments.buyer_segments(frame(other, "purchases", purchases[::-1]), Period.year(2021))
-    assert_same_rows(again, first)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    assert_same_rows(segment(tuned_spark(settings), purchases[::-1]), first)
 
 
 def test_identical_buyers_share_one_segment(spark):
     order = {"amount": Decimal("0.1"), "ord_time": datetime(2021, 5, 5)}
-    alike = frame(spark, "purchases", [order | {"customer_id": n} for n in range(7)])
-    assert {row.segment for row in segments.buyer_segments(alike, Period.year(2021)).collect()} == {0}
+    alike = [order | {"customer_id": n} for n in range(7)]
+    assert {row["segment"] for row in segment(spark, alike)} == {0}
 
 
 def area_under_roc(result: Rows) -> float:
@@ -154,7 +159,8 @@ def test_every_loan_of_the_period_is_labelled_and_scored(run):
         if None not in key and date(2021, 1, 1) <= row["loan_date"] <= date(2021, 11, 30):
             in_time = row["return_date"] and (row["return_date"] - row["loan_date"]).days <= 30
             labels[key] = labels.get(key, True) and not in_time
-    assert sorted(tuple(r.values())[:4] for r in run.rows) == sorted((*k, v) for k, v in labels.items())
+    expected = sorted((*key, kept_long) for key, kept_long in labels.items())
+    assert sorted(tuple(row.values())[:4] for row in run.rows) == expected
     assert all(0 <= row["score"] <= 1 for row in run.rows)
 
 
@@ -166,6 +172,7 @@ def test_scores_rank_long_loans_first(run):
 def test_scores_ignore_returns_after_training(spark, loans, tmp_path):
     result = rows_of(lending.loan_return_model(spark, write_tables(tmp_path, loans=loans)))
     assert area_under_roc(result) >= 0.65
-    hidden = [r | {"return_date": None} if r["loan_date"] >= date(2020, 12, 1) else r for r in loans]
+    training_ends = date(2020, 12, 1)
+    hidden = [r | {"return_date": None} if r["loan_date"] >= training_ends else r for r in loans]
     again = lending.loan_return_model(spark, write_tables(tmp_path / "2", loans=hidden))
     assert_same_rows(again, [row | {"kept_long": True} for row in result])

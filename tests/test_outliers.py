@@ -18,8 +18,8 @@ LARGEST = Decimal("999999999999999.9999")
 
 
 def orders(spark, amounts):
-    rows = ({"purchase_id": n, "customer_id": 1, "amount": Decimal(a)} for n, a in enumerate(amounts))
-    return frame(spark, "purchases", rows)
+    rows = ({"purchase_id": n, "amount": Decimal(amount)} for n, amount in enumerate(amounts))
+    return frame(spark, "purchases", (row | {"customer_id": 1} for row in rows))
 
 
 def clip_exactly(purchases: Rows) -> Rows:

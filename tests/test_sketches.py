@@ -23,9 +23,9 @@ def check_register(result: Rows, books: Rows, loans: Rows):
     for row in result:
         group = groups[row["genre"], row["loan_month"]]
         assert row["loan_count"] == len(group)
-        for estimate, column in (("approx_books", "book_id"), ("approx_subscribers", "subscriber_id")):
-            exact = len({loan[column] for loan in group} - {None})
-            assert abs(row[estimate] - exact) <= max(2, 0.05 * exact)
+        for counted in ("book", "subscriber"):
+            exact = len({loan[f"{counted}_id"] for loan in group} - {None})
+            assert abs(row[f"approx_{counted}s"] - exact) <= max(2, 0.05 * exact)
 
 
 def check_quantiles(result: Rows, txns: Rows):

@@ -86,8 +86,9 @@ def test_a_wrong_header_fails_the_read(spark, tmp_path, header):
 def test_tables_of_a_commit_appear_together_or_not_at_all(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.publish(left=spark.range(1), right=spark.range(1))
+    failing = spark.range(2).where("assert_true(id < 1) IS NULL")
     with pytest.raises(SPARK_ERRORS):
-        store.publish(left=spark.range(2), right=spark.range(2).where("assert_true(id < 1) IS NULL"))
+        store.publish(left=spark.range(2), right=failing)
     assert (store.read("left").count(), store.read("right").count()) == (1, 1)
     store.publish(left=spark.range(3), right=spark.range(3))
     assert (store.read("left").count(), store.read("right").count()) == (3, 3)
@@ -141,7 +142,8 @@ def assert_sorted_without_overlap(folder: Path):
 
 
 @pytest.mark.parametrize(
-    ("job", "folder"), [(banking.sink_clustered, "txns"), (loads.bank_ledger_load, "txns/zone=clean")]
+    ("job", "folder"),
+    [(banking.sink_clustered, "txns"), (loads.bank_ledger_load, "txns/zone=clean")],
 )
 def test_transactions_are_stored_in_order(tuned_spark, datasets, tmp_path, job, folder):
     session = tuned_spark({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -155,8 +157,8 @@ def test_transactions_are_stored_in_order(tuned_spark, datasets, tmp_path, job,
 def test_a_load_keeps_the_best_quote_and_traces_each_refused_row(run):
     load, spark = run.store.latest(), run.store.spark
     shares = clean_rows(load, "instruments")
-    best = daily_quotes(read_table(spark, run.data_dir, "quotes"))
-    assert_same_rows(clean_rows(load, "quotes"), rows_of(best.join(shares, "instrument_id", "semi")))
+    best = daily_quotes(read_table(spark, run.data_dir, "quotes")).join(shares, "instrument_id")
+    assert_same_rows(clean_rows(load, "quotes"), rows_of(best.drop("code", "name")))
 
     trades = read_rows(run.data_dir, "trades")
     refused = rows_of(quarantined_rows(load, "trades"))

@@ -65,7 +65,10 @@ def test_budget_update(run):
     plain = PlainForest(run.data_dir)
     before = {node["m_id"]: node["fin"] for node in plain.nodes}
     assert_outcomes(run.store.read("outcomes"), apply_in_order(plain, "set_budget"))
-    after = [{"m_id": n["m_id"], "old_fin": before[n["m_id"]], "fin": n["fin"]} for n in plain.nodes]
+    after = [
+        {"m_id": node["m_id"], "old_fin": before[node["m_id"]], "fin": node["fin"]}
+        for node in plain.nodes
+    ]
     assert_same_rows(run.rows, after)
     assert_same_rows(run.store.read("activities"), plain.nodes)
 
