@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,12 +10,13 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run the steps in threads that keep the caller's job group, and return their results.
+    """Run the steps in threads that keep the caller's job group and context; return the results.
 
     All steps have ended by the time a failure is raised.
     """
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

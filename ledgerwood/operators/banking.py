@@ -46,7 +46,7 @@ def latest_document_and_transaction(
 
 
 def latest_transactions(txns: DataFrame) -> DataFrame:
-    """One transaction per client: the latest, then the highest id. Also works on a stream."""
+    """One transaction per client: the latest, then the highest id."""
     columns = ["ts", "txn_id", "txn_type", "amount"]
     return _greatest_row(_client_transactions(txns), ["client_id"], *columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import or_zero
-from ledgerwood.operators.joins import union_all
+from ledgerwood.operators.joins import skew_join, union_all
 
 
 @dataclass(frozen=True)
@@ -124,3 +124,42 @@ def cardinality(rows: DataFrame, relation: str, left: str, right: str, declared:
         F.concat_ws("-", *(F.when(each, "M").otherwise("1") for each in many)).alias("observed"),
         (left_holds & right_holds).alias("holds"),
     )
+
+
+def dependency_breaches(rows: DataFrame, table: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """For each column that ``key`` should determine, the keys whose rows disagree on it.
+
+    Such a column is repeated instead of living in a table of its own, so its copies can drift.
+    ``conflicting`` keys have two different values; ``incomplete`` ones have a value and a null.
+    """
+    symptoms = [
+        F.struct(
+            F.lit(f"{table}.{name}").alias("column_name"),
+            (F.min(name) < F.max(name)).alias("conflicting"),
+            F.count(name).between(1, F.count("*") - 1).alias("incomplete"),
+        )
+        for name in columns
+    ]
+    per_key = rows.dropna(subset=key).groupBy(key).agg(F.array(*symptoms).alias("symptoms"))
+    return (
+        per_key.select(F.inline("symptoms"))
+        .groupBy("column_name", F.lit(key).alias("determined_by"))
+        .agg(
+            F.count("*").alias("key_count"),
+            *(F.count_if(symptom).alias(symptom) for symptom in ("conflicting", "incomplete")),
+        )
+    )
+
+
+def double_entries(rows: DataFrame, table: str, key: str) -> DataFrame:
+    """Each row that equals an earlier one in everything but ``key``, with the first such id."""
+    content = [name for name in rows.columns if name != key]
+    repeated = rows.groupBy(*content).agg(F.min(key).alias("first_id"), F.count("*").alias("rows"))
+    # Unlike plain columns, structs are equal even where both hold a null.
+    whole = F.struct(*content).alias("content")
+    originals = repeated.where("rows > 1").select(whole, "first_id")
+    return (
+        skew_join(rows.select(F.col(key).alias("row_id"), whole), originals, "content")
+        .where("row_id > first_id")
+        .select(F.lit(table).alias("table_name"), "row_id", "first_id")
+    )

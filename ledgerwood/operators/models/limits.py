@@ -6,13 +6,14 @@ history is blended with the typical customer's spread, and an unseen customer ge
 holds nearly all orders.
 """
 
-from math import pi
+from itertools import compress
+from math import pi, sinh
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import or_zero
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.sources.scratch import stage
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -20,6 +21,9 @@ _IQR_IN_SIGMAS = 1.349
 # The typical spread weighs as much as this many orders of the customer's own.
 _PRIOR_ORDERS = 8
 _RESOLUTION = 0.01
+# A customer's own range says little unless it is well under half of what 90% of all orders span.
+_USEFUL_WIDTH = 0.45
+_SIGMAS = (3.0, 2.75, 2.5, 2.25)
 
 
 def _on_grid(value: Column) -> Column:
@@ -27,11 +31,11 @@ def _on_grid(value: Column) -> Column:
     return F.rint(value / _RESOLUTION) * _RESOLUTION
 
 
-def _limits(low: Column, high: Column) -> list[Column]:
-    return [
-        F.sinh(low - _RESOLUTION).alias("low_limit"),
-        F.sinh(high + _RESOLUTION).alias("high_limit"),
-    ]
+def _as_amounts(low: Column, high: Column) -> Column:
+    """The range between two levels, one grid step wider, as ``low_limit`` and ``high_limit``."""
+    return F.struct(
+        F.sinh(low - _RESOLUTION).alias("low_limit"), F.sinh(high + _RESOLUTION).alias("high_limit")
+    )
 
 
 def _level() -> Column:
@@ -48,19 +52,37 @@ def _profiles(purchases: DataFrame) -> DataFrame:
     )
 
 
-def fit_limits(purchases: DataFrame, sigmas: float = 3) -> DataFrame:
-    """``low_limit`` and ``high_limit`` per ``customer_id``; the null id stands for newcomers."""
-    profiles = stage(_profiles(purchases))
-    orders, centre, spread = F.col("orders"), F.col("centre"), F.col("spread")
+def _blended_spread(profiles: DataFrame) -> Column:
+    orders, spread = F.col("orders"), F.col("spread")
     evidence = orders - 1
-    say = F.least(evidence, F.lit(_PRIOR_ORDERS))
-    typical = profiles.agg(or_zero(F.percentile(_on_grid(spread), 0.5, say))).first()[0]
+    weight = F.least(evidence, F.lit(_PRIOR_ORDERS))
+    typical = profiles.agg(or_zero(F.percentile(_on_grid(spread), 0.5, weight))).first()[0]
     variance = (evidence * spread**2 + _PRIOR_ORDERS * typical**2) / (evidence + _PRIOR_ORDERS)
     # The second factor allows for the error of a median taken from few orders.
-    reach = sigmas * F.sqrt(variance * (1 + pi / 2 / orders))
-    known = profiles.select("customer_id", *_limits(centre - reach, centre + reach))
-    low, high = (or_zero(F.percentile(_level(), share)) for share in (0.01, 0.99))
-    return known.unionByName(purchases.agg(*_limits(low, high)), allowMissingColumns=True)
+    return F.sqrt(variance * (1 + pi / 2 / orders))
+
+
+def _widest_useful_range(profiles: DataFrame, max_width: float) -> Column:
+    """The most lenient range that is within ``max_width`` for at least half of all orders."""
+    centre, spread = F.col("centre"), _blended_spread(profiles)
+    ranges = [_as_amounts(centre - spread * z, centre + spread * z) for z in _SIGMAS]
+    fitting = (F.when(r.high_limit - r.low_limit <= max_width, F.col("orders")) for r in ranges)
+    useful = profiles.agg(*(F.sum(orders) * 2 >= F.sum("orders") for orders in fitting)).first()
+    return next(compress(ranges, useful), ranges[-1])
+
+
+def fit_limits(purchases: DataFrame) -> DataFrame:
+    """``low_limit`` and ``high_limit`` per ``customer_id``; the null id stands for newcomers."""
+    spark, profiles = purchases.sparkSession, stage(_profiles(purchases))
+    levels = purchases.agg(F.percentile(_level(), [0.01, 0.05, 0.95, 0.99])).first()[0]
+    lowest, low, high, highest = levels or [0.0] * 4
+    own = _widest_useful_range(profiles, _USEFUL_WIDTH * (sinh(high) - sinh(low)))
+    common = _as_amounts(F.lit(lowest), F.lit(highest))
+    ranges = [
+        profiles.select("customer_id", own.alias("range")),
+        spark.range(1, numPartitions=1).select(common.alias("range")),
+    ]
+    return union_all(ranges).select("customer_id", "range.*")
 
 
 def flag_orders(purchases: DataFrame, model: DataFrame) -> DataFrame:

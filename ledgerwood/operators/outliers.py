@@ -138,7 +138,7 @@ def _still_in_play(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(orders, customers, "customer_id").where("amount BETWEEN least AND greatest")
 
 
-def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 250_000) -> DataFrame:
+def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 50_000) -> DataFrame:
     """Repeat the rule on what is left until nothing falls out; ``removed_in`` counts the sweeps.
 
     Customers with up to ``task_rows`` orders are finished in one sorted pass. Larger ones take one

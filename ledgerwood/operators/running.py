@@ -8,14 +8,14 @@ cuts fall; the result is the same for any cuts.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerwood.session import SHUFFLE_PARTITIONS
+
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
@@ -70,7 +70,7 @@ def slice_column(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     It rises with ``order`` within a hot key and is null for all other keys. It can be applied to
     any frame that has the same key and order columns.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     key = F.xxhash64(*keys) if keys else F.lit(0)
     point = F.struct(key.alias("_key"), *order)
     points = rows.select(point.alias("point"), F.xxhash64(*keys, *order).alias("draw"))
@@ -113,9 +113,8 @@ def accumulate(
     in_slice = in_slice.rowsBetween(start, 0 if inclusive else -1)
     earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(start, -1)
 
-    contributes = reduce(or_, (F.isnotnull(each.value) for each in measures.values()))
     carried = (
-        sliced.where(F.isnotnull(SLICE) & contributes)
+        sliced.where(F.isnotnull(SLICE))
         .groupBy(*keys, SLICE)
         .agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
         .select(

@@ -1,6 +1,6 @@
 """Removing, replacing and moving the members of activities."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,14 @@ from ledgerwood.operators.trees.requests import (
     user_index,
 )
 from ledgerwood.operators.trees.reshaping import remove_subtrees
-from ledgerwood.operators.trees.seating import SEAT, SEAT_CHANGES, Seating, named_seats, reseated
+from ledgerwood.operators.trees.seating import (
+    SEAT,
+    SEAT_CHANGES,
+    Seating,
+    named_seats,
+    reseated,
+    with_new_users,
+)
 from ledgerwood.sources.scratch import stage
 
 _RESULTS = f"pool BIGINT, request_id BIGINT, obstacle STRING, {SEAT_CHANGES}"
@@ -116,7 +123,10 @@ def _reseat(rows: Iterator[tuple]) -> Iterator[dict]:
 
 
 def _apply_by_pool(
-    links: DataFrame, calls: DataFrame, wave_size: int
+    links: DataFrame,
+    calls: DataFrame,
+    carry_over: Callable[[DataFrame, DataFrame], DataFrame],
+    wave_size: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply calls in order to the links of their ``pool``; pools cannot affect each other."""
     verdicts = []
@@ -125,7 +135,7 @@ def _apply_by_pool(
             links = stage(links)
         rows = union_all([wave.drop("obstacle"), named_seats(links, wave)])
         results = stage(fold_groups(rows, "pool", ["request_id"], _reseat, _RESULTS))
-        links = reseated(links, results)
+        links = carry_over(links, results)
         verdicts.append(results.where("request_id IS NOT NULL").select("request_id", "obstacle"))
     return links.drop("pool"), union_all(verdicts)
 
@@ -148,7 +158,7 @@ def replace_members(
     calls = stage(calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle))
     valid = calls.where("obstacle IS NULL").selectExpr("*", "m_id AS pool", "BIGINT(NULL) other_id")
     pooled = forest.links.withColumn("pool", F.col("mer_id"))
-    links, verdicts = _apply_by_pool(pooled, valid, wave_size)
+    links, verdicts = _apply_by_pool(pooled, valid, with_new_users, wave_size)
     return links, _report(calls, verdicts)
 
 
@@ -192,5 +202,5 @@ def change_members(
     valid = stage(_with_final_stop(calls.where("obstacle IS NULL")))
     pooled = skew_join(links, _final_homes(valid), "mer_id", "left")
     pooled = pooled.select(*links.columns, F.coalesce("new_mer_id", "mer_id").alias("pool"))
-    changed, verdicts = _apply_by_pool(pooled, valid, wave_size)
+    changed, verdicts = _apply_by_pool(pooled, valid, reseated, wave_size)
     return changed, _report(calls, verdicts)

@@ -33,7 +33,7 @@ from ledgerwood.operators.trees.requests import (
 from ledgerwood.operators.trees.reshaping import remove_subtrees
 from ledgerwood.operators.trees.seating import SEAT_CHANGES, named_in, named_seats, reseated
 from ledgerwood.operators.trees.structure import as_nodes, climb_activities
-from ledgerwood.sources.scratch import stage, stage_and_count
+from ledgerwood.sources.scratch import stage, stage_and_count, staging_scope
 from ledgerwood.sources.store import Store
 
 CHANGING_KINDS = (
@@ -156,8 +156,8 @@ def replay_log(
     """
     calls, pending = _pending(_prepare(requests, persons, FreeIds.after(forest)), store)
     while pending:
-        work, report = _apply_next_wave(_work_in_progress(forest, store), calls, wave_size)
-        with store.commit(_WAVE) as draft:
+        with staging_scope(), store.commit(_WAVE) as draft:
+            work, report = _apply_next_wave(_work_in_progress(forest, store), calls, wave_size)
             draft.write_all(work_activities=work.activities, work_links=work.links, outcomes=report)
         calls, pending = _pending(calls, store)
 

@@ -91,13 +91,15 @@ def named_seats(links: DataFrame, wave: DataFrame) -> DataFrame:
     )
 
 
-def reseated(links: DataFrame, changes: DataFrame) -> DataFrame:
-    """The links, each with its ``pool``, after the ``Seating.changes`` of those pools."""
+def with_new_users(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The links, each with its ``pool``, after the removals and replacements in ``changes``."""
     users = changes.selectExpr("pool", *SEAT, "new_usr_id", "new_usr_id IS NULL AS removed")
-    homes = changes.where("usr_id IS NULL").select("pool", "mer_id", "new_mer_id")
     kept = skew_join(links, users, ["pool", *SEAT], "left").where("removed IS NOT TRUE")
-    return (
-        skew_join(kept, homes, ["pool", "mer_id"], "left")
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in SEAT})
-        .select(*links.columns)
-    )
+    return kept.withColumn("usr_id", F.coalesce("new_usr_id", "usr_id")).select(*links.columns)
+
+
+def reseated(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The links, each with its ``pool``, after all ``Seating.changes``, moves included."""
+    homes = changes.where("usr_id IS NULL").select("pool", "mer_id", "new_mer_id")
+    moved = skew_join(with_new_users(links, changes), homes, ["pool", "mer_id"], "left")
+    return moved.withColumn("mer_id", F.coalesce("new_mer_id", "mer_id")).select(*links.columns)

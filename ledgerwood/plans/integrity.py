@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.operators import checks
 from ledgerwood.operators.joins import union_all
-from ledgerwood.plans.rules import FOREIGN_KEYS, KEYS, RELATIONS, domains_of
+from ledgerwood.plans.rules import (
+    DEPENDENCIES,
+    ENTRY_IDS,
+    FOREIGN_KEYS,
+    KEYS,
+    RELATIONS,
+    domains_of,
+)
 from ledgerwood.sources.tables import read_tables
 
 MONITORED_COLUMNS = {
@@ -58,3 +65,19 @@ def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         checks.cardinality(tables[table], relation, left, right, declared)
         for relation, (table, left, right, declared) in RELATIONS.items()
     )
+
+
+def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sections and firms whose repeated name, limit or address differs between rows."""
+    return union_all(
+        checks.dependency_breaches(rows, table, *DEPENDENCIES[table])
+        for table, rows in _by_name(spark, data_dir, DEPENDENCIES).items()
+    )
+
+
+def check_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows entered again under a new id, which no key catches and reports count twice."""
+    return union_all(
+        checks.double_entries(rows, table, ENTRY_IDS[table])
+        for table, rows in _by_name(spark, data_dir, ENTRY_IDS).items()
+    )

@@ -89,3 +89,38 @@ SELECT relation, declared,
        observed LIKE replace(declared, 'M', '_') AS holds
 FROM relations LEFT JOIN partners USING (relation) GROUP BY relation, declared
 """
+
+CHECK_DEPENDENCIES = """
+WITH facts (column_name, determined_by, id, fact) AS (
+    SELECT 'books.section_name', 'section_id', section_id, section_name FROM books
+    UNION SELECT 'books.max_count', 'section_id', section_id, max_count::VARCHAR FROM books
+    UNION SELECT 'persons.firm_name', 'firm_id', firm_id, firm_name FROM persons
+    UNION SELECT 'persons.firm_address', 'firm_id', firm_id, firm_address FROM persons
+), versions AS (
+    SELECT column_name, determined_by, id, count(fact) AS known, bool_or(fact IS NULL) AS has_null
+    FROM facts WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT column_name, determined_by, count(*) AS key_count,
+       count(*) FILTER (known > 1) AS conflicting,
+       count(*) FILTER (known > 0 AND has_null) AS incomplete
+FROM versions GROUP BY ALL
+"""
+
+CHECK_DOUBLE_ENTRIES = """
+WITH entries (table_name, row_id, first_id) AS (
+    SELECT 'id_docs', doc_id,
+           min(doc_id) OVER (PARTITION BY client_id, doc_date, doc_type, doc_number, doc_serial)
+    FROM id_docs
+    UNION ALL
+    SELECT 'txns', txn_id, min(txn_id) OVER (PARTITION BY client_id, ts, txn_type, amount, currency)
+    FROM txns
+    UNION ALL
+    SELECT 'purchases', purchase_id,
+           min(purchase_id) OVER (PARTITION BY customer_id, amount, ord_time)
+    FROM purchases
+    UNION ALL
+    SELECT 'activity_members', mtu_id, min(mtu_id) OVER (PARTITION BY mer_id, usr_id)
+    FROM activity_members
+)
+FROM entries WHERE row_id <> first_id
+"""

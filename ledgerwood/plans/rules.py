@@ -70,6 +70,20 @@ RELATIONS = {
     "subscriber_book": ("loans", "subscriber_id", "book_id", "M-M"),
 }
 
+# Tables that repeat facts about another entity: that entity's key, and the repeated columns.
+DEPENDENCIES = {
+    "books": ("section_id", ["section_name", "max_count"]),
+    "persons": ("firm_id", ["firm_name", "firm_address"]),
+}
+
+# Tables in which a row that is entered again gets a new id, with that id's column.
+ENTRY_IDS = {
+    "id_docs": "doc_id",
+    "txns": "txn_id",
+    "purchases": "purchase_id",
+    "activity_members": "mtu_id",
+}
+
 
 def domains_of(table: str, *columns: str) -> dict[str, Domain]:
     """The domains of the named columns, or of all that the table declares."""

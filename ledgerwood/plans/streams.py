@@ -23,7 +23,8 @@ from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
 from ledgerwood.streaming import members, purchases, trades, transactions
-from ledgerwood.streaming.commits import drain
+from ledgerwood.streaming.commits import start
+from ledgerwood.streaming.transactions import DAILY_STATE_PARTITIONS
 
 BACKFILL_DELIVERIES = 3
 ARRIVAL_ORDER = {
@@ -41,6 +42,7 @@ def _consume(
     out_dir: str | None,
     table: str,
     job: Callable[..., DataStreamWriter],
+    state_partitions: int | None = None,
 ) -> Store:
     store = Store(spark, out_dir)
     if inbox:
@@ -49,7 +51,8 @@ def _consume(
         rows, order = read_table(spark, data_dir, table), F.expr(ARRIVAL_ORDER[table])
         arrivals = backfill(rows, order, f"{store.root}/backfill", BACKFILL_DELIVERIES)
     for folder in arrivals:
-        drain(job(read_feed(spark, folder, table), store=store))
+        writer = job(read_feed(spark, folder, table), store=store).trigger(availableNow=True)
+        start(spark, writer, state_partitions).awaitTermination()
     return store
 
 
@@ -75,7 +78,8 @@ def stream_daily_commission(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Keep daily commission totals current, late transactions included."""
-    store = _consume(spark, data_dir, inbox, out_dir, "txns", transactions.track_daily_commission)
+    job = transactions.track_daily_commission
+    store = _consume(spark, data_dir, inbox, out_dir, "txns", job, DAILY_STATE_PARTITIONS)
     return transactions.daily_commission_table(store).read()
 
 
@@ -98,7 +102,8 @@ def stream_busy_day_intervals(
 ) -> DataFrame:
     """Keep the runs of busy days current while late transactions extend and join them."""
     job = partial(transactions.track_busy_runs, min_count=min_count)
-    return _consume(spark, data_dir, inbox, out_dir, "txns", job).read("busy_runs")
+    store = _consume(spark, data_dir, inbox, out_dir, "txns", job, DAILY_STATE_PARTITIONS)
+    return store.read("busy_runs")
 
 
 def stream_outlier_alerts(

@@ -1,6 +1,8 @@
 """The few file operations that Spark's writers lack, on any file system that Hadoop supports."""
 
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +48,18 @@ class Files:
             stream.close()
         self.move(partial, path)
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that did not exist, and remove it when the application ends."""
+    def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Create a folder under a new name, which is removed when the application ends.
+
+        Returns its path, and a function that removes it sooner.
+        """
+        path = f"{parent.rstrip('/')}/ledgerwood-{uuid4().hex}"
         folder = self._path(path)
-        if self._system.exists(folder):
-            raise FileExistsError(path)
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._system.delete(folder, True)
+            self._system.cancelDeleteOnExit(folder)
+
+        return path, remove

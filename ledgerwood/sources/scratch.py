@@ -5,12 +5,16 @@ true sizes, column pruning and filter pushdown when it is read back.
 """
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwood.sources.files import Files
+from ledgerwood.sources.files import Files, literal
+
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -24,20 +28,36 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    root = _checkpoint_root(spark)
+    return Files(spark, root).make_temporary_folder(root)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the Spark application ends."""
-    root = _checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/ledgerwood-{uuid4().hex}"
-    Files(spark, root).make_temporary_folder(path)
+    path, _ = _new_folder(spark)
     return path
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged in the block when it ends. Its results must be written by then."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan of a scratch table."""
+    """Compute ``rows`` once and return them as a scan of a scratch table.
+
+    The table lasts to the end of the enclosing ``staging_scope``, or else of the application.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path, remove = _new_folder(spark)
+    if removals := _scope.get():
+        removals.callback(remove)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerwood.session import SHUFFLE_PARTITIONS
+from ledgerwood.sources.scratch import staging_scope
 from ledgerwood.sources.store import Draft, Store
 
 
@@ -23,13 +25,26 @@ def commit_each_batch(
             # Spark saves the state of a stateful query only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as draft:
+        with staging_scope(), store.commit(label) as draft:
             apply(draft, batch)
 
     checkpoint = f"{store.root}/_checkpoint"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def start(
+    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query, optionally with fewer state stores than the session has shuffle partitions.
+
+    Every store writes files in every batch, even if it is empty. A query copies the session's
+    settings when it starts, which is the only moment at which their number can be chosen.
+    """
+    if state_partitions is None:
+        return writer.start()
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(state_partitions, int(usual)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -1,6 +1,7 @@
-"""The transaction feed: streaming aggregates whose changed rows are merged into stored tables."""
+"""The transaction feed: aggregates whose changed rows are merged into stored tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwood.operators import banking
@@ -8,6 +9,9 @@ from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.store import Draft, Store
 from ledgerwood.streaming.commits import commit_each_batch
 
+# Enough for the aggregates below that keep one row of state per day; see ``commits.start``.
+DAILY_STATE_PARTITIONS = 2
+
 
 def daily_commission_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "daily_commission", ["txn_date"])
@@ -26,18 +30,23 @@ def latest_transaction_table(store: Store) -> KeyedTable:
 def track_latest_transactions(
     txns: DataFrame, documents: DataFrame, store: Store
 ) -> DataStreamWriter:
-    """Upsert the latest transaction of each client in a batch. State is one row per client.
+    """Upsert the clients for whom a batch brings a later transaction than the stored one.
 
-    ``documents`` has one row per client, as ``banking.latest_documents`` gives.
+    The table is its own state, so no executor has to keep every client in memory. ``documents`` has
+    one row per client, as ``banking.latest_documents`` gives.
     """
-
-    def upsert(draft: Draft, changed: DataFrame) -> None:
-        rows = changed.join(documents, "client_id", "left").select(
-            "client_id", "txn_id", "ts", "txn_type", "amount", "doc_id", "doc_number"
-        )
-        latest_transaction_table(store).upsert(draft, rows)
-
-    return commit_each_batch(banking.latest_transactions(txns), store, upsert).outputMode("update")
+    table, recency = latest_transaction_table(store), F.struct("ts", "txn_id")
+
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        latest = banking.latest_transactions(batch)
+        if draft.number:
+            stored = table.read().select("client_id", recency.alias("stored"))
+            is_news = F.isnull("stored") | (recency > F.col("stored"))
+            latest = latest.join(stored, "client_id", "left").where(is_news)
+        columns = ["client_id", "txn_id", "ts", "txn_type", "amount", "doc_id", "doc_number"]
+        table.upsert(draft, latest.join(documents, "client_id", "left").select(*columns))
+
+    return commit_each_batch(txns, store, upsert)
 
 
 def track_busy_runs(txns: DataFrame, store: Store, min_count: int = 60) -> DataStreamWriter:

@@ -68,7 +68,8 @@ def started_runs(request, spark, datasets, tmp_path_factory):
 
     def execute(job: Callable, data_dir: str, out_dir: str) -> Run:
         options = {"out_dir": out_dir} if "out_dir" in signature(job).parameters else {}
-        return Run(data_dir, rows_of(job(spark, data_dir, **options)), Store(spark, out_dir))
+        rows = rows_of(job(spark.newSession(), data_dir, **options))
+        return Run(data_dir, rows, Store(spark, out_dir))
 
     calls = (getattr(item, "callspec", None) for item in request.session.items)
     wanted = dict.fromkeys(call.params["run"] for call in calls if call and "run" in call.params)

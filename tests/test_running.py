@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.running import highest, lowest, numbered, running, slice_column, total
+from ledgerwood.operators.timeline import join_asof
 from tests.support.tables import assert_same_rows, rows_of
 
 ROWS = 9000
@@ -36,6 +37,16 @@ def test_running_equals_a_plain_window(skewed, backward, inclusive):
     assert_same_rows(actual, rows_of(expected))
 
 
+def test_a_version_is_carried_through_slices_that_have_none(spark, skewed):
+    versions = spark.sql("SELECT 'hot' AS key, DATE'2019-01-01' AS since, 'only' AS label")
+    joined = join_asof(
+        skewed, versions, key="key", probe_id="id", probe_time=F.col("day"), version_time="since"
+    )
+    rows = joined.collect()
+    assert len(rows) == ROWS
+    assert all((row.label == "only") == (row.key == "hot" and bool(row.day)) for row in rows)
+
+
 def test_hot_keys_are_cut_and_the_others_stay_whole(skewed):
     sliced = skewed.groupBy("key", slice_column(skewed, ["key"], ["day", "id"]).alias("slice"))
     groups = sliced.count().collect()

@@ -4,12 +4,14 @@ from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise, product
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from ledgerwood.concurrency import concurrently
 from ledgerwood.operators.checks import BrokenKey
 from ledgerwood.operators.portfolio.quotes import daily_quotes
 from ledgerwood.operators.screening import clean_rows, quarantined_rows
@@ -17,7 +19,7 @@ from ledgerwood.plans import banking, loads
 from ledgerwood.sources.delimited import read_extract, write_extract
 from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.schemas import SCHEMAS
-from ledgerwood.sources.scratch import stage
+from ledgerwood.sources.scratch import stage, staging_scope
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import SchemaMismatch, read_table
 from tests.support.runs import runs_of
@@ -130,6 +132,16 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_what_was_staged_in_it(spark):
+    outside = stage(spark.range(5))
+    with staging_scope():
+        inside = concurrently(spark, lambda: stage(outside), lambda: stage(outside))
+        published = Store(spark).publish(rows=inside[0])
+    staged_files = [Path(urlparse(file).path) for rows in inside for file in rows.inputFiles()]
+    assert staged_files and not any(file.exists() for file in staged_files)
+    assert outside.count() == published.read("rows").count() == 5
+
+
 def assert_sorted_without_overlap(folder: Path):
     def keys(path: Path) -> list:
         rows = pq.read_table(path, columns=["client_id", "ts", "txn_id"]).to_pylist()
