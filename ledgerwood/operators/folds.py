@@ -86,7 +86,7 @@ def fold_groups(
 
     Spark partitions and sorts. Many small groups share one Arrow batch, and a group streams through
     without being loaded, so a task holds only what the fold itself keeps. Callers bound their
-    groups, for one with ``in_waves``. A result gets its group's key; other missing fields are null.
+    groups, as ``in_waves`` does. A result gets its group's key; other missing fields are null.
     """
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
     names = rows.columns

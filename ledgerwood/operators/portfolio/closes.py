@@ -1,21 +1,25 @@
 """A stored close, with positions and open lots, that later trades carry forward."""
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime, time
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.concurrency import concurrently
-from ledgerwood.functions.money import or_zero
+from ledgerwood.functions.money import or_zero, to_four_places
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.portfolio.ledger import (
     ENTRY_COLUMNS,
     INSTRUMENT,
     LEDGER_ORDER,
+    ledger_entries,
     net_positions,
     with_open_qty,
 )
 from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.scratch import stage
-from ledgerwood.sources.store import Draft, Store
+from ledgerwood.sources.store import Commit, Draft, Store
 
 
 def _extent(entries: DataFrame) -> DataFrame:
@@ -97,3 +101,60 @@ class PositionBook:
             lambda: self.positions.upsert(draft, positions),
             lambda: self.lots.upsert(draft, lots, replacing=old_lots),
         )
+
+
+class _Coverage(NamedTuple):
+    """Which trades a close includes. It is kept as the label of the close's commit."""
+
+    dated_by: date
+    booked_by: datetime
+
+    @classmethod
+    def of(cls, close: Commit) -> "_Coverage":
+        dated_by, booked_by = close.label.split("_")
+        return cls(date.fromisoformat(dated_by), datetime.fromisoformat(booked_by))
+
+    def label(self) -> str:
+        return f"{self.dated_by}_{self.booked_by.isoformat()}"
+
+    def includes(self) -> Column:
+        booked_by = F.lit(self.booked_by.isoformat()).cast("timestamp_ntz")
+        return (F.col("trade_date") <= self.dated_by) & (F.col("booked_at") <= booked_by)
+
+
+def advance_close(store: Store, trades: DataFrame, first_close: date, as_of: date) -> DataFrame:
+    """Roll the store's last close forward to ``as_of`` and compare the two.
+
+    An empty store first gets the close of ``first_close``, as it was known on that day. A share is
+    ``restated`` if it has a trade that was dated, but not yet booked, by the earlier close. If
+    neither the date nor the bookings have moved since the last run, nothing is written.
+    """
+    book = PositionBook(store)
+    if not store.latest():
+        opening = _Coverage(first_close, datetime.combine(first_close, time.max))
+        with store.commit(opening.label()) as draft:
+            book.open(draft, ledger_entries(trades.where(opening.includes())))
+
+    stored = _Coverage.of(store.latest())
+    if as_of < stored.dated_by:
+        raise ValueError(f"the close of {stored.dated_by} cannot be rolled back to {as_of}")
+    last_booking = trades.agg(F.max("booked_at")).first()[0] or datetime.min
+    wanted = _Coverage(as_of, max(last_booking, stored.booked_by))
+    if wanted != stored or not store.latest().number:
+        booked = ledger_entries(trades.where(stored.includes()))
+        arrivals = ledger_entries(trades.where(wanted.includes() & ~stored.includes()))
+        with store.commit(wanted.label()) as draft:
+            book.roll_forward(draft, stage(arrivals), booked)
+
+    earlier = store.commits()[-2]
+    before = _Coverage.of(earlier)
+    late = ledger_entries(trades.where(~before.includes()), before.dated_by)
+    prior = book.positions.read_at(earlier).selectExpr("instrument_id", "qty AS prior_qty")
+    return (
+        book.positions.read()
+        .join(prior, INSTRUMENT, "left")
+        .join(late.selectExpr("instrument_id", "true AS restated").distinct(), INSTRUMENT, "left")
+        .fillna({"prior_qty": 0, "restated": False})
+        .withColumn("realized", to_four_places("realized"))
+        .select("instrument_id", "prior_qty", "qty", "avg_cost", "realized", "restated")
+    )

@@ -59,7 +59,7 @@ class Budget:
         return top.parent is not None
 
     def cap(self) -> Decimal | None:
-        """The limit that ``budgets.with_cap`` computes for a whole table."""
+        """The limit that ``budgets.cap`` computes for a whole table."""
         ceiling = self if self.fixed else next((a for a in self.ancestors() if a.fixed), None)
         if ceiling is None or ceiling.fin is None:
             return None

@@ -1,17 +1,14 @@
 """Jobs on the share portfolio: quotes, positions, lots and profit."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.dates import Period, midnight
-from ledgerwood.functions.money import or_zero, to_four_places
-from ledgerwood.operators.portfolio import ledger, matching, valuation
+from ledgerwood.operators.portfolio import closes, ledger, matching, valuation
 from ledgerwood.operators.portfolio import quotes as prices
-from ledgerwood.operators.portfolio.closes import PositionBook
 from ledgerwood.sources.keyed import KeyedTable
-from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
 
@@ -68,50 +65,16 @@ def portfolio_daily_pnl(
 def position_roll_forward(
     spark: SparkSession,
     data_dir: str,
-    prior_close: date = date(2021, 3, 31),
     as_of: date = POSITION_DATE,
+    first_close: date = date(2021, 3, 31),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store a close as it was known on its day, then roll it forward to a later date.
+    """Roll the stored close forward to a date, restating the shares with backdated trades.
 
-    A share is restated if a trade dated by the prior close was booked after it. Each close is one
-    commit, and a rerun skips those that exist. Use one ``out_dir`` per pair of dates.
+    An empty store starts from the first close, as it was known on its day.
     """
-    period = Period(prior_close, as_of)
     trades = read_table(spark, data_dir, "trades")
-    was_booked = F.col("booked_at") < midnight(period.first + timedelta(days=1))
-    was_known = was_booked & (F.col("trade_date") <= period.first)
-    booked = ledger.ledger_entries(trades.where(was_known))
-    arrivals = stage(ledger.ledger_entries(trades.where(~was_known), period.last))
-
-    store = Store(spark, out_dir)
-    book = PositionBook(store)
-    labels = [f"close.{prior_close}", f"rolled.{as_of}"]
-    stored = [commit.label for commit in store.commits()]
-    if stored != labels[: len(stored)]:
-        raise ValueError(f"{store.root} holds other closes: {', '.join(stored)}")
-    if not stored:
-        with store.commit(labels[0]) as draft:
-            book.open(draft, booked)
-    if stored != labels:
-        with store.commit(labels[1]) as draft:
-            book.roll_forward(draft, arrivals, booked)
-
-    prior = store.commits()[0].read("positions").selectExpr("instrument_id", "qty AS prior_qty")
-    earliest = arrivals.groupBy("instrument_id").agg(F.min("trade_date").alias("earliest"))
-    return (
-        book.positions.read()
-        .join(prior, "instrument_id", "left")
-        .join(earliest, "instrument_id", "left")
-        .select(
-            "instrument_id",
-            or_zero("prior_qty").alias("prior_qty"),
-            "qty",
-            "avg_cost",
-            to_four_places("realized").alias("realized"),
-            (F.col("earliest") <= prior_close).eqNullSafe(True).alias("restated"),
-        )
-    )
+    return closes.advance_close(Store(spark, out_dir), trades, first_close, as_of)
 
 
 def quotes_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ class KeyedTable:
             return rows
         return rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
+    def read_at(self, commit: Commit) -> DataFrame:
+        """The rows as an earlier commit left them."""
+        return self._merged(self._since_full_copy(commit.number))
+
     def upsert(self, draft: Draft, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``. Keys of ``replacing`` that are not among them are deleted."""
         commits = self._since_full_copy()
@@ -47,8 +52,8 @@ class KeyedTable:
         if len(commits) >= self.fold_every:
             draft.write(self.name, self._merged([*commits, draft]))
 
-    def _since_full_copy(self) -> list[Commit]:
-        commits = self.store.commits()
+    def _since_full_copy(self, through: float = inf) -> list[Commit]:
+        commits = [commit for commit in self.store.commits() if commit.number <= through]
         for start in reversed(range(len(commits))):
             if self.name in commits[start].schemas:
                 return commits[start:]

@@ -10,6 +10,7 @@ import pytest
 from ledgerwood.session import build_session
 from ledgerwood.sources.store import Store
 from tests.support.awkward import awkward_tables
+from tests.support.stops import stoppable_commits
 from tests.support.tables import Rows, rows_of, write_tables
 
 
@@ -17,6 +18,11 @@ def pytest_addoption(parser):
     parser.addoption("--seed", type=int, default=1, help="seed of the awkward tables")
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a job go last, so that the others run while the jobs do."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -62,23 +68,23 @@ class Run:
     store: Store
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(request, spark, datasets, tmp_path_factory):
     """Starts every job that a selected test asks for. Small jobs mostly wait, so they overlap."""
 
-    def execute(job: Callable, data_dir: str, out_dir: str) -> Run:
-        options = {"out_dir": out_dir} if "out_dir" in signature(job).parameters else {}
+    def execute(job: Callable, data_dir: str, out_dir: Path) -> Run:
+        options = {"out_dir": str(out_dir)} if "out_dir" in signature(job).parameters else {}
         rows = rows_of(job(spark.newSession(), data_dir, **options))
         return Run(data_dir, rows, Store(spark, out_dir))
 
     calls = (getattr(item, "callspec", None) for item in request.session.items)
     wanted = dict.fromkeys(call.params["run"] for call in calls if call and "run" in call.params)
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (job, name): pool.submit(execute, job, datasets[name], str(tmp_path_factory.mktemp("out")))
-        for job, name in wanted
-    }
-    pool.shutdown(cancel_futures=True)
+    with stoppable_commits(), ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (job, name): pool.submit(execute, job, datasets[name], tmp_path_factory.mktemp("out"))
+            for job, name in wanted
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

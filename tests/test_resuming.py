@@ -1,113 +1,113 @@
-"""Jobs that are stopped around a commit and run again end with the same tables."""
+"""Jobs that are stopped, run again or fed in pieces end with the same tables."""
 
-from contextlib import contextmanager
+from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ledgerwood.plans import portfolio, portfolio_sql, streams, streams_sql, tree_changes
-from ledgerwood.sources.files import Files
 from ledgerwood.sources.schemas import SCHEMAS
-from ledgerwood.sources.store import Store
 from tests.support.plain_trees import PlainForest, PlainReplay
+from tests.support.runs import runs_of
 from tests.support.shapes import assert_same_forest, stored_forest
+from tests.support.stops import stopped_and_rerun
 from tests.support.tables import as_arrow, assert_same_rows, read_rows, run_sql, write_tables
 
-
-class Stopped(Exception):
-    pass
-
-
-@contextmanager
-def stopped_at(out_dir, number: int, after_commit: bool):
-    """Expect the block to die just before, or just after, that commit becomes visible."""
-    write_text = Files.write_text
-
-    def interrupted(files, path, text):
-        is_fatal = path.startswith(f"{out_dir}/{number:010d}-")
-        if after_commit or not is_fatal:
-            write_text(files, path, text)
-        if is_fatal:
-            raise Stopped("stopped on purpose")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "write_text", interrupted)
-        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
-            yield
+# Each job with its SQL, and whether its second commit gets through before it is stopped.
+STOPPED = [
+    (streams.stream_trade_ingest, streams_sql.STREAM_TRADE_INGEST, False),
+    (streams.stream_daily_commission, streams_sql.STREAM_DAILY_COMMISSION, True),
+    (streams.stream_latest_transaction, streams_sql.STREAM_LATEST_TRANSACTION, False),
+    (streams.stream_busy_day_intervals, streams_sql.STREAM_BUSY_DAY_INTERVALS, True),
+    (streams.stream_outlier_alerts, streams_sql.STREAM_OUTLIER_ALERTS, True),
+    (streams.stream_firm_threshold, streams_sql.STREAM_FIRM_THRESHOLD, False),
+    (portfolio.position_roll_forward, portfolio_sql.POSITION_ROLL_FORWARD, False),
+    (portfolio.quotes_upsert, portfolio_sql.QUOTES_UPSERT, False),
+]
+LOG_LENGTHS = (100, 200)
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "after_commit"),
+    ("run", "statement"),
     [
-        (streams.stream_trade_ingest, streams_sql.STREAM_TRADE_INGEST, False),
-        (streams.stream_daily_commission, streams_sql.STREAM_DAILY_COMMISSION, True),
-        (streams.stream_latest_transaction, streams_sql.STREAM_LATEST_TRANSACTION, False),
-        (streams.stream_busy_day_intervals, streams_sql.STREAM_BUSY_DAY_INTERVALS, True),
-        (streams.stream_outlier_alerts, streams_sql.STREAM_OUTLIER_ALERTS, True),
-        (streams.stream_firm_threshold, streams_sql.STREAM_FIRM_THRESHOLD, False),
-        (portfolio.position_roll_forward, portfolio_sql.POSITION_ROLL_FORWARD, False),
-        (portfolio.quotes_upsert, portfolio_sql.QUOTES_UPSERT, False),
+        pytest.param((stopped_and_rerun(job, 1, visible), "awkward"), statement, id=job.__name__)
+        for job, statement, visible in STOPPED
     ],
-    ids=lambda value: "sql" if isinstance(value, str) else None,
+    indirect=["run"],
 )
-def test_rerun_after_a_stop(spark, datasets, tmp_path, job, statement, after_commit):
-    data_dir, out_dir = datasets["awkward"], str(tmp_path)
-    with stopped_at(out_dir, 1, after_commit):
-        job(spark, data_dir, out_dir=out_dir)
-    for _ in range(2):
-        assert_same_rows(job(spark, data_dir, out_dir=out_dir), run_sql(data_dir, statement))
+def test_rerun_after_a_stop(run, statement):
+    assert_same_rows(run.rows, run_sql(run.data_dir, statement))
 
 
-def test_member_feed_repeats_no_request_after_a_stop(spark, datasets, tmp_path):
-    plain = PlainForest(datasets["awkward"])
+@runs_of(stopped_and_rerun(streams.stream_member_changes, 2, visible=True), "awkward")
+def test_member_feed_repeats_no_request_after_a_stop(run):
+    plain = PlainForest(run.data_dir)
     for request in plain.requests("remove_member", "replace_member", "move_members"):
         plain.apply(request)
-    with stopped_at(tmp_path, 2, after_commit=True):
-        streams.stream_member_changes(spark, datasets["awkward"], out_dir=str(tmp_path))
-    links = streams.stream_member_changes(spark, datasets["awkward"], out_dir=str(tmp_path))
-    assert_same_rows(links, plain.links)
+    assert_same_rows(run.rows, plain.links)
 
 
-def test_replay_in_waves_continues_after_its_last_commit(spark, datasets, tmp_path):
-    plain = PlainReplay(datasets["awkward"])
+@runs_of(stopped_and_rerun(tree_changes.tree_request_replay, 0, True, wave_size=400), "awkward")
+def test_replay_in_waves_continues_after_its_last_commit(run):
+    plain = PlainReplay(run.data_dir)
     took_effect = plain.replay(plain.log)
-    options = {"wave_size": 400, "out_dir": str(tmp_path)}
-    with stopped_at(tmp_path, 0, after_commit=True):
-        tree_changes.tree_request_replay(spark, datasets["awkward"], **options)
-    tree_changes.tree_request_replay(spark, datasets["awkward"], **options)
-    store = Store(spark, tmp_path)
-    assert [commit.label for commit in store.commits()] == ["wave", "wave", "repaired"]
-    assert store.read_all("outcomes").count() == len(took_effect)
-    assert_same_forest(stored_forest(store), plain)
-
-
-def test_a_grown_log_is_replayed_on_the_repaired_forest(spark, datasets, tmp_path):
-    plain = PlainReplay(datasets["awkward"])
-    tables = {name: read_rows(datasets["awkward"], name) for name in SCHEMAS}
-    for done, logged in ((0, 100), (100, 200)):
-        plain.replay(plain.log[done:logged])
-        tables["activity_requests"] = plain.log[:logged]
-        data_dir = write_tables(tmp_path / str(logged), **tables)
-        tree_changes.tree_request_replay(spark, data_dir, out_dir=str(tmp_path / "out"))
-    assert_same_forest(stored_forest(Store(spark, tmp_path / "out")), plain)
+    assert [commit.label for commit in run.store.commits()] == ["wave", "wave", "repaired"]
+    assert run.store.read_all("outcomes").count() == len(took_effect)
+    assert_same_forest(stored_forest(run.store), plain)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (streams.stream_trade_ingest, streams_sql.STREAM_TRADE_INGEST),
-        (streams.stream_position_lifo, streams_sql.STREAM_POSITION_LIFO),
-    ],
-    ids=["ledger", "positions"],
-)
-def test_a_live_feed_may_be_shuffled_and_redelivered(spark, datasets, tmp_path, job, statement):
-    data_dir, inbox = datasets["awkward"], tmp_path / "inbox"
-    trades = read_rows(data_dir, "trades")
+def replay_a_growing_log(spark, data_dir: str, out_dir: str):
+    tables = {name: read_rows(data_dir, name) for name in SCHEMAS}
+    for length in LOG_LENGTHS:
+        tables["activity_requests"] = PlainForest(data_dir).log[:length]
+        so_far = write_tables(Path(out_dir, f"first_{length}"), **tables)
+        result = tree_changes.tree_request_replay(spark, so_far, out_dir=out_dir)
+    return result
+
+
+@runs_of(replay_a_growing_log, "awkward")
+def test_a_grown_log_is_replayed_on_the_repaired_forest(run):
+    plain, (first, second) = PlainReplay(run.data_dir), LOG_LENGTHS
+    plain.replay(plain.log[:first])
+    plain.replay(plain.log[first:second])
+    assert_same_forest(stored_forest(run.store), plain)
+
+
+def close_quarter_by_quarter(spark, data_dir: str, out_dir: str):
+    trades = [t for t in read_rows(data_dir, "trades") if t["booked_at"] < datetime(2021, 4, 1)]
+    in_march = write_tables(Path(out_dir, "march"), trades=trades)
+    portfolio.position_roll_forward(spark, in_march, date(2021, 3, 31), date(2020, 12, 31), out_dir)
+    return portfolio.position_roll_forward(spark, data_dir, out_dir=out_dir)
+
+
+@runs_of(close_quarter_by_quarter, "awkward")
+def test_a_rolled_close_can_be_rolled_again(run):
+    assert len(run.store.commits()) == 3
+    assert_same_rows(run.rows, run_sql(run.data_dir, portfolio_sql.POSITION_ROLL_FORWARD))
+
+
+def feed_shuffled_trades(job, spark, data_dir: str, out_dir: str):
+    trades, inbox = read_rows(data_dir, "trades"), Path(out_dir, "inbox")
     Random(9).shuffle(trades)
     inbox.mkdir()
     for n, delivery in enumerate([trades[:500], trades[400:1000], trades[1000:] + trades[:100]]):
         pq.write_table(as_arrow("trades", delivery), inbox / f"{n}.parquet")
-        result = job(spark, data_dir, inbox=str(inbox), out_dir=str(tmp_path / "out"))
-    assert_same_rows(result, run_sql(data_dir, statement))
+        result = job(spark, data_dir, inbox=str(inbox), out_dir=out_dir)
+    return result
+
+
+@runs_of(partial(feed_shuffled_trades, streams.stream_trade_ingest), "awkward")
+def test_each_trade_of_a_live_feed_is_in_the_ledger_or_the_quarantine_once(run):
+    assert_same_rows(run.rows, run_sql(run.data_dir, streams_sql.STREAM_TRADE_INGEST))
+    refused = run.store.read_all("quarantine").collect()
+    assert all(row.reason for row in refused)
+    stored_ids = sorted(row["trade_id"] for row in [*run.rows, *refused])
+    assert stored_ids == sorted({row["trade_id"] for row in read_rows(run.data_dir, "trades")})
+
+
+@runs_of(partial(feed_shuffled_trades, streams.stream_position_lifo), "awkward")
+def test_positions_follow_a_shuffled_and_redelivered_feed(run):
+    assert_same_rows(run.rows, run_sql(run.data_dir, streams_sql.STREAM_POSITION_LIFO))
