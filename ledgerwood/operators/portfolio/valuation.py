@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.dates import Period, each_day, month_end, month_number
@@ -24,7 +24,7 @@ def _marked_position() -> list[Column]:
     ]
 
 
-def _so_far(period: str) -> Window:
+def _so_far(period: str) -> WindowSpec:
     """A running frame over an instrument's days or months, which the calendar bounds."""
     ordered = Window.partitionBy("instrument_id").orderBy(period)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

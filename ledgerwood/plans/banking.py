@@ -13,7 +13,11 @@ from ledgerwood.sources.tables import clustered, read_table, read_tables
 def latest_document_and_transaction(
     spark: SparkSession, data_dir: str, doc_type: str = banking.PASSPORT
 ) -> DataFrame:
-    """Show each client's latest passport beside their latest transaction."""
+    """Give the current identity and the last activity of each client who has both.
+
+    Ties are not broken: two passports of one date and two transactions of one instant make four
+    rows.
+    """
     docs, txns = read_tables(spark, data_dir, "id_docs", "txns")
     return banking.latest_document_and_transaction(docs, txns, doc_type)
 
@@ -21,7 +25,10 @@ def latest_document_and_transaction(
 def txn_document_asof(
     spark: SparkSession, data_dir: str, doc_type: str = banking.PASSPORT
 ) -> DataFrame:
-    """Attach to every transaction the passport that its client held, if any."""
+    """Show on which passport each transaction was made, and which were made on none.
+
+    One row per transaction, with the client's newest such document issued by that day, or nulls.
+    """
     return banking.documents_asof(*read_tables(spark, data_dir, "txns", "id_docs"), doc_type)
 
 
@@ -31,31 +38,50 @@ def daily_commission_sum(
     first: date = date(2012, 4, 20),
     last: date = date(2012, 4, 25),
 ) -> DataFrame:
-    """Total the commissions of each day from the first date through the last."""
+    """Report commission income per day, from the first day through the whole of the last.
+
+    Currencies are added as they are. A day without commissions has no row.
+    """
     return banking.daily_commission_sum(read_table(spark, data_dir, "txns"), Period(first, last))
 
 
 def busy_day_intervals(spark: SparkSession, data_dir: str, min_count: int = 60) -> DataFrame:
-    """Find the runs of consecutive busy days, longest first."""
+    """Find the stretches of sustained load on the bank, longest first.
+
+    One row per unbroken run of days that each have at least ``min_count`` transactions.
+    """
     return banking.busy_day_intervals(read_table(spark, data_dir, "txns"), min_count)
 
 
 def client_active_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each client's runs of consecutive active days and the commission paid in each."""
+    """Split each client's history into streaks of daily activity.
+
+    One row per streak, with its dates, its transactions and the commission that it brought in.
+    """
     return banking.client_day_runs(read_table(spark, data_dir, "txns"))
 
 
 def sink_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``txns`` in client and time order and draw every client's statement from there."""
+    """Publish ``txns`` sorted by client and time, and draw all statements from it.
+
+    The order lets readers skip the files of other clients. One row per transaction with a client
+    and a time, with the running total in its currency.
+    """
     txns = clustered(read_table(spark, data_dir, "txns"), banking.STATEMENT_ORDER)
     return banking.statements(Store(spark, out_dir).publish(txns=txns).read("txns"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the central 99.7% band of amounts per type and currency."""
+    """Estimate the usual range of amounts per type and currency, whatever their distribution.
+
+    The band holds 99.7% of the amounts, as three deviations would if they were normal.
+    """
     return sketches.amount_quantiles(read_table(spark, data_dir, "txns"))
 
 
 def approx_busiest_clients(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the clients with a large share of all transactions, with estimated counts."""
+    """Spot the clients who dominate the transaction volume, in one pass and bounded memory.
+
+    Everyone with at least ``share`` of all transactions is listed, with an estimated count.
+    """
     return sketches.busiest_clients(read_table(spark, data_dir, "txns"), share)

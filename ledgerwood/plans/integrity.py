@@ -33,14 +33,22 @@ def _by_name(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[s
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the key values that repeat or have a null part."""
+    """Find key values that cannot identify one row.
+
+    Such values multiply joins and make lookups ambiguous. One row per table and value that repeats
+    or has a null part; a clean table has none.
+    """
     tables = _by_name(spark, data_dir, KEYS)
     breaches = union_all(checks.key_breaches(tables[name], name, KEYS[name]) for name in tables)
     return breaches.select("table_name", "key_1", "key_2", "problem", "row_count")
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids, across all tables, that point to no row."""
+    """Find ids that lead nowhere, since inner joins silently lose their rows.
+
+    One row per pointing column and missing id, with the number of rows that hold it. A null points
+    at nothing and is no breach.
+    """
     columns = {name: name.split(".") for name in chain(FOREIGN_KEYS, *FOREIGN_KEYS.values())}
     tables = _by_name(spark, data_dir, (table for table, _ in columns.values()))
     ids = {name: tables[table].select(column) for name, (table, column) in columns.items()}
@@ -51,7 +59,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls and breaches of length, range and allowed values in the monitored columns."""
+    """Measure how dirty the monitored columns are before a load refuses rows.
+
+    One row per column, with its rows, its nulls, and its breaches of length, range or allowed
+    values.
+    """
     return union_all(
         checks.domain_breaches(rows, table, domains_of(table, *MONITORED_COLUMNS[table]))
         for table, rows in _by_name(spark, data_dir, MONITORED_COLUMNS).items()
@@ -59,7 +71,11 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each relation of the library is as one-sided as it is declared."""
+    """Test the library's data model against its rows.
+
+    One row per relation, with the most partners seen on either side and whether that fits the
+    declared 1-1, 1-M or M-M.
+    """
     tables = _by_name(spark, data_dir, (table for table, *_ in RELATIONS.values()))
     return union_all(
         checks.cardinality(tables[table], relation, left, right, declared)

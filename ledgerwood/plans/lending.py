@@ -18,39 +18,58 @@ DETECTIVE_STORIES = "Детективы"
 def books_under_price(
     spark: SparkSession, data_dir: str, limit: Decimal = Decimal(100_000)
 ) -> DataFrame:
-    """List the titles that cost less than a limit, alphabetically."""
+    """List the affordable titles in alphabetical order.
+
+    A title appears once if any copy of it costs strictly less than ``limit``.
+    """
     return lending.books_under_price(read_table(spark, data_dir, "books"), limit)
 
 
 def living_author_genre_counts(
     spark: SparkSession, data_dir: str, genre: str = DETECTIVE_STORIES
 ) -> DataFrame:
-    """Count each living author's books in a genre, most first."""
+    """Rank living authors by the copies that the library holds in one genre.
+
+    Authors are told apart by name only, and those without such a book are left out.
+    """
     return lending.living_author_counts(*read_tables(spark, data_dir, "books", "persons"), genre)
 
 
 def priciest_books_by_author_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each author's most expensive titles in each genre."""
+    """Name the most valuable titles of every author within every genre.
+
+    Titles that tie for the highest cost all appear, each once.
+    """
     return lending.priciest_books(*read_tables(spark, data_dir, "books", "persons"))
 
 
 def loans_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the loans of each title, by genre."""
+    """Show the demand for each title within its genre.
+
+    All copies of a title count together, and titles that were never lent are left out.
+    """
     return lending.loans_by_title(*read_tables(spark, data_dir, "books", "loans"))
 
 
 def loans_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the loans and the different books lent in each genre."""
+    """Show the demand for each genre: its loans, and how many different copies they were for."""
     return lending.loans_by_genre(*read_tables(spark, data_dir, "books", "loans"))
 
 
 def sections_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shelf sections without a capacity limit."""
+    """Name the shelf sections that can take any number of books.
+
+    A section is known only through its books, and is unlimited if none of them records a limit.
+    """
     return lending.sections_unlimited(read_table(spark, data_dir, "books"))
 
 
 def sections_with_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shelf sections that have room now, and how much."""
+    """Tell where a book can be shelved right now.
+
+    One row per section with room, a book on loan taking none. ``free_slots`` is null where there is
+    no limit.
+    """
     return lending.sections_with_free_slots(*read_tables(spark, data_dir, "books", "loans"))
 
 
@@ -60,13 +79,21 @@ def loans_outstanding_daily(
     first: date = date(2019, 1, 1),
     last: date = date(2021, 12, 31),
 ) -> DataFrame:
-    """Count, by genre, the books out and in at the end of each day."""
+    """Track how much of each genre's stock is away, one row per genre and day.
+
+    A copy is out from its loan date until the day before its return, and counts once however its
+    loans overlap.
+    """
     books, loans = read_tables(spark, data_dir, "books", "loans")
     return lending.outstanding_daily(books, loans, Period(first, last))
 
 
 def approx_loan_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different books lent and subscribers served per genre and month."""
+    """Gauge the reach of each genre, per month and overall, without exact distinct counts.
+
+    Loans are counted exactly; different books and subscribers are estimated to within a few
+    percent.
+    """
     return sketches.loan_register(*read_tables(spark, data_dir, "books", "loans"))
 
 
@@ -78,9 +105,10 @@ def loan_return_model(
     days: int = 30,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Learn and store subscribers' ``habits``, then score how likely later loans are kept long.
+    """Score how likely each loan of a period is to outlast ``days``, so reminders can go early.
 
-    Training uses only the loans whose outcome was already settled before the first scored day.
+    Subscribers' ``habits`` are learned and published from the loans whose outcome was settled
+    before the period began. One row per distinct loan, with what really happened beside the score.
     """
     loans = returns.labelled_loans(read_table(spark, data_dir, "loans"), days)
     settled = loans.where(F.col("loan_date") < first - timedelta(days=days + 1))

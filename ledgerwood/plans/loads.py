@@ -5,6 +5,7 @@ Each publishes its tables in one commit; read them with ``screening.clean_rows``
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,11 @@ def _account(load: Commit, tables: Sequence[str], *measures: Column) -> DataFram
 
 
 def portfolio_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load shares, quotes and trades, quarantining invalid, orphaned and repeated rows."""
+    """Admit only sound shares, quotes and trades to the portfolio tables.
+
+    Valuation can then trust its input. A refused row is ``invalid``, has an ``unknown_instrument``
+    or is a ``duplicate``. The result counts the rows per table and outcome.
+    """
     tables = ("instruments", "quotes", "trades")
     instruments, quotes, trades = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(instruments=instruments.select("instrument_id"))
@@ -53,7 +58,11 @@ def portfolio_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def bank_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load clients, documents and transactions, the last in client and time order."""
+    """Admit clients, documents and transactions that fit their columns and have a known client.
+
+    Transactions are laid out by client and time, so that one client's history is a short read. The
+    result gives rows and amounts per table and outcome, to reconcile with the source.
+    """
     tables = ("persons", "id_docs", "txns")
     persons, docs, txns = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(
@@ -79,7 +88,11 @@ def bank_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def activity_store_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load activities, users and links, and store the next free ids in ``id_counters``."""
+    """Build the activity, user and link tables from raw rows.
+
+    An activity loads even if its parent does not, but a link needs both its ends. The next free ids
+    go to ``id_counters``. The result counts the rows per table and outcome.
+    """
     tables = ("activities", "persons", "activity_members")
     activities, persons, links = read_tables(spark, data_dir, *tables, with_origin=True)
     require_keys(
@@ -89,15 +102,15 @@ def activity_store_load(
         activity_members=links.select("mtu_id"),
     )
     with Store(spark, out_dir).commit() as load:
-        load.write("id_counters", id_counters(Forest(activities, links), persons))
-
-        activities = refuse(activities, "invalid", breaks_any(domains_of("activities")))
-        activity_ids = write_screened(load, "activities", activities).select("m_id")
-
+        nodes = refuse(activities, "invalid", breaks_any(domains_of("activities")))
         users = persons.select("person_id", "user_name", *ORIGIN)
         users = refuse(users, "invalid", breaks_any(domains_of("persons", "user_name")))
-        user_ids = write_screened(load, "persons", users).select("person_id")
-
+        activity_ids, user_ids, _ = concurrently(
+            spark,
+            lambda: write_screened(load, "activities", nodes).select("m_id"),
+            lambda: write_screened(load, "persons", users).select("person_id"),
+            partial(load.write, "id_counters", id_counters(Forest(activities, links), persons)),
+        )
         links = refuse_dangling(links, "dangling", "mer_id", activity_ids)
         links = refuse_dangling(links, "dangling", "usr_id", user_ids)
         write_screened(load, "activity_members", links)

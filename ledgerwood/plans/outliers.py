@@ -13,20 +13,31 @@ from ledgerwood.sources.tables import read_table, read_tables
 
 
 def outlier_rows(spark: SparkSession, data_dir: str, sigmas: float = 3) -> DataFrame:
-    """List every order that breaks the three-sigma rule for its customer."""
+    """Pick out the orders that are far too high or too low for their customer.
+
+    Each customer is measured by the mean and sample deviation of all their own orders, refunds
+    included.
+    """
     return outliers.outlier_rows(read_table(spark, data_dir, "purchases"), sigmas)
 
 
 def outlier_days_report(
     spark: SparkSession, data_dir: str, sigmas: float = 3, max_days: int = 5
 ) -> DataFrame:
-    """Report each customer's first dates that hold an abnormal order."""
+    """Give account managers a short list of suspicious days per customer.
+
+    One row for each of a known customer's earliest days with an outlier, with the lowest and
+    highest amount of that day.
+    """
     persons, purchases = read_tables(spark, data_dir, "persons", "purchases")
     return outliers.outlier_days(persons, purchases, sigmas, max_days)
 
 
 def outlier_sigma_clipping(spark: SparkSession, data_dir: str, sigmas: float = 3) -> DataFrame:
-    """Repeat the three-sigma rule to uncover the outliers that larger ones mask."""
+    """Peel off outliers layer by layer, since one huge order widens the limits for the rest.
+
+    One row per removed order; ``removed_in`` is 1 for the plain outliers and counts up from there.
+    """
     return outliers.sigma_clipping(read_table(spark, data_dir, "purchases"), sigmas)
 
 
@@ -36,7 +47,11 @@ def outlier_limits_model(
     score_from: date = date(2021, 7, 1),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Learn and store each customer's ``limits`` from earlier orders, then flag the later ones."""
+    """Screen recent orders against ranges learned only from the older ones.
+
+    The ranges are published as ``limits`` and also cover customers without a history. One row per
+    order from ``score_from`` on.
+    """
     purchases = read_table(spark, data_dir, "purchases")
     is_later = F.col("ord_time") >= midnight(score_from)
     stored = Store(spark, out_dir).publish(limits=limits.fit_limits(purchases.where(~is_later)))

@@ -19,45 +19,69 @@ HISTORY_START, HISTORY_END = date(2019, 1, 1), date(2021, 12, 31)
 def position_snapshot(
     spark: SparkSession, data_dir: str, as_of: date = POSITION_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """Value every share's position at a date by LIFO and replace the ``positions`` table."""
+    """Publish the ``positions`` table: what is held at the end of a day, and what it has earned.
+
+    One row per share, traded or not, with net quantity, average cost of the open lots, and realized
+    and unrealized profit. The newest lot is closed first, and a short position is negative.
+    """
     tables = read_tables(spark, data_dir, "instruments", "trades", "quotes")
     positions = valuation.position_snapshot(*tables, as_of)
     return Store(spark, out_dir).publish(positions=positions).read("positions")
 
 
 def position_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the net position after every trade."""
+    """Trace each share's holding trade by trade, to show when it turned long, short or flat.
+
+    One row per valid trade, in order of date and id, however late it was booked.
+    """
     return ledger.running_positions(read_table(spark, data_dir, "trades"))
 
 
 def lifo_open_lots(spark: SparkSession, data_dir: str, as_of: date = POSITION_DATE) -> DataFrame:
-    """List the long and short lots still held at a date."""
+    """Break each position down into the purchases, or short sales, that it still consists of.
+
+    One row per trade with shares left at the end of the day. A share's lots add up to its position.
+    """
     return ledger.open_lots(read_table(spark, data_dir, "trades"), as_of)
 
 
 def lifo_matches(spark: SparkSession, data_dir: str, as_of: date = POSITION_DATE) -> DataFrame:
-    """Pair every closing trade with the lots that it closes."""
+    """Give the audit trail of realized profit: which trade closed which lot.
+
+    One row per pair, with quantity, days held and profit. A trade through zero closes all it can
+    and opens a new lot with the rest.
+    """
     return matching.lifo_matches(read_table(spark, data_dir, "trades"), as_of)
 
 
 def pnl_realized_by_trade(
     spark: SparkSession, data_dir: str, as_of: date = POSITION_DATE
 ) -> DataFrame:
-    """Give the profit of each closing trade and its running total per share."""
+    """Show how realized profit built up in each share.
+
+    One row per trade that reduces a position, with what it earned and the share's total so far.
+    """
     return matching.realized_by_trade(read_table(spark, data_dir, "trades"), as_of)
 
 
 def position_month_end_history(
     spark: SparkSession, data_dir: str, through: date = HISTORY_END
 ) -> DataFrame:
-    """Give every share's position and profits at each month end."""
+    """Produce the monthly series of position snapshots in one pass over the ledger.
+
+    One row per share and month since its first trade, from the trades and quotes dated by then.
+    """
     return valuation.month_end_history(*read_tables(spark, data_dir, "trades", "quotes"), through)
 
 
 def portfolio_daily_pnl(
     spark: SparkSession, data_dir: str, first: date = HISTORY_START, last: date = HISTORY_END
 ) -> DataFrame:
-    """Mark the whole portfolio to market on every day."""
+    """Chart the portfolio's exposure and overall profit, one row per calendar day.
+
+    Positions are valued at their last known quote. Those that have none yet are only counted, as
+    ``unpriced``.
+    """
     trades, quotes = read_tables(spark, data_dir, "trades", "quotes")
     return valuation.daily_pnl(trades, quotes, Period(first, last))
 
@@ -69,23 +93,30 @@ def position_roll_forward(
     first_close: date = date(2021, 3, 31),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Roll the stored close forward to a date, restating the shares with backdated trades.
+    """Carry the stored close to a later day without going through the whole ledger again.
 
-    An empty store starts from the first close, as it was known on its day.
+    Shares continue from their stored lots, unless a late booking changed their past. An empty store
+    starts from the first close, as it was known on its day. One row per traded share.
     """
     trades = read_table(spark, data_dir, "trades")
     return closes.advance_close(Store(spark, out_dir), trades, first_close, as_of)
 
 
 def quotes_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every trade the quote in force on its date."""
+    """Put the market price beside each trade, to judge the price that it got.
+
+    One row per trade id, valid or not, with the share's last quote up to that day, or nulls.
+    """
     return prices.quotes_asof(*read_tables(spark, data_dir, "trades", "quotes"))
 
 
 def quotes_fill_forward(
     spark: SparkSession, data_dir: str, through: date = HISTORY_END
 ) -> DataFrame:
-    """Give every share a price for every calendar day since its first quote."""
+    """Turn sparse quotes into a daily price series that joins on plain dates.
+
+    One row per share and calendar day since its first quote, with the date that the price is from.
+    """
     return prices.fill_forward(read_table(spark, data_dir, "quotes"), through)
 
 

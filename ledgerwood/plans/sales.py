@@ -21,25 +21,32 @@ def _clients_and_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def firm_client_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the different first names among clients who work for a firm."""
+    """Tell how many different first names the staff of client firms have, in one row."""
     return sales.firm_client_name_count(read_table(spark, data_dir, "persons"))
 
 
 def greeting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the greetings to send on 23 February and on 8 March."""
+    """Size the holiday mailings: men are greeted on 23 February and women on 8 March.
+
+    One row per holiday. A client with any other gender code gets no message.
+    """
     recipients = {day: F.col("gender") == gender for day, gender in HOLIDAYS.items()}
     return sales.greeting_counts(read_table(spark, data_dir, "persons"), recipients)
 
 
 def client_order_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all orders by client's name, firm and time."""
+    """Print the order register, sorted by client's name, firm and time.
+
+    Orders that agree in all three are added up. Private clients have no firm and come last among
+    namesakes.
+    """
     return sales.client_order_list(*_clients_and_orders(spark, data_dir))
 
 
 def birthday_discount_total(
     spark: SparkSession, data_dir: str, year: int = SALES_YEAR, rate: Decimal = Decimal("0.1")
 ) -> DataFrame:
-    """Work out what a discount on orders placed on the client's birthday would cost in a year."""
+    """Price a birthday discount by applying it to a past year's orders, in one row."""
     persons, purchases = _clients_and_orders(spark, data_dir)
     return sales.birthday_discount_total(persons, purchases, Period.year(year), rate)
 
@@ -47,7 +54,10 @@ def birthday_discount_total(
 def firms_over_threshold(
     spark: SparkSession, data_dir: str, year: int = SALES_YEAR, threshold: Decimal = GIFT_THRESHOLD
 ) -> DataFrame:
-    """List the firms whose staff ordered enough in a year to earn a gift."""
+    """Draw up the gift list: the firms whose staff together spent more than ``threshold``.
+
+    One row per name and address, since that is where a gift goes.
+    """
     persons, purchases = _clients_and_orders(spark, data_dir)
     return sales.firms_over_threshold(persons, purchases, threshold, Period.year(year))
 
@@ -55,7 +65,10 @@ def firms_over_threshold(
 def top_individual_buyers(
     spark: SparkSession, data_dir: str, year: int = SALES_YEAR, places: int = 3
 ) -> DataFrame:
-    """Find the private clients who ordered the most in a year."""
+    """Name the year's best customers among those who work for no firm.
+
+    Equal totals are ranked by name, then id.
+    """
     persons, purchases = _clients_and_orders(spark, data_dir)
     return sales.top_individual_buyers(persons, purchases, Period.year(year), places)
 
@@ -63,7 +76,10 @@ def top_individual_buyers(
 def top_buyers(
     spark: SparkSession, data_dir: str, year: int = SALES_YEAR, month: int = 12, places: int = 3
 ) -> DataFrame:
-    """Rank firms and private clients together by their orders in a month."""
+    """Name a month's best customers, a firm counting as one buyer with all its staff's orders.
+
+    Equal totals are ranked by name, kind and id.
+    """
     persons, purchases = _clients_and_orders(spark, data_dir)
     return sales.top_buyers(persons, purchases, Period.month(year, month), places)
 
@@ -71,6 +87,9 @@ def top_buyers(
 def buyer_segments(
     spark: SparkSession, data_dir: str, year: int = SALES_YEAR, count: int = 5
 ) -> DataFrame:
-    """Group a year's buyers by how often, how much and how recently they ordered."""
+    """Sort a year's buyers into like groups, so that offers can be aimed at each.
+
+    One row per buyer, with how often, how much and how recently they ordered, and their segment.
+    """
     purchases = read_table(spark, data_dir, "purchases")
     return segments.buyer_segments(purchases, Period.year(year), count)

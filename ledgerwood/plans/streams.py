@@ -59,7 +59,10 @@ def _consume(
 def stream_trade_ingest(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each valid trade of the feed once and quarantine the rest."""
+    """Build the trade ledger from a feed that may repeat itself, and return the ledger.
+
+    Invalid trades and those of unknown shares go to ``quarantine`` with a reason.
+    """
     job = partial(trades.ingest_trades, instruments=read_table(spark, data_dir, "instruments"))
     return _consume(spark, data_dir, inbox, out_dir, "trades", job).read_all("ledger")
 
@@ -67,7 +70,11 @@ def stream_trade_ingest(
 def stream_position_lifo(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every share's LIFO position current, also under backdated and redelivered trades."""
+    """Follow each share's quantity, cost and realized profit as its trades come in.
+
+    A trade that arrives out of order restates its share, so arrival order never shows in the
+    result.
+    """
     store = _consume(spark, data_dir, inbox, out_dir, "trades", trades.track_positions)
     realized = to_four_places("realized").alias("realized")
     positions = PositionBook(store).positions.read()
@@ -77,7 +84,7 @@ def stream_position_lifo(
 def stream_daily_commission(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily commission totals current, late transactions included."""
+    """Maintain commission income per day; a late transaction corrects the day that it is dated."""
     job = transactions.track_daily_commission
     store = _consume(spark, data_dir, inbox, out_dir, "txns", job, DAILY_STATE_PARTITIONS)
     return transactions.daily_commission_table(store).read()
@@ -86,7 +93,10 @@ def stream_daily_commission(
 def stream_latest_transaction(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each client's latest transaction, with their latest passport."""
+    """Maintain one row per client with their last transaction and newest passport.
+
+    An old transaction that arrives late never displaces a newer one.
+    """
     documents = stage(latest_documents(read_table(spark, data_dir, "id_docs")))
     job = partial(transactions.track_latest_transactions, documents=documents)
     store = _consume(spark, data_dir, inbox, out_dir, "txns", job)
@@ -100,7 +110,7 @@ def stream_busy_day_intervals(
     inbox: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the runs of busy days current while late transactions extend and join them."""
+    """Maintain the runs of busy days; a late transaction may lengthen a run or bridge two."""
     job = partial(transactions.track_busy_runs, min_count=min_count)
     store = _consume(spark, data_dir, inbox, out_dir, "txns", job, DAILY_STATE_PARTITIONS)
     return store.read("busy_runs")
@@ -109,7 +119,10 @@ def stream_busy_day_intervals(
 def stream_outlier_alerts(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert when an order breaks the three-sigma rule against the ones before it."""
+    """Flag an unusual order on arrival, judged only by the same customer's orders before it.
+
+    A customer needs ten earlier orders to be judged. Alerts are final.
+    """
     store = _consume(spark, data_dir, inbox, out_dir, "purchases", purchases.alert_on_outliers)
     return store.read_all("alerts")
 
@@ -121,7 +134,11 @@ def stream_firm_threshold(
     inbox: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Announce the order with which a firm's staff first pass the threshold in a year."""
+    """Record the moment at which a firm earns its yearly gift.
+
+    One row per firm and year, naming the order that took it over ``threshold``. A later refund
+    changes nothing.
+    """
     persons = read_table(spark, data_dir, "persons")
     job = partial(purchases.announce_firms, persons=persons, threshold=threshold)
     return _consume(spark, data_dir, inbox, out_dir, "purchases", job).read_all("announcements")
@@ -130,7 +147,10 @@ def stream_firm_threshold(
 def stream_member_changes(
     spark: SparkSession, data_dir: str, inbox: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed of member removals, replacements and moves to the stored links."""
+    """Keep the stored links in step with the requests as they come in. One row per link.
+
+    Members are removed, replaced and moved; requests of other kinds are passed over.
+    """
     tables = ("activities", "activity_members", "persons")
     activities, links, persons = read_tables(spark, data_dir, *tables)
     index, users = stage(member_index(activities)), stage(user_index(persons))

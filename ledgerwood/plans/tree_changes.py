@@ -41,12 +41,19 @@ def _outline(commit: Commit) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give requested new activities consecutive, repeatable ids."""
+    """Hand out gapless ids for the activities that requests would add.
+
+    One row per new name and code. The ids follow the request order, so every run gives the same.
+    """
     return ids.assign_surrogate_keys(_activities(spark, data_dir), _requests(spark, data_dir))
 
 
 def tree_add_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add activities under their parents, clamping years, capping budgets and moving members."""
+    """Carry out the ``add_node`` requests, keeping each child within its parent's years and cap.
+
+    The parent's members move down to its first new child. One row per request, with what was
+    stored.
+    """
     forest, report = inserts.add_nodes(_forest(spark, data_dir), _requests(spark, data_dir))
     return _publish(forest, out_dir, outcomes=report).read("outcomes")
 
@@ -54,13 +61,20 @@ def tree_add_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def tree_delete_subtrees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Delete activities with their subtrees, then fold lone survivors and renumber."""
+    """Carry out the ``delete_node`` requests and leave a tidy forest behind.
+
+    A branch goes with all its links. A child left alone merges into its parent, and codes close up.
+    One row per remaining activity.
+    """
     forest, report = reshaping.delete_subtrees(_forest(spark, data_dir), _requests(spark, data_dir))
     return _outline(_publish(forest, out_dir, outcomes=report))
 
 
 def tree_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recode the whole forest so that children are numbered 1, 2, 3 under their parent's code."""
+    """Close the gaps and mend the prefixes in all outline codes, keeping siblings in order.
+
+    One row per activity, with its old and new code. Tops and activities under a loop keep theirs.
+    """
     before = _activities(spark, data_dir)
     after = Store(spark, out_dir).publish(activities=reshaping.renumber(before)).read("activities")
     old_codes = before.selectExpr("m_id", "mer_code AS old_code")
@@ -68,7 +82,10 @@ def tree_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def tree_collapse_leaf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold every only child that is a leaf into its parent, members included."""
+    """Remove pointless last levels: a leaf without siblings merges into its parent.
+
+    The parent keeps its budget and gains the members. One row per remaining activity.
+    """
     forest, absorbed = reshaping.collapse_leaves(_forest(spark, data_dir))
     remaining = _outline(_publish(forest, out_dir)).join(absorbed, "m_id", "left")
     return remaining.select("m_id", "mer_code", "fin", "absorbed_id", "link_count")
@@ -77,12 +94,18 @@ def tree_collapse_leaf(spark: SparkSession, data_dir: str, out_dir: str | None =
 def tree_promote_subtree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Lift the subtree of every only child that has children into its parent's place."""
+    """Remove pointless middle levels: an only child with children hands them to its parent.
+
+    Codes below it lose that level. One row per remaining activity.
+    """
     return _outline(_publish(reshaping.promote_subtrees(_forest(spark, data_dir)), out_dir))
 
 
 def tree_split_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split every leaf that lasts several years into one child per year."""
+    """Make budgets annual: a leaf that runs for several years gets one child for each.
+
+    The children's amounts add up exactly, and the members go to the first. One row per new child.
+    """
     forest, children = splits.split_by_year(_forest(spark, data_dir))
     _publish(forest, out_dir)
     return children.selectExpr(
@@ -91,7 +114,10 @@ def tree_split_by_year(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def tree_split_leaf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split occupied leaves between their members and a new one; latecomers go to ``deferred``."""
+    """Make room for a new member on a taken leaf by dividing it and its budget in two.
+
+    One row per new child. A leaf is split once per run; later requests for it go to ``deferred``.
+    """
     forest, persons, requests = _member_inputs(spark, data_dir)
     forest, children, deferred = splits.split_leaves(forest, persons, requests)
     _publish(forest, out_dir, deferred=requests.join(deferred, "request_id", "left_semi"))
@@ -99,7 +125,10 @@ def tree_split_leaf(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def budget_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set budgets where the caps allow and raise the ancestors that no longer cover them."""
+    """Carry out the ``set_budget`` requests in order, lifting ancestors to cover the new amounts.
+
+    One row per activity, with its budget before and after. ``outcomes`` says why a request failed.
+    """
     before = _activities(spark, data_dir)
     funded, report = funding.update_budgets(before, _requests(spark, data_dir))
     after = Store(spark, out_dir).publish(activities=funded, outcomes=report).read("activities")
@@ -109,14 +138,20 @@ def budget_update(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def budget_update_within_ceilings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Set budgets first come, first served, so that no fixed ceiling is raised or newly broken."""
+    """Carry out the ``set_budget`` requests under the stricter rule that ceilings never give.
+
+    Earlier requests use up the room first. One row per request, with the headroom that it met.
+    """
     before = _activities(spark, data_dir)
     funded, report = funding.update_within_ceilings(before, _requests(spark, data_dir))
     return Store(spark, out_dir).publish(activities=funded, outcomes=report).read("outcomes")
 
 
 def member_add(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add members to leaves, funding an empty leaf and splitting an occupied one."""
+    """Carry out the ``add_member`` requests: a free leaf is joined and funded, a taken one split.
+
+    One row per request. A leaf takes one new member per run; later requests go to ``deferred``.
+    """
     forest, persons, requests = _member_inputs(spark, data_dir)
     forest, report = splits.add_members(forest, persons, requests)
     deferred = requests.join(report.where("outcome = 'deferred'"), "request_id", "left_semi")
@@ -129,20 +164,26 @@ def _publish_links(links: DataFrame, report: DataFrame, out_dir: str | None) ->
 
 
 def member_remove(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove members from leaves."""
+    """Carry out the ``remove_member`` requests, on leaves only. One row per remaining link."""
     return _publish_links(*members.remove_members(*_member_inputs(spark, data_dir)), out_dir)
 
 
 def member_remove_and_prune(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Remove members, delete the leaves that are left empty and repair the trees."""
+    """Carry out the ``remove_member`` requests and drop the leaves that nobody is left on.
+
+    The trees are then tidied as after a delete. One row per remaining activity.
+    """
     forest, report = members.remove_members_and_prune(*_member_inputs(spark, data_dir))
     return _outline(_publish(forest, out_dir, outcomes=report)).drop("fin")
 
 
 def member_replace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace one member of an activity by another, in request order."""
+    """Carry out the ``replace_member`` requests in order, so that a seat can change hands twice.
+
+    One row per link, with its user before and after.
+    """
     forest, persons, requests = _member_inputs(spark, data_dir)
     after = _publish_links(*members.replace_members(forest, persons, requests), out_dir)
     before = forest.links.withColumnRenamed("usr_id", "old_usr_id")
@@ -150,7 +191,10 @@ def member_replace(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def members_move(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move all members of one activity to another, in request order."""
+    """Carry out the ``move_members`` requests in order, so that members can be passed on again.
+
+    One row per link, with its activity before and after.
+    """
     forest = _forest(spark, data_dir)
     after = _publish_links(*members.move_members(forest, _requests(spark, data_dir)), out_dir)
     before = forest.links.selectExpr("mtu_id", "usr_id", "mer_id AS old_mer_id")
@@ -160,6 +204,10 @@ def members_move(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def tree_request_replay(
     spark: SparkSession, data_dir: str, wave_size: int = WAVE_SIZE, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the whole mixed log of changes in call order, resuming after the last stored wave."""
+    """Carry out all changing requests together, in call order, and publish the new forest.
+
+    A run picks up after the last stored wave. One row per resulting activity, with its links
+    counted.
+    """
     forest = replay.replay_log(*_member_inputs(spark, data_dir), Store(spark, out_dir), wave_size)
     return with_link_counts(forest.activities, forest.links)

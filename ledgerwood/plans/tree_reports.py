@@ -22,82 +22,116 @@ def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve names and codes to an activity's id, its parent's id and whether it is a leaf."""
+    """Translate the name and code of each request into ids.
+
+    One row per request, with its status, the activity and its parent, and whether it is a leaf.
+    """
     return lookups.locate(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
 def tree_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the children and the member links of each requested activity."""
+    """Tell, per request, how many children and member links its activity has."""
     return lookups.node_counts(_forest(spark, data_dir), _lookups(spark, data_dir))
 
 
 def tree_has_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each named user is a member of the named activity."""
+    """Answer, per request, whether its user takes part in its activity.
+
+    The answer is null if the user is unknown or either name is ambiguous.
+    """
     persons = read_table(spark, data_dir, "persons")
     return lookups.has_member(_forest(spark, data_dir), persons, _lookups(spark, data_dir))
 
 
 def budget_family_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the budgets of each requested activity's siblings, children and parent."""
+    """Give, per request, the amounts around its activity: siblings', children's and parent's."""
     return lookups.family_sums(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
 def budget_allowed_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap each proposed amount by the fixed budget that governs the activity."""
+    """Preview how much of each proposed amount would be granted, and under which cap.
+
+    Nothing changes, so the requests do not compete with each other.
+    """
     return lookups.allowed_amounts(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
 def clamp_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring each proposed start and stop year inside the span of the activity's parent."""
+    """Preview, per request, the years that its activity could have within its parent's span."""
     return lookups.clamp_years(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
 def tree_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each requested activity with all its descendants and their levels."""
+    """Expand each request's activity into its whole branch, one row per activity and level.
+
+    Requests that name no activity, or several, have no rows.
+    """
     return structure.subtrees(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
 def tree_level_nodes(spark: SparkSession, data_dir: str, level: int = 3) -> DataFrame:
-    """List the activities at one level of each requested subtree."""
+    """Cut across each request's branch at one ``level``; 3 gives the grandchildren."""
     return structure.level_nodes(_activities(spark, data_dir), _lookups(spark, data_dir), level)
 
 
 def tree_height(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the height and size of the subtree under every activity."""
+    """Measure the branch that starts at every activity: its levels and its activities.
+
+    Both are null on a loop, where a branch has no end.
+    """
     return structure.heights(_activities(spark, data_dir))
 
 
 def tree_orphans_and_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every activity to its root, exposing missing parents and loops."""
+    """Find the activities that no root leads to, which reports from the top would miss.
+
+    One row per activity: rooted, orphaned by a missing parent, or on or below a loop.
+    """
     return structure.trace_to_roots(_activities(spark, data_dir))
 
 
 def tree_closure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the stored ``closure`` table of all ancestor and descendant pairs."""
+    """Publish the ``closure`` table, with which any question about ancestry is a plain join.
+
+    One row per activity and each one at or above it, with their distance.
+    """
     pairs = structure.closure(_activities(spark, data_dir))
     return Store(spark, out_dir).publish(closure=pairs).read("closure")
 
 
 def tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every breach of the rules on ceilings, roots, only children, members and years."""
+    """Find where the forest breaks its own rules, one row per activity and rule.
+
+    Children must fit under a fixed budget and within their parent's years, a root must not be
+    derived, no child may be alone, and members belong on leaves.
+    """
     return structure.audit(_forest(spark, data_dir))
 
 
 def budget_fixed_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nearest fixed budget at or above every activity."""
+    """Name the fixed budget that governs each activity: its own, or the closest one above."""
     return budgets.fixed_ancestors(_activities(spark, data_dir))
 
 
 def budget_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out how far every budget can grow before it breaks a fixed ceiling."""
+    """Tell how much more each activity could get without breaking the ceiling above it.
+
+    The headroom is negative where money is already overcommitted, and null without a ceiling.
+    """
     return budgets.headroom(_activities(spark, data_dir))
 
 
 def budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute derived budgets from the leaves up and show where stored amounts have drifted."""
+    """Reveal stale totals by adding up every derived budget afresh.
+
+    One row per activity, with the stored amount, the recomputed one and the difference.
+    """
     return budgets.rollup(_activities(spark, data_dir))
 
 
 def member_budget_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the budget that each member answers for in each year."""
+    """Show how much money each member is responsible for, year by year.
+
+    A leaf's budget is spread evenly over its members and the years that it runs.
+    """
     return budgets.member_budget_by_year(_forest(spark, data_dir))
