@@ -1,16 +1,66 @@
 """Runnable jobs over a data folder's ``documents``: one report for each operator."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.llm import language_model, quality
 from ledgerwood.llm.columns import text_bytes
+from ledgerwood.llm.decontamination import find_contamination
+from ledgerwood.llm.mixing import cycling_weights, mix_sources
+from ledgerwood.llm.pii.replacement import pseudonymize
+from ledgerwood.llm.simhash import near_duplicate_groups
 from ledgerwood.llm.substring_dedup import remove_repeats
+from ledgerwood.llm.token_counts import count_tokens
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", *columns)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str, reach: float = 3.0) -> DataFrame:
+    """Whether each document is kept by quality rules that adapt to its language and source.
+
+    One row per document: its counts, whether it fails outright, and the signals that reject it.
+    """
+    measured = quality.measure(_documents(spark, data_dir, "lang", "source")).drop("text")
+    return quality.judge_measured(measured, reach=reach).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("rejected_by", ",").alias("rejected_by"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str, share: float = 1.0, seed: int = 0) -> DataFrame:
+    """The words that a mix takes of each document when the sources weigh 1, 2 and 3 in turn.
+
+    One row per document, with its source's size and target. None is taken over three times.
+    """
+    docs = _documents(spark, data_dir, "source")
+    mixed = mix_sources(docs, cycling_weights(docs), share, seed=seed)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "inclusion")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 4096
+) -> DataFrame:
+    """The bytes and tokens of each document, and whether it is over a context limit.
+
+    The tokenizer is by default piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = count_tokens(_documents(spark, data_dir), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
     """What each document loses when all passages that occur twice in the corpus are cut out.
 
@@ -25,3 +75,58 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400)
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Each document's SimHash in hex, and the lowest id among the near copies linked to it."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words, max_distance)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, states: int = 8, iterations: int = 5
+) -> DataFrame:
+    """Each document's log10 probability by a hidden Markov model, and by word counts alone.
+
+    Both learn from four fifths of the documents; the others are marked as held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    docs = _documents(spark, data_dir)
+    model = language_model.fit(docs.where(~held_out), states=states, iterations=iterations)
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 13) -> DataFrame:
+    """The words of each document that repeat a passage of the folder's ``benchmark``.
+
+    One row per document, with a digest of the items met. From 5% of its words it is contaminated.
+    """
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(_documents(spark, data_dir), benchmark, window).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many of which kinds."""
+    return pseudonymize(_documents(spark, data_dir)).select(
+        "doc_id",
+        "text",
+        F.size("surrogates").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",").alias("kinds"),
+    )
