@@ -119,10 +119,11 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     and a busy pattern's timeline is cut into slices.
     """
     keys = ["list_name", "pattern"]
-    starts = intervals.select(*keys, F.col("valid_from").alias("at"), F.struct("*").alias("entry"))
+    dated = F.struct("valid_from", F.struct("*").alias("entry"))
+    starts = intervals.select(*keys, F.col("valid_from").alias("at"), dated.alias("last"))
     # A start has no tie, which sorts it ahead of the captures of the same moment.
     fetches = probes.withColumns({"at": F.col("capture.fetched_at"), "tie": F.xxhash64("capture")})
-    timeline = running(union_all([fetches, starts]), keys, ["at", "tie"], {"entry": highest("entry")})
-    return timeline.where(
+    timeline = running(union_all([fetches, starts]), keys, ["at", "tie"], {"last": highest("last")})
+    return timeline.withColumn("entry", F.col("last.entry")).where(
         "tie IS NOT NULL AND entry IS NOT NULL AND coalesce(at < entry.valid_to, true)"
     )
