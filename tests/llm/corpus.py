@@ -1,6 +1,7 @@
 """Small corpora for the text operators. Every text here is made up."""
 
 import random
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.llm.columns import WORD
 from tests.support.tables import Rows
 
 DOCUMENTS = pa.schema(
@@ -66,3 +68,8 @@ def write_corpus(folder: Path, docs: Rows, benchmark: Iterable[dict] = ()) -> st
     pq.write_table(pa.Table.from_pylist(docs, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(list(benchmark), BENCHMARK), folder / "benchmark.parquet")
     return str(folder)
+
+
+def words_of(text: str | None, pattern: str = WORD) -> list[str]:
+    """The words of a text, with only A to Z lower-cased."""
+    return re.findall(pattern, (text or "").encode().lower().decode())
