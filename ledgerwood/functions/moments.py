@@ -1,42 +1,68 @@
 """Mean, standard deviation and sigma limits from sums that can be added in any order.
 
-Amounts are summed as whole ten-thousandths, so equal amounts have a deviation of exactly 0, an
-amount exactly on a limit is inside it, and no result depends on partitioning. Only where a group's
-turnover nears the largest money value does the variance fall back on floating point.
+Amounts are summed as whole ten-thousandths. Their squares would not fit a decimal, so an amount is
+split into a high and a low limb, whose three products are summed. All sums are exact, and so is the
+subtraction of the mean; only its result is rounded. Hence equal amounts have a deviation of exactly
+0, a small spread shows however large the amounts are, and no result depends on partitioning.
 
-The functions below read the columns named in ``MOMENTS``.
+The functions below read the columns named in ``MOMENTS``, and that of ``with_variance``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import UNITS_PER_WHOLE, to_units
 
-MOMENTS = ("n", "units", "squares", "rough_squares")
+MOMENTS = ("n", "units", "high_squares", "high_lows", "low_squares")
 
-_EXACT_BELOW = 1e37
+_LIMB = 10**10
 # Wider than the error of a few floating-point operations, so a tie never counts as a breach.
-_TIE_MARGIN = 1 + 1e-14
+_TIE_MARGIN = 1 + 2e-15
+
+
+def _divmod(whole: Column, divisor: Column | int) -> tuple[Column, Column]:
+    """Floor division of whole decimals. The division itself is exact, so nothing is rounded."""
+    rest = F.pmod(whole, F.lit(divisor))
+    return ((whole - rest) / divisor).cast("decimal(38,0)"), rest
 
 
 def moment_terms(amount: str) -> dict[str, Column]:
     """What one amount adds to each sum."""
-    units = to_units(F.col(amount))
-    rough = units.cast("double")
-    return dict(zip(MOMENTS, (F.lit(1).cast("long"), units, units * units, rough * rough)))
+    limb = F.lit(_LIMB // UNITS_PER_WHOLE)
+    high = F.call_function("div", F.col(amount), limb).cast("decimal(14,0)")
+    low = (F.col(amount) % limb * UNITS_PER_WHOLE).cast("decimal(14,0)")
+    terms = (F.lit(1).cast("long"), to_units(F.col(amount)), high * high, high * low, low * low)
+    return dict(zip(MOMENTS, terms))
 
 
 def summed_moments() -> list[Column]:
     """Aggregates that add up terms, or sums of terms."""
-    return [F.try_sum(name).alias(name) for name in MOMENTS]
-
-
-def _variance_in_units() -> Column:
-    n, units, squares, rough_squares = map(F.col, MOMENTS)
-    exact = F.try_multiply(n, squares) - F.try_multiply(units, units)
-    rough = F.greatest(n * rough_squares - F.pow(units, 2), F.lit(0.0))
-    spread = F.when(n * rough_squares < _EXACT_BELOW, exact.cast("double")).otherwise(rough)
-    return spread / n / F.greatest(n - 1, F.lit(1))
+    return [F.sum(name).alias(name) for name in MOMENTS]
+
+
+def with_variance(sums: DataFrame) -> DataFrame:
+    """Add the sample ``variance`` in squared units; 0 for a single amount.
+
+    Let the centre be the whole number nearest to the mean, and ``units = n * centre + excess``. The
+    squared distances from the centre then add up to ``squares - centre * (units + excess)``.
+    """
+    n, units, high_squares, high_lows, low_squares = map(F.col, MOMENTS)
+    half = F.shiftright(n, 1)
+    centre, rest = _divmod(units + half, n)
+    centred = sums.withColumns({"_centre": centre, "_excess": rest - half})
+
+    limbs = (*_divmod(F.col("_centre"), _LIMB), *_divmod(units + F.col("_excess"), _LIMB))
+    split = centred.withColumn("_limbs", F.array(*limbs))
+    centre_high, centre_low, total_high, total_low = (F.col("_limbs")[at] for at in range(4))
+    # Carrying leaves three limbs that are not negative, so adding them as doubles cancels nothing.
+    carry, low = _divmod(low_squares - centre_low * total_low, _LIMB)
+    crossed = 2 * high_lows - centre_high * total_low - centre_low * total_high
+    carry, middle = _divmod(crossed + carry, _LIMB)
+    high = high_squares - centre_high * total_high + carry
+    around_centre = (high.cast("double") * _LIMB + middle) * _LIMB + low
+    variance = (around_centre - F.pow("_excess", 2) / n) / F.greatest(n - 1, F.lit(1))
+    # Behind a generator, the long expression is not copied into each later filter that reads it.
+    return split.select(*sums.columns, F.explode(F.array(variance)).alias("variance"))
 
 
 def mean() -> Column:
@@ -44,13 +70,12 @@ def mean() -> Column:
 
 
 def stddev() -> Column:
-    """The sample standard deviation; 0 for a single amount."""
-    return F.sqrt(_variance_in_units()) / UNITS_PER_WHOLE
+    return F.sqrt("variance") / UNITS_PER_WHOLE
 
 
 def reach(sigmas: float) -> Column:
-    """The greatest ``departure`` that lies within ``sigmas`` deviations."""
-    return F.sqrt(_variance_in_units()) * F.col("n") * (sigmas * _TIE_MARGIN)
+    """The greatest ``departure`` that lies within ``sigmas`` deviations, to 14 digits."""
+    return F.sqrt("variance") * F.col("n") * (sigmas * _TIE_MARGIN)
 
 
 def departure(amount: str) -> Column:

@@ -1,10 +1,5 @@
 """Orders that lie more than a few sample standard deviations from their customer's mean."""
 
-from collections.abc import Iterator
-from fractions import Fraction
-from functools import partial
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +11,10 @@ from ledgerwood.functions.moments import (
     reach,
     stddev,
     summed_moments,
+    with_variance,
 )
-from ledgerwood.functions.money import UNITS_PER_WHOLE
-from ledgerwood.operators.folds import fold_groups
 from ledgerwood.operators.joins import skew_join, union_all
-from ledgerwood.operators.running import lenient_total, running
+from ledgerwood.operators.running import running, total
 from ledgerwood.sources.scratch import stage, stage_and_count
 
 _ORDER = ["purchase_id", "customer_id", "amount"]
@@ -33,15 +27,15 @@ def moment_rows(purchases: DataFrame) -> DataFrame:
 
 def _customers_with_outliers(purchases: DataFrame, sigmas: float) -> DataFrame:
     """Their moments, ``least`` and ``greatest`` amount, and the ``reach`` of a normal one."""
-    return (
+    customers = (
         moment_rows(purchases)
         .groupBy("customer_id")
         .agg(*summed_moments(), F.min("amount").alias("least"), F.max("amount").alias("greatest"))
         # No amount of n lies further out than sqrt(n) deviations, which spares most of the work.
         .where(F.col("n") > sigmas**2)
-        .withColumn("reach", reach(sigmas))
-        .where(F.greatest(departure("greatest"), -departure("least")) > F.col("reach"))
     )
+    measured = with_variance(customers).withColumn("reach", reach(sigmas))
+    return measured.where(F.greatest(departure("greatest"), -departure("least")) > F.col("reach"))
 
 
 def _outside(amount: str) -> Column:
@@ -84,11 +78,12 @@ def alerts_on_arrival(rows: DataFrame, sigmas: float = 3, min_history: int = 10)
 
     A row without a purchase id brings in the summed moments of a customer's earlier orders.
     """
-    history = {name: lenient_total(name) for name in MOMENTS}
+    sums = {name: total(name) for name in MOMENTS}
+    histories = running(rows, ["customer_id"], ["purchase_id"], sums, inclusive=False)
     return (
-        running(rows, ["customer_id"], ["purchase_id"], history, inclusive=False)
+        with_variance(histories.where(F.col("n") >= min_history))
         .withColumn("reach", reach(sigmas))
-        .where((F.col("n") >= min_history) & _outside("amount"))
+        .where(_outside("amount"))
         .select(
             *_ORDER,
             F.col("n").alias("history_count"),
@@ -98,61 +93,23 @@ def alerts_on_arrival(rows: DataFrame, sigmas: float = 3, min_history: int = 10)
     )
 
 
-def _clip_sorted(sigmas: float, orders: Iterator[tuple]) -> Iterator[dict]:
-    """Clip one customer's orders, sorted by amount: what is kept is always one stretch of them."""
-    orders = list(orders)
-    units = [int(order.amount * UNITS_PER_WHOLE) for order in orders]
-    total, squares = sum(units), sum(u * u for u in units)
-    start, stop = 0, len(units)
-    for sweep in count(1):
-        n = stop - start
-        limit = Fraction(sigmas) ** 2 * n * (n * squares - total * total)
-        removed = []
-        while start < stop and (n * units[start] - total) ** 2 * (n - 1) > limit:
-            removed.append(start)
-            start += 1
-        while start < stop and (n * units[stop - 1] - total) ** 2 * (n - 1) > limit:
-            stop -= 1
-            removed.append(stop)
-        if not removed:
-            return
-        for index in removed:
-            total -= units[index]
-            squares -= units[index] ** 2
-            yield orders[index]._asdict() | {"removed_in": sweep}
-
-
-def _clip_by_aggregates(orders: DataFrame, customers: DataFrame, sigmas: float) -> DataFrame:
-    """Clip customers of any size. A sweep only reads their orders and narrows one range each."""
-    sweeps, active = [], True
-    orders = stage(skew_join(orders, customers, "customer_id", "left_semi"))
-    while active:
-        sweeps.append(customers.withColumn("removed_in", F.lit(len(sweeps) + 1)))
-        kept = _still_in_play(orders, customers).where(~_outside("amount"))
-        customers, active = stage_and_count(_customers_with_outliers(kept, sigmas))
-    removed = _still_in_play(orders, union_all(sweeps)).where(_outside("amount"))
-    return removed.select(*_ORDER, "removed_in")
-
-
 def _still_in_play(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(orders, customers, "customer_id").where("amount BETWEEN least AND greatest")
 
 
-def sigma_clipping(purchases: DataFrame, sigmas: float = 3, task_rows: int = 50_000) -> DataFrame:
+def sigma_clipping(purchases: DataFrame, sigmas: float = 3) -> DataFrame:
     """Repeat the rule on what is left until nothing falls out; ``removed_in`` counts the sweeps.
 
-    Customers with up to ``task_rows`` orders are finished in one sorted pass. Larger ones take one
-    distributed aggregate per sweep.
+    What a customer keeps is always one range of amounts. A sweep is one aggregate that narrows the
+    ranges of the customers who are not yet done, so no order is rewritten.
     """
-    orders, is_large = purchases.select(*_ORDER), F.col("n") > task_rows
-    customers, any_large = stage_and_count(_customers_with_outliers(orders, sigmas), is_large)
-    removed = fold_groups(
-        skew_join(orders, customers.where(~is_large), "customer_id", "left_semi"),
-        "customer_id",
-        ["amount"],
-        partial(_clip_sorted, sigmas),
-        "purchase_id BIGINT, customer_id BIGINT, amount DECIMAL(19,4), removed_in INT",
-    )
-    if not any_large:
-        return removed
-    return removed.unionByName(_clip_by_aggregates(orders, customers.where(is_large), sigmas))
+    orders = purchases.select(*_ORDER)
+    customers = stage(_customers_with_outliers(orders, sigmas))
+    orders = stage(skew_join(orders, customers, "customer_id", "left_semi"))
+    sweeps, active = [], True
+    while active:
+        sweeps.append(customers.withColumn("removed_in", F.lit(len(sweeps) + 1)))
+        kept = _still_in_play(orders, customers).where(~_outside("amount"))
+        customers, active = stage_and_count(_customers_with_outliers(kept, sigmas))
+    removed = _still_in_play(orders, union_all(sweeps)).where(_outside("amount"))
+    return removed.select(*_ORDER, "removed_in")

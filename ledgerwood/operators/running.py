@@ -36,11 +36,6 @@ def total(value: Column | str) -> Measure:
     return Measure(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
-def lenient_total(value: Column | str) -> Measure:
-    """A total that does not fail on overflow, for callers that can tell when it has overflowed."""
-    return Measure(value, F.try_sum, lambda a, b: F.coalesce(F.try_add(a, b), a, b))
-
-
 def lowest(value: Column | str) -> Measure:
     return Measure(value, F.min, F.least)
 

@@ -1,18 +1,22 @@
 """The sigma rule at its boundaries, and clipping against exact arithmetic."""
 
 from collections import defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from itertools import count
+from math import sqrt
+from pathlib import Path
 from statistics import mean, variance
 
 import pytest
 
 from ledgerwood.operators import outliers
-from ledgerwood.plans.outliers import outlier_sigma_clipping
-from ledgerwood.sources.tables import read_table
+from ledgerwood.plans.outliers import outlier_days_report, outlier_rows, outlier_sigma_clipping
+from ledgerwood.plans.streams import stream_outlier_alerts
 from tests.support.runs import runs_of
-from tests.support.tables import Rows, assert_same_rows, frame, read_rows
+from tests.support.tables import Rows, assert_same_rows, frame, read_rows, write_tables
 
 LARGEST = Decimal("999999999999999.9999")
 
@@ -49,11 +53,61 @@ def test_clipping(run):
     assert_same_rows(run.rows, clip_exactly(read_rows(run.data_dir, "purchases")))
 
 
-def test_customers_too_large_for_a_task_are_clipped_alike(spark, datasets):
-    expected = clip_exactly(read_rows(datasets["awkward"], "purchases"))
-    assert max(row["removed_in"] for row in expected) > 2
-    purchases = read_table(spark, datasets["awkward"], "purchases")
-    assert_same_rows(outliers.sigma_clipping(purchases, task_rows=20), expected)
+def small_spreads_on_large_amounts(job, spark, _: str, out_dir: str):
+    histories = [
+        [centre - step for step in steps]
+        for centre in map(Decimal, ("1e3", "5e13", "1e14", "-1e14", LARGEST, 1000 - LARGEST))
+        for unit in (Decimal(1), Decimal("0.0001"))
+        for steps in ([0, unit] * 5, [0, unit] * 15 + [1000 * unit], [0] * 30 + [unit, 99 * unit])
+    ]
+    amounts = [(n, amount) for n, history in enumerate(histories) for amount in history]
+    days = (datetime(2020, 1, 1) + timedelta(n) for n in count())
+    purchases = [
+        {"purchase_id": n, "customer_id": customer, "amount": amount, "ord_time": next(days)}
+        for n, (customer, amount) in enumerate(amounts)
+    ]
+    persons = [{"person_id": n, "full_name": str(n)} for n in range(len(histories))]
+    return job(spark, write_tables(Path(out_dir), purchases=purchases, persons=persons))
+
+
+def exact_outliers(purchases: Rows, on_arrival: bool = False) -> dict[int, float]:
+    """The standard deviation that each outlier is measured by, by its purchase id."""
+    found = {}
+    for place, row in enumerate(purchases):
+        known = purchases[:place] if on_arrival else purchases
+        amounts = [Fraction(r["amount"]) for r in known if r["customer_id"] == row["customer_id"]]
+        if len(amounts) >= 10:
+            if (Fraction(row["amount"]) - mean(amounts)) ** 2 > 9 * variance(amounts):
+                found[row["purchase_id"]] = sqrt(variance(amounts))
+    return found
+
+
+@runs_of(partial(small_spreads_on_large_amounts, outlier_rows), "empty")
+def test_outliers_are_exact_at_every_magnitude(run):
+    expected = exact_outliers(read_rows(run.store.root, "purchases"))
+    assert len(expected) == 24
+    assert {row["purchase_id"]: row["stddev_amt"] for row in run.rows} == pytest.approx(expected)
+
+
+@runs_of(partial(small_spreads_on_large_amounts, stream_outlier_alerts), "empty")
+def test_alerts_are_exact_at_every_magnitude(run):
+    expected = exact_outliers(read_rows(run.store.root, "purchases"), on_arrival=True)
+    assert len(expected) == 36
+    assert {row["purchase_id"]: row["stddev_amt"] for row in run.rows} == pytest.approx(expected)
+
+
+@runs_of(partial(small_spreads_on_large_amounts, outlier_days_report), "empty")
+def test_outlier_days_are_exact_at_every_magnitude(run):
+    purchases = read_rows(run.store.root, "purchases")
+    expected = [purchases[n]["ord_time"].date() for n in exact_outliers(purchases)]
+    assert sorted(row["order_date"] for row in run.rows) == expected
+
+
+@runs_of(partial(small_spreads_on_large_amounts, outlier_sigma_clipping), "empty")
+def test_clipping_is_exact_at_every_magnitude(run):
+    expected = clip_exactly(read_rows(run.store.root, "purchases"))
+    assert max(row["removed_in"] for row in expected) == 2
+    assert_same_rows(run.rows, expected)
 
 
 @pytest.mark.parametrize("centre", ["0.1", "-7.7777", "123456789012.3456"])
