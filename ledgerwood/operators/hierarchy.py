@@ -129,7 +129,8 @@ def climb(nodes: DataFrame, folds: Mapping[str, str] | None = None, label: str =
     merged = _folded({**folds, "stops": "concat(lower.stops, array(upper.node))"})
     merged += ["least(lower.lowest, upper.lowest) AS lowest", f"{_LOOP} AS loop"]
     stretches = nodes.selectExpr("node", "up", f"{label} AS lowest", "BIGINT(NULL) AS loop", *folds)
-    stretches = stretches.join(nodes.selectExpr("up AS node").distinct(), "node", "left_semi")
+    # Unless staged, they stay partitioned by this join, and Spark could not split the next one.
+    stretches = stage(stretches.join(nodes.selectExpr("up AS node").distinct(), "node", "semi"))
     walks, finished, passes = stretches, [], []
     while True:
         walks = walks.withColumn("stops", F.array().cast("array<bigint>"))
