@@ -5,6 +5,8 @@ the buyers to a grid of bounded size, the best of several starts on that grid gi
 Lloyd's steps over all buyers finish the fit.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +84,8 @@ def _centres(points: DataFrame, count: int) -> np.ndarray:
     for _ in range(_MAX_STEPS):
         previous, (centres, _) = centres, _means(points, _nearest(centres))
         if _squared_distances(centres, previous).min(axis=1).max() < _TOLERANCE**2:
-            break
+            return centres
+    warnings.warn(f"the segments still move after {_MAX_STEPS} steps", RuntimeWarning, stacklevel=3)
     return centres
 
 

@@ -63,13 +63,16 @@ def month_end_history(trades: DataFrame, quotes: DataFrame, through: date) -> Da
             F.sum(F.col("held_qty") * F.col("open_price")).alias("cost"),
             F.sum("profit").alias("profit"),
         )
-        .withColumn("month", F.explode(F.sequence("opened", month_number(F.lit(through)))))
     )
+    last = month_number(F.lit(through))
+    # The month of its first trade brings in all of an instrument's months, even those spent flat.
+    is_first = F.col("opened") == F.min("opened").over(Window.partitionBy("instrument_id"))
+    blocks = blocks.withColumn("until", F.when(is_first, last).otherwise(F.least("closed", last)))
+    blocks = blocks.withColumn("month", F.explode(F.sequence("opened", "until")))
     prices = closing_prices(quotes, through, month_number("quote_date").alias("month"))
-    closed = F.col("closed") <= F.col("month")
 
     def still_open(name: str) -> Column:
-        return F.sum(F.when(closed, 0).otherwise(F.col(name)))
+        return F.sum(F.when(F.col("closed") <= F.col("month"), 0).otherwise(F.col(name)))
 
     return (
         union_all([blocks, prices])
@@ -77,9 +80,10 @@ def month_end_history(trades: DataFrame, quotes: DataFrame, through: date) -> Da
         .agg(
             still_open("held_qty").alias("qty"),
             F.try_divide(still_open("cost"), still_open("held_qty")).alias("avg_cost"),
-            F.sum(F.when(closed, F.col("profit"))).alias("realized"),
+            F.expr("sum(profit) FILTER (WHERE closed = month) AS realized"),
             F.max("market_price").alias("market_price"),
         )
+        .withColumn("realized", F.sum("realized").over(_so_far("month")))
         .withColumn("market_price", F.last("market_price", True).over(_so_far("month")))
         .withColumn("month_end", month_end(F.col("month")))
         .where(F.isnotnull("qty") & (F.col("month_end") <= through))
