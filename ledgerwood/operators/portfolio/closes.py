@@ -1,5 +1,6 @@
 """A stored close, with positions and open lots, that later trades carry forward."""
 
+from collections.abc import Callable
 from datetime import date, datetime, time
 from typing import NamedTuple
 
@@ -18,18 +19,27 @@ from ledgerwood.operators.portfolio.ledger import (
     with_open_qty,
 )
 from ledgerwood.sources.keyed import KeyedTable
-from ledgerwood.sources.scratch import stage
+from ledgerwood.sources.scratch import stage, stage_and_count
 from ledgerwood.sources.store import Commit, Draft, Store
 
 
 def _extent(entries: DataFrame) -> DataFrame:
     return entries.groupBy("instrument_id").agg(
         F.count("*").alias("trade_count"),
+        F.bit_xor(F.xxhash64(*ENTRY_COLUMNS)).alias("checksum"),
         F.struct(*(F.min(name).alias(name) for name in LEDGER_ORDER)).alias("earliest"),
         F.struct(*(F.max(name).alias(name) for name in LEDGER_ORDER)).alias("latest"),
     )
 
 
+def _disagreeing(positions: DataFrame, entries: DataFrame) -> DataFrame:
+    """The instruments whose stored position was not made of exactly these entries."""
+    tally = F.struct("trade_count", "checksum")
+    stored = positions.select("instrument_id", tally.alias("stored"))
+    actual = _extent(entries).select("instrument_id", tally.alias("actual"))
+    return stored.join(actual, INSTRUMENT, "full").where("NOT stored <=> actual").select(*INSTRUMENT)
+
+
 def _settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The positions after ``entries``, and the open lots as entries that can be settled again.
 
@@ -49,13 +59,13 @@ def _settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 class PositionBook:
     """The tables ``positions`` and ``open_lots`` of a store.
 
-    A position has ``qty``, ``avg_cost``, unrounded ``realized``, ``trade_count``, and in ``latest``
-    a date and id that none of its trades comes after.
+    A position has ``qty``, ``avg_cost``, unrounded ``realized``, the ``trade_count`` and
+    ``checksum`` of its trades, and in ``latest`` a date and id that none of them comes after.
     """
 
     def __init__(self, store: Store):
         self.positions = KeyedTable(store, "positions", INSTRUMENT)
-        self.lots = KeyedTable(store, "open_lots", ["trade_id"])
+        self.lots = KeyedTable(store, "open_lots", ["trade_id"], bucket_by=INSTRUMENT)
         self._spark = store.spark
 
     def open(self, draft: Draft, entries: DataFrame) -> None:
@@ -63,42 +73,62 @@ class PositionBook:
         positions, lots = _settle(entries)
         self._merge(draft, positions.join(_extent(entries), INSTRUMENT).drop("earliest"), lots)
 
-    def roll_forward(self, draft: Draft, arrivals: DataFrame, booked: DataFrame) -> None:
-        """Merge new ledger entries into the close; ``booked`` are those that it already includes.
+    def roll_forward(
+        self,
+        draft: Draft,
+        arrivals: DataFrame,
+        history_of: Callable[[DataFrame], DataFrame],
+        stale: DataFrame | None = None,
+    ) -> None:
+        """Merge new ledger entries into the close. ``history_of`` gives instruments' other entries.
 
-        An instrument continues from its open lots. Only if an arrival may belong before one of its
-        booked trades is its history read and restated.
+        An instrument continues from its open lots. Its history is read and restated only if an
+        arrival may belong before one of its booked trades, or if it is among the ``stale``.
         """
-        prior = self.positions.read().select(
-            "instrument_id", F.struct("realized", "trade_count", "latest").alias("prior")
+        stale = arrivals.select(*INSTRUMENT).limit(0) if stale is None else stale
+        sums = F.struct("realized", "trade_count", "checksum", "latest").alias("prior")
+        prior = (
+            self.positions.read(only=arrivals.select(*INSTRUMENT).union(stale))
+            .select("instrument_id", sums)
+            .join(stale.withColumn("stale", F.lit(True)), INSTRUMENT, "full")
         )
         changed = stage(
             _extent(arrivals)
-            .join(prior, INSTRUMENT, "left")
-            .withColumn("restated", F.col("earliest") < F.col("prior.latest"))
+            .join(prior, INSTRUMENT, "full")
+            .withColumn("restated", F.expr("coalesce(stale, earliest < prior.latest)"))
+            .selectExpr("instrument_id", "restated", "IF(restated, NULL, prior) AS prior")
         )
-        marks = changed.select("instrument_id", "restated")
-        old_lots = skew_join(self.lots.read(), marks, INSTRUMENT)
-        history = skew_join(booked, marks.where("restated"), INSTRUMENT)
-        entries = union_all([arrivals, old_lots.where("NOT restated"), history])
-        positions, lots = _settle(stage(entries.select(*ENTRY_COLUMNS)))
-        carried = or_zero(F.when(~F.col("restated"), F.col("prior.realized")))
-        updated = positions.join(changed, INSTRUMENT).select(
-            "instrument_id",
-            "qty",
-            "avg_cost",
-            (carried + F.col("realized")).alias("realized"),
-            (or_zero("prior.trade_count") + F.col("trade_count")).alias("trade_count"),
-            F.greatest("latest", "prior.latest").alias("latest"),
+        old_lots = self.lots.read(only=changed)
+        continued = skew_join(old_lots, changed.where("NOT restated"), INSTRUMENT, "left_semi")
+        trades = arrivals.unionByName(history_of(changed.where("restated")))
+        entries = stage(union_all([trades, continued.withColumn("is_lot", F.lit(True))]))
+        positions, lots = _settle(entries.select(*ENTRY_COLUMNS))
+        updated = (
+            positions.join(_extent(entries.where("is_lot IS NULL")), INSTRUMENT)
+            .join(changed, INSTRUMENT)
+            .select(
+                "instrument_id",
+                "qty",
+                "avg_cost",
+                (or_zero("prior.realized") + F.col("realized")).alias("realized"),
+                (or_zero("prior.trade_count") + F.col("trade_count")).alias("trade_count"),
+                or_zero("prior.checksum").bitwiseXOR(F.col("checksum")).alias("checksum"),
+                F.greatest("latest", "prior.latest").alias("latest"),
+            )
         )
-        self._merge(draft, updated, lots, old_lots)
+        self._merge(draft, updated, lots, stale, old_lots)
 
     def _merge(
-        self, draft: Draft, positions: DataFrame, lots: DataFrame, old_lots: DataFrame | None = None
+        self,
+        draft: Draft,
+        positions: DataFrame,
+        lots: DataFrame,
+        old_positions: DataFrame | None = None,
+        old_lots: DataFrame | None = None,
     ) -> None:
         concurrently(
             self._spark,
-            lambda: self.positions.upsert(draft, positions),
+            lambda: self.positions.upsert(draft, positions, replacing=old_positions),
             lambda: self.lots.upsert(draft, lots, replacing=old_lots),
         )
 
@@ -126,8 +156,9 @@ def advance_close(store: Store, trades: DataFrame, first_close: date, as_of: dat
     """Roll the store's last close forward to ``as_of`` and compare the two.
 
     An empty store first gets the close of ``first_close``, as it was known on that day. A share is
-    ``restated`` if it has a trade that was dated, but not yet booked, by the earlier close. If
-    neither the date nor the bookings have moved since the last run, nothing is written.
+    ``restated`` if the trades dated by the earlier close are no longer those that it was made of.
+    That is checked and not taken from booking times, since a trade may land long after its own. If
+    neither the date nor the trades have changed since the last run, nothing is written.
     """
     book = PositionBook(store)
     if not store.latest():
@@ -140,20 +171,24 @@ def advance_close(store: Store, trades: DataFrame, first_close: date, as_of: dat
         raise ValueError(f"the close of {stored.dated_by} cannot be rolled back to {as_of}")
     last_booking = trades.agg(F.max("booked_at")).first()[0] or datetime.min
     wanted = _Coverage(as_of, max(last_booking, stored.booked_by))
-    if wanted != stored or not store.latest().number:
-        booked = ledger_entries(trades.where(stored.includes()))
+    booked = trades.where(stored.includes())
+    stale, n_stale = stage_and_count(_disagreeing(book.positions.read(), ledger_entries(booked)))
+
+    def history_of(instruments: DataFrame) -> DataFrame:
+        return ledger_entries(skew_join(booked, instruments, INSTRUMENT, "left_semi"))
+
+    if wanted != stored or n_stale or not store.latest().number:
         arrivals = ledger_entries(trades.where(wanted.includes() & ~stored.includes()))
         with store.commit(wanted.label()) as draft:
-            book.roll_forward(draft, stage(arrivals), booked)
+            book.roll_forward(draft, stage(arrivals), history_of, stale)
 
     earlier = store.commits()[-2]
-    before = _Coverage.of(earlier)
-    late = ledger_entries(trades.where(~before.includes()), before.dated_by)
-    prior = book.positions.read_at(earlier).selectExpr("instrument_id", "qty AS prior_qty")
+    prior = book.positions.read_at(earlier)
+    late = _disagreeing(prior, ledger_entries(trades, _Coverage.of(earlier).dated_by))
     return (
         book.positions.read()
-        .join(prior, INSTRUMENT, "left")
-        .join(late.selectExpr("instrument_id", "true AS restated").distinct(), INSTRUMENT, "left")
+        .join(prior.selectExpr("instrument_id", "qty AS prior_qty"), INSTRUMENT, "left")
+        .join(late.withColumn("restated", F.lit(True)), INSTRUMENT, "left")
         .fillna({"prior_qty": 0, "restated": False})
         .withColumn("realized", to_four_places("realized"))
         .select("instrument_id", "prior_qty", "qty", "avg_cost", "realized", "restated")

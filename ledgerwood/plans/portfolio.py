@@ -140,4 +140,4 @@ def quotes_upsert(
             table.upsert(draft, prices.daily_quotes(quotes.where(~is_recent)))
     with store.commit("merge") as draft:
         table.upsert(draft, prices.winning_changes(table.read(), quotes.where(is_recent)))
-    return prices.merge_actions(store.commits()[0].read("quotes"), table.read())
+    return prices.merge_actions(table.read_at(store.commits()[0]), table.read())

@@ -1,10 +1,11 @@
 """Jobs that drain a feed into stored tables and return their state afterwards.
 
 With an ``inbox`` a job takes whatever has arrived there since its last run in the same ``out_dir``.
-Without one it backfills: the stored table in ``data_dir`` is fed through in several deliveries.
+Without one it backfills: the stored table in ``data_dir`` is fed through in several deliveries, and
+a later run feeds the rows that it has gained.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 from functools import partial
 
@@ -19,6 +20,7 @@ from ledgerwood.operators.trees.members import member_index
 from ledgerwood.operators.trees.requests import user_index
 from ledgerwood.plans.sales import GIFT_THRESHOLD
 from ledgerwood.sources.feeds import backfill, read_feed
+from ledgerwood.sources.schemas import SCHEMAS
 from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
@@ -44,16 +46,23 @@ def _consume(
     job: Callable[..., DataStreamWriter],
     state_partitions: int | None = None,
 ) -> Store:
-    store = Store(spark, out_dir)
-    if inbox:
-        arrivals = [inbox]
-    else:
-        rows, order = read_table(spark, data_dir, table), F.expr(ARRIVAL_ORDER[table])
-        arrivals = backfill(rows, order, f"{store.root}/backfill", BACKFILL_DELIVERIES)
-    for folder in arrivals:
-        writer = job(read_feed(spark, folder, table), store=store).trigger(availableNow=True)
-        start(spark, writer, state_partitions).awaitTermination()
-    return store
+    def drain(store: Store, arrivals: Iterable[str]) -> Store:
+        for folder in arrivals:
+            writer = job(read_feed(spark, folder, table), store=store).trigger(availableNow=True)
+            start(spark, writer, state_partitions).awaitTermination()
+        return store
+
+    def feed(store: Store, rows: DataFrame) -> Store:
+        order = F.expr(ARRIVAL_ORDER[table])
+        return drain(store, backfill(rows, order, f"{store.root}/backfill", BACKFILL_DELIVERIES))
+
+    if not inbox:
+        return feed(Store(spark, out_dir), read_table(spark, data_dir, table))
+    store = drain(Store(spark, out_dir), [inbox])
+    if store.latest():
+        return store
+    # Nothing has arrived yet. An empty batch in scratch space gives the empty tables to report.
+    return feed(Store(spark), spark.createDataFrame([], SCHEMAS[table]))
 
 
 def stream_trade_ingest(

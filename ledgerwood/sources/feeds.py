@@ -5,36 +5,60 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.sources.files import literal
 from ledgerwood.sources.schemas import SCHEMAS
+from ledgerwood.sources.scratch import stage_and_count
 from ledgerwood.sources.store import Store
 
+# By default Spark skips a file dated a week before the newest, as a moved or restored one may be.
+_ANY_AGE = "365000d"
+
 
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream all files under ``inbox`` with a table's declared schema. Files must appear whole."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def backfill(rows: DataFrame, arrival: Column, folder: str, deliveries: int) -> Iterator[str]:
     """Deliver a stored table to an inbox in stretches of ``arrival``, a number.
 
-    Yields the inbox after each delivery, for the caller to drain. The stretches are cut once and
-    kept in ``folder``, so a run that follows a stop delivers just the rest.
+    Yields the inbox after each delivery, for the caller to drain. The stretches are kept in
+    ``folder``, so a later run delivers what a stop left over, and then the rows that the table has
+    gained. A delivery cannot be taken back, so it fails if the table has lost or changed a row.
     """
     depot = Store(rows.sparkSession, folder)
     inbox = f"{depot.root}/inbox"
-    if not depot.latest():
-        shares = [step / deliveries for step in range(1, deliveries + 1)]
-        cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-        delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
-        with depot.commit() as draft:
-            if cuts:
-                labelled = rows.withColumn("delivery", F.format_string("%06d", delivery))
-                draft.write("rows", labelled, partition_by=["delivery"])
-            else:
-                draft.write("rows/delivery=000000", rows)
     depot.files.make_folder(inbox)
-    if depot.files.glob(inbox, "*"):
-        yield inbox
-    for pending in depot.files.glob(depot.latest().path, "rows/delivery=*"):
-        depot.files.move(pending, f"{inbox}/{pending.rpartition('=')[2]}")
+    if depot.latest():
+        if depot.files.glob(inbox, "*"):
+            yield inbox
+        yield from _deliver(depot, inbox)
+        reader = rows.sparkSession.read.schema(rows.schema)
+        delivered = reader.parquet(literal(inbox), recursiveFileLookup=True)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"rows delivered to {inbox} are gone from the table; start a new store")
+        rows, gained = stage_and_count(rows.exceptAll(delivered))
+        if not gained:
+            return
+    _cut(depot, rows, arrival, deliveries)
+    yield from _deliver(depot, inbox)
+
+
+def _cut(depot: Store, rows: DataFrame, arrival: Column, deliveries: int) -> None:
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
+    with depot.commit() as draft:
+        if cuts:
+            labelled = rows.withColumn("delivery", F.format_string("%06d", delivery))
+            draft.write("rows", labelled, partition_by=["delivery"])
+        else:
+            draft.write("rows/delivery=000000", rows)
+
+
+def _deliver(depot: Store, inbox: str) -> Iterator[str]:
+    cut = depot.latest()
+    for pending in depot.files.glob(cut.path, "rows/delivery=*"):
+        depot.files.move(pending, f"{inbox}/{cut.number:06d}-{pending.rpartition('=')[2]}")
         yield inbox

@@ -24,6 +24,9 @@ class Files:
         found = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

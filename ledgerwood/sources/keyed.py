@@ -1,26 +1,102 @@
-"""Upserts and deletes on a stored table, at a write cost that follows the size of the change."""
+"""Stored tables that a small batch reads and changes at a cost that follows the batch.
+
+Rows lie in one folder per hash bucket, so a read for some keys opens only their buckets. A new table
+takes its number of buckets from the session's ``STATE_BUCKETS`` and keeps it.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import inf
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwood.operators.joins import skew_join
 from ledgerwood.sources.store import Commit, Draft, Store
 
+STATE_BUCKETS = "spark.ledgerwood.stateBuckets"
+BUCKET = "bucket"
+
+_DEFAULT_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How a table is divided. Each commit records it as a fact under the table's name."""
+
+    keys: list[str]
+    bucket_by: list[str]
+    buckets: int
+
+    @classmethod
+    def of(
+        cls, name: str, commits: list[Commit], keys: Sequence[str], bucket_by: Sequence[str]
+    ) -> "_Layout":
+        if name in commits[0].facts:
+            return cls(**commits[0].facts[name])
+        buckets = commits[0].store.spark.conf.get(STATE_BUCKETS, str(_DEFAULT_BUCKETS))
+        return cls(list(keys), list(bucket_by), int(buckets))
+
+    def write(self, draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+        draft.facts[table] = asdict(self)
+        # Rebalancing gathers a bucket's rows into few files, but splits a bucket that is large.
+        placed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        return draft.write(table, placed, partition_by=[BUCKET]).drop(BUCKET)
+
+    def select(self, only: DataFrame | None, *tables: DataFrame) -> list[DataFrame]:
+        """The rows of each table whose ``bucket_by`` occurs in ``only``; without it, all."""
+        if only is not None:
+            wanted = only.select(*self.bucket_by).distinct()
+            buckets = [bucket for (bucket,) in only.select(self._bucket()).distinct().collect()]
+            tables = [
+                skew_join(rows.where(F.col(BUCKET).isin(buckets)), wanted, self.bucket_by, "semi")
+                .select(*rows.columns)
+                for rows in tables
+            ]
+        return [rows.drop(BUCKET) for rows in tables]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table that commits only add to, and that is read by the values of ``bucket_by``."""
+
+    store: Store
+    name: str
+    bucket_by: Sequence[str]
+
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as read back."""
+        return self._layout([*self._commits(), draft]).write(draft, self.name, rows)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All committed rows, or those whose ``bucket_by`` occurs in ``only``."""
+        commits = self._commits()
+        rows = self.store.read_all(self.name, commits)
+        return self._layout(commits).select(only, rows)[0]
+
+    def _commits(self) -> list[Commit]:
+        return [commit for commit in self.store.commits() if self.name in commit.schemas]
+
+    def _layout(self, commits: list[Commit]) -> _Layout:
+        return _Layout.of(self.name, commits, [], self.bucket_by)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, kept as a full copy plus the changes since.
 
     Every ``fold_every`` commits the changes are folded into a new full copy, which bounds the
-    files that a read opens and the versions that one key can have.
+    files that a read opens and the versions that one key can have. ``bucket_by`` is the key unless
+    reads go by another column; a row that changes in that column must be among those it replaces.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
     fold_every: int = 16
 
     @property
@@ -28,11 +104,8 @@ class KeyedTable:
         return f"{self.name}_changes"
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``only``."""
-        rows = self._merged(self._since_full_copy())
-        if only is None:
-            return rows
-        return rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        """The current rows, or those whose ``bucket_by`` occurs in ``only``."""
+        return self._merged(self._since_full_copy(), only)
 
     def read_at(self, commit: Commit) -> DataFrame:
         """The rows as an earlier commit left them."""
@@ -41,16 +114,21 @@ class KeyedTable:
     def upsert(self, draft: Draft, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``. Keys of ``replacing`` that are not among them are deleted."""
         commits = self._since_full_copy()
+        layout = self._layout([*commits, draft])
         if not commits:
-            draft.write(self.name, rows)
+            layout.write(draft, self.name, rows)
             return
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
-            deletes = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
+            deletes = replacing.select(*dict.fromkeys([*self.keys, *layout.bucket_by]))
+            deletes = deletes.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
-        draft.write(self._changes, changes.withColumn("_commit", F.lit(draft.number)))
+        layout.write(draft, self._changes, changes.withColumn("_commit", F.lit(draft.number)))
         if len(commits) >= self.fold_every:
-            draft.write(self.name, self._merged([*commits, draft]))
+            layout.write(draft, self.name, self._merged([*commits, draft]))
+
+    def _layout(self, commits: list[Commit]) -> _Layout:
+        return _Layout.of(self.name, commits, self.keys, self.bucket_by or self.keys)
 
     def _since_full_copy(self, through: float = inf) -> list[Commit]:
         commits = [commit for commit in self.store.commits() if commit.number <= through]
@@ -59,12 +137,14 @@ class KeyedTable:
                 return commits[start:]
         return []
 
-    def _merged(self, commits: list[Commit]) -> DataFrame:
+    def _merged(self, commits: list[Commit], only: DataFrame | None = None) -> DataFrame:
         full_copy = self.store.read_all(self.name, commits[:1])
+        layout = self._layout(commits)
         later = [commit for commit in commits[1:] if self._changes in commit.schemas]
         if not later:
-            return full_copy
+            return layout.select(only, full_copy)[0]
         changes = self.store.read_all(self._changes, later)
+        full_copy, changes = layout.select(only, full_copy, changes)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"), "_deleted")
         changed = (
             changes.withColumn("_age", F.row_number().over(newest_first))

@@ -1,5 +1,7 @@
-"""The declared columns of every input table."""
+"""The declared columns of every input table, and holding rows to them."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -127,3 +129,32 @@ SCHEMAS: dict[str, StructType] = {
         type_fin=_INT,
     ),
 }
+
+
+class SchemaMismatch(ValueError):
+    """A table lacks a declared column or holds it under another type."""
+
+
+def require_columns(rows: DataFrame, schema: StructType, table: str) -> None:
+    """Raise ``SchemaMismatch`` unless every declared column is present with its declared type."""
+    found = dict(rows.dtypes)
+    problems = [
+        f"{field.name} is {found.get(field.name, 'missing')}, "
+        f"declared {field.dataType.simpleString()}"
+        for field in schema
+        if found.get(field.name) != field.dataType.simpleString()
+    ]
+    if problems:
+        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Hold ``rows`` to a table's schema: types fail at once, a forbidden null when it is read."""
+    schema = SCHEMAS[table]
+    require_columns(rows, schema, table)
+    guarded = {
+        field.name: F.coalesce(field.name, F.raise_error(f"{table}.{field.name} must not be null"))
+        for field in schema
+        if not field.nullable
+    }
+    return rows.select(*schema.names).withColumns(guarded)

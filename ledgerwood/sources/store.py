@@ -7,7 +7,8 @@ folders with a marker. Nothing is overwritten or removed, and one writer at a ti
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
+from typing import Any
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -16,10 +17,11 @@ from pyspark.sql.types import StructType
 
 from ledgerwood.concurrency import concurrently
 from ledgerwood.sources.files import Files, literal
+from ledgerwood.sources.schemas import conform
 from ledgerwood.sources.scratch import scratch_folder
-from ledgerwood.sources.tables import conform
 
 _MARKER = "_COMMITTED"
+_FACTS = "_facts"
 
 
 class Commit:
@@ -33,10 +35,23 @@ class Commit:
         self.label = unquote(label)
 
     @cached_property
-    def schemas(self) -> dict[str, dict]:
-        """The schema of each table, as the marker records it."""
+    def _marker(self) -> dict[str, dict]:
         return json.loads(self.store.files.read_text(f"{self.path}/{_MARKER}"))
 
+    @cached_property
+    def schemas(self) -> dict[str, dict]:
+        """The schema of each table."""
+        return {table: schema for table, schema in self._marker.items() if table != _FACTS}
+
+    @cached_property
+    def facts(self) -> dict[str, Any]:
+        """Small JSON values that were committed with the tables, and take no Spark job to read."""
+        return self._marker.get(_FACTS, {})
+
+    def is_batch_of(self, table: str) -> bool:
+        """Whether ``Store.append_once`` made this commit, to add to that table."""
+        return self.label.startswith(f"{table}.")
+
     def read(self, table: str) -> DataFrame:
         return self.store.read_all(table, [self])
 
@@ -46,7 +61,7 @@ class Draft(Commit):
 
     def __init__(self, store: "Store", number: int, label: str):
         super().__init__(store, f"{number:010d}-{uuid4().hex[:12]}-{quote(label, safe='')}")
-        self.schemas = {}
+        self.schemas, self.facts = {}, {}
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one table and return it as read back."""
@@ -66,11 +81,13 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self.files = Files(spark, self.root)
+        # A commit never changes, so its marker is read only once.
+        self._commit_in = cache(partial(Commit, self))
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         markers = self.files.glob(self.root, f"*/{_MARKER}")
-        return [Commit(self, marker.split("/")[-2]) for marker in markers]
+        return [self._commit_in(marker.split("/")[-2]) for marker in markers]
 
     def latest(self) -> Commit | None:
         commits = self.commits()
@@ -85,7 +102,8 @@ class Store:
         latest = self.latest()
         draft = Draft(self, latest.number + 1 if latest else 0, label)
         yield draft
-        self.files.write_text(f"{draft.path}/{_MARKER}", json.dumps(draft.schemas))
+        marker = json.dumps({**draft.schemas, _FACTS: draft.facts})
+        self.files.write_text(f"{draft.path}/{_MARKER}", marker)
 
     def publish(self, **tables: DataFrame) -> Commit:
         """Replace the named tables in one step."""
@@ -117,4 +135,6 @@ class Store:
         if not holding:
             raise FileNotFoundError(f"no table {table} in {self.root}")
         reader = self.spark.read.schema(StructType.fromJson(holding[-1].schemas[table]))
+        # Partition folders under several commits would otherwise count as a conflict.
+        reader = reader.option("ignoreInvalidPartitionPaths", "true")
         return reader.parquet(*(literal(f"{commit.path}/{table}") for commit in holding))

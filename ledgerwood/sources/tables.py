@@ -2,32 +2,63 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerwood.concurrency import concurrently
-from ledgerwood.sources.schemas import SCHEMAS
+from ledgerwood.operators.joins import union_all
+from ledgerwood.sources.files import Files
+from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.schemas import SCHEMAS, require_columns
+from ledgerwood.sources.store import Store
 
 ORIGIN = ("origin_file", "origin_row")
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it under another type."""
+def _stored(store: Store, table: str) -> DataFrame | None:
+    """A table as its store holds it now, whichever way it is kept there."""
+    holding = [commit for commit in store.commits() if table in commit.schemas]
+    if not holding:
+        return None
+    if keys := holding[-1].facts.get(table, {}).get("keys"):
+        unknown = ["STRING(NULL) AS origin_file", "BIGINT(NULL) AS origin_row"]
+        return KeyedTable(store, table, keys).read().selectExpr("*", *unknown)
+    batches = list(takewhile(lambda commit: commit.is_batch_of(table), reversed(holding)))
+    parts = [store.read_all(table, batches)] if batches else []
+    if len(batches) < len(holding):
+        whole = holding[-len(batches) - 1].read(table)
+        parts.append(whole.where("zone = 'clean'") if "zone" in whole.columns else whole)
+    return union_all(map(_with_origin, parts))
 
 
-def require_columns(rows: DataFrame, schema: StructType, table: str) -> None:
-    """Raise ``SchemaMismatch`` unless every declared column is present with its declared type."""
-    found = dict(rows.dtypes)
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, "
-        f"declared {field.dataType.simpleString()}"
-        for field in schema
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+def _with_origin(rows: DataFrame) -> DataFrame:
+    origin = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return rows.withColumns(dict(zip(ORIGIN, origin)))
+
+
+def _folders(spark: SparkSession, data_dir: str) -> list[Store]:
+    is_list = "," in data_dir and not Files(spark, data_dir).exists(data_dir)
+    return [Store(spark, folder) for folder in (data_dir.split(",") if is_list else [data_dir])]
+
+
+def _find(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    for folder in _folders(spark, data_dir):
+        path = f"{folder.root}/{table}.parquet"
+        if folder.files.exists(path):
+            break
+        rows = _stored(folder, table)
+        if rows is not None and set(SCHEMAS[table].names) <= set(rows.columns):
+            return rows
+    return _with_origin(spark.read.parquet(path))
+
+
+def read_id_counters(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The next free ids according to each store in ``data_dir`` that keeps them, if any does."""
+    stored = (_stored(folder, "id_counters") for folder in _folders(spark, str(data_dir)))
+    counters = [rows.drop(*ORIGIN) for rows in stored if rows is not None]
+    return union_all(counters) if counters else None
 
 
 def read_table(
@@ -35,12 +66,13 @@ def read_table(
 ) -> DataFrame:
     """Read the declared columns of ``<data_dir>/<table>.parquet``, a file or a folder.
 
-    ``with_origin`` adds the file and row number of each row, which tell exact copies apart.
+    ``data_dir`` may also be a job's store, or several folders and stores with commas between them.
+    The first that holds the table is read; of a load, that is its clean rows. ``with_origin`` adds
+    the file and row number of each row, which tell exact copies apart.
     """
-    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    rows = _find(spark, str(data_dir), table)
     require_columns(rows, SCHEMAS[table], table)
-    origin = ["_metadata.file_path AS origin_file", "_metadata.row_index AS origin_row"]
-    return rows.selectExpr(*SCHEMAS[table].names, *(origin if with_origin else []))
+    return rows.select(*SCHEMAS[table].names, *(ORIGIN if with_origin else ()))
 
 
 def read_tables(
@@ -51,18 +83,6 @@ def read_tables(
     return concurrently(spark, *(partial(read, table) for table in tables))
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Hold ``rows`` to a table's schema: types fail at once, a forbidden null when it is read."""
-    schema = SCHEMAS[table]
-    require_columns(rows, schema, table)
-    guarded = {
-        field.name: F.coalesce(field.name, F.raise_error(f"{table}.{field.name} must not be null"))
-        for field in schema
-        if not field.nullable
-    }
-    return rows.select(*schema.names).withColumns(guarded)
-
-
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Arrange rows so that written files are sorted by ``keys`` and their ranges do not overlap.
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerwood.operators.joins import skew_join
 from ledgerwood.session import SHUFFLE_PARTITIONS
-from ledgerwood.sources.scratch import staging_scope
+from ledgerwood.sources.scratch import stage, staging_scope
 from ledgerwood.sources.store import Draft, Store
 
 
@@ -32,6 +34,33 @@ def commit_each_batch(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
+def admit_in_order(draft: Draft, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows of an ordered feed whose id is above all earlier batches' ids, each id once.
+
+    A repeated or late row would count twice or out of turn, and what follows from it cannot be
+    taken back. It goes to the table ``refused`` instead, with the number of its refused ``copies``.
+    """
+    earlier = draft.store.latest()
+    last_id = earlier.facts.get("last_id") if earlier else None
+    is_new = F.isnotnull(id_column) & (F.lit(True) if last_id is None else F.col(id_column) > last_id)
+    row = F.struct(*batch.columns)
+    versions = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+    firsts = batch.where(is_new).groupBy(id_column).agg(F.min(row).alias("first"))
+    admitted = row.eqNullSafe(F.col("first"))
+    judged = skew_join(versions, firsts, id_column, "left").select(
+        *batch.columns,
+        admitted.alias("admitted"),
+        (F.col("copies") - admitted.cast("long")).alias("copies"),
+    )
+    seen = Observation()
+    highest = F.greatest(F.max(id_column), F.lit(last_id)).alias("last_id")
+    judged = stage(judged.observe(seen, highest, F.sum("copies").alias("refused")))
+    draft.facts["last_id"] = seen.get["last_id"]
+    if seen.get["refused"]:
+        draft.write("refused", judged.where("copies > 0").drop("admitted"))
+    return judged.where("admitted").select(*batch.columns)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None
 ) -> StreamingQuery:

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwood.concurrency import concurrently
-from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.trees.members import change_members, member_calls
 from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Draft, Store
-from ledgerwood.streaming.commits import commit_each_batch
+from ledgerwood.streaming.commits import admit_in_order, commit_each_batch
 
 
 def link_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "activity_members", ["mtu_id"])
+    return KeyedTable(store, "activity_members", ["mtu_id"], bucket_by=["mer_id"])
 
 
 def apply_member_changes(
@@ -22,8 +21,8 @@ def apply_member_changes(
     """Merge removals, replacements and moves into the links, and append their ``outcomes``.
 
     ``index`` and ``users`` are a ``member_index`` and a ``user_index``; stage them, as every batch
-    reads them. An empty store starts from ``first_links``. A batch writes only the links of the
-    activities that it names.
+    reads them. An empty store starts from ``first_links``. A batch reads and writes only the links
+    of the activities that it names. A request that comes again or out of turn goes to ``refused``.
     """
     links = link_table(store)
     if not store.latest():
@@ -31,9 +30,9 @@ def apply_member_changes(
             links.upsert(first, first_links)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        calls = member_calls(batch, index, users)
-        named = calls.selectExpr("explode(array(m_id, other_id)) AS mer_id").distinct()
-        touched = stage(skew_join(links.read(), named, "mer_id", "left_semi"))
+        calls = member_calls(admit_in_order(draft, batch, "request_id"), index, users)
+        named = calls.selectExpr("explode(array(m_id, other_id)) AS mer_id").dropna()
+        touched = stage(links.read(only=named))
         changed, outcomes = change_members(touched.select(*first_links.columns), calls)
         concurrently(
             store.spark,

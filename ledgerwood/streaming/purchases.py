@@ -1,12 +1,14 @@
 """The order feed, which must arrive in ``purchase_id`` order: outlier alerts and firm milestones.
 
 Both jobs judge each order by the sums before it. Per-key streaming state would put a dominant
-customer or firm on one task, so the sums are kept in tables and open a sliced running total.
+customer or firm on one task, so the sums are kept in tables and open a sliced running total. An
+order that comes again or out of turn goes to ``refused``.
 """
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwood.concurrency import concurrently
@@ -18,7 +20,7 @@ from ledgerwood.operators.sales import FIRM_YEAR, first_crossings, staff_orders
 from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Draft, Store
-from ledgerwood.streaming.commits import commit_each_batch
+from ledgerwood.streaming.commits import admit_in_order, commit_each_batch
 
 
 def _with_opening_rows(draft: Draft, rows: DataFrame, sums: KeyedTable) -> DataFrame:
@@ -32,6 +34,7 @@ def alert_on_outliers(
     history = KeyedTable(store, "history", ["customer_id"])
 
     def judge(draft: Draft, batch: DataFrame) -> None:
+        batch = admit_in_order(draft, batch, "purchase_id")
         rows = _with_opening_rows(draft, moment_rows(batch), history)
         concurrently(
             store.spark,
@@ -49,15 +52,14 @@ def announce_firms(
     totals = KeyedTable(store, "totals", FIRM_YEAR)
 
     def announce(draft: Draft, batch: DataFrame) -> None:
-        orders = _with_opening_rows(draft, staff_orders(persons, batch), totals)
+        orders = staff_orders(persons, admit_in_order(draft, batch, "purchase_id"))
+        orders = _with_opening_rows(draft, orders.withColumn("announced", F.lit(False)), totals)
         crossings = first_crossings(orders, threshold)
-        if draft.number:
-            crossings = crossings.join(store.read_all("announcements"), FIRM_YEAR, "left_anti")
-        sums = orders.groupBy(*FIRM_YEAR).agg(exact_sum("amount", 4).alias("amount"))
-        concurrently(
-            store.spark,
-            lambda: draft.write("announcements", crossings),
-            lambda: totals.upsert(draft, sums),
+        news = draft.write(
+            "announcements", crossings.join(orders.where("announced"), FIRM_YEAR, "left_anti")
         )
+        firms = union_all([orders, news.withColumn("announced", F.lit(True))]).groupBy(*FIRM_YEAR)
+        sums = exact_sum("amount", 4).alias("amount"), F.bool_or("announced").alias("announced")
+        totals.upsert(draft, firms.agg(*sums))
 
     return commit_each_batch(purchases, store, announce)

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.verdicts import fails, first_that_applies
 from ledgerwood.operators.portfolio.closes import PositionBook
-from ledgerwood.operators.portfolio.ledger import ledger_entries, trade_requirements
+from ledgerwood.operators.portfolio.ledger import INSTRUMENT, ledger_entries, trade_requirements
 from ledgerwood.operators.screening import refuse_dangling
+from ledgerwood.sources.keyed import AppendedTable
 from ledgerwood.sources.store import Draft, Store
 from ledgerwood.streaming.commits import commit_each_batch
 
 
-def _append_unseen(draft: Draft, table: str, trades: DataFrame, batch_ids: tuple) -> DataFrame:
-    """Append the distinct ``trades`` that the table lacks, and return them.
+def _unseen(draft: Draft, table: str, trades: DataFrame, batch_ids: tuple) -> DataFrame:
+    """Those of the distinct ``trades`` that a stored table lacks.
 
     The stored table is the memory, so a copy is caught however late it comes. Only row groups that
     overlap the batch's range of ids are read.
@@ -22,7 +22,7 @@ def _append_unseen(draft: Draft, table: str, trades: DataFrame, batch_ids: tuple
     if draft.number:
         stored = draft.store.read_all(table).where(F.col("trade_id").between(*batch_ids))
         trades = trades.join(stored, "trade_id", "left_anti")
-    return draft.write(table, trades)
+    return trades
 
 
 def _id_range(batch: DataFrame) -> tuple:
@@ -41,10 +41,9 @@ def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> Da
             instruments.select("instrument_id"),
         ).withColumnRenamed("outcome", "reason")
         ids, valid = _id_range(batch), F.isnull("reason")
-        concurrently(
-            store.spark,
-            lambda: _append_unseen(draft, "ledger", judged.where(valid).drop("reason"), ids),
-            lambda: _append_unseen(draft, "quarantine", judged.where(~valid), ids),
+        draft.write_all(
+            ledger=_unseen(draft, "ledger", judged.where(valid).drop("reason"), ids),
+            quarantine=_unseen(draft, "quarantine", judged.where(~valid), ids),
         )
 
     return commit_each_batch(trades, store, ingest)
@@ -52,12 +51,13 @@ def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> Da
 
 def track_positions(trades: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the store's ``PositionBook`` equal to a full recomputation over all trades so far."""
-    book = PositionBook(store)
+    book, ledger = PositionBook(store), AppendedTable(store, "ledger", INSTRUMENT)
 
     def track(draft: Draft, batch: DataFrame) -> None:
-        arrivals = _append_unseen(draft, "ledger", ledger_entries(batch), _id_range(batch))
+        unseen = _unseen(draft, ledger.name, ledger_entries(batch), _id_range(batch))
+        arrivals = ledger.append(draft, unseen)
         if draft.number:
-            book.roll_forward(draft, arrivals, store.read_all("ledger"))
+            book.roll_forward(draft, arrivals, ledger.read)
         else:
             book.open(draft, arrivals)
 

@@ -40,7 +40,7 @@ def track_latest_transactions(
     def upsert(draft: Draft, batch: DataFrame) -> None:
         latest = banking.latest_transactions(batch)
         if draft.number:
-            stored = table.read().select("client_id", recency.alias("stored"))
+            stored = table.read(only=batch).select("client_id", recency.alias("stored"))
             is_news = F.isnull("stored") | (recency > F.col("stored"))
             latest = latest.join(stored, "client_id", "left").where(is_news)
         columns = ["client_id", "txn_id", "ts", "txn_type", "amount", "doc_id", "doc_number"]

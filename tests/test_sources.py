@@ -18,10 +18,10 @@ from ledgerwood.operators.screening import clean_rows, quarantined_rows
 from ledgerwood.plans import banking, loads
 from ledgerwood.sources.delimited import read_extract, write_extract
 from ledgerwood.sources.keyed import KeyedTable
-from ledgerwood.sources.schemas import SCHEMAS
+from ledgerwood.sources.schemas import SCHEMAS, SchemaMismatch
 from ledgerwood.sources.scratch import stage, staging_scope
 from ledgerwood.sources.store import Store
-from ledgerwood.sources.tables import SchemaMismatch, read_table
+from ledgerwood.sources.tables import read_table
 from tests.support.runs import runs_of
 from tests.support.tables import assert_same_rows, frame, read_rows, rows_of, write_tables
 
