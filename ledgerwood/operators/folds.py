@@ -102,13 +102,17 @@ def fold_groups(
     return _in_order(rows, [key], order).mapInArrow(run, schema)
 
 
+def largest_group(rows: DataFrame, group: str) -> int:
+    return rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+
+
 def in_waves(requests: DataFrame, group: str, order: str, size: int) -> list[DataFrame]:
     """Cut a log into waves that hold at most ``size`` consecutive requests of each group.
 
     Requests that see each other's results cannot run side by side. Applying the waves in turn
     keeps that order while no task holds more than one wave of a group. Usually there is one wave.
     """
-    longest = requests.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    longest = largest_group(requests, group)
     if longest <= size:
         return [requests]
     queued = stage(numbered(requests, [group], [order], "_turn"))

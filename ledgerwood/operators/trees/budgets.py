@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.money import exact_sum, or_zero
 from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.trees.forest import DERIVED, Forest, families, is_fixed, leaves
+from ledgerwood.operators.trees.forest import BUDGET, DERIVED, Forest, families, is_fixed, leaves
 from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage
 
@@ -44,18 +44,13 @@ class Ceilings:
         return found.select(*rows.columns, "fixed_id", "fixed_fin", distance)
 
 
-def cap(fixed_fin: Column, distance: Column, sibling_sum: Column) -> Column:
-    """The most that an activity may get, given its ceiling; null if nothing limits it.
+def own_cap() -> Column:
+    """The most that an activity with its ceiling and ``sibling_sum`` attached may get, or null.
 
     A fixed activity is capped by its own budget, the child of a fixed one by what its siblings
     leave over, and any other by the budget of its nearest fixed ancestor.
     """
-    return (fixed_fin - F.when(distance == 1, sibling_sum).otherwise(0)).cast(_TOTAL)
-
-
-def own_cap() -> Column:
-    """The ``cap`` of an activity that has its ceiling and its ``sibling_sum`` attached."""
-    return cap(F.col("fixed_fin"), F.col("distance"), F.col("sibling_sum"))
+    return F.expr("fixed_fin - IF(distance = 1, sibling_sum, 0)").cast(_TOTAL)
 
 
 def fixed_ancestors(activities: DataFrame) -> DataFrame:
@@ -108,6 +103,12 @@ def rollup(activities: DataFrame) -> DataFrame:
     )
 
 
+def with_rolled_budgets(activities: DataFrame, rolled: DataFrame) -> DataFrame:
+    """The activities with the budgets that ``rollup`` recomputed."""
+    amounts = rolled.select("m_id", F.col("rolled_fin").cast(BUDGET).alias("fin"))
+    return activities.drop("fin").join(amounts, "m_id").select(*activities.columns)
+
+
 def member_budget_by_year(forest: Forest) -> DataFrame:
     """Each member's yearly share of the leaves' budgets, split evenly over members and years."""
     members = forest.links.selectExpr("mer_id AS m_id", "usr_id").dropna().distinct()

@@ -19,10 +19,11 @@ BUDGET = "decimal(18,4)"
 
 @dataclass(frozen=True)
 class Forest:
-    """The activities and the links to their members."""
+    """The activities, the links to their members and, if it was stored, its ``id_counters``."""
 
     activities: DataFrame
     links: DataFrame
+    counters: DataFrame | None = None
 
     @classmethod
     def stored_in(cls, commit: Commit) -> "Forest":

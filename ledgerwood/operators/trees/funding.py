@@ -59,13 +59,28 @@ class Budget:
         return top.parent is not None
 
     def cap(self) -> Decimal | None:
-        """The limit that ``budgets.cap`` computes for a whole table."""
+        """The limit that ``budgets.own_cap`` computes for a whole table."""
         ceiling = self if self.fixed else next((a for a in self.ancestors() if a.fixed), None)
         if ceiling is None or ceiling.fin is None:
             return None
         taken = ceiling.children_sum - (self.fin or 0) if ceiling is self.parent else 0
         return ceiling.fin - taken
 
+    def headroom(self) -> Decimal | None:
+        """The slack of the ancestors through the first fixed one, as in ``budgets.headroom``."""
+        slack = Decimal(0)
+        for above in self.ancestors():
+            slack += (above.fin or 0) - above.children_sum
+            if above.fixed:
+                return slack
+        return None
+
+    def lift_derived_ancestors(self) -> None:
+        for above in self.ancestors():
+            if above.fixed or (above.fin or 0) >= above.children_sum:
+                break
+            above.assign(above.children_sum)
+
     def assign(self, fin: Decimal) -> None:
         if self.parent:
             self.parent.children_sum += fin - (self.fin or 0)
@@ -96,22 +111,23 @@ def fund_up_to_cap(target: Budget, fin: Decimal) -> Verdict:
 
 def fund_within_ceilings(target: Budget, fin: Decimal) -> Verdict:
     """Set a budget only if no fixed ceiling is raised or newly broken; also give the headroom."""
-    headroom, slack = None, Decimal(0)
-    for above in target.ancestors():
-        slack += (above.fin or 0) - above.children_sum
-        if above.fixed:
-            headroom = slack
-            break
-    growth = fin - (target.fin or 0)
+    headroom, growth = target.headroom(), fin - (target.fin or 0)
     if growth > 0 and (target.fixed or (headroom is not None and growth > headroom)):
         return Verdict("over_ceiling", headroom)
     if growth < 0 and target.fixed and target.child_count and fin < target.children_sum:
         return Verdict("below_children", headroom)
     target.assign(fin)
-    for above in target.ancestors():
-        if growth <= 0 or above.fixed or (above.fin or 0) >= above.children_sum:
-            break
-        above.assign(above.children_sum)
+    if growth > 0:
+        target.lift_derived_ancestors()
+    return Verdict(headroom=headroom)
+
+
+def fund_from_headroom(target: Budget, fin: Decimal) -> Verdict:
+    """Give a new activity as much of ``fin`` as its ceiling still has room for."""
+    headroom = target.headroom()
+    target.assign(fin if headroom is None else min(fin, max(headroom, Decimal(0))))
+    if target.fin > 0 and not target.loops():
+        target.lift_derived_ancestors()
     return Verdict(headroom=headroom)
 
 
@@ -157,12 +173,36 @@ def _pool_nodes(activities: DataFrame, closes_pool: Column) -> DataFrame:
     return as_nodes(activities).withColumns({"pool": F.col("mer_node"), "closed": closes_pool})
 
 
-def _paths(wave: DataFrame, pools: Climb, budgets: DataFrame) -> DataFrame:
-    """The budgets of a wave's targets and of all their ancestors in the same pool."""
-    above = pools.ancestors(wave.select("up", "pool")).join(pools.parents, ["node", "pool"], "semi")
-    touched = wave.select("mer_node", "pool").union(above).distinct()
+def _paths(calls: DataFrame, pools: Climb, activities: DataFrame) -> DataFrame:
+    """The budgets of the calls' targets and of all their ancestors in the same pool."""
+    above = pools.ancestors(calls.select("up", "pool")).join(pools.parents, ["node", "pool"], "semi")
+    touched = calls.select("mer_node", "pool").union(above).distinct()
     columns = ["pool", "mer_node", "mer_parent", "fin", "children_sum", "child_count"]
-    return budgets.join(touched, "mer_node").select(*columns, is_fixed().alias("fixed"))
+    budgets = with_children(activities).join(touched, "mer_node")
+    return budgets.select(*columns, is_fixed().alias("fixed"))
+
+
+def _judge_waves(
+    waves: list[DataFrame], paths: DataFrame, fund: FundingRule
+) -> tuple[DataFrame, DataFrame]:
+    """The final budgets of ``paths`` and the verdicts. No wave goes back to the whole forest."""
+
+    def judge(wave: DataFrame, budgets: DataFrame) -> DataFrame:
+        rows = union_all([budgets, wave.drop("up", "obstacle")])
+        fold = partial(_judge_in_order, fund)
+        return stage(fold_groups(rows, "pool", ["request_id"], fold, _RESULTS))
+
+    if len(waves) == 1:
+        results = judge(waves[0], paths)
+        return results, results.where("request_id IS NOT NULL")
+    paths, verdicts = stage(paths), []
+    walk = climb(as_nodes(paths))
+    for wave in waves:
+        named = wave.select("mer_node", "pool").union(walk.ancestors(wave.select("up", "pool")))
+        results = judge(wave, paths.join(named.distinct(), ["mer_node", "pool"]))
+        verdicts.append(results.where("request_id IS NOT NULL"))
+        paths = stage(_overlay(paths, results, "fin", "children_sum"))
+    return paths, union_all(verdicts)
 
 
 def _apply_in_order(
@@ -179,19 +219,11 @@ def _apply_in_order(
     )
     placed = pools.finish(_pool_nodes(calls, F.lit(False))).withColumn("obstacle", obstacle)
     placed = stage(placed.select("request_id", "mer_node", "up", "pool", "asked_fin", "obstacle"))
-    verdicts = [placed.where("obstacle IS NOT NULL")]
-    waves = in_waves(placed.where("obstacle IS NULL"), "pool", "request_id", wave_size)
-    budgets = with_children(activities)
-    for wave in waves:
-        rows = union_all([_paths(wave, pools, budgets), wave.drop("up", "obstacle")])
-        judge = partial(_judge_in_order, fund)
-        results = stage(fold_groups(rows, "pool", ["request_id"], judge, _RESULTS))
-        verdicts.append(results.where("request_id IS NOT NULL"))
-        budgets = _overlay(budgets, results, "fin", "children_sum")
-        if wave is not waves[-1]:
-            budgets = stage(budgets)
-    report = union_all(verdicts).select("request_id", "obstacle", "headroom")
-    return budgets.select(*activities.columns), report
+    valid = placed.where("obstacle IS NULL")
+    waves = in_waves(valid, "pool", "request_id", wave_size)
+    budgets, verdicts = _judge_waves(waves, _paths(valid, pools, activities), fund)
+    report = union_all([placed.where("obstacle IS NOT NULL"), verdicts])
+    return _overlay(activities, budgets, "fin"), report.select("request_id", "obstacle", "headroom")
 
 
 def _budget_calls(activities: DataFrame, requests: DataFrame) -> DataFrame:
@@ -200,11 +232,14 @@ def _budget_calls(activities: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def set_budgets(
-    activities: DataFrame, calls: DataFrame, wave_size: int = WAVE_SIZE
+    activities: DataFrame,
+    calls: DataFrame,
+    wave_size: int = WAVE_SIZE,
+    fund: FundingRule = fund_up_to_cap,
 ) -> tuple[DataFrame, DataFrame]:
     """``update_budgets`` for calls that have a ``status``, node, parent and ``asked_fin``."""
     pools = climb(_pool_nodes(activities, F.lit(False)), _POOL_FOLDS)
-    funded, verdicts = _apply_in_order(activities, calls, pools, fund_up_to_cap, wave_size)
+    funded, verdicts = _apply_in_order(activities, calls, pools, fund, wave_size)
     return funded, outcomes(verdicts, F.col("obstacle"))
 
 

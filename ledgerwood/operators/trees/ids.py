@@ -10,6 +10,7 @@ from ledgerwood.operators.running import numbered
 from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.requests import ACTIVITY_KEY, of_kind
 from ledgerwood.sources.scratch import stage
+from ledgerwood.sources.store import Draft
 
 # Where each id sequence starts in an empty store.
 FIRST_IDS = {"m_id": 1000, "usr_id": 300, "mer_node": 2500, "mtu_id": 700}
@@ -26,7 +27,8 @@ def _next_ids(used: DataFrame) -> DataFrame:
 def id_counters(forest: Forest, persons: DataFrame | None = None) -> DataFrame:
     """One row with the next free value of each id.
 
-    Dangling pointers count as used, or a new activity would adopt orphans and stray links.
+    Dangling pointers count as used, or a new activity would adopt orphans and stray links. So does
+    everything below the forest's stored counters, which remember the ids of deleted rows.
     """
     used = [
         forest.activities.selectExpr("m_id", "greatest(mer_node, mer_parent) AS mer_node"),
@@ -34,9 +36,20 @@ def id_counters(forest: Forest, persons: DataFrame | None = None) -> DataFrame:
     ]
     if persons is not None:
         used.append(persons.selectExpr("person_id AS usr_id"))
+    if forest.counters is not None:
+        used.append(forest.counters.selectExpr(*(f"{name} - 1 AS {name}" for name in FIRST_IDS)))
     return _next_ids(union_all(used))
 
 
+def record_counters(draft: Draft, before: Forest) -> None:
+    """Write ``id_counters`` that are past every id of a forest and of the draft that changes it."""
+    both = (
+        rows.unionByName(draft.read(name)) if name in draft.schemas else rows
+        for name, rows in before.tables().items()
+    )
+    draft.write("id_counters", id_counters(Forest(*both, before.counters)))
+
+
 class FreeIds(NamedTuple):
     """The start of an unused range of each id."""
 

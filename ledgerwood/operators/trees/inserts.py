@@ -1,28 +1,28 @@
-"""Adding activities in request order, without visiting the requests one by one.
+"""Adding activities in request order, each request seeing the earlier ones.
 
 Which request adds a name and code, and under which parent, follows from request ids alone. Years,
-caps and links then flow down from parent to child, one generation of new activities at a time.
+caps and links then flow down from parent to child. Each connected set of new activities is settled
+on its own, in one pass whatever its depth; a large one takes a bounded wave at a time, and then
+falls apart into the subtrees that are left.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.money import capped, or_zero
 from ledgerwood.functions.verdicts import first_that_applies
+from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
+from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import running, total
-from ledgerwood.operators.trees.budgets import Ceilings, cap
-from ledgerwood.operators.trees.forest import (
-    BUDGET,
-    Forest,
-    is_fixed,
-    relink,
-    with_children,
-    with_parent,
-    with_sibling_sum,
-    years_within_parent,
-)
+from ledgerwood.operators.trees.budgets import Ceilings
+from ledgerwood.operators.trees.forest import BUDGET, FIXED, Forest, families, relink, with_parent
+from ledgerwood.operators.trees.funding import fund_from_headroom, set_budgets
 from ledgerwood.operators.trees.ids import FreeIds
 from ledgerwood.operators.trees.requests import (
     ACTIVITY_KEY,
@@ -31,20 +31,33 @@ from ledgerwood.operators.trees.requests import (
     look_up,
     of_kind,
 )
-from ledgerwood.sources.scratch import stage, stage_and_count
-
-# What an activity hands down to a new child. Its two sums leave out activities added in this run.
-_LEGACY = (
-    "mer_parent",
-    "year_start",
-    "year_stop",
-    "fixed_fin",
-    "distance",
-    "sibling_sum",
-    "children_sum",
-    "added_fin",
-    "members",
-)
+from ledgerwood.operators.trees.structure import as_nodes
+from ledgerwood.sources.scratch import stage
+
+CAPS = ("allowed", "headroom")
+
+_YEARS = ("year_start", "year_stop")
+# What an activity hands down to a new child.
+_LEGACY = {
+    "mer_parent": "bigint",
+    "year_start": "int",
+    "year_stop": "int",
+    "fin": BUDGET,
+    "fixed_fin": BUDGET,
+    "distance": "int",
+    "links_from": "bigint",
+    "links": "bigint",
+}
+
+
+def years_within(asked: dict, parent: dict) -> dict:
+    """``forest.years_within_parent`` for one activity."""
+    start, stop = (parent[name] for name in _YEARS)
+
+    def fits(year: int | None) -> bool:
+        return start is None or stop is None or year is not None and start <= year <= stop
+
+    return {name: asked[name] if fits(asked[name]) else parent[name] for name in _YEARS}
 
 
 def _resolve(activities: DataFrame, requests: DataFrame, ids: FreeIds) -> DataFrame:
@@ -83,70 +96,105 @@ def _stored_parents(forest: Forest, ceilings: Ceilings, calls: DataFrame) -> Dat
         forest.links.groupBy(F.col("mer_id").alias("m_id"))
         .agg(F.count("*").alias("links"), F.count("usr_id").alias("users"))
         .where("users > 0")
-        .selectExpr("m_id", "struct(m_id AS mer_id, links) AS members")
+        .selectExpr("m_id", "m_id AS links_from", "links")
     )
-    parents = with_sibling_sum(ceilings.attach(with_children(named, activities)), activities)
-    parents = parents.join(members, "m_id", "left").withColumn("added_fin", F.lit(0))
-    return stage(parents.select("mer_node", *_LEGACY))
-
-
-def _with_added_uncles(children: DataFrame, generation: DataFrame) -> DataFrame:
-    """Add ``uncles_fin``: the budgets that earlier requests gave to new siblings of the parent."""
-    uncles = generation.selectExpr("mer_parent AS grandparent", "request_id", "added_fin")
-    asking = children.withColumn("grandparent", F.col("parent.mer_parent"))
-    timeline = union_all([asking, uncles.where("grandparent IS NOT NULL")])
-    summed = running(timeline, ["grandparent"], ["request_id"], {"added_fin": total("added_fin")})
-    others = or_zero("added_fin") - or_zero("parent.added_fin")
-    return summed.where("m_id IS NOT NULL").select(*children.columns, others.alias("uncles_fin"))
-
-
-def _inherit(children: DataFrame) -> DataFrame:
-    """Apply the legacy in ``parent``. Rows without one keep what they requested."""
-    parent = F.col("parent")
-    limit = cap(parent.fixed_fin, parent.distance, parent.sibling_sum + F.col("uncles_fin"))
-    fin = capped(F.col("fin"), limit).cast(BUDGET)
-    legacy = {
-        **years_within_parent(),
-        "fixed_fin": F.when(is_fixed(), fin).otherwise(parent.fixed_fin),
-        "distance": F.when(is_fixed(), 0).otherwise(parent.distance + 1),
-        "sibling_sum": or_zero(parent.children_sum),
-        "children_sum": F.lit(0),
-        "added_fin": fin,
-        "members": F.when(F.col("m_id") == F.col("eldest"), parent.members),
-    }
-    waiting = parent.isNull() & F.isnotnull("mer_parent")
-    return children.withColumns({**legacy, "fin": fin, "waiting": waiting}).drop("parent")
-
-
-def _settle(added: DataFrame, stored: DataFrame) -> DataFrame:
-    """Work out the years, budget and members of every new activity, parents before children.
-
-    A cap under a fixed grandparent needs all of that grandparent's new children settled. They are
-    always settled together, so stored parents with such a cap simply sit out the first pass.
+    return stage(ceilings.attach(named).join(members, "m_id", "left").select("mer_node", *_LEGACY))
+
+
+def _with_family_fin(waiting: DataFrame, settled_fins: DataFrame) -> DataFrame:
+    """Add ``family_fin``: what a settled grandparent's children hold at each request's turn.
+
+    That matters only under a fixed grandparent, whose waiting children are capped by it alone.
     """
+    ceiling = F.col("parent.fixed_fin")
+    uncles = waiting.where("parent.distance = 0").withColumn("fin", capped(F.col("fin"), ceiling))
+    amounts = union_all([settled_fins, uncles]).where("mer_parent IS NOT NULL")
+    amounts = amounts.selectExpr("mer_parent AS grandparent", "request_id", "fin AS family_fin")
+    waiting_parents = waiting.selectExpr("mer_node AS mer_parent", "mer_parent AS grandparent")
+    asking = skew_join(waiting, waiting_parents, "mer_parent", "left").withColumn(
+        "grandparent", F.coalesce("grandparent", "parent.mer_parent")
+    )
+    timeline = stage(union_all([asking, amounts]))
+    summed = running(timeline, ["grandparent"], ["request_id"], {"family_fin": total("family_fin")})
+    return summed.where("m_id IS NOT NULL")
+
+
+def _inherit(rows: Iterator[tuple]) -> Iterator[dict]:
+    """Take connected new activities in request order and yield the legacy of each."""
+    legacies, children_fin = {}, Counter()
+    for row in rows:
+        parent = legacies.get(row.mer_parent) or {n: getattr(row, f"parent_{n}") for n in _LEGACY}
+        limit, distance, grandparent = parent["fixed_fin"], parent["distance"], parent["mer_parent"]
+        if limit is not None and distance == 1:
+            family_fin = children_fin[grandparent] if grandparent in legacies else row.family_fin
+            limit -= (family_fin or 0) - (parent["fin"] or 0)
+        fin = row.fin if row.fin is None or limit is None else min(row.fin, limit)
+        children_fin[row.mer_parent] += fin or 0
+        legacy = legacies[row.mer_node] = {
+            **years_within(row._asdict(), parent),
+            **{name: parent[name] if row.is_eldest else None for name in ("links_from", "links")},
+            "mer_node": row.mer_node,
+            "mer_parent": row.mer_parent,
+            "request_id": row.request_id,
+            "fin": fin,
+            "fixed_fin": parent["fixed_fin"],
+            "distance": None if distance is None else distance + 1,
+        }
+        if row.type_fin == FIXED:
+            legacy |= {"fixed_fin": fin, "distance": 0}
+        yield legacy
+
+
+def _settle(added: DataFrame, stored: DataFrame, forest: Forest, wave_size: int) -> DataFrame:
+    """The legacy of every new activity, which includes its own years, budget and members."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in _LEGACY.items())
+    schema += ", pool bigint, request_id bigint, mer_node bigint"
+    inputs = ["pool", "request_id", "mer_node", "mer_parent", *_YEARS, "fin", "type_fin"]
+    inputs += ["family_fin", "m_id = eldest AS is_eldest"]
+    inputs += [f"parent.{name} AS parent_{name}" for name in _LEGACY]
+    stored_fins = families(forest.activities).selectExpr("mer_node mer_parent", "children_sum fin")
     eldest = added.groupBy("mer_parent").agg(F.min("m_id").alias("eldest"))
-    added = skew_join(added, eldest, "mer_parent", "left")
-    children = with_parent(added, stored.where("distance IS DISTINCT FROM 1"), *_LEGACY)
-    children, settled = children.withColumn("uncles_fin", F.lit(0)), []
+    waiting, settled = skew_join(added, eldest, "mer_parent", "left"), []
     while True:
-        judged, waiting = stage_and_count(_inherit(children), F.col("waiting"))
-        generation = judged.where("NOT waiting")
-        parents = generation if settled else union_all([generation, stored])
-        settled.append(generation)
-        if not waiting:
+        placed = stage(with_parent(waiting, union_all([stored, *settled]), *_LEGACY))
+        own_pool = {"pool": F.col("mer_node")}
+        pools, summed = concurrently(
+            added.sparkSession,
+            partial(climb, as_nodes(placed).withColumns(own_pool), {"pool": "upper.pool"}),
+            partial(_with_family_fin, placed, union_all([stored_fins, *settled])),
+        )
+        pooled = stage(pools.finish(as_nodes(summed).withColumns(own_pool)).selectExpr(*inputs))
+        wave, *later = in_waves(pooled, "pool", "request_id", wave_size)
+        settled.append(stage(fold_groups(wave, "pool", ["request_id"], _inherit, schema)))
+        if not later:
             return union_all(settled)
-        pending = judged.where("waiting").select(*added.columns)
-        children = _with_added_uncles(with_parent(pending, parents, *_LEGACY), generation)
+        waiting = placed.drop("parent").join(settled[-1], "mer_node", "left_anti")
+
+
+def _fund_from_headroom(activities: DataFrame, new: DataFrame, wave_size: int) -> DataFrame:
+    """Add the new activities without a budget, and then grant what each asked for, in turn."""
+    unfunded = activities.unionByName(new.drop("request_id", "fin"), allowMissingColumns=True)
+    calls = new.selectExpr("request_id", "mer_node", "mer_parent", "fin asked_fin", "'ok' status")
+    funded, _ = set_budgets(stage(unfunded), calls, wave_size, fund_from_headroom)
+    return stage(funded)
 
 
 def add_nodes(
-    forest: Forest, requests: DataFrame, ids: FreeIds | None = None
+    forest: Forest,
+    requests: DataFrame,
+    ids: FreeIds | None = None,
+    cap: str = "allowed",
+    wave_size: int = WAVE_SIZE,
 ) -> tuple[Forest, DataFrame]:
     """Apply ``add_node`` requests, each seeing the earlier ones; return the forest and a report.
 
-    A child's years are clamped to its parent's span and its budget to its parent's cap, and it
-    takes over the parent's members. An activity whose parent is unknown becomes a root as given.
+    A child's years are clamped to its parent's span, and it takes over the parent's members. An
+    activity whose parent is unknown becomes a root as given. With the ``allowed`` cap a child may
+    have as much as its parent may, whatever its siblings hold. With ``headroom`` it gets only what
+    is left under the nearest fixed budget, and derived budgets on the way rise to cover it.
     """
+    if cap not in CAPS:
+        raise ValueError(f"cap must be one of {', '.join(CAPS)}")
     spark, columns = requests.sparkSession, forest.activities.columns
     resolved, ceilings = concurrently(
         spark,
@@ -156,16 +204,22 @@ def add_nodes(
     calls, stored = concurrently(
         spark, lambda: _classify(resolved), lambda: _stored_parents(forest, ceilings, resolved)
     )
-    accepted = calls.where("outcome IN ('root', 'child')")
-    added = _settle(accepted.select("request_id", *columns), stored)
+    accepted = calls.where("outcome IN ('root', 'child')").select("request_id", *columns)
+    settled = _settle(accepted, stored, forest, wave_size)
+    terms = [*_YEARS, "fin"] if cap == "allowed" else _YEARS
+    new = accepted.drop(*terms).join(settled.select("mer_node", *terms), "mer_node")
+    if cap == "allowed":
+        activities = forest.activities.unionByName(new.select(*columns))
+    else:
+        activities = _fund_from_headroom(forest.activities, new, wave_size)
+        settled = settled.drop("fin").join(activities.select("mer_node", "fin"), "mer_node")
 
-    activities = forest.activities.unionByName(added.select(*columns))
     # Links pass down a line of firstborn children, and the youngest of them has the highest id.
-    moves = added.groupBy("members.mer_id").agg(F.max("m_id").alias("new_mer_id"))
-    moved = or_zero("members.links").alias("links_moved")
+    heirs = accepted.join(settled.select("mer_node", "links_from").dropna(), "mer_node")
+    moves = heirs.groupBy(F.col("links_from").alias("mer_id")).agg(F.max("m_id").alias("new_mer_id"))
     report = (
         calls.select("request_id", "outcome")
-        .join(added, "request_id", "left")
-        .select("request_id", "outcome", "year_start", "year_stop", "fin", moved)
+        .join(settled, "request_id", "left")
+        .select("request_id", "outcome", *_YEARS, "fin", or_zero("links").alias("links_moved"))
     )
     return Forest(activities, relink(forest.links, moves)), report

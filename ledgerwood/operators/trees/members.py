@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
-from ledgerwood.operators.hierarchy import climb
+from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves, largest_group
+from ledgerwood.operators.hierarchy import climb, connected_components
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import lowest, running
 from ledgerwood.operators.trees.forest import Forest, relink, with_children, with_membership
@@ -28,11 +28,12 @@ from ledgerwood.operators.trees.seating import (
     SEAT,
     SEAT_CHANGES,
     Seating,
+    named_in,
     named_seats,
     reseated,
     with_new_users,
 )
-from ledgerwood.sources.scratch import stage
+from ledgerwood.sources.scratch import stage, stage_and_count
 
 _RESULTS = f"pool BIGINT, request_id BIGINT, obstacle STRING, {SEAT_CHANGES}"
 
@@ -128,22 +129,44 @@ def _apply_by_pool(
     carry_over: Callable[[DataFrame, DataFrame], DataFrame],
     wave_size: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply calls in order to the links of their ``pool``; pools cannot affect each other."""
-    verdicts = []
-    for wave in in_waves(calls, "pool", "request_id", wave_size):
-        if verdicts:
+    """Apply calls in order to the links of their ``pool``; pools cannot affect each other.
+
+    Only the links of the activities that the calls name are carried from wave to wave.
+    """
+    waves, verdicts, untouched = in_waves(calls, "pool", "request_id", wave_size), [], []
+    if len(waves) > 1:
+        named = stage(named_in(calls, "m_id", "other_id").toDF("pool", "mer_id"))
+        untouched = [skew_join(links, named, named.columns, "left_anti")]
+        links = skew_join(links, named, named.columns, "left_semi").select(*links.columns)
+    for wave in waves:
+        if untouched:
             links = stage(links)
         rows = union_all([wave.drop("obstacle"), named_seats(links, wave)])
         results = stage(fold_groups(rows, "pool", ["request_id"], _reseat, _RESULTS))
         links = carry_over(links, results)
         verdicts.append(results.where("request_id IS NOT NULL").select("request_id", "obstacle"))
-    return links.drop("pool"), union_all(verdicts)
+    return union_all([links, *untouched]).drop("pool"), union_all(verdicts)
 
 
 def _report(calls: DataFrame, verdicts: DataFrame) -> DataFrame:
     return outcomes(union_all([verdicts, calls.where("obstacle IS NOT NULL")]), F.col("obstacle"))
 
 
+def _pooled_by_seats(links: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide each activity's replacements into those that no shared user connects.
+
+    A seat is known by its hash; a collision only merges two pools.
+    """
+    old_seat, new_seat = (F.xxhash64("m_id", user) for user in ("usr_id", "new_usr_id"))
+    pools = stage(connected_components(calls.select(old_seat.alias("a"), new_seat.alias("b"))))
+
+    def pooled(rows: DataFrame, seat: Column) -> DataFrame:
+        placed = skew_join(rows.withColumn("vertex", seat), pools, "vertex", "left")
+        return placed.withColumn("pool", F.coalesce("component", "vertex")).select(*rows.columns)
+
+    return pooled(links, F.xxhash64(*SEAT)), stage(pooled(calls, old_seat))
+
+
 def replace_members(
     forest: Forest, persons: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE
 ) -> tuple[DataFrame, DataFrame]:
@@ -155,9 +178,12 @@ def replace_members(
     calls = resolve_activity(of_kind(requests, "replace_member"), forest.activities, "m_id")
     calls = resolve_user(resolve_user(calls, users), users, prefix="new_")
     obstacle = F.coalesce(unresolved(activity="status"), unresolved_users()).alias("obstacle")
-    calls = stage(calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle))
+    calls = calls.select("request_id", "m_id", "usr_id", "new_usr_id", obstacle)
+    calls, n_calls = stage_and_count(calls)
     valid = calls.where("obstacle IS NULL").selectExpr("*", "m_id AS pool", "BIGINT(NULL) other_id")
     pooled = forest.links.withColumn("pool", F.col("mer_id"))
+    if n_calls > wave_size and largest_group(valid, "pool") > wave_size:
+        pooled, valid = _pooled_by_seats(pooled, valid)
     links, verdicts = _apply_by_pool(pooled, valid, with_new_users, wave_size)
     return links, _report(calls, verdicts)
 

@@ -1,10 +1,10 @@
 """Applying a mixed log of requests in call order.
 
-Each request sees the activities, budgets and members that the earlier ones left. Codes alone hold
-still until the log is through, because callers wrote them before anything was renumbered; otherwise
-a retried delete would hit the sibling that took over the code. So a deleted subtree is out of reach
-at once, but lone children are folded and codes repaired at the end, as in ``delete_subtrees``. A
-name and code that several activities share stays ambiguous until then.
+Each request sees the activities, budgets and members that the earlier ones left: a delete removes
+its subtree, and folds a sibling that it leaves alone, at its own turn. Codes alone hold still for as
+long as the log goes on, because callers wrote them before anything was renumbered; otherwise a
+retried delete would hit the sibling that took over the code. They are repaired only in the forest
+that is published, so it does not matter how a log is cut into runs or waves.
 
 Spark divides the log into pools that touch no common tree. A task gets one wave of a pool, with
 only the paths and seats that the wave names, so no tree has to fit in a task.
@@ -13,25 +13,25 @@ only the paths and seats that the wave names, so no tree has to fit in a task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.functions.money import or_zero
 from ledgerwood.functions.text import child_code
 from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
-from ledgerwood.operators.hierarchy import Climb, connected_components
+from ledgerwood.operators.hierarchy import Climb, climb, connected_components
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.trees import turns
 from ledgerwood.operators.trees.forest import Forest, with_children
-from ledgerwood.operators.trees.ids import FreeIds
+from ledgerwood.operators.trees.ids import FreeIds, record_counters
 from ledgerwood.operators.trees.requests import (
     ACTIVITY_KEY,
     OTHER_KEY,
-    activity_index,
     of_kind,
     outcomes,
     resolve_user,
     unresolved_users,
     user_index,
 )
-from ledgerwood.operators.trees.reshaping import remove_subtrees
-from ledgerwood.operators.trees.seating import SEAT_CHANGES, named_in, named_seats, reseated
+from ledgerwood.operators.trees.reshaping import drop_and_fold, renumber_under
+from ledgerwood.operators.trees.seating import SEAT_CHANGES, named_seats, reseated
 from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage, stage_and_count, staging_scope
 from ledgerwood.sources.store import Store
@@ -46,6 +46,8 @@ CHANGING_KINDS = (
     "move_members",
 )
 _WAVE, _REPAIRED = "wave", "repaired"
+# A name and code with more holders than this is crowded, and its holders are not sent to a task.
+_MAX_NAMESAKES = 4
 
 
 def _prepare(requests: DataFrame, persons: DataFrame, ids: FreeIds) -> DataFrame:
@@ -56,68 +58,107 @@ def _prepare(requests: DataFrame, persons: DataFrame, ids: FreeIds) -> DataFrame
     return calls.select(*requests.columns, "free", "usr_id", "new_usr_id", obstacle)
 
 
-def _with_top(activities: DataFrame) -> DataFrame:
-    return activities.withColumn("top", F.col("m_id"))
+def _keys_in(calls: DataFrame, *columns: str) -> DataFrame:
+    both = calls.select(*ACTIVITY_KEY, *columns).union(calls.select(*OTHER_KEY, *columns))
+    return both.dropna().distinct()
+
+
+def _holder_counts(activities: DataFrame) -> DataFrame:
+    return activities.groupBy(*ACTIVITY_KEY).agg(F.count("*").alias("holders"))
 
 
 def _named_keys(activities: DataFrame, calls: DataFrame, trees: Climb) -> DataFrame:
-    """Each name and code in the calls, with its activity and the ``vertex`` that stands for it.
+    """Each name and code in the calls, with its ``holders`` and the ``vertex`` that stands for it.
 
-    That is its tree, or the key's own hash if it has none. A collision only merges two pools.
+    That is a holder's tree, or the key's own hash if it has none. A collision only merges two pools.
     """
-    keys = calls.select(*ACTIVITY_KEY).union(calls.select(*OTHER_KEY)).dropna().distinct()
-    found = keys.join(activity_index(activities.where("NOT deleted")), list(ACTIVITY_KEY), "left")
-    return trees.finish(as_nodes(_with_top(found))).select(
-        *ACTIVITY_KEY,
-        "m_id",
-        F.col("is_unique").eqNullSafe(False).alias("ambiguous"),
-        F.coalesce("loop", "top", F.xxhash64(*ACTIVITY_KEY)).alias("vertex"),
+    counted = _keys_in(calls).join(_holder_counts(activities), list(ACTIVITY_KEY), "left")
+    keys = counted.select(*ACTIVITY_KEY, (or_zero("holders") > _MAX_NAMESAKES).alias("crowded"))
+    held = skew_join(trees.nodes, keys.where("NOT crowded"), ACTIVITY_KEY, "left_semi")
+    holder = F.struct("node", "up", F.coalesce("loop", "top").alias("tree")).alias("holder")
+    return (
+        union_all([keys, trees.finish(held).select(*ACTIVITY_KEY, holder)])
+        .groupBy(*ACTIVITY_KEY)
+        .agg(F.bool_or("crowded").alias("crowded"), F.collect_list("holder").alias("holders"))
+        .withColumn("vertex", F.coalesce(F.array_min("holders.tree"), F.xxhash64(*ACTIVITY_KEY)))
     )
 
 
 def _into_pools(calls: DataFrame, keys: DataFrame) -> DataFrame:
     """Resolve both keys of each call, and give calls that can affect each other one ``pool``."""
-    others = keys.toDF(*OTHER_KEY, "other_id", "other_ambiguous", "other_vertex")
+    others = keys.toDF(*OTHER_KEY, "other_crowded", "other_holders", "other_vertex")
     calls = skew_join(calls, keys, ACTIVITY_KEY, "left")
     calls = stage(skew_join(calls, others, OTHER_KEY, "left"))
     split_codes = F.array(*(child_code("mer_code", F.lit(position)) for position in (1, 2)))
     may_create = of_kind(calls, "add_member").select("vertex", "mer_name", F.explode(split_codes))
     created_and_named = skew_join(may_create.toDF("vertex", *OTHER_KEY), others, OTHER_KEY)
     ties = union_all([calls, created_and_named]).selectExpr("vertex AS a", "other_vertex AS b")
+    ties = ties.union(keys.selectExpr("vertex", "explode(holders.tree)"))
     any_vertex = F.coalesce("vertex", "other_vertex", F.xxhash64("request_id"))
     placed = calls.withColumn("vertex", any_vertex)
     pooled = skew_join(placed, connected_components(ties), "vertex", "left")
     return pooled.withColumn("pool", F.coalesce("component", "vertex"))
 
 
-def _paths(activities: DataFrame, named: DataFrame, trees: Climb) -> DataFrame:
-    """The named activities and their ancestors, with their ``pool`` and children's totals."""
-    targets = as_nodes(activities).join(named, "m_id")
-    nodes = targets.select("node", "pool").union(trees.ancestors(targets.select("up", "pool")))
-    on_paths = activities.join(nodes.distinct().toDF("mer_node", "pool"), "mer_node")
-    return with_children(on_paths, activities.where("NOT deleted"))
+def _paths(activities: DataFrame, wave: DataFrame, trees: Climb) -> DataFrame:
+    """The activities that a wave can read or change, with their ``pool`` and children's totals.
+
+    Those are the named ones and their ancestors. Below them hang the chains of children that would
+    be alone, and so could be folded, if all deletes went through.
+    """
+    named = wave.selectExpr("pool", "kind = 'delete_node' AS doomed", "inline(holders)")
+    named = named.union(wave.selectExpr("pool", "false", "inline(other_holders)"))
+    above = named.select("node", "pool").union(trees.ancestors(named.select("up", "pool")))
+    above = stage(above.distinct())
+    lone = (
+        as_nodes(activities.where("mer_parent IS NOT NULL"))
+        .join(named.where("doomed").select("node").distinct(), "node", "left_anti")
+        .groupBy("up")
+        .agg(F.max("node").alias("node"), F.count("*").alias("spared"))
+        .where("spared = 1")
+        .join(above, "node", "left_anti")
+    )
+    reached = climb(stage(union_all([above, lone])), {"pool": "upper.pool"}).finish()
+    pools = reached.selectExpr("node AS mer_node", "pool").dropna()
+    return with_children(activities.join(pools, "mer_node"), activities)
 
 
 def _apply_next_wave(work: Forest, calls: DataFrame, wave_size: int) -> tuple[Forest, DataFrame]:
-    """Apply the first calls of every pool. Deleted activities are only flagged as ``deleted``."""
-    trees = climb_activities(_with_top(work.activities), {"top": "upper.top"})
-    pooled = stage(_into_pools(calls, stage(_named_keys(work.activities, calls, trees))))
-    wave = in_waves(pooled, "pool", "request_id", wave_size)[0]
-
-    named = named_in(wave, "m_id", "other_id")
-    links = skew_join(work.links, named.toDF("pool", "mer_id"), "mer_id", "left")
-    parts = {
-        turns.PATH: _paths(work.activities, named, trees),
-        turns.SEAT: named_seats(links, wave),
-        turns.CALL: wave.select(*calls.columns, "pool", "ambiguous", "other_ambiguous", "free.*"),
-    }
+    """Apply the first calls of every pool; return the forest and the outcomes."""
+    trees = climb_activities(work.activities.withColumn("top", F.col("m_id")), {"top": "upper.top"})
+    keys, any_crowded = stage_and_count(_named_keys(work.activities, calls, trees), F.col("crowded"))
+    wave = in_waves(stage(_into_pools(calls, keys)), "pool", "request_id", wave_size)[0]
+    after, report = _apply_wave(work, wave, trees)
+    if any_crowded and (doubtful := _first_doubtful(wave, keys, after)) is not None:
+        return _apply_wave(work, wave.where(F.col("request_id") < doubtful), trees)
+    return after, report
+
+
+def _first_doubtful(wave: DataFrame, keys: DataFrame, after: Forest) -> int | None:
+    """The first call that took a crowded key for ambiguous when it may have been so no longer.
+
+    A key that ends a wave with two holders had them throughout, and none goes before a delete.
+    """
+    shared = _holder_counts(after.activities).where("holders > 1")
+    thinned = keys.where("crowded").join(shared, list(ACTIVITY_KEY), "left_anti")
+    first_delete = of_kind(wave, "delete_node").agg(F.min("request_id")).first()[0]
+    later = _keys_in(wave.where(F.col("request_id") > first_delete), "request_id")
+    return skew_join(later, thinned, ACTIVITY_KEY, "left_semi").agg(F.min("request_id")).first()[0]
+
+
+def _apply_wave(work: Forest, wave: DataFrame, trees: Climb) -> tuple[Forest, DataFrame]:
+    paths = stage(_paths(work.activities, wave, trees))
+    links = skew_join(work.links, paths.selectExpr("m_id AS mer_id", "pool"), "mer_id", "left")
+    seated = union_all([wave, paths.selectExpr("pool", "m_id", "m_id AS other_id")])
+    calls = wave.select("*", "free.*").drop("free", "holders", "other_holders")
+    parts = {turns.PATH: paths, turns.SEAT: named_seats(links, seated), turns.CALL: calls}
     rows = union_all(part.withColumn("role", F.lit(role)) for role, part in parts.items())
     schema = f"""
-        pool BIGINT, request_id BIGINT, obstacle STRING, {SEAT_CHANGES},
+        pool BIGINT, request_id BIGINT, obstacle STRING, mark STRING, {SEAT_CHANGES},
         {work.activities.schema.toNullable().toDDL()}
     """
     order = ["role", "request_id"]
-    results = stage(fold_groups(rows.drop("free"), "pool", order, turns.take_turns, schema))
+    results = stage(fold_groups(rows, "pool", order, turns.take_turns, schema))
 
     changed = results.where("m_id IS NOT NULL").select(*work.activities.columns)
     new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id")
@@ -125,15 +166,15 @@ def _apply_next_wave(work: Forest, calls: DataFrame, wave_size: int) -> tuple[Fo
         work.activities.join(changed, "m_id", "left_anti").unionByName(changed),
         reseated(links, results).select(*work.links.columns).unionByName(new_links.dropna()),
     )
+    after = drop_and_fold(after, results.select("mer_node", "mark").dropna())
     return after, outcomes(results.where("request_id IS NOT NULL"), F.col("obstacle"))
 
 
 def _work_in_progress(forest: Forest, store: Store) -> Forest:
-    latest = store.latest()
-    if latest and latest.label == _WAVE:
-        return Forest(latest.read("work_activities"), latest.read("work_links"))
-    forest = Forest.stored_in(latest) if latest else forest
-    return Forest(forest.activities.withColumn("deleted", F.lit(False)), forest.links)
+    """The forest with its first codes. An activity that has lost a child is flagged ``bereft``."""
+    if store.has(_WAVE):
+        return Forest(store.read("work_activities"), store.read("work_links"))
+    return Forest(forest.activities.withColumn("bereft", F.lit(False)), forest.links)
 
 
 def _pending(calls: DataFrame, store: Store) -> tuple[DataFrame, int]:
@@ -164,8 +205,8 @@ def replay_log(
     latest = store.latest()
     if not latest or latest.label == _WAVE:
         work = _work_in_progress(forest, store)
-        unrepaired = Forest(work.activities.drop("deleted"), work.links)
-        repaired, _ = remove_subtrees(unrepaired, work.activities.where("deleted"))
+        repaired = renumber_under(work.activities.drop("bereft"), work.activities.where("bereft"))
         with store.commit(_REPAIRED) as latest:
-            latest.write_all(**repaired.tables())
+            latest.write_all(**Forest(repaired, work.links).tables())
+            record_counters(latest, forest)
     return Forest.stored_in(latest)

@@ -71,7 +71,8 @@ def _fates(marked: DataFrame) -> DataFrame:
         "dropped": sound & F.col("dropped"),
         "folded": sound & F.col("folded"),
     }
-    return climb_activities(nodes, _CARRY_DOWN).finish().withColumns(fates)
+    carried = climb_activities(nodes, _CARRY_DOWN).finish().withColumns(fates)
+    return carried.select(*marked.columns, "is_target", "heir")
 
 
 def _rebuild(forest: Forest, fates: DataFrame) -> Forest:
@@ -111,7 +112,8 @@ def remove_subtrees(forest: Forest, targets: DataFrame) -> tuple[Forest, DataFra
         .join(marks.where("mark = 'dropped'"), "mer_node", "left_anti")
         .select("m_id", "mer_node", "mer_parent", "mer_code")
     )
-    fates = _fates(_with_marks(activities, union_all([marks, _with_position(stage(renumbered))])))
+    marks = union_all([marks, _with_position(stage(renumbered))])
+    fates = stage(_fates(_with_marks(activities, marks)))
     return _rebuild(forest, fates), fates.where("is_target AND dropped").select("mer_node")
 
 
@@ -135,6 +137,21 @@ def renumber(activities: DataFrame) -> DataFrame:
     return _fates(_with_position(activities).withColumns(marks)).select(*activities.columns)
 
 
+def drop_and_fold(forest: Forest, marks: DataFrame) -> Forest:
+    """Carry out the ``mark``, dropped or folded, of each ``mer_node``. No code changes."""
+    marks = marks.withColumn("position", F.lit(None).cast("long"))
+    return _rebuild(forest, stage(_fates(_with_marks(forest.activities, marks))))
+
+
+def renumber_under(activities: DataFrame, parents: DataFrame) -> DataFrame:
+    """Number the children of some ``parents`` 1, 2, 3, and mend the prefixes of all codes below."""
+    repaired = parents.selectExpr("mer_node AS mer_parent")
+    children = skew_join(activities, repaired, "mer_parent", "left_semi")
+    ranked = _with_position(stage(children.select("m_id", "mer_node", "mer_parent", "mer_code")))
+    marks = union_all([parents.selectExpr("mer_node", "'recodes' AS mark"), ranked])
+    return _fates(_with_marks(activities, marks)).select(*activities.columns)
+
+
 def _only_children(children: DataFrame) -> DataFrame:
     """The parent, id and node of each of ``children`` that has no sibling among them."""
     ids = (F.max(name).alias(name) for name in ("m_id", "mer_node"))
@@ -156,7 +173,7 @@ def promote_subtrees(forest: Forest) -> Forest:
         .selectExpr("stack(2, mer_parent, 'recodes', mer_node, 'folded') AS (mer_node, mark)")
         .withColumn("position", F.lit(None).cast("long"))
     )
-    return _rebuild(forest, _fates(_with_marks(activities, marks)))
+    return _rebuild(forest, stage(_fates(_with_marks(activities, marks))))
 
 
 def collapse_leaves(forest: Forest) -> tuple[Forest, DataFrame]:

@@ -2,32 +2,40 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 from operator import attrgetter
 
 from ledgerwood.operators.trees.forest import FIXED
 from ledgerwood.operators.trees.funding import Budget, fund_up_to_cap
+from ledgerwood.operators.trees.inserts import years_within
 from ledgerwood.operators.trees.seating import Seating
 from ledgerwood.sources.schemas import SCHEMAS
 
 PATH, SEAT, CALL = range(3)
 
 _COLUMNS = SCHEMAS["activities"].names
-_YEARS = ("year_start", "year_stop")
 
 
 @dataclass(eq=False, kw_only=True)
 class _Activity(Budget):
     row: dict
-    deleted: bool = False
+    # Those of its children that the task holds.
+    children: set["_Activity"] = field(default_factory=set)
+    bereft: bool = False
+    mark: str | None = None
 
     @property
     def m_id(self) -> int:
         return self.row["m_id"]
 
     def is_gone(self) -> bool:
-        return self.deleted or any(above.deleted for above in self.ancestors())
+        return any(each.mark for each in (self, *self.ancestors()))
+
+    def adopt(self, child: "_Activity") -> "_Activity":
+        child.parent = self
+        self.children.add(child)
+        return child
 
 
 class _Refusal(Exception):
@@ -52,49 +60,37 @@ class _Turns:
         activity = _Activity(row["type_fin"] == FIXED, row["fin"], row=row, **state)
         self.activities[row["mer_node"]] = activity
         key = row["mer_name"], row["mer_code"]
-        if None not in key and not activity.deleted:
+        if None not in key:
             self._by_key[key].append(activity)
         return activity
 
     def _insert(self, row: dict, parent: _Activity) -> _Activity:
         parent.child_count += 1
         parent.children_sum += row["fin"] or 0
-        return self.enter(row | {"mer_parent": parent.row["mer_node"]}, parent=parent)
-
-    def _release(self, name: str, code: str) -> None:
-        """Flag the holder of a name and code as deleted, which frees them for a new activity."""
-        for holder in self._by_key.pop((name, code), []):
-            holder.deleted = True
+        return parent.adopt(self.enter(row | {"mer_parent": parent.row["mer_node"]}))
 
-    def _find(self, name: str, code: str, was_ambiguous: bool) -> tuple[str, _Activity | None]:
-        found = self._by_key[name, code]
-        if was_ambiguous or len(found) > 1:
+    def _find(self, name: str, code: str, crowded: bool) -> tuple[str, _Activity | None]:
+        found = self._by_key[name, code] = [a for a in self._by_key[name, code] if not a.is_gone()]
+        if crowded or len(found) > 1:
             return "ambiguous", None
-        if found and not found[0].is_gone():
-            return "ok", found[0]
-        return "not_found", None
+        return ("ok", found[0]) if found else ("not_found", None)
 
     def _target(self, call: tuple) -> _Activity:
-        status, target = self._find(call.mer_name, call.mer_code, call.ambiguous)
+        status, target = self._find(call.mer_name, call.mer_code, call.crowded)
         _require(target, f"activity_{status}")
         _require(call.obstacle is None, call.obstacle)
         return target
 
     def add_node(self, call: tuple) -> None:
-        status, _ = self._find(call.mer_name, call.mer_code, call.ambiguous)
+        status, _ = self._find(call.mer_name, call.mer_code, call.crowded)
         _require(status == "not_found", "exists")
-        status, parent = self._find(call.other_name, call.other_code, call.other_ambiguous)
+        status, parent = self._find(call.other_name, call.other_code, call.other_crowded)
         _require(status != "ambiguous", "parent_ambiguous")
-        self._release(call.mer_name, call.mer_code)
         row = call._asdict()
         if parent is None:
             self.enter(row)
             return
-        start, stop = (parent.row[name] for name in _YEARS)
-        if start is not None and stop is not None:
-            for name in _YEARS:
-                if row[name] is None or not start <= row[name] <= stop:
-                    row[name] = parent.row[name]
+        row |= years_within(row, parent.row)
         if call.fin is not None and parent.cap() is not None:
             row["fin"] = min(call.fin, parent.cap())
         child = self._insert(row, parent)
@@ -104,10 +100,19 @@ class _Turns:
     def delete_node(self, call: tuple) -> None:
         target = self._target(call)
         _require(not target.loops(), "ancestors_loop")
-        self._release(call.mer_name, call.mer_code)
-        if target.parent:
-            target.parent.child_count -= 1
-            target.parent.children_sum -= target.fin or 0
+        target.mark = "dropped"
+        if parent := target.parent:
+            parent.bereft = True
+            parent.children.remove(target)
+            parent.child_count -= 1
+            parent.children_sum -= target.fin or 0
+            if parent.child_count == 1:
+                lone = parent.children.pop()
+                lone.mark = "folded"
+                parent.child_count, parent.children_sum = lone.child_count, lone.children_sum
+                self.seating.move(lone.m_id, parent.m_id)
+                for child in lone.children:
+                    parent.adopt(child)
 
     def set_budget(self, call: tuple) -> str | None:
         target = self._target(call)
@@ -141,7 +146,7 @@ class _Turns:
 
     def move_members(self, call: tuple) -> None:
         source = self._target(call)
-        status, destination = self._find(call.other_name, call.other_code, call.other_ambiguous)
+        status, destination = self._find(call.other_name, call.other_code, call.other_crowded)
         _require(destination, f"destination_{status}")
         self.seating.move(source.m_id, destination.m_id)
 
@@ -152,7 +157,7 @@ def take_turns(rows: Iterator[tuple]) -> Iterator[dict]:
     for role, records in groupby(rows, attrgetter("role")):
         for record in records:
             if role == PATH:
-                state = ("children_sum", "child_count", "deleted")
+                state = ("children_sum", "child_count", "bereft")
                 turns.enter(record._asdict(), **{name: getattr(record, name) for name in state})
             elif role == SEAT:
                 turns.seating.load(record.m_id, record.usr_id)
@@ -164,7 +169,8 @@ def take_turns(rows: Iterator[tuple]) -> Iterator[dict]:
                 yield {"request_id": record.request_id, "obstacle": obstacle}
         if role == PATH:
             for activity in turns.activities.values():
-                activity.parent = turns.activities.get(activity.row["mer_parent"])
+                if parent := turns.activities.get(activity.row["mer_parent"]):
+                    parent.adopt(activity)
     for activity in turns.activities.values():
-        yield activity.row | {"fin": activity.fin, "deleted": activity.deleted}
+        yield activity.row | {name: getattr(activity, name) for name in ("fin", "bereft", "mark")}
     yield from turns.seating.changes()

@@ -2,6 +2,8 @@
 
 Each starts from the input tables, leaves them untouched and publishes the new tables in one commit.
 So a rerun after a stop applies no request twice. Results are read back from what was published.
+A job's store can be the next one's input. It then draws on the stored id counters, so the id of a
+deleted row is never given out again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from ledgerwood.operators.folds import WAVE_SIZE
 from ledgerwood.operators.trees import funding, ids, inserts, members, replay, reshaping, splits
 from ledgerwood.operators.trees.forest import Forest, with_link_counts
 from ledgerwood.sources.store import Commit, Store
-from ledgerwood.sources.tables import read_table, read_tables
+from ledgerwood.sources.tables import read_id_counters, read_table, read_tables
 
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,20 +20,28 @@ def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, data_dir: str) -> Forest:
-    return Forest(*read_tables(spark, data_dir, "activities", "activity_members"))
+    tables = read_tables(spark, data_dir, "activities", "activity_members")
+    return Forest(*tables, read_id_counters(spark, data_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_requests")
 
 
-def _member_inputs(spark: SparkSession, data_dir: str) -> tuple[Forest, DataFrame, DataFrame]:
-    persons = read_table(spark, data_dir, "persons")
-    return _forest(spark, data_dir), persons, _requests(spark, data_dir)
+def _member_inputs(
+    spark: SparkSession, data_dir: str, deferred_in: str | None = None
+) -> tuple[Forest, DataFrame, DataFrame]:
+    forest, persons = _forest(spark, data_dir), read_table(spark, data_dir, "persons")
+    if deferred_in:
+        return forest, persons, Store(spark, deferred_in).read("deferred")
+    return forest, persons, _requests(spark, data_dir)
 
 
-def _publish(forest: Forest, out_dir: str | None, **reports: DataFrame) -> Commit:
-    return Store(forest.activities.sparkSession, out_dir).publish(**forest.tables(), **reports)
+def _publish(before: Forest, out_dir: str | None, **tables: DataFrame) -> Commit:
+    with Store(before.activities.sparkSession, out_dir).commit() as draft:
+        draft.write_all(**tables)
+        ids.record_counters(draft, before)
+    return draft
 
 
 def _outline(commit: Commit) -> DataFrame:
@@ -48,14 +58,17 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.assign_surrogate_keys(_activities(spark, data_dir), _requests(spark, data_dir))
 
 
-def tree_add_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tree_add_nodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cap: str = "allowed"
+) -> DataFrame:
     """Carry out the ``add_node`` requests, keeping each child within its parent's years and cap.
 
-    The parent's members move down to its first new child. One row per request, with what was
-    stored.
+    With the cap ``headroom``, new children together stay within every fixed budget. The parent's
+    members move down to its first new child. One row per request, with what was stored.
     """
-    forest, report = inserts.add_nodes(_forest(spark, data_dir), _requests(spark, data_dir))
-    return _publish(forest, out_dir, outcomes=report).read("outcomes")
+    before = _forest(spark, data_dir)
+    after, report = inserts.add_nodes(before, _requests(spark, data_dir), cap=cap)
+    return _publish(before, out_dir, **after.tables(), outcomes=report).read("outcomes")
 
 
 def tree_delete_subtrees(
@@ -66,8 +79,9 @@ def tree_delete_subtrees(
     A branch goes with all its links. A child left alone merges into its parent, and codes close up.
     One row per remaining activity.
     """
-    forest, report = reshaping.delete_subtrees(_forest(spark, data_dir), _requests(spark, data_dir))
-    return _outline(_publish(forest, out_dir, outcomes=report))
+    before = _forest(spark, data_dir)
+    after, report = reshaping.delete_subtrees(before, _requests(spark, data_dir))
+    return _outline(_publish(before, out_dir, **after.tables(), outcomes=report))
 
 
 def tree_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,8 +100,9 @@ def tree_collapse_leaf(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The parent keeps its budget and gains the members. One row per remaining activity.
     """
-    forest, absorbed = reshaping.collapse_leaves(_forest(spark, data_dir))
-    remaining = _outline(_publish(forest, out_dir)).join(absorbed, "m_id", "left")
+    before = _forest(spark, data_dir)
+    after, absorbed = reshaping.collapse_leaves(before)
+    remaining = _outline(_publish(before, out_dir, **after.tables())).join(absorbed, "m_id", "left")
     return remaining.select("m_id", "mer_code", "fin", "absorbed_id", "link_count")
 
 
@@ -98,7 +113,8 @@ def tree_promote_subtree(
 
     Codes below it lose that level. One row per remaining activity.
     """
-    return _outline(_publish(reshaping.promote_subtrees(_forest(spark, data_dir)), out_dir))
+    before = _forest(spark, data_dir)
+    return _outline(_publish(before, out_dir, **reshaping.promote_subtrees(before).tables()))
 
 
 def tree_split_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,21 +122,26 @@ def tree_split_by_year(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The children's amounts add up exactly, and the members go to the first. One row per new child.
     """
-    forest, children = splits.split_by_year(_forest(spark, data_dir))
-    _publish(forest, out_dir)
+    before = _forest(spark, data_dir)
+    after, children = splits.split_by_year(before)
+    _publish(before, out_dir, **after.tables())
     return children.selectExpr(
         "parent_id", "year_start AS child_year", "mer_code", "fin", "link_count"
     )
 
 
-def tree_split_leaf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tree_split_leaf(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deferred_in: str | None = None
+) -> DataFrame:
     """Make room for a new member on a taken leaf by dividing it and its budget in two.
 
     One row per new child. A leaf is split once per run; later requests for it go to ``deferred``.
+    To take those up instead of new ones, name the store that they were ``deferred_in``.
     """
-    forest, persons, requests = _member_inputs(spark, data_dir)
-    forest, children, deferred = splits.split_leaves(forest, persons, requests)
-    _publish(forest, out_dir, deferred=requests.join(deferred, "request_id", "left_semi"))
+    before, persons, requests = _member_inputs(spark, data_dir, deferred_in)
+    after, children, too_late = splits.split_leaves(before, persons, requests)
+    deferred = requests.join(too_late, "request_id", "left_semi")
+    _publish(before, out_dir, **after.tables(), deferred=deferred)
     return children.select("parent_id", "mer_code", "request_id", "fin", "link_count")
 
 
@@ -147,25 +168,32 @@ def budget_update_within_ceilings(
     return Store(spark, out_dir).publish(activities=funded, outcomes=report).read("outcomes")
 
 
-def member_add(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def member_add(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deferred_in: str | None = None
+) -> DataFrame:
     """Carry out the ``add_member`` requests: a free leaf is joined and funded, a taken one split.
 
     One row per request. A leaf takes one new member per run; later requests go to ``deferred``.
+    To take those up instead of new ones, name the store that they were ``deferred_in``.
     """
-    forest, persons, requests = _member_inputs(spark, data_dir)
-    forest, report = splits.add_members(forest, persons, requests)
+    before, persons, requests = _member_inputs(spark, data_dir, deferred_in)
+    after, report = splits.add_members(before, persons, requests)
     deferred = requests.join(report.where("outcome = 'deferred'"), "request_id", "left_semi")
-    return _publish(forest, out_dir, outcomes=report, deferred=deferred).read("outcomes")
+    published = _publish(before, out_dir, **after.tables(), outcomes=report, deferred=deferred)
+    return published.read("outcomes")
 
 
-def _publish_links(links: DataFrame, report: DataFrame, out_dir: str | None) -> DataFrame:
-    store = Store(links.sparkSession, out_dir)
-    return store.publish(activity_members=links, outcomes=report).read("activity_members")
+def _publish_links(
+    before: Forest, out_dir: str | None, links: DataFrame, report: DataFrame
+) -> DataFrame:
+    published = _publish(before, out_dir, activity_members=links, outcomes=report)
+    return published.read("activity_members")
 
 
 def member_remove(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry out the ``remove_member`` requests, on leaves only. One row per remaining link."""
-    return _publish_links(*members.remove_members(*_member_inputs(spark, data_dir)), out_dir)
+    forest, persons, requests = _member_inputs(spark, data_dir)
+    return _publish_links(forest, out_dir, *members.remove_members(forest, persons, requests))
 
 
 def member_remove_and_prune(
@@ -175,8 +203,9 @@ def member_remove_and_prune(
 
     The trees are then tidied as after a delete. One row per remaining activity.
     """
-    forest, report = members.remove_members_and_prune(*_member_inputs(spark, data_dir))
-    return _outline(_publish(forest, out_dir, outcomes=report)).drop("fin")
+    before, persons, requests = _member_inputs(spark, data_dir)
+    after, report = members.remove_members_and_prune(before, persons, requests)
+    return _outline(_publish(before, out_dir, **after.tables(), outcomes=report)).drop("fin")
 
 
 def member_replace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,7 +214,7 @@ def member_replace(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     One row per link, with its user before and after.
     """
     forest, persons, requests = _member_inputs(spark, data_dir)
-    after = _publish_links(*members.replace_members(forest, persons, requests), out_dir)
+    after = _publish_links(forest, out_dir, *members.replace_members(forest, persons, requests))
     before = forest.links.withColumnRenamed("usr_id", "old_usr_id")
     return before.join(after.select("mtu_id", "usr_id"), "mtu_id")
 
@@ -195,8 +224,8 @@ def members_move(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     One row per link, with its activity before and after.
     """
-    forest = _forest(spark, data_dir)
-    after = _publish_links(*members.move_members(forest, _requests(spark, data_dir)), out_dir)
+    forest, requests = _forest(spark, data_dir), _requests(spark, data_dir)
+    after = _publish_links(forest, out_dir, *members.move_members(forest, requests))
     before = forest.links.selectExpr("mtu_id", "usr_id", "mer_id AS old_mer_id")
     return before.join(after.select("mtu_id", "mer_id"), "mtu_id")
 

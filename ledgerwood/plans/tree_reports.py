@@ -121,12 +121,20 @@ def budget_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.headroom(_activities(spark, data_dir))
 
 
-def budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reveal stale totals by adding up every derived budget afresh.
 
-    One row per activity, with the stored amount, the recomputed one and the difference.
+    One row per activity, with the stored amount, the recomputed one and the difference. With an
+    ``out_dir``, the activities are also published with their recomputed budgets.
     """
-    return budgets.rollup(_activities(spark, data_dir))
+    activities = _activities(spark, data_dir)
+    rolled = budgets.rollup(activities)
+    if not out_dir:
+        return rolled
+    with Store(spark, out_dir).commit() as draft:
+        rolled = draft.write("rollup", rolled)
+        draft.write("activities", budgets.with_rolled_budgets(activities, rolled))
+    return rolled
 
 
 def member_budget_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

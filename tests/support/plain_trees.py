@@ -213,6 +213,10 @@ class PlainForest:
         for parent in reversed(self.top_down()):
             if parent["mer_node"] in bereft and len(self.children(parent)) == 1:
                 self.fold(self.children(parent)[0])
+        self.renumber_under(bereft)
+        return bool(targets)
+
+    def renumber_under(self, bereft: set) -> None:
         positions = {
             child["m_id"]: position
             for parent in self.nodes
@@ -222,7 +226,6 @@ class PlainForest:
         for node in self.top_down():
             if any(above["mer_node"] in bereft for above in self.ancestors(node)):
                 self.recode(node, positions.get(node["m_id"]))
-        return bool(targets)
 
     def promote(self) -> None:
         leaving = [
@@ -246,38 +249,19 @@ class PlainForest:
 
 
 class PlainReplay(PlainForest):
-    """A mixed log, in which deleted subtrees are out of reach until one repair at the end."""
+    """A mixed log, one request after the other. Only renumbering waits for the end."""
 
     def __init__(self, data_dir: str):
         super().__init__(data_dir)
-        self.deleted: Rows = []
-
-    def holders(self, request: dict, prefix: str = "mer") -> Rows:
-        return [node for node in super().matches(request, prefix) if node not in self.deleted]
-
-    def matches(self, request: dict, prefix: str = "mer") -> Rows:
-        found = self.holders(request, prefix)
-        gone = len(found) == 1 and any(above in self.deleted for above in self.ancestors(found[0]))
-        return [] if gone else found
+        self.bereft = set()
 
-    def children(self, node: dict) -> Rows:
-        return [child for child in super().children(node) if child not in self.deleted]
-
-    def add_node(self, request: dict) -> dict:
-        former_holders, report = self.holders(request), super().add_node(request)
-        if report["outcome"] in ("root", "child"):
-            self.deleted += former_holders
-        return report
+    def renumber_under(self, bereft: set) -> None:
+        self.bereft |= bereft
 
     def delete_node(self, request: dict) -> bool:
-        node = self.target(request)
-        if not node or self.loops(node):
-            return False
-        self.deleted.append(node)
-        return True
+        return self.delete([self.target(request)])
 
     def replay(self, log: Rows) -> dict[int, bool]:
         took_effect = {r["request_id"]: self.apply(r) for r in log if r["kind"] != "lookup"}
-        targets, self.deleted = self.deleted, []
-        self.delete(targets)
+        super().renumber_under(self.bereft)
         return took_effect

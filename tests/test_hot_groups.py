@@ -1,16 +1,22 @@
 """Groups too large for one task take another route and reach the same result."""
 
+from decimal import Decimal
+from threading import get_ident
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.folds import in_waves
+from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.trees import funding, members
 from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.requests import user_index
 from ledgerwood.sources.tables import read_tables
+from tests.support.outlines import call, in_order, outline
 from tests.support.plain_trees import PlainForest
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -25,15 +31,36 @@ def inputs(spark, datasets):
     return Forest(activities, links), persons, requests
 
 
-def test_a_join_with_an_aggregate_of_the_same_key_is_split(tuned_spark):
-    session = tuned_spark(
+@pytest.fixture
+def session(tuned_spark):
+    """A session that never broadcasts and takes a few kilobytes for a skewed partition."""
+    return tuned_spark(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            # Spark splits a partition by the tasks that wrote it, so there must be several.
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }
     )
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that this thread writes, as staged tables or otherwise."""
+    frames, thread, parquet = [], get_ident(), DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        if get_ident() == thread:
+            frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+def test_a_join_with_an_aggregate_of_the_same_key_is_split(session):
     facts = session.range(50_000).selectExpr("IF(id % 9 = 0, id, 1) key", "xxhash64(id) value")
     joined = skew_join(facts, facts.groupBy("key").count(), "key")
     regrouped = joined.groupBy("key").agg(F.max(F.col("value") / F.col("count")))
@@ -41,6 +68,39 @@ def test_a_join_with_an_aggregate_of_the_same_key_is_split(tuned_spark):
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_first_join_of_a_climb_is_split_under_a_wide_parent(session, written):
+    parent = "CASE WHEN id > 20000 THEN xxhash64(id - 20000) WHEN id > 0 THEN xxhash64(0L) END"
+    climb(session.range(40_000).selectExpr("xxhash64(id) AS node", f"{parent} AS up"))
+    first_pass = next(rows for rows in written if "stops" in rows.columns)
+    first_pass.collect()
+    assert "skew=true" in first_pass._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_waves_on_one_pool_never_rewrite_the_whole_tables(spark, written):
+    codes = ["1", "1.1", *map(str, range(2, 500))]
+    activities = frame(spark, "activities", outline(*codes, fin=Decimal(0)))
+    raises = in_order(*(call("set_budget", "1.1", fin=Decimal(n % 7)) for n in range(20)))
+    funded, _ = funding.update_budgets(activities, frame(spark, "activity_requests", raises), 1)
+    assert {row.mer_code: row.fin for row in funded.where("fin > 0").collect()} == {"1": 6, "1.1": 5}
+
+    links = spark.range(500).selectExpr("id AS mtu_id", "id AS mer_id", "0L AS usr_id")
+    swaps = spark.range(4).selectExpr(
+        "id AS request_id", "1L AS m_id", "id AS usr_id", "id + 1 AS new_usr_id"
+    )
+    swaps = swaps.selectExpr("*", "BIGINT(NULL) AS other_id", "STRING(NULL) AS obstacle")
+    changed, _ = members.change_members(links, swaps, wave_size=1)
+    assert [tuple(row) for row in changed.where("usr_id > 0").collect()] == [(1, 1, 4)]
+    whole_tables = [rows for rows in written if {"fin", "mtu_id"} & set(rows.columns)]
+    assert max(rows.count() for rows in whole_tables if "obstacle" not in rows.columns) <= 2
+
+
+def test_replacements_on_a_busy_activity_are_divided_by_user(inputs, plain):
+    for request in plain.requests("replace_member"):
+        plain.apply(request)
+    links, _ = members.replace_members(*inputs, wave_size=2)
+    assert_same_rows(links, plain.links)
+
+
 def test_waves_bound_each_group_and_keep_its_order(spark):
     log = spark.range(100).selectExpr("id", "IF(id % 4 = 0, id, -1) AS pool")
     waves = [wave.collect() for wave in in_waves(log, "pool", "id", 30)]

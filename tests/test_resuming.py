@@ -69,10 +69,9 @@ def replay_a_growing_log(spark, data_dir: str, out_dir: str):
 
 
 @runs_of(replay_a_growing_log, "awkward")
-def test_a_grown_log_is_replayed_on_the_repaired_forest(run):
-    plain, (first, second) = PlainReplay(run.data_dir), LOG_LENGTHS
-    plain.replay(plain.log[:first])
-    plain.replay(plain.log[first:second])
+def test_a_log_gives_the_same_forest_in_two_runs_as_in_one(run):
+    plain = PlainReplay(run.data_dir)
+    plain.replay(plain.log[: LOG_LENGTHS[-1]])
     assert_same_forest(stored_forest(run.store), plain)
 
 
@@ -89,6 +88,26 @@ def test_a_rolled_close_can_be_rolled_again(run):
     assert_same_rows(run.rows, run_sql(run.data_dir, portfolio_sql.POSITION_ROLL_FORWARD))
 
 
+def close_while_old_bookings_land(spark, _: str, out_dir: str):
+    def buy(trade_id: int, share: int, qty: int, booked_at: datetime) -> dict:
+        terms = {"side": "B", "qty": qty, "price": 2.0, "trade_date": date(2021, 5, trade_id)}
+        return {"trade_id": trade_id, "instrument_id": share, "booked_at": booked_at, **terms}
+
+    known = [buy(1, 1, 20, datetime(2021, 7, 2)), buy(2, 2, 7, datetime(2999, 1, 1))]
+    withdrawn = [buy(3, 4, 9, datetime(2021, 7, 1))]
+    landed = [buy(4, 1, 5, datetime(2021, 7, 1)), buy(5, 3, 1, datetime(2021, 8, 1))]
+    for name, trades in (("before", known + withdrawn), ("after", known + landed)):
+        data_dir = write_tables(Path(out_dir, name), trades=trades)
+        result = portfolio.position_roll_forward(spark, data_dir, out_dir=out_dir)
+    return result
+
+
+@runs_of(close_while_old_bookings_land, "empty")
+def test_a_trade_that_lands_with_an_old_booking_time_restates_its_share(run):
+    shares = {r["instrument_id"]: (r["prior_qty"], r["qty"], r["restated"]) for r in run.rows}
+    assert shares == {1: (20, 25, True), 2: (7, 7, False), 3: (0, 1, True)}
+
+
 def feed_shuffled_trades(job, spark, data_dir: str, out_dir: str):
     trades, inbox = read_rows(data_dir, "trades"), Path(out_dir, "inbox")
     Random(9).shuffle(trades)
