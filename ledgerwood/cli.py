@@ -7,11 +7,13 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from ledgerwood.plans import (
     banking,
+    exchange,
     integrity,
     lending,
     loads,
@@ -26,6 +28,7 @@ from ledgerwood.session import build_session
 
 _JOB_MODULES = (
     loads,
+    exchange,
     integrity,
     portfolio,
     banking,
@@ -39,11 +42,11 @@ _JOB_MODULES = (
 _CONVERTERS = {date: date.fromisoformat, str | None: str}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All runnable jobs by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -66,16 +69,21 @@ def _add_command(commands: argparse.Action, name: str, job: Callable[..., DataFr
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="ledgerwood")
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    program: str = "ledgerwood",
+) -> None:
+    """Run the job, of those in ``modules``, that the arguments name."""
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         _add_command(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
 
     spark = build_session()
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -5,6 +5,9 @@ from datetime import date
 import pytest
 
 from ledgerwood.cli import jobs, main
+from ledgerwood.sources.tables import read_table
+from tests.support.outlines import call, in_order, outline
+from tests.support.tables import assert_same_rows, read_rows, write_tables
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, datasets, tmp_path):
@@ -21,6 +24,40 @@ def test_the_result_is_printed(datasets, capsys):
     assert "03-08" in capsys.readouterr().out
 
 
+def test_jobs_read_each_others_stores_and_reuse_no_id(spark, tmp_path):
+    store = str(tmp_path / "forest")
+    raw = write_tables(tmp_path / "raw", activities=outline("1", "1.1", "1.2", type_fin=0))
+    main(["activity_store_load", raw, "--out-dir", store])
+    ids = []
+    steps = [
+        ("tree_add_nodes", call("add_node", "1.3")),
+        ("tree_delete_subtrees", call("delete_node", "1.3")),
+        ("tree_add_nodes", call("add_node", "1.4")),
+    ]
+    for number, (job, request) in enumerate(steps):
+        requests = write_tables(tmp_path / str(number), activity_requests=in_order(request))
+        main([job, f"{store},{requests}", "--out-dir", store])
+        activities = read_table(spark, store, "activities").collect()
+        ids.append({row.mer_code: (row.m_id, row.mer_node) for row in activities})
+    loaded = {"1": (0, 100), "1.1": (1, 101), "1.2": (2, 102)}
+    assert ids == [loaded | {"1.3": (3, 103)}, loaded, loaded | {"1.4": (4, 104)}]
+
+
+def test_an_extract_is_loaded_and_a_batch_appended_once(spark, datasets, tmp_path):
+    extract, store = tmp_path / "extract", str(tmp_path / "store")
+    main(["extract_export", datasets["awkward"], "purchases", str(extract)])
+    # Two rows that are corrupted on purpose: one amount is no number and one is missing.
+    broken = "purchase_id,customer_id,amount,ord_time\n1,1,much,2021-01-01\n2,1,,2021-01-01\n"
+    (extract / "broken.csv").write_text(broken)
+    main(["extract_load", str(extract), "purchases", store, "--save", str(tmp_path / "counts")])
+    counts = dict(spark.read.parquet(str(tmp_path / "counts")).collect())
+    assert (counts["malformed"], counts["incomplete"]) == (1, 1)
+    for _ in range(2):
+        main(["batch_append", datasets["sample"], "purchases", "monday", store])
+    expected = [row for name in ("awkward", "sample") for row in read_rows(datasets[name], "purchases")]
+    assert_same_rows(read_table(spark, store, "purchases"), expected)
+
+
 def test_every_job_has_help(capsys):
     for arguments in (["--help"], *([name, "--help"] for name in jobs())):
         with pytest.raises(SystemExit) as stop:
