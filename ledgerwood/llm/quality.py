@@ -46,6 +46,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals / word_chars", min_spread=0.05),
     Signal("duplicate_lines", "n_dup_lines / n_lines", min_spread=0.1),
     Signal("repeated_words", "n_repeat_words / n_words", min_spread=0.05),
+    Signal("stutter", "n_stutters / n_words", min_spread=0.1),
 )
 
 
@@ -77,8 +78,9 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add the counts that the signals are made of, and ``base_failed``.
 
     They are ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_lines`` (with a word),
-    ``n_dup_lines`` (equal to an earlier one) and ``n_repeat_words`` (in five words that occur
-    twice). A text fails outright if it has under ten words or repeats over a fifth of them.
+    ``n_dup_lines`` (equal to an earlier one), ``n_stutters`` (words equal to the one before) and
+    ``n_repeat_words`` (in five words that occur twice). A text fails outright if it has under ten
+    words or repeats over a fifth of them.
     """
     text = F.col("text")
     parts = pack(docs, text=text_or_empty()).withColumns(
@@ -94,6 +96,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_stutters": F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))),
         "n_repeat_words": let(F.col("words"), _repeated_words),
     }
     measured = unpack(parts, **{name: count.cast("long") for name, count in counts.items()})
@@ -215,11 +218,11 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
+    def spell(start: Column) -> Column:
+        return F.struct(F.array_join(window(start), " ").alias("window"), start.alias("start"))
+
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    spelled = F.transform(
-        starts,
-        lambda start: F.struct(F.array_join(window(start), " ").alias("window"), start.alias("start")),
-    )
+    spelled = F.transform(starts, spell)
     return (
         F.when(F.size(words) <= _REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - _REPEAT_WINDOW + 1, 0)

@@ -43,6 +43,7 @@ def test_report_counts_exactly_and_agrees_with_the_labels(spark, datasets, tmp_p
         corpus.prose(3, 9),
         *("a " * n for n in (5, 6, 40_000)),
         "x\n \nx\n \nx\r\nX\nx",
+        re.sub(r"\w+", r"\g<0> \g<0>", corpus.prose(4, 20)),
     ]
     docs = read_rows(datasets["sample"], "documents")
     docs += corpus.numbered([*planted, *corpus.ODD_TEXTS], first_id=1000)
@@ -52,6 +53,7 @@ def test_report_counts_exactly_and_agrees_with_the_labels(spark, datasets, tmp_p
 
     by_id = {row["doc_id"]: row for row in report}
     assert [by_id[n]["base_failed"] for n in range(1000, 1004)] == [False, True, False, True]
+    assert by_id[1008]["rejected_by"] == "stutter"
     assert all(row["kept"] is False for row in report if row["base_failed"])
     labelled = [(label, by_id[label["doc_id"]]) for label in read_rows(datasets["sample"], "labels")]
     agreed = [label["quality"] == row["kept"] for label, row in labelled if not row["base_failed"]]
