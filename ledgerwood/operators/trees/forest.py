@@ -26,12 +26,12 @@ class Forest:
     counters: DataFrame | None = None
 
     @classmethod
-    def stored_in(cls, commit: Commit) -> "Forest":
-        return cls(commit.read("activities"), commit.read("activity_members"))
+    def stored_in(cls, commit: Commit, prefix: str = "") -> "Forest":
+        return cls(commit.read(f"{prefix}activities"), commit.read(f"{prefix}activity_members"))
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Both frames by the name that they are stored under."""
-        return {"activities": self.activities, "activity_members": self.links}
+    def tables(self, prefix: str = "") -> dict[str, DataFrame]:
+        """The activities and links by the name that they are stored under."""
+        return {f"{prefix}activities": self.activities, f"{prefix}activity_members": self.links}
 
 
 def is_fixed() -> Column:

@@ -1,22 +1,24 @@
 """Applying a mixed log of requests in call order.
 
 Each request sees the activities, budgets and members that the earlier ones left: a delete removes
-its subtree, and folds a sibling that it leaves alone, at its own turn. Codes alone hold still for as
-long as the log goes on, because callers wrote them before anything was renumbered; otherwise a
-retried delete would hit the sibling that took over the code. They are repaired only in the forest
-that is published, so it does not matter how a log is cut into runs or waves.
+its subtree, and folds a sibling that it leaves alone, at its own turn. Codes alone hold still while
+the log goes on, because callers wrote them before anything was renumbered; otherwise a retried
+delete would hit the sibling that took over the code. They are repaired only in the forest that is
+published, so it does not matter how a log is cut into runs or waves.
 
 Spark divides the log into pools that touch no common tree. A task gets one wave of a pool, with
-only the paths and seats that the wave names, so no tree has to fit in a task.
+only the paths and seats that the wave names, so no tree has to fit in a task. If there are several
+waves, all that none of them can reach is set aside once, and joined in again at the end.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.money import or_zero
 from ledgerwood.functions.text import child_code
 from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
-from ledgerwood.operators.hierarchy import Climb, climb, connected_components
+from ledgerwood.operators.hierarchy import climb, connected_components
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.trees import turns
 from ledgerwood.operators.trees.forest import Forest, with_children
@@ -34,7 +36,7 @@ from ledgerwood.operators.trees.reshaping import drop_and_fold, renumber_under
 from ledgerwood.operators.trees.seating import SEAT_CHANGES, named_seats, reseated
 from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage, stage_and_count, staging_scope
-from ledgerwood.sources.store import Store
+from ledgerwood.sources.store import Commit, Store
 
 CHANGING_KINDS = (
     "add_node",
@@ -46,6 +48,7 @@ CHANGING_KINDS = (
     "move_members",
 )
 _WAVE, _REPAIRED = "wave", "repaired"
+_WORK, _REST = "work_", "rest_"
 # A name and code with more holders than this is crowded, and its holders are not sent to a task.
 _MAX_NAMESAKES = 4
 
@@ -64,122 +67,183 @@ def _keys_in(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def _holder_counts(activities: DataFrame) -> DataFrame:
-    return activities.groupBy(*ACTIVITY_KEY).agg(F.count("*").alias("holders"))
-
-
-def _named_keys(activities: DataFrame, calls: DataFrame, trees: Climb) -> DataFrame:
-    """Each name and code in the calls, with its ``holders`` and the ``vertex`` that stands for it.
-
-    That is a holder's tree, or the key's own hash if it has none. A collision only merges two pools.
-    """
-    counted = _keys_in(calls).join(_holder_counts(activities), list(ACTIVITY_KEY), "left")
-    keys = counted.select(*ACTIVITY_KEY, (or_zero("holders") > _MAX_NAMESAKES).alias("crowded"))
-    held = skew_join(trees.nodes, keys.where("NOT crowded"), ACTIVITY_KEY, "left_semi")
-    holder = F.struct("node", "up", F.coalesce("loop", "top").alias("tree")).alias("holder")
-    return (
-        union_all([keys, trees.finish(held).select(*ACTIVITY_KEY, holder)])
-        .groupBy(*ACTIVITY_KEY)
-        .agg(F.bool_or("crowded").alias("crowded"), F.collect_list("holder").alias("holders"))
-        .withColumn("vertex", F.coalesce(F.array_min("holders.tree"), F.xxhash64(*ACTIVITY_KEY)))
-    )
-
-
-def _into_pools(calls: DataFrame, keys: DataFrame) -> DataFrame:
-    """Resolve both keys of each call, and give calls that can affect each other one ``pool``."""
-    others = keys.toDF(*OTHER_KEY, "other_crowded", "other_holders", "other_vertex")
-    calls = skew_join(calls, keys, ACTIVITY_KEY, "left")
-    calls = stage(skew_join(calls, others, OTHER_KEY, "left"))
-    split_codes = F.array(*(child_code("mer_code", F.lit(position)) for position in (1, 2)))
-    may_create = of_kind(calls, "add_member").select("vertex", "mer_name", F.explode(split_codes))
-    created_and_named = skew_join(may_create.toDF("vertex", *OTHER_KEY), others, OTHER_KEY)
-    ties = union_all([calls, created_and_named]).selectExpr("vertex AS a", "other_vertex AS b")
-    ties = ties.union(keys.selectExpr("vertex", "explode(holders.tree)"))
-    any_vertex = F.coalesce("vertex", "other_vertex", F.xxhash64("request_id"))
-    placed = calls.withColumn("vertex", any_vertex)
-    pooled = skew_join(placed, connected_components(ties), "vertex", "left")
-    return pooled.withColumn("pool", F.coalesce("component", "vertex"))
-
-
-def _paths(activities: DataFrame, wave: DataFrame, trees: Climb) -> DataFrame:
-    """The activities that a wave can read or change, with their ``pool`` and children's totals.
-
-    Those are the named ones and their ancestors. Below them hang the chains of children that would
-    be alone, and so could be folded, if all deletes went through.
+    return activities.groupBy(*ACTIVITY_KEY).agg(F.count("*").alias("namesakes"))
+
+
+class _Reach:
+    """Where in a forest some calls can lead. ``holders`` are the activities that they name."""
+
+    def __init__(self, activities: DataFrame, calls: DataFrame):
+        self._activities = activities
+        with_top = activities.withColumn("top", F.col("m_id"))
+        self._trees = climb_activities(with_top, {"top": "upper.top"})
+        keys = _keys_in(calls).join(_holder_counts(activities), list(ACTIVITY_KEY))
+        holders = self._trees.finish(skew_join(self._trees.nodes, keys, ACTIVITY_KEY)).selectExpr(
+            *ACTIVITY_KEY,
+            "node",
+            "up",
+            "coalesce(loop, top) AS tree",
+            f"namesakes > {_MAX_NAMESAKES} AS crowded",
+        )
+        self.holders, self.any_crowded = stage_and_count(holders, F.col("crowded"))
+        crowds = self.holders.where("crowded")
+        self.crowded_keys = crowds.select(*ACTIVITY_KEY, "crowded").distinct()
+
+    def into_pools(self, calls: DataFrame) -> DataFrame:
+        """Give calls that can affect each other one ``pool``.
+
+        A key stands for a holder's tree, or for its own hash. A collision only merges two pools.
+        """
+        vertex = F.coalesce(F.min("tree"), F.xxhash64(*ACTIVITY_KEY)).alias("vertex")
+        keys = stage(union_all([_keys_in(calls), self.holders]).groupBy(*ACTIVITY_KEY).agg(vertex))
+        others = keys.toDF(*OTHER_KEY, "other_vertex")
+        placed = skew_join(calls, keys, ACTIVITY_KEY, "left")
+        placed = stage(skew_join(placed, others, OTHER_KEY, "left"))
+        halves = F.explode(F.array(*(child_code("mer_code", F.lit(half)) for half in (1, 2))))
+        may_create = of_kind(placed, "add_member").select("vertex", "mer_name", halves)
+        created_and_named = skew_join(may_create.toDF("vertex", *OTHER_KEY), others, OTHER_KEY)
+        namesakes = skew_join(self.holders, keys, ACTIVITY_KEY).selectExpr("*", "tree other_vertex")
+        ties = union_all([placed, created_and_named, namesakes])
+        pools = connected_components(ties.selectExpr("vertex AS a", "other_vertex AS b"))
+        any_vertex = F.coalesce("vertex", "other_vertex", F.xxhash64("request_id"))
+        pooled = skew_join(placed.withColumn("vertex", any_vertex), pools, "vertex", "left")
+        return stage(pooled.select(*calls.columns, F.coalesce("component", "vertex").alias("pool")))
+
+    def paths(self, calls: DataFrame, with_crowds: bool = False) -> DataFrame:
+        """The activities that pooled calls can read or change, each with its ``pool``.
+
+        Those are the named ones and their ancestors. Below them hang the chains of children that
+        would be alone, and so could be folded, if all deletes went through.
+        """
+        asked = calls.selectExpr(*ACTIVITY_KEY, "pool", "kind = 'delete_node' AS doomed")
+        asked = asked.union(calls.selectExpr(*OTHER_KEY, "pool", "false")).distinct()
+        holders = self.holders if with_crowds else self.holders.where("NOT crowded")
+        named = skew_join(holders, asked, ACTIVITY_KEY)
+        ancestors = self._trees.ancestors(named.select("up", "pool"))
+        above = stage(named.select("node", "pool").union(ancestors).distinct())
+        lone = (
+            as_nodes(self._activities.where("mer_parent IS NOT NULL"))
+            .join(named.where("doomed").select("node"), "node", "left_anti")
+            .groupBy("up")
+            .agg(F.max("node").alias("node"), F.count("*").alias("spared"))
+            .where("spared = 1")
+            .join(above, "node", "left_anti")
+        )
+        reached = climb(stage(union_all([above, lone])), {"pool": "upper.pool"}).finish()
+        pools = reached.selectExpr("node AS mer_node", "pool").dropna()
+        return stage(self._activities.join(pools, "mer_node"))
+
+
+class _Step(NamedTuple):
+    """A forest after a wave, the activities that it lost with their ``mark``, and the outcomes."""
+
+    forest: Forest
+    removed: DataFrame
+    outcomes: DataFrame
+
+
+def _apply_wave(work: Forest, wave: DataFrame, reach: _Reach) -> _Step:
+    paths = reach.paths(wave)
+    links = skew_join(work.links, paths.selectExpr("m_id AS mer_id", "pool"), "mer_id", "left")
+    seats = named_seats(links, union_all([wave, paths.selectExpr("pool", "m_id", "m_id other_id")]))
+    crowded_others = reach.crowded_keys.toDF(*OTHER_KEY, "other_crowded")
+    calls = skew_join(wave, reach.crowded_keys, ACTIVITY_KEY, "left")
+    calls = skew_join(calls, crowded_others, OTHER_KEY, "left")
+    parts = {turns.PATH: paths, turns.SEAT: seats, turns.CALL: calls.select("*", "free.*")}
+    rows = union_all(part.withColumn("role", F.lit(role)) for role, part in parts.items())
+    schema = f"""
+        pool BIGINT, request_id BIGINT, obstacle STRING, mark STRING, {SEAT_CHANGES},
+        {work.activities.schema.toNullable().toDDL()}
     """
-    named = wave.selectExpr("pool", "kind = 'delete_node' AS doomed", "inline(holders)")
-    named = named.union(wave.selectExpr("pool", "false", "inline(other_holders)"))
-    above = named.select("node", "pool").union(trees.ancestors(named.select("up", "pool")))
-    above = stage(above.distinct())
-    lone = (
-        as_nodes(activities.where("mer_parent IS NOT NULL"))
-        .join(named.where("doomed").select("node").distinct(), "node", "left_anti")
-        .groupBy("up")
-        .agg(F.max("node").alias("node"), F.count("*").alias("spared"))
-        .where("spared = 1")
-        .join(above, "node", "left_anti")
-    )
-    reached = climb(stage(union_all([above, lone])), {"pool": "upper.pool"}).finish()
-    pools = reached.selectExpr("node AS mer_node", "pool").dropna()
-    return with_children(activities.join(pools, "mer_node"), activities)
-
+    order = ["role", "request_id"]
+    results = stage(fold_groups(rows.drop("free"), "pool", order, turns.take_turns, schema))
 
-def _apply_next_wave(work: Forest, calls: DataFrame, wave_size: int) -> tuple[Forest, DataFrame]:
-    """Apply the first calls of every pool; return the forest and the outcomes."""
-    trees = climb_activities(work.activities.withColumn("top", F.col("m_id")), {"top": "upper.top"})
-    keys, any_crowded = stage_and_count(_named_keys(work.activities, calls, trees), F.col("crowded"))
-    wave = in_waves(stage(_into_pools(calls, keys)), "pool", "request_id", wave_size)[0]
-    after, report = _apply_wave(work, wave, trees)
-    if any_crowded and (doubtful := _first_doubtful(wave, keys, after)) is not None:
-        return _apply_wave(work, wave.where(F.col("request_id") < doubtful), trees)
-    return after, report
+    changed = results.where("m_id IS NOT NULL").select(*work.activities.columns, "mark")
+    marked = union_all([work.activities.join(changed, "m_id", "left_anti"), changed])
+    new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id")
+    links = reseated(links, results).select(*work.links.columns).unionByName(new_links.dropna())
+    after = drop_and_fold(Forest(marked, links))
+    removed = marked.join(after.activities, "m_id", "left_anti").fillna({"mark": "dropped"})
+    verdicts = results.where("request_id IS NOT NULL")
+    return _Step(after, removed, outcomes(verdicts, F.col("obstacle")))
 
 
-def _first_doubtful(wave: DataFrame, keys: DataFrame, after: Forest) -> int | None:
+def _first_doubtful(wave: DataFrame, reach: _Reach, after: Forest) -> int | None:
     """The first call that took a crowded key for ambiguous when it may have been so no longer.
 
-    A key that ends a wave with two holders had them throughout, and none goes before a delete.
+    A key that ends a wave with two of its holders had them throughout. None goes before a delete.
     """
-    shared = _holder_counts(after.activities).where("holders > 1")
-    thinned = keys.where("crowded").join(shared, list(ACTIVITY_KEY), "left_anti")
-    first_delete = of_kind(wave, "delete_node").agg(F.min("request_id")).first()[0]
+    if not reach.any_crowded:
+        return None
+    left = reach.holders.join(after.activities.selectExpr("mer_node AS node"), "node", "left_semi")
+    shared = _holder_counts(left).where("namesakes > 1")
+    thinned = reach.crowded_keys.join(shared, list(ACTIVITY_KEY), "left_anti")
+    first_delete = of_kind(wave, "delete_node").agg(F.min("request_id")).scalar()
     later = _keys_in(wave.where(F.col("request_id") > first_delete), "request_id")
     return skew_join(later, thinned, ACTIVITY_KEY, "left_semi").agg(F.min("request_id")).first()[0]
 
 
-def _apply_wave(work: Forest, wave: DataFrame, trees: Climb) -> tuple[Forest, DataFrame]:
-    paths = stage(_paths(work.activities, wave, trees))
-    links = skew_join(work.links, paths.selectExpr("m_id AS mer_id", "pool"), "mer_id", "left")
-    seated = union_all([wave, paths.selectExpr("pool", "m_id", "m_id AS other_id")])
-    calls = wave.select("*", "free.*").drop("free", "holders", "other_holders")
-    parts = {turns.PATH: paths, turns.SEAT: named_seats(links, seated), turns.CALL: calls}
-    rows = union_all(part.withColumn("role", F.lit(role)) for role, part in parts.items())
-    schema = f"""
-        pool BIGINT, request_id BIGINT, obstacle STRING, mark STRING, {SEAT_CHANGES},
-        {work.activities.schema.toNullable().toDDL()}
-    """
-    order = ["role", "request_id"]
-    results = stage(fold_groups(rows, "pool", order, turns.take_turns, schema))
-
-    changed = results.where("m_id IS NOT NULL").select(*work.activities.columns)
-    new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id")
-    after = Forest(
-        work.activities.join(changed, "m_id", "left_anti").unionByName(changed),
-        reseated(links, results).select(*work.links.columns).unionByName(new_links.dropna()),
+def _set_aside(whole: Forest, reached: DataFrame) -> tuple[Forest, Forest]:
+    """The ``reached`` activities with their links, and all the rest."""
+    ids = reached.select("m_id")
+    inside, outside = (
+        Forest(
+            whole.activities.join(ids, "m_id", how),
+            skew_join(whole.links, ids.toDF("mer_id"), "mer_id", how).select(*whole.links.columns),
+        )
+        for how in ("left_semi", "left_anti")
     )
-    after = drop_and_fold(after, results.select("mer_node", "mark").dropna())
-    return after, outcomes(results.where("request_id IS NOT NULL"), F.col("obstacle"))
+    return Forest(stage(inside.activities), stage(inside.links)), outside
+
+
+def _replay_waves(work: Forest, calls: DataFrame, store: Store, wave_size: int) -> None:
+    """Commit wave after wave. One that has to be cut short at a doubtful call is the last."""
+    reach = _Reach(work.activities, calls)
+    pooled = reach.into_pools(calls)
+    waves, rest_in = in_waves(pooled, "pool", "request_id", wave_size), None
+    if len(waves) > 1:
+        work, rest = _set_aside(work, reach.paths(pooled, with_crowds=True))
+    for wave in waves:
+        with staging_scope(), store.commit(_WAVE) as draft:
+            if len(waves) > 1:
+                if rest_in is None:
+                    draft.write_all(**rest.tables(_REST))
+                    rest_in = draft.number
+                reach = _Reach(work.activities, wave)
+            step = _apply_wave(work, wave, reach)
+            doubtful = _first_doubtful(wave, reach, step.forest)
+            if doubtful is not None:
+                step = _apply_wave(work, wave.where(F.col("request_id") < doubtful), reach)
+            draft.facts["rest_in"] = rest_in
+            tables = step.forest.tables(_WORK)
+            draft.write_all(**tables, removed=step.removed, outcomes=step.outcomes)
+        if doubtful is not None:
+            return
+        work = Forest.stored_in(draft, _WORK)
+
+
+def _waves(store: Store) -> list[Commit]:
+    return [commit for commit in store.commits() if commit.label == _WAVE]
 
 
 def _work_in_progress(forest: Forest, store: Store) -> Forest:
-    """The forest with its first codes. An activity that has lost a child is flagged ``bereft``."""
-    if store.has(_WAVE):
-        return Forest(store.read("work_activities"), store.read("work_links"))
-    return Forest(forest.activities.withColumn("bereft", F.lit(False)), forest.links)
+    """The whole forest with its first codes, its children's totals and who is ``bereft`` of one."""
+    waves = _waves(store)
+    if not waves:
+        activities = with_children(forest.activities).withColumn("bereft", F.lit(False))
+        return Forest(stage(activities), forest.links)
+    work, rest_in = Forest.stored_in(waves[-1], _WORK), waves[-1].facts["rest_in"]
+    if rest_in is None:
+        return work
+    since = [commit for commit in waves if commit.number >= rest_in]
+    rest = Forest.stored_in(since[0], _REST)
+    activities = union_all([work.activities, rest.activities, store.read_all("removed", since)])
+    return drop_and_fold(Forest(activities, work.links.unionByName(rest.links)))
 
 
 def _pending(calls: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    if store.has(_WAVE):
-        calls = calls.join(store.read_all("outcomes"), "request_id", "left_anti")
+    if waves := _waves(store):
+        calls = calls.join(store.read_all("outcomes", waves), "request_id", "left_anti")
     return stage_and_count(calls)
 
 
@@ -193,19 +257,20 @@ def replay_log(
     """Apply every changing request in ``request_id`` order and return the published forest.
 
     Each wave commits its ``outcomes`` together with the work so far. A later run applies only the
-    requests without an outcome, so it resumes after a stop and continues a log that has grown.
+    requests without an outcome, so it resumes after a stop and continues a log that has grown. A
+    log that goes by the published codes is a new one, and needs a new store.
     """
     calls, pending = _pending(_prepare(requests, persons, FreeIds.after(forest)), store)
     while pending:
-        with staging_scope(), store.commit(_WAVE) as draft:
-            work, report = _apply_next_wave(_work_in_progress(forest, store), calls, wave_size)
-            draft.write_all(work_activities=work.activities, work_links=work.links, outcomes=report)
+        with staging_scope():
+            _replay_waves(_work_in_progress(forest, store), calls, store, wave_size)
         calls, pending = _pending(calls, store)
 
     latest = store.latest()
-    if not latest or latest.label == _WAVE:
+    if not latest or latest.label != _REPAIRED:
         work = _work_in_progress(forest, store)
-        repaired = renumber_under(work.activities.drop("bereft"), work.activities.where("bereft"))
+        activities = work.activities.select(*forest.activities.columns)
+        repaired = renumber_under(activities, work.activities.where("bereft"))
         with store.commit(_REPAIRED) as latest:
             latest.write_all(**Forest(repaired, work.links).tables())
             record_counters(latest, forest)

@@ -137,10 +137,11 @@ def renumber(activities: DataFrame) -> DataFrame:
     return _fates(_with_position(activities).withColumns(marks)).select(*activities.columns)
 
 
-def drop_and_fold(forest: Forest, marks: DataFrame) -> Forest:
-    """Carry out the ``mark``, dropped or folded, of each ``mer_node``. No code changes."""
-    marks = marks.withColumn("position", F.lit(None).cast("long"))
-    return _rebuild(forest, stage(_fates(_with_marks(forest.activities, marks))))
+def drop_and_fold(marked: Forest) -> Forest:
+    """Carry out each activity's ``mark``: dropped, folded or null. No code changes."""
+    flags = {name: F.col("mark").eqNullSafe(name) for name in _MARKS}
+    flagged = marked.activities.withColumns({**flags, "position": F.lit(None).cast("long")})
+    return _rebuild(Forest(marked.activities.drop("mark"), marked.links), stage(_fates(flagged)))
 
 
 def renumber_under(activities: DataFrame, parents: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerwood.sources.schemas import SCHEMAS
 PATH, SEAT, CALL = range(3)
 
 _COLUMNS = SCHEMAS["activities"].names
+_STATE = ("children_sum", "child_count", "bereft")
 
 
 @dataclass(eq=False, kw_only=True)
@@ -157,8 +158,7 @@ def take_turns(rows: Iterator[tuple]) -> Iterator[dict]:
     for role, records in groupby(rows, attrgetter("role")):
         for record in records:
             if role == PATH:
-                state = ("children_sum", "child_count", "bereft")
-                turns.enter(record._asdict(), **{name: getattr(record, name) for name in state})
+                turns.enter(record._asdict(), **{name: getattr(record, name) for name in _STATE})
             elif role == SEAT:
                 turns.seating.load(record.m_id, record.usr_id)
             else:
@@ -172,5 +172,5 @@ def take_turns(rows: Iterator[tuple]) -> Iterator[dict]:
                 if parent := turns.activities.get(activity.row["mer_parent"]):
                     parent.adopt(activity)
     for activity in turns.activities.values():
-        yield activity.row | {name: getattr(activity, name) for name in ("fin", "bereft", "mark")}
+        yield activity.row | {name: getattr(activity, name) for name in (*_STATE, "fin", "mark")}
     yield from turns.seating.changes()
