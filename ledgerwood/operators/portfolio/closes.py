@@ -37,7 +37,8 @@ def _disagreeing(positions: DataFrame, entries: DataFrame) -> DataFrame:
     tally = F.struct("trade_count", "checksum")
     stored = positions.select("instrument_id", tally.alias("stored"))
     actual = _extent(entries).select("instrument_id", tally.alias("actual"))
-    return stored.join(actual, INSTRUMENT, "full").where("NOT stored <=> actual").select(*INSTRUMENT)
+    compared = stored.join(actual, INSTRUMENT, "full")
+    return compared.where("NOT stored <=> actual").select(*INSTRUMENT)
 
 
 def _settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:

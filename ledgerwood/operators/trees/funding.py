@@ -175,7 +175,8 @@ def _pool_nodes(activities: DataFrame, closes_pool: Column) -> DataFrame:
 
 def _paths(calls: DataFrame, pools: Climb, activities: DataFrame) -> DataFrame:
     """The budgets of the calls' targets and of all their ancestors in the same pool."""
-    above = pools.ancestors(calls.select("up", "pool")).join(pools.parents, ["node", "pool"], "semi")
+    above = pools.ancestors(calls.select("up", "pool"))
+    above = above.join(pools.parents, ["node", "pool"], "left_semi")
     touched = calls.select("mer_node", "pool").union(above).distinct()
     columns = ["pool", "mer_node", "mer_parent", "fin", "children_sum", "child_count"]
     budgets = with_children(activities).join(touched, "mer_node")

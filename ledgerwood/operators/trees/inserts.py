@@ -215,8 +215,8 @@ def add_nodes(
         settled = settled.drop("fin").join(activities.select("mer_node", "fin"), "mer_node")
 
     # Links pass down a line of firstborn children, and the youngest of them has the highest id.
-    heirs = accepted.join(settled.select("mer_node", "links_from").dropna(), "mer_node")
-    moves = heirs.groupBy(F.col("links_from").alias("mer_id")).agg(F.max("m_id").alias("new_mer_id"))
+    heirs = accepted.join(settled.selectExpr("mer_node", "links_from mer_id").dropna(), "mer_node")
+    moves = heirs.groupBy("mer_id").agg(F.max("m_id").alias("new_mer_id"))
     report = (
         calls.select("request_id", "outcome")
         .join(settled, "request_id", "left")

@@ -37,7 +37,7 @@ def backfill(rows: DataFrame, arrival: Column, folder: str, deliveries: int) ->
         reader = rows.sparkSession.read.schema(rows.schema)
         delivered = reader.parquet(literal(inbox), recursiveFileLookup=True)
         if not delivered.exceptAll(rows).isEmpty():
-            raise ValueError(f"rows delivered to {inbox} are gone from the table; start a new store")
+            raise ValueError(f"rows fed to {inbox} are gone from the table; start a new store")
         rows, gained = stage_and_count(rows.exceptAll(delivered))
         if not gained:
             return

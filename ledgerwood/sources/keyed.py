@@ -1,7 +1,7 @@
 """Stored tables that a small batch reads and changes at a cost that follows the batch.
 
-Rows lie in one folder per hash bucket, so a read for some keys opens only their buckets. A new table
-takes its number of buckets from the session's ``STATE_BUCKETS`` and keeps it.
+Rows lie in one folder per hash bucket, so a read for some keys opens only their buckets. A new
+table takes its number of buckets from the session's ``STATE_BUCKETS`` and keeps it.
 """
 
 from collections.abc import Sequence

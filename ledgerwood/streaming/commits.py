@@ -42,7 +42,7 @@ def admit_in_order(draft: Draft, batch: DataFrame, id_column: str) -> DataFrame:
     """
     earlier = draft.store.latest()
     last_id = earlier.facts.get("last_id") if earlier else None
-    is_new = F.isnotnull(id_column) & (F.lit(True) if last_id is None else F.col(id_column) > last_id)
+    is_new = F.isnotnull(id_column) if last_id is None else F.col(id_column) > last_id
     row = F.struct(*batch.columns)
     versions = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
     firsts = batch.where(is_new).groupBy(id_column).agg(F.min(row).alias("first"))

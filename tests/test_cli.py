@@ -54,8 +54,8 @@ def test_an_extract_is_loaded_and_a_batch_appended_once(spark, datasets, tmp_pat
     assert (counts["malformed"], counts["incomplete"]) == (1, 1)
     for _ in range(2):
         main(["batch_append", datasets["sample"], "purchases", "monday", store])
-    expected = [row for name in ("awkward", "sample") for row in read_rows(datasets[name], "purchases")]
-    assert_same_rows(read_table(spark, store, "purchases"), expected)
+    loaded, appended = (read_rows(datasets[name], "purchases") for name in ("awkward", "sample"))
+    assert_same_rows(read_table(spark, store, "purchases"), loaded + appended)
 
 
 def test_every_job_has_help(capsys):

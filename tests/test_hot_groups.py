@@ -81,7 +81,7 @@ def test_many_waves_on_one_pool_never_rewrite_the_whole_tables(spark, written):
     activities = frame(spark, "activities", outline(*codes, fin=Decimal(0)))
     raises = in_order(*(call("set_budget", "1.1", fin=Decimal(n % 7)) for n in range(20)))
     funded, _ = funding.update_budgets(activities, frame(spark, "activity_requests", raises), 1)
-    assert {row.mer_code: row.fin for row in funded.where("fin > 0").collect()} == {"1": 6, "1.1": 5}
+    assert dict(funded.where("fin > 0").select("mer_code", "fin").collect()) == {"1": 6, "1.1": 5}
 
     links = spark.range(500).selectExpr("id AS mtu_id", "id AS mer_id", "0L AS usr_id")
     swaps = spark.range(4).selectExpr(

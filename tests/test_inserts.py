@@ -71,7 +71,9 @@ def add_under_one_ceiling(spark, _: str, out_dir: str):
     asked = {"1.2": 50, "1.2.1": 40, "1.2.2": 40, "1.1.2": 50, "1.3": 5, "2": 500}
     calls = [call("add_node", code, fin=Decimal(fin), type_fin=1) for code, fin in asked.items()]
     activities = [root | {"fin": Decimal(100), "type_fin": 1}, derived, leaf]
-    data_dir = write_tables(Path(out_dir, "in"), activities=activities, activity_requests=in_order(*calls))
+    data_dir = write_tables(
+        Path(out_dir, "in"), activities=activities, activity_requests=in_order(*calls)
+    )
     report = tree_add_nodes(spark, data_dir, out_dir, cap="headroom")
     assert [row.fin for row in report.orderBy("request_id").collect()] == [50, 40, 10, 30, 0, 500]
     return budget_rollup(spark, out_dir)
@@ -79,7 +81,8 @@ def add_under_one_ceiling(spark, _: str, out_dir: str):
 
 @runs_of(add_under_one_ceiling, "empty")
 def test_new_children_share_the_headroom_and_lift_derived_budgets(run):
-    assert {row["m_id"]: row["fin"] for row in run.rows if row["m_id"] < 3} == {0: 100, 1: 50, 2: 20}
+    budgets = {row["m_id"]: row["fin"] for row in run.rows}
+    assert [budgets[m_id] for m_id in range(3)] == [100, 50, 20]
     assert not any(row["drift"] for row in run.rows)
 
 

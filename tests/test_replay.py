@@ -38,16 +38,16 @@ def replay_in_runs(lengths: tuple[int, ...], wave_size: int, spark, _: str, out_
         for row in outline(*CODES, fin=Decimal(10))
     ]
     links = [{"mtu_id": n, "mer_id": CODES.index(code)} for n, code in enumerate(["2.1", "2.2.1"])]
+    write = partial(write_tables, activities=activities, activity_members=links)
     for length in lengths:
-        tables = {"activities": activities, "activity_members": links}
-        data_dir = write_tables(Path(out_dir, str(length)), **tables, activity_requests=LOG[:length])
+        data_dir = write(Path(out_dir, str(length)), activity_requests=LOG[:length])
         result = tree_request_replay(spark, data_dir, wave_size, out_dir)
     return result
 
 
 @pytest.mark.parametrize(
     "run",
-    [(partial(replay_in_runs, (12,), 100), "empty"), (partial(replay_in_runs, (7, 12), 2), "empty")],
+    [(partial(replay_in_runs, *cuts), "empty") for cuts in [((12,), 100), ((7, 12), 2)]],
     ids=["at once", "in two runs of small waves"],
     indirect=True,
 )

@@ -1,4 +1,4 @@
-"""Reports at their boundaries, with results worked out by hand. All people and books are made up."""
+"""Reports at their boundaries, with results worked out by hand. All rows are made up."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -37,11 +37,13 @@ def april(day: int) -> datetime:
 
 
 def test_a_day_is_busy_from_sixty_transactions(table):
-    times = [(april(day),) for day, count in enumerate([61, 60, 61, 59, 61], 1) for _ in range(count)]
+    counts = [61, 60, 61, 59, 61]
+    times = [(april(day),) for day, count in enumerate(counts, 1) for _ in range(count)]
     txns = table("txns", "ts", *times, (None,))
     first, third, fifth = (april(day).date() for day in (1, 3, 5))
     assert listed(banking.busy_day_intervals(txns)) == [(3, first, third), (1, fifth, fifth)]
-    assert listed(banking.busy_day_intervals(txns, 61)) == [(1, d, d) for d in (first, third, fifth)]
+    single_days = [(1, day, day) for day in (first, third, fifth)]
+    assert listed(banking.busy_day_intervals(txns, 61)) == single_days
 
 
 def test_a_period_runs_from_midnight_to_just_before_midnight(table):
@@ -78,8 +80,9 @@ def test_library_reports(table):
         (4, "Dawn", 2, "crime", Decimal(5), 3, None),
         (5, "Odes", 1, "verse", None, None, None),
     )
-    persons = table("persons", "person_id full_name death_date", (1, "Ash"), (2, "Elm", date(1990, 1, 1)))
-    loans = table("loans", "book_id return_date", (1, None), *[(n, date(2020, 1, 1)) for n in (1, 2, 3)])
+    past = date(2020, 1, 1)
+    persons = table("persons", "person_id full_name death_date", (1, "Ash"), (2, "Elm", past))
+    loans = table("loans", "book_id return_date", (1, None), (1, past), (2, past), (3, past))
     assert listed(lending.books_under_price(books, 100_000)) == [("Dawn",), ("Dusk",)]
     assert listed(lending.living_author_counts(books, persons, "crime")) == [("Ash", 3)]
     assert listed(lending.priciest_books(books, persons)) == [
@@ -165,7 +168,8 @@ def test_integrity_checks(table):
 def test_questions_about_activities(spark, table):
     budgets = {"1": 100, "1.1": 30, "1.1.1": 5, "1.2": 45, "2": 1}
     rows = outline(*budgets, "2", year_start=2020, year_stop=2022)
-    rows = [r | {"fin": Decimal(budgets[r["mer_code"]]), "type_fin": int(not r["m_id"])} for r in rows]
+    for row in rows:
+        row |= {"fin": Decimal(budgets[row["mer_code"]]), "type_fin": int(row["mer_code"] == "1")}
     activities = frame(spark, "activities", rows)
     forest = Forest(activities, table("activity_members", "mer_id usr_id", (2, 7), (2, None)))
     asked = {"fin": Decimal(200), "year_start": 2022, "year_stop": 2023, "user_name": "kim"}
@@ -185,7 +189,8 @@ def test_questions_about_activities(spark, table):
         (False, None, None, False),
     ]
     assert answers(lookups.node_counts(forest, requests)) == [(2, 0), (1, 0), (0, 2), None, (0, 0)]
-    members = lookups.has_member(forest, table("persons", "person_id user_name", (7, "kim")), requests)
+    persons = table("persons", "person_id user_name", (7, "kim"))
+    members = lookups.has_member(forest, persons, requests)
     assert answers(members) == [(False,), (False,), (True,), None, (False,)]
     sums = answers(lookups.family_sums(activities, requests))
     assert sums == [(0, 75, 0), (45, 5, 100), (0, 0, 30), None, (0, 0, 0)]
