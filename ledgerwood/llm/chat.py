@@ -29,18 +29,20 @@ _FLAT_TURN = (
     f"text string, loss_spans {SPANS},"
     " attachments array<struct<offset: long, type: string, uri: string, n_tokens: long>>"
 )
-_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_AUDIT = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 _AUDITS_PER_BATCH = 4096
 
 
 def part(kind: str, **fields: Column) -> Column:
     """A content part: ``text``, or an ``image``, ``audio`` or ``document`` with its ``uri``.
 
-    Images may give their ``width`` and ``height``, audio its ``seconds``, documents their ``pages``.
+    Sizes are optional: ``width`` and ``height`` in pixels, ``seconds`` of audio, and ``pages``.
     """
     if unknown := fields.keys() - PART_FIELDS.keys():
         raise ValueError(f"a part has no field {', '.join(sorted(unknown))}")
-    values = (F.lit(fields.get(name)).cast(type_).alias(name) for name, type_ in PART_FIELDS.items())
+    values = (F.lit(fields.get(name)).cast(PART_FIELDS[name]).alias(name) for name in PART_FIELDS)
     return F.struct(F.lit(kind).alias("type"), *values)
 
 
@@ -75,7 +77,8 @@ def format_conversations(
         return pa.array(flat, to_arrow_type(flat_type))
 
     parts = F.array(part("text", text=F.col("text"))) if parts is None else parts
-    flat = turns.select("conv_id", "turn", flatten(F.col("role").cast("string"), parts).alias("flat"))
+    role = F.col("role").cast("string")
+    flat = turns.select("conv_id", "turn", flatten(role, parts).alias("flat"))
     order = {
         "unnumbered": F.isnull("turn"),
         "turn": F.col("turn"),

@@ -77,5 +77,5 @@ def fuzzy_keys(fingerprint: Column, max_distance: int) -> Column:
         tagged = enumerate(combinations(places, used))
         return F.array_compact(F.array(*(key(*each, c) for each in tagged for c in choices)))
 
-    words = (F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << n) - 1) for low, n in _SEGMENTS)
+    words = (F.pmod(F.shiftright(fingerprint, low), F.lit(1 << width)) for low, width in _SEGMENTS)
     return let(F.array(*map(nearby_codewords, words)), keys)

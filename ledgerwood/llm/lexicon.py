@@ -52,7 +52,8 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
             terms = split(block["bytes"])
             yield pa.record_batch({"term": terms.distinct, "count": np.bincount(terms.codes)})
 
-    per_block = docs.select(text_bytes().alias("bytes")).mapInArrow(count, "term binary, count long")
+    texts = docs.select(text_bytes().alias("bytes"))
+    per_block = texts.mapInArrow(count, "term binary, count long")
     return per_block.groupBy("term").agg(F.sum("count").alias("count"))
 
 

@@ -94,7 +94,8 @@ def _plan(rows: DataFrame, weights: DataFrame, share: float, max_copies: int) ->
     sized = stage(rows.select("group", "lot", "size", "priority"))
     sources = stage(_targets(sized, weights, share, max_copies))
 
-    classes = sized.where("priority > 0").groupBy("group", "priority").agg(F.sum("size").alias("cap"))
+    eligible = sized.where("priority > 0")
+    classes = eligible.groupBy("group", "priority").agg(F.sum("size").alias("cap"))
     rests = sources.selectExpr("group", "eligible_size - (target - whole * source_size) AS spare")
     classes = skew_join(classes, rests, "group").withColumn("weight", F.expr("priority * cap"))
     levels = _water_levels(stage(classes), ["group"], "priority")

@@ -46,6 +46,7 @@ _SHAPES = {
     ),
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
 }
+_GROUPED_KINDS = ["ssn", "card", "phone", "iban"]
 _LABEL = r"""(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?<={_LABEL})|(?={KEY_PREFIX}))[\w+/-]++"
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -82,7 +83,7 @@ def identity_of(mention: Column, kind: Column) -> Column:
     national = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "")
     return (
         F.when(kind == "email", F.lower(mention))
-        .when(kind.isin("ssn", "card", "phone", "iban"), F.regexp_replace(national, r"\W", ""))
+        .when(kind.isin(_GROUPED_KINDS), F.regexp_replace(national, r"\W", ""))
         .when(kind == "surname", F.lower(F.regexp_replace(mention, GENDER_ENDING, "")))
         .otherwise(mention)
     )
@@ -101,12 +102,13 @@ def written_like(mention: Column, kind: Column, identity: Column, surrogate: Col
     def recase(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    characters = F.split(mention, "")
+    recased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), recase)
+    regrouped = F.transform(F.split(mention, ""), regroup)
     ending = F.regexp_extract(mention, GENDER_ENDING, 0)
     return (
         F.when(kind == "surname", F.concat(F.initcap(surrogate), ending))
         .when(F.length(surrogate) != F.length(identity), surrogate)
-        .when(kind == "email", F.array_join(F.zip_with(characters, F.split(surrogate, ""), recase), ""))
-        .when(kind.isin("ssn", "card", "phone", "iban"), F.array_join(F.transform(characters, regroup), ""))
+        .when(kind == "email", F.array_join(recased, ""))
+        .when(kind.isin(_GROUPED_KINDS), F.array_join(regrouped, ""))
         .otherwise(surrogate)
     )

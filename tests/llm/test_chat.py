@@ -76,11 +76,12 @@ def test_round_trip_with_odd_rows_and_a_conversation_of_many_segments(spark):
         {
             "conv_id": conv_id,
             "n_turns": len(turns),
-            "turns_sha256": digest("".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)),
+            "turns_sha256": digest(said),
             "loss_chars": len(trained),
             "loss_sha256": digest(trained),
         }
         for conv_id, turns in conversations.items()
+        for said in ["".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)]
         for trained in ["".join(text or "" for _, role, text in turns if role == "assistant")]
     ]
     assert_same_rows(read_back(formatted).drop("formatted_chars"), expected)

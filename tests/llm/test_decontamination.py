@@ -14,6 +14,7 @@ from tests.llm import corpus
 from tests.support.tables import Rows, assert_same_rows, read_rows, rows_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SYMBOLS = st.integers(1, 5)
 
 
 def benchmark_of(spark, items: Rows):
@@ -42,7 +43,7 @@ def scan(docs: Rows, items: Rows) -> Rows:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_index_locates_every_occurrence(text, phrase):
     index = FMIndex(np.array([*text, 0]))
     symbols = np.array([symbol if symbol in text else -1 for symbol in phrase])
@@ -62,7 +63,8 @@ def test_report_equals_a_scan(spark, datasets, tmp_path):
     ]
     docs = read_rows(datasets["sample"], "documents")
     docs += corpus.numbered([*planted, *corpus.ODD_TEXTS], first_id=1000)
-    report = rows_of(jobs.benchmark_contamination(spark, corpus.write_corpus(tmp_path, docs, items)))
+    folder = corpus.write_corpus(tmp_path, docs, items)
+    report = rows_of(jobs.benchmark_contamination(spark, folder))
     expected = scan(docs, items)
     for row in expected:
         met = row.pop("item_ids")
@@ -75,7 +77,8 @@ def test_report_equals_a_scan(spark, datasets, tmp_path):
 def test_many_shards_and_benchmark_blocks_with_odd_rows(spark):
     docs = corpus.numbered([*corpus.ODD_TEXTS, *(corpus.prose(n, 60, 6) for n in range(30))])
     docs += [docs[-1], {"doc_id": None, "text": docs[-2]["text"]}]
-    texts = [*corpus.ODD_TEXTS, docs[-1]["text"], *(corpus.prose(n, n % 3 + 1, 6) for n in range(9))]
+    short_texts = [corpus.prose(n, n % 3 + 1, 6) for n in range(9)]
+    texts = [*corpus.ODD_TEXTS, docs[-1]["text"], *short_texts]
     items = [{"item_id": n % 15 or None, "text": text} for n, text in enumerate(texts)] * 2
     table = corpus.with_clashing_columns(corpus.documents(spark, docs))
     marked = rows_of(

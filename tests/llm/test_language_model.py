@@ -46,7 +46,8 @@ def test_report_has_exact_counts_and_predicts_held_out_text(spark, datasets, tmp
     docs = sample + corpus.numbered(corpus.ODD_TEXTS, first_id=1000)
     report = rows_of(jobs.language_model_scores(spark, corpus.write_corpus(tmp_path, docs)))
     held_out = {doc["doc_id"] for doc in docs if crc32(str(doc["doc_id"]).encode()) % 5 == 1}
-    counts = Counter(t for doc in docs if doc["doc_id"] not in held_out for t in tokens(doc["text"]))
+    training = [doc["text"] for doc in docs if doc["doc_id"] not in held_out]
+    counts = Counter(token for text in training for token in tokens(text))
     mass = counts.total() + 0.5 * (len(counts) + 1)
     gains = {row["doc_id"]: row.pop("score") - row["base_score"] for row in report}
     expected = [

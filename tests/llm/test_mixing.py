@@ -1,4 +1,4 @@
-"""Targets equal a round-by-round resharing, and samples have their fixed size and probabilities."""
+"""Targets equal a step-by-step resharing, and samples have their fixed size and probabilities."""
 
 import random
 from collections import defaultdict

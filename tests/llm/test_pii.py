@@ -5,6 +5,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 
 import re
 from ipaddress import ip_address
+from string import ascii_lowercase
 
 import pytest
 
@@ -98,7 +99,9 @@ def test_spellings_of_one_entity_share_a_surrogate(new):
 
 
 def test_names_keep_gender_script_and_reference(rewritten):
-    story = r"(\w+) (\w+) met Mr\. \2 and (\w+) (\w+)-(\w+)\. \1 left, but \2 stayed\. Then Mary came\."
+    story = (
+        r"(\w+) (\w+) met Mr\. \2 and (\w+) (\w+)-(\w+)\. \1 left, but \2 stayed\. Then Mary came\."
+    )
     names = her, family, him, *_ = re.fullmatch(story, rewritten[STORIES[0]]).groups()
     assert len({*names, "Anna", "Quill", "Peter", "Marsh", "Lowe"}) == 10
     assert her in GIVEN_NAMES["Latin", "female"] and him in GIVEN_NAMES["Latin", "male"]
@@ -126,7 +129,8 @@ def test_the_key_alone_decides(spark, new):
 
 
 def test_collisions_are_redrawn_even_when_a_format_is_full(spark):
-    real = {f"{user}@{host}.example" for user in "abcdefghijklmnopqrst" for host in "ghijklmnopqrstuvwxyz"}
+    users, hosts = ascii_lowercase[:20], ascii_lowercase[-20:]
+    real = {f"{user}@{host}.example" for user in users for host in hosts}
     assert 2 * len(real) > 26**2
     entities = spark.createDataFrame([("email", each) for each in real], ["kind", "identity"])
     assigned = assign_surrogates(entities, "key").collect()
@@ -136,7 +140,9 @@ def test_collisions_are_redrawn_even_when_a_format_is_full(spark):
 
 
 def test_no_personal_data_of_the_sample_is_left(spark, datasets):
-    private = re.compile(r"[\w.]+@[\w.]+\w|\d{16}|\+1 \(\d+\) [\d-]+|(?:\d+\.){3}\d+|[0-9a-fA-F]{40}")
+    private = re.compile(
+        r"[\w.]+@[\w.]+\w|\d{16}|\+1 \(\d+\) [\d-]+|(?:\d+\.){3}\d+|[0-9a-fA-F]{40}"
+    )
     before = {doc["doc_id"]: doc["text"] for doc in read_rows(datasets["sample"], "documents")}
     report = jobs.pseudonymized_documents(spark, datasets["sample"]).collect()
     assert len(report) == len(before) and any(row.n_replaced for row in report)

@@ -55,7 +55,8 @@ def test_report_counts_exactly_and_agrees_with_the_labels(spark, datasets, tmp_p
     assert [by_id[n]["base_failed"] for n in range(1000, 1004)] == [False, True, False, True]
     assert by_id[1008]["rejected_by"] == "stutter"
     assert all(row["kept"] is False for row in report if row["base_failed"])
-    labelled = [(label, by_id[label["doc_id"]]) for label in read_rows(datasets["sample"], "labels")]
+    labels = read_rows(datasets["sample"], "labels")
+    labelled = [(label, by_id[label["doc_id"]]) for label in labels]
     agreed = [label["quality"] == row["kept"] for label, row in labelled if not row["base_failed"]]
     assert np.mean(agreed) > 0.95
 
@@ -67,7 +68,8 @@ def test_the_same_text_passes_only_where_it_is_usual(spark):
     docs += corpus.numbered(map(with_symbols, texts), lang=None, source=None)
     homes = [("en", "news"), (None, None), (None, "new forum"), ("xx", "unheard of")]
     docs += [{"doc_id": None, "text": probe, "lang": lang, "source": name} for lang, name in homes]
-    judged = rows_of(quality.judge_quality(corpus.with_clashing_columns(corpus.documents(spark, docs))))
+    table = corpus.with_clashing_columns(corpus.documents(spark, docs))
+    judged = rows_of(quality.judge_quality(table))
     verdicts = {(r["lang"], r["source"]): r["rejected_by"] for r in judged if r["doc_id"] is None}
     assert [verdicts[home] for home in homes] == [["symbols"], [], [], ["symbols"]]
     assert sum(row["kept"] for row in judged) == len(docs) - 2
@@ -81,7 +83,8 @@ def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
     signals = [quality.Signal("length", "n_words", min_spread=1)]
     early, late = (quality.sketch(measured.where(f"n_words {s} 5e6"), signals) for s in ("<", ">="))
     (merged,) = quality.learn_thresholds(early.union(late), signals).collect()
-    assert [merged] == quality.learn_thresholds(quality.sketch(measured, signals), signals).collect()
+    whole = quality.sketch(measured, signals)
+    assert [merged] == quality.learn_thresholds(whole, signals).collect()
     assert (merged.scope, merged.documents) == ("source", 4000)
     assert (merged.q1, merged.q3) == pytest.approx((1000**2, 3000**2), rel=0.01)
 

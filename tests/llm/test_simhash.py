@@ -91,7 +91,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (corpus.prose(n, 50) for n in range(4))
     pairs = [(5, a), (2, a.upper()), (None, a), (None, b), (None, b), (7, c), (7, c), (7, d)]
     docs = [{"doc_id": doc_id, "text": text} for doc_id, text in [*pairs, (8, None), (9, " ")]]
-    kept = rows_of(drop_near_duplicates(corpus.with_clashing_columns(corpus.documents(spark, docs))))
+    table = corpus.with_clashing_columns(corpus.documents(spark, docs))
+    kept = rows_of(drop_near_duplicates(table))
     expected = [(2, a.upper()), (None, b), (7, c), (7, d), (8, None)]
     assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected)
     corpus.assert_clashing_columns_kept(kept)

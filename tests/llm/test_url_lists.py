@@ -74,7 +74,7 @@ def test_a_busy_host_equals_a_replay_of_the_log(spark):
     draw = random.Random(1)
     places = ["a.example", "a.example/p", "a.example/p/q", "w.a.example", "w.a.example/p"]
     log = [
-        (draw.choice("xy"), draw.choice(places), draw.choice(ACTIONS), at, draw.choice([999, at + 9]))
+        (*map(draw.choice, ("xy", places, ACTIONS)), at, draw.choice([999, at + 9]))
         for at in draw.choices(range(300), k=400)
     ]
     fetches = [(f"{draw.choice(places)}/{n}", draw.randrange(300)) for n in range(3000)]
@@ -86,7 +86,7 @@ def test_a_busy_host_equals_a_replay_of_the_log(spark):
         ):
             if listed <= at and f"{place}/" in url:
                 state[name, place] = action if at < expires else "remove"
-        active = [(places.index(p), action) for (_, p), action in state.items() if action != "remove"]
+        active = [(places.index(key[1]), act) for key, act in state.items() if act != "remove"]
         return max(active, default=(0, None))[1] == "block"
 
     judged = judge_captures(captures_of(spark, fetches), entries_of(spark, log)).orderBy("capture")
