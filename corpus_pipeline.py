@@ -7,30 +7,29 @@ works on all that the one before kept. All but the last return the columns that
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwood.llm.columns import pack, unpack
+from ledgerwood.llm.columns import ROW, pack, unpack
 from ledgerwood.llm.decontamination import find_contamination
 from ledgerwood.llm.mixing import cycling_weights, expand_copies, mix_sources
 from ledgerwood.llm.pii.replacement import pseudonymize
-from ledgerwood.llm.quality import judge_measured, measure
+from ledgerwood.llm.quality import judge_quality
 from ledgerwood.llm.simhash import drop_near_duplicates
 from ledgerwood.llm.staging import stage_result
 from ledgerwood.session import build_session
 
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, beside the whole row, which its results cannot touch."""
-    return pack(docs, **{name: F.col(name) for name in needed})
+    """The text and what else an operator needs, with the rest out of reach of its results."""
+    packed = pack(docs, **{name: F.col(name) for name in ("text", *needed)})
+    return packed.withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, as null texts do, or is far from normal for its kind."""
-    measured = measure(_shielded(docs, "text", "lang", "source")).drop("text")
-    return unpack(judge_measured(measured).where("kept"))
+    return unpack(judge_quality(_shielded(docs, "lang", "source")).where("kept"), "text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,21 +40,20 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5% or more of their words in benchmark passages. Others stay whole."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return unpack(find_contamination(_shielded(docs, "text"), benchmark).where("NOT contaminated"))
+    return unpack(find_contamination(_shielded(docs), benchmark).where("NOT contaminated"), "text")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. All rows stay; ``n_chars`` follows a new text."""
-    listing = max(docs.columns, key=len) + "_surrogates"
-    replaced = pseudonymize(docs, listing=listing)
-    n_chars = F.when(F.size(replaced[-1]) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", n_chars).drop(listing)
+    replaced = pseudonymize(_shielded(docs, "doc_id"))
+    n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col(ROW)["n_chars"])
+    return unpack(replaced, "text", n_chars=n_chars)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh the sources 1, 2 and 3 in turn. One row per ``copy`` taken, with its word ``size``."""
-    mixed = mix_sources(_shielded(docs, "doc_id", "text", "source"), cycling_weights(docs))
-    return unpack(expand_copies(mixed), "size", "copy")
+    mixed = mix_sources(_shielded(docs, "doc_id", "source"), cycling_weights(docs))
+    return unpack(expand_copies(mixed), "text", "size", "copy")
 
 
 STAGES = [
@@ -68,11 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result written as Parquet and read back."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, step in STAGES:
-        docs = stage_result(partial(step, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    It is removed once the next result stands, so scratch space does not grow with the stages.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return spark.read.parquet(f"{sf_dir}/documents.parquet")
+        _, step = STAGES[count - 1]
+        return stage_result(lambda: step(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":

@@ -14,8 +14,8 @@ from ledgerwood.operators.joins import skew_join
 _SURROGATES = "array<struct<kind: string, surrogate: string>>"
 
 
-def pseudonymize(docs: DataFrame, key: str | None = None, listing: str = "surrogates") -> DataFrame:
-    """Replace personal data in ``text``. The column ``listing`` gets each surrogate and its kind.
+def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """Replace personal data in ``text``, and list the ``surrogates`` put in, with their kinds.
 
     It finds e-mail and IPv4 addresses; phone, card, IBAN and social security numbers; access keys;
     and names that follow a title or begin with a known given name, with their later mentions in
@@ -40,8 +40,8 @@ def pseudonymize(docs: DataFrame, key: str | None = None, listing: str = "surrog
         F.split(text, pattern), "surrogates.surrogate", lambda gap, new: F.concat_ws("", gap, new)
     )
     changed = skew_join(rows.where(has_mentions), found, "key")
-    changed = unpack(changed, text=F.array_join(pieces, ""), **{listing: F.col("surrogates")})
-    clean = unpack(rows.where(~has_mentions), text=text, **{listing: F.array().cast(_SURROGATES)})
+    changed = unpack(changed, "surrogates", text=F.array_join(pieces, ""))
+    clean = unpack(rows.where(~has_mentions), text=text, surrogates=F.array().cast(_SURROGATES))
     return changed.union(clean)
 
 

@@ -96,7 +96,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_stutters": F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))),
+        "n_stutters": let(F.col("words"), _stutters),
         "n_repeat_words": let(F.col("words"), _repeated_words),
     }
     measured = unpack(parts, **{name: count.cast("long") for name, count in counts.items()})
@@ -197,6 +197,10 @@ def _quartiles(merged: DataFrame) -> DataFrame:
     )
 
 
+def _stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
+
+
 def _repeated_words(words: Column) -> Column:
     """The words that lie in a window which occurs twice. Most texts are cleared by its hashes."""
     starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
