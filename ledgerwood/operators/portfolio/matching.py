@@ -1,6 +1,6 @@
 """Pairing closing trades with the lots that they close, newest lot first.
 
-Pairing needs a stack, but no task needs a whole instrument. One fold runs at three levels:
+No task needs a whole instrument. One pairing step, on arrays of depths, runs at three levels:
 
 1. Within each slice of the ledger. An instrument that is not hot is one slice and is done.
 2. Over a hot instrument's slices, each reduced to one net trade. That tells which band of the stack
@@ -8,9 +8,7 @@ Pairing needs a stack, but no task needs a whole instrument. One fold runs at th
 3. Within each band, on the shares that the first level left unpaired: two slices at most.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import date
-from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,32 +36,47 @@ _TRADE_FIELDS = ("id", "day", "price", "sign")
 _NO_MOVE = -1
 
 
-def _peel_stack(moves: Iterable[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """Yield the opening row, closing row and depths ``(low, high]`` of each layer of one stack."""
-    lots, depth = [(_NO_MOVE, 0)], 0
-    for row, depth, floor, new_depth in moves:
-        while depth > floor:
-            opener, base = lots[-1]
-            low = max(base, floor)
-            yield opener, row, low, depth
-            if low == base:
-                lots.pop()
-            depth = low
-        if new_depth > depth:
-            lots.append((row, depth))
-            depth = new_depth
-    for opener, base in reversed(lots):
-        if opener != _NO_MOVE:
-            yield opener, _NO_MOVE, base, depth
-        depth = base
+def _next_at_or_below(floors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the next one whose floor is no higher, and the lowest floor between the two.
+
+    All rows search at once, skipping stretches of halving length. The last floor is the lowest.
+    """
+    lowest_of = {1: floors}
+    while (length := max(lowest_of)) < len(floors):
+        lowest_of[2 * length] = np.minimum(lowest_of[length], np.roll(lowest_of[length], -length))
+    own, found = floors[rows], rows + 1
+    between = np.full(len(rows), np.iinfo(np.int64).max)
+    for length, lowest in reversed(lowest_of.items()):
+        ahead = lowest[found]
+        skips = ahead > own
+        between = np.where(skips, np.minimum(between, ahead), between)
+        found += length * skips
+    return found, between
 
 
 def _peel_stacks(moves: pa.Table, starts: list[int]) -> pa.Table:
-    """Only depths pass through the loop; the trades' other fields are gathered by Arrow."""
-    depths = (moves[name].to_numpy().tolist() for name in ("prior_depth", "floor", "depth"))
-    rows = zip(count(), *depths)
-    stacks = (_peel_stack(islice(rows, size)) for size in np.diff([*starts, len(moves)]))
-    opener, closer, low, high = np.fromiter(chain.from_iterable(stacks), (np.int64, 4)).T
+    """The layers ``(low, high]`` of the stacks that begin at ``starts``, with both their trades.
+
+    A layer rests either on the floor of the trade that opens it, and lasts until a trade goes as
+    low again, or on the floor of the trade that closes it, inside the last lot that began lower.
+    """
+    # A wall below all floors stands on both sides of each stack, in place of a move.
+    walls = [*starts, len(moves)]
+    move = np.insert(np.arange(len(moves)), walls, _NO_MOVE)
+    prior_depths, floors, depths = (
+        np.insert(moves[name].to_numpy(), walls, -1) for name in ("prior_depth", "floor", "depth")
+    )
+    opening, closing = np.flatnonzero(depths > floors), np.flatnonzero(prior_depths > floors)
+    emptying, left_over = _next_at_or_below(floors, opening)
+    mirrored = np.arange(len(floors))[::-1]
+    found, left_before = _next_at_or_below(floors[mirrored], mirrored[closing])
+    lot = mirrored[found]
+    cuts_into_lot = floors[lot] < floors[closing]
+
+    on_base = [opening, emptying, floors[opening], np.minimum(depths[opening], left_over)]
+    on_cut = [lot, closing, floors[closing], np.minimum(prior_depths[closing], left_before)]
+    opener, closer, low, high = np.hstack([on_base, np.compress(cuts_into_lot, on_cut, axis=1)])
+    opener, closer = move[opener], move[closer]
     layers = {name: moves[name].take(np.maximum(opener, closer)) for name in _PLACE}
     layers |= {"low": low, "high": high}
     for end, row in (("open", opener), ("close", closer)):
