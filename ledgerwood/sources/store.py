@@ -83,9 +83,12 @@ class Store:
         self.files = Files(spark, self.root)
         # A commit never changes, so its marker is read only once.
         self._commit_in = cache(partial(Commit, self))
+        self._before_draft: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
+        """The finished commits, oldest first. None can come while this store writes its own."""
+        if self._before_draft is not None:
+            return self._before_draft
         markers = self.files.glob(self.root, f"*/{_MARKER}")
         return [self._commit_in(marker.split("/")[-2]) for marker in markers]
 
@@ -99,9 +102,13 @@ class Store:
     @contextmanager
     def commit(self, label: str = "snapshot") -> Iterator[Draft]:
         """Publish all the tables written in the block, or none if it fails."""
+        self._before_draft = self.commits()
         latest = self.latest()
         draft = Draft(self, latest.number + 1 if latest else 0, label)
-        yield draft
+        try:
+            yield draft
+        finally:
+            self._before_draft = None
         marker = json.dumps({**draft.schemas, _FACTS: draft.facts})
         self.files.write_text(f"{draft.path}/{_MARKER}", marker)
 

@@ -9,24 +9,27 @@ from ledgerwood.operators.portfolio.closes import PositionBook
 from ledgerwood.operators.portfolio.ledger import INSTRUMENT, ledger_entries, trade_requirements
 from ledgerwood.operators.screening import refuse_dangling
 from ledgerwood.sources.keyed import AppendedTable
-from ledgerwood.sources.store import Draft, Store
+from ledgerwood.sources.store import Commit, Draft, Store
 from ledgerwood.streaming.commits import commit_each_batch
 
+_IDS = "trade_ids"
 
-def _unseen(draft: Draft, table: str, trades: DataFrame, batch_ids: tuple) -> DataFrame:
-    """Those of the distinct ``trades`` that a stored table lacks.
 
-    The stored table is the memory, so a copy is caught however late it comes. Only row groups that
-    overlap the batch's range of ids are read.
-    """
-    if draft.number:
-        stored = draft.store.read_all(table).where(F.col("trade_id").between(*batch_ids))
-        trades = trades.join(stored, "trade_id", "left_anti")
-    return trades
+def _overlapping(draft: Draft, batch: DataFrame) -> list[Commit]:
+    """Record the batch's range of ids, and return the commits that may hold some of its trades."""
+    low, high = draft.facts[_IDS] = batch.agg(F.min("trade_id"), F.max("trade_id")).first()
 
+    def overlaps(first: int | None, last: int | None) -> bool:
+        return None not in (low, first) and first <= high and low <= last
 
-def _id_range(batch: DataFrame) -> tuple:
-    return batch.agg(F.min("trade_id"), F.max("trade_id")).first()
+    return [each for each in draft.store.commits() if overlaps(*each.facts.get(_IDS, (low, high)))]
+
+
+def _unseen(trades: DataFrame, table: str, commits: list[Commit]) -> DataFrame:
+    """The ``trades`` that a table lacks. It is the memory, so a copy is caught however late."""
+    if not commits:
+        return trades
+    return trades.join(commits[0].store.read_all(table, commits), "trade_id", "left_anti")
 
 
 def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> DataStreamWriter:
@@ -40,10 +43,10 @@ def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> Da
             "instrument_id",
             instruments.select("instrument_id"),
         ).withColumnRenamed("outcome", "reason")
-        ids, valid = _id_range(batch), F.isnull("reason")
+        earlier, valid = _overlapping(draft, batch), F.isnull("reason")
         draft.write_all(
-            ledger=_unseen(draft, "ledger", judged.where(valid).drop("reason"), ids),
-            quarantine=_unseen(draft, "quarantine", judged.where(~valid), ids),
+            ledger=_unseen(judged.where(valid).drop("reason"), "ledger", earlier),
+            quarantine=_unseen(judged.where(~valid), "quarantine", earlier),
         )
 
     return commit_each_batch(trades, store, ingest)
@@ -54,7 +57,7 @@ def track_positions(trades: DataFrame, store: Store) -> DataStreamWriter:
     book, ledger = PositionBook(store), AppendedTable(store, "ledger", INSTRUMENT)
 
     def track(draft: Draft, batch: DataFrame) -> None:
-        unseen = _unseen(draft, ledger.name, ledger_entries(batch), _id_range(batch))
+        unseen = _unseen(ledger_entries(batch), ledger.name, _overlapping(draft, batch))
         arrivals = ledger.append(draft, unseen)
         if draft.number:
             book.roll_forward(draft, arrivals, ledger.read)
