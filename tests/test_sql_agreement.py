@@ -1,6 +1,7 @@
 """Every job that has a statement in SQL returns the rows of that statement."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -21,6 +22,7 @@ ORDERED = {
 STATEMENTS = {
     name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
     for name, job in jobs().items()
+    if find_spec(f"{job.__module__}_sql")
 } | {"sink_clustered": banking_sql.CLIENT_STATEMENTS}
 
 CASES = [
