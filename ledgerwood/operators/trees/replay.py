@@ -50,7 +50,7 @@ CHANGING_KINDS = (
 _WAVE, _REPAIRED = "wave", "repaired"
 _WORK, _REST = "work_", "rest_"
 # A name and code with more holders than this is crowded, and its holders are not sent to a task.
-_MAX_NAMESAKES = 4
+_MAX_NAMESAKES = 16
 
 
 def _prepare(requests: DataFrame, persons: DataFrame, ids: FreeIds) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerwood.plans.tree_changes import tree_request_replay
 from tests.support.outlines import call, in_order, outline
 from tests.support.tables import write_tables
 
-CODES = "1 1.1 2 2.1 2.2 2.2.1 2.2.1.1 3 3.1 3.1.1 3.2 3.3 4 4.1 4.1 4.1 4.1 4.1 5".split()
+CODES = "1 1.1 2 2.1 2.2 2.2.1 2.2.1.1 3 3.1 3.1.1 3.2 3.3 5 4".split() + ["4.1"] * 100
 RENAMED = {"3.3": "3.1.1", "5": "4.1"}
 LOG = in_order(
     # The only child goes, and a later one must not be taken for a sibling that it left alone.
@@ -25,7 +25,7 @@ LOG = in_order(
     call("delete_node", "3.1"),
     call("set_budget", "3.1.1", fin=Decimal(3)),
     call("delete_node", "3.1"),
-    # Five of six namesakes go with their root.
+    # All but one of a crowd of namesakes go with their root.
     call("set_budget", "4.1", fin=Decimal(1)),
     call("delete_node", "4"),
     call("set_budget", "4.1", fin=Decimal(4)),
