@@ -34,10 +34,12 @@ GENDER_ENDING = r"(?<=..)(?:(?:ов|ев|ёв|ин)а?|ск(?:ий|ая)|ος|ο
 KEY_PREFIX = r"(?:AKIA|ghp_|sk-|xox[bp]-)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _NAME = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+"
 _SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
@@ -46,6 +48,7 @@ _SHAPES = {
     ),
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
 }
+_CASELESS_KINDS = ["email", "ipv6"]
 _GROUPED_KINDS = ["ssn", "card", "phone", "iban"]
 _LABEL = r"""(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?<={_LABEL})|(?={KEY_PREFIX}))[\w+/-]++"
@@ -66,8 +69,10 @@ def names_in(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these names, which also count on their own."""
     numbers = "|".join(_SHAPES[kind] for kind in ("ip", "ssn", "card", "phone"))
-    fixed = rf"{_OPENS}(?:{_SHAPES['email']}|{_SECRET}|(?=[\d+(])(?:{numbers})|{_SHAPES['iban']}"
-    return F.concat(F.array_join(F.array_prepend(names, fixed), "|"), F.lit(f"){_CLOSES}"))
+    numbers = rf"(?=[\d+(])(?:{numbers})"
+    fixed = [_SHAPES["email"], _SECRET, _SHAPES["ipv6"], numbers, _SHAPES["iban"]]
+    alternatives = F.concat_ws("|", F.lit("|".join(fixed)), names)
+    return F.concat(F.lit(f"{_OPENS}(?:"), alternatives, F.lit(f"){_CLOSES}"))
 
 
 def kind_of(mention: Column) -> Column:
@@ -82,7 +87,7 @@ def identity_of(mention: Column, kind: Column) -> Column:
     """What is left of a mention without its case, grouping, country code or gender ending."""
     national = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "")
     return (
-        F.when(kind == "email", F.lower(mention))
+        F.when(kind.isin(_CASELESS_KINDS), F.lower(mention))
         .when(kind.isin(_GROUPED_KINDS), F.regexp_replace(national, r"\W", ""))
         .when(kind == "surname", F.lower(F.regexp_replace(mention, GENDER_ENDING, "")))
         .otherwise(mention)
@@ -108,7 +113,7 @@ def written_like(mention: Column, kind: Column, identity: Column, surrogate: Col
     return (
         F.when(kind == "surname", F.concat(F.initcap(surrogate), ending))
         .when(F.length(surrogate) != F.length(identity), surrogate)
-        .when(kind == "email", F.array_join(recased, ""))
+        .when(kind.isin(_CASELESS_KINDS), F.array_join(recased, ""))
         .when(kind.isin(_GROUPED_KINDS), F.array_join(regrouped, ""))
         .otherwise(surrogate)
     )

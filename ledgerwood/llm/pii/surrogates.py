@@ -73,6 +73,7 @@ def _draw(key: str) -> Column:
         .when(kind == "surname", _surname(identity))
         .when(kind == "email", _email(identity))
         .when(kind == "ip", _ip_address(identity))
+        .when(kind == "ipv6", _scrambled(identity, _HEX_ALPHABETS))
         .when(kind == "phone", _phone(identity))
         .when(kind == "card", _card(identity))
         .when(kind == "iban", _iban(identity))

@@ -24,6 +24,7 @@ MENTIONS = {
     "555.555.0134": "phone",
     "+49 30 1234567": "phone",
     "203.0.113.45": "ip",
+    "2001:db8::8a2e:7334": "ipv6",
     "4111111111111111": "card",
     "4111-1111-1111-1111": "card",
     "000-12-3456": "ssn",
@@ -83,7 +84,8 @@ def test_each_mention_gets_another_value_of_its_kind_and_shape(result, new):
 
 
 def test_surrogates_are_valid(new):
-    ip_address(new["203.0.113.45"])
+    assert ip_address(new["203.0.113.45"]).version == 4
+    assert ip_address(new["2001:db8::8a2e:7334"]).version == 6
     card = [int(digit) * (1 + n % 2) for n, digit in enumerate(reversed(new["4111111111111111"]))]
     assert sum(sum(divmod(value, 10)) for value in card) % 10 == 0
     iban = new["DE00 1234 5678 0000 1111 22"].replace(" ", "")
