@@ -23,7 +23,7 @@ from ledgerwood.operators.trees.forest import Forest
 from ledgerwood.operators.trees.ids import id_counters
 from ledgerwood.plans.rules import domains_of
 from ledgerwood.sources.store import Commit, Store
-from ledgerwood.sources.tables import ORIGIN, read_tables
+from ledgerwood.sources.tables import read_tables
 
 
 def _account(load: Commit, tables: Sequence[str], *measures: Column) -> DataFrame:
@@ -103,8 +103,7 @@ def activity_store_load(
     )
     with Store(spark, out_dir).commit() as load:
         nodes = refuse(activities, "invalid", breaks_any(domains_of("activities")))
-        users = persons.select("person_id", "user_name", *ORIGIN)
-        users = refuse(users, "invalid", breaks_any(domains_of("persons", "user_name")))
+        users = refuse(persons, "invalid", breaks_any(domains_of("persons", "user_name")))
         activity_ids, user_ids, _ = concurrently(
             spark,
             lambda: write_screened(load, "activities", nodes).select("m_id"),

@@ -70,7 +70,8 @@ def stream_trade_ingest(
 ) -> DataFrame:
     """Build the trade ledger from a feed that may repeat itself, and return the ledger.
 
-    Invalid trades and those of unknown shares go to ``quarantine`` with a reason.
+    Invalid trades and those of unknown shares go to ``quarantine`` with a reason. Other jobs that
+    are given the store read its ledger as their ``trades``.
     """
     job = partial(trades.ingest_trades, instruments=read_table(spark, data_dir, "instruments"))
     return _consume(spark, data_dir, inbox, out_dir, "trades", job).read_all("ledger")

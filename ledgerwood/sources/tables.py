@@ -15,11 +15,16 @@ from ledgerwood.sources.schemas import SCHEMAS, require_columns
 from ledgerwood.sources.store import Store
 
 ORIGIN = ("origin_file", "origin_row")
+# The fact by which a feed's commits say which of their tables gathers the rows of an input table.
+FED_INTO = "fed_into"
 
 
 def _stored(store: Store, table: str) -> DataFrame | None:
     """A table as its store holds it now, whichever way it is kept there."""
-    holding = [commit for commit in store.commits() if table in commit.schemas]
+    commits = store.commits()
+    if commits and (fed := commits[-1].facts.get(FED_INTO, {}).get(table)):
+        return _with_origin(store.read_all(fed, commits))
+    holding = [commit for commit in commits if table in commit.schemas]
     if not holding:
         return None
     if keys := holding[-1].facts.get(table, {}).get("keys"):
@@ -48,8 +53,7 @@ def _find(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         path = f"{folder.root}/{table}.parquet"
         if folder.files.exists(path):
             break
-        rows = _stored(folder, table)
-        if rows is not None and set(SCHEMAS[table].names) <= set(rows.columns):
+        if (rows := _stored(folder, table)) is not None:
             return rows
     return _with_origin(spark.read.parquet(path))
 

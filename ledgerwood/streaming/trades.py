@@ -10,6 +10,7 @@ from ledgerwood.operators.portfolio.ledger import INSTRUMENT, ledger_entries, tr
 from ledgerwood.operators.screening import refuse_dangling
 from ledgerwood.sources.keyed import AppendedTable
 from ledgerwood.sources.store import Commit, Draft, Store
+from ledgerwood.sources.tables import FED_INTO
 from ledgerwood.streaming.commits import commit_each_batch
 
 _IDS = "trade_ids"
@@ -44,6 +45,7 @@ def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> Da
             instruments.select("instrument_id"),
         ).withColumnRenamed("outcome", "reason")
         earlier, valid = _overlapping(draft, batch), F.isnull("reason")
+        draft.facts[FED_INTO] = {"trades": "ledger"}
         draft.write_all(
             ledger=_unseen(judged.where(valid).drop("reason"), "ledger", earlier),
             quarantine=_unseen(judged.where(~valid), "quarantine", earlier),

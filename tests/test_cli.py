@@ -1,12 +1,17 @@
 """The command line passes typed options to a job and shows or saves its result."""
 
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgerwood.cli import jobs, main
+from ledgerwood.plans.loads import activity_store_load
+from ledgerwood.plans.tree_changes import member_add
 from ledgerwood.sources.tables import read_table
 from tests.support.outlines import call, in_order, outline
+from tests.support.runs import runs_of
 from tests.support.tables import assert_same_rows, read_rows, write_tables
 
 
@@ -43,6 +48,25 @@ def test_jobs_read_each_others_stores_and_reuse_no_id(spark, tmp_path):
     assert ids == [loaded | {"1.3": (3, 103)}, loaded, loaded | {"1.4": (4, 104)}]
 
 
+def load_and_add_members_twice(spark, _: str, out_dir: str):
+    persons = [{"person_id": n, "user_name": name} for n, name in enumerate(["kim", "lee"])]
+    joins = [("kim", Decimal(10)), ("lee", Decimal(4))]
+    calls = in_order(*(call("add_member", "1", user_name=name, fin=fin) for name, fin in joins))
+    raw = write_tables(
+        Path(out_dir, "raw"), activities=outline("1"), persons=persons, activity_requests=calls
+    )
+    activity_store_load(spark, raw, out_dir)
+    member_add(spark, f"{out_dir},{raw}", out_dir)
+    return member_add(spark, out_dir, out_dir, deferred_in=out_dir)
+
+
+@runs_of(load_and_add_members_twice, "empty")
+def test_deferred_requests_are_taken_up_from_the_store(run):
+    assert [(row["request_id"], row["joined_code"]) for row in run.rows] == [(1, "1.2")]
+    budgets = run.store.read("activities").select("mer_code", "fin")
+    assert dict(budgets.collect()) == {"1": 10, "1.1": 6, "1.2": 4}
+
+
 def test_an_extract_is_loaded_and_a_batch_appended_once(spark, datasets, tmp_path):
     extract, store = tmp_path / "extract", str(tmp_path / "store")
     main(["extract_export", datasets["awkward"], "purchases", str(extract)])

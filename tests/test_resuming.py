@@ -10,6 +10,7 @@ import pytest
 
 from ledgerwood.plans import portfolio, portfolio_sql, streams, streams_sql, tree_changes
 from ledgerwood.sources.schemas import SCHEMAS
+from ledgerwood.sources.tables import read_table
 from tests.support.plain_trees import PlainForest, PlainReplay
 from tests.support.runs import runs_of
 from tests.support.shapes import assert_same_forest, stored_forest
@@ -48,6 +49,7 @@ def test_member_feed_repeats_no_request_after_a_stop(run):
     for request in plain.requests("remove_member", "replace_member", "move_members"):
         plain.apply(request)
     assert_same_rows(run.rows, plain.links)
+    assert_same_rows(read_table(run.store.spark, run.store.root, "activity_members"), plain.links)
 
 
 @runs_of(stopped_and_rerun(tree_changes.tree_request_replay, 0, True, wave_size=400), "awkward")
@@ -121,6 +123,7 @@ def feed_shuffled_trades(job, spark, data_dir: str, out_dir: str):
 @runs_of(partial(feed_shuffled_trades, streams.stream_trade_ingest), "awkward")
 def test_each_trade_of_a_live_feed_is_in_the_ledger_or_the_quarantine_once(run):
     assert_same_rows(run.rows, run_sql(run.data_dir, streams_sql.STREAM_TRADE_INGEST))
+    assert_same_rows(read_table(run.store.spark, run.store.root, "trades"), run.rows)
     refused = run.store.read_all("quarantine").collect()
     assert all(row.reason for row in refused)
     stored_ids = sorted(row["trade_id"] for row in [*run.rows, *refused])
