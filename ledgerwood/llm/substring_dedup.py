@@ -54,7 +54,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_segments: int =
         found = F.sort_array(F.collect_set(F.struct("start", "end")))
         return repeats.groupBy("key").agg(let(found, _merged).alias("spans"))
 
-    rows = pack(docs, key=document_key()).join(stage_result(spans_by_document), "key", "left")
+    # Spans are far smaller than their texts, and hashing them spares a sort of the whole corpus.
+    spans = stage_result(spans_by_document).hint("shuffle_hash")
+    rows = pack(docs, key=document_key()).join(spans, "key", "left")
     marked = unpack(rows, removed_spans=F.coalesce("spans", F.array().cast(SPANS)))
     cut = marked.withColumn("kept_bytes", without_spans(text_bytes(), F.col("removed_spans")))
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
