@@ -81,18 +81,15 @@ def _repeats(texts: DataFrame, window: int, choices: int, shard_segments: int) -
     # With one choice the anchor is the window itself, and only its runs can differ, in length.
     crowded = (F.col("variants") > shard_segments) & F.lit(choices > 1)
     only_copies = (F.col("variants") == 1) & (F.col("copies") > 1)
-    sortable = ~crowded & ~only_copies
-    n_crowded, n_sortable = variants.agg(F.count_if(crowded), F.count_if(sortable)).first()
-
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(n_sortable // shard_segments + 1))
+    search = partial(_search_shards, window=window, shard_segments=shard_segments)
     found = (
-        variants.where(sortable)
-        .select(shard.alias("shard"), "key", "bytes", "copies")
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _search_shard(rows, window), "key binary, start long, end long")
+        variants.where(~crowded & ~only_copies)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(search, "key binary, start long, end long")
         .union(variants.where(only_copies).select("key", F.lit(0), F.length("bytes")))
     )
-    if n_crowded:
+    if not variants.where(crowded).isEmpty():
         crowds = variants.where(crowded).select("key", "bytes", "copies")
         found = found.unionByName(_repeats(crowds, window, max(1, choices // 8), shard_segments))
     within = found.selectExpr("key AS digest", "start AS first", "end AS last")
@@ -196,6 +193,23 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterat
         )
 
 
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], window: int, shard_segments: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut segments that are sorted by anchor into shards of whole anchors, and search each."""
+    waiting = []
+    for batch in batches:
+        segments = pa.Table.from_batches([*waiting, batch])
+        anchors, start = segments["anchor"].to_numpy(), 0
+        for opening in np.flatnonzero(anchors[1:] != anchors[:-1]) + 1:
+            if opening - start >= shard_segments:
+                yield from _search_shard(segments[start:opening], window).to_batches()
+                start = opening
+        waiting = segments[start:].to_batches()
+    if waiting:
+        yield from _search_shard(pa.Table.from_batches(waiting), window).to_batches()
+
+
 def _search_shard(segments: pa.Table, window: int) -> pa.Table:
     """The runs of windows that share their whole length with a neighbour in suffix order."""
     data, offsets = blocks.flatten(segments["bytes"].combine_chunks())
