@@ -82,8 +82,8 @@ def score(
 ) -> DataFrame:
     """The log10 probability of each whole text: ``score`` by the model, ``base_score`` by counts.
 
-    Also gives ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. A null text is
-    empty, rows with the same id and text give one row, and other columns are ignored.
+    Also gives ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. Every row
+    comes back, a null text is empty, and other columns are ignored.
     """
     frequent, unigram, chain = model.frequent, model.unigram, model.chain
 

@@ -80,7 +80,7 @@ def sum_over_terms(
 
     ``defaults`` names the columns, each with its value for a term that the lexicon lacks.
     ``measures`` give further numbers per text while its terms are at hand. The result has
-    ``doc_id``, ``n_bytes``, ``n_terms`` and those columns as doubles, once per distinct document.
+    ``doc_id``, ``n_bytes``, ``n_terms`` and those columns as doubles, for every row.
     """
     measures = measures or {}
     frequent = most_frequent(lexicon.select("term", "count", *defaults), broadcast_terms)
@@ -122,20 +122,15 @@ def sum_over_terms(
     ]
     begun = stage(texts.mapInArrow(join_frequent, ", ".join(schema)))
     postings = begun.select("key", F.inline("rare"))
-    rest = skew_join(postings, lexicon.select("term", *defaults), "term", "left").select(
-        "key",
-        *(
-            (F.col("frequency") * F.coalesce(name, F.lit(float(default)))).alias(name)
-            for name, default in defaults.items()
-        ),
-    )
-    copies = F.count("n_bytes")
-    return (
-        union_all([begun.drop("rare"), rest])
-        .groupBy("key")
-        .agg(
-            *(F.max(name).alias(name) for name in ("n_bytes", "n_terms")),
-            *((F.sum(name) / copies).alias(name) for name in numbers),
-        )
-        .select("key.doc_id", "n_bytes", "n_terms", *numbers)
+    valued = skew_join(postings, lexicon.select("term", *defaults), "term", "left")
+    # Repeated rows share a key, so its sums hold their terms once for each of them.
+    copies = F.count_if(F.isnull("term"))
+    rare_sums = (
+        (F.sum(F.col("frequency") * F.coalesce(name, F.lit(default))) / copies).alias(name)
+        for name, default in defaults.items()
     )
+    by_key = union_all([valued, begun.select("key")]).groupBy("key")
+    rest = by_key.agg(F.struct(*rare_sums).alias("rest"))
+    totals = {name: F.col(name) + F.coalesce(f"rest.{name}", F.lit(0)) for name in defaults}
+    summed = skew_join(begun, rest, "key").withColumns(totals)
+    return summed.select("key.doc_id", "n_bytes", "n_terms", *numbers)

@@ -114,8 +114,7 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole text, without begin or end tokens.
 
     The counts are those of the tokenizer's own library. The file is read where the job is
-    submitted. A null text has no tokens, rows with the same id and text give one row, and other
-    columns are ignored.
+    submitted. Every row comes back, a null text has no tokens, and other columns are ignored.
     """
     path = Path(tokenizer_file)
     kinds = {".model": SentencePieceModel, ".json": TokenizersModel}

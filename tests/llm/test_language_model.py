@@ -92,11 +92,14 @@ def test_scores_are_the_models_probabilities_whatever_the_partitions(spark):
 
     docs = corpus.numbered([*corpus.ODD_TEXTS, corpus.prose(99, 20_000, 90)])
     docs += [{"doc_id": None, "text": texts[-1]}, {"doc_id": None, "text": "unheard of"}]
-    table = corpus.with_clashing_columns(corpus.documents(spark, docs + docs[-3:]))
-    assert_same_rows(
-        language_model.score(table, model, broadcast_terms=8).select("doc_id", "score"),
-        [{"doc_id": doc["doc_id"], "score": log_probability(doc["text"])} for doc in docs],
-    )
+    docs += docs[-3:]
+    table = corpus.with_clashing_columns(corpus.documents(spark, docs))
+    expected = [
+        {"doc_id": doc_id, "n_tokens": len(tokens(text)), "score": log_probability(text)}
+        for doc_id, text in map(dict.values, docs)
+    ]
+    scored = language_model.score(table, model, broadcast_terms=8)
+    assert_same_rows(scored.select(*expected[0]), expected)
 
 
 def test_without_training_rows_every_text_has_probability_one(spark):

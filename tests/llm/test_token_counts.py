@@ -77,7 +77,8 @@ def test_report_equals_the_library(spark, datasets, tmp_path):
 def test_shuffled_pre_tokens_repeated_rows_and_shared_ids(spark, name, sent):
     docs = corpus.numbered([*corpus.ODD_TEXTS, *(corpus.prose(n, 99, 300) for n in range(20))])
     docs += [{"doc_id": doc_id, "text": text} for doc_id in (None, 12) for text in ("a b", "c")]
-    table = corpus.with_clashing_columns(corpus.documents(spark, docs + docs[-9:]))
+    docs += docs[-9:]
+    table = corpus.with_clashing_columns(corpus.documents(spark, docs))
     counted = count_tokens(table, tokenizer_file(name), broadcast_terms=sent)
     assert_same_rows(counted, expected_counts(docs, tokenizer_file(name)))
 
