@@ -1,13 +1,19 @@
-"""Mixed logs in which the order of the calls decides, with results worked out by hand."""
+"""Mixed logs in which the order of the calls decides: one worked out by hand, one drawn by lot."""
 
 from decimal import Decimal
 from functools import partial
+from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 
+from ledgerwood.operators.trees.replay import CHANGING_KINDS
 from ledgerwood.plans.tree_changes import tree_request_replay
 from tests.support.outlines import call, in_order, outline
+from tests.support.plain_trees import PlainReplay
+from tests.support.runs import runs_of
+from tests.support.shapes import assert_same_forest, stored_forest
 from tests.support.tables import write_tables
 
 CODES = "1 1.1 2 2.1 2.2 2.2.1 2.2.1.1 3 3.1 3.1.1 3.2 3.3 5 4".split() + ["4.1"] * 100
@@ -68,3 +74,43 @@ def test_each_call_sees_exactly_the_earlier_ones(run):
         8: "activity_not_found",
         9: "activity_ambiguous",
     }
+
+
+def replay_a_churning_forest(spark, _: str, out_dir: str):
+    """Many small trees with few codes, so that deletes, folds, namesakes and splits all meet."""
+    random = Random(4)
+    codes = ["1", *(".".join(("1", *p)) for n in (1, 2, 3) for p in product("12", repeat=n))]
+    activities, calls = [], []
+    for tree in range(40):
+        name, first = f"plan {tree % 30}", len(activities)
+        for number, code in enumerate(random.sample(codes, 9), first):
+            parent = random.randrange(max(first, number - 3), number) if number > first else None
+            place = {"m_id": number, "mer_node": number, "mer_parent": parent}
+            budget = {"fin": Decimal(random.randrange(99)), "type_fin": random.randrange(2)}
+            activities.append({"mer_name": name, "mer_code": code, **place, **budget})
+        for kind in random.choices([*CHANGING_KINDS, "delete_node", "add_node"], k=18):
+            keys = {"mer_name": name, "other_name": name, "other_code": random.choice(codes)}
+            users = dict(zip(["user_name", "new_user_name"], random.sample("012", 2)))
+            fin = Decimal(random.randrange(60))
+            calls.append(call(kind, random.choice(codes), fin=fin, **keys, **users))
+    links = [
+        {"mtu_id": n, "mer_id": random.randrange(len(activities)), "usr_id": n % 3}
+        for n in range(400)
+    ]
+    data_dir = write_tables(
+        Path(out_dir, "input"),
+        activities=activities,
+        activity_members=links,
+        activity_requests=in_order(*random.sample(calls, len(calls))),
+        persons=[{"person_id": n, "user_name": str(n)} for n in range(3)],
+    )
+    return tree_request_replay(spark, data_dir, 12, out_dir)
+
+
+@runs_of(replay_a_churning_forest, "empty")
+def test_waves_equal_one_call_after_the_other(run):
+    plain = PlainReplay(f"{run.store.root}/input")
+    outcomes = run.store.read_all("outcomes").selectExpr("request_id", "outcome = 'applied'")
+    assert dict(outcomes.collect()) == plain.replay(plain.log)
+    assert_same_forest(stored_forest(run.store), plain)
+    assert sum("rest_activities" in commit.schemas for commit in run.store.commits()) == 1
