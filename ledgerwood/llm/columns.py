@@ -20,9 +20,9 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart. As a struct it matches in joins even where the id is null."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")
-    )
+    # With fields as nullable as in a staged table, joining to one takes no cast and no new shuffle.
+    key = F.struct("doc_id", F.xxhash64(text_or_empty()))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -98,5 +98,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     corpus.assert_clashing_columns_kept(kept)
 
 
+def test_texts_are_shuffled_only_once(tuned_spark):
+    session = tuned_spark({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(corpus.documents(session, corpus.numbered(["a b c"])))
+    # The other shuffle is that of the keys to keep.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.near_duplicates(spark, corpus.write_corpus(tmp_path, [])).collect() == []
