@@ -140,7 +140,7 @@ def holdings(trades: DataFrame, as_of: date) -> DataFrame:
     ``held_qty`` is negative for a short block. The closing columns and ``profit`` are null while
     the block is open.
     """
-    moves = with_positions(ledger_entries(trades, as_of)).selectExpr(
+    moves = with_positions(stage(ledger_entries(trades, as_of))).selectExpr(
         "instrument_id",
         f"{SLICE} AS part",
         "prior_depth",

@@ -11,6 +11,7 @@ from ledgerwood.operators.joins import union_all
 from ledgerwood.operators.portfolio.ledger import ledger_entries, net_positions, with_open_qty
 from ledgerwood.operators.portfolio.matching import holdings
 from ledgerwood.operators.portfolio.quotes import closing_prices, hold_daily
+from ledgerwood.sources.scratch import stage
 
 
 def _marked_position() -> list[Column]:
@@ -37,7 +38,7 @@ def position_snapshot(
 
     A flat position has no cost. An open one without a quote has no unrealized profit.
     """
-    positions = net_positions(with_open_qty(ledger_entries(trades, as_of)))
+    positions = net_positions(with_open_qty(stage(ledger_entries(trades, as_of))))
     return (
         instruments.join(positions, "instrument_id", "left")
         .join(closing_prices(quotes, as_of), "instrument_id", "left")
