@@ -1,17 +1,26 @@
 """Conversations of text, images, audio and documents as training text with a loss mask."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import partial
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerwood.llm.chat_template import TokenRates, TurnWriter, read_turns, unescape
+from ledgerwood.llm.chat_template import (
+    PLACEHOLDERS,
+    TURN_END,
+    TURN_START,
+    TokenRates,
+    TurnWriter,
+    read_turns,
+    unescape,
+)
 from ledgerwood.llm.columns import SPANS
 from ledgerwood.llm.staging import stage
 from ledgerwood.operators.running import running, total
@@ -25,14 +34,15 @@ PART_FIELDS = {
     "pages": "int",
 }
 
-_FLAT_TURN = (
+_SEGMENT = (
     f"text string, loss_spans {SPANS},"
-    " attachments array<struct<offset: long, type: string, uri: string, n_tokens: long>>"
+    " attachments array<struct<offset: long, type: string, uri: string, n_tokens: long>>,"
+    " attachment_tokens long"
 )
 _AUDIT = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
-_AUDITS_PER_BATCH = 4096
+_ROWS_PER_BATCH, _CHARS_PER_BATCH = 1024, 4 << 20
 
 
 def part(kind: str, **fields: Column) -> Column:
@@ -57,48 +67,40 @@ def format_conversations(
 
     Gives ``conv_id``, ``segment``, ``text``, the ``loss_spans`` over what trained roles wrote, the
     ``attachments`` in the order of their placeholders, and the ``attachment_tokens`` that those
-    expand to. Offsets count code points of the row's text. A conversation is one row unless it is
-    longer than ``segment_chars``; it then goes on, cut between turns, in rows of rising segment.
+    expand to. Offsets count code points of the row's text. A conversation is one row unless it has
+    more than about ``segment_chars``; it ``is_long`` then, and goes on, cut between turns, in rows
+    of rising segment. Only those are sorted to find the cuts; all others are shuffled once.
 
     Turns without a number come last, ties go by role and content, and repeated rows are all kept.
     Null roles, texts and parts are empty, and rows without ``conv_id`` form one conversation.
     Other columns are ignored.
     """
-    flat_type = StructType.fromDDL(_FLAT_TURN)
-
-    @F.arrow_udf(flat_type)
-    def flatten(roles: pa.Array, contents: pa.Array) -> pa.Array:
-        flat = []
-        for role, content in zip(roles.to_pylist(), contents.to_pylist()):
-            writer = TurnWriter(role, role in trained_roles, rates)
-            for each in filter(None, content or ()):
-                writer.visit(each)
-            flat.append(writer.finish())
-        return pa.array(flat, to_arrow_type(flat_type))
-
     parts = F.array(part("text", text=F.col("text"))) if parts is None else parts
-    role = F.col("role").cast("string")
-    flat = turns.select("conv_id", "turn", flatten(role, parts).alias("flat"))
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    turns = turns.select("conv_id", "turn", role.alias("role"), parts.alias("parts"))
     order = {
         "unnumbered": F.isnull("turn"),
         "turn": F.col("turn"),
-        "opening": F.left("text", F.lit(100)),
-        "content": F.xxhash64("text", "attachments"),
+        "opening": F.left(F.concat_ws("\n", "role", "parts.text"), F.lit(100)),
+        "content": F.xxhash64("role", F.to_json("parts")),
     }
-    flat = stage(flat.select("conv_id", "turn", "flat.*")).withColumns(order)
-    placed = running(flat, ["conv_id"], list(order), {"end": total(F.length("text"))})
-    placed = placed.withColumn("start", F.col("end") - F.length("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "text", "loss_spans", "attachments")))
-    segments = placed.groupBy("conv_id", F.floor(F.col("start") / segment_chars).alias("segment"))
-    joined = segments.agg(in_order.alias("turns")).select(
-        "conv_id",
-        "segment",
-        F.array_join("turns.text", "").alias("text"),
-        _gathered("loss_spans", "start", "end"),
-        _gathered("attachments", "offset"),
-    )
-    tokens = F.aggregate("attachments.n_tokens", F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
-    return joined.withColumn("attachment_tokens", tokens)
+
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(_size()).alias("size"))
+    long_ids = stage(sizes.where(F.col("size") > segment_chars).select("long_id"))
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = turns.join(long_ids, is_listed, "left_anti").withColumn("segment", F.expr("0L"))
+    long = turns.join(long_ids, is_listed, "left_semi").withColumns(order)
+    long = running(long, ["conv_id"], list(order), {"end": total(_size())})
+    long = long.withColumn("segment", F.floor((F.col("end") - _size()) / segment_chars))
+
+    def written(placed: DataFrame, is_long: bool) -> DataFrame:
+        keys = ["conv_id", "segment"]
+        dealt = placed.select(*keys, "turn", "role", "parts").repartition(*keys)
+        write = partial(_write_segment, rates, trained_roles)
+        rows = _fold_runs(dealt.sortWithinPartitions(*keys, *order.values()), keys, write, _SEGMENT)
+        return rows.withColumn("is_long", F.lit(is_long))
+
+    return written(short, False).union(written(long, True))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -106,39 +108,71 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over each role and text, each with a line break
     after it; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and
-    ``formatted_chars``. A digest has to be fed in order, so segments stream through one by one.
+    ``formatted_chars``. A digest has to be fed in order, so the segments of a long conversation
+    stream through one task one by one. All other conversations are read where they lie.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (segment for batch in batches for segment in batch.to_pylist())
-        audits = (_audit(*each) for each in groupby(segments, itemgetter("conv_id")))
-        while rows := list(islice(audits, _AUDITS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def audited(rows: DataFrame) -> DataFrame:
+        return _fold_runs(rows.select("conv_id", "text", "loss_spans"), ["conv_id"], _audit, _AUDIT)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(audit, schema)
+    long = formatted.where("is_long").repartition("conv_id")
+    long = long.sortWithinPartitions("conv_id", "segment")
+    return audited(formatted.where("NOT is_long")).union(audited(long))
 
 
-def _gathered(field: str, *offsets: str) -> Column:
-    """A list of all the segment's turns in one, with its offsets counted from the segment."""
+def _size() -> Column:
+    """The most characters that a turn can have when it is written, not counting escapes."""
+    markers = F.length("role").cast("long") + len(f"{TURN_START}\n{TURN_END}")
+    placeholder = max(map(len, PLACEHOLDERS.values()))
 
-    def of_turn(turn: Column) -> Column:
-        shift = turn.start - F.col("turns")[0].start
+    def add(size: Column, text: Column) -> Column:
+        return size + F.greatest(F.length(text), F.lit(placeholder))
 
-        def moved(item: Column) -> Column:
-            result = item
-            for name in offsets:
-                result = result.withField(name, item[name] + shift)
-            return result
+    return F.coalesce(F.aggregate("parts.text", markers, add), markers)
 
-        return F.transform(turn[field], moved)
 
-    return F.flatten(F.transform("turns", of_turn)).alias(field)
+def _fold_runs(
+    rows: DataFrame, keys: list[str], fold: Callable[[Iterable[dict]], dict], results: str
+) -> DataFrame:
+    """One row for each run of neighbouring rows with equal keys. A run is streamed, never held."""
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(results)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in batch.to_pylist())
+        folded, chars = [], 0
+        for key, run in groupby(stream, lambda row: {name: row[name] for name in keys}):
+            folded.append(key | fold(run))
+            chars += len(folded[-1].get("text", ""))
+            if len(folded) == _ROWS_PER_BATCH or chars >= _CHARS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(folded, arrow_schema)
+                folded, chars = [], 0
+        if folded:
+            yield pa.RecordBatch.from_pylist(folded, arrow_schema)
+
+    return rows.mapInArrow(fold_all, schema)
+
+
+def _write_segment(rates: TokenRates, trained: Collection[str], turns: Iterable[dict]) -> dict:
+    texts, loss_spans, attachments, length = [], [], [], 0
+    for turn in turns:
+        writer = TurnWriter(turn["role"], turn["role"] in trained, rates, start=length)
+        for each in filter(None, turn["parts"] or ()):
+            writer.visit(each)
+        flat = writer.finish()
+        texts.append(flat["text"])
+        loss_spans += flat["loss_spans"]
+        attachments += flat["attachments"]
+        length += len(flat["text"])
+    return {
+        "text": "".join(texts),
+        "loss_spans": loss_spans,
+        "attachments": attachments,
+        "attachment_tokens": sum(map(itemgetter("n_tokens"), attachments)),
+    }
 
 
-def _audit(conv_id: object, segments: Iterable[dict]) -> dict:
+def _audit(segments: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
     for segment in segments:
@@ -151,7 +185,6 @@ def _audit(conv_id: object, segments: Iterable[dict]) -> dict:
             loss_chars += len(trained)
             loss.update(trained.encode())
     return {
-        "conv_id": conv_id,
         "n_turns": n_turns,
         "turns_sha256": turns.hexdigest(),
         "loss_chars": loss_chars,

@@ -44,11 +44,11 @@ class TokenRates:
 
 
 class TurnWriter:
-    """A visitor that flattens the parts of one turn. Offsets are in code points."""
+    """A visitor that flattens the parts of one turn. Offsets are code points from ``start``."""
 
-    def __init__(self, role: str | None, trained: bool, rates: TokenRates):
+    def __init__(self, role: str | None, trained: bool, rates: TokenRates, start: int = 0):
         self.trained, self.rates = trained, rates
-        self.pieces, self.length, self.unwritten = [], 0, []
+        self.pieces, self.length, self.unwritten = [], start, []
         self.loss_spans, self.attachments = [], []
         self._write(f"{TURN_START}{quote(role or '', safe='')}\n")
 

@@ -87,6 +87,24 @@ def test_round_trip_with_odd_rows_and_a_conversation_of_many_segments(spark):
     assert_same_rows(read_back(formatted).drop("formatted_chars"), expected)
 
 
+def test_offsets_count_from_each_segment_and_cuts_change_no_text(spark):
+    rows = [(1, n // 3, ("user", "assistant")[n % 2], f"<|🙂 {n}") for n in range(60)]
+    turns = spark.createDataFrame([*rows, (2, 0, "assistant", None)], TURNS)
+    content = F.array(part("image", uri=F.col("text")), part("text", text=F.col("text")))
+    parts = F.when(F.isnotnull("text"), content)
+    (whole, _), (*segments, empty) = (
+        sorted(format_conversations(turns, parts, segment_chars=limit).collect())
+        for limit in (10_000, 200)
+    )
+    assert len(segments) > 10 and "".join(row.text for row in segments) == whole.text
+    assert sum(row.attachment_tokens for row in segments) == whole.attachment_tokens == 60 * 256
+    assert (empty.text, empty.is_long) == ("<|im_start|>assistant\n<|im_end|>\n", False)
+    for row in (whole, *segments):
+        assert row.is_long == (row is not whole)
+        assert all(row.text.startswith("<|image|>", each.offset) for each in row.attachments)
+        assert all(row.text.startswith("<\\|🙂", start) for start, _ in row.loss_spans)
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(spark.createDataFrame([], TURNS))).collect() == []
 
