@@ -1,4 +1,9 @@
-"""The recursions of a hidden Markov chain, run on many sequences of a task side by side."""
+"""The recursions of a hidden Markov chain, run on many sequences of a task side by side.
+
+A long sequence would take its steps alone, so it is cut into pieces that run side by side too. This
+loses nothing: all that a piece does to the belief in the states is one small matrix, and the
+products of those give what is known on either side of each cut.
+"""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,23 +12,43 @@ import numpy as np
 
 from ledgerwood.llm.blocks import offsets_of, ranges
 
+_PIECE_STEPS = 2048
+# With this many symbols in an average step, the matrices would cost more than fewer steps save.
+_WIDE_STEP = 32
+
 
 class Sequences:
     """Non-empty sequences laid out step by step: all first symbols, then all second, and so on.
 
-    Within a step the longest sequence comes first, so those that go on are always a prefix.
+    They are first cut into pieces of at most ``max_steps``, by default only where that pays. Within
+    a step the longest piece comes first, so those that go on are always a prefix. ``cut`` has only
+    the pieces of the sequences that were cut, and ``sequels`` numbers those that continue another.
     """
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, max_steps: int | None = None):
+        longest = lengths.max(initial=1)
+        max_steps = max_steps or (longest if len(symbols) >= _WIDE_STEP * longest else _PIECE_STEPS)
+        n_pieces = -(-lengths // max_steps)
+        skipped = max_steps * ranges(0, n_pieces)
+        sizes = np.minimum(np.repeat(lengths, n_pieces) - skipped, max_steps)
+
+        running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         step_starts = offsets_of(running)
-        seats = np.argsort(np.argsort(-lengths, kind="stable"))
+        seats = np.argsort(np.argsort(-sizes, kind="stable"))
         self.firsts = offsets_of(lengths)[:-1]
         self.steps = list(pairwise(step_starts.tolist()))
-        self.places = step_starts[ranges(0, lengths)] + np.repeat(seats, lengths)
+        self.places = step_starts[ranges(0, sizes)] + np.repeat(seats, sizes)
         self.symbols = np.empty(len(symbols), np.intp)
         self.symbols[self.places] = symbols
 
+        cuts = offsets_of(sizes)[:-1][skipped > 0]
+        self.before_cuts, self.after_cuts = self.places[cuts - 1], self.places[cuts]
+        is_cut = np.repeat(n_pieces > 1, n_pieces)
+        self.sequels = np.flatnonzero(skipped[is_cut])
+        self.cut = None
+        if len(cuts):
+            self.cut = Sequences(symbols[np.repeat(is_cut, sizes)], sizes[is_cut], max_steps)
+
     def sum_each(self, values: np.ndarray) -> np.ndarray:
         """Add up values that are laid out like the symbols, per sequence."""
         return np.add.reduceat(values[self.places], self.firsts)
@@ -31,7 +56,10 @@ class Sequences:
 
 @dataclass(frozen=True)
 class Chain:
-    """``start[state]``, ``transitions[state, next state]`` and ``emissions[symbol, state]``."""
+    """``start[state]``, ``transitions[state, next state]`` and ``emissions[symbol, state]``.
+
+    All of these probabilities are positive, as smoothing makes them.
+    """
 
     start: np.ndarray
     transitions: np.ndarray
@@ -43,24 +71,20 @@ class Chain:
         Beliefs are rescaled at every step, so no length underflows; the scales multiply to the
         exact likelihood of a sequence.
         """
-        beliefs = self.emissions.take(sequences.symbols, axis=0)
-        scales = np.empty((len(beliefs), 1))
-        ones = np.ones((len(self.start), 1))
-        predicted = self.start[None, :]
-        for first, last in sequences.steps:
-            now = beliefs[first:last]
-            now *= predicted[: last - first]
-            now /= np.dot(now, ones, out=scales[first:last])
-            predicted = np.dot(now, self.transitions)
-        return beliefs, scales[:, 0]
+        return self._forward(sequences, self._across_cuts(sequences)[0])
 
     def expected_counts(self, sequences: Sequences) -> np.ndarray:
         """How often each start, transition and emission is expected to be used, stacked so."""
-        beliefs, scales = self.forward(sequences)
+        resumed, to_come = self._across_cuts(sequences)
+        beliefs, scales = self._forward(sequences, resumed)
         evidence = self.emissions.take(sequences.symbols, axis=0)
         evidence /= scales[:, None]
         backward = np.ascontiguousarray(self.transitions.T)
-        flows = np.zeros_like(self.transitions)
+
+        flows = np.dot(beliefs[sequences.before_cuts].T, to_come)
+        future = np.dot(to_come, backward)
+        beliefs[sequences.before_cuts] *= future
+        evidence[sequences.before_cuts] *= future
         following = evidence[:0]
         for first, last in reversed(sequences.steps):
             going_on = slice(first, first + len(following))
@@ -71,5 +95,46 @@ class Chain:
             evidence[going_on] *= future
             following = evidence[first:last]
         emitted = [np.bincount(sequences.symbols, each, len(self.emissions)) for each in beliefs.T]
-        starts = beliefs[: len(sequences.firsts)].sum(axis=0)
+        starts = beliefs[sequences.places[sequences.firsts]].sum(axis=0)
         return np.vstack([starts, flows * self.transitions, np.transpose(emitted)])
+
+    def _forward(self, sequences: Sequences, resumed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        beliefs = self.emissions.take(sequences.symbols, axis=0)
+        scales = np.empty((len(beliefs), 1))
+        ones = np.ones((len(self.start), 1))
+        predicted = np.tile(self.start, (len(sequences.firsts) + len(resumed), 1))
+        predicted[sequences.after_cuts] = resumed
+        for first, last in sequences.steps:
+            now = beliefs[first:last]
+            now *= predicted[: last - first]
+            now /= np.dot(now, ones, out=scales[first:last])
+            predicted = np.dot(now, self.transitions)
+        return beliefs, scales[:, 0]
+
+    def _across_cuts(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """For each state after each cut, its probability given the past, and its future's.
+
+        The second is scaled so that their product is the state's probability given everything.
+        """
+        if sequences.cut is None:
+            return tuple(np.empty((2, 0, len(self.start))))
+        transfers, sequels = self._transfers(sequences.cut), sequences.sequels
+        past, to_come = np.tile(self.start, (len(transfers), 1)), transfers.sum(axis=2)
+        for piece in sequels:
+            reached = past[piece - 1] @ transfers[piece - 1]
+            past[piece] = reached / reached.sum()
+        for piece in sequels[::-1]:
+            to_come[piece] /= past[piece] @ to_come[piece]
+            to_come[piece - 1] = transfers[piece - 1] @ to_come[piece]
+        return past[sequels], to_come[sequels]
+
+    def _transfers(self, pieces: Sequences) -> np.ndarray:
+        """Up to a factor, each piece's probability by its first state and the state after it."""
+        states = len(self.start)
+        transfers = np.tile(np.eye(states), (len(pieces.firsts), 1, 1))
+        for first, last in pieces.steps:
+            now = transfers[: last - first]
+            emitted = self.emissions.take(pieces.symbols[first:last], axis=0) / now[:, 0, :1]
+            weighted = (now * emitted[:, None, :]).reshape(-1, states)
+            np.dot(weighted, self.transitions, out=now.reshape(-1, states))
+        return transfers[pieces.places[pieces.firsts]]

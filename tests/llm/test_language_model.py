@@ -18,7 +18,8 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(word.encode() for word in corpus.words_of(text)), language_model.END]
 
 
-def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths():
+@pytest.mark.parametrize("max_steps", [1, 2, 3, 4, 5])
+def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths(max_steps):
     draw = np.random.default_rng(1).dirichlet
     chain = Chain(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3).T)
     texts = [[2, 0], [1], [3, 3, 0, 1, 2], [0, 2], [1, 1, 3]]
@@ -34,13 +35,26 @@ def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths():
         for path, weight in weights.items():
             lines = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in text)]
             np.add.at(counts, (lines, path + path), weight / likelihoods[-1])
-    sequences = Sequences(np.concatenate(texts), np.array([len(text) for text in texts]))
+    sequences = Sequences(np.concatenate(texts), np.array([len(text) for text in texts]), max_steps)
     assert sequences.sum_each(np.log(chain.forward(sequences)[1])) == pytest.approx(
         np.log(likelihoods)
     )
     assert chain.expected_counts(sequences) == pytest.approx(counts)
 
 
+def test_a_long_sequence_takes_few_steps_and_gives_what_it_gives_uncut():
+    random = np.random.default_rng(2)
+    emissions = random.dirichlet([0.1] * 50, 4).T + 1e-14
+    chain = Chain(np.full(4, 0.25), (1 - 4e-9) * np.eye(4) + 1e-9, emissions)
+    lengths = np.array([3, 20_000, 2048, 2049, 1, 4096])
+    symbols = random.integers(50, size=lengths.sum())
+    cut, uncut = Sequences(symbols, lengths), Sequences(symbols, lengths, max_steps=20_000)
+    assert (len(cut.steps), len(uncut.steps)) == (2048, 20_000)
+    in_pieces, whole = (each.sum_each(np.log(chain.forward(each)[1])) for each in (cut, uncut))
+    assert in_pieces == pytest.approx(whole, rel=1e-12)
+    assert chain.expected_counts(cut) == pytest.approx(chain.expected_counts(uncut), rel=1e-9)
+
+
 def test_report_has_exact_counts_and_predicts_held_out_text(spark, datasets, tmp_path):
     sample = read_rows(datasets["sample"], "documents")
     docs = sample + corpus.numbered(corpus.ODD_TEXTS, first_id=1000)
