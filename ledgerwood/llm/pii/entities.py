@@ -32,10 +32,15 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 GENDER_ENDING = r"(?<=..)(?:(?:ов|ев|ёв|ин)а?|ск(?:ий|ая)|ος|ου|ης|η|sk[ia]|ová)$"
 # How the keys of well-known services begin.
 KEY_PREFIX = r"(?:AKIA|ghp_|sk-|xox[bp]-)"
+# Kinds of street: after its name, before it, and written as one word with it.
+STREET_AFTER, STREET_BEFORE = "Avenue|Boulevard|Drive|Lane|Road|Street", "Avenida|Calle|Plaza"
+STREET_JOINED = "allee|gasse|strasse|straße"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _NAME = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+"
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
+_HOUSE, _STREET_NAME = r"[1-9]\d{0,4}+", rf"{_NAME}(?: {_NAME})?"
 _SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -47,11 +52,20 @@ _SHAPES = {
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}"
     ),
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
+    "address": (
+        rf"{_HOUSE} {_STREET_NAME} (?:{STREET_AFTER})"
+        rf"|{_HOUSE},? (?:avenue|boulevard|rue) (?:de la |des? |du )?{_STREET_NAME}"
+        rf"|(?=\p{{Lu}})(?:(?:{STREET_BEFORE}) {_STREET_NAME},?|{_NAME}(?<={STREET_JOINED}))"
+        rf" {_HOUSE}"
+    ),
+    "birth_date": rf"{_YEAR}-{_MONTH}-{_DAY}|(?:{_MONTH}/{_DAY}/|{_DAY}[./]{_MONTH}[./]){_YEAR}",
 }
 _CASELESS_KINDS = ["email", "ipv6"]
 _GROUPED_KINDS = ["ssn", "card", "phone", "iban"]
 _LABEL = r"""(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?<={_LABEL})|(?={KEY_PREFIX}))[\w+/-]++"
+_BORN = "(?i:birth|birthday|born|born on|dob|geboren am|nacid[ao] el|née? le):? "
+_BIRTH_DATE = rf"(?=\d)(?<={_BORN})(?:{_SHAPES['birth_date']})"
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 
@@ -71,8 +85,10 @@ def mention_pattern(names: Column) -> Column:
     numbers = "|".join(_SHAPES[kind] for kind in ("ip", "ssn", "card", "phone"))
     numbers = rf"(?=[\d+(])(?:{numbers})"
     fixed = [_SHAPES["email"], _SECRET, _SHAPES["ipv6"], numbers, _SHAPES["iban"]]
-    alternatives = F.concat_ws("|", F.lit("|".join(fixed)), names)
-    return F.concat(F.lit(f"{_OPENS}(?:"), alternatives, F.lit(f"){_CLOSES}"))
+    fixed += [_SHAPES["address"], _BIRTH_DATE]
+    # Only capitalised words are held against the names. The first choice never matches.
+    any_name = F.concat_ws("|", F.lit(r"(?=\p{Lu})(?:(?!)"), names)
+    return F.concat(F.lit(f"{_OPENS}(?:{'|'.join(fixed)}|"), any_name, F.lit(f")){_CLOSES}"))
 
 
 def kind_of(mention: Column) -> Column:
@@ -84,12 +100,15 @@ def kind_of(mention: Column) -> Column:
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
-    """What is left of a mention without its case, grouping, country code or gender ending."""
+    """What is left of a mention without its case, layout, country code or gender ending."""
+    iso_date = F.regexp_replace(mention, f"^({_MONTH})/(..)/(....)$", "$3-$1-$2")
+    iso_date = F.regexp_replace(iso_date, "^(..)[./](..)[./](....)$", "$3-$2-$1")
     national = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "")
     return (
         F.when(kind.isin(_CASELESS_KINDS), F.lower(mention))
         .when(kind.isin(_GROUPED_KINDS), F.regexp_replace(national, r"\W", ""))
         .when(kind == "surname", F.lower(F.regexp_replace(mention, GENDER_ENDING, "")))
+        .when(kind == "birth_date", iso_date)
         .otherwise(mention)
     )
 
@@ -110,8 +129,15 @@ def written_like(mention: Column, kind: Column, identity: Column, surrogate: Col
     recased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), recase)
     regrouped = F.transform(F.split(mention, ""), regroup)
     ending = F.regexp_extract(mention, GENDER_ENDING, 0)
+    date_layout = (
+        F.when(mention.rlike(f"^{_MONTH}/../"), "$2/$3/$1")
+        .when(mention.contains("/"), "$3/$2/$1")
+        .when(mention.contains("."), "$3.$2.$1")
+        .otherwise("$0")
+    )
     return (
         F.when(kind == "surname", F.concat(F.initcap(surrogate), ending))
+        .when(kind == "birth_date", F.regexp_replace(surrogate, "(.+)-(.+)-(.+)", date_layout))
         .when(F.length(surrogate) != F.length(identity), surrogate)
         .when(kind.isin(_CASELESS_KINDS), F.array_join(recased, ""))
         .when(kind.isin(_GROUPED_KINDS), F.array_join(regrouped, ""))

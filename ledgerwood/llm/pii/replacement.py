@@ -17,10 +17,11 @@ _SURROGATES = "array<struct<kind: string, surrogate: string>>"
 def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Replace personal data in ``text``, and list the ``surrogates`` put in, with their kinds.
 
-    It finds e-mail and IP addresses; phone, card, IBAN and social security numbers; access keys;
-    and names that follow a title or begin with a known given name, with their later mentions in
-    the same text. An entity has one surrogate in the whole corpus however it is written, and no two
-    have the same. Surrogates keep the format and script, and names their gender.
+    It finds e-mail, IP and street addresses; phone, card, IBAN and social security numbers; access
+    keys; dates labelled as births; and names that follow a title or begin with a known given name,
+    with their later mentions in the same text. An entity has one surrogate in the whole corpus
+    however it is written, and no two have the same. Surrogates keep the format and script, names
+    their gender, and births their year unless they fall on a leap day.
 
     The same ``key`` gives the same surrogates in other corpora too, but for rare collisions. Keep
     it secret; a digest of it, which serves as well, shows in query plans. Without one, the key is a

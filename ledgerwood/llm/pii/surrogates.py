@@ -1,13 +1,21 @@
 """Keyed stand-ins of the same type as what they hide, distinct across a whole corpus."""
 
 import hmac
+from collections.abc import Iterable
+from datetime import date
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.llm.columns import let
-from ledgerwood.llm.pii.entities import GIVEN_NAMES, KEY_PREFIX
+from ledgerwood.llm.pii.entities import (
+    GIVEN_NAMES,
+    KEY_PREFIX,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_JOINED,
+)
 from ledgerwood.operators.joins import union_all
 from ledgerwood.sources.scratch import stage_and_count
 
@@ -41,9 +49,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     A draw is rejected if it is a real value of the corpus or belongs to another entity, and its
     owner draws again. If a format seems to have no room left, later draws get more digits. Given
-    names are few, and are instead swapped among themselves, so that none keeps its own.
+    names and birthdays are few, and are instead swapped among themselves, so none keeps its own.
     """
-    taken = entities.where("kind <> 'given_name'").selectExpr("kind", "identity AS surrogate")
+    swapped = F.col("kind").isin("given_name", "birth_date")
+    taken = entities.where(~swapped).selectExpr("kind", "identity AS surrogate")
     pending, settled = entities, []
     draw = _draw(key)
     for attempt in count():
@@ -69,7 +78,9 @@ def _draw(key: str) -> Column:
     """A candidate for the row's ``kind`` and ``identity``, from its random ``seed``."""
     kind, identity = F.col("kind"), F.col("identity")
     return (
-        F.when(kind == "given_name", _given_name_swaps(key)[identity])
+        F.when(kind == "given_name", _swaps(GIVEN_NAMES.values(), key)[identity])
+        .when(kind == "birth_date", _birth_date(identity, key))
+        .when(kind == "address", _street_address(identity))
         .when(kind == "surname", _surname(identity))
         .when(kind == "email", _email(identity))
         .when(kind == "ip", _ip_address(identity))
@@ -106,24 +117,49 @@ def _scrambled(value: Column, alphabets: tuple = _ALPHABETS[:1], salt: str = "")
     return F.when(value == "", value).otherwise(replaced)
 
 
-def _given_name_swaps(key: str) -> Column:
-    """Each name maps to the next of its script and gender, in an order that the key shuffles."""
-    names, successors = [], []
-    for listed in GIVEN_NAMES.values():
-        ring = sorted(listed, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        names += ring
+def _swaps(groups: Iterable[list[str]], key: str) -> Column:
+    """Each value maps to the next of its group, in an order that the key shuffles."""
+    values, successors = [], []
+    for group in groups:
+        ring = sorted(group, key=lambda value: hmac.digest(key.encode(), value.encode(), "sha256"))
+        values += ring
         successors += ring[1:] + ring[:1]
-    return F.str_to_map(F.lit(",".join(map(":".join, zip(names, successors)))))
+    return F.str_to_map(F.lit(",".join(map(":".join, zip(values, successors)))))
+
+
+def _birth_date(born: Column, key: str) -> Column:
+    """Another day of the same year. One that a common year lacks moves by four years instead."""
+    days = [date.fromordinal(number).isoformat()[5:] for number in range(1, 366)]
+    # Days that could be read as a month stay such, so a written date keeps its one reading.
+    groups = [day for day in days if day[3:] <= "12"], [day for day in days if day[3:] > "12"]
+    year, day = F.left(born, F.lit(4)).cast("int"), F.right(born, F.lit(5))
+    swapped = F.concat(year, F.lit("-"), _swaps(groups, key)[day])
+    return F.coalesce(swapped, F.concat(year + 4, F.lit("-"), day))
+
+
+def _street_address(address: Column) -> Column:
+    """The same kind of street, with an invented name and a house number of as many digits."""
+
+    def replace(word: Column, index: Column) -> Column:
+        number = F.concat(_random_of("123456789"), _scrambled(F.substr(word, F.lit(2))))
+        is_name = word.rlike(rf"^(?!(?:{STREET_AFTER}|{STREET_BEFORE})$)\p{{Lu}}")
+        name = F.initcap(_surname(word, index))
+        return F.when(word.rlike(r"^\d"), number).when(is_name, name).otherwise(word)
+
+    words = F.split(address, f"(?<= )|(?=[ ,]|(?:{STREET_JOINED}) )")
+    return F.array_join(F.transform(words, replace), "")
 
 
-def _surname(stem: Column) -> Column:
+def _surname(stem: Column, *salts: Column) -> Column:
     syllables = F.sequence(F.lit(1), F.greatest(F.lit(3), F.floor(F.length(stem) / 2)))
 
     def invent(consonants: str, vowels: str) -> Column:
         def syllable(n: Column) -> Column:
-            return F.concat(_random_of(vowels, "vowel", n), _random_of(consonants, "consonant", n))
+            vowel = _random_of(vowels, "vowel", n, *salts)
+            return F.concat(vowel, _random_of(consonants, "consonant", n, *salts))
 
-        return F.concat(_random_of(consonants), F.array_join(F.transform(syllables, syllable), ""))
+        rest = F.array_join(F.transform(syllables, syllable), "")
+        return F.concat(_random_of(consonants, *salts), rest)
 
     return F.coalesce(*(F.when(stem.rlike(script), invent(*rest)) for script, *rest in _SYLLABLES))
 

@@ -4,6 +4,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 """
 
 import re
+from datetime import date, timedelta
 from ipaddress import ip_address
 from string import ascii_lowercase
 
@@ -35,10 +36,13 @@ STORIES = [
     "Anna Quill met Mr. Quill and Peter Marsh-Lowe. Anna left, but Quill stayed. Then Mary came.",
     "Ольга Тестова и Иван Тестов. Тестова ушла.",
     'api_token = "00ff00ff00ff00ff00ff00ff" and Dr. Quill',
+    "At 221 Old Mill Road, Lindenstraße 7, 12, rue de la Paix or Calle Mayor 30; 221 Old Mill Road",
+    "Born 1984-03-25, geboren am 25.03.1984, DOB: 03/25/1984, née le 25/03/1984, paid 1984-03-25",
 ]
 CLEAN = [
     *corpus.ODD_TEXTS,
     "Version 1.2.3.4.5 of 2021-03-04 cost 1234567 at 999.1.1.1 in New York, said Quill.",
+    "Wall Street fell 12 points on 25.03.1984; Chapter 7 has 3 Lane closures.",
     "a" * 100_000 + "@" + "1" * 100_000,
 ]
 
@@ -116,6 +120,31 @@ def test_names_keep_gender_script_and_reference(rewritten):
     assert re.fullmatch(story, rewritten[STORIES[2]])
 
 
+def test_street_addresses_keep_their_form(rewritten):
+    story = (
+        r"At ([1-9]\d\d (\w+) (\w+) Road), (\w+)straße [1-9], [1-9]\d, rue de la (\w+)"
+        r" or Calle (\w+) [1-9]\d; \1"
+    )
+    _, *names = re.fullmatch(story, rewritten[STORIES[3]]).groups()
+    assert all(name.istitle() for name in names)
+    assert len({*names, "Old", "Mill", "Linden", "Paix", "Mayor"}) == 10
+
+
+def test_a_birth_date_is_one_entity_in_any_layout(rewritten):
+    story = (
+        r"Born 1984-(?!03-25)(..)-(..), geboren am \2\.\1\.1984, DOB: \1/\2/1984,"
+        r" née le \2/\1/1984, paid 1984-03-25"
+    )
+    assert re.fullmatch(story, rewritten[STORIES[4]])
+
+
+def test_birth_dates_stay_distinct_and_valid_when_every_day_is_taken(spark):
+    days = [("birth_date", str(date(1984, 1, 1) + timedelta(n))) for n in range(5 * 365)]
+    assigned = assign_surrogates(spark.createDataFrame(days, ["kind", "identity"]), "key").collect()
+    assert len({date.fromisoformat(row.surrogate) for row in assigned}) == len(days)
+    assert all(row.surrogate != row.identity for row in assigned)
+
+
 def test_clean_texts_and_odd_rows(texts, result, rewritten):
     assert all(rewritten[text] == text for text in CLEAN)
     assert len(result) == len(texts) + 2
