@@ -7,7 +7,8 @@ Each change first marks activities from what their own family shows:
 - ``recodes``: everything below it gets a new code.
 - ``position``: its new last code segment; without one it keeps the old.
 
-One climb then carries all the marks down the trees. Activities whose ancestors loop never change.
+One climb then carries all the marks down the trees, and only the activities that it changes are
+written. Those whose ancestors loop never change.
 """
 
 from pyspark.sql import DataFrame
@@ -25,11 +26,12 @@ from ledgerwood.sources.scratch import stage
 _MARKS = ("dropped", "folded", "recodes")
 
 # A new code is that of the highest recoding ancestor plus the segments of the way down from it.
+# A walk that reaches its top needs no segments any more, so unmarked trees end without any.
 # The heir is the first activity that stays, counting from oneself.
 _CARRY_DOWN = {
     "dropped": "lower.dropped OR upper.dropped",
     "recodes": "lower.recodes OR upper.recodes",
-    "segments": "upper.segments || lower.segments",
+    "segments": "IF(upper.up IS NULL, NULL, upper.segments || lower.segments)",
     "new_code": "IF(upper.recodes, nvl(upper.new_code, '') || lower.segments, lower.new_code)",
     "heir": "coalesce(lower.heir, upper.heir)",
     "new_parent": "coalesce(lower.new_parent, upper.heir.mer_node)",
@@ -52,7 +54,8 @@ def _with_marks(activities: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _fates(marked: DataFrame) -> DataFrame:
-    """The activities with their final parent and code, whether they go, and their ``heir``."""
+    """The activities that change: whether they go, their ``heir``, and a new code or parent."""
+    marked = marked.select("m_id", "mer_node", "mer_parent", "mer_code", "position", *_MARKS)
     stays = ~F.col("folded")
     segment = F.coalesce(F.col("position").cast("string"), last_segment("mer_code"))
     nodes = stage(marked).withColumns(
@@ -64,15 +67,22 @@ def _fates(marked: DataFrame) -> DataFrame:
             "new_parent": F.lit(None).cast("long"),
         }
     )
-    sound = F.isnull("loop")
-    fates = {
-        "mer_code": F.coalesce(F.when(sound, F.col("new_code")), "mer_code"),
-        "mer_parent": F.coalesce(F.when(sound, F.col("new_parent")), "mer_parent"),
-        "dropped": sound & F.col("dropped"),
-        "folded": sound & F.col("folded"),
+    carried = climb_activities(nodes, _CARRY_DOWN).finish().where("loop IS NULL")
+    recoded = F.isnotnull("new_code") & ~F.col("new_code").eqNullSafe(F.col("mer_code"))
+    changed = carried.where(recoded | F.expr("dropped OR folded OR new_parent <> mer_parent"))
+    return changed.select(
+        "m_id", "mer_node", "is_target", "dropped", "folded", "heir", "new_code", "new_parent"
+    )
+
+
+def _remaining(activities: DataFrame, fates: DataFrame) -> DataFrame:
+    news = fates.selectExpr("mer_node", "dropped OR folded AS _goes", "new_code", "new_parent")
+    changes = {
+        "mer_code": F.coalesce("new_code", "mer_code"),
+        "mer_parent": F.coalesce("new_parent", "mer_parent"),
     }
-    carried = climb_activities(nodes, _CARRY_DOWN).finish().withColumns(fates)
-    return carried.select(*marked.columns, "is_target", "heir")
+    staying = activities.join(news, "mer_node", "left").where("_goes IS NOT TRUE")
+    return staying.withColumns(changes).select(*activities.columns)
 
 
 def _rebuild(forest: Forest, fates: DataFrame) -> Forest:
@@ -83,7 +93,7 @@ def _rebuild(forest: Forest, fates: DataFrame) -> Forest:
         .withColumn("mer_id", F.coalesce("heir.m_id", "mer_id"))
         .select(*forest.links.columns)
     )
-    return Forest(fates.where("NOT (dropped OR folded)").select(*forest.activities.columns), links)
+    return Forest(_remaining(forest.activities, fates), links)
 
 
 def remove_subtrees(forest: Forest, targets: DataFrame) -> tuple[Forest, DataFrame]:
@@ -134,7 +144,7 @@ def delete_subtrees(forest: Forest, requests: DataFrame) -> tuple[Forest, DataFr
 def renumber(activities: DataFrame) -> DataFrame:
     """Recode every tree so that each parent's children are numbered 1, 2, 3 under its code."""
     marks = {name: F.lit(name == "recodes") for name in _MARKS}
-    return _fates(_with_position(activities).withColumns(marks)).select(*activities.columns)
+    return _remaining(activities, _fates(_with_position(activities).withColumns(marks)))
 
 
 def drop_and_fold(marked: Forest) -> Forest:
@@ -150,7 +160,7 @@ def renumber_under(activities: DataFrame, parents: DataFrame) -> DataFrame:
     children = skew_join(activities, repaired, "mer_parent", "left_semi")
     ranked = _with_position(stage(children.select("m_id", "mer_node", "mer_parent", "mer_code")))
     marks = union_all([parents.selectExpr("mer_node", "'recodes' AS mark"), ranked])
-    return _fates(_with_marks(activities, marks)).select(*activities.columns)
+    return _remaining(activities, _fates(_with_marks(activities, marks)))
 
 
 def _only_children(children: DataFrame) -> DataFrame:
