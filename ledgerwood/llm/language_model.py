@@ -1,14 +1,11 @@
 """A hidden Markov language model, trained by Baum-Welch on a whole corpus.
 
-Tokens are the words of a text with A to Z lower-cased, and then an end token. Frequent tokens are
-symbols of the chain. All others share one more symbol, and divide its probability by their
-smoothed counts in the lexicon, with one share for unseen words. So the chain has a fixed size while
-the lexicon, a Spark table, covers every word of the corpus.
+Tokens are the words of a text with A to Z lower-cased, and then an end token. Every token seen in
+training, however rare, has its own emission in each state; one more stands for all unseen words.
+The counts behind them are a Spark table, of which each group of texts is sent the words it holds.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -17,96 +14,136 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.llm import blocks
-from ledgerwood.llm.columns import text_bytes
-from ledgerwood.llm.lexicon import (
-    BLOCK_BYTES,
-    BROADCAST_TERMS,
-    Terms,
-    count_terms,
-    encode_terms,
-    most_frequent,
-    sum_over_terms,
-)
+from ledgerwood.llm.lexicon import Terms, encode_terms
 from ledgerwood.llm.markov import Chain, Sequences
-from ledgerwood.llm.staging import stage
-from ledgerwood.sources.scratch import staging_scope
+from ledgerwood.llm.staging import iterate, stage, stage_result
+from ledgerwood.llm.term_vectors import (
+    VECTORS,
+    GroupedTexts,
+    as_rows,
+    hashes_of,
+    reshard,
+    sum_by_term,
+    terms_in,
+    vectors_in,
+    with_vectors,
+)
+from ledgerwood.operators.joins import union_all
 
 # No text holds this byte, so no word can be taken for the end token.
 END = b"\xff"
 PSEUDO_COUNT = 0.5
 
-_TRAINING_BLOCK_TOKENS = 1 << 19
+_BLOCK_TOKENS = 1 << 19
 _INITIAL_STICKINESS = 0.9
+# The counts that belong to no word are summed along with the others, in a shard of their own.
+_TOTALS_SHARD = -1
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``counts`` has every training token. ``frequent`` names the chain's symbols but the last."""
+class Totals:
+    """The size of the training text, and the expected counts that do not go by word."""
 
-    counts: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent: pa.Array
-    unigram: np.ndarray
-    chain: Chain
+    emitted: np.ndarray
+    starts: np.ndarray
+    transitions: np.ndarray
+
+    def chain(self, counts: np.ndarray) -> Chain:
+        """The chain for words with these counts by state. States share the prior by their use."""
+        states = len(self.starts)
+        transitions = _normalized(self.transitions + PSEUDO_COUNT, axis=1)
+        if not self.starts.any():
+            transitions = _INITIAL_STICKINESS * np.eye(states) + (1 - _INITIAL_STICKINESS) / states
+        prior = PSEUDO_COUNT * _normalized(self.emitted + PSEUDO_COUNT)
+        emissions = counts + prior
+        emissions /= self.emitted + prior * (self.n_distinct + 1)
+        return Chain(_normalized(self.starts + PSEUDO_COUNT), transitions, emissions)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """``counts`` has term vectors: how often each state is expected to emit each training token."""
+
+    counts: DataFrame
+    totals: Totals
+
+    @property
+    def n_tokens(self) -> int:
+        return self.totals.n_tokens
+
+    @property
+    def n_distinct(self) -> int:
+        return self.totals.n_distinct
 
 
-def fit(
-    docs: DataFrame, states: int = 8, symbols: int = 16_384, iterations: int = 5, seed: int = 0
-) -> LanguageModel:
+def fit(docs: DataFrame, states: int = 8, iterations: int = 5, seed: int = 0) -> LanguageModel:
     """Train on every token of every row. A null text is just an end token.
 
-    Each iteration sums the expected counts of all partitions. Without any rows the model gives
+    Each iteration sums the expected counts of all texts. Without any rows the model gives
     probability one to the unseen word.
     """
-    if states < 1 or not 2 <= symbols <= 1 << 16:
-        raise ValueError("a model needs a state, and between 2 and 65,536 symbols")
-    counts = stage(count_terms(docs, _tokens))
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # Words seen once always count as rare, which teaches the chain where new words turn up.
-    table = most_frequent(counts.where("count > 1"), symbols - 1)
-    frequent, seen = table["term"].combine_chunks(), table["count"].to_numpy()
-    prior = PSEUDO_COUNT * np.append(np.ones(len(seen)), n_distinct + 1 - len(seen))
-    unigram = _normalized(np.append(seen, n_tokens - seen.sum()) + prior)
-
-    chain = _initial_chain(unigram, states, seed)
-    with staging_scope():
-        encoded = stage(_encode(docs, frequent))
-        for _ in range(iterations):
-            chain = _reestimate(_expected_counts(encoded, chain), prior)
-    return LanguageModel(counts, n_tokens, n_distinct, frequent, unigram, chain)
-
-
-def score(
-    docs: DataFrame, model: LanguageModel, broadcast_terms: int = BROADCAST_TERMS
-) -> DataFrame:
+    if states < 1:
+        raise ValueError("a model needs a state")
+    n_tokens = n_distinct = 0
+
+    def totals_of(counts: DataFrame) -> Totals:
+        lines = vectors_in(counts.where(F.col("shard") == _TOTALS_SHARD).toArrow(), states)
+        lines = lines if len(lines) else np.zeros((2 + states, states))
+        return Totals(n_tokens, n_distinct, lines[0], lines[1], lines[2:])
+
+    def train() -> DataFrame:
+        nonlocal n_tokens, n_distinct
+        corpus = GroupedTexts.of(docs.select("text", F.lit(None).alias("doc_id")), _tokens)
+        seen = stage(sum_by_term(corpus.vocabularies, 1))
+        n_tokens = corpus.texts.agg(F.sum("n_terms")).first()[0] or 0
+        n_distinct = (seen.agg(F.sum(F.length("vectors"))).first()[0] or 0) // 8
+        first = _initial_counts(seen, states, seed)
+        return iterate(first, lambda old: _expected_counts(corpus, old, totals_of(old)), iterations)
+
+    counts = stage_result(train)
+    return LanguageModel(counts.where(F.col("shard") != _TOTALS_SHARD), totals_of(counts))
+
+
+def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of each whole text: ``score`` by the model, ``base_score`` by counts.
 
     Also gives ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. Every row
     comes back, a null text is empty, and other columns are ignored.
     """
-    frequent, unigram, chain = model.frequent, model.unigram, model.chain
-
-    def gain_over_unigram(terms: Terms) -> np.ndarray:
-        # A word's share of its symbol is the same in both models, so only the symbols matter.
-        sequences = Sequences(terms.places_in(frequent)[terms.codes], terms.per_text)
-        _, probabilities = chain.forward(sequences)
-        return sequences.sum_each(np.log10(probabilities / unigram[sequences.symbols]))
-
-    mass = model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)
-    weighted = model.counts.withColumns(
-        {"known": F.lit(1), "base_score": F.log10((F.col("count") + PSEUDO_COUNT) / mass)}
-    )
-    unseen = {"known": 0, "base_score": log10(PSEUDO_COUNT / mass)}
-    measures = {"gain": gain_over_unigram}
-    sums = sum_over_terms(docs, _tokens, weighted, unseen, measures, broadcast_terms)
-    return sums.selectExpr(
-        "doc_id",
-        "n_terms AS n_tokens",
-        "BIGINT(round(known)) AS n_known",
-        "base_score",
-        "base_score + gain AS score",
-    )
+    totals, states = model.totals, len(model.totals.starts)
+    mass = totals.n_tokens + PSEUDO_COUNT * (totals.n_distinct + 1)
+
+    def score_group(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        counts = vectors_in(vocabulary, states)
+        # The states divide each occurrence of a word among them.
+        seen = np.rint(counts.sum(axis=1))
+        known, base = (seen > 0).astype(np.int64), np.log10((seen + PSEUDO_COUNT) / mass)
+
+        def score_block(block: pa.RecordBatch) -> pa.Table:
+            used, sequences = _sequences(block)
+            _, probabilities = totals.chain(counts.take(used, axis=0)).forward(sequences)
+            return pa.table(
+                {
+                    "doc_id": block["doc_id"],
+                    "n_tokens": block["n_terms"],
+                    "n_known": sequences.sum_each(known[used][sequences.symbols]),
+                    "base_score": sequences.sum_each(base[used][sequences.symbols]),
+                    "score": sequences.sum_each(np.log10(probabilities)),
+                }
+            )
+
+        return pa.concat_tables(map(score_block, _blocks(texts)))
+
+    def scores() -> DataFrame:
+        corpus = GroupedTexts.of(docs, _tokens, totals.n_distinct)
+        counts = stage(reshard(model.counts, states, corpus.shards))
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        *earlier, last = corpus.apply(score_group, schema, counts, states)
+        return union_all([*map(stage, earlier), last])
+
+    return stage_result(scores)
 
 
 def _tokens(texts: pa.Array) -> Terms:
@@ -118,59 +155,61 @@ def _normalized(weights: np.ndarray, axis: int = 0) -> np.ndarray:
     return weights / weights.sum(axis=axis, keepdims=True)
 
 
-def _initial_chain(unigram: np.ndarray, states: int, seed: int) -> Chain:
+def _blocks(texts: pa.Table) -> list[pa.RecordBatch]:
+    """Sorting by length lets a block's sequences end together."""
+    batches = texts.sort_by([("n_terms", "descending")]).combine_chunks().to_batches()
+    return list(blocks.bounded(batches, "symbols", 4 * _BLOCK_TOKENS))
+
+
+def _sequences(block: pa.RecordBatch) -> tuple[np.ndarray, Sequences]:
+    """The symbols that a block uses, and its texts as places among those."""
+    data, offsets = blocks.flatten(block["symbols"])
+    symbols = np.frombuffer(data, "<u4").astype(np.intp)
+    is_used = np.bincount(symbols) > 0
+    places = np.cumsum(is_used) - 1
+    return np.flatnonzero(is_used), Sequences(places[symbols], np.diff(offsets) // 4)
+
+
+def _with_totals(words: pa.Table, emitted: np.ndarray, moves: np.ndarray) -> pa.Table:
+    """``words`` with their counts, and a row with the sum of those, the starts and transitions."""
+    lines = np.vstack([emitted.sum(axis=0), moves])
+    names = pa.array([b"%d" % line for line in range(len(lines))])
+    totals = as_rows(np.full(len(lines), _TOTALS_SHARD), names, lines)
+    return pa.concat_tables([with_vectors(words, emitted).cast(totals.schema), totals])
+
+
+def _likings(terms: pa.Array, states: int, seed: int) -> np.ndarray:
+    """A log-normal weight per term and state. The bytes of a term's hash pick its four factors."""
+    factors = np.random.default_rng(seed).lognormal(size=(4, 256, states))
+    hashes = hashes_of(terms)
+    return np.prod([each[hashes >> 8 * byte & 255] for byte, each in enumerate(factors)], axis=0)
+
+
+def _initial_counts(seen: DataFrame, states: int, seed: int) -> DataFrame:
     """States that last and like different words: they soon settle on languages and styles."""
-    liking = np.random.default_rng(seed).lognormal(sigma=2, size=(len(unigram), states))
-    liking[-1] = 1
-    return Chain(
-        np.full(states, 1 / states),
-        _INITIAL_STICKINESS * np.eye(states) + (1 - _INITIAL_STICKINESS) / states,
-        _normalized(unigram[:, None] * _normalized(liking, axis=1)),
-    )
-
-
-def _encode(docs: DataFrame, frequent: pa.Array) -> DataFrame:
-    """Each text as two-byte symbols. Sorting by length lets a block's sequences end together."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks.bounded(batches, "bytes", BLOCK_BYTES):
-            terms = _tokens(block["bytes"])
-            symbols = terms.places_in(frequent).astype("<u2")[terms.codes]
-            offsets = 2 * blocks.offsets_of(terms.per_text)
-            yield pa.record_batch({"symbols": blocks.binary_array(symbols.tobytes(), offsets)})
-
-    encoded = docs.select(text_bytes().alias("bytes")).mapInArrow(encode, "symbols binary")
-    return encoded.sortWithinPartitions(F.length("symbols").desc())
-
-
-def _expected_counts(encoded: DataFrame, chain: Chain) -> np.ndarray:
-    """``Chain.expected_counts`` over the corpus. The result is as large as the chain."""
-    states = len(chain.start)
-    shape = (1 + states + len(chain.emissions), states)
-    names = [f"state_{state}" for state in range(states)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for block in blocks.bounded(batches, "symbols", 2 * _TRAINING_BLOCK_TOKENS):
-            data, offsets = blocks.flatten(block["symbols"])
-            sequences = Sequences(np.frombuffer(data, "<u2"), np.diff(offsets) // 2)
-            counts += chain.expected_counts(sequences)
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"line": used, **dict(zip(names, counts[used].T))})
-
-    partial = encoded.mapInArrow(count, ", ".join(["line long", *(f"{n} double" for n in names)]))
-    summed = partial.groupBy("line").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    counts = np.zeros(shape)
-    counts[summed["line"].to_numpy()] = np.transpose([summed[name].to_numpy() for name in names])
-    return counts
-
-
-def _reestimate(counts: np.ndarray, prior: np.ndarray) -> Chain:
-    """The chain that the counts call for. States share each symbol's prior by their use."""
-    starts, transitions, emissions = np.split(counts, [1, 1 + counts.shape[1]])
-    use = _normalized(emissions.sum(axis=0) + PSEUDO_COUNT)
-    return Chain(
-        _normalized(starts[0] + PSEUDO_COUNT),
-        _normalized(transitions + PSEUDO_COUNT, axis=1),
-        _normalized(emissions + np.outer(prior, use)),
-    )
+
+    def divide(words: pa.Table) -> pa.Table:
+        counts = vectors_in(words, 1)
+        # A word seen once ties no texts together, so a liking for it would be mere noise.
+        liking = np.where(counts > 1, _likings(terms_in(words), states, seed), 1)
+        emitted = counts * _normalized(liking, axis=1)
+        return _with_totals(words, emitted, np.zeros((1 + states, states)))
+
+    return sum_by_term(seen.groupBy("shard").applyInArrow(divide, VECTORS), states)
+
+
+def _expected_counts(corpus: GroupedTexts, counts: DataFrame, totals: Totals) -> DataFrame:
+    """``Chain.expected_counts`` over the corpus, for the chain that the last counts call for."""
+    states = len(totals.starts)
+
+    def count(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        before = vectors_in(vocabulary, states)
+        emitted, moves = np.zeros(before.shape), np.zeros((1 + states, states))
+        for used, sequences in map(_sequences, _blocks(texts)):
+            lines = totals.chain(before.take(used, axis=0)).expected_counts(sequences)
+            moves += lines[: 1 + states]
+            emitted[used] += lines[1 + states :]
+        return _with_totals(vocabulary, emitted, moves)
+
+    sums = [sum_by_term(wave, states) for wave in corpus.apply(count, VECTORS, counts, states)]
+    return sums[0] if len(sums) == 1 else sum_by_term(union_all(map(stage, sums)), states)

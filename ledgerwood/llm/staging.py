@@ -1,6 +1,7 @@
 """Intermediate tables for jobs whose scratch space would otherwise outgrow the corpus."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from contextvars import copy_context
 
 from pyspark.sql import DataFrame
@@ -32,3 +33,19 @@ def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
     outside = copy_context()
     with scratch.staging_scope():
         return outside.run(stage, build())
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Stage ``rows`` and apply ``step``, so many times. Only the last turn's tables are kept."""
+    with ExitStack() as spent:
+        for _ in range(times - 1):
+            turn, scope = copy_context(), ExitStack()
+            turn.run(scope.enter_context, scratch.staging_scope())
+            try:
+                rows = turn.run(stage, rows)
+            finally:
+                spent.close()
+                spent.callback(turn.run, scope.close)
+            rows = turn.run(step, rows)
+        rows = stage(rows)
+    return step(rows) if times > 0 else rows

@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from ledgerwood.llm import jobs, language_model
+from ledgerwood.llm import jobs, language_model, term_vectors
 from ledgerwood.llm.markov import Chain, Sequences
 from tests.llm import corpus
 from tests.support.tables import assert_same_rows, read_rows, rows_of
@@ -18,6 +18,17 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(word.encode() for word in corpus.words_of(text)), language_model.END]
 
 
+def counts_by_word(model: language_model.LanguageModel) -> dict[bytes, np.ndarray]:
+    rows = model.counts.toArrow()
+    vectors = term_vectors.vectors_in(rows, len(model.totals.starts))
+    return dict(sorted(zip(term_vectors.terms_in(rows).to_pylist(), vectors)))
+
+
+def whole_chain(model: language_model.LanguageModel) -> tuple[list[bytes], Chain]:
+    counts = counts_by_word(model) | {b"never seen": np.zeros_like(model.totals.starts)}
+    return list(counts), model.totals.chain(np.array(list(counts.values())))
+
+
 @pytest.mark.parametrize("max_steps", [1, 2, 3, 4, 5])
 def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths(max_steps):
     draw = np.random.default_rng(1).dirichlet
@@ -84,23 +95,19 @@ def test_scores_are_the_models_probabilities_whatever_the_partitions(spark):
     texts = [*corpus.ODD_TEXTS, *(corpus.prose(n, 30, 20 + n) for n in range(40))]
     training = corpus.documents(spark, corpus.numbered(texts))
     model, other = (
-        language_model.fit(training.repartition(n), states=3, symbols=16, iterations=2)
-        for n in (1, 5)
+        language_model.fit(training.repartition(n), states=3, iterations=2) for n in (1, 5)
     )
-    assert model.chain.emissions == pytest.approx(other.chain.emissions)
+    words, chain = whole_chain(model)
+    assert chain.emissions == pytest.approx(whole_chain(other)[1].emissions)
 
-    counts = Counter(token for text in texts for token in tokens(text))
-    emissions = dict(zip(model.frequent.to_pylist(), model.chain.emissions))
-    rare = [token for token in [*counts, b"never seen"] if token not in emissions]
-    rare_mass = sum(counts[token] + 0.5 for token in rare)
-    emissions |= {t: model.chain.emissions[-1] * (counts[t] + 0.5) / rare_mass for t in rare}
+    emissions = dict(zip(words, chain.emissions))
     assert sum(emissions.values()) == pytest.approx(np.ones(3))
 
     def log_probability(text):
-        predicted, total = model.chain.start, 0.0
+        predicted, total = chain.start, 0.0
         for token in tokens(text):
             joint = predicted * emissions.get(token, emissions[b"never seen"])
-            predicted = joint / joint.sum() @ model.chain.transitions
+            predicted = joint / joint.sum() @ chain.transitions
             total += log10(joint.sum())
         return total
 
@@ -112,10 +119,43 @@ def test_scores_are_the_models_probabilities_whatever_the_partitions(spark):
         {"doc_id": doc_id, "n_tokens": len(tokens(text)), "score": log_probability(text)}
         for doc_id, text in map(dict.values, docs)
     ]
-    scored = language_model.score(table, model, broadcast_terms=8)
+    scored = language_model.score(table, model)
     assert_same_rows(scored.select(*expected[0]), expected)
 
 
+def test_rare_words_of_a_large_vocabulary_tell_their_language(spark):
+    def text(language: str, n: int) -> str:
+        return " ".join(f"{language}{k % 3} {language}{k % 5} {language}{n}x{k}" for k in range(90))
+
+    texts = [text(language, n) for language in "ab" for n in range(400)]
+    model = language_model.fit(corpus.documents(spark, corpus.numbered(texts)))
+    assert model.n_distinct == 2 * (400 * 90 + 5) + 1 > 1 << 16
+    probes = corpus.documents(spark, corpus.numbered(["a1 a1 a7x1 a2 a2", "a1 a1 b7x1 a2 a2"]))
+    native, foreign = language_model.score(probes, model).orderBy("doc_id").collect()
+    assert native.base_score == pytest.approx(foreign.base_score)
+    assert native.score > foreign.score + 0.3
+
+
+def test_training_in_waves_equals_baum_welch_on_the_whole_vocabulary(spark, monkeypatch):
+    texts = [*corpus.ODD_TEXTS, *(corpus.prose(n, 40, 30 + 20 * n) for n in range(30))]
+    training = corpus.documents(spark, corpus.numbered(texts)).repartition(5)
+    words, chain = whole_chain(language_model.fit(training, states=3, iterations=0))
+    symbols = [[words.index(token) for token in tokens(text)] for text in texts]
+    sequences = Sequences(np.concatenate(symbols), np.array([len(each) for each in symbols]))
+    for _ in range(2):
+        starts, moves, emitted = np.split(chain.expected_counts(sequences), [1, 4])
+        use = emitted.sum(axis=0) + 0.5
+        starts, moves, emitted = starts[0] + 0.5, moves + 0.5, emitted + 0.5 * use / use.sum()
+        moves /= moves.sum(axis=1, keepdims=True)
+        chain = Chain(starts / starts.sum(), moves, emitted / emitted.sum(axis=0))
+
+    monkeypatch.setattr(term_vectors, "_WAVE_BYTES", 4000)
+    model = language_model.fit(training, states=3, iterations=2)
+    assert whole_chain(model)[1].emissions == pytest.approx(chain.emissions, rel=1e-9)
+    scores = [row.score for row in language_model.score(training, model).sort("doc_id").collect()]
+    assert scores == pytest.approx(sequences.sum_each(np.log10(chain.forward(sequences)[1])))
+
+
 def test_without_training_rows_every_text_has_probability_one(spark):
     model = language_model.fit(corpus.documents(spark, []), iterations=1)
     assert language_model.score(corpus.documents(spark, []), model).collect() == []
