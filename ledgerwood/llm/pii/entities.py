@@ -62,11 +62,19 @@ _SHAPES = {
 }
 _CASELESS_KINDS = ["email", "ipv6"]
 _GROUPED_KINDS = ["ssn", "card", "phone", "iban"]
+_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _LABEL = r"""(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?<={_LABEL})|(?={KEY_PREFIX}))[\w+/-]++"
+_PASSWORD_LABEL = r"""(?i:secret|password|passwd)["']? ?[:=][=>]? ?"""
+_QUOTED = "|".join(rf"(?<={mark})(?:[^{mark}\\\n]++|\\.)++(?={mark})" for mark in "\"'")
+_SPACED = "|".join(_SHAPES[kind] for kind in ("card", "phone", "iban", "address"))
+# Up to the next blank outside a number or address. Closing punctuation is left to the sentence.
+_TO_BLANK = r"""\S*[^\s.,:;=)\]}"']"""
+_BARE = rf"""(?![=>]?["'\s])(?:(?:{_SPACED})(?:{_TO_BLANK})?|{_TO_BLANK})"""
+# The first look behind is short, and spares nearly all of a text the second.
+_PASSWORD = rf"""(?<=[:=>"']|[:=>] )(?<={_PASSWORD_LABEL}["']?)(?:{_QUOTED}|{_BARE})"""
 _BORN = "(?i:birth|birthday|born|born on|dob|geboren am|nacid[ao] el|née? le):? "
 _BIRTH_DATE = rf"(?=\d)(?<={_BORN})(?:{_SHAPES['birth_date']})"
-_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 
 
@@ -84,7 +92,7 @@ def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these names, which also count on their own."""
     numbers = "|".join(_SHAPES[kind] for kind in ("ip", "ssn", "card", "phone"))
     numbers = rf"(?=[\d+(])(?:{numbers})"
-    fixed = [_SHAPES["email"], _SECRET, _SHAPES["ipv6"], numbers, _SHAPES["iban"]]
+    fixed = [_PASSWORD, _SHAPES["email"], _SECRET, _SHAPES["ipv6"], numbers, _SHAPES["iban"]]
     fixed += [_SHAPES["address"], _BIRTH_DATE]
     # Only capitalised words are held against the names. The first choice never matches.
     any_name = F.concat_ws("|", F.lit(r"(?=\p{Lu})(?:(?!)"), names)

@@ -23,6 +23,10 @@ def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     however it is written, and no two have the same. Surrogates keep the format and script, names
     their gender, and births their year unless they fall on a leap day.
 
+    A value labelled as a password, passwd or secret is replaced at any length, up to its closing
+    quote or else the next blank. Labels that also occur in prose, token and key, and the bare
+    prefixes of well-known keys count only with a value of 16 characters or more.
+
     The same ``key`` gives the same surrogates in other corpora too, but for rare collisions. Keep
     it secret; a digest of it, which serves as well, shows in query plans. Without one, the key is a
     digest of all the data found, which takes the original corpus to know.

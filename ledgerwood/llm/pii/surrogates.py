@@ -35,6 +35,8 @@ _ALPHABETS = (
     (r"\p{L}", "az"),
 )
 _HEX_ALPHABETS = ((r"\d", "09"), ("[a-f]", "af"), ("[A-F]", "AF"))
+# A password's symbols are part of the secret. Separators, brackets and quotes are its format.
+_SYMBOL_ALPHABET = (r"""[^\s_+/=.,:;()\[\]{}<>"'\\-]""", "#&")
 # The consonants and vowels of invented surnames. No gender ending closes with these consonants.
 _SYLLABLES = (
     (r"\p{IsCyrillic}", "бгдзклмпрст", "аеиоу"),
@@ -214,7 +216,9 @@ def _iban(number: Column) -> Column:
 
 
 def _secret(secret: Column) -> Column:
-    prefix, body = (F.regexp_extract(secret, f"({KEY_PREFIX}?)(.*)", group) for group in (1, 2))
+    prefix, body = (F.regexp_extract(secret, f"(?s)({KEY_PREFIX}?)(.+)", group) for group in (1, 2))
     hexadecimal = F.when(body.rlike(r"^\p{XDigit}+$"), _scrambled(body, _HEX_ALPHABETS))
-    ascii_alphabets = (_ALPHABETS[0], *_ALPHABETS[-2:])
-    return F.concat(prefix, hexadecimal.otherwise(_scrambled(body, ascii_alphabets)))
+    ascii_alphabets = (_ALPHABETS[0], *_ALPHABETS[-2:], _SYMBOL_ALPHABET)
+    in_format = hexadecimal.when(body.rlike(r"[\p{L}\d]"), _scrambled(body, ascii_alphabets))
+    # Without a letter or digit, the format would give the value away.
+    return F.concat(prefix, in_format.otherwise(_scrambled(body, (("(?s).", "az"),))))

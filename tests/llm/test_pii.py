@@ -120,6 +120,32 @@ def test_names_keep_gender_script_and_reference(rewritten):
     assert re.fullmatch(story, rewritten[STORIES[2]])
 
 
+def test_a_labelled_password_is_replaced_whole_at_any_length(spark):
+    # These credentials are made up for the test.
+    cases = [
+        ("password: ", "hunter2", " and on"),
+        ("(Password=", "hunter2", ")."),
+        ("passwd=", "Tr0ub4dor&3-horse-battery", "\nnext"),
+        ('{"secret": "', 'open \\" sesame', '", "n": 1}'),
+        ("'password' => '", "it is mine", "',"),
+        ('DB_PASSWORD="', "unclosed", " quote"),
+        ("secret = ", "7", ""),
+        ("password: ", "пароль", ""),
+        ("password: ", "-+-/", ""),
+        ("password: ", "kim@example.org!tail", ""),
+        ("secret: ", "4111 2222 3333 5555", "."),
+    ]
+    clean = ["key: value", "token: short", 'password: "" then', "the password is", "secret:\nnext"]
+    docs = corpus.documents(spark, corpus.numbered([*map("".join, cases), *clean]))
+    rows = pseudonymize(docs, key="first key").orderBy("doc_id").collect()
+    for (before, value, after), row in zip(cases, rows):
+        ((_, surrogate),) = row.surrogates
+        assert row.text == before + surrogate + after and len(surrogate) == len(value)
+        assert not any(part in surrogate for part in [value, *re.findall(r"\w{4,}", value)])
+    assert rows[0].surrogates == rows[1].surrogates
+    assert [row.text for row in rows[len(cases) :]] == clean
+
+
 def test_street_addresses_keep_their_form(rewritten):
     story = (
         r"At ([1-9]\d\d (\w+) (\w+) Road), (\w+)straße [1-9], [1-9]\d, rue de la (\w+)"
