@@ -5,8 +5,8 @@ a sample without replacement: each document has an inclusion probability in prop
 priority, and the sample's size is fixed beforehand as the sum of those. Documents are ranked by
 random odds divided by their inclusion odds, and that many of the lowest are taken.
 
-The words of a small sample vary much with luck. It is therefore drawn several times, and the draw
-nearest to the target is kept.
+The words of a small sample vary much with luck. On request every sample is drawn several times, and
+the draw nearest to the target is kept.
 """
 
 from collections.abc import Sequence
@@ -20,9 +20,6 @@ from ledgerwood.llm.staging import stage, stage_result
 from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.running import numbered, running, total
 
-_MAX_DRAWS = 16
-_STEADY_SAMPLE = 4096
-
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
@@ -39,6 +36,7 @@ def mix_sources(
     max_copies: int = 3,
     priority: Column | None = None,
     seed: int = 0,
+    draws: int = 1,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document give every source its weight in words.
 
@@ -46,14 +44,17 @@ def mix_sources(
     ``source``. None gets over ``max_copies`` times its size; what it cannot take goes to the others
     by weight. ``priority`` is by default a document's size, which makes the longest ones certain.
 
+    Every source, whatever its size, is sampled ``draws`` times. Keeping the best of several comes
+    nearer to the target, but favours some samples, so ``inclusion`` then holds only roughly.
+
     Adds ``size`` and ``source_size`` in words, the source's ``target``, the probability of
     ``inclusion`` in its sample, ``copies`` and the words ``taken``. Every row comes back, and the
     result depends on the seed but not on row order. Null is a source like any other. A document
     without words, or of a source without a positive weight, gets no copy; one without a positive
     priority is not sampled. Rows with the same id and text draw the same lot.
     """
-    if share < 0 or max_copies < 1:
-        raise ValueError("share must not be negative, and max_copies must be positive")
+    if share < 0 or max_copies < 1 or draws < 1:
+        raise ValueError("share must not be negative, and max_copies and draws must be positive")
     rows = pack(
         docs,
         group=F.struct("source"),
@@ -65,7 +66,7 @@ def mix_sources(
     eligible = (F.col("size") > 0) & (given > 0) & (given < float("inf"))
     rows = rows.withColumn("priority", F.when(eligible, given).otherwise(0.0))
 
-    plan = stage_result(partial(_plan, rows, weights, share, max_copies))
+    plan = stage_result(partial(_plan, rows, weights, share, max_copies, draws))
     planned = skew_join(rows, plan, "group").withColumn("inclusion", _inclusion())
     drawn = F.coalesce(_odds_ratio() <= F.col("cut"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + drawn.cast("long")).otherwise(0)
@@ -89,7 +90,9 @@ def _odds_ratio() -> Column:
     return F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
 
 
-def _plan(rows: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
+def _plan(
+    rows: DataFrame, weights: DataFrame, share: float, max_copies: int, draws: int
+) -> DataFrame:
     """One row per source, from which each of its documents can tell its own copies."""
     sized = stage(rows.select("group", "lot", "size", "priority"))
     sources = stage(_targets(sized, weights, share, max_copies))
@@ -100,7 +103,7 @@ def _plan(rows: DataFrame, weights: DataFrame, share: float, max_copies: int) ->
     classes = skew_join(classes, rests, "group").withColumn("weight", F.expr("priority * cap"))
     levels = _water_levels(stage(classes), ["group"], "priority")
     sources = stage(sources.join(levels, "group", "left").fillna({"level": 0.0}))
-    return sources.join(_cuts(sized, sources), "group", "left")
+    return sources.join(_cuts(sized, sources, draws), "group", "left")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -136,17 +139,16 @@ def _water_levels(items: DataFrame, keys: list[str], tie: str) -> DataFrame:
     return tails.groupBy(*keys).agg(F.expr("max((open_cap - spare) / open_weight) AS level"))
 
 
-def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:
+def _cuts(sized: DataFrame, sources: DataFrame, draws: int) -> DataFrame:
     """Per source, the ``draw`` that is kept and the highest odds ratio in its sample."""
     candidates = skew_join(sized, sources.select("group", "level"), "group")
     candidates = candidates.withColumn("inclusion", _inclusion()).where("inclusion > 0")
     # A sum of decimals is the same in any order.
     expected = F.sum(F.col("inclusion").cast("decimal(13, 12)"))
     samples = candidates.groupBy("group").agg(F.round(expected).cast("long").alias("sample_size"))
-    draws = F.least(F.lit(_MAX_DRAWS), F.ceil(_STEADY_SAMPLE / F.col("sample_size")))
     tickets = stage(
         skew_join(candidates, stage(samples.where("sample_size > 0")), "group")
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .select("group", "draw", "size", "sample_size", _odds_ratio().alias("odds"))
     )
     drawn = (

@@ -71,6 +71,24 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
     assert copies.reshape(-1, 5).mean(axis=0) == pytest.approx([0, 0.2, 0.4, 0.8, 1], abs=0.025)
 
 
+def test_small_sources_keep_their_inclusion_unless_more_draws_are_asked_for(spark):
+    docs = spark.range(4000).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', array(1, 4, 5, 10)[INT(id % 4)]) AS text",
+        "STRING(id DIV 4) AS source",
+    )
+    weights = cycling_weights(docs, [1])
+
+    def shares_drawn(**options: int) -> np.ndarray:
+        mixed = mix_sources(docs, weights, share=0.25, priority=F.lit(1), **options)
+        rows = mixed.orderBy("doc_id").collect()
+        assert [row.inclusion for row in rows] == pytest.approx([0.25] * 4000)
+        return np.reshape([row.copies for row in rows], (-1, 4)).mean(axis=0)
+
+    assert shares_drawn() == pytest.approx([0.25] * 4, abs=0.05)
+    assert shares_drawn(draws=16) == pytest.approx([0, 0, 1, 0], abs=0.05)
+
+
 def test_unweighted_sources_repeated_rows_and_copies(spark):
     docs = [{"doc_id": None, "text": "a b", "source": None}] * 2
     docs += corpus.numbered(["c d e f"], source="unlisted")
