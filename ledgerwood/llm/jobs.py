@@ -1,4 +1,4 @@
-"""Runnable jobs over a data folder's ``documents``: one report for each operator."""
+"""Runnable jobs over the tables of a data folder: one report for each operator."""
 
 import os
 from pathlib import Path
@@ -6,11 +6,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwood.llm import language_model, quality
+from ledgerwood.llm import byte_pairs, language_model, quality
 from ledgerwood.llm.columns import text_bytes
 from ledgerwood.llm.decontamination import find_contamination
+from ledgerwood.llm.hard_negatives import mine_hard_negatives
 from ledgerwood.llm.mixing import cycling_weights, mix_sources
 from ledgerwood.llm.pii.replacement import pseudonymize
+from ledgerwood.llm.repair import repair_conversations, repair_report
 from ledgerwood.llm.simhash import near_duplicate_groups
 from ledgerwood.llm.substring_dedup import remove_repeats
 from ledgerwood.llm.token_counts import count_tokens
@@ -130,3 +132,35 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("surrogates").cast("long").alias("n_replaced"),
         F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",").alias("kinds"),
     )
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, rank_file: str | None = None
+) -> DataFrame:
+    """Encode each document to byte-level BPE ids and decode them, with a digest of both.
+
+    The ranks are by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    """
+    path = rank_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_pairs.decode(byte_pairs.encode(_documents(spark, data_dir), path), path).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(in_decimal, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Training triples from ``embeddings``: an anchor, a positive and a negative close behind it.
+
+    The anchors are the rows whose id is a multiple of ``anchor_every``.
+    """
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each of the ``conversations``, and the cheapest edits that put it in order."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return repair_report(repair_conversations(turns))

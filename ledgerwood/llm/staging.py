@@ -4,7 +4,7 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from contextvars import copy_context
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from ledgerwood.sources import scratch
 
@@ -28,6 +28,13 @@ def stage(rows: DataFrame) -> DataFrame:
             conf.set(name, value)
 
 
+def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``stage``, and the values of some aggregates over the rows, taken in the same job."""
+    seen, names = Observation(), [f"measure_{place}" for place in range(len(aggregates))]
+    staged = stage(rows.observe(seen, *(each.alias(name) for each, name in zip(aggregates, names))))
+    return staged, [seen.get[name] for name in names]
+
+
 def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and remove the tables that it staged on the way."""
     outside = copy_context()

@@ -1,5 +1,6 @@
 """Small corpora for the text operators. Every text here is made up."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable
@@ -73,3 +74,7 @@ def write_corpus(folder: Path, docs: Rows, benchmark: Iterable[dict] = ()) -> st
 def words_of(text: str | None, pattern: str = WORD) -> list[str]:
     """The words of a text, with only A to Z lower-cased."""
     return re.findall(pattern, (text or "").encode().lower().decode())
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
