@@ -18,7 +18,7 @@ from ledgerwood.operators.portfolio.ledger import (
     net_positions,
     with_open_qty,
 )
-from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.partitions import UpdatedTable, by_hash
 from ledgerwood.sources.scratch import stage, stage_and_count
 from ledgerwood.sources.store import Commit, Draft, Store
 
@@ -65,8 +65,9 @@ class PositionBook:
     """
 
     def __init__(self, store: Store):
-        self.positions = KeyedTable(store, "positions", INSTRUMENT)
-        self.lots = KeyedTable(store, "open_lots", ["trade_id"], bucket_by=INSTRUMENT)
+        bucket = by_hash(store.spark, *INSTRUMENT)
+        self.positions = UpdatedTable(store, "positions", bucket)
+        self.lots = UpdatedTable(store, "open_lots", bucket)
         self._spark = store.spark
 
     def open(self, draft: Draft, entries: DataFrame) -> None:
@@ -89,7 +90,7 @@ class PositionBook:
         stale = arrivals.select(*INSTRUMENT).limit(0) if stale is None else stale
         sums = F.struct("realized", "trade_count", "checksum", "latest").alias("prior")
         prior = (
-            self.positions.read(only=arrivals.select(*INSTRUMENT).union(stale))
+            self.positions.matching(arrivals.select(*INSTRUMENT).union(stale), INSTRUMENT)
             .select("instrument_id", sums)
             .join(stale.withColumn("stale", F.lit(True)), INSTRUMENT, "full")
         )
@@ -99,7 +100,7 @@ class PositionBook:
             .withColumn("restated", F.expr("coalesce(stale, earliest < prior.latest)"))
             .selectExpr("instrument_id", "restated", "IF(restated, NULL, prior) AS prior")
         )
-        old_lots = self.lots.read(only=changed)
+        old_lots = self.lots.matching(changed, INSTRUMENT)
         continued = skew_join(old_lots, changed.where("NOT restated"), INSTRUMENT, "left_semi")
         trades = arrivals.unionByName(history_of(changed.where("restated")))
         entries = stage(union_all([trades, continued.withColumn("is_lot", F.lit(True))]))
@@ -129,8 +130,8 @@ class PositionBook:
     ) -> None:
         concurrently(
             self._spark,
-            lambda: self.positions.upsert(draft, positions, replacing=old_positions),
-            lambda: self.lots.upsert(draft, lots, replacing=old_lots),
+            lambda: self.positions.upsert(draft, positions, INSTRUMENT, deleting=old_positions),
+            lambda: self.lots.upsert(draft, lots, ["trade_id"], deleting=old_lots),
         )
 
 
@@ -154,7 +155,7 @@ class _Coverage(NamedTuple):
 
 
 def advance_close(store: Store, trades: DataFrame, first_close: date, as_of: date) -> DataFrame:
-    """Roll the store's last close forward to ``as_of`` and compare the two.
+    """Roll the store's last close forward to ``as_of`` and store their ``comparison``.
 
     An empty store first gets the close of ``first_close``, as it was known on that day. A share is
     ``restated`` if the trades dated by the earlier close are no longer those that it was made of.
@@ -179,18 +180,19 @@ def advance_close(store: Store, trades: DataFrame, first_close: date, as_of: dat
         return ledger_entries(skew_join(booked, instruments, INSTRUMENT, "left_semi"))
 
     if wanted != stored or n_stale or not store.latest().number:
-        arrivals = ledger_entries(trades.where(wanted.includes() & ~stored.includes()))
+        arrivals = stage(ledger_entries(trades.where(wanted.includes() & ~stored.includes())))
+        backdated = arrivals.where(F.col("trade_date") <= stored.dated_by).select(*INSTRUMENT)
+        restated = backdated.union(stale).distinct().withColumn("restated", F.lit(True))
+        prior = book.positions.read().selectExpr("instrument_id", "qty AS prior_qty")
         with store.commit(wanted.label()) as draft:
-            book.roll_forward(draft, stage(arrivals), history_of, stale)
-
-    earlier = store.commits()[-2]
-    prior = book.positions.read_at(earlier)
-    late = _disagreeing(prior, ledger_entries(trades, _Coverage.of(earlier).dated_by))
-    return (
-        book.positions.read()
-        .join(prior.selectExpr("instrument_id", "qty AS prior_qty"), INSTRUMENT, "left")
-        .join(late.withColumn("restated", F.lit(True)), INSTRUMENT, "left")
-        .fillna({"prior_qty": 0, "restated": False})
-        .withColumn("realized", to_four_places("realized"))
-        .select("instrument_id", "prior_qty", "qty", "avg_cost", "realized", "restated")
-    )
+            book.roll_forward(draft, arrivals, history_of, stale)
+            comparison = (
+                book.positions.read_drafted(draft)
+                .join(prior, INSTRUMENT, "left")
+                .join(restated, INSTRUMENT, "left")
+                .fillna({"prior_qty": 0, "restated": False})
+                .withColumn("realized", to_four_places("realized"))
+                .select("instrument_id", "prior_qty", "qty", "avg_cost", "realized", "restated")
+            )
+            draft.replace(comparison=comparison)
+    return store.read("comparison")

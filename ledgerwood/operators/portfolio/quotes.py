@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.dates import each_day
 from ledgerwood.functions.money import is_price
+from ledgerwood.functions.verdicts import first_that_applies
 from ledgerwood.operators.timeline import join_asof
 
 QUOTE_KEY = ["instrument_id", "quote_date"]
@@ -41,8 +42,8 @@ def closing_prices(quotes: DataFrame, through: date, *periods: Column) -> DataFr
 
 
 def winning_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The quotes of ``batch`` that are new to ``stored`` or beat the quote it holds."""
-    held = stored.select(*QUOTE_KEY, F.struct("booked_at", "price").alias("held"))
+    """The quotes of ``batch`` that are new to ``stored`` or beat it, with any ``first_price``."""
+    held = stored.select(*QUOTE_KEY, "first_price", F.struct("booked_at", "price").alias("held"))
     return (
         daily_quotes(batch)
         .join(held, QUOTE_KEY, "left")
@@ -51,17 +52,13 @@ def winning_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each quote of ``after``, with whether its price was inserted, updated or kept."""
-    earlier = F.col("earlier_price")
-    action = (
-        F.when(earlier.isNull(), "inserted")
-        .when(earlier != F.col("price"), "updated")
-        .otherwise("kept")
+def merge_actions(stored: DataFrame) -> DataFrame:
+    """Each stored quote, with whether it was inserted, or its ``first_price`` updated or kept."""
+    first = F.col("first_price")
+    action = first_that_applies(
+        inserted=first.isNull(), updated=first != F.col("price"), otherwise="kept"
     )
-    return after.join(
-        before.select(*QUOTE_KEY, F.col("price").alias("earlier_price")), QUOTE_KEY, "left"
-    ).select(*after.columns, action.alias("merge_action"))
+    return stored.withColumn("merge_action", action).drop("first_price")
 
 
 def quotes_asof(trades: DataFrame, quotes: DataFrame) -> DataFrame:

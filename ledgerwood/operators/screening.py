@@ -6,11 +6,13 @@ divides a table into the partitions ``zone=clean`` and ``zone=quarantine``. No v
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.running import running, total
+from ledgerwood.sources.delimited import read_extract
+from ledgerwood.sources.schemas import SCHEMAS
 from ledgerwood.sources.store import Commit, Draft
 from ledgerwood.sources.tables import ORIGIN, clustered
 
@@ -25,6 +27,15 @@ def refuse(rows: DataFrame, outcome: str, condition: Column) -> DataFrame:
     return rows.withColumn("outcome", verdict)
 
 
+def screened_extract(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read text files, refusing rows that are ``malformed`` or ``incomplete``."""
+    required = [F.isnull(field.name) for field in SCHEMAS[table] if not field.nullable]
+    origin = {"origin_file": F.input_file_name(), "origin_row": F.lit(None).cast("long")}
+    rows = read_extract(spark, path, SCHEMAS[table]).withColumns(origin)
+    rows = refuse(rows, "malformed", F.col("malformed")).drop("malformed")
+    return refuse(rows, "incomplete", F.array_contains(F.array(F.lit(False), *required), True))
+
+
 def refuse_dangling(rows: DataFrame, outcome: str, column: str, targets: DataFrame) -> DataFrame:
     """Refuse rows whose non-null ``column`` is not in ``targets``, a column of unique ids."""
     known = targets.toDF(column).withColumn("_known", F.lit(True))

@@ -1,9 +1,9 @@
-"""Jobs that move one table in or out: text extracts and appended batches."""
+"""Jobs that move one table in or out: text extracts and batches. And what a store can spare."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwood.operators.screening import refuse, write_screened
+from ledgerwood.operators.screening import screened_extract, write_screened
 from ledgerwood.sources.delimited import read_extract, write_extract
 from ledgerwood.sources.schemas import SCHEMAS
 from ledgerwood.sources.store import Store
@@ -22,13 +22,8 @@ def extract_load(spark: SparkSession, extract: str, table: str, out_dir: str) ->
     A row that is ``malformed`` or ``incomplete``, lacking a required value, is quarantined. The
     result counts the rows per outcome.
     """
-    required = [F.isnull(field.name) for field in SCHEMAS[table] if not field.nullable]
-    origin = {"origin_file": F.input_file_name(), "origin_row": F.lit(None).cast("long")}
-    rows = read_extract(spark, extract, SCHEMAS[table]).withColumns(origin)
-    rows = refuse(rows, "malformed", F.col("malformed")).drop("malformed")
-    rows = refuse(rows, "incomplete", F.array_contains(F.array(F.lit(False), *required), True))
     with Store(spark, out_dir).commit() as load:
-        write_screened(load, table, rows)
+        write_screened(load, table, screened_extract(spark, extract, table))
     return load.read(table).groupBy("outcome").agg(F.count("*").alias("row_count"))
 
 
@@ -42,3 +37,11 @@ def batch_append(
     appended = Store(spark, out_dir).append_once(table, read_table(spark, data_dir, table), batch)
     stored = read_table(spark, out_dir, table)
     return stored.agg(F.lit(appended).alias("appended"), F.count("*").alias("row_count"))
+
+
+def store_leftovers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """List the folders of a store that nothing reads any more: replaced copies, failed attempts.
+
+    No job removes what an earlier run wrote. Delete these yourself, while no job uses the store.
+    """
+    return spark.createDataFrame(zip(Store(spark, out_dir).leftovers()), "path STRING")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.dates import Period, midnight
 from ledgerwood.operators.portfolio import closes, ledger, matching, valuation
 from ledgerwood.operators.portfolio import quotes as prices
-from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.partitions import UpdatedTable, by_month
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
 
@@ -129,15 +129,19 @@ def quotes_upsert(
     """Merge the quotes booked from a date on into the stored ``quotes`` table.
 
     An empty store is first filled with the quotes booked earlier, and the result says how each
-    price differs from that first load. Merging the same rows again changes nothing.
+    price differs from that first load. Only months with a winning quote are written anew, so
+    merging the same rows again changes nothing.
     """
     quotes = read_table(spark, data_dir, "quotes")
     is_recent = F.col("booked_at") >= midnight(booked_from)
     store = Store(spark, out_dir)
-    table = KeyedTable(store, "quotes", prices.QUOTE_KEY)
-    if not store.latest():
+    table = UpdatedTable(store, "quotes", by_month("quote_date"))
+    if not store.last_with("quotes"):
+        first = prices.daily_quotes(quotes.where(~is_recent))
         with store.commit("load") as draft:
-            table.upsert(draft, prices.daily_quotes(quotes.where(~is_recent)))
+            table.overwrite(draft, [], first.withColumn("first_price", F.col("price")))
+    batch = prices.valid_quotes(quotes.where(is_recent))
     with store.commit("merge") as draft:
-        table.upsert(draft, prices.winning_changes(table.read(), quotes.where(is_recent)))
-    return prices.merge_actions(table.read_at(store.commits()[0]), table.read())
+        held = table.read(table.partitions_of(batch))
+        table.upsert(draft, prices.winning_changes(held, batch), prices.QUOTE_KEY)
+    return prices.merge_actions(table.read())

@@ -36,7 +36,7 @@ def _parsed(field: StructField) -> Column:
 
 
 def read_extract(
-    spark: SparkSession, path: str, schema: StructType, line_end: str = "\n"
+    spark: SparkSession, path: str | list[str], schema: StructType, line_end: str = "\n"
 ) -> DataFrame:
     """Read an extract under ``schema``, adding a ``malformed`` flag.
 

@@ -34,6 +34,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, own_folder: str) -> None:
+        """Only for a folder that the caller has made itself, in this run."""
+        self._system.delete(self._path(own_folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

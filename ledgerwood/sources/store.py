@@ -1,13 +1,14 @@
 """Publishing Parquet tables so that a stopped or repeated job never shows half a result.
 
 Each commit writes its tables to a new folder and ends by creating one marker file. Readers see only
-folders with a marker. Nothing is overwritten or removed, and one writer at a time is assumed.
+folders with a marker. Nothing is overwritten, and one writer at a time is assumed. A writer removes
+the copies that it has both made and replaced; what earlier runs left is only listed.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 from typing import Any
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -21,7 +22,9 @@ from ledgerwood.sources.schemas import conform
 from ledgerwood.sources.scratch import scratch_folder
 
 _MARKER = "_COMMITTED"
+_ANY_COMMIT = f"{'[0-9]' * 10}-{'[0-9a-f]' * 12}-*"
 _FACTS = "_facts"
+_REPLACED, _SUPERSEDED = "replaced", "superseded"
 
 
 class Commit:
@@ -29,7 +32,7 @@ class Commit:
 
     def __init__(self, store: "Store", folder: str):
         number, _, label = folder.split("-", 2)
-        self.store = store
+        self.store, self.folder = store, folder
         self.path = f"{store.root}/{folder}"
         self.number = int(number)
         self.label = unquote(label)
@@ -61,7 +64,7 @@ class Draft(Commit):
 
     def __init__(self, store: "Store", number: int, label: str):
         super().__init__(store, f"{number:010d}-{uuid4().hex[:12]}-{quote(label, safe='')}")
-        self.schemas, self.facts = {}, {}
+        self.schemas, self.facts = {}, {_SUPERSEDED: []}
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one table and return it as read back."""
@@ -73,6 +76,23 @@ class Draft(Commit):
         """Write several tables side by side."""
         concurrently(self.store.spark, *(partial(self.write, *table) for table in tables.items()))
 
+    def replace(self, **tables: DataFrame) -> None:
+        """Write tables whose last copies are of no more use."""
+        self.retire(tables)
+        self.write_all(**tables)
+
+    def retire(self, tables: Iterable[str]) -> None:
+        """Note that this commit replaces these tables. A load stays, for its quarantine."""
+        for table in tables:
+            last = self.store.last_with(table)
+            if last and table in last.facts.get(_REPLACED, ()):
+                self.supersede([f"{last.folder}/{table}"])
+            self.facts.setdefault(_REPLACED, []).append(table)
+
+    def supersede(self, folders: Iterable[str]) -> None:
+        """Name folders under the store's root that nothing reads once this commit stands."""
+        self.facts[_SUPERSEDED].extend(list(folders))
+
 
 class Store:
     """A folder of commits. Without a ``root`` it lies in scratch space."""
@@ -81,41 +101,59 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self.files = Files(spark, self.root)
-        # A commit never changes, so its marker is read only once.
-        self._commit_in = cache(partial(Commit, self))
-        self._before_draft: list[Commit] | None = None
+        self._commits: list[Commit] = []
+        self._own_folders: set[str] = set()
+        self._is_writing = False
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first. None can come while this store writes its own."""
-        if self._before_draft is not None:
-            return self._before_draft
-        markers = self.files.glob(self.root, f"*/{_MARKER}")
-        return [self._commit_in(marker.split("/")[-2]) for marker in markers]
+        """The finished commits, oldest first. Only those after the last known are looked for."""
+        while not self._is_writing:
+            known = self._commits
+            folder = f"{known[-1].number + 1:010d}-*" if known else _ANY_COMMIT
+            if not (markers := self.files.glob(self.root, f"{folder}/{_MARKER}")):
+                break
+            self._commits = known + [Commit(self, marker.split("/")[-2]) for marker in markers]
+        return self._commits
 
     def latest(self) -> Commit | None:
         commits = self.commits()
         return commits[-1] if commits else None
 
+    def last_with(self, table: str) -> Commit | None:
+        return next((each for each in reversed(self.commits()) if table in each.schemas), None)
+
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
     @contextmanager
     def commit(self, label: str = "snapshot") -> Iterator[Draft]:
         """Publish all the tables written in the block, or none if it fails."""
-        self._before_draft = self.commits()
         latest = self.latest()
         draft = Draft(self, latest.number + 1 if latest else 0, label)
+        self._is_writing = True
         try:
             yield draft
         finally:
-            self._before_draft = None
+            self._is_writing = False
         marker = json.dumps({**draft.schemas, _FACTS: draft.facts})
         self.files.write_text(f"{draft.path}/{_MARKER}", marker)
+        self._own_folders.add(draft.folder)
+        for folder in draft.facts[_SUPERSEDED]:
+            if folder.partition("/")[0] in self._own_folders:
+                self.files.remove(f"{self.root}/{folder}")
+
+    def leftovers(self) -> list[str]:
+        """Failed attempts and replaced copies of earlier runs; deletable while no job runs."""
+        commits = self.commits()
+        attempts = {path.rpartition("/")[2] for path in self.files.glob(self.root, _ANY_COMMIT)}
+        folders = attempts - {commit.folder for commit in commits}
+        folders.update(*(commit.facts.get(_SUPERSEDED, ()) for commit in commits))
+        return sorted(filter(self.files.exists, (f"{self.root}/{name}" for name in folders)))
 
     def publish(self, **tables: DataFrame) -> Commit:
         """Replace the named tables in one step."""
         with self.commit() as draft:
-            draft.write_all(**tables)
+            draft.replace(**tables)
         return draft
 
     def append_once(self, table: str, rows: DataFrame, batch: str) -> bool:
@@ -130,9 +168,8 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table that each commit replaces, as it was last published."""
-        for commit in reversed(self.commits()):
-            if table in commit.schemas:
-                return commit.read(table)
+        if last := self.last_with(table):
+            return last.read(table)
         raise FileNotFoundError(f"no table {table} in {self.root}")
 
     def read_all(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:

@@ -6,30 +6,35 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwood.concurrency import concurrently
 from ledgerwood.operators.joins import union_all
 from ledgerwood.sources.files import Files
-from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.partitions import UpdatedTable
 from ledgerwood.sources.schemas import SCHEMAS, require_columns
-from ledgerwood.sources.store import Store
+from ledgerwood.sources.store import Commit, Store
 
 ORIGIN = ("origin_file", "origin_row")
 # The fact by which a feed's commits say which of their tables gathers the rows of an input table.
 FED_INTO = "fed_into"
 
+_CATALOG = "catalog:"
 
-def _stored(store: Store, table: str) -> DataFrame | None:
-    """A table as its store holds it now, whichever way it is kept there."""
-    commits = store.commits()
-    if commits and (fed := commits[-1].facts.get(FED_INTO, {}).get(table)):
-        return _with_origin(store.read_all(fed, commits))
-    holding = [commit for commit in commits if table in commit.schemas]
+
+def stored_table(store: Store, table: str) -> DataFrame | None:
+    """A table as its store holds it now, whichever way it is kept there, with its ``ORIGIN``."""
+
+    def fed_into(commit: Commit) -> str | None:
+        return commit.facts.get(FED_INTO, {}).get(table)
+
+    holding = [commit for commit in store.commits() if table in commit.schemas or fed_into(commit)]
     if not holding:
         return None
-    if keys := holding[-1].facts.get(table, {}).get("keys"):
-        unknown = ["STRING(NULL) AS origin_file", "BIGINT(NULL) AS origin_row"]
-        return KeyedTable(store, table, keys).read().selectExpr("*", *unknown)
+    if fed := fed_into(holding[-1]):
+        return _with_origin(store.read_all(fed))
+    if "folders" in holding[-1].facts.get(table, {}):
+        return _with_origin(UpdatedTable(store, table).read())
     batches = list(takewhile(lambda commit: commit.is_batch_of(table), reversed(holding)))
     parts = [store.read_all(table, batches)] if batches else []
     if len(batches) < len(holding):
@@ -43,24 +48,44 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(ORIGIN, origin)))
 
 
-def _folders(spark: SparkSession, data_dir: str) -> list[Store]:
-    is_list = "," in data_dir and not Files(spark, data_dir).exists(data_dir)
-    return [Store(spark, folder) for folder in (data_dir.split(",") if is_list else [data_dir])]
+def _narrowed(stored: DataFrame, table: str) -> DataFrame:
+    """A store may keep sums at the widest precision. One too large for its column fails."""
+    amounts = (field for field in SCHEMAS[table] if isinstance(field.dataType, DecimalType))
+    wide = (f for f in amounts if (f.name, f"decimal(38,{f.dataType.scale})") in stored.dtypes)
+    return stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in wide})
+
+
+def _sources(spark: SparkSession, data_dir: str) -> list[str]:
+    may_be_one = "," in data_dir and _CATALOG not in data_dir
+    is_one = may_be_one and Files(spark, data_dir).exists(data_dir)
+    return [data_dir] if is_one else data_dir.split(",")
+
+
+def _held_by(spark: SparkSession, source: str, table: str) -> DataFrame | None:
+    if source.startswith(_CATALOG):
+        name = f"{source.removeprefix(_CATALOG)}.{table}"
+        origin = dict(zip(ORIGIN, (F.lit(name), F.lit(None).cast("long"))))
+        return spark.table(name).withColumns(origin) if spark.catalog.tableExists(name) else None
+    folder = Store(spark, source)
+    if folder.files.exists(path := f"{folder.root}/{table}.parquet"):
+        return _with_origin(spark.read.parquet(path))
+    rows = stored_table(folder, table)
+    return None if rows is None else _narrowed(rows, table)
 
 
 def _find(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    for folder in _folders(spark, data_dir):
-        path = f"{folder.root}/{table}.parquet"
-        if folder.files.exists(path):
-            break
-        if (rows := _stored(folder, table)) is not None:
+    for source in _sources(spark, data_dir):
+        if (rows := _held_by(spark, source, table)) is not None:
             return rows
-    return _with_origin(spark.read.parquet(path))
+    if source.startswith(_CATALOG):
+        raise FileNotFoundError(f"no table {table} in {data_dir}")
+    return _with_origin(spark.read.parquet(f"{source}/{table}.parquet"))
 
 
 def read_id_counters(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """The next free ids according to each store in ``data_dir`` that keeps them, if any does."""
-    stored = (_stored(folder, "id_counters") for folder in _folders(spark, str(data_dir)))
+    folders = (each for each in _sources(spark, str(data_dir)) if not each.startswith(_CATALOG))
+    stored = (stored_table(Store(spark, folder), "id_counters") for folder in folders)
     counters = [rows.drop(*ORIGIN) for rows in stored if rows is not None]
     return union_all(counters) if counters else None
 
@@ -70,9 +95,9 @@ def read_table(
 ) -> DataFrame:
     """Read the declared columns of ``<data_dir>/<table>.parquet``, a file or a folder.
 
-    ``data_dir`` may also be a job's store, or several folders and stores with commas between them.
-    The first that holds the table is read; of a load, that is its clean rows. ``with_origin`` adds
-    the file and row number of each row, which tell exact copies apart.
+    ``data_dir`` may also be a job's store or ``catalog:<database>``, or several with commas
+    between them. The first that holds the table is read; of a load, that is its clean rows.
+    ``with_origin`` adds the file and row number of each row, or else the name of its table.
     """
     rows = _find(spark, str(data_dir), table)
     require_columns(rows, SCHEMAS[table], table)

@@ -5,14 +5,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwood.concurrency import concurrently
 from ledgerwood.operators.trees.members import change_members, member_calls
-from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.partitions import UpdatedTable, by_hash
 from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Draft, Store
 from ledgerwood.streaming.commits import admit_in_order, commit_each_batch
 
 
-def link_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "activity_members", ["mtu_id"], bucket_by=["mer_id"])
+def link_table(store: Store) -> UpdatedTable:
+    return UpdatedTable(store, "activity_members", by_hash(store.spark, "mer_id"))
 
 
 def apply_member_changes(
@@ -21,22 +21,22 @@ def apply_member_changes(
     """Merge removals, replacements and moves into the links, and append their ``outcomes``.
 
     ``index`` and ``users`` are a ``member_index`` and a ``user_index``; stage them, as every batch
-    reads them. An empty store starts from ``first_links``. A batch reads and writes only the links
-    of the activities that it names. A request that comes again or out of turn goes to ``refused``.
+    reads them. An empty store starts from ``first_links``. A batch reads and writes only the
+    buckets of the activities that it names. A repeated or late request goes to ``refused``.
     """
     links = link_table(store)
     if not store.latest():
         with store.commit("start") as first:
-            links.upsert(first, first_links)
+            links.overwrite(first, [], first_links)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         calls = member_calls(admit_in_order(draft, batch, "request_id"), index, users)
         named = calls.selectExpr("explode(array(m_id, other_id)) AS mer_id").dropna()
-        touched = stage(links.read(only=named))
+        touched = stage(links.matching(named, ["mer_id"]))
         changed, outcomes = change_members(touched.select(*first_links.columns), calls)
         concurrently(
             store.spark,
-            lambda: links.upsert(draft, changed, replacing=touched),
+            lambda: links.upsert(draft, changed, ["mtu_id"], deleting=touched),
             lambda: draft.write("outcomes", outcomes),
         )
 

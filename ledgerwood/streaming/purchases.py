@@ -17,29 +17,32 @@ from ledgerwood.functions.money import exact_sum
 from ledgerwood.operators.joins import union_all
 from ledgerwood.operators.outliers import alerts_on_arrival, moment_rows
 from ledgerwood.operators.sales import FIRM_YEAR, first_crossings, staff_orders
-from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.partitions import UpdatedTable, by_hash
 from ledgerwood.sources.scratch import stage
 from ledgerwood.sources.store import Draft, Store
 from ledgerwood.streaming.commits import admit_in_order, commit_each_batch
 
 
-def _with_opening_rows(draft: Draft, rows: DataFrame, sums: KeyedTable) -> DataFrame:
-    return stage(union_all([rows, sums.read(only=rows)]) if draft.number else rows)
+def _with_opening_rows(
+    draft: Draft, rows: DataFrame, sums: UpdatedTable, keys: list[str]
+) -> DataFrame:
+    return stage(union_all([rows, sums.matching(rows, keys)]) if draft.number else rows)
 
 
 def alert_on_outliers(
     purchases: DataFrame, store: Store, sigmas: float = 3, min_history: int = 10
 ) -> DataStreamWriter:
     """Append to ``alerts`` each order that is an outlier against its customer's earlier ones."""
-    history = KeyedTable(store, "history", ["customer_id"])
+    key = ["customer_id"]
+    history = UpdatedTable(store, "history", by_hash(store.spark, *key))
 
     def judge(draft: Draft, batch: DataFrame) -> None:
         batch = admit_in_order(draft, batch, "purchase_id")
-        rows = _with_opening_rows(draft, moment_rows(batch), history)
+        rows = _with_opening_rows(draft, moment_rows(batch), history, key)
         concurrently(
             store.spark,
             lambda: draft.write("alerts", alerts_on_arrival(rows, sigmas, min_history)),
-            lambda: history.upsert(draft, rows.groupBy("customer_id").agg(*summed_moments())),
+            lambda: history.upsert(draft, rows.groupBy(*key).agg(*summed_moments()), key),
         )
 
     return commit_each_batch(purchases, store, judge)
@@ -49,17 +52,18 @@ def announce_firms(
     purchases: DataFrame, persons: DataFrame, store: Store, threshold: Decimal | int
 ) -> DataStreamWriter:
     """Append to ``announcements`` the order with which a firm first passes a yearly threshold."""
-    totals = KeyedTable(store, "totals", FIRM_YEAR)
+    totals = UpdatedTable(store, "totals", by_hash(store.spark, *FIRM_YEAR))
 
     def announce(draft: Draft, batch: DataFrame) -> None:
         orders = staff_orders(persons, admit_in_order(draft, batch, "purchase_id"))
-        orders = _with_opening_rows(draft, orders.withColumn("announced", F.lit(False)), totals)
+        orders = orders.withColumn("announced", F.lit(False))
+        orders = _with_opening_rows(draft, orders, totals, FIRM_YEAR)
         crossings = first_crossings(orders, threshold)
         news = draft.write(
             "announcements", crossings.join(orders.where("announced"), FIRM_YEAR, "left_anti")
         )
         firms = union_all([orders, news.withColumn("announced", F.lit(True))]).groupBy(*FIRM_YEAR)
         sums = exact_sum("amount", 4).alias("amount"), F.bool_or("announced").alias("announced")
-        totals.upsert(draft, firms.agg(*sums))
+        totals.upsert(draft, firms.agg(*sums), FIRM_YEAR)
 
     return commit_each_batch(purchases, store, announce)

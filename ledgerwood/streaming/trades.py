@@ -8,7 +8,7 @@ from ledgerwood.functions.verdicts import fails, first_that_applies
 from ledgerwood.operators.portfolio.closes import PositionBook
 from ledgerwood.operators.portfolio.ledger import INSTRUMENT, ledger_entries, trade_requirements
 from ledgerwood.operators.screening import refuse_dangling
-from ledgerwood.sources.keyed import AppendedTable
+from ledgerwood.sources.partitions import AppendedTable, by_hash
 from ledgerwood.sources.store import Commit, Draft, Store
 from ledgerwood.sources.tables import FED_INTO
 from ledgerwood.streaming.commits import commit_each_batch
@@ -56,13 +56,14 @@ def ingest_trades(trades: DataFrame, instruments: DataFrame, store: Store) -> Da
 
 def track_positions(trades: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the store's ``PositionBook`` equal to a full recomputation over all trades so far."""
-    book, ledger = PositionBook(store), AppendedTable(store, "ledger", INSTRUMENT)
+    book = PositionBook(store)
+    ledger = AppendedTable(store, "ledger", by_hash(store.spark, *INSTRUMENT))
 
     def track(draft: Draft, batch: DataFrame) -> None:
         unseen = _unseen(ledger_entries(batch), ledger.name, _overlapping(draft, batch))
         arrivals = ledger.append(draft, unseen)
         if draft.number:
-            book.roll_forward(draft, arrivals, ledger.read)
+            book.roll_forward(draft, arrivals, lambda shares: ledger.matching(shares, INSTRUMENT))
         else:
             book.open(draft, arrivals)
 

@@ -1,11 +1,13 @@
 """The transaction feed: aggregates whose changed rows are merged into stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwood.operators import banking
-from ledgerwood.sources.keyed import KeyedTable
+from ledgerwood.sources.partitions import UpdatedTable, by_hash, by_month
 from ledgerwood.sources.store import Draft, Store
 from ledgerwood.streaming.commits import commit_each_batch
 
@@ -13,18 +15,18 @@ from ledgerwood.streaming.commits import commit_each_batch
 DAILY_STATE_PARTITIONS = 2
 
 
-def daily_commission_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "daily_commission", ["txn_date"])
+def daily_commission_table(store: Store) -> UpdatedTable:
+    return UpdatedTable(store, "daily_commission", by_month("txn_date"))
 
 
 def track_daily_commission(txns: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert the days whose commission total a batch changes. State is one row per day."""
-    upsert = daily_commission_table(store).upsert
+    upsert = partial(daily_commission_table(store).upsert, keys=["txn_date"])
     return commit_each_batch(banking.daily_totals(txns), store, upsert).outputMode("update")
 
 
-def latest_transaction_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "latest_transaction", ["client_id"])
+def latest_transaction_table(store: Store) -> UpdatedTable:
+    return UpdatedTable(store, "latest_transaction", by_hash(store.spark, "client_id"))
 
 
 def track_latest_transactions(
@@ -35,16 +37,16 @@ def track_latest_transactions(
     The table is its own state, so no executor has to keep every client in memory. ``documents`` has
     one row per client, as ``banking.latest_documents`` gives.
     """
-    table, recency = latest_transaction_table(store), F.struct("ts", "txn_id")
+    table, key, recency = latest_transaction_table(store), ["client_id"], F.struct("ts", "txn_id")
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
         latest = banking.latest_transactions(batch)
         if draft.number:
-            stored = table.read(only=batch).select("client_id", recency.alias("stored"))
+            stored = table.matching(batch, key).select(*key, recency.alias("stored"))
             is_news = F.isnull("stored") | (recency > F.col("stored"))
             latest = latest.join(stored, "client_id", "left").where(is_news)
         columns = ["client_id", "txn_id", "ts", "txn_type", "amount", "doc_id", "doc_number"]
-        table.upsert(draft, latest.join(documents, "client_id", "left").select(*columns))
+        table.upsert(draft, latest.join(documents, "client_id", "left").select(*columns), key)
 
     return commit_each_batch(txns, store, upsert)
 

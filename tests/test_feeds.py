@@ -1,7 +1,6 @@
-"""Feeds lose no row and count none twice, whatever arrives, and read only the state they need."""
+"""Feeds lose no row and count none twice, whatever arrives."""
 
 import os
-import re
 import time
 from datetime import datetime
 from decimal import Decimal
@@ -13,8 +12,6 @@ import pytest
 
 from ledgerwood.cli import jobs
 from ledgerwood.plans import streams
-from ledgerwood.sources.keyed import STATE_BUCKETS, AppendedTable, KeyedTable
-from ledgerwood.sources.store import Store
 from tests.support.outlines import call, outline
 from tests.support.runs import runs_of
 from tests.support.tables import Rows, as_arrow, write_tables
@@ -107,20 +104,3 @@ def backfill_a_changing_table(spark, _: str, out_dir: str):
 @runs_of(backfill_a_changing_table, "empty")
 def test_a_backfill_feeds_gained_rows_and_refuses_lost_ones(run):
     assert [row["txn_count"] for row in run.rows] == [6]
-
-
-def test_a_read_for_one_key_opens_only_its_bucket(tuned_spark):
-    session = tuned_spark({STATE_BUCKETS: "5", "spark.sql.maxMetadataStringLength": "2000"})
-    store = Store(session)
-    totals, ledger = KeyedTable(store, "totals", ["id"]), AppendedTable(store, "ledger", ["id"])
-    for step in range(2):
-        rows = session.range(50).selectExpr("id", f"{step} AS step")
-        with store.commit() as draft:
-            totals.upsert(draft, ledger.append(draft, rows))
-        session.conf.set(STATE_BUCKETS, "3")
-    for table, expected in ((totals, [(7, 1)]), (ledger, [(7, 0), (7, 1)])):
-        rows = table.read(only=session.range(7, 8))
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
-        assert filters and all(re.search(r"\(bucket#\d+ = \d\)", each) for each in filters)
-        assert sorted(map(tuple, rows.collect())) == expected

@@ -17,7 +17,6 @@ from ledgerwood.operators.portfolio.quotes import daily_quotes
 from ledgerwood.operators.screening import clean_rows, quarantined_rows
 from ledgerwood.plans import banking, loads
 from ledgerwood.sources.delimited import read_extract, write_extract
-from ledgerwood.sources.keyed import KeyedTable
 from ledgerwood.sources.schemas import SCHEMAS, SchemaMismatch
 from ledgerwood.sources.scratch import stage, staging_scope
 from ledgerwood.sources.store import Store
@@ -112,20 +111,6 @@ def test_a_retried_or_interrupted_batch_is_stored_once(spark, tmp_path):
     assert first_files == {path: path.stat().st_mtime_ns for path in first_files}
 
 
-def test_upserts_and_deletes_survive_folding(spark):
-    store = Store(spark)
-    table, expected = KeyedTable(store, "cells", ["id"], fold_every=3), {}
-    for step in range(8):
-        written, replaced = range(step, step + 3), range(step % 3, step + 1, 3)
-        rows = spark.createDataFrame([(key, step) for key in written], "id INT, step INT")
-        with store.commit() as draft:
-            table.upsert(draft, rows, spark.createDataFrame(zip(replaced), "id INT"))
-        expected = {key: value for key, value in expected.items() if key not in replaced}
-        expected |= dict.fromkeys(written, step)
-        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert [commit.number for commit in store.commits() if "cells" in commit.schemas] == [0, 3, 6]
-
-
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(5)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
