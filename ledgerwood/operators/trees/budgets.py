@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.money import exact_sum, or_zero
 from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join
-from ledgerwood.operators.trees.forest import BUDGET, DERIVED, Forest, families, is_fixed, leaves
+from ledgerwood.operators.trees.forest import DERIVED, TOTAL, Forest, families, is_fixed, leaves
 from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage
 
-_TOTAL = "decimal(38,4)"
-
 
 def _until_fixed(activities: DataFrame) -> DataFrame:
     """Nodes for a climb that stops at the first fixed activity, with that one's id and budget."""
@@ -50,7 +48,7 @@ def own_cap() -> Column:
     A fixed activity is capped by its own budget, the child of a fixed one by what its siblings
     leave over, and any other by the budget of its nearest fixed ancestor.
     """
-    return F.expr("fixed_fin - IF(distance = 1, sibling_sum, 0)").cast(_TOTAL)
+    return F.expr("fixed_fin - IF(distance = 1, sibling_sum, 0)").cast(TOTAL)
 
 
 def fixed_ancestors(activities: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def fixed_ancestors(activities: DataFrame) -> DataFrame:
 def _inner_with_slack(activities: DataFrame) -> DataFrame:
     """The activities that have children, with the budget that those leave unused."""
     inner = activities.join(families(activities), "mer_node")
-    return inner.withColumn("slack", (or_zero("fin") - F.col("children_sum")).cast(_TOTAL))
+    return inner.withColumn("slack", (or_zero("fin") - F.col("children_sum")).cast(TOTAL))
 
 
 def headroom(activities: DataFrame) -> DataFrame:
@@ -94,18 +92,19 @@ def rollup(activities: DataFrame) -> DataFrame:
     losses = derived.join(below, "node", "left").select(
         F.col("node").alias("mer_node"), (F.col("slack") + or_zero("slack_below")).alias("loss")
     )
-    rolled = F.coalesce(or_zero("fin") - F.col("loss"), "fin").cast(_TOTAL)
+    rolled = F.coalesce(or_zero("fin") - F.col("loss"), "fin").cast(TOTAL)
     return activities.join(losses, "mer_node", "left").select(
         "m_id",
         "fin",
         rolled.alias("rolled_fin"),
-        (rolled - F.col("fin")).cast(_TOTAL).alias("drift"),
+        (rolled - F.col("fin")).cast(TOTAL).alias("drift"),
     )
 
 
 def with_rolled_budgets(activities: DataFrame, rolled: DataFrame) -> DataFrame:
     """The activities with the budgets that ``rollup`` recomputed."""
-    amounts = rolled.select("m_id", F.col("rolled_fin").cast(BUDGET).alias("fin"))
+    fin = F.col("rolled_fin").cast(activities.schema["fin"].dataType)
+    amounts = rolled.select("m_id", fin.alias("fin"))
     return activities.drop("fin").join(amounts, "m_id").select(*activities.columns)
 
 

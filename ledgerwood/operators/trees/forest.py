@@ -14,7 +14,7 @@ from ledgerwood.operators.joins import skew_join
 from ledgerwood.sources.store import Commit
 
 DERIVED, FIXED = 0, 1
-BUDGET = "decimal(18,4)"
+BUDGET, TOTAL = "decimal(18,4)", "decimal(38,4)"
 
 
 @dataclass(frozen=True)

@@ -1,25 +1,27 @@
 """Budget requests, each of which sees the results of the earlier ones.
 
-Whether a request fits depends on which earlier ones did, so requests under a common ceiling are
-judged in order. Spark does the rest: it resolves the requests, sums every family, finds which
-requests can affect each other, and hands a task only one wave of those with the paths above them.
+Whether a request fits depends on which earlier ones did, so those that can affect each other are
+judged in order, as one of the ``pools``. A busy tree is divided further, into ``branches``.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from decimal import Decimal
-from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.verdicts import first_that_applies
-from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
-from ledgerwood.operators.hierarchy import Climb, climb
+from ledgerwood.operators.folds import WAVE_SIZE, in_waves, largest_group
+from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import union_all
+from ledgerwood.operators.trees.branches import judge_by_branches
+from ledgerwood.operators.trees.budget_rules import (
+    FundingRule,
+    fund_from_headroom,
+    fund_up_to_cap,
+    fund_within_ceilings,
+)
 from ledgerwood.operators.trees.forest import is_fixed, with_children
+from ledgerwood.operators.trees.pools import CALL, PATH, judge_waves, overlay
 from ledgerwood.operators.trees.requests import (
     ACTIVITY_KEY,
     of_kind,
@@ -30,201 +32,57 @@ from ledgerwood.operators.trees.requests import (
 from ledgerwood.operators.trees.structure import as_nodes
 from ledgerwood.sources.scratch import stage
 
+BRANCH_SIZE = 10_000
 
-class Verdict(NamedTuple):
-    obstacle: str | None = None
-    headroom: Decimal | None = None
-
-
-@dataclass(eq=False)
-class Budget:
-    """An activity's budget and its place on a path to the top."""
-
-    fixed: bool
-    fin: Decimal | None
-    children_sum: Decimal = Decimal(0)
-    child_count: int = 0
-    parent: "Budget | None" = None
-
-    def ancestors(self) -> Iterator["Budget"]:
-        """The budgets above this one, nearest first, each once even on a loop."""
-        seen, above = {self}, self.parent
-        while above and above not in seen:
-            yield above
-            seen.add(above)
-            above = above.parent
-
-    def loops(self) -> bool:
-        *_, top = self, *self.ancestors()
-        return top.parent is not None
-
-    def cap(self) -> Decimal | None:
-        """The limit that ``budgets.own_cap`` computes for a whole table."""
-        ceiling = self if self.fixed else next((a for a in self.ancestors() if a.fixed), None)
-        if ceiling is None or ceiling.fin is None:
-            return None
-        taken = ceiling.children_sum - (self.fin or 0) if ceiling is self.parent else 0
-        return ceiling.fin - taken
-
-    def headroom(self) -> Decimal | None:
-        """The slack of the ancestors through the first fixed one, as in ``budgets.headroom``."""
-        slack = Decimal(0)
-        for above in self.ancestors():
-            slack += (above.fin or 0) - above.children_sum
-            if above.fixed:
-                return slack
-        return None
-
-    def lift_derived_ancestors(self) -> None:
-        for above in self.ancestors():
-            if above.fixed or (above.fin or 0) >= above.children_sum:
-                break
-            above.assign(above.children_sum)
-
-    def assign(self, fin: Decimal) -> None:
-        if self.parent:
-            self.parent.children_sum += fin - (self.fin or 0)
-        self.fin = fin
-
-
-FundingRule = Callable[[Budget, Decimal], Verdict]
-
-
-def fund_up_to_cap(target: Budget, fin: Decimal) -> Verdict:
-    """Set a budget within its cap and raise any ancestor but a fixed top to cover it."""
-    cap = target.cap()
-    if cap is not None and fin > cap:
-        return Verdict("over_cap")
-    changes, growth = [(target, fin)], fin - (target.fin or 0)
-    for above in target.ancestors():
-        needed = above.children_sum + growth
-        if above.fin is None or needed <= above.fin:
-            break
-        if above.fixed and above.parent is None:
-            return Verdict("would_raise_fixed_root")
-        changes.append((above, needed))
-        growth = needed - above.fin
-    for budget, amount in changes:
-        budget.assign(amount)
-    return Verdict()
-
-
-def fund_within_ceilings(target: Budget, fin: Decimal) -> Verdict:
-    """Set a budget only if no fixed ceiling is raised or newly broken; also give the headroom."""
-    headroom, growth = target.headroom(), fin - (target.fin or 0)
-    if growth > 0 and (target.fixed or (headroom is not None and growth > headroom)):
-        return Verdict("over_ceiling", headroom)
-    if growth < 0 and target.fixed and target.child_count and fin < target.children_sum:
-        return Verdict("below_children", headroom)
-    target.assign(fin)
-    if growth > 0:
-        target.lift_derived_ancestors()
-    return Verdict(headroom=headroom)
-
-
-def fund_from_headroom(target: Budget, fin: Decimal) -> Verdict:
-    """Give a new activity as much of ``fin`` as its ceiling still has room for."""
-    headroom = target.headroom()
-    target.assign(fin if headroom is None else min(fin, max(headroom, Decimal(0))))
-    if target.fin > 0 and not target.loops():
-        target.lift_derived_ancestors()
-    return Verdict(headroom=headroom)
-
-
-# Requests can only affect each other within a pool, which is named after the first activity on the
-# way up that closes one, or else after the top.
+# A pool is named after the first activity on the way up that closes one, or else after the top.
 _POOL_FOLDS = {
     "pool": "IF(lower.closed, lower.pool, upper.pool)",
     "closed": "lower.closed OR upper.closed",
 }
-_RESULTS = """
-    request_id BIGINT, obstacle STRING, headroom DECIMAL(38,4),
-    mer_node BIGINT, fin DECIMAL(18,4), children_sum DECIMAL(38,4)
-"""
 
 
-def _judge_in_order(fund: FundingRule, rows: Iterator[tuple]) -> Iterator[dict]:
-    """Take a pool's budgets and then its requests; yield the verdicts and then the budgets."""
-    budgets: dict[int, Budget] = {}
-    for are_requests, records in groupby(rows, lambda row: row.request_id is not None):
-        if are_requests:
-            for call in records:
-                verdict = fund(budgets[call.mer_node], call.asked_fin)
-                yield {"request_id": call.request_id, **verdict._asdict()}
-        else:
-            paths = list(records)
-            budgets = {
-                row.mer_node: Budget(row.fixed, row.fin, row.children_sum, row.child_count)
-                for row in paths
-            }
-            for row in paths:
-                budgets[row.mer_node].parent = budgets.get(row.mer_parent)
-    for node, budget in budgets.items():
-        yield {"mer_node": node, "fin": budget.fin, "children_sum": budget.children_sum}
+class _Pooled(NamedTuple):
+    """The calls to be judged, the budgets at and above them in their pool, and the other calls."""
 
-
-def _overlay(rows: DataFrame, results: DataFrame, *columns: str) -> DataFrame:
-    changed = results.select("mer_node", F.struct(*columns).alias("_new"))
-    updates = {name: F.coalesce(F.col("_new")[name], name) for name in columns}
-    return rows.join(changed, "mer_node", "left").withColumns(updates).select(*rows.columns)
+    calls: DataFrame
+    paths: DataFrame
+    refused: DataFrame
 
 
 def _pool_nodes(activities: DataFrame, closes_pool: Column) -> DataFrame:
     return as_nodes(activities).withColumns({"pool": F.col("mer_node"), "closed": closes_pool})
 
 
-def _paths(calls: DataFrame, pools: Climb, activities: DataFrame) -> DataFrame:
-    """The budgets of the calls' targets and of all their ancestors in the same pool."""
-    above = pools.ancestors(calls.select("up", "pool"))
-    above = above.join(pools.parents, ["node", "pool"], "left_semi")
-    touched = calls.select("mer_node", "pool").union(above).distinct()
-    columns = ["pool", "mer_node", "mer_parent", "fin", "children_sum", "child_count"]
-    budgets = with_children(activities).join(touched, "mer_node")
-    return budgets.select(*columns, is_fixed().alias("fixed"))
-
-
-def _judge_waves(
-    waves: list[DataFrame], paths: DataFrame, fund: FundingRule
-) -> tuple[DataFrame, DataFrame]:
-    """The final budgets of ``paths`` and the verdicts. No wave goes back to the whole forest."""
+def _cannot_be_judged() -> Column:
+    return F.coalesce(
+        unresolved(activity="status"),
+        first_that_applies(no_amount=F.isnull("asked_fin"), ancestors_loop=F.isnotnull("loop")),
+    )
 
-    def judge(wave: DataFrame, budgets: DataFrame) -> DataFrame:
-        rows = union_all([budgets, wave.drop("up", "obstacle")])
-        fold = partial(_judge_in_order, fund)
-        return stage(fold_groups(rows, "pool", ["request_id"], fold, _RESULTS))
 
-    if len(waves) == 1:
-        results = judge(waves[0], paths)
-        return results, results.where("request_id IS NOT NULL")
-    paths, verdicts = stage(paths), []
-    walk = climb(as_nodes(paths))
-    for wave in waves:
-        named = wave.select("mer_node", "pool").union(walk.ancestors(wave.select("up", "pool")))
-        results = judge(wave, paths.join(named.distinct(), ["mer_node", "pool"]))
-        verdicts.append(results.where("request_id IS NOT NULL"))
-        paths = stage(_overlay(paths, results, "fin", "children_sum"))
-    return paths, union_all(verdicts)
+def _pool(activities: DataFrame, nodes: DataFrame, calls: DataFrame, obstacle: Column) -> _Pooled:
+    pools = climb(nodes, _POOL_FOLDS)
+    placed = pools.finish(_pool_nodes(calls, F.lit(False))).withColumn("is_lift", F.lit(False))
+    placed = stage(placed.select(*CALL, obstacle.alias("obstacle")))
+    calls = placed.where("obstacle IS NULL").drop("obstacle")
+    above = pools.ancestors(calls.selectExpr("mer_parent AS up", "pool"))
+    above = above.join(pools.parents, ["node", "pool"], "left_semi")
+    touched = calls.select("mer_node", "pool").union(above).distinct()
+    paths = with_children(activities).join(touched, "mer_node").withColumn("fixed", is_fixed())
+    return _Pooled(calls, paths.select(*PATH), placed.where("obstacle IS NOT NULL"))
 
 
-def _apply_in_order(
-    activities: DataFrame,
-    calls: DataFrame,
-    pools: Climb,
-    fund: FundingRule,
-    wave_size: int,
+def _hold_ceilings(
+    activities: DataFrame, calls: DataFrame, obstacle: Column, fund: FundingRule, wave_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Run resolved ``calls`` through ``fund``, pool by pool; return activities and verdicts."""
-    obstacle = F.coalesce(
-        unresolved(activity="status"),
-        first_that_applies(no_amount=F.isnull("asked_fin"), ancestors_loop=F.isnotnull("loop")),
-    )
-    placed = pools.finish(_pool_nodes(calls, F.lit(False))).withColumn("obstacle", obstacle)
-    placed = stage(placed.select("request_id", "mer_node", "up", "pool", "asked_fin", "obstacle"))
-    valid = placed.where("obstacle IS NULL")
-    waves = in_waves(valid, "pool", "request_id", wave_size)
-    budgets, verdicts = _judge_waves(waves, _paths(valid, pools, activities), fund)
-    report = union_all([placed.where("obstacle IS NOT NULL"), verdicts])
-    return _overlay(activities, budgets, "fin"), report.select("request_id", "obstacle", "headroom")
+    """Under a rule that raises no fixed budget, one that no call names closes a pool."""
+    named = calls.selectExpr("mer_node", "true AS is_named").distinct()
+    never_changes = is_fixed() & F.isnull("is_named")
+    nodes = _pool_nodes(activities.join(named, "mer_node", "left"), never_changes)
+    pooled = _pool(activities, stage(nodes.select("node", "up", *_POOL_FOLDS)), calls, obstacle)
+    waves = in_waves(pooled.calls, "pool", "request_id", wave_size)
+    judged = judge_waves(waves, pooled.paths, fund)
+    return overlay(activities, judged.budgets, "fin"), union_all([pooled.refused, judged.verdicts])
 
 
 def _budget_calls(activities: DataFrame, requests: DataFrame) -> DataFrame:
@@ -236,39 +94,42 @@ def set_budgets(
     activities: DataFrame,
     calls: DataFrame,
     wave_size: int = WAVE_SIZE,
-    fund: FundingRule = fund_up_to_cap,
+    branch_size: int = BRANCH_SIZE,
 ) -> tuple[DataFrame, DataFrame]:
     """``update_budgets`` for calls that have a ``status``, node, parent and ``asked_fin``."""
-    pools = climb(_pool_nodes(activities, F.lit(False)), _POOL_FOLDS)
-    funded, verdicts = _apply_in_order(activities, calls, pools, fund, wave_size)
-    return funded, outcomes(verdicts, F.col("obstacle"))
+    trees = _pool_nodes(activities, F.lit(False))
+    calls, paths, refused = _pool(activities, trees, calls, _cannot_be_judged())
+    branch_size = min(branch_size, wave_size)
+    if largest_group(calls, "pool") > branch_size:
+        budgets, verdicts = judge_by_branches(calls, paths, branch_size, wave_size)
+    else:
+        budgets, verdicts, _ = judge_waves([calls], paths, fund_up_to_cap)
+    report = outcomes(union_all([refused, verdicts]), F.col("obstacle"))
+    return overlay(activities, budgets, "fin"), report
 
 
 def update_budgets(
-    activities: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE
+    activities: DataFrame,
+    requests: DataFrame,
+    wave_size: int = WAVE_SIZE,
+    branch_size: int = BRANCH_SIZE,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``set_budget`` requests that stay within their cap; return activities and outcomes.
 
     Ancestors are raised to cover their children and never lowered. A request that would raise a
-    fixed activity without a parent is rejected whole.
+    fixed activity without a parent is rejected whole. The sizes only divide the work.
     """
-    return set_budgets(activities, _budget_calls(activities, requests), wave_size)
+    return set_budgets(activities, _budget_calls(activities, requests), wave_size, branch_size)
 
 
 def update_within_ceilings(
     activities: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply ``set_budget`` requests first come, first served, holding every fixed ceiling.
-
-    A fixed activity that no request names never changes, so it divides its tree into pools that
-    are judged side by side.
-    """
+    """Apply ``set_budget`` requests first come, first served, holding every fixed ceiling."""
     calls = stage(_budget_calls(activities, requests))
-    named = calls.selectExpr("mer_node", "true AS is_named").distinct()
-    never_changes = is_fixed() & F.isnull("is_named")
-    nodes = _pool_nodes(activities.join(named, "mer_node", "left"), never_changes)
-    pools = climb(stage(nodes.select("node", "up", *_POOL_FOLDS)), _POOL_FOLDS)
-    funded, verdicts = _apply_in_order(activities, calls, pools, fund_within_ceilings, wave_size)
+    funded, verdicts = _hold_ceilings(
+        activities, calls, _cannot_be_judged(), fund_within_ceilings, wave_size
+    )
     obstacle = F.col("obstacle")
     outcome = (
         F.when(obstacle.isNull(), "applied")
@@ -276,3 +137,18 @@ def update_within_ceilings(
         .otherwise("invalid")
     )
     return funded, verdicts.select("request_id", "headroom", outcome.alias("outcome"))
+
+
+def fund_new_activities(
+    activities: DataFrame, new: DataFrame, wave_size: int = WAVE_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """Add activities without a budget, then grant each, in request order, what there is room for.
+
+    Also returns each request's ``headroom``, the amount ``granted`` and the ``ancestors_raised``.
+    """
+    new = stage(new.select("request_id", *activities.columns))
+    unfunded = activities.unionByName(new.drop("request_id", "fin"), allowMissingColumns=True)
+    calls = new.selectExpr("request_id", "mer_node", "mer_parent", "fin AS asked_fin")
+    no_obstacle = F.lit(None).cast("string")
+    funded, verdicts = _hold_ceilings(unfunded, calls, no_obstacle, fund_from_headroom, wave_size)
+    return stage(funded), verdicts.select("request_id", "headroom", "granted", "ancestors_raised")

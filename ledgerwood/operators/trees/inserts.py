@@ -1,9 +1,9 @@
 """Adding activities in request order, each request seeing the earlier ones.
 
-Which request adds a name and code, and under which parent, follows from request ids alone. Years,
-caps and links then flow down from parent to child. Each connected set of new activities is settled
-on its own, in one pass whatever its depth; a large one takes a bounded wave at a time, and then
-falls apart into the subtrees that are left.
+Which request adds a name and code, and under which parent, follows from request ids alone, so the
+accepted ones are numbered without gaps. Years, caps and links then flow down from parent to child.
+Each connected set of new activities is settled on its own, in one pass whatever its depth; a large
+one takes a bounded wave at a time, and then falls apart into the subtrees that are left.
 """
 
 from collections import Counter
@@ -21,8 +21,8 @@ from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import running, total
 from ledgerwood.operators.trees.budgets import Ceilings
-from ledgerwood.operators.trees.forest import BUDGET, FIXED, Forest, families, relink, with_parent
-from ledgerwood.operators.trees.funding import fund_from_headroom, set_budgets
+from ledgerwood.operators.trees.forest import FIXED, TOTAL, Forest, families, relink, with_parent
+from ledgerwood.operators.trees.funding import fund_new_activities
 from ledgerwood.operators.trees.ids import FreeIds
 from ledgerwood.operators.trees.requests import (
     ACTIVITY_KEY,
@@ -31,7 +31,7 @@ from ledgerwood.operators.trees.requests import (
     look_up,
     of_kind,
 )
-from ledgerwood.operators.trees.structure import as_nodes
+from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage
 
 CAPS = ("allowed", "headroom")
@@ -42,8 +42,8 @@ _LEGACY = {
     "mer_parent": "bigint",
     "year_start": "int",
     "year_stop": "int",
-    "fin": BUDGET,
-    "fixed_fin": BUDGET,
+    "fin": TOTAL,
+    "fixed_fin": TOTAL,
     "distance": "int",
     "links_from": "bigint",
     "links": "bigint",
@@ -60,32 +60,41 @@ def years_within(asked: dict, parent: dict) -> dict:
     return {name: asked[name] if fits(asked[name]) else parent[name] for name in _YEARS}
 
 
-def _resolve(activities: DataFrame, requests: DataFrame, ids: FreeIds) -> DataFrame:
-    """The requests with the ids that they would use, and their parent if it is already stored."""
-    calls = ids.reserve(of_kind(requests, "add_node")).select("*", "free.m_id", "free.mer_node")
-    index = activity_index(activities)
-    calls = look_up(calls.drop("free"), index, ACTIVITY_KEY, "status", "mer_node AS namesake")
-    return stage(look_up(calls, index, OTHER_KEY, "parent_status", "mer_node AS mer_parent"))
+def _resolve(activities: DataFrame, requests: DataFrame, refuse_loops: bool) -> DataFrame:
+    """The requests with the status of their key, and their parent if it is already stored."""
+    if refuse_loops:
+        index = activity_index(climb_activities(activities).finish())
+    else:
+        index = activity_index(activities.withColumn("loop", F.lit(None).cast("long")))
+    calls = look_up(of_kind(requests, "add_node"), index, ACTIVITY_KEY, "status")
+    parent = ["mer_node AS mer_parent", "loop"]
+    return stage(look_up(calls, index, OTHER_KEY, "parent_status", *parent))
 
 
-def _classify(calls: DataFrame) -> DataFrame:
-    """Add each request's ``outcome``, and its parent if an earlier request adds that."""
+def _classify(calls: DataFrame, ids: FreeIds) -> DataFrame:
+    """Add each request's ``outcome``, its ids, and its parent if an earlier request adds that."""
     adders = (
-        calls.where("status = 'not_found' AND parent_status <> 'ambiguous'")
+        calls.where("status = 'not_found' AND parent_status <> 'ambiguous' AND loop IS NULL")
         .groupBy(*ACTIVITY_KEY)
-        .agg(F.min("mer_node").alias("first_node"))
+        .agg(F.min("request_id").alias("first_call"))
     )
     calls = skew_join(calls, adders, ACTIVITY_KEY, "left")
-    calls = skew_join(calls, adders.toDF(*OTHER_KEY, "new_parent"), OTHER_KEY, "left")
-    # Ids rise with the request order, so a lower node was added earlier.
-    parent = F.expr("IF(new_parent < mer_node, new_parent, mer_parent)")
+    calls = skew_join(calls, adders.toDF(*OTHER_KEY, "parent_call"), OTHER_KEY, "left")
     outcome = first_that_applies(
-        exists=F.expr("status <> 'not_found' OR first_node < mer_node"),
+        exists=F.expr("status <> 'not_found' OR first_call < request_id"),
         ambiguous=F.col("parent_status") == "ambiguous",
-        child=parent.isNotNull(),
+        looped=F.isnotnull("loop"),
+        child=F.expr("mer_parent IS NOT NULL OR parent_call < request_id"),
         otherwise="root",
     )
-    return stage(calls.withColumns({"outcome": outcome, "mer_parent": parent}))
+    is_added = F.col("outcome").isin("root", "child")
+    serial = {"serial": total(is_added.cast("int"))}
+    calls = running(stage(calls.withColumn("outcome", outcome)), [], ["request_id"], serial)
+    offset = F.when(is_added, F.col("serial") - 1)
+    calls = calls.withColumns({"m_id": offset + ids.m_id, "mer_node": offset + ids.mer_node})
+    parents = calls.selectExpr("request_id AS parent_call", "mer_node AS new_parent")
+    parent = F.expr("IF(parent_call < request_id, new_parent, mer_parent)")
+    return stage(skew_join(calls, parents, "parent_call", "left").withColumn("mer_parent", parent))
 
 
 def _stored_parents(forest: Forest, ceilings: Ceilings, calls: DataFrame) -> DataFrame:
@@ -171,14 +180,6 @@ def _settle(added: DataFrame, stored: DataFrame, forest: Forest, wave_size: int)
         waiting = placed.drop("parent").join(settled[-1], "mer_node", "left_anti")
 
 
-def _fund_from_headroom(activities: DataFrame, new: DataFrame, wave_size: int) -> DataFrame:
-    """Add the new activities without a budget, and then grant what each asked for, in turn."""
-    unfunded = activities.unionByName(new.drop("request_id", "fin"), allowMissingColumns=True)
-    calls = new.selectExpr("request_id", "mer_node", "mer_parent", "fin asked_fin", "'ok' status")
-    funded, _ = set_budgets(stage(unfunded), calls, wave_size, fund_from_headroom)
-    return stage(funded)
-
-
 def add_nodes(
     forest: Forest,
     requests: DataFrame,
@@ -191,35 +192,41 @@ def add_nodes(
     A child's years are clamped to its parent's span, and it takes over the parent's members. An
     activity whose parent is unknown becomes a root as given. With the ``allowed`` cap a child may
     have as much as its parent may, whatever its siblings hold. With ``headroom`` it gets only what
-    is left under the nearest fixed budget, and derived budgets on the way rise to cover it.
+    is left under the nearest fixed budget, derived budgets on the way rise to cover it, and a
+    parent whose ancestors loop gets no child.
+
+    The report has each request's ``outcome``, the ``m_id``, years and ``fin`` that it got and the
+    ``links_moved``; with that cap also the ``headroom`` that it met and the ``ancestors_raised``.
     """
     if cap not in CAPS:
         raise ValueError(f"cap must be one of {', '.join(CAPS)}")
     spark, columns = requests.sparkSession, forest.activities.columns
-    resolved, ceilings = concurrently(
+    resolved, ceilings, ids = concurrently(
         spark,
-        lambda: _resolve(forest.activities, requests, ids or FreeIds.after(forest)),
+        lambda: _resolve(forest.activities, requests, refuse_loops=cap == "headroom"),
         lambda: Ceilings(forest.activities),
+        lambda: ids or FreeIds.after(forest),
     )
     calls, stored = concurrently(
-        spark, lambda: _classify(resolved), lambda: _stored_parents(forest, ceilings, resolved)
+        spark, lambda: _classify(resolved, ids), lambda: _stored_parents(forest, ceilings, resolved)
     )
-    accepted = calls.where("outcome IN ('root', 'child')").select("request_id", *columns)
+    accepted = calls.where("m_id IS NOT NULL").select("request_id", *columns)
     settled = _settle(accepted, stored, forest, wave_size)
+    as_stored = F.col("fin").cast(forest.activities.schema["fin"].dataType)
     terms = [*_YEARS, "fin"] if cap == "allowed" else _YEARS
-    new = accepted.drop(*terms).join(settled.select("mer_node", *terms), "mer_node")
+    settled = settled.withColumn("fin", as_stored).select("mer_node", *terms, "links_from", "links")
+    new = accepted.drop(*terms).join(settled, "mer_node")
     if cap == "allowed":
-        activities = forest.activities.unionByName(new.select(*columns))
+        activities, grants = forest.activities.unionByName(new.select(*columns)), []
     else:
-        activities = _fund_from_headroom(forest.activities, new, wave_size)
-        settled = settled.drop("fin").join(activities.select("mer_node", "fin"), "mer_node")
+        activities, verdicts = fund_new_activities(forest.activities, new, wave_size)
+        new = new.drop("fin").join(verdicts.withColumnRenamed("granted", "fin"), "request_id")
+        grants = ["headroom", or_zero("ancestors_raised").alias("ancestors_raised")]
 
     # Links pass down a line of firstborn children, and the youngest of them has the highest id.
     heirs = accepted.join(settled.selectExpr("mer_node", "links_from mer_id").dropna(), "mer_node")
     moves = heirs.groupBy("mer_id").agg(F.max("m_id").alias("new_mer_id"))
-    report = (
-        calls.select("request_id", "outcome")
-        .join(settled, "request_id", "left")
-        .select("request_id", "outcome", *_YEARS, "fin", or_zero("links").alias("links_moved"))
-    )
+    report = calls.select("request_id", "outcome").join(new, "request_id", "left")
+    moved = or_zero("links").alias("links_moved")
+    report = report.select("request_id", "outcome", "m_id", *_YEARS, "fin", moved, *grants)
     return Forest(activities, relink(forest.links, moves)), report

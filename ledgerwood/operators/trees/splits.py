@@ -109,13 +109,17 @@ def _judge_additions(
     return judged.withColumn("outcome", F.when(beaten, "deferred").otherwise(F.col("outcome")))
 
 
-def _halves(splits: DataFrame) -> DataFrame:
-    """Two children per split: the old members with the rest, the new one with what they asked."""
+def _halves(judged: DataFrame, ceilings: Ceilings, activities: DataFrame) -> DataFrame:
+    """Two children per split, within the leaf's cap: the old members' rest, the new one's part."""
+    splits = with_sibling_sum(ceilings.attach(judged.where("outcome = 'split'")), activities)
     old = F.col("position") == 1
     fin = F.when(old, F.col("fin") - F.col("asked_fin")).otherwise(F.col("asked_fin"))
-    return _children(splits, F.lit(2), F.col("free.m_id"), F.col("free.mer_node")).withColumns(
-        {"fin": fin.cast(BUDGET), "link_count": F.when(old, F.col("link_count")).otherwise(1)}
-    )
+    terms = {
+        "fin": capped(fin, own_cap()).cast(BUDGET),
+        "link_count": F.when(old, F.col("link_count")).otherwise(1),
+    }
+    children = _children(splits, F.lit(2), F.col("free.m_id"), F.col("free.mer_node"))
+    return stage(children.withColumns(terms))
 
 
 def _link(forest: Forest, joiners: DataFrame) -> Forest:
@@ -136,9 +140,7 @@ def split_leaves(
         lambda: _judge_additions(forest, persons, requests).where("link_count > 0"),
         lambda: Ceilings(forest.activities),
     )
-    splits = with_sibling_sum(ceilings.attach(judged.where("outcome = 'split'")), forest.activities)
-    within_cap = capped(F.col("fin"), own_cap()).cast(BUDGET)
-    children = stage(_halves(splits).withColumn("fin", within_cap))
+    children = _halves(judged, ceilings, forest.activities)
     grown = _link(_graft(forest, children), children.where("position = 2"))
     return grown, children, judged.where("outcome = 'deferred'").select("request_id")
 
@@ -149,12 +151,21 @@ def add_members(
     """Apply the first qualifying ``add_member`` request of each leaf; return forest and report.
 
     The user joins an empty leaf, which gets the requested budget if its cap allows. An occupied
-    leaf is split in two. Later requests for the same leaf are deferred.
+    leaf is split as in ``split_leaves``. Later requests for the same leaf are deferred.
     """
-    judged = stage(_judge_additions(forest, persons, requests, ids))
+    spark, activities = requests.sparkSession, forest.activities
+    judged, ceilings = concurrently(
+        spark,
+        lambda: stage(_judge_additions(forest, persons, requests, ids)),
+        lambda: Ceilings(activities),
+    )
     is_linked, is_split = F.col("outcome") == "linked", F.col("outcome") == "split"
-    linked, children = judged.where(is_linked), _halves(judged.where(is_split))
-    funded, _ = set_budgets(forest.activities, linked.withColumn("status", F.lit("ok")))
+    linked = judged.where(is_linked)
+    children, (funded, _) = concurrently(
+        spark,
+        lambda: _halves(judged, ceilings, activities),
+        lambda: set_budgets(activities, linked.withColumn("status", F.lit("ok"))),
+    )
     grown = _graft(Forest(funded, forest.links), children)
     grown = _link(_link(grown, linked), children.where("position = 2"))
     code = F.when(is_linked, F.col("mer_code")).when(is_split, child_code("mer_code", F.lit(2)))

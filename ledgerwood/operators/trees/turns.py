@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from itertools import groupby
 from operator import attrgetter
 
+from ledgerwood.operators.trees.budget_rules import Budget, fund_up_to_cap
 from ledgerwood.operators.trees.forest import FIXED
-from ledgerwood.operators.trees.funding import Budget, fund_up_to_cap
 from ledgerwood.operators.trees.inserts import years_within
 from ledgerwood.operators.trees.seating import Seating
 from ledgerwood.sources.schemas import SCHEMAS
@@ -127,8 +127,9 @@ class _Turns:
         _require(call.usr_id not in self.seating.users(leaf.m_id), "already_member")
         if self.seating.users(leaf.m_id):
             _require(None not in (call.fin, leaf.fin) and call.fin < leaf.fin, "too_large")
-            halves = []
-            for offset, fin in enumerate((leaf.fin - call.fin, call.fin)):
+            halves, cap = [], leaf.cap()
+            for offset, share in enumerate((leaf.fin - call.fin, call.fin)):
+                fin = share if cap is None else min(share, cap)
                 ids = {"m_id": call.m_id + offset, "mer_node": call.mer_node + offset}
                 code = f"{call.mer_code}.{offset + 1}"
                 halves.append(self._insert(leaf.row | ids | {"mer_code": code, "fin": fin}, leaf))

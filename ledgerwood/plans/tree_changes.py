@@ -39,7 +39,7 @@ def _member_inputs(
 
 def _publish(before: Forest, out_dir: str | None, **tables: DataFrame) -> Commit:
     with Store(before.activities.sparkSession, out_dir).commit() as draft:
-        draft.write_all(**tables)
+        draft.replace(**tables)
         ids.record_counters(draft, before)
     return draft
 
@@ -58,6 +58,12 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.assign_surrogate_keys(_activities(spark, data_dir), _requests(spark, data_dir))
 
 
+def _add_nodes(spark: SparkSession, data_dir: str, out_dir: str | None, cap: str) -> DataFrame:
+    before = _forest(spark, data_dir)
+    after, report = inserts.add_nodes(before, _requests(spark, data_dir), cap=cap)
+    return _publish(before, out_dir, **after.tables(), outcomes=report).read("outcomes")
+
+
 def tree_add_nodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cap: str = "allowed"
 ) -> DataFrame:
@@ -66,9 +72,20 @@ def tree_add_nodes(
     With the cap ``headroom``, new children together stay within every fixed budget. The parent's
     members move down to its first new child. One row per request, with what was stored.
     """
-    before = _forest(spark, data_dir)
-    after, report = inserts.add_nodes(before, _requests(spark, data_dir), cap=cap)
-    return _publish(before, out_dir, **after.tables(), outcomes=report).read("outcomes")
+    report = _add_nodes(spark, data_dir, out_dir, cap)
+    return report.select("request_id", "outcome", "year_start", "year_stop", "fin", "links_moved")
+
+
+def tree_add_within_ceilings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fund the ``add_node`` requests, first come, first served, from what their ceiling has left.
+
+    Derived budgets on the way rise to cover a new child; no fixed one does. Under a loop nothing is
+    added. One row per request, with the headroom that it met, its grant and the ancestors raised.
+    """
+    report = _add_nodes(spark, data_dir, out_dir, "headroom")
+    return report.select("request_id", "outcome", "headroom", "fin", "ancestors_raised")
 
 
 def tree_delete_subtrees(

@@ -17,6 +17,9 @@ class PlainForest:
         self.persons = read_rows(data_dir, "persons")
         self.log = sorted(read_rows(data_dir, "activity_requests"), key=lambda r: r["request_id"])
         self.new_ids = count(10**15)
+        self.new_nodes = count(10**15)
+        # The caps of leaves that are split on earlier amounts than those at their turn.
+        self.caps = {}
         keyed = {"m_id": self.nodes, "mer_node": self.nodes, "mtu_id": self.links}
         self.input_ids = {key: {row[key] for row in rows} for key, rows in keyed.items()}
 
@@ -85,10 +88,10 @@ class PlainForest:
 
     def insert(self, like: dict, parent: dict | None, **changes) -> dict:
         copied = ("mer_name", "mer_code", "cp", "year_start", "year_stop", "fin", "type_fin")
-        new_id = next(self.new_ids)
+        m_id, mer_node = next(self.new_ids), next(self.new_nodes)
         node = {name: like[name] for name in copied} | changes
-        node |= {"m_id": new_id, "mer_node": new_id, "mer_parent": parent and parent["mer_node"]}
-        self.by_node[new_id] = node
+        node |= {"m_id": m_id, "mer_node": mer_node, "mer_parent": parent and parent["mer_node"]}
+        self.by_node[mer_node] = node
         return node
 
     def add_node(self, request: dict) -> dict:
@@ -111,6 +114,38 @@ class PlainForest:
             report["links_moved"] = self.hand_over(parent, node)
         return report | terms | {"outcome": "child" if parent else "root"}
 
+    def add_within_ceilings(self, request: dict) -> dict:
+        report = {"request_id": request["request_id"], "headroom": None, "ancestors_raised": 0}
+        parent = self.target(request, "other")
+        if parent and self.loops(parent) and not self.matches(request):
+            return report | {"outcome": "looped", "fin": None}
+        added = self.add_node(request | {"fin": None} if parent else request)
+        if added["outcome"] != "child":
+            return report | {name: added[name] for name in ("outcome", "fin")}
+        child, fin = self.nodes[-1], request["fin"]
+        room = self.headroom(child)
+        child["fin"] = fin if None in (fin, room) else min(fin, max(room, 0))
+        report["ancestors_raised"] = self.lift(child) if (child["fin"] or 0) > 0 else 0
+        return report | {"outcome": "child", "headroom": room, "fin": child["fin"]}
+
+    def headroom(self, node: dict) -> Decimal | None:
+        path = self.ancestors(node)
+        types = [above["type_fin"] for above in path]
+        governing = path[: types.index(1) + 1] if 1 in types else []
+        return sum((a["fin"] or 0) - self.total(a) for a in governing) if governing else None
+
+    def lift(self, node: dict) -> int:
+        for lifted, above in enumerate([*self.ancestors(node), None]):
+            if not above or above["type_fin"] == 1 or (above["fin"] or 0) >= self.total(above):
+                return lifted
+            above["fin"] = self.total(above)
+
+    def roll_up(self) -> None:
+        for node in reversed(self.top_down()):
+            is_on_loop = self.parent([node, *self.ancestors(node)][-1]) is node
+            if node["type_fin"] == 0 and self.children(node) and not is_on_loop:
+                node["fin"] = self.total(node)
+
     def set_budget(self, request: dict) -> bool:
         node, fin = self.target(request), request["fin"]
         if not node or fin is None or self.loops(node):
@@ -133,19 +168,14 @@ class PlainForest:
         node, fin = self.target(request), request["fin"]
         if not node or fin is None or self.loops(node):
             return None, "invalid"
-        path, old, fixed = self.ancestors(node), node["fin"] or 0, node["type_fin"] == 1
-        types = [above["type_fin"] for above in path]
-        governing = path[: types.index(1) + 1] if 1 in types else []
-        room = sum((a["fin"] or 0) - self.total(a) for a in governing) if governing else None
+        room, old, fixed = self.headroom(node), node["fin"] or 0, node["type_fin"] == 1
         if fin > old and (fixed or room is not None and fin - old > room):
             return room, "over_ceiling"
         if fin < old and fixed and self.children(node) and fin < self.total(node):
             return room, "below_children"
         node["fin"] = fin
-        for above in path if fin > old else []:
-            if above["type_fin"] == 1 or (above["fin"] or 0) >= self.total(above):
-                break
-            above["fin"] = self.total(above)
+        if fin > old:
+            self.lift(node)
         return room, "applied"
 
     def link(self, node: dict, user: int) -> None:
@@ -161,7 +191,8 @@ class PlainForest:
         elif None in (fin, leaf["fin"]) or fin >= leaf["fin"]:
             return False
         else:
-            code, rest = leaf["mer_code"], leaf["fin"] - fin
+            code, cap = leaf["mer_code"], self.caps.get(leaf["m_id"], self.cap(leaf))
+            rest, fin = (x if cap is None else min(x, cap) for x in (leaf["fin"] - fin, fin))
             self.hand_over(leaf, self.insert(leaf, leaf, mer_code=f"{code}.1", fin=rest))
             leaf = self.insert(leaf, leaf, mer_code=f"{code}.2", fin=fin)
         self.link(leaf, user)

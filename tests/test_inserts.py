@@ -56,7 +56,7 @@ def add_in_waves(spark, data_dir: str, out_dir: str):
     activities, links, requests = read_tables(spark, data_dir, *tables)
     forest, report = inserts.add_nodes(Forest(activities, links), requests, wave_size=2)
     Store(spark, out_dir).publish(**forest.tables())
-    return report
+    return report.drop("m_id")
 
 
 @runs_of(add_in_waves, "awkward")

@@ -1,12 +1,18 @@
 """Bulk tree changes equal the same changes made one by one, and store a consistent forest."""
 
 from collections import Counter
+from decimal import Decimal
+from functools import partial
+from pathlib import Path
+
+import pytest
 
 from ledgerwood.plans import streams, tree_changes
+from tests.support.outlines import call, in_order, outline
 from tests.support.plain_trees import PlainForest, PlainReplay
 from tests.support.runs import runs_of
 from tests.support.shapes import assert_same_forest, stored_forest
-from tests.support.tables import assert_same_rows, read_rows, rows_of
+from tests.support.tables import assert_same_rows, read_rows, rows_of, write_tables
 
 
 def assert_outcomes(outcomes, took_effect: dict[int, bool]):
@@ -20,6 +26,13 @@ def apply_in_order(plain: PlainForest, *kinds: str) -> dict[int, bool]:
     return {request["request_id"]: plain.apply(request) for request in plain.requests(*kinds)}
 
 
+@runs_of(tree_changes.tree_add_within_ceilings)
+def test_add_within_ceilings(run):
+    plain = PlainForest(run.data_dir)
+    assert_same_rows(run.rows, list(map(plain.add_within_ceilings, plain.requests("add_node"))))
+    assert_same_forest(stored_forest(run.store), plain)
+
+
 @runs_of(tree_changes.tree_add_nodes)
 def test_add_nodes(run):
     plain = PlainForest(run.data_dir)
@@ -92,6 +105,7 @@ def test_member_add_funds_empty_leaves_and_splits_occupied_ones(run):
         for name in ("linked", "split", "deferred")
     }
     leaves = [plain.target(request) for request in requests["split"]]
+    plain.caps = {leaf["m_id"]: plain.cap(leaf) for leaf in leaves}
     assert all(plain.add_member(request) for request in requests["linked"])
     assert all(map(plain.add_member, requests["split"], leaves))
     assert_same_forest(stored_forest(run.store), plain)
@@ -171,3 +185,28 @@ def test_replay(run):
         assert_outcomes(run.store.read_all("outcomes"), took_effect)
     assert_same_forest(stored_forest(run.store), plain)
     assert len(run.rows) == len(plain.nodes)
+
+
+def split_under_a_tight_ceiling(job, spark, _: str, out_dir: str):
+    root, leaf, sibling = outline("1", "1.1", "1.2", fin=Decimal(70), type_fin=0)
+    data_dir = write_tables(
+        Path(out_dir, "in"),
+        activities=[root | {"type_fin": 1, "fin": Decimal(100)}, leaf, sibling],
+        activity_members=[{"mtu_id": 1, "mer_id": leaf["m_id"], "usr_id": 1}],
+        persons=[{"person_id": 2, "user_name": "new"}],
+        activity_requests=in_order(call("add_member", "1.1", user_name="new", fin=Decimal(20))),
+    )
+    return job(spark, data_dir, out_dir=out_dir)
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        (partial(split_under_a_tight_ceiling, getattr(tree_changes, name)), "empty")
+        for name in ("member_add", "tree_split_leaf", "tree_request_replay")
+    ],
+    indirect=True,
+)
+def test_every_split_holds_its_children_to_what_the_siblings_leave(run):
+    children = run.store.read("activities").where("mer_code LIKE '1.1._'")
+    assert dict(children.select("mer_code", "fin").collect()) == {"1.1.1": 30, "1.1.2": 20}
