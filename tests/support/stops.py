@@ -45,3 +45,16 @@ def stopped_and_rerun(job: Callable, commit: int, visible: bool, **options) -> C
         return job(spark, data_dir, out_dir=out_dir, **options)
 
     return scenario
+
+
+def stopped_at_every_commit(job: Callable, commits: int, lost: int) -> Callable:
+    """A job that dies after each of its commits, and also just before the one that is ``lost``."""
+
+    def scenario(spark, data_dir: str, out_dir: str):
+        for commit, visible in sorted([(lost, False), *((n, True) for n in range(commits))]):
+            _fatal_commits[out_dir, commit] = visible
+            with pytest.raises(Stopped):
+                job(spark, data_dir, out_dir=out_dir)
+        return job(spark, data_dir, out_dir=out_dir)
+
+    return scenario
