@@ -4,10 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.operators.trees import budgets, lookups, structure
 from ledgerwood.operators.trees.forest import Forest
+from ledgerwood.operators.trees.outline import OutlineIndex
 from ledgerwood.operators.trees.requests import of_kind
+from ledgerwood.operators.trees.sql_functions import install_functions
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
 
+_PREVIEW = """
+SELECT request_id,
+       activity_exists(mer_name, mer_code) AS node_exists,
+       activity_id(mer_name, mer_code) AS m_id,
+       activity_parent_id(mer_name, mer_code) AS parent_id,
+       activity_is_leaf(mer_name, mer_code) AS is_leaf,
+       activity_child_count(mer_name, mer_code) AS child_count,
+       activity_member_count(mer_name, mer_code) AS member_count,
+       activity_has_member(mer_name, mer_code, user_name) AS is_member,
+       activity_sibling_sum(mer_name, mer_code) AS sibling_sum,
+       activity_children_sum(mer_name, mer_code) AS children_sum,
+       activity_parent_fin(mer_name, mer_code) AS parent_fin,
+       activity_fixed_id(mer_name, mer_code) AS fixed_id,
+       activity_allowed_amount(mer_name, mer_code, fin) AS allowed,
+       activity_start_year(mer_name, mer_code, year_start) AS year_start,
+       activity_stop_year(mer_name, mer_code, year_stop) AS year_stop
+FROM {requests}
+"""
+
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activities")
@@ -61,6 +82,15 @@ def clamp_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.clamp_years(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
+def tree_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install the fourteen ``activity_*`` SQL functions, and preview every request with them.
+
+    One row per request of any kind. The functions stay callable for the rest of the session.
+    """
+    install_functions(_forest(spark, data_dir), read_table(spark, data_dir, "persons"))
+    return spark.sql(_PREVIEW, requests=read_table(spark, data_dir, "activity_requests"))
+
+
 def tree_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each request's activity into its whole branch, one row per activity and level.
 
@@ -69,6 +99,34 @@ def tree_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.subtrees(_activities(spark, data_dir), _lookups(spark, data_dir))
 
 
+def tree_outline_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number each tree in outline order and store the index, in which a subtree is a range.
+
+    One row per activity: its top, place and level, and the first and last place that it reaches.
+    """
+    rows = OutlineIndex.build(Store(spark, out_dir), _activities(spark, data_dir)).rows()
+    return rows.select("m_id", "top_id", "place", "tree_level", "first_place", "last_place")
+
+
+def tree_subtree_ranges(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Give the rows of ``tree_subtree`` from a stored outline index, without walking the forest.
+
+    Without an ``index_dir``, one is built first.
+    """
+    if index_dir:
+        index = OutlineIndex.stored_in(Store(spark, index_dir))
+    else:
+        index = OutlineIndex.build(Store(spark), _activities(spark, data_dir))
+    return index.subtrees(_lookups(spark, data_dir))
+
+
+def subtree_read(spark: SparkSession, index_dir: str, name: str, code: str) -> DataFrame:
+    """List one activity's subtree with its levels, opening only its part of the outline index."""
+    return OutlineIndex.stored_in(Store(spark, index_dir)).subtree(name, code)
+
+
 def tree_level_nodes(spark: SparkSession, data_dir: str, level: int = 3) -> DataFrame:
     """Cut across each request's branch at one ``level``; 3 gives the grandchildren."""
     return structure.level_nodes(_activities(spark, data_dir), _lookups(spark, data_dir), level)

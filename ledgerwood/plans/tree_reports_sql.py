@@ -174,3 +174,36 @@ MEMBER_BUDGET_BY_YEAR = f"""{TREE_TABLES}, shares AS (
 SELECT usr_id, budget_year, count(*) AS leaf_count, sum(fin / parts) AS budget
 FROM (SELECT *, count(*) OVER (PARTITION BY m_id) AS parts FROM shares) GROUP BY ALL
 """
+
+TREE_SUBTREE_RANGES = TREE_SUBTREE
+
+TREE_OUTLINE_INDEX = f"""{TREE_TABLES}, heads AS (
+    SELECT m_id, seen, coalesce(list_min(seen[list_position(seen, loop_entry):]), last_id) AS top_id
+    FROM tops
+), routes AS (
+    SELECT h.m_id, top_id, count(*)::INT AS tree_level,
+           list((length(coalesce(mer_code, '')), coalesce(mer_code, ''), a.m_id)
+                ORDER BY distance DESC) AS route
+    FROM heads h JOIN paths ON descendant_id = h.m_id JOIN activities a ON a.m_id = ancestor_id
+    WHERE distance < list_position(h.seen, top_id) GROUP BY ALL
+), places AS (
+    SELECT *, row_number() OVER (PARTITION BY top_id ORDER BY route) AS place FROM routes
+)
+SELECT a.m_id, a.top_id, a.place, a.tree_level, min(d.place) AS first_place,
+       max(d.place) AS last_place
+FROM places a JOIN paths ON ancestor_id = a.m_id JOIN places d ON d.m_id = descendant_id
+GROUP BY ALL
+"""
+
+TREE_SQL_FUNCTIONS = f"""
+WITH activity_requests AS (SELECT * REPLACE ('lookup' AS kind) FROM main.activity_requests)
+SELECT request_id, node_exists, m_id, parent_id, is_leaf, child_count, member_count, is_member,
+       sibling_sum, children_sum, parent_fin, fixed_id, allowed, year_start, year_stop
+FROM ({TREE_LOOKUP})
+JOIN ({TREE_NODE_COUNTS}) USING (request_id)
+JOIN ({TREE_HAS_MEMBER}) USING (request_id)
+JOIN ({BUDGET_FAMILY_SUMS}) USING (request_id)
+JOIN ({BUDGET_ALLOWED_AMOUNT}) USING (request_id)
+JOIN ({CLAMP_YEARS}) USING (request_id)
+LEFT JOIN ({BUDGET_FIXED_ANCESTOR}) USING (m_id)
+"""
