@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 
 from ledgerwood.plans import (
     banking,
+    deliveries,
     exchange,
     integrity,
     lending,
     loads,
+    maintenance,
+    named_tables,
     outliers,
     portfolio,
     sales,
@@ -31,15 +34,18 @@ _JOB_MODULES = (
     exchange,
     integrity,
     portfolio,
+    deliveries,
     banking,
+    named_tables,
     outliers,
     lending,
     sales,
     tree_reports,
     tree_changes,
+    maintenance,
     streams,
 )
-_CONVERTERS = {date: date.fromisoformat, str | None: str}
+_CONVERTERS = {date: date.fromisoformat, str | None: str, int | None: int}
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.dates import Period
 from ledgerwood.functions.money import exact_sum, or_zero
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.operators.joins import restate, skew_join
 from ledgerwood.operators.running import running, total
 from ledgerwood.operators.timeline import day_runs, join_asof
 
@@ -127,3 +127,21 @@ def statements(txns: DataFrame) -> DataFrame:
     balance = {"running_total": total(or_zero("amount"))}
     totals = running(lines, ["client_id", "currency"], ["ts", "txn_id"], balance)
     return totals.withColumn("running_total", F.col("running_total").cast("decimal(38,1)"))
+
+
+def turnover(
+    persons: DataFrame, txns: DataFrame, period: Period, client_id: int | None = None
+) -> DataFrame:
+    """Count, sum and time span of a period's transactions per client, currency and type."""
+    names = persons.selectExpr("person_id AS client_id", "surname")
+    is_wanted = F.isnotnull("client_id") if client_id is None else F.col("client_id") == client_id
+    # Grouping bucket by bucket would spare a small shuffle, but give a busy client to one task.
+    wanted = restate(txns.where(is_wanted & period.holds("ts")), ["client_id"])
+    sums = wanted.groupBy("client_id", "currency", "txn_type").agg(
+        F.count("*").alias("txn_count"),
+        exact_sum("amount", 1).alias("total"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    named = sums.join(names.where(is_wanted), "client_id", "left")
+    return named.select("client_id", "surname", *sums.columns[1:])

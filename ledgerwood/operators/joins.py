@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _restate(rows: DataFrame, keys: list[str]) -> DataFrame:
+def restate(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by ``keys``."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
@@ -22,7 +23,7 @@ def skew_join(
     expressions hides those partitionings. A lookup that proves small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return _restate(_restate(rows, keys).join(_restate(lookup, keys), keys, how), keys)
+    return restate(restate(rows, keys).join(restate(lookup, keys), keys, how), keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

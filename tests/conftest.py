@@ -73,7 +73,8 @@ def started_runs(request, spark, datasets, tmp_path_factory):
     """Starts every job that a selected test asks for. Small jobs mostly wait, so they overlap."""
 
     def execute(job: Callable, data_dir: str, out_dir: Path) -> Run:
-        options = {"out_dir": str(out_dir)} if "out_dir" in signature(job).parameters else {}
+        own = {"out_dir": str(out_dir), "database": out_dir.name}
+        options = {name: own[name] for name in own.keys() & signature(job).parameters}
         rows = rows_of(job(spark.newSession(), data_dir, **options))
         return Run(data_dir, rows, Store(spark, out_dir))
 
