@@ -26,10 +26,22 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτρης Ιωάννης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
-# Forms of address, after which any capitalised word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
-# Endings by which a surname shows its bearer's gender.
-GENDER_ENDING = r"(?<=..)(?:(?:ов|ев|ёв|ин)а?|ск(?:ий|ая)|ος|ου|ης|η|sk[ia]|ová)$"
+# Forms of address, after which any capitalised word is a name, and the gender that they show.
+TITLES = {
+    **dict.fromkeys("Dr Prof".split()),
+    **dict.fromkeys("Frau Madame Miss Mme Mrs Ms Señora Sra".split(), "female"),
+    **dict.fromkeys("Herr Monsieur Mr Señor Sr".split(), "male"),
+}
+# Small words that stand inside a name.
+_PARTICLES = "al|bin|da|de|del|den|der|di|dos|du|la|le|ten|ter|van|von"
+# Endings by which a Russian name shows its case, and a surname also its bearer's gender.
+_CASE_ENDING = r"(?<=[а-яё]{3})(?:ом|ем|ым|ой|(?<=[иь])ей|[аяуюеыий])$"
+_SURNAME_ENDING = (
+    r"(?<=..)(?:(?:ов|ев|ёв|ин)(?:а|у|е|ы|ой|ым|ых)?|ск(?:ий|ая|ого|ому|им|ом|ой|ую)"
+    rf"|ος|ου|ης|η|sk[ia]|ová)$|{_CASE_ENDING}"
+)
+# Country calling codes, which have three digits unless they are among these.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # How the keys of well-known services begin.
 KEY_PREFIX = r"(?:AKIA|ghp_|sk-|xox[bp]-)"
 # Kinds of street: after its name, before it, and written as one word with it.
@@ -62,60 +74,87 @@ _SHAPES = {
 }
 _CASELESS_KINDS = ["email", "ipv6"]
 _GROUPED_KINDS = ["ssn", "card", "phone", "iban"]
-_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_LABEL = r"""(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?"""
+_NAME_KINDS = ["given_name", "surname"]
+# Thai, kana, Chinese and Korean letters may touch a mention, as those scripts need no blanks.
+_JOINING = r"[\p{L}\p{N}&&[^฀-๿぀-ヿ㐀-鿿가-힯]]"
+_OPENS, _CLOSES = f"(?<!{_JOINING})", f"(?!{_JOINING})"
+_GAP = r"[ \t]{0,8}"
+_LABEL = rf"""(?i:token|secret|password|passwd|key)["']?{_GAP}[:=]{_GAP}["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?<={_LABEL})|(?={KEY_PREFIX}))[\w+/-]++"
-_PASSWORD_LABEL = r"""(?i:secret|password|passwd)["']? ?[:=][=>]? ?"""
+_PASSWORD_LABEL = rf"""(?i:secret|password|passwd)["']?{_GAP}[:=][=>]?{_GAP}"""
 _QUOTED = "|".join(rf"(?<={mark})(?:[^{mark}\\\n]++|\\.)++(?={mark})" for mark in "\"'")
 _SPACED = "|".join(_SHAPES[kind] for kind in ("card", "phone", "iban", "address"))
 # Up to the next blank outside a number or address. Closing punctuation is left to the sentence.
 _TO_BLANK = r"""\S*[^\s.,:;=)\]}"']"""
-_BARE = rf"""(?![=>]?["'\s])(?:(?:{_SPACED})(?:{_TO_BLANK})?|{_TO_BLANK})"""
+_PROSE = r"(?<=(?i:secret): )\p{L}++,? \p{L}"
+_BARE = rf"""(?![=>]?["'\s]|{_PROSE})(?:(?:{_SPACED})(?:{_TO_BLANK})?|{_TO_BLANK})"""
 # The first look behind is short, and spares nearly all of a text the second.
-_PASSWORD = rf"""(?<=[:=>"']|[:=>] )(?<={_PASSWORD_LABEL}["']?)(?:{_QUOTED}|{_BARE})"""
+_PASSWORD = rf"""(?<=[:=>"'\t]|[:=> \t] )(?<={_PASSWORD_LABEL}["']?)(?:{_QUOTED}|{_BARE})"""
 _BORN = "(?i:birth|birthday|born|born on|dob|geboren am|nacid[ao] el|née? le):? "
 _BIRTH_DATE = rf"(?=\d)(?<={_BORN})(?:{_SHAPES['birth_date']})"
-_ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 
+_WORD = rf"(?:{_NAME}|\p{{Lu}}{{2,}}+)"
+NAME_WORD = f"{_OPENS}{_WORD}{_CLOSES}"
+_TITLE, _INITIAL = f"(?:{'|'.join(TITLES)})", r"\p{Lu}\. "
+_NO_NAME = f"(?:The|{_TITLE}|{STREET_AFTER}|{STREET_BEFORE}){_CLOSES}"
+_PART = rf"(?!{_NO_NAME})(?:\p{{Lu}}['’])?{_WORD}{_CLOSES}"
+_INFIX = f"(?:{_INITIAL}|(?:{_PARTICLES}) ){{0,3}}"
+_MORE = f"(?:(?:-| {_INFIX}){_PART})"
+# A run starts with its article, or inside a sentence with its blank.
+NAME_RUN = (
+    rf"(?:[Tt]he(?<!\p{{L}}...) | (?<=[\p{{Ll}},;] ))?(?=\p{{Lu}}){_OPENS}"
+    rf"(?:(?:{_TITLE}\.? ){{1,3}}{_INFIX}{_PART}{_MORE}*+|{_PART}{_MORE}++)"
+)
+
+
+def mention_pattern(with_words: bool) -> str:
+    """The pattern of all mentions. Its one group has those in doubt: words and bare numbers."""
+    numbers = "|".join(_SHAPES[kind] for kind in ("ip", "ssn", "card", "phone"))
+    numbers = rf"(?=[\d+(])(?!\d{{15}})(?:{numbers})"
+    sure = [_PASSWORD, _SHAPES["email"], _SECRET, _SHAPES["ipv6"], numbers, _SHAPES["iban"]]
+    sure += [_SHAPES["address"], _BIRTH_DATE]
+    doubtful = r"\d{15,16}" + (f"|{_WORD}" if with_words else "")
+    return f"{_OPENS}(?:{'|'.join(sure)}|({doubtful})){_CLOSES}"
+
+
+def luhn_digit(body: Column) -> Column:
+    """The check digit that completes a card number."""
+    doubled = F.transform(
+        F.split(F.reverse(body), ""),
+        lambda digit, i: F.when(i % 2 == 1, digit)
+        .otherwise(F.translate(digit, "0123456789", "0246813579"))
+        .cast("int"),
+    )
+    return F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, b: a + b), 10).cast("string")
 
-def names_in(text: Column) -> Column:
-    """The words of the text's full names: a title or known given name, then capitalised words."""
-    lead = rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(_ALL_GIVEN)})"
-    rest = rf"(?: {lead}(?= ))?(?: \p{{Lu}}\.)? {_NAME}(?:-{_NAME})?"
-    # Looking ahead for two capitalised words spares nearly all of a text the list of names.
-    full_name = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_OPENS}{lead}{rest}{_CLOSES}"
-    found = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " ")
-    return F.array_except(F.regexp_extract_all(found, F.lit(_NAME), 0), F.lit(TITLES))
 
+def is_card(digits: Column) -> Column:
+    """Whether a bare number starts as payment cards do and has their check digit."""
+    checks = digits.endswith(luhn_digit(F.left(digits, F.length(digits) - 1)))
+    return F.when(digits.rlike(r"^[2-6]\d{14,15}$"), checks).otherwise(False)
 
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these names, which also count on their own."""
-    numbers = "|".join(_SHAPES[kind] for kind in ("ip", "ssn", "card", "phone"))
-    numbers = rf"(?=[\d+(])(?:{numbers})"
-    fixed = [_PASSWORD, _SHAPES["email"], _SECRET, _SHAPES["ipv6"], numbers, _SHAPES["iban"]]
-    fixed += [_SHAPES["address"], _BIRTH_DATE]
-    # Only capitalised words are held against the names. The first choice never matches.
-    any_name = F.concat_ws("|", F.lit(r"(?=\p{Lu})(?:(?!)"), names)
-    return F.concat(F.lit(f"{_OPENS}(?:{'|'.join(fixed)}|"), any_name, F.lit(f")){_CLOSES}"))
+
+def lemma_of(word: Column) -> Column:
+    return F.regexp_replace(F.lower(word), _CASE_ENDING, "")
 
 
 def kind_of(mention: Column) -> Column:
-    """One of the shapes, ``given_name``, ``surname`` or ``secret``."""
-    kind = F.when(mention.isin(_ALL_GIVEN), "given_name")
-    for name, shape in {**_SHAPES, "surname": _NAME}.items():
-        kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
-    return kind.otherwise("secret")
+    """One of the shapes, or else ``secret``."""
+    kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in _SHAPES.items())
+    return F.coalesce(*kinds, F.lit("secret"))
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
-    """What is left of a mention without its case, layout, country code or gender ending."""
+    """A mention without its case, layout or ending. A phone has +1 unless it says otherwise."""
     iso_date = F.regexp_replace(mention, f"^({_MONTH})/(..)/(....)$", "$3-$1-$2")
     iso_date = F.regexp_replace(iso_date, "^(..)[./](..)[./](....)$", "$3-$2-$1")
-    national = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "")
+    digits = F.regexp_replace(mention, r"\W", "")
     return (
         F.when(kind.isin(_CASELESS_KINDS), F.lower(mention))
-        .when(kind.isin(_GROUPED_KINDS), F.regexp_replace(national, r"\W", ""))
-        .when(kind == "surname", F.lower(F.regexp_replace(mention, GENDER_ENDING, "")))
+        .when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), digits))
+        .when(kind.isin(_GROUPED_KINDS), digits)
+        .when(kind == "given_name", lemma_of(mention))
+        .when(kind == "surname", F.regexp_replace(F.lower(mention), _SURNAME_ENDING, ""))
         .when(kind == "birth_date", iso_date)
         .otherwise(mention)
     )
@@ -126,8 +165,8 @@ def written_like(mention: Column, kind: Column, identity: Column, surrogate: Col
 
     def regroup(character: Column, index: Column) -> Column:
         def replace(from_end: Column) -> Column:
-            replaced = character.rlike(r"\w") & (from_end <= F.length(surrogate))
-            return F.when(replaced, F.substr(surrogate, -from_end, F.lit(1))).otherwise(character)
+            new = F.substr(surrogate, F.length(identity) - from_end + 1, F.lit(1))
+            return F.when(character.rlike(r"\w"), new).otherwise(character)
 
         return let(F.regexp_count(F.substr(mention, index + 1), F.lit(r"\w")), replace)
 
@@ -135,8 +174,12 @@ def written_like(mention: Column, kind: Column, identity: Column, surrogate: Col
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     recased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), recase)
-    regrouped = F.transform(F.split(mention, ""), regroup)
-    ending = F.regexp_extract(mention, GENDER_ENDING, 0)
+    regrouped = F.array_join(F.transform(F.split(mention, ""), regroup), "")
+    endings = F.when(kind == "surname", _SURNAME_ENDING).otherwise(_CASE_ENDING)
+    ending = F.coalesce(F.regexp_substr(F.lower(mention), endings), F.lit(""))
+    # Every Russian stand-in ends in a hard consonant, so soft endings turn into their hard twins.
+    hard = F.str_to_map(F.lit("й:,я:а,ю:у,и:ы,ем:ом,ей:ой"))[ending]
+    name = F.concat(surrogate, F.coalesce(hard, ending))
     date_layout = (
         F.when(mention.rlike(f"^{_MONTH}/../"), "$2/$3/$1")
         .when(mention.contains("/"), "$3/$2/$1")
@@ -144,10 +187,10 @@ def written_like(mention: Column, kind: Column, identity: Column, surrogate: Col
         .otherwise("$0")
     )
     return (
-        F.when(kind == "surname", F.concat(F.initcap(surrogate), ending))
+        F.when(kind.isin(_NAME_KINDS) & (mention == F.upper(mention)), F.upper(name))
+        .when(kind.isin(_NAME_KINDS), F.initcap(name))
         .when(kind == "birth_date", F.regexp_replace(surrogate, "(.+)-(.+)-(.+)", date_layout))
-        .when(F.length(surrogate) != F.length(identity), surrogate)
         .when(kind.isin(_CASELESS_KINDS), F.array_join(recased, ""))
-        .when(kind.isin(_GROUPED_KINDS), F.array_join(regrouped, ""))
+        .when(kind.isin(_GROUPED_KINDS), F.overlay(surrogate, regrouped, 1, F.length(identity)))
         .otherwise(surrogate)
     )

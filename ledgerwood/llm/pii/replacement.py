@@ -1,12 +1,14 @@
 """Rewriting documents with surrogates in place of their personal data."""
 
+from collections.abc import Callable
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.llm.columns import ROW, document_key, pack, text_or_empty, unpack
 from ledgerwood.llm.pii import entities
+from ledgerwood.llm.pii.names import learn_lexicon, names_among, words_of
 from ledgerwood.llm.pii.surrogates import assign_surrogates
 from ledgerwood.llm.staging import stage, stage_result
 from ledgerwood.operators.joins import skew_join
@@ -14,58 +16,94 @@ from ledgerwood.operators.joins import skew_join
 _SURROGATES = "array<struct<kind: string, surrogate: string>>"
 
 
-def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: str | None = None, names: DataFrame | None = None
+) -> DataFrame:
     """Replace personal data in ``text``, and list the ``surrogates`` put in, with their kinds.
 
-    It finds e-mail, IP and street addresses; phone, card, IBAN and social security numbers; access
-    keys; dates labelled as births; and names that follow a title or begin with a known given name,
-    with their later mentions in the same text. An entity has one surrogate in the whole corpus
-    however it is written, and no two have the same. Surrogates keep the format and script, names
-    their gender, and births their year unless they fall on a leap day.
+    It finds e-mail, IP and street addresses; phone, IBAN, social security and card numbers, the
+    last only if grouped or with a valid check digit; access keys; dates labelled as births; and
+    whole names, with their other mentions in the same text. What is a name is learned from the
+    corpus, and from any table of ``names``: a ``name`` and its ``gender``, null for a surname.
+
+    An entity has one surrogate in the whole corpus however it is written, and no two have the same.
+    Surrogates keep the format and script, and births their year unless they fall on a leap day.
+    Names keep the gender that a list, a title or their ending shows.
 
     A value labelled as a password, passwd or secret is replaced at any length, up to its closing
-    quote or else the next blank. Labels that also occur in prose, token and key, and the bare
-    prefixes of well-known keys count only with a value of 16 characters or more.
+    quote or else the next blank, unless words run on after "secret:". The labels token and key, and
+    the bare prefixes of well-known keys, count only with a value of 16 characters or more.
 
-    The same ``key`` gives the same surrogates in other corpora too, but for rare collisions. Keep
-    it secret; a digest of it, which serves as well, shows in query plans. Without one, the key is a
+    The same ``key`` gives the same surrogates in other corpora too, but for collisions. Keep it
+    secret; a digest of it, which serves as well, shows in query plans. Without one, the key is a
     digest of all the data found, which takes the original corpus to know.
 
-    Every row comes back, repeated ones too. A text that is null or has no such data is unchanged.
+    Every row comes back, repeated ones too, and an empty table stays empty. A text of any length is
+    read whole. One that is null or has no such data is unchanged.
     """
     text = F.col(ROW)["text"].cast("string")
-    pattern = entities.mention_pattern(F.col("names"))
-    rows = pack(docs, key=document_key(), names=entities.names_in(text_or_empty()))
-    rows = stage(rows.withColumn("mentions", F.regexp_extract_all(text, pattern, 0)))
+
+    def by_pattern(apply: Callable[[Column], Column]) -> Column:
+        with_words, without = (apply(F.lit(entities.mention_pattern(w))) for w in (True, False))
+        return F.when(F.size("runs") > 0, with_words).otherwise(without)
+
+    runs = F.array_distinct(F.regexp_extract_all(text_or_empty(), F.lit(entities.NAME_RUN), 0))
+    found = by_pattern(lambda pattern: F.regexp_extract_all(text, pattern, 0))
+    rows = stage(pack(docs, key=document_key(), runs=runs).withColumn("mentions", found))
     has_mentions = F.coalesce(F.array_size("mentions"), F.lit(0)) > 0
 
-    mentions = rows.select("key", F.posexplode("mentions").alias("place", "mention"))
-    found = stage_result(lambda: _surrogates_by_document(mentions, key))
-    pieces = F.zip_with(
-        F.split(text, pattern), "surrogates.surrogate", lambda gap, new: F.concat_ws("", gap, new)
+    def surrogates() -> DataFrame:
+        doubts = by_pattern(lambda pattern: F.regexp_extract_all(text, pattern, 1)).alias("doubts")
+        listed = F.posexplode(F.arrays_zip("mentions", doubts)).alias("place", "found")
+        mentions = rows.where(has_mentions).select("key", listed).selectExpr(
+            "key", "place", "found.mentions AS mention", "found.doubts = '' AS is_sure"
+        )
+        candidates = rows.select("key", F.explode("runs").alias("run"))
+        words = stage(words_of(candidates))
+        lexicon = stage(learn_lexicon(rows.select(text.alias("text")), words, names))
+        candidates = candidates.select("key", F.xxhash64("run").alias("run_id"))
+        named = skew_join(candidates, names_among(words, lexicon), "run_id")
+        return _surrogates_by_document(stage(_classified(mentions, named, lexicon)), lexicon, key)
+
+    gaps = by_pattern(lambda pattern: F.split(text, pattern))
+    pieces = F.zip_with(gaps, "surrogates.surrogate", lambda gap, new: F.concat_ws("", gap, new))
+    changed = unpack(
+        skew_join(rows.where(has_mentions), stage_result(surrogates), "key"),
+        text=F.array_join(pieces, ""),
+        surrogates=F.filter("surrogates", lambda each: each.kind.isNotNull()),
     )
-    changed = skew_join(rows.where(has_mentions), found, "key")
-    changed = unpack(changed, "surrogates", text=F.array_join(pieces, ""))
     clean = unpack(rows.where(~has_mentions), text=text, surrogates=F.array().cast(_SURROGATES))
     return changed.union(clean)
 
 
-def _surrogates_by_document(mentions: DataFrame, key: str | None) -> DataFrame:
+def _classified(mentions: DataFrame, named: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add each mention's ``kind`` and ``gender``. A harmless word or number has none."""
+    mention = F.col("mention")
+    named = skew_join(named.select("key", "lemma").distinct(), lexicon, "lemma")
+    mentions = mentions.distinct().withColumn("lemma", entities.lemma_of(mention))
+    other_kind = F.when(F.col("is_sure") | entities.is_card(mention), entities.kind_of(mention))
+    return mentions.join(named, ["key", "lemma"], "left").select(
+        "key", "place", "mention", "gender", F.coalesce("kind", other_kind).alias("kind")
+    )
+
+
+def _surrogates_by_document(mentions: DataFrame, lexicon: DataFrame, key: str | None) -> DataFrame:
     mention, kind = F.col("mention"), F.col("kind")
-    spellings = mentions.select("mention").distinct().withColumn("kind", entities.kind_of(mention))
+    spellings = mentions.select("mention", "kind", "gender").where(kind.isNotNull()).distinct()
     spellings = stage(spellings.withColumn("identity", entities.identity_of(mention, kind)))
     if key is None:
         digests = (F.xxhash64(F.sha2(mention, 256), F.lit(lane)) for lane in range(4))
         key = str(tuple(spellings.agg(*map(F.bit_xor, digests)).first()))
 
-    distinct = spellings.select("kind", "identity").distinct()
-    assigned = assign_surrogates(distinct, sha256(key.encode()).hexdigest())
+    distinct, in_use = spellings.drop("mention").distinct(), lexicon.where("in_use").select("lemma")
+    assigned = assign_surrogates(distinct, sha256(key.encode()).hexdigest(), reserved=in_use)
     written = entities.written_like(mention, kind, F.col("identity"), F.col("surrogate"))
     replacements = spellings.join(assigned, ["kind", "identity"])
     replacements = replacements.select("mention", "kind", written.alias("surrogate"))
-    in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "surrogate")))
+    entry = F.struct("place", "kind", F.coalesce("surrogate", "mention").alias("surrogate"))
+    in_order = F.sort_array(F.collect_list(entry))
     return (
-        skew_join(mentions, replacements, "mention")
+        skew_join(mentions, replacements, ["mention", "kind"], "left")
         .groupBy("key")
         .agg(F.transform(in_order, lambda each: each.dropFields("place")).alias("surrogates"))
     )

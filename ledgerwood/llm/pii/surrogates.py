@@ -1,20 +1,22 @@
 """Keyed stand-ins of the same type as what they hide, distinct across a whole corpus."""
 
 import hmac
+import re
 from collections.abc import Iterable
 from datetime import date
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.llm.columns import let
 from ledgerwood.llm.pii.entities import (
+    CALLING_CODE,
     GIVEN_NAMES,
     KEY_PREFIX,
     STREET_AFTER,
     STREET_BEFORE,
     STREET_JOINED,
+    luhn_digit,
 )
 from ledgerwood.operators.joins import union_all
 from ledgerwood.sources.scratch import stage_and_count
@@ -43,56 +45,78 @@ _SYLLABLES = (
     (r"\p{IsGreek}", "βγδζκλμπρτφ", "αειο"),
     (r"\p{L}", "bdfghklmnprstvz", "aeiou"),
 )
-_ATTEMPTS_IN_FORMAT = 12
-
-
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+# How an invented given name ends, by script and gender. A Russian one keeps its own ending.
+_GIVEN_ENDINGS = {
+    ("Latin", "female"): "a",
+    ("Latin", "male"): "o",
+    ("Greek", "female"): "α",
+    ("Greek", "male"): "ος",
+}
+# Russian given names that do not decline like a hard stem, and so cannot stand in for any other.
+_IRREGULAR = re.compile("[йя]$|ел$|ё")
+_ATTEMPTS_PER_WIDTH = 6
+_MAX_ATTEMPTS = 200
+
+
+def assign_surrogates(
+    entities: DataFrame, key: str, reserved: DataFrame | None = None
+) -> DataFrame:
     """Give each distinct ``kind`` and ``identity`` a ``surrogate`` that no other has.
 
-    A draw is rejected if it is a real value of the corpus or belongs to another entity, and its
-    owner draws again. If a format seems to have no room left, later draws get more digits. Given
-    names and birthdays are few, and are instead swapped among themselves, so none keeps its own.
+    A draw is rejected if it is a real value, is ``reserved`` or belongs to another entity, and its
+    owner draws again. Where that keeps failing, the range widens but stays within the type: an IP
+    address may have any octets, a given name of a known ``gender`` is invented instead of picked
+    from the list, and a mailbox, house number, phone number or secret grows by a character.
     """
-    swapped = F.col("kind").isin("given_name", "birth_date")
-    taken = entities.where(~swapped).selectExpr("kind", "identity AS surrogate")
-    pending, settled = entities, []
+    if "gender" not in entities.columns:
+        entities = entities.withColumn("gender", F.lit(None).cast("string"))
+    pending, settled = entities.select("kind", "identity", "gender"), []
+    # A year may have no birthday left, so they are swapped among themselves and none keeps its own.
+    taken = entities.where("kind <> 'birth_date'").selectExpr("identity AS surrogate")
+    taken = taken if reserved is None else taken.union(reserved)
     draw = _draw(key)
-    for attempt in count():
+    for attempt in range(_MAX_ATTEMPTS):
         seed = F.sha2(F.concat_ws(":", F.lit(key), F.lit(attempt), "kind", "identity"), 256)
-        padding = _scrambled(F.lit("0" * max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)), salt="padding")
-        drawn = pending.withColumn("seed", seed).withColumn("surrogate", F.concat(draw, padding))
-        claims = union_all([drawn.drop("seed"), taken]).groupBy("kind", "surrogate")
-        winner = F.when(F.count("*") == F.count("identity"), F.min("identity"))
+        drawn = pending.withColumns({"seed": seed, "wider": F.lit(attempt // _ATTEMPTS_PER_WIDTH)})
+        drawn = drawn.select(F.struct(*pending.columns).alias("entity"), draw.alias("surrogate"))
+        winner = F.when(F.count("*") == F.count("entity"), F.array_min(F.collect_list("entity")))
         # Draws are uniform, so only a few entities can claim one value.
-        claims = claims.agg(winner.alias("winner"), F.collect_list("identity").alias("claimants"))
-        outcomes = claims.withColumn("identity", F.explode("claimants")).selectExpr(
-            "kind", "identity", "surrogate", "identity <=> winner AS won"
+        claims = union_all([drawn, taken]).groupBy("surrogate")
+        claims = claims.agg(winner.alias("winner"), F.collect_list("entity").alias("claimants"))
+        outcomes = claims.withColumn("entity", F.explode("claimants")).selectExpr(
+            "entity.*", "surrogate", "entity <=> winner AS won"
         )
         outcomes, lost = stage_and_count(outcomes, ~F.col("won"))
-        settled.append(outcomes.where("won").drop("won"))
+        settled.append(outcomes.where("won").select("kind", "identity", "surrogate"))
         if not lost:
             return union_all(settled)
-        taken = taken.union(settled[-1].select("kind", "surrogate"))
-        pending = outcomes.where("NOT won").select("kind", "identity")
+        taken = taken.union(settled[-1].select("surrogate"))
+        pending = outcomes.where("NOT won").select(*pending.columns)
+    raise ValueError(f"every value of its type is taken for {lost} entities")
 
 
 def _draw(key: str) -> Column:
-    """A candidate for the row's ``kind`` and ``identity``, from its random ``seed``."""
+    """A candidate for the row's entity, from its random ``seed``, and so much ``wider``."""
     kind, identity = F.col("kind"), F.col("identity")
+
+    def more(character: str) -> Column:
+        return F.repeat(F.lit(character), F.col("wider"))
+
+    any_hextets = F.when(F.col("wider") > 0, F.regexp_replace(identity, r"\w+", "a0a0"))
     return (
-        F.when(kind == "given_name", _swaps(GIVEN_NAMES.values(), key)[identity])
+        F.when(kind == "given_name", _given_name(identity))
         .when(kind == "birth_date", _birth_date(identity, key))
-        .when(kind == "address", _street_address(identity))
+        .when(kind == "address", _street_address(identity, more("0")))
         .when(kind == "surname", _surname(identity))
-        .when(kind == "email", _email(identity))
+        .when(kind == "email", _email(F.concat(more("a"), identity)))
         .when(kind == "ip", _ip_address(identity))
-        .when(kind == "ipv6", _scrambled(identity, _HEX_ALPHABETS))
-        .when(kind == "phone", _phone(identity))
+        .when(kind == "ipv6", _scrambled(any_hextets.otherwise(identity), _HEX_ALPHABETS))
+        .when(kind == "phone", _phone(F.concat(identity, more("0"))))
         .when(kind == "card", _card(identity))
         .when(kind == "iban", _iban(identity))
         # Numbers that begin with 9 are never issued.
         .when(kind == "ssn", F.concat(F.lit("9"), _scrambled(F.substr(identity, F.lit(2)))))
-        .otherwise(_secret(identity))
+        .otherwise(_secret(F.concat(identity, more("0"))))
     )
 
 
@@ -139,11 +163,12 @@ def _birth_date(born: Column, key: str) -> Column:
     return F.coalesce(swapped, F.concat(year + 4, F.lit("-"), day))
 
 
-def _street_address(address: Column) -> Column:
+def _street_address(address: Column, more_digits: Column) -> Column:
     """The same kind of street, with an invented name and a house number of as many digits."""
 
     def replace(word: Column, index: Column) -> Column:
-        number = F.concat(_random_of("123456789"), _scrambled(F.substr(word, F.lit(2))))
+        rest = F.concat(F.substr(word, F.lit(2)), more_digits)
+        number = F.concat(_random_of("123456789"), _scrambled(rest))
         is_name = word.rlike(rf"^(?!(?:{STREET_AFTER}|{STREET_BEFORE})$)\p{{Lu}}")
         name = F.initcap(_surname(word, index))
         return F.when(word.rlike(r"^\d"), number).when(is_name, name).otherwise(word)
@@ -153,7 +178,8 @@ def _street_address(address: Column) -> Column:
 
 
 def _surname(stem: Column, *salts: Column) -> Column:
-    syllables = F.sequence(F.lit(1), F.greatest(F.lit(3), F.floor(F.length(stem) / 2)))
+    length = F.greatest(F.lit(3), F.floor(F.length(stem) / 2), F.col("wider") + 2)
+    syllables = F.sequence(F.lit(1), length)
 
     def invent(consonants: str, vowels: str) -> Column:
         def syllable(n: Column) -> Column:
@@ -166,6 +192,19 @@ def _surname(stem: Column, *salts: Column) -> Column:
     return F.coalesce(*(F.when(stem.rlike(script), invent(*rest)) for script, *rest in _SYLLABLES))
 
 
+def _given_name(stem: Column) -> Column:
+    """A listed name of the same script and gender, or an invented one that ends like them."""
+    listed, endings = [], []
+    for (script, gender), names in GIVEN_NAMES.items():
+        fits = stem.rlike(rf"\p{{Is{script}}}") & (F.col("gender") == gender)
+        stems = [name.lower().removesuffix("а") for name in names if not _IRREGULAR.search(name)]
+        picked = F.split(F.lit(" ".join(stems)), " ")[_random_below(len(stems))]
+        listed.append(F.when(fits & (F.col("wider") == 0), picked))
+        endings.append(F.when(fits, _GIVEN_ENDINGS.get((script, gender), "")))
+    own_ending = F.regexp_extract(stem, "[aoα]?$", 0)
+    return F.coalesce(*listed, F.concat(_surname(stem), F.coalesce(*endings, own_ending)))
+
+
 def _email(address: Column) -> Column:
     body, top_level = (F.regexp_extract(address, r"(.*)(\..*)", group) for group in (1, 2))
     return F.concat(_scrambled(body, _ALPHABETS), top_level)
@@ -174,30 +213,25 @@ def _email(address: Column) -> Column:
 def _ip_address(address: Column) -> Column:
     def octet(old: Column, index: Column) -> Column:
         lowest, choices = (F.lit(each)[F.length(old) - 1] for each in ([1, 10, 100], [9, 90, 155]))
-        return (lowest + _random_below(choices, index)).cast("string")
+        as_long = F.when(F.col("wider") == 0, lowest + _random_below(choices, index))
+        return as_long.otherwise(1 + _random_below(254, index)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
 def _phone(digits: Column) -> Column:
-    first = F.when(digits.startswith("0"), "0").otherwise(_random_of("23456789"))
-    return F.concat(first, _scrambled(F.substr(digits, F.lit(2))))
+    """Another number of the same country."""
+    country = F.regexp_extract(digits, CALLING_CODE, 0)
+    national = F.substr(digits, F.length(country) + 1)
+    first = F.when(national.startswith("0"), "0").otherwise(_random_of("23456789"))
+    return F.concat(country, first, _scrambled(F.substr(national, F.lit(2))))
 
 
 def _card(digits: Column) -> Column:
     """The same first digit, which tells the network, and a valid Luhn check digit."""
-
-    def with_check_digit(body: Column) -> Column:
-        doubled = F.transform(
-            F.split(F.reverse(body), ""),
-            lambda digit, i: F.when(i % 2 == 1, digit)
-            .otherwise(F.translate(digit, "0123456789", "0246813579"))
-            .cast("int"),
-        )
-        return F.concat(body, F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, b: a + b), 10))
-
     middle = F.substr(digits, F.lit(2), F.length(digits) - 2)
-    return let(F.concat(F.left(digits, F.lit(1)), _scrambled(middle)), with_check_digit)
+    body = F.concat(F.left(digits, F.lit(1)), _scrambled(middle))
+    return let(body, lambda drawn: F.concat(drawn, luhn_digit(drawn)))
 
 
 def _iban(number: Column) -> Column:

@@ -6,6 +6,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 import re
 from datetime import date, timedelta
 from ipaddress import ip_address
+from itertools import product
 from string import ascii_lowercase
 
 import pytest
@@ -24,6 +25,7 @@ MENTIONS = {
     "+1 (555) 555-0134": "phone",
     "555.555.0134": "phone",
     "+49 30 1234567": "phone",
+    "+44 555 555 0134": "phone",
     "203.0.113.45": "ip",
     "2001:db8::8a2e:7334": "ipv6",
     "4111111111111111": "card",
@@ -38,11 +40,13 @@ STORIES = [
     'api_token = "00ff00ff00ff00ff00ff00ff" and Dr. Quill',
     "At 221 Old Mill Road, Lindenstraße 7, 12, rue de la Paix or Calle Mayor 30; 221 Old Mill Road",
     "Born 1984-03-25, geboren am 25.03.1984, DOB: 03/25/1984, née le 25/03/1984, paid 1984-03-25",
+    "卡号4111111111111111电话555.555.0134请保密",
 ]
 CLEAN = [
     *corpus.ODD_TEXTS,
     "Version 1.2.3.4.5 of 2021-03-04 cost 1234567 at 999.1.1.1 in New York, said Quill.",
     "Wall Street fell 12 points on 25.03.1984; Chapter 7 has 3 Lane closures.",
+    "A new order 4111111111111112 at 1700000000000008 and the secret: nobody knows.",
     "a" * 100_000 + "@" + "1" * 100_000,
 ]
 
@@ -57,6 +61,11 @@ def digits(value: str) -> str:
     return re.sub(r"\D", "", value)
 
 
+def has_check_digit(card: str) -> bool:
+    doubled = [int(digit) * (1 + n % 2) for n, digit in enumerate(reversed(card))]
+    return sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
+
+
 @pytest.fixture(scope="module")
 def texts():
     many = "x@example.org, " * 5000
@@ -90,8 +99,7 @@ def test_each_mention_gets_another_value_of_its_kind_and_shape(result, new):
 def test_surrogates_are_valid(new):
     assert ip_address(new["203.0.113.45"]).version == 4
     assert ip_address(new["2001:db8::8a2e:7334"]).version == 6
-    card = [int(digit) * (1 + n % 2) for n, digit in enumerate(reversed(new["4111111111111111"]))]
-    assert sum(sum(divmod(value, 10)) for value in card) % 10 == 0
+    assert has_check_digit(new["4111111111111111"])
     iban = new["DE00 1234 5678 0000 1111 22"].replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert iban.startswith("DE") and new["+49 30 1234567"].startswith("+49 ")
@@ -104,6 +112,11 @@ def test_spellings_of_one_entity_share_a_surrogate(new):
     assert digits(new["4111-1111-1111-1111"]) == new["4111111111111111"]
 
 
+def test_numbers_differ_by_country_and_may_touch_chinese_letters(new, rewritten):
+    assert digits(new["+44 555 555 0134"])[2:] != digits(new["555.555.0134"])
+    assert rewritten[STORIES[5]] == f"卡号{new['4111111111111111']}电话{new['555.555.0134']}请保密"
+
+
 def test_names_keep_gender_script_and_reference(rewritten):
     story = (
         r"(\w+) (\w+) met Mr\. \2 and (\w+) (\w+)-(\w+)\. \1 left, but \2 stayed\. Then Mary came\."
@@ -124,6 +137,8 @@ def test_a_labelled_password_is_replaced_whole_at_any_length(spark):
     # These credentials are made up for the test.
     cases = [
         ("password: ", "hunter2", " and on"),
+        ("password:  ", "hunter2", ""),
+        ("passwd\t=\t", "hunter2", ""),
         ("(Password=", "hunter2", ")."),
         ("passwd=", "Tr0ub4dor&3-horse-battery", "\nnext"),
         ('{"secret": "', 'open \\" sesame', '", "n": 1}'),
@@ -189,8 +204,13 @@ def test_collisions_are_redrawn_even_when_a_format_is_full(spark):
     users, hosts = ascii_lowercase[:20], ascii_lowercase[-20:]
     real = {f"{user}@{host}.example" for user in users for host in hosts}
     assert 2 * len(real) > 26**2
-    entities = spark.createDataFrame([("email", each) for each in real], ["kind", "identity"])
-    assigned = assign_surrogates(entities, "key").collect()
+    addresses = {".".join(octets) for octets in product("123456789", repeat=4)}
+    entities = [("email", each) for each in real] + [("ip", each) for each in addresses]
+    real |= addresses
+    assigned = assign_surrogates(spark.createDataFrame(entities, ["kind", "identity"]), "key")
+    assigned = assigned.collect()
+    is_valid = {"ip": ip_address, "email": re.compile(r"[a-z]+@[a-z]\.example").fullmatch}
+    assert all(is_valid[row.kind](row.surrogate) for row in assigned)
     surrogates = {row.surrogate for row in assigned}
     assert sorted(row.identity for row in assigned) == sorted(real)
     assert len(surrogates) == len(real) and surrogates.isdisjoint(real)
@@ -205,7 +225,9 @@ def test_no_personal_data_of_the_sample_is_left(spark, datasets):
     assert len(report) == len(before) and any(row.n_replaced for row in report)
     for row in report:
         assert private.split(row.text) == private.split(before[row.doc_id])
-        assert not any(value in row.text for value in private.findall(before[row.doc_id]))
+        for value in private.findall(before[row.doc_id]):
+            is_no_card = len(value) == 16 and value.isdigit() and not has_check_digit(value)
+            assert (value in row.text) == is_no_card
 
 
 def test_empty_table(spark):
