@@ -2,24 +2,27 @@
 
 A source whose target is 2.4 times its size gives two certain copies of every document. The rest is
 a sample without replacement: each document has an inclusion probability in proportion to its
-priority, and the sample's size is fixed beforehand as the sum of those. Documents are ranked by
-random odds divided by their inclusion odds, and that many of the lowest are taken.
+priority. Documents are ranked by random odds divided by their inclusion odds, and a number of the
+lowest is taken that is fixed beforehand from those probabilities.
 
-The words of a small sample vary much with luck. On request every sample is drawn several times, and
-the draw nearest to the target is kept.
+Targets are in words, and a few long documents would make the words of one sample a matter of luck.
+So a sample is drawn in each class of sizes from one power of two to the next, longest first. What a
+class takes too much or too little is carried into the size of the next one's sample.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.llm.columns import WORD, document_key, pack, text_or_empty, unpack
-from ledgerwood.llm.staging import stage, stage_result
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.functions.money import or_zero
+from ledgerwood.llm.columns import ROW, WORD, document_key, pack, text_or_empty, unpack
+from ledgerwood.llm.staging import stage, stage_and_measure, stage_result
+from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.running import numbered, running, total
 
+_SIZE_CLASS = "length(bin(size)) - 1"
+
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
@@ -36,25 +39,24 @@ def mix_sources(
     max_copies: int = 3,
     priority: Column | None = None,
     seed: int = 0,
-    draws: int = 1,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document give every source its weight in words.
 
     The sources divide ``share`` of the corpus's words by the ``weight`` that ``weights`` gives each
     ``source``. None gets over ``max_copies`` times its size; what it cannot take goes to the others
-    by weight. ``priority`` is by default a document's size, which makes the longest ones certain.
-
-    Every source, whatever its size, is sampled ``draws`` times. Keeping the best of several comes
-    nearer to the target, but favours some samples, so ``inclusion`` then holds only roughly.
+    by weight. ``priority`` is by default a document's size over the least of its class, so that
+    long and short classes are sampled alike.
 
     Adds ``size`` and ``source_size`` in words, the source's ``target``, the probability of
-    ``inclusion`` in its sample, ``copies`` and the words ``taken``. Every row comes back, and the
-    result depends on the seed but not on row order. Null is a source like any other. A document
-    without words, or of a source without a positive weight, gets no copy; one without a positive
-    priority is not sampled. Rows with the same id and text draw the same lot.
+    ``inclusion`` in its sample, the ranking ``odds``, ``copies`` and the words ``taken``. A very
+    long document is left out, or taken, against its odds if the target cannot be met otherwise.
+
+    Every row comes back, and the result depends on the seed but not on row order. Repeated rows
+    draw a lot each. Null is a source like any other. A document without words, or of a source
+    without a positive weight, gets no copy; one without a positive priority is not sampled.
     """
-    if share < 0 or max_copies < 1 or draws < 1:
-        raise ValueError("share must not be negative, and max_copies and draws must be positive")
+    if share < 0 or max_copies < 1:
+        raise ValueError("share must not be negative, and max_copies must be positive")
     rows = pack(
         docs,
         group=F.struct("source"),
@@ -62,16 +64,19 @@ def mix_sources(
         size=F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"),
         **({} if priority is None else {"priority": priority}),
     )
-    given = F.col("size" if priority is None else "priority").cast("double")
+    within_class = F.expr(f"size / pow(2, {_SIZE_CLASS})")
+    given = within_class if priority is None else F.col("priority").cast("double")
     eligible = (F.col("size") > 0) & (given > 0) & (given < float("inf"))
     rows = rows.withColumn("priority", F.when(eligible, given).otherwise(0.0))
+    rows, sized = _with_own_lots(rows)
 
-    plan = stage_result(partial(_plan, rows, weights, share, max_copies, draws))
+    plan = stage_result(lambda: _plan(sized, weights, share, max_copies, seed))
     planned = skew_join(rows, plan, "group").withColumn("inclusion", _inclusion())
-    drawn = F.coalesce(_odds_ratio() <= F.col("cut"), F.lit(False))
+    planned = planned.withColumn("odds", _odds_ratio())
+    drawn = F.expr(f"odds = 0 OR odds > 0 AND (odds, lot) <= cuts[{_SIZE_CLASS}]").eqNullSafe(True)
     copies = F.when(F.col("size") > 0, F.col("whole") + drawn.cast("long")).otherwise(0)
     planned = planned.withColumn("copies", copies).withColumn("taken", F.expr("copies * size"))
-    return unpack(planned, "size", "source_size", "target", "inclusion", "copies", "taken")
+    return unpack(planned, "size", "source_size", "target", "inclusion", "odds", "copies", "taken")
 
 
 def expand_copies(mixed: DataFrame) -> DataFrame:
@@ -79,22 +84,37 @@ def expand_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("copy", F.explode(F.slice(F.sequence(F.lit(1), "copies"), 1, "copies")))
 
 
+def _with_own_lots(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a new lot for each repeat, and staged, what the plan needs to know of them."""
+    sized = stage(rows.drop(ROW))
+    repeated = sized.groupBy("lot").count().where("count > 1").select("lot")
+    repeated, (any_repeated,) = stage_and_measure(repeated, F.count("*"))
+    if not any_repeated:
+        return rows, sized
+    # Only rows that are equal in every column go by the id, so its value does not matter.
+    ties = {"content": F.xxhash64(F.to_json(ROW)), "tie": F.monotonically_increasing_id()}
+    twins = stage(skew_join(rows, repeated, "lot", "semi").withColumns(ties))
+    twins = numbered(twins, ["lot"], list(ties), "twin")
+    twins = stage(twins.withColumn("lot", F.xxhash64("lot", "twin")).select(*rows.columns))
+    rows, sized = (skew_join(each, repeated, "lot", "anti") for each in (rows, sized))
+    return rows.unionByName(twins), stage(sized.unionByName(twins.drop(ROW)))
+
+
 def _inclusion() -> Column:
     return F.least(F.lit(1.0), F.col("level") * F.col("priority"))
 
 
 def _odds_ratio() -> Column:
     """Random odds over inclusion odds: zero for a certain document, null for an impossible one."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("lot", "draw"), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.col("lot"), 12) + 0.5) / 2.0**52
     inclusion = F.col("inclusion")
     return F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
 
 
 def _plan(
-    rows: DataFrame, weights: DataFrame, share: float, max_copies: int, draws: int
+    sized: DataFrame, weights: DataFrame, share: float, max_copies: int, seed: int
 ) -> DataFrame:
     """One row per source, from which each of its documents can tell its own copies."""
-    sized = stage(rows.select("group", "lot", "size", "priority"))
     sources = stage(_targets(sized, weights, share, max_copies))
 
     eligible = sized.where("priority > 0")
@@ -103,7 +123,7 @@ def _plan(
     classes = skew_join(classes, rests, "group").withColumn("weight", F.expr("priority * cap"))
     levels = _water_levels(stage(classes), ["group"], "priority")
     sources = stage(sources.join(levels, "group", "left").fillna({"level": 0.0}))
-    return sources.join(_cuts(sized, sources, draws), "group", "left")
+    return _with_cuts(sized, sources, seed)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -139,25 +159,62 @@ def _water_levels(items: DataFrame, keys: list[str], tie: str) -> DataFrame:
     return tails.groupBy(*keys).agg(F.expr("max((open_cap - spare) / open_weight) AS level"))
 
 
-def _cuts(sized: DataFrame, sources: DataFrame, draws: int) -> DataFrame:
-    """Per source, the ``draw`` that is kept and the highest odds ratio in its sample."""
+def _with_cuts(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add ``cuts``: for each size class, the odds and lot of the last document in its sample."""
     candidates = skew_join(sized, sources.select("group", "level"), "group")
     candidates = candidates.withColumn("inclusion", _inclusion()).where("inclusion > 0")
-    # A sum of decimals is the same in any order.
-    expected = F.sum(F.col("inclusion").cast("decimal(13, 12)"))
-    samples = candidates.groupBy("group").agg(F.round(expected).cast("long").alias("sample_size"))
-    tickets = stage(
-        skew_join(candidates, stage(samples.where("sample_size > 0")), "group")
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-        .select("group", "draw", "size", "sample_size", _odds_ratio().alias("odds"))
+    candidates, (size_classes,) = stage_and_measure(
+        candidates.withColumns({"odds": _odds_ratio(), "size_class": F.expr(_SIZE_CLASS)}),
+        F.collect_set(F.when(F.col("odds") > 0, F.col("size_class"))),
+    )
+    uncertain, keys = candidates.where("odds > 0"), ["group", "size_class"]
+    prefixes = {"count": total(F.lit(1)), "words": total("size")}
+    samples = running(uncertain, keys, ["odds", "lot"], prefixes)
+    samples = stage(samples.select(*keys, *prefixes, F.struct("odds", "lot").alias("cut")))
+    # Sums of decimals are the same in any order.
+    inclusion = F.col("inclusion").cast("decimal(13, 12)")
+    classes = uncertain.groupBy(*keys).agg(
+        F.sum("size").alias("all_words"),
+        F.sum(inclusion).cast("double").alias("due_count"),
+        F.sum(inclusion * F.col("size")).cast("double").alias("due_words"),
     )
-    drawn = (
-        numbered(tickets, ["group", "draw"], ["odds"], "rank")
-        .where("rank <= sample_size")
-        .groupBy("group", "draw")
-        .agg(F.sum("size").alias("words"), F.max("odds").alias("cut"))
+    shorter = Window.partitionBy("group").orderBy("size_class")
+    shorter = shorter.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {name: or_zero(F.sum(name).over(shorter)) for name in ("all_words", "due_words")}
+    later = (words.alias(f"later_{name}") for name, words in sums.items())
+    terms = F.struct("size_class", F.struct("due_count", "due_words", *later)).alias("terms")
+    terms = classes.select("group", terms).groupBy("group")
+    terms = terms.agg(F.map_from_entries(F.collect_list("terms")).alias("terms"))
+    certain = candidates.where("odds = 0").groupBy("group").agg(F.sum("size").alias("certain"))
+    start = {
+        "missing": F.expr("target - whole * source_size - nvl(certain, 0)"),
+        "cuts": F.create_map().cast("map<int, struct<odds: double, lot: bigint>>"),
+    }
+    plan = sources.join(certain, "group", "left").join(terms, "group", "left").withColumns(start)
+    for size_class in sorted(size_classes, reverse=True):
+        plan = _sample_class(stage(plan), samples, size_class, seed)
+    return plan.select(*sources.columns, "cuts")
+
+
+def _sample_class(plan: DataFrame, samples: DataFrame, size_class: int, seed: int) -> DataFrame:
+    """Size a class's sample to leave the shorter classes their due, and deduct its words.
+
+    The size is rounded at random. It yields only if the shorter classes could not make up for it.
+    """
+    terms = plan.selectExpr("group", "missing", f"terms[{size_class}] AS terms")
+    options = skew_join(samples.where(F.col("size_class") == size_class), terms, "group")
+    options = union_all([options, terms.withColumns({"count": F.lit(0), "words": F.lit(0)})])
+    rounding = f"xxhash64({seed}L, {size_class}, group) / pow(2, 64)"
+    scale = "try_divide(missing - terms.later_due_words, terms.due_words)"
+    choice = F.struct(
+        F.expr("greatest(words - missing, missing - words - terms.later_all_words, 0)"),
+        F.expr(f"abs(terms.due_count * {scale} + {rounding} - count)"),
+        "words",
+        "cut",
     )
-    miss = F.expr("abs(whole * source_size + words - target)")
-    nearest = F.min(F.struct(miss, "draw", "cut")).alias("nearest")
-    best = drawn.join(sources, "group").groupBy("group").agg(nearest)
-    return best.select("group", "nearest.draw", "nearest.cut")
+    chosen = plan.join(options.groupBy("group").agg(F.min(choice).alias("chosen")), "group")
+    updates = {
+        "missing": F.expr("missing - chosen.words"),
+        "cuts": F.expr(f"map_concat(cuts, map({size_class}, chosen.cut))"),
+    }
+    return chosen.withColumns(updates).drop("chosen")

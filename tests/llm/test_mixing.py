@@ -1,7 +1,9 @@
 """Targets equal a step-by-step resharing, and samples have their fixed size and probabilities."""
 
+import os
 import random
 from collections import defaultdict
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -54,7 +56,6 @@ def test_sources_get_their_targets_in_any_row_order(spark, tmp_path):
         whole = int(targets[source] / max(sizes[source], 1))
         sampled = [row["copies"] - whole for row in rows if row["size"]]
         assert set(sampled) <= {0, 1}
-        assert sum(sampled) == round(sum(row["inclusion"] for row in rows))
         expected_words = sum((whole + row["inclusion"]) * row["size"] for row in rows)
         assert expected_words == pytest.approx(targets[source])
 
@@ -71,22 +72,39 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
     assert copies.reshape(-1, 5).mean(axis=0) == pytest.approx([0, 0.2, 0.4, 0.8, 1], abs=0.025)
 
 
-def test_small_sources_keep_their_inclusion_unless_more_draws_are_asked_for(spark):
-    docs = spark.range(4000).selectExpr(
-        "id AS doc_id",
-        "repeat('w ', array(1, 4, 5, 10)[INT(id % 4)]) AS text",
-        "STRING(id DIV 4) AS source",
-    )
-    weights = cycling_weights(docs, [1])
-
-    def shares_drawn(**options: int) -> np.ndarray:
-        mixed = mix_sources(docs, weights, share=0.25, priority=F.lit(1), **options)
-        rows = mixed.orderBy("doc_id").collect()
-        assert [row.inclusion for row in rows] == pytest.approx([0.25] * 4000)
-        return np.reshape([row.copies for row in rows], (-1, 4)).mean(axis=0)
-
-    assert shares_drawn() == pytest.approx([0.25] * 4, abs=0.05)
-    assert shares_drawn(draws=16) == pytest.approx([0, 0, 1, 0], abs=0.05)
+def plain_sample(rows: list, rounding: dict) -> set[int]:
+    """The ids that one source's samples take, class by class."""
+    target, source_size = rows[0].target, rows[0].source_size
+    taken = {row.doc_id for row in rows if row.inclusion == 1}
+    missing = target % source_size - sum(row.size for row in rows if row.doc_id in taken)
+    rest = sorted((row for row in rows if 0 < row.inclusion < 1), key=lambda row: row.odds)
+    for bits in sorted({row.size.bit_length() for row in rest}, reverse=True):
+        ranked = [row for row in rest if row.size.bit_length() == bits]
+        rest = [row for row in rest if row.size.bit_length() < bits]
+        due, later = (sum(row.inclusion * row.size for row in part) for part in (ranked, rest))
+        count = sum(row.inclusion for row in ranked) * (missing - later) / due + rounding[bits - 1]
+        left = [missing - words for words in accumulate([0, *(row.size for row in ranked)])]
+        lost = [max(-words, words - sum(row.size for row in rest), 0) for words in left]
+        size = min(range(len(left)), key=lambda size: (lost[size], abs(size - count)))
+        taken, missing = taken | {row.doc_id for row in ranked[:size]}, left[size]
+    return taken
+
+
+def test_each_class_takes_its_lowest_odds_and_small_sources_meet_their_targets(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    rounding = "transform(sequence(0, 30), n -> xxhash64(0L, n, struct(source)) / pow(2, 64))"
+    mixed = mix_sources(docs, cycling_weights(docs)).withColumn("rounding", F.expr(rounding))
+    for _, rows in groupby(mixed.orderBy("source").collect(), lambda row: row.source):
+        first, *_ = rows = list(rows)
+        sampled = {row.doc_id for row in rows if row.copies > first.target // first.source_size}
+        assert sampled == plain_sample(rows, first.rounding)
+        assert sum(row.taken for row in rows) == pytest.approx(first.target, rel=0.03)
+
+
+def test_repeated_rows_keep_the_size_of_the_sample(spark):
+    docs = corpus.documents(spark, [{"doc_id": 1, "text": "a b c", "source": "web"}] * 100)
+    mixed = mix_sources(docs, cycling_weights(docs), share=0.5)
+    assert sorted(row.taken for row in mixed.collect()) == [0] * 50 + [3] * 50
 
 
 def test_unweighted_sources_repeated_rows_and_copies(spark):
