@@ -38,6 +38,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str, reach: float = 3.0) ->
         "base_failed",
         "kept",
         F.array_join("rejected_by", ",").alias("rejected_by"),
+        "own_weight",
     )
 
 

@@ -8,6 +8,7 @@ of its own kind. The sketches count values in logarithmic buckets (DDSketch; Mas
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 
 from ledgerwood.llm.columns import ROW, WORD, let, pack, text_or_empty, unpack
 from ledgerwood.llm.staging import stage
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.operators.joins import skew_join, union_all
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+PRIOR_DOCUMENTS = 30
 
 _REPEAT_WINDOW = 5
 # Each bucket is this much wider than the last, which puts a quantile within 1% of its value.
 _BUCKET_GROWTH = 1.02
-_SCOPES = ("source", "language", "corpus")
 
 
 @dataclass(frozen=True)
@@ -51,26 +52,29 @@ SIGNALS = (
 
 
 def judge_quality(
-    docs: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3, min_documents: int = 30
+    docs: DataFrame,
+    signals: Sequence[Signal] = SIGNALS,
+    reach: float = 3,
+    prior: int = PRIOR_DOCUMENTS,
 ) -> DataFrame:
     """Measure the documents, learn thresholds from all of them and apply those.
 
     Adds the columns of ``measure`` and ``apply_thresholds``. Every row comes back, and repeated
     rows count each time. A null text has no words and fails; a null ``lang`` or ``source`` is a
-    group like any other.
+    group like any other. A text of any length is measured whole, and an empty table stays empty.
     """
-    return judge_measured(measure(docs), signals, reach, min_documents)
+    return judge_measured(measure(docs), signals, reach, prior)
 
 
 def judge_measured(
     measured: DataFrame,
     signals: Sequence[Signal] = SIGNALS,
     reach: float = 3,
-    min_documents: int = 30,
+    prior: int = PRIOR_DOCUMENTS,
 ) -> DataFrame:
     """``judge_quality`` for rows of ``measure``. They are staged, so first drop what can go."""
     measured = stage(measured)
-    thresholds = learn_thresholds(stage(sketch(measured, signals)), signals, reach, min_documents)
+    thresholds = learn_thresholds(stage(sketch(measured, signals)), signals, reach, prior)
     return apply_thresholds(measured, thresholds, signals)
 
 
@@ -121,38 +125,33 @@ def learn_thresholds(
     sketches: DataFrame,
     signals: Sequence[Signal] = SIGNALS,
     reach: float = 3,
-    min_documents: int = 30,
+    prior: int = PRIOR_DOCUMENTS,
 ) -> DataFrame:
     """Per ``lang``, ``source`` and ``signal``, the ``lowest`` and ``highest`` value that passes.
 
-    They lie ``reach`` spreads outside the quartiles ``q1`` and ``q3``. A group with fewer than
-    ``min_documents`` uses its language's merged sketch, or else the corpus's, as ``scope`` says.
+    They lie ``reach`` spreads outside the quartiles ``q1`` and ``q3``. Every group's sketch is
+    first merged with ``prior`` stand-ins that are spread like its language's, and every language's
+    with as many of the corpus. So an outlier cannot set the fences of a small group, and a large
+    one hardly notices. ``weight`` is the share of the group's own ``documents``.
     """
-    scopes = F.array(
-        F.struct(F.lit(0).alias("level"), "lang", "source"),
-        F.struct(F.lit(1).alias("level"), "lang", F.lit(None).alias("source")),
-        F.struct(F.lit(2).alias("level"), F.lit(None).alias("lang"), F.lit(None).alias("source")),
-    )
-    scoped = sketches.withColumn("scope", F.explode(scopes))
-    merged = scoped.groupBy("scope", "signal", "bucket").agg(F.sum("documents").alias("documents"))
-    usable = _quartiles(merged).where(f"documents >= {min_documents} OR scope.level = 2")
-    groups = scoped.select("lang", "source", "signal", "scope").distinct()
-    narrowest = (
-        skew_join(groups, usable, ["scope", "signal"])
-        .groupBy("lang", "source", "signal")
-        .agg(F.min(F.struct("scope.level", "documents", "q1", "q3")).alias("chosen"))
-        .select("lang", "source", "signal", "chosen.*")
-    )
+    scopes = [["signal"], ["signal", "lang"], ["signal", "lang", "source"]]
+    merged = _merged(sketches.withColumn("scope", F.struct("signal")))
+    for wider, keys in pairwise(scopes):
+        own = sketches.withColumns({"scope": F.struct(*keys), "wider": F.struct(*wider)})
+        stand_ins = _stand_ins(merged, prior).withColumnRenamed("scope", "wider")
+        borrowed = skew_join(own.select("scope", "wider").distinct(), stand_ins, "wider")
+        merged = _merged(union_all([own, borrowed]))
+    owned = [f"documents - {prior} AS documents", f"(documents - {prior}) / documents AS weight"]
+    blended = _quartiles(merged).selectExpr("scope.*", "q1", "q3", *owned)
     min_spreads = F.create_map(*(F.lit(x) for s in signals for x in (s.name, float(s.min_spread))))
     margin = reach * F.greatest(F.col("q3") - F.col("q1"), min_spreads[F.col("signal")])
     two_sided = F.col("signal").isin([signal.name for signal in signals if signal.low_is_bad])
-    return narrowest.withColumns(
+    return blended.withColumns(
         {
-            "scope": F.lit(list(_SCOPES))[F.col("level")],
             "lowest": F.when(two_sided, F.col("q1") - margin).otherwise(0.0),
             "highest": F.col("q3") + margin,
         }
-    ).drop("level")
+    ).drop("levels")
 
 
 def apply_thresholds(
@@ -160,11 +159,13 @@ def apply_thresholds(
 ) -> DataFrame:
     """Add ``rejected_by``, the signals out of bounds, and ``kept``: none is, and the base holds.
 
-    A document of a group without thresholds is judged by the base rules alone.
+    Also adds ``own_weight``, the share of its own group in the thresholds. A document of a group
+    without any is judged by the base rules alone.
     """
     group = F.struct("lang", "source")
     fences = thresholds.groupBy(group.alias("group")).agg(
-        F.sort_array(F.collect_list(F.struct("signal", "lowest", "highest"))).alias("fences")
+        F.sort_array(F.collect_list(F.struct("signal", "lowest", "highest"))).alias("fences"),
+        F.max("weight").alias("own_weight"),
     )
     rows = pack(measured, group=group, values=_values(signals))
     joined = skew_join(rows, stage(fences), "group", "left")
@@ -173,7 +174,7 @@ def apply_thresholds(
     )
     rejected_by = F.coalesce(broken["signal"], F.array())
     kept = ~F.col(ROW)["base_failed"] & (F.size(rejected_by) == 0)
-    return unpack(joined, rejected_by=rejected_by, kept=kept)
+    return unpack(joined, "own_weight", rejected_by=rejected_by, kept=kept)
 
 
 def _values(signals: Sequence[Signal]) -> Column:
@@ -181,14 +182,30 @@ def _values(signals: Sequence[Signal]) -> Column:
     return F.when(F.col("n_words") > 0, F.create_map(*(part for pair in pairs for part in pair)))
 
 
-def _quartiles(merged: DataFrame) -> DataFrame:
-    """Read each sketch. It has at most a few thousand buckets, however many documents it counts."""
-    whole = Window.partitionBy("scope", "signal")
+def _merged(sketches: DataFrame) -> DataFrame:
+    """One sketch per ``scope``, with the ``share`` of its documents up to each bucket.
+
+    It has at most a few thousand buckets, however many documents it counts.
+    """
+    whole = Window.partitionBy("scope")
     share = F.sum("documents").over(whole.orderBy("bucket")) / F.sum("documents").over(whole)
+    summed = sketches.groupBy("scope", "bucket").agg(F.sum("documents").alias("documents"))
+    return summed.withColumn("share", share)
+
+
+def _stand_ins(merged: DataFrame, count: int) -> DataFrame:
+    """Each sketch scaled to ``count`` documents."""
+    so_far = F.round(F.col("share") * count).cast("long")
+    before = F.lag(so_far, default=0).over(Window.partitionBy("scope").orderBy("bucket"))
+    scaled = merged.select("scope", "bucket", (so_far - before).alias("documents"))
+    return scaled.where("documents > 0")
+
+
+def _quartiles(merged: DataFrame) -> DataFrame:
     middle = 2 * F.pow(_BUCKET_GROWTH, "bucket") / (1 + _BUCKET_GROWTH)
     return (
-        merged.withColumns({"share": share, "value": F.coalesce(middle, F.lit(0.0))})
-        .groupBy("scope", "signal")
+        merged.withColumn("value", F.coalesce(middle, F.lit(0.0)))
+        .groupBy("scope")
         .agg(
             F.sum("documents").alias("documents"),
             F.expr("min(value) FILTER (WHERE share >= 0.25) AS q1"),

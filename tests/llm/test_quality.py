@@ -61,6 +61,31 @@ def test_report_counts_exactly_and_agrees_with_the_labels(spark, datasets, tmp_p
     assert np.mean(agreed) > 0.95
 
 
+def test_verdicts_follow_blended_sketches_in_groups_of_any_size(spark):
+    draw = np.random.default_rng(1)
+    sizes = {("en", "a"): 400, ("en", "b"): 29, ("en", "c"): 31, ("de", "a"): 2, (None, None): 60}
+    rows = [
+        (*group, int(words) + 1, False)
+        for scale, (group, size) in enumerate(sizes.items(), 4)
+        for words in draw.lognormal(scale / 2, 1.2, size)
+    ]
+
+    def is_kept(row: tuple) -> bool:
+        stand_ins = []
+        for depth in range(3):
+            values = [other[2] for other in rows if other[:depth] == row[:depth]]
+            merged = np.r_[np.ceil(np.log(values) / np.log(1.02)), stand_ins]
+            shares = (np.arange(quality.PRIOR_DOCUMENTS) + 0.5) / quality.PRIOR_DOCUMENTS
+            stand_ins = np.quantile(merged, shares, method="inverted_cdf")
+        q1, q3 = 1.02 ** np.quantile(merged, [0.25, 0.75], method="inverted_cdf") / 1.01
+        return row[2] <= q3 + 3 * max(q3 - q1, 1)
+
+    measured = spark.createDataFrame(rows, ["lang", "source", "n_words", "base_failed"])
+    judged = quality.judge_measured(measured, [quality.Signal("length", "n_words", 1)]).collect()
+    assert [row.kept for row in judged] == [is_kept(tuple(row)) for row in judged]
+    assert len(judged) == len(rows) > sum(row.kept for row in judged)
+
+
 def test_the_same_text_passes_only_where_it_is_usual(spark):
     texts = [corpus.prose(n, 80) for n in range(40)]
     probe = with_symbols(corpus.prose(99, 80))
@@ -85,7 +110,7 @@ def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
     (merged,) = quality.learn_thresholds(early.union(late), signals).collect()
     whole = quality.sketch(measured, signals)
     assert [merged] == quality.learn_thresholds(whole, signals).collect()
-    assert (merged.scope, merged.documents) == ("source", 4000)
+    assert (merged.weight, merged.documents) == (4000 / (4000 + quality.PRIOR_DOCUMENTS), 4000)
     assert (merged.q1, merged.q3) == pytest.approx((1000**2, 3000**2), rel=0.01)
 
 
