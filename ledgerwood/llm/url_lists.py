@@ -2,7 +2,8 @@
 
 Domains change hands and entries are withdrawn, so today's list misjudges an old crawl. A list here
 is a log of dated entries. A pattern is a domain, which covers its subdomains, with an optional path
-of whole segments: ``example.org/forum`` covers ``https://www.example.org/forum/1?page=2``.
+of whole segments: ``example.org/forum`` covers ``https://www.example.org/forum/1?page=2``. A
+pattern with a query covers only that very path with those parameters, in any order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +33,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         entries = entries.withColumn("expires_at", F.when(F.lit(False), F.col("listed_at")))
     labels, segments = _labels(F.col("pattern")), _segments(F.col("pattern"))
     precedence = F.struct(_strictness("action"), F.isnull("expires_at"), "expires_at", "action")
+    spelled = F.concat(_pattern(labels, segments), _query(F.col("pattern")))
     changes = stage(
         entries.where(F.col("action").isin(ACTIONS) & F.isnotnull("listed_at"))
-        .where(F.size(labels) > 0)
-        .groupBy(
-            "list_name",
-            _pattern(labels, segments).alias("pattern"),
-            F.col("listed_at").alias("valid_from"),
-        )
+        .withColumn("pattern", F.when(F.size(labels) > 0, spelled))
+        .where("pattern IS NOT NULL")
+        .groupBy("list_name", "pattern", F.col("listed_at").alias("valid_from"))
         .agg(F.max(precedence).alias("entry"))
         .select("list_name", "pattern", "entry.action", "valid_from", "entry.expires_at")
     )
@@ -58,9 +57,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked`` and the deciding ``entry`` to captures with a ``url`` and ``fetched_at``.
 
     Of the entries active at the fetch time, that with the longest domain and then the longest path
-    decides; between lists a block wins. Scheme, user, port, query, fragment and the case of the
-    host do not matter. Every row comes back. One that no entry covers, or without a host or fetch
-    time, has a null entry and is not blocked.
+    decides, and one with a query before one without; between lists a block wins. Scheme, user, port
+    and fragment do not matter, nor do the case and script of the host, percent escapes or dot
+    segments. Every row comes back, however long its URL. One that no entry covers, or without a
+    host or fetch time, has a null entry and is not blocked.
     """
     rows = pack(captures, capture=F.struct("url", "fetched_at"))
     decided = stage_result(lambda: _deciding_entries(rows.select("capture"), entries))
@@ -69,11 +69,47 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _labels(url: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
+    """The labels of the host, as the DNS spells them."""
 
+    def in_ascii(label: Column) -> Column:
+        encoded = F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), label)
+        return F.lower(F.coalesce(F.when(label.rlike(r"\P{ASCII}"), encoded), label))
 
-def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    host = _unescaped(F.regexp_extract(url, _URL, 1))
+    return F.transform(F.array_remove(F.split(host, "[.。．｡]"), ""), in_ascii)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _respelled(text: Column) -> Column:
+    """One spelling for all ways to escape a segment or parameter."""
+    return F.url_encode(_unescaped(text))
+
+
+def _segments(url: Column, needed: int = 2**31 - 1) -> Column:
+    """The first ``needed`` segments of the path, once ``.`` and ``..`` have been followed."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        depth = F.greatest(path.depth + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        kept = F.slice(F.array_append(path.kept, segment), 1, F.least(depth, F.lit(needed)))
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    segments = F.transform(F.split(F.regexp_extract(url, _URL, 2), "/"), _respelled)
+    steps = F.filter(segments, lambda segment: ~segment.isin("", "."))
+    root = F.expr("struct(0 AS depth, CAST(array() AS ARRAY<STRING>) AS kept)")
+    return F.aggregate(steps, root, follow, lambda path: path.kept)
+
+
+def _query(url: Column) -> Column:
+    """A question mark and the sorted parameters, or nothing if there are none."""
+    parameters = F.array_remove(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#\s]*)", 1), "&"), "")
+    respelled = F.transform(
+        parameters, lambda each: F.array_join(F.transform(F.split(each, "=", 2), _respelled), "=")
+    )
+    joined = F.concat(F.lit("?"), F.array_join(F.sort_array(respelled), "&"))
+    return F.when(F.size(parameters) > 0, joined).otherwise("")
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -86,12 +122,14 @@ def _strictness(action: str) -> Column:
 
 def _deciding_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = stage(validity_intervals(entries))
-    depths = F.size(_labels(F.col("pattern"))), F.size(_segments(F.col("pattern")))
+    host = F.regexp_extract("pattern", "[^/?]*", 0)
+    depths = F.regexp_count(host, F.lit(r"\.")) + 1, F.regexp_count("pattern", F.lit("/"))
     max_labels, max_segments = intervals.agg(*map(F.max, depths)).first()
     covering = _covering_patterns(captures, max_labels or 1, max_segments or 0)
     listed = intervals.select("list_name", "pattern").distinct()
     active = _as_of(stage(skew_join(covering, listed, "pattern")), intervals)
-    precedence = F.struct(*depths, _strictness("entry.action"), "entry")
+    has_query = F.col("pattern").contains("?")
+    precedence = F.struct(*depths, has_query, _strictness("entry.action"), "entry")
     return active.groupBy("capture").agg(F.max(precedence)["entry"].alias("entry"))
 
 
@@ -101,14 +139,17 @@ def _covering_patterns(captures: DataFrame, max_labels: int, max_segments: int)
     n_labels = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max_labels)))
     n_segments = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(max_segments)))
     domain = F.slice("labels", -F.col("n_labels"), "n_labels")
+    prefix = _pattern(domain, F.slice("segments", 1, "n_segments"))
+    own_query = F.when(F.col("n_segments") == F.size("segments"), _query(url)).otherwise("")
     return (
         captures.where("capture.fetched_at IS NOT NULL")
         .distinct()
-        .withColumns({"labels": _labels(url), "segments": _segments(url)})
+        .withColumns({"labels": _labels(url), "segments": _segments(url, max_segments + 1)})
         .where(F.size("labels") > 0)
         .withColumn("n_labels", F.explode(n_labels))
         .withColumn("n_segments", F.explode(n_segments))
-        .select("capture", _pattern(domain, F.slice("segments", 1, "n_segments")).alias("pattern"))
+        .withColumn("query", F.explode(F.array_distinct(F.array(F.lit(""), own_query))))
+        .select("capture", F.concat(prefix, "query").alias("pattern"))
     )
 
 

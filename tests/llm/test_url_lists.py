@@ -70,6 +70,31 @@ def test_boundaries_spellings_and_odd_rows(spark):
     corpus.assert_clashing_columns_kept(judged)
 
 
+def test_another_spelling_neither_escapes_a_block_nor_borrows_an_allowance(spark):
+    blocks = ["a.example/bad", "a.example/page?id=7&x=%41", "b.example", "xn--bcher-kva.example"]
+    log = [("spam", pattern, "block", 0, None) for pattern in [*blocks, "пример.example/путь"]]
+    log += [("spam", "b.example/ok", "allow", 0, None)]
+    cases = {
+        "a.example/%62ad": True,
+        "a.example/x/../bad": True,
+        "a.example/1/2/3/4/../../%2e%2E/./../../bad/": True,
+        "a.example/bad/../good": False,
+        "a.example/bad%2F": False,
+        "a.example/%zz": False,
+        "b.example/ok/../evil": True,
+        "b.example/ok/./fine": False,
+        "https://BÜCHER。example": True,
+        "xn--e1afmkfd.example/%D0%BF%D1%83%D1%82%D1%8C": True,
+        "a.example/page?x=A&id=7#top": True,
+        "a.example/page?id=8&x=A": False,
+        "a.example/page/sub?id=7&x=A": False,
+        "a.example/page": False,
+    }
+    captures = captures_of(spark, [(url, 1) for url in cases])
+    judged = judge_captures(captures, entries_of(spark, log))
+    assert dict(judged.select("url", "blocked").collect()) == cases
+
+
 def test_a_busy_host_equals_a_replay_of_the_log(spark):
     draw = random.Random(1)
     places = ["a.example", "a.example/p", "a.example/p/q", "w.a.example", "w.a.example/p"]
