@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the one before kept. All but the last return the columns that they were given.
+Every stage reads texts of any length whole, and turns an empty table into an empty one.
 
     spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -27,33 +28,56 @@ def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     return packed.withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    return _unused(f"mix_{name}", docs) if name in map(str.lower, docs.columns) else name
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, as null texts do, or is far from normal for its kind."""
+    """Drop what fails the base rules, as null and empty texts do, or is abnormal for its kind.
+
+    Repeated rows count each time and share their fate.
+    """
     return unpack(judge_quality(_shielded(docs, "lang", "source")).where("kept"), "text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group of copies and near copies."""
+    """Keep one row, that with the lowest id, of each group of copies and near copies.
+
+    Null and blank texts are one such group, and so are repeated rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with 5% or more of their words in benchmark passages. Others stay whole."""
+    """Drop documents with 5% or more of their words in benchmark passages.
+
+    All others stay whole, also null, empty and repeated ones.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return unpack(find_contamination(_shielded(docs), benchmark).where("NOT contaminated"), "text")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. All rows stay; ``n_chars`` follows a new text."""
+    """Put surrogates in place of personal data; any ``n_chars`` follows a new text.
+
+    All rows stay, also null, empty and repeated ones.
+    """
     replaced = pseudonymize(_shielded(docs, "doc_id"))
+    if "n_chars" not in docs.columns:
+        return unpack(replaced, "text")
     n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col(ROW)["n_chars"])
     return unpack(replaced, "text", n_chars=n_chars)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2 and 3 in turn. One row per ``copy`` taken, with its word ``size``."""
+    """Weigh the sources 1, 2 and 3 in turn. One row per ``copy`` taken, with its word ``size``.
+
+    If the documents have such a column already, the new one's name gets ``mix_`` in front. Null and
+    empty texts are never taken, and repeated rows are drawn one by one.
+    """
     mixed = mix_sources(_shielded(docs, "doc_id", "source"), cycling_weights(docs))
-    return unpack(expand_copies(mixed), "text", "size", "copy")
+    added = {_unused(name, docs): F.col(name) for name in ("size", "copy")}
+    return unpack(expand_copies(mixed), "text", **added)
 
 
 STAGES = [
