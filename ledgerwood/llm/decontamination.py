@@ -52,6 +52,7 @@ def find_contamination(
     strings, the merged ``hit_spans`` in words and in UTF-8 bytes, and ``contaminated``: whether at
     least ``percent`` of the words, and one, are hit. Every row comes back. A null text has no
     words. Benchmark rows with one ``item_id`` are one item, and a null id is the empty string.
+    A text longer than a shard is indexed whole, on its own.
     """
     if window < 1:
         raise ValueError("window must be positive")

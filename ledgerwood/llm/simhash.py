@@ -48,7 +48,7 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and the component is the lowest
     id that links reach. Null and blank texts have fingerprint zero and link like any other. A null
-    id names a component only if it has no other.
+    id names a component only if it has no other. Every shingle of a very long text counts.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")

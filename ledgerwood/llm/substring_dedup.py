@@ -41,6 +41,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_segments: int =
     ``kept_text``, in which a character that a cut splits becomes U+FFFD. All occurrences go, also
     overlapping ones and those within one text; a match never crosses documents. Null and short
     texts lose nothing. Every row comes back, and repeated rows are repeats of each other.
+    A text of any length is compared whole, and an empty table stays empty.
     ``shard_segments`` sets the size of a shard and has no effect on the result.
     """
     if min_bytes < 1 or shard_segments < 1:

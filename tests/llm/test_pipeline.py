@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from ledgerwood.llm.staging import stage
 from tests.llm import corpus
@@ -47,6 +49,30 @@ def test_stage_by_stage(spark, tmp_path):
     corpus.assert_clashing_columns_kept(results[5])
 
 
+@pytest.mark.parametrize(
+    ("name", "surviving"),
+    [
+        ("quality_rules", [3, 3, 4, 5]),
+        ("simhash_near_dedup", [0, 3, 5]),
+        ("benchmark_decontamination", [0, 1, 2, 3, 3, 4, 5]),
+        ("pii_surrogates", [0, 1, 2, 3, 3, 4, 5]),
+        ("source_mixing", [3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, surviving):
+    tied = corpus.prose(1, 50)
+    texts = [None, "", " ", tied, tied, corpus.prose(2, 30_000)]
+    rows = corpus.numbered(texts) + [{"doc_id": 3, "text": tied}]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows)).drop("n_chars")
+    docs = docs.selectExpr("*", "'own' AS size", "'own' AS copy")
+    folder = corpus.write_corpus(tmp_path, [], [{"item_id": 1, "text": "not in any document"}])
+    result = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert sorted(row["doc_id"] for row in result) == surviving
+    assert all(row["text"] == texts[row["doc_id"]] for row in result)
+    assert all(row["size"] == row["copy"] == "own" for row in result)
+    corpus.assert_clashing_columns_kept(result)
+
+
 def test_empty_corpus(spark, tmp_path):
     mix = corpus_pipeline.run(spark, corpus.write_corpus(tmp_path, []))
     assert mix.columns == [*corpus.DOCUMENTS.names, "size", "copy"]
