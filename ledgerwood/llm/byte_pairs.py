@@ -6,7 +6,6 @@ the monoid of encodings to that of bytes: a node spells what its two halves spel
 """
 
 from base64 import b64decode
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.llm import blocks
-from ledgerwood.llm.columns import text_or_empty
+from ledgerwood.llm.columns import pack, text_or_empty, unpack
 from ledgerwood.llm.merge_tree import INSIDE, LEAF_BYTES, MergeTree
 
 # The split pattern that the 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _LEAF_IDS = 2048
 # The bytes with which a white space character can begin in UTF-8.
 _BLANK_LEADS = list(blocks.BLANKS + b"\xc2\xe1\xe2\xe3")
@@ -51,7 +50,7 @@ def _regrouped(lists: pa.ListArray, firsts: np.ndarray | pa.Array) -> pa.ListArr
 
 
 class Encoder:
-    """Turns a block of texts into ids, doing the work for repeated words only once."""
+    """Turns texts into ids, block by block, doing the work for a repeated word only once."""
 
     def __init__(
         self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = LEAF_BYTES
@@ -62,6 +61,10 @@ class Encoder:
             raise ValueError("the pattern must have no capturing groups")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        parts = blocks.bounded([pa.record_batch({"text": texts})], "text", _BLOCK_BYTES)
+        return pa.concat_arrays([self._encode_block(part["text"]) for part in parts])
+
+    def _encode_block(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = blocks.flatten(texts)
         cuts = self._sure_cuts(data, offsets)
         stretches = blocks.binary_array(data, cuts).dictionary_encode()
@@ -96,11 +99,28 @@ class Encoder:
         return pa.ListArray.from_arrays(firsts, tokens[places])
 
 
-def _concatenate(ids: np.ndarray, spellings: pa.Array) -> bytes:
-    if len(ids) <= _LEAF_IDS:
-        return blocks.flatten(spellings.take(ids))[0]
-    half = len(ids) // 2
-    return _concatenate(ids[:half], spellings) + _concatenate(ids[half:], spellings)
+class Decoder:
+    """Turns lists of ids into bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._spellings = _by_id(ranks).fill_null(_UNKNOWN).cast(pa.large_binary())
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        return pa.array([self._spell(each.values) for each in lists], pa.binary())
+
+    def _spell(self, ids: pa.Array | None) -> bytes:
+        if ids is None:
+            return b""
+        numbers = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
+        # Seen as unsigned, a negative id is beyond the vocabulary too.
+        unsigned = numbers.view(f"u{numbers.itemsize}")
+        return self._concatenate(np.minimum(unsigned, len(self._spellings) - 1))
+
+    def _concatenate(self, ids: np.ndarray) -> bytes:
+        if len(ids) <= _LEAF_IDS:
+            return blocks.flatten(self._spellings.take(ids))[0]
+        half = len(ids) // 2
+        return self._concatenate(ids[:half]) + self._concatenate(ids[half:])
 
 
 def encode(docs: DataFrame, rank_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -112,13 +132,7 @@ def encode(docs: DataFrame, rank_file: str | Path, pattern: str = SPLIT_PATTERN)
     one is encoded whole, as a block of its own. Bytes that are not UTF-8 count as U+FFFD.
     """
     encoder = Encoder(read_ranks(rank_file), pattern)
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = blocks.bounded([pa.record_batch({"text": texts})], "text", _BLOCK_BYTES)
-            yield pa.concat_arrays([encoder(part["text"]) for part in parts])
-
+    token_ids = F.arrow_udf(lambda texts: encoder(texts), "array<int>")
     return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(text_or_empty())))
 
 
@@ -128,19 +142,20 @@ def decode(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
     They are binary, since a slice of ids may end inside a character. Every row comes back, however
     long its list. A null or empty list gives no bytes, and a null or unknown id gives U+FFFD.
     """
-    spellings = _by_id(read_ranks(rank_file)).fill_null(_UNKNOWN).cast(pa.large_binary())
+    decoder = Decoder(read_ranks(rank_file))
+    decoded = F.arrow_udf(lambda lists: decoder(lists), "binary")
+    return encoded.withColumn("decoded", decoded("token_ids"))
 
-    def spell(ids: pa.Array | None) -> bytes:
-        if ids is None:
-            return b""
-        numbers = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
-        # Seen as unsigned, a negative id is beyond the vocabulary too.
-        unsigned = numbers.view(f"u{numbers.itemsize}")
-        return _concatenate(np.minimum(unsigned, len(spellings) - 1), spellings)
 
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([spell(each.values) for each in lists], pa.binary())
+def round_trip(docs: DataFrame, rank_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task instead of two."""
+    ranks = read_ranks(rank_file)
+    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
 
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    rows = pack(docs, trip=there_and_back(F.make_valid_utf8(text_or_empty())))
+    return unpack(rows, token_ids=F.col("trip.ids"), decoded=F.col("trip.decoded"))

@@ -144,7 +144,7 @@ def byte_pair_round_trip(
     """
     path = rank_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_pairs.decode(byte_pairs.encode(_documents(spark, data_dir), path), path).select(
+    return byte_pairs.round_trip(_documents(spark, data_dir), path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(in_decimal, 256).alias("ids_sha256"),
