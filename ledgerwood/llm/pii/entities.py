@@ -77,7 +77,8 @@ _GROUPED_KINDS = ["ssn", "card", "phone", "iban"]
 _NAME_KINDS = ["given_name", "surname"]
 # Thai, kana, Chinese and Korean letters may touch a mention, as those scripts need no blanks.
 _JOINING = r"[\p{L}\p{N}&&[^฀-๿぀-ヿ㐀-鿿가-힯]]"
-_OPENS, _CLOSES = f"(?<!{_JOINING})", f"(?!{_JOINING})"
+# The first look behind is cheap, and spares most of a text the second.
+_OPENS, _CLOSES = f"(?<![a-zß-ö])(?<!{_JOINING})", f"(?!{_JOINING})"
 _GAP = r"[ \t]{0,8}"
 _LABEL = rf"""(?i:token|secret|password|passwd|key)["']?{_GAP}[:=]{_GAP}["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?<={_LABEL})|(?={KEY_PREFIX}))[\w+/-]++"
@@ -100,9 +101,10 @@ _NO_NAME = f"(?:The|{_TITLE}|{STREET_AFTER}|{STREET_BEFORE}){_CLOSES}"
 _PART = rf"(?!{_NO_NAME})(?:\p{{Lu}}['’])?{_WORD}{_CLOSES}"
 _INFIX = f"(?:{_INITIAL}|(?:{_PARTICLES}) ){{0,3}}"
 _MORE = f"(?:(?:-| {_INFIX}){_PART})"
-# A run starts with its article, or inside a sentence with its blank.
+# A run starts with its article, or inside a sentence with its blank. The looks ahead save time.
 NAME_RUN = (
-    rf"(?:[Tt]he(?<!\p{{L}}...) | (?<=[\p{{Ll}},;] ))?(?=\p{{Lu}}){_OPENS}"
+    rf"(?![a-su-z])(?:[Tt]he(?<!\p{{L}}...) | (?<=[\p{{Ll}},;] ))?(?=\p{{Lu}}){_OPENS}"
+    r"(?=[\p{L}'’]++(?:-|\.? (?:\p{Lu}|[a-z]{2,3} )))"
     rf"(?:(?:{_TITLE}\.? ){{1,3}}{_INFIX}{_PART}{_MORE}*+|{_PART}{_MORE}++)"
 )
 

@@ -32,8 +32,10 @@ def words_of(runs: DataFrame) -> DataFrame:
         (~run.startswith(" ")).alias("opens_sentence"),
         (F.size(titles) > 0).alias("has_title"),
         F.array_max(F.transform(titles, lambda title: genders[title])).alias("addressed_as"),
-        F.posexplode(F.filter(found, lambda word: ~word.isin(*TITLES))).alias("place", "word"),
+        F.filter(found, lambda word: ~word.isin(*TITLES)).alias("words"),
     )
+    # In the same select, all of the above would be worked out again for every word.
+    parsed = parsed.select("*", F.posexplode("words").alias("place", "word")).drop("words")
     in_run, word = Window.partitionBy("run_id").orderBy("place"), F.col("word")
     before, after = F.lag(word).over(in_run), F.lead(word).over(in_run)
     return parsed.withColumns(
