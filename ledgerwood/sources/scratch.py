@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +48,40 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
+def _scoped_folder(spark: SparkSession) -> str:
+    path, remove = _new_folder(spark)
+    if removals := _scope.get():
+        removals.callback(remove)
+    return path
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table.
 
     The table lasts to the end of the enclosing ``staging_scope``, or else of the application.
     """
     spark = rows.sparkSession
-    path, remove = _new_folder(spark)
-    if removals := _scope.get():
-        removals.callback(remove)
+    path = _scoped_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(literal(path))
 
 
+def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``stage`` in buckets that the planner knows, so that grouping by ``key`` needs no shuffle.
+
+    Only the catalog can tell Spark about buckets. The entry is dropped again once it has been
+    resolved, which leaves the files where they are.
+    """
+    spark, name = rows.sparkSession, f"staged_{uuid4().hex}"
+    buckets = min(max(buckets, 2), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=f"{_scoped_folder(spark)}/buckets")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Stage ``rows`` and, in the same job, count them, or those that meet ``condition``."""
     observation = Observation()
