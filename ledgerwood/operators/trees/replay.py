@@ -6,9 +6,10 @@ the log goes on, because callers wrote them before anything was renumbered; othe
 delete would hit the sibling that took over the code. They are repaired only in the forest that is
 published, so it does not matter how a log is cut into runs or waves.
 
-Spark divides the log into pools that touch no common tree. A task gets one wave of a pool, with
-only the paths and seats that the wave names, so no tree has to fit in a task. If there are several
-waves, all that none of them can reach is set aside once, and joined in again at the end.
+Spark divides the log into pools that touch no common tree, and ``triage`` takes out of a busy pool
+what does not depend on its turn. A task gets one wave of what is left of a pool, with only the
+paths and seats that the wave names, so no tree has to fit in a task. If there are several waves,
+all that none of them can reach is set aside once, and joined in again at the end.
 """
 
 from typing import NamedTuple
@@ -16,12 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.text import child_code
 from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
 from ledgerwood.operators.hierarchy import climb, connected_components
 from ledgerwood.operators.joins import skew_join, union_all
 from ledgerwood.operators.trees import turns
 from ledgerwood.operators.trees.forest import Forest, with_children
+from ledgerwood.operators.trees.funding import BRANCH_SIZE
 from ledgerwood.operators.trees.ids import FreeIds, record_counters
 from ledgerwood.operators.trees.requests import (
     ACTIVITY_KEY,
@@ -35,6 +36,7 @@ from ledgerwood.operators.trees.requests import (
 from ledgerwood.operators.trees.reshaping import drop_and_fold, renumber_under
 from ledgerwood.operators.trees.seating import SEAT_CHANGES, named_seats, reseated
 from ledgerwood.operators.trees.structure import as_nodes, climb_activities
+from ledgerwood.operators.trees.triage import keys_of_halves, relieve_busy_pools
 from ledgerwood.sources.scratch import stage, stage_and_count, staging_scope
 from ledgerwood.sources.store import Commit, Store
 
@@ -99,8 +101,7 @@ class _Reach:
         others = keys.toDF(*OTHER_KEY, "other_vertex")
         placed = skew_join(calls, keys, ACTIVITY_KEY, "left")
         placed = stage(skew_join(placed, others, OTHER_KEY, "left"))
-        halves = F.explode(F.array(*(child_code("mer_code", F.lit(half)) for half in (1, 2))))
-        may_create = of_kind(placed, "add_member").select("vertex", "mer_name", halves)
+        may_create = keys_of_halves(placed, "vertex")
         created_and_named = skew_join(may_create.toDF("vertex", *OTHER_KEY), others, OTHER_KEY)
         namesakes = skew_join(self.holders, keys, ACTIVITY_KEY).selectExpr("*", "tree other_vertex")
         ties = union_all([placed, created_and_named, namesakes])
@@ -199,7 +200,8 @@ def _set_aside(whole: Forest, reached: DataFrame) -> tuple[Forest, Forest]:
 def _replay_waves(work: Forest, calls: DataFrame, store: Store, wave_size: int) -> None:
     """Commit wave after wave. One that has to be cut short at a doubtful call is the last."""
     reach = _Reach(work.activities, calls)
-    pooled = reach.into_pools(calls)
+    busy_size = min(BRANCH_SIZE, wave_size)
+    work, settled, pooled = relieve_busy_pools(work, reach.into_pools(calls), busy_size, wave_size)
     waves, rest_in = in_waves(pooled, "pool", "request_id", wave_size), None
     if len(waves) > 1:
         work, rest = _set_aside(work, reach.paths(pooled, with_crowds=True))
@@ -216,10 +218,11 @@ def _replay_waves(work: Forest, calls: DataFrame, store: Store, wave_size: int)
                 step = _apply_wave(work, wave.where(F.col("request_id") < doubtful), reach)
             draft.facts["rest_in"] = rest_in
             tables = step.forest.tables(_WORK)
-            draft.write_all(**tables, removed=step.removed, outcomes=step.outcomes)
+            report = union_all([step.outcomes, *settled])
+            draft.write_all(**tables, removed=step.removed, outcomes=report)
         if doubtful is not None:
             return
-        work = Forest.stored_in(draft, _WORK)
+        work, settled = Forest.stored_in(draft, _WORK), []
 
 
 def _waves(store: Store) -> list[Commit]:
