@@ -3,9 +3,11 @@
 Tokens are the words of a text with A to Z lower-cased, and then an end token. Every token seen in
 training, however rare, has its own emission in each state; one more stands for all unseen words.
 The counts behind them are a Spark table, of which each group of texts is sent the words it holds.
+The texts are encoded and shuffled once; an iteration moves only those counts.
 """
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,16 @@ from pyspark.sql import functions as F
 from ledgerwood.llm import blocks
 from ledgerwood.llm.lexicon import Terms, encode_terms
 from ledgerwood.llm.markov import Chain, Sequences
-from ledgerwood.llm.staging import iterate, stage, stage_result
+from ledgerwood.llm.staging import iterate, stage, stage_result, stages_for_result
 from ledgerwood.llm.term_vectors import (
-    VECTORS,
+    ADDENDS,
     GroupedTexts,
-    as_rows,
-    hashes_of,
-    reshard,
-    sum_by_term,
+    as_addends,
+    sum_by_slot,
+    sum_of_totals,
     terms_in,
     vectors_in,
-    with_vectors,
+    whole_shard,
 )
 from ledgerwood.operators.joins import union_all
 
@@ -36,8 +37,6 @@ PSEUDO_COUNT = 0.5
 
 _BLOCK_TOKENS = 1 << 19
 _INITIAL_STICKINESS = 0.9
-# The counts that belong to no word are summed along with the others, in a shard of their own.
-_TOTALS_SHARD = -1
 
 
 @dataclass(frozen=True)
@@ -86,24 +85,16 @@ def fit(docs: DataFrame, states: int = 8, iterations: int = 5, seed: int = 0) ->
     """
     if states < 1:
         raise ValueError("a model needs a state")
-    n_tokens = n_distinct = 0
+    with stages_for_result() as keep:
+        texts = docs.select("text", F.lit(None).alias("doc_id"))
+        corpus = GroupedTexts.for_many_passes(texts, _tokens)
 
-    def totals_of(counts: DataFrame) -> Totals:
-        lines = vectors_in(counts.where(F.col("shard") == _TOTALS_SHARD).toArrow(), states)
-        lines = lines if len(lines) else np.zeros((2 + states, states))
-        return Totals(n_tokens, n_distinct, lines[0], lines[1], lines[2:])
+        def improve(old: DataFrame) -> DataFrame:
+            return _expected_counts(corpus, old, _totals(corpus, old, states))
 
-    def train() -> DataFrame:
-        nonlocal n_tokens, n_distinct
-        corpus = GroupedTexts.of(docs.select("text", F.lit(None).alias("doc_id")), _tokens)
-        seen = stage(sum_by_term(corpus.vocabularies, 1))
-        n_tokens = corpus.texts.agg(F.sum("n_terms")).first()[0] or 0
-        n_distinct = (seen.agg(F.sum(F.length("vectors"))).first()[0] or 0) // 8
-        first = _initial_counts(seen, states, seed)
-        return iterate(first, lambda old: _expected_counts(corpus, old, totals_of(old)), iterations)
-
-    counts = stage_result(train)
-    return LanguageModel(counts.where(F.col("shard") != _TOTALS_SHARD), totals_of(counts))
+        first = _initial_counts(corpus.terms, states, seed)
+        counts = stage_result(lambda: iterate(first, improve, iterations))
+        return LanguageModel(keep(stage, corpus.by_term(counts)), _totals(corpus, counts, states))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -138,7 +129,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def scores() -> DataFrame:
         corpus = GroupedTexts.of(docs, _tokens, totals.n_distinct)
-        counts = stage(reshard(model.counts, states, corpus.shards))
+        counts = stage(corpus.by_slot(model.counts, states))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         *earlier, last = corpus.apply(score_group, schema, counts, states)
         return union_all([*map(stage, earlier), last])
@@ -170,18 +161,20 @@ def _sequences(block: pa.RecordBatch) -> tuple[np.ndarray, Sequences]:
     return np.flatnonzero(is_used), Sequences(places[symbols], np.diff(offsets) // 4)
 
 
-def _with_totals(words: pa.Table, emitted: np.ndarray, moves: np.ndarray) -> pa.Table:
-    """``words`` with their counts, and a row with the sum of those, the starts and transitions."""
-    lines = np.vstack([emitted.sum(axis=0), moves])
-    names = pa.array([b"%d" % line for line in range(len(lines))])
-    totals = as_rows(np.full(len(lines), _TOTALS_SHARD), names, lines)
-    return pa.concat_tables([with_vectors(words, emitted).cast(totals.schema), totals])
+def _flat_totals(emitted: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The sum of the words' counts, then the starts and the transitions."""
+    return np.append(emitted.sum(axis=0), moves)
+
+
+def _totals(corpus: GroupedTexts, counts: DataFrame, states: int) -> Totals:
+    lines = sum_of_totals(counts, (2 + states) * states).reshape(-1, states)
+    return Totals(corpus.n_terms, corpus.n_distinct, lines[0], lines[1], lines[2:])
 
 
 def _likings(terms: pa.Array, states: int, seed: int) -> np.ndarray:
     """A log-normal weight per term and state. The bytes of a term's hash pick its four factors."""
     factors = np.random.default_rng(seed).lognormal(size=(4, 256, states))
-    hashes = hashes_of(terms)
+    hashes = np.fromiter(map(crc32, terms.to_numpy(zero_copy_only=False)), np.int64, len(terms))
     return np.prod([each[hashes >> 8 * byte & 255] for byte, each in enumerate(factors)], axis=0)
 
 
@@ -193,9 +186,10 @@ def _initial_counts(seen: DataFrame, states: int, seed: int) -> DataFrame:
         # A word seen once ties no texts together, so a liking for it would be mere noise.
         liking = np.where(counts > 1, _likings(terms_in(words), states, seed), 1)
         emitted = counts * _normalized(liking, axis=1)
-        return _with_totals(words, emitted, np.zeros((1 + states, states)))
+        totals = _flat_totals(emitted, np.zeros((1 + states, states)))
+        return whole_shard(words["shard"][0].as_py(), emitted, totals)
 
-    return sum_by_term(seen.groupBy("shard").applyInArrow(divide, VECTORS), states)
+    return seen.groupBy("shard").applyInArrow(divide, ADDENDS)
 
 
 def _expected_counts(corpus: GroupedTexts, counts: DataFrame, totals: Totals) -> DataFrame:
@@ -209,7 +203,7 @@ def _expected_counts(corpus: GroupedTexts, counts: DataFrame, totals: Totals) ->
             lines = totals.chain(before.take(used, axis=0)).expected_counts(sequences)
             moves += lines[: 1 + states]
             emitted[used] += lines[1 + states :]
-        return _with_totals(vocabulary, emitted, moves)
+        return as_addends(vocabulary, emitted, _flat_totals(emitted, moves))
 
-    sums = [sum_by_term(wave, states) for wave in corpus.apply(count, VECTORS, counts, states)]
-    return sums[0] if len(sums) == 1 else sum_by_term(union_all(map(stage, sums)), states)
+    sums = [sum_by_slot(wave, states) for wave in corpus.apply(count, ADDENDS, counts, states)]
+    return sums[0] if len(sums) == 1 else sum_by_slot(union_all(map(stage, sums)), states)

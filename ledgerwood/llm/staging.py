@@ -1,10 +1,12 @@
 """Intermediate tables for jobs whose scratch space would otherwise outgrow the corpus."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerwood.sources import scratch
 
@@ -13,19 +15,41 @@ _WHILE_STAGING = {
     # The table replaces its lineage, so the shuffles that made it are never read again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_settings_lock = Lock()
+_writes_under_way: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
+
+@contextmanager
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Of the threads that stage in one session, the first sets these and the last restores them."""
+    with _settings_lock:
+        if not _writes_under_way[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in _WHILE_STAGING}
+            for name, value in _WHILE_STAGING.items():
+                spark.conf.set(name, value)
+        _writes_under_way[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _writes_under_way[spark] -= 1
+            if not _writes_under_way[spark]:
+                del _writes_under_way[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, free their shuffles and read them back."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _WHILE_STAGING}
-    try:
-        for name, value in _WHILE_STAGING.items():
-            conf.set(name, value)
+    with _staging_settings(rows.sparkSession):
         return scratch.stage(rows)
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
+
+
+def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``stage`` for rows that will be joined or grouped by ``key`` again and again."""
+    with _staging_settings(rows.sparkSession):
+        return scratch.stage_bucketed(rows, key, buckets)
 
 
 def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
@@ -35,11 +59,18 @@ def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame,
     return staged, [seen.get[name] for name in names]
 
 
-def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
+@contextmanager
+def stages_for_result() -> Iterator[Callable]:
+    """Remove the tables staged in the block, but for those staged as ``keep(stage, rows)``."""
     outside = copy_context()
     with scratch.staging_scope():
-        return outside.run(stage, build())
+        yield outside.run
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
+    with stages_for_result() as keep:
+        return keep(stage, build())
 
 
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

@@ -1,38 +1,52 @@
 """A vector for every term of a corpus, kept in a Spark table and joined to groups of texts.
 
-Terms are dealt to shards by their hash. A row holds many terms of one ``shard``: ``terms`` joined
-by blanks, which no term may contain, and their ``vectors`` as doubles laid end to end. Shards and
-groups grow in number with the corpus, so no process has to hold the whole vocabulary.
+Terms are dealt to shards by their hash and numbered once: a term's slot is its place in its shard.
+From then on only slots and vectors travel. A row holds many terms of one ``shard``: ``terms``
+joined by blanks, which no term may contain, ``slots`` as four-byte numbers and ``vectors`` as
+doubles laid end to end. Shards grow in number with the vocabulary, and the rows of a shard stream
+through its task, so no process holds more than one shard's vectors or one group's.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerwood.llm import blocks
 from ledgerwood.llm.columns import text_bytes
 from ledgerwood.llm.lexicon import BLOCK_BYTES, Splitter
-from ledgerwood.llm.staging import stage
+from ledgerwood.llm.staging import stage, stage_and_measure, stage_bucketed, stages_for_result
+from ledgerwood.operators.joins import union_all
 
 VECTORS = "shard long, terms binary, vectors binary"
-
-_GROUPED = f"group long, doc_id long, n_terms long, symbols binary, {VECTORS}"
+# ``totals`` are numbers that belong to no term. They ride along with any row and are summed too.
+ADDENDS = "shard long, slots binary, vectors binary, totals array<double>"
+
+_GROUPED = (
+    "group long, doc_id long, n_terms long, symbols binary,"
+    " terms binary, vectors binary, probes array<long>, n_bytes long"
+)
+_NUMBERED = f"group long, slots binary, {VECTORS}"
+_FOUND = "group long, shard long, slots binary, vectors binary"
+_TYPES = {
+    "long": pa.int64(),
+    "binary": pa.binary(),
+    "array<long>": pa.list_(pa.int64()),
+    "array<double>": pa.list_(pa.float64()),
+}
 _GROUP_BYTES = 32 << 20
-_SHARD_TERMS = 1 << 17
+_SHARD_TERMS = 1 << 15
 _WAVE_BYTES = 3 * _GROUP_BYTES
 _MAX_WAVES = 4
-
-
-def hashes_of(terms: pa.Array) -> np.ndarray:
-    return np.fromiter(map(crc32, terms.to_numpy(zero_copy_only=False)), np.int64, len(terms))
+# One hash in so many is counted to tell how many shards the vocabulary needs.
+_PROBE_ODDS = 64
 
 
 def terms_in(rows: pa.Table) -> pa.Array:
@@ -40,83 +54,138 @@ def terms_in(rows: pa.Table) -> pa.Array:
 
 
 def vectors_in(rows: pa.Table, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["vectors"].to_pylist())).reshape(-1, width)
-
-
-def as_rows(shards: np.ndarray, terms: pa.Array, vectors: np.ndarray) -> pa.Table:
-    """One row per shard, from terms that are sorted by their shard."""
-    distinct, sizes = np.unique(shards, return_counts=True)
-    offsets = blocks.offsets_of(sizes)
-    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), terms.cast(pa.binary()))
-    packed = blocks.binary_array(vectors.tobytes(), 8 * vectors.shape[1] * offsets)
-    return pa.table({"shard": distinct, "terms": pc.binary_join(lists, b" "), "vectors": packed})
+    buffers = (packed.as_buffer() for packed in rows["vectors"])
+    return np.frombuffer(b"".join(buffers)).reshape(-1, width)
 
 
-def with_vectors(rows: pa.Table, vectors: np.ndarray) -> pa.Table:
-    """The shards and terms of ``rows`` with other vectors."""
-    offsets = blocks.offsets_of(pc.count_substring(rows["terms"], b" ").to_numpy() + 1)
-    packed = blocks.binary_array(vectors.tobytes(), 8 * vectors.shape[1] * offsets)
-    return rows.select(["shard", "terms"]).append_column("vectors", packed)
+def whole_shard(shard: int, vectors: np.ndarray, totals: np.ndarray | None = None) -> pa.Table:
+    """The row of ``ADDENDS`` that has a vector for every slot of a shard."""
+    return _shard_row(shard, np.arange(len(vectors)), vectors, totals)
 
 
-def sum_by_term(table: DataFrame, width: int) -> DataFrame:
-    """One row per shard, in which each term stands once with the sum of its vectors."""
+def as_addends(vocabulary: pa.Table, vectors: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """A group's vocabulary with other vectors. Groups spread their totals over the shards."""
+    sizes = pc.binary_length(vocabulary["slots"]).to_numpy() // 4
+    carrier = xxh3_64_intdigest(b"%d" % vocabulary["group"][0].as_py()) % len(vocabulary)
+    return _table(
+        ADDENDS,
+        shard=vocabulary["shard"],
+        slots=vocabulary["slots"],
+        vectors=_packed(vectors, sizes),
+        totals=blocks.list_array(pa.array(totals), np.full(len(totals), carrier), len(sizes)),
+    )
 
-    def add(rows: pa.Table) -> pa.Table:
-        terms = terms_in(rows).dictionary_encode()
-        codes = terms.indices.to_numpy().astype(np.intp)
-        sums = np.column_stack([np.bincount(codes, each) for each in vectors_in(rows, width).T])
-        return as_rows(np.full(len(sums), rows["shard"][0].as_py()), terms.dictionary, sums)
 
-    return table.groupBy("shard").applyInArrow(add, VECTORS)
+def sum_by_slot(addends: DataFrame, width: int) -> DataFrame:
+    """One row per shard, with its slots in order, each with the sum of its vectors."""
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, is_used, totals = np.zeros((0, width)), np.zeros(0, bool), None
+        for batch in batches:
+            for slots, vectors in zip(batch["slots"], batch["vectors"]):
+                slots = _slots_of(slots)
+                if (lacking := slots.max() + 1 - len(sums)) > 0:
+                    room = (0, max(lacking, len(sums)))
+                    sums, is_used = np.pad(sums, (room, (0, 0))), np.pad(is_used, room)
+                sums[slots] = sums.take(slots, axis=0) + _vectors_of(vectors, width)
+                is_used[slots] = True
+            for more in filter(None, batch["totals"].to_pylist()):
+                totals = np.array(more) if totals is None else totals + more
+        row = _shard_row(batch["shard"][0].as_py(), np.flatnonzero(is_used), sums[is_used], totals)
+        yield from row.to_batches()
 
-def reshard(table: DataFrame, width: int, shards: int) -> DataFrame:
-    """The same terms and vectors, dealt to another number of shards."""
+    return addends.groupBy("shard").applyInArrow(add, ADDENDS)
 
-    def deal(rows: pa.Table) -> pa.Table:
-        terms = terms_in(rows)
-        homes = hashes_of(terms) % shards
-        order = np.argsort(homes)
-        return as_rows(homes[order], terms.take(order), vectors_in(rows, width)[order])
 
-    return table.groupBy("shard").applyInArrow(deal, VECTORS)
+def sum_of_totals(table: DataFrame, size: int) -> np.ndarray:
+    """The ``size`` totals, each summed over all rows; zeros without any."""
+    sums = np.zeros(size)
+    for place, value in table.select(F.posexplode("totals")).groupBy("pos").sum("col").collect():
+        sums[place] = value
+    return sums
 
 
 @dataclass(frozen=True)
 class GroupedTexts:
-    """``texts`` as four-byte ``symbols``, which are places in the vocabulary of their ``group``.
+    """Texts as four-byte ``symbols``, which are places in the vocabulary of their ``group``.
 
-    ``vocabularies`` has each group's terms, in the order of their shards, with their counts.
+    The groups are divided among a few ``waves`` of texts. ``slots`` has each group's vocabulary,
+    and ``terms`` has each shard's terms in the order of their slots, with their counts as vectors.
     """
 
-    texts: DataFrame
-    vocabularies: DataFrame
+    waves: list[DataFrame]
+    slots: DataFrame
+    terms: DataFrame
     shards: int
-    waves: int
+    n_groups: int
+    n_terms: int
+    n_distinct: int
 
     @classmethod
     def of(cls, docs: DataFrame, split: Splitter, known_terms: int = 0) -> "GroupedTexts":
         """Stage every row, with shards enough for these texts and a table of ``known_terms``."""
-        texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
-        n_bytes = texts.agg(F.sum(F.length("bytes") + 1)).first()[0] or 1
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        shards = max(cores, n_bytes // BLOCK_BYTES, known_terms // _SHARD_TERMS)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() << 32
             for group, members in enumerate(_groups(batches), first):
-                for rows in _encoded(members, split, shards):
-                    yield from _widened(rows, group).to_batches()
+                for rows in _encoded(group, members, split):
+                    yield from rows.to_batches()
+
+        texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
+        sizes = F.count("terms"), F.sum("n_terms"), F.sum("n_bytes")
+        rows, sizes = stage_and_measure(texts.mapInArrow(encode, _GROUPED), *sizes)
+        n_groups, n_terms, n_bytes = (size or 0 for size in sizes)
+        probed = rows.select(F.explode("probes")).agg(F.approx_count_distinct("col")).first()[0]
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        shards = max(cores, max(known_terms, _PROBE_ODDS * probed) // _SHARD_TERMS)
 
-        rows = stage(texts.mapInArrow(encode, _GROUPED))
+        vocabularies = _dealt(rows.where("terms IS NOT NULL"), 1, shards)
+        numbered = vocabularies.groupBy("shard").applyInArrow(_number_terms, _NUMBERED)
+        numbered, (count_bytes,) = stage_and_measure(numbered, F.sum(F.length("vectors")))
+        texts = rows.where("symbols IS NOT NULL").select("group", "doc_id", "n_terms", "symbols")
+        n_waves = min(_MAX_WAVES, n_bytes // _WAVE_BYTES + 1)
         return cls(
-            rows.where("shard IS NULL").select("group", "doc_id", "n_terms", "symbols"),
-            rows.where("shard IS NOT NULL").select("group", "shard", "terms", "vectors"),
+            [texts.where(_wave(n_waves) == number) for number in range(n_waves)],
+            numbered.where("group IS NOT NULL").select("group", "shard", "slots"),
+            numbered.where("group IS NULL").select("shard", "terms", "vectors"),
             shards,
-            min(_MAX_WAVES, ceil(n_bytes / _WAVE_BYTES)),
+            n_groups,
+            n_terms,
+            (count_bytes or 0) // 8,
         )
 
+    @classmethod
+    def for_many_passes(cls, docs: DataFrame, split: Splitter) -> "GroupedTexts":
+        """The same with the texts stored in buckets by group, so that no pass shuffles them."""
+        with stages_for_result() as keep:
+            corpus = cls.of(docs, split)
+            # Spare buckets make it rare for two groups to share a task.
+            buckets = 2 * ceil(corpus.n_groups / len(corpus.waves))
+            return replace(
+                corpus,
+                waves=[keep(stage_bucketed, texts, "group", buckets) for texts in corpus.waves],
+                slots=keep(stage, corpus.slots),
+                terms=keep(stage, corpus.terms),
+            )
+
+    def by_slot(self, table: DataFrame, width: int) -> DataFrame:
+        """Whole shards with the ``VECTORS`` of these terms; zeros for those that ``table`` lacks."""
+
+        def align(own: pa.Table, known: pa.Table) -> pa.Table:
+            if not len(own):
+                return _table(ADDENDS, shard=[])
+            vectors = np.vstack([vectors_in(known, width), np.zeros(width)])
+            places = pc.index_in(terms_in(own), terms_in(known)).fill_null(-1).to_numpy()
+            return whole_shard(own["shard"][0].as_py(), vectors.take(places, axis=0))
+
+        known = _dealt(table.withColumn("group", F.lit(0)), width, self.shards).groupBy("shard")
+        own = self.terms.drop("vectors").groupBy("shard")
+        return own.cogroup(known).applyInArrow(align, ADDENDS)
+
+    def by_term(self, table: DataFrame) -> DataFrame:
+        """Whole shards as ``VECTORS``, which mean the same for any corpus."""
+        return self.terms.drop("vectors").join(table.select("shard", "vectors"), "shard")
+
     def apply(
         self,
         work: Callable[[pa.Table, pa.Table], pa.Table],
@@ -124,30 +193,115 @@ class GroupedTexts:
         table: DataFrame,
         width: int,
     ) -> list[DataFrame]:
-        """``work`` on each group's texts and its vocabulary with the vectors of ``table``.
+        """``work`` on each group's texts and its vocabulary, with the vectors of whole shards.
 
-        A term that the table lacks has zeros. The groups are divided among a few results: staging
-        those in turn keeps only a part of the shuffled vectors on disk at a time.
+        There is one result per wave: staging those in turn keeps only a part of the shuffled
+        vectors on disk at a time.
         """
 
-        def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-            vectors = np.vstack([vectors_in(known, width), np.zeros(width)])
-            places = pc.index_in(terms_in(asked), terms_in(known)).fill_null(-1).to_numpy()
-            found = with_vectors(asked, vectors.take(places, axis=0))
-            return found.append_column("group", asked["group"])
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place, (slots, vectors) in enumerate(zip(batch["slots"], batch["vectors"])):
+                    if vectors.is_valid:
+                        shard = _vectors_of(vectors, width)
+                        continue
+                    found = shard.take(_slots_of(slots), axis=0)
+                    asker = batch.slice(place, 1).drop_columns("vectors")
+                    yield asker.append_column("vectors", _packed(found, [len(found)]))
 
         def in_order(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-            return work(texts, vocabulary.sort_by("shard"))
+            places = np.argsort(vocabulary["shard"].to_numpy())
+            return work(texts, pa.concat_tables(vocabulary.slice(place, 1) for place in places))
+
+        def wave(number: int, texts: DataFrame) -> DataFrame:
+            asked = self.slots.where(_wave(len(self.waves)) == number)
+            rows = union_all([asked, table.select("shard", "vectors")])
+            # A shard's own row has no group, which sorts it ahead of those that ask for its slots.
+            rows = rows.repartition("shard").sortWithinPartitions("shard", "group")
+            found = rows.mapInArrow(look_up, _FOUND).groupBy("group")
+            return texts.groupBy("group").cogroup(found).applyInArrow(in_order, schema)
+
+        return [wave(number, texts) for number, texts in enumerate(self.waves)]
+
+
+def _wave(n_waves: int) -> Column:
+    return (F.col("group") + F.shiftright("group", 32)) % n_waves
 
-        def wave(number: int) -> DataFrame:
-            due = (F.col("group") + F.shiftright("group", 32)) % self.waves == number
-            asked = self.vocabularies.where(due).drop("vectors").groupBy("shard")
-            found = asked.cogroup(table.groupBy("shard"))
-            found = found.applyInArrow(look_up, f"{VECTORS}, group long")
-            paired = self.texts.where(due).groupBy("group").cogroup(found.groupBy("group"))
-            return paired.applyInArrow(in_order, schema)
 
-        return [wave(number) for number in range(self.waves)]
+def _table(schema: str, **given) -> pa.Table:
+    """The ``given`` columns, and nulls for the others of ``schema``."""
+    size = len(next(iter(given.values())))
+    types = {name: _TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    columns = [given.get(name, pa.nulls(size, kind)) for name, kind in types.items()]
+    return pa.table(columns, schema=pa.schema(types))
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of so many numbers or vectors, each as one binary value."""
+    values = np.ascontiguousarray(values)
+    return blocks.binary_array(values.data, values[:1].nbytes * blocks.offsets_of(sizes))
+
+
+def _joined(terms: pa.Array, sizes: np.ndarray) -> pa.Array:
+    offsets = pa.array(blocks.offsets_of(sizes), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, terms.cast(pa.binary())), b" ")
+
+
+def _slots_of(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), "<u4").astype(np.intp)
+
+
+def _vectors_of(packed: pa.BinaryScalar, width: int) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer()).reshape(-1, width)
+
+
+def _shard_row(
+    shard: int, slots: np.ndarray, vectors: np.ndarray, totals: np.ndarray | None
+) -> pa.Table:
+    slots, vectors = (_packed(each, [len(each)]) for each in (slots.astype("<u4"), vectors))
+    return _table(ADDENDS, shard=[shard], slots=slots, vectors=vectors, totals=[totals])
+
+
+def _hashes(terms: pa.Array) -> np.ndarray:
+    hashes = map(xxh3_64_intdigest, terms.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(terms))
+
+
+def _dealt(rows: DataFrame, width: int, shards: int) -> DataFrame:
+    """Cut rows of terms into one per shard. Terms that are sorted by hash keep their order."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in map(pa.table, pa.table(batch).to_batches(1)):
+                terms = terms_in(row)
+                homes = ((_hashes(terms) >> 32) * shards >> 32).astype(np.int64)
+                order = np.argsort(homes, kind="stable")
+                distinct, sizes = np.unique(homes, return_counts=True)
+                yield from _table(
+                    _NUMBERED,
+                    shard=distinct,
+                    group=np.full(len(distinct), row["group"][0].as_py()),
+                    terms=_joined(terms.take(order), sizes),
+                    vectors=_packed(vectors_in(row, width).take(order, axis=0), sizes),
+                ).to_batches()
+
+    return rows.select("group", "terms", "vectors").mapInArrow(deal, _NUMBERED)
+
+
+def _number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group's slots in one shard, and then the shard's terms with their counts."""
+    known, counts = pa.array([], pa.binary()), np.zeros(0)
+    for rows in map(pa.table, batches):
+        asked = pc.split_pattern(rows["terms"].combine_chunks(), b" ")
+        merged = pa.concat_arrays([known, asked.flatten()]).dictionary_encode()
+        codes = merged.indices.to_numpy()
+        slots = _packed(codes[len(known) :].astype("<u4"), asked.value_lengths().to_numpy())
+        known = merged.dictionary
+        counts = np.bincount(codes, np.append(counts, vectors_in(rows, 1)))
+        numbered = _table(_NUMBERED, group=rows["group"], shard=rows["shard"], slots=slots)
+        yield from numbered.to_batches()
+    terms, counts = _joined(known, [len(known)]), _packed(counts, [len(known)])
+    yield from _table(_NUMBERED, shard=rows["shard"][:1], terms=terms, vectors=counts).to_batches()
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -162,27 +316,29 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
         yield members
 
 
-def _encoded(members: list[pa.RecordBatch], split: Splitter, shards: int) -> Iterator[pa.Table]:
-    """The texts of one group, and then its vocabulary."""
+def _encoded(group: int, members: list[pa.RecordBatch], split: Splitter) -> Iterator[pa.Table]:
+    """The texts of one group, and then its vocabulary in the order of the hashes."""
     parts = [split(block["bytes"]) for block in members]
     merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
-    homes = hashes_of(merged.dictionary) % shards
-    order = np.argsort(homes)
+    hashes = _hashes(merged.dictionary)
+    order = np.argsort(hashes)
     places = np.argsort(order).astype("<u4")[merged.indices.to_numpy()]
     ends = np.cumsum([len(part.distinct) for part in parts])
     counts = np.zeros(len(order))
     for block, part, own in zip(members, parts, np.split(places, ends)):
         counts[own] += np.bincount(part.codes)
-        offsets = 4 * blocks.offsets_of(part.per_text)
-        symbols = blocks.binary_array(own[part.codes].tobytes(), offsets)
-        yield pa.table({"doc_id": block["doc_id"], "n_terms": part.per_text, "symbols": symbols})
-    yield as_rows(homes[order], merged.dictionary.take(order), counts[:, None])
-
-
-def _widened(rows: pa.Table, group: int) -> pa.Table:
-    """``rows`` with all columns of the staged table, null where they have none."""
-    types = {"long": pa.int64(), "binary": pa.binary()}
-    fields = map(str.split, _GROUPED.split(", "))
-    nulls = {name: pa.nulls(len(rows), types[kind]) for name, kind in fields}
-    given = dict(zip(rows.column_names, rows.columns), group=np.full(len(rows), group))
-    return pa.table(nulls | given)
+        yield _table(
+            _GROUPED,
+            group=np.full(len(block), group),
+            doc_id=block["doc_id"],
+            n_terms=part.per_text,
+            symbols=_packed(own[part.codes], part.per_text),
+        )
+    yield _table(
+        _GROUPED,
+        group=[group],
+        terms=_joined(merged.dictionary.take(order), [len(order)]),
+        vectors=_packed(counts, [len(order)]),
+        probes=[hashes[hashes % _PROBE_ODDS == 0].view(np.int64)],
+        n_bytes=[sum(block.nbytes for block in members)],
+    )
