@@ -7,7 +7,10 @@ from typing import NamedTuple
 
 
 class Verdict(NamedTuple):
-    """``top_node`` is the highest activity that the request changed, and ``top_fin`` its budget."""
+    """``top_node`` is the highest activity that the request changed, and ``top_fin`` its budget.
+
+    A request judged ``on_credit`` also has the slack that it ``needed`` and the amount ``drawn``.
+    """
 
     obstacle: str | None = None
     headroom: Decimal | None = None
@@ -15,6 +18,8 @@ class Verdict(NamedTuple):
     ancestors_raised: int = 0
     top_node: int | None = None
     top_fin: Decimal | None = None
+    needed: Decimal | None = None
+    drawn: Decimal | None = None
 
 
 @dataclass(eq=False)
@@ -122,3 +127,20 @@ def fund_from_headroom(target: Budget, fin: Decimal | None) -> Verdict:
     target.assign(fin if headroom is None else min(fin, max(headroom, Decimal(0))))
     raised = target.lift_derived_ancestors() if target.fin > 0 else 0
     return Verdict(headroom=headroom, granted=target.fin, ancestors_raised=raised)
+
+
+def on_credit(fund: FundingRule, target: Budget, fin: Decimal | None) -> Verdict:
+    """``fund`` as if a ceiling above the path had enough slack, which the headroom leaves out.
+
+    Under a ceiling on the path itself the verdict is final, and ``drawn`` is null.
+    """
+    path = [target, *target.ancestors()]
+    if any(above.fixed for above in path[1:]):
+        return fund(target, fin)
+    ceiling = path[-1].parent = Budget(fixed=True, fin=Decimal(0))
+    own_room, growth = target.headroom(), (fin or 0) - (target.fin or 0)
+    ceiling.fin = growth - own_room
+    verdict = fund(target, fin)
+    path[-1].parent = None
+    needed = ceiling.fin if growth > 0 and verdict.obstacle is None else None
+    return verdict._replace(headroom=own_room, needed=needed, drawn=ceiling.children_sum)

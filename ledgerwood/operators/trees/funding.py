@@ -1,7 +1,8 @@
 """Budget requests, each of which sees the results of the earlier ones.
 
 Whether a request fits depends on which earlier ones did, so those that can affect each other are
-judged in order, as one of the ``pools``. A busy tree is divided further, into ``branches``.
+judged in order, as one of the ``pools``. A busy tree is divided further, into ``branches``, and the
+subtrees under a busy ceiling are judged side by side on ``credit``.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.verdicts import first_that_applies
-from ledgerwood.operators.folds import WAVE_SIZE, in_waves, largest_group
+from ledgerwood.operators.folds import WAVE_SIZE, largest_group
 from ledgerwood.operators.hierarchy import climb
 from ledgerwood.operators.joins import union_all
 from ledgerwood.operators.trees.branches import judge_by_branches
@@ -20,6 +21,7 @@ from ledgerwood.operators.trees.budget_rules import (
     fund_up_to_cap,
     fund_within_ceilings,
 )
+from ledgerwood.operators.trees.credit import judge_under_ceilings
 from ledgerwood.operators.trees.forest import is_fixed, with_children
 from ledgerwood.operators.trees.pools import CALL, PATH, judge_waves, overlay
 from ledgerwood.operators.trees.requests import (
@@ -79,10 +81,14 @@ def _hold_ceilings(
     named = calls.selectExpr("mer_node", "true AS is_named").distinct()
     never_changes = is_fixed() & F.isnull("is_named")
     nodes = _pool_nodes(activities.join(named, "mer_node", "left"), never_changes)
-    pooled = _pool(activities, stage(nodes.select("node", "up", *_POOL_FOLDS)), calls, obstacle)
-    waves = in_waves(pooled.calls, "pool", "request_id", wave_size)
-    judged = judge_waves(waves, pooled.paths, fund)
-    return overlay(activities, judged.budgets, "fin"), union_all([pooled.refused, judged.verdicts])
+    nodes = stage(nodes.select("node", "up", *_POOL_FOLDS))
+    calls, paths, refused = _pool(activities, nodes, calls, obstacle)
+    busy_size = min(BRANCH_SIZE, wave_size)
+    if largest_group(calls, "pool") > busy_size:
+        budgets, verdicts = judge_under_ceilings(calls, paths, fund, busy_size, wave_size)
+    else:
+        budgets, verdicts, _ = judge_waves([calls], paths, fund)
+    return overlay(activities, budgets, "fin"), union_all([refused, verdicts])
 
 
 def _budget_calls(activities: DataFrame, requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.folds import fold_groups
-from ledgerwood.operators.hierarchy import climb
+from ledgerwood.operators.hierarchy import Climb, climb
 from ledgerwood.operators.joins import union_all
 from ledgerwood.operators.trees.budget_rules import Budget, FundingRule, Verdict, cover
 from ledgerwood.operators.trees.structure import as_nodes
@@ -26,7 +26,8 @@ PATH = ["pool", "mer_node", "mer_parent", "fixed", "fin", "children_sum", "child
 _STATE = ("fin", "children_sum", "lowest", "highest")
 _RESULTS = """
     pool BIGINT, request_id BIGINT, obstacle STRING, headroom DECIMAL(38,4), granted DECIMAL(18,4),
-    ancestors_raised INT, top_node BIGINT, top_fin DECIMAL(38,4), mer_node BIGINT,
+    ancestors_raised INT, top_node BIGINT, top_fin DECIMAL(38,4),
+    needed DECIMAL(38,4), drawn DECIMAL(38,4), mer_node BIGINT,
     fin DECIMAL(38,4), children_sum DECIMAL(38,4), lowest DECIMAL(38,4), highest DECIMAL(38,4)
 """
 
@@ -69,6 +70,13 @@ def overlay(rows: DataFrame, budgets: DataFrame, *columns: str) -> DataFrame:
     return rows.join(changed, "mer_node", "left").withColumns(updates).select(*rows.columns)
 
 
+def paths_above(calls: DataFrame, paths: DataFrame, walk: Climb) -> DataFrame:
+    """Those of ``paths``, which ``walk`` has climbed, that are at or above a call in its pool."""
+    above = walk.ancestors(calls.selectExpr("mer_parent AS up", "pool"))
+    named = calls.select("mer_node", "pool").union(above).distinct()
+    return paths.join(named, ["mer_node", "pool"])
+
+
 def judge_waves(waves: list[DataFrame], paths: DataFrame, fund: FundingRule) -> Judged:
     """Run calls through ``fund`` on their ``paths``. No wave goes back to the whole forest."""
 
@@ -83,13 +91,11 @@ def judge_waves(waves: list[DataFrame], paths: DataFrame, fund: FundingRule) ->
         paths, results = stage(paths.select(*PATH)), []
         walk = climb(as_nodes(paths))
         for wave in waves:
-            above = walk.ancestors(wave.selectExpr("mer_parent AS up", "pool"))
-            named = wave.select("mer_node", "pool").union(above).distinct()
-            results.append(judge(wave, paths.join(named, ["mer_node", "pool"])))
+            results.append(judge(wave, paths_above(wave, paths, walk)))
             paths = stage(overlay(paths, results[-1], "fin", "children_sum"))
     results = union_all(results)
     return Judged(
-        paths.where("mer_node IS NOT NULL").select("pool", "mer_node", "fin"),
+        paths.where("mer_node IS NOT NULL").select("pool", "mer_node", "fin", "children_sum"),
         results.where("request_id IS NOT NULL").select("pool", "request_id", *Verdict._fields),
         results.where("lowest IS NOT NULL").select("mer_node", "lowest", "highest"),
     )
