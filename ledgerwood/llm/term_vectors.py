@@ -169,7 +169,7 @@ class GroupedTexts:
             )
 
     def by_slot(self, table: DataFrame, width: int) -> DataFrame:
-        """Whole shards with the ``VECTORS`` of these terms; zeros for those that ``table`` lacks."""
+        """Whole shards with the ``VECTORS`` of these terms; zeros for any that ``table`` lacks."""
 
         def align(own: pa.Table, known: pa.Table) -> pa.Table:
             if not len(own):

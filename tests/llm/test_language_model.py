@@ -168,7 +168,7 @@ def test_without_training_rows_every_text_has_probability_one(spark):
 def test_a_pass_shuffles_no_text_and_no_word(spark):
     docs = corpus.documents(spark, corpus.numbered([corpus.prose(n, 40, 60) for n in range(30)]))
     grouped = term_vectors.GroupedTexts.for_many_passes(docs.repartition(5), language_model._tokens)
-    (ids,) = grouped.apply(lambda texts, _: texts.select(["doc_id"]), "doc_id long", grouped.terms, 1)
+    (ids,) = grouped.apply(lambda rows, _: rows.select(["doc_id"]), "doc_id long", grouped.terms, 1)
     plan = ids._jdf.queryExecution().executedPlan().toString()
     # One exchange brings the slots to their shards and one the vectors to their groups.
     assert plan.count("Exchange") == 2 and "Bucketed: true" in plan and "terms:binary" not in plan
