@@ -6,6 +6,9 @@
 Installing works out every activity's facts once. A function's body is a subquery on those, which
 Spark plans as a join, so a call costs no scan per row and no Python. The answers are those of
 ``lookups``, for the tables as they were at the install.
+
+The subqueries match with ``<=>`` although their tables have no null key. Spark then shuffles both
+sides of the join afresh, which is what adaptive execution needs to split a much-named activity.
 """
 
 from typing import NamedTuple
@@ -58,9 +61,9 @@ FUNCTIONS = {
         "BOOLEAN",
         """IF(
             a.is_unique IS NOT FALSE
-                AND (SELECT any(is_unique) FROM {users} WHERE user_name = asked),
-            (SELECT count(*) FROM {seats} WHERE mer_name = name AND mer_code = code
-                AND user_name = asked) > 0,
+                AND (SELECT any(is_unique) FROM {users} WHERE user_name <=> asked),
+            (SELECT count(*) FROM {seats} WHERE mer_name <=> name AND mer_code <=> code
+                AND user_name <=> asked) > 0,
             NULL
         )""",
         "STRING",
@@ -85,7 +88,8 @@ def _profiles(forest: Forest) -> DataFrame:
     rows = with_parent(rows, activities, "m_id", "fin", "year_start", "year_stop")
     facts = "m_id parent child_count link_count sibling_sum children_sum fixed_id cap".split()
     index = activity_index(rows.withColumn("cap", own_cap()).select(*ACTIVITY_KEY, *facts))
-    return index.select(*ACTIVITY_KEY, F.struct("is_unique", *facts).alias("facts"))
+    profiles = index.select(*ACTIVITY_KEY, F.struct("is_unique", *facts).alias("facts"))
+    return profiles.dropna(subset=ACTIVITY_KEY)
 
 
 def install_functions(forest: Forest, persons: DataFrame) -> None:
@@ -93,11 +97,11 @@ def install_functions(forest: Forest, persons: DataFrame) -> None:
 
     Each takes an activity's name and code; four also take a login, an amount or a year.
     """
-    spark, users = persons.sparkSession, user_index(persons)
+    spark, users = persons.sparkSession, user_index(persons).dropna(subset="user_name")
     keys = forest.activities.selectExpr("m_id AS mer_id", *ACTIVITY_KEY)
     logins = persons.selectExpr("person_id AS usr_id", "user_name")
     seats = skew_join(skew_join(forest.links, keys, "mer_id"), logins, "usr_id")
-    seats = seats.select(*ACTIVITY_KEY, "user_name").distinct()
+    seats = seats.select(*ACTIVITY_KEY, "user_name").dropna().distinct()
     with staging_scope():
         tables = Store(spark).publish(profiles=_profiles(forest), users=users, seats=seats)
     views = {table: f"_activity_{table}" for table in tables.schemas}
@@ -108,7 +112,7 @@ def install_functions(forest: Forest, persons: DataFrame) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURNS {returns} RETURN {body}")
 
     facts = tables.read("profiles").schema["facts"].dataType.simpleString()
-    found = "(SELECT first(facts) FROM {profiles} WHERE mer_name = name AND mer_code = code)"
+    found = "(SELECT first(facts) FROM {profiles} WHERE mer_name <=> name AND mer_code <=> code)"
     for name, (returns, answer, argument) in FUNCTIONS.items():
         declared = "name STRING, code STRING" + (f", asked {argument}" if argument else "")
         passed = "name, code" + (", asked" if argument else "")

@@ -1,6 +1,7 @@
 """The activity lookups can be called from any SQL statement of the session."""
 
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -47,6 +48,40 @@ def test_calls_on_columns_of_any_name_filter_nest_and_plan_as_joins(session):
     assert "Join" in plan and not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_null_arguments_find_no_activity_that_lacks_a_name_or_code(spark):
+    root, unnamed, uncoded = outline("1", "1.1", "1.2")
+    activities = [root, unnamed | {"mer_name": None}, uncoded | {"mer_code": None}]
+    install(session := spark.newSession(), activities)
+    answers = session.sql(
+        """SELECT activity_exists(name, code), activity_has_member(name, code, 'ann')
+           FROM VALUES (NULL, '1.1'), ('plan', NULL) AS t(name, code)"""
+    )
+    assert answers.collect() == [(False, False)] * 2
+
+
+def test_calls_on_one_busy_activity_are_spread_over_tasks(tuned_spark):
+    session = tuned_spark(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    install(session, outline("1", "1.1", "1.2"))
+    answers = session.sql(
+        """SELECT id, activity_child_count(name, code) AS children,
+                  activity_has_member(name, code, login) AS is_member
+           FROM (SELECT id, IF(id % 100 = 0, 'other', 'plan') AS name,
+                        IF(id % 100 = 0, string(id), '1') AS code, IF(id < 0, '', 'ann') AS login
+                 FROM range(0, 40000, 1, 8))"""
+    )
+    found = Counter((row.children, row.is_member) for row in answers.collect())
+    assert found == {(2, False): 39_600, (0, False): 400}
+    plan = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    joins = re.findall(r"\w+Join(\(skew=true\))?", plan)
+    assert joins and all(joins), plan
+
+
 def test_installing_again_replaces_the_functions_of_that_session_only(spark, session):
     other, question = spark.newSession(), "SELECT activity_child_count('plan', '1')"
     for codes, children in ((["1", "1.1"], 1), (["1"], 0)):
