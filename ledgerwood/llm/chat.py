@@ -35,8 +35,8 @@ PART_FIELDS = {
 }
 
 _SEGMENT = (
-    f"text string, loss_spans {SPANS},"
-    " attachments array<struct<offset: long, type: string, uri: string, n_tokens: long>>,"
+    f"text string, loss_spans {SPANS}, attachments"
+    " array<struct<offset: long, type: string, uri: string, n_tokens: long, downscaled: boolean>>,"
     " attachment_tokens long"
 )
 _AUDIT = (
@@ -73,7 +73,7 @@ def format_conversations(
 
     Turns without a number come last, ties go by role and content, and repeated rows are all kept.
     Null roles, texts and parts are empty, and rows without ``conv_id`` form one conversation.
-    Other columns are ignored.
+    Other columns are ignored. An image too large for the ``rates`` is marked as ``downscaled``.
     """
     parts = F.array(part("text", text=F.col("text"))) if parts is None else parts
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))

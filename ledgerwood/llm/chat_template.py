@@ -34,7 +34,10 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class TokenRates:
-    """The tokens that a model's encoders put in the place of each kind of attachment."""
+    """The tokens that a model's encoders put in the place of each kind of attachment.
+
+    An image of more patches than ``max_image_tokens`` is taken to be scaled down to that many.
+    """
 
     patch_pixels: int = 28
     max_image_tokens: int = 4096
@@ -64,7 +67,8 @@ class TurnWriter:
     def visit_image(self, part: dict) -> None:
         sides = (_positive(part[side]) / self.rates.patch_pixels for side in ("width", "height"))
         columns, rows = map(ceil, sides)
-        self._attach("image", part, min(columns * rows, self.rates.max_image_tokens))
+        patches, most = columns * rows, self.rates.max_image_tokens
+        self._attach("image", part, min(patches, most), downscaled=patches > most)
 
     def visit_audio(self, part: dict) -> None:
         frames = _positive(part["seconds"]) * self.rates.audio_tokens_per_second
@@ -82,12 +86,10 @@ class TurnWriter:
             "attachments": self.attachments,
         }
 
-    def _attach(self, kind: str, part: dict, tokens: int) -> None:
+    def _attach(self, kind: str, part: dict, tokens: int, downscaled: bool = False) -> None:
         self._flush_text()
-        tokens = tokens or self.rates.unknown_size_tokens
-        self.attachments.append(
-            {"offset": self.length, "type": kind, "uri": part["uri"], "n_tokens": tokens}
-        )
+        size = {"n_tokens": tokens or self.rates.unknown_size_tokens, "downscaled": downscaled}
+        self.attachments.append({"offset": self.length, "type": kind, "uri": part["uri"], **size})
         self._write(PLACEHOLDERS[kind])
 
     def _flush_text(self) -> None:
