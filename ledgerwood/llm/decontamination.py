@@ -1,7 +1,8 @@
 """Finding benchmark passages in training text, with an FM-index over the words of each shard.
 
-A shard is a few megabytes of whole documents, indexed where they are read, so the corpus is never
-shuffled. The benchmark is sent to the shards in blocks of bounded size, one pass for each.
+A shard is a few megabytes of whole documents, indexed once, where they are read. The benchmark is
+sent to the shards in blocks of bounded size. A single block is searched on the spot. For several,
+the indexes are stored, and each block's pass reads only those and writes only its hits.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerwood.llm import blocks
 from ledgerwood.llm.columns import ROW, pack, text_bytes, unpack, without_spans
 from ledgerwood.llm.fm_index import FMIndex
-from ledgerwood.llm.staging import stage
+from ledgerwood.llm.staging import stage, stage_result
+from ledgerwood.operators.joins import union_all
 from ledgerwood.operators.running import running, total
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
@@ -25,6 +27,8 @@ _HITS = (
     "struct<n_words: long, items: array<string>,"
     " spans: array<struct<first_word: long, n_words: long, start: long, end: long>>>"
 )
+_STORED_SHARD = "places array<long>, per_text array<long>, vocabulary array<binary>, index binary"
+_FOUND = "struct<items: array<string>, spans: array<struct<first_word: long, n_words: long>>>"
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,31 @@ class _Phrases:
     items: pa.DictionaryArray
 
 
+@dataclass(frozen=True)
+class _Shard:
+    """Indexed texts. Words are the symbols from 2 up; 1 closes a text and 0 the shard."""
+
+    per_text: np.ndarray
+    vocabulary: pa.Array
+    index: FMIndex
+
+    @classmethod
+    def of(cls, words: blocks.Words) -> "_Shard":
+        encoded = words.values.dictionary_encode()
+        closed = np.insert(encoded.indices.to_numpy() + 2, np.cumsum(words.per_text), 1)
+        return cls(words.per_text, encoded.dictionary, FMIndex(np.append(closed, np.int32(0))))
+
+
+@dataclass(frozen=True)
+class _Occurrences:
+    """Stretches of words, counted through all texts of a shard, and the items met in each text."""
+
+    firsts: np.ndarray
+    lengths: np.ndarray
+    item_owners: np.ndarray
+    items: pa.Array
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -56,12 +85,11 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    no_hits = F.lit(None).cast(_HITS)
-    rows = pack(docs, bytes=text_bytes(), hits=no_hits)
-    for number, phrases in enumerate(_phrase_blocks(benchmark, window, benchmark_block_bytes)):
-        search = _searcher(phrases, shard_bytes)
-        rows = stage(rows) if number else rows
-        rows = rows.select(ROW, "bytes", search("bytes", "hits").alias("hits"))
+    parts = _benchmark_blocks(benchmark, benchmark_block_bytes)
+    if len(parts) == 1:
+        rows = _search_in_place(docs, _phrases(parts[0], window), shard_bytes)
+    else:
+        rows = _search_stored(docs, (_phrases(part, window) for part in parts), shard_bytes)
     n_hit = F.aggregate("hits.spans.n_words", F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
     return unpack(
         rows,
@@ -79,7 +107,7 @@ def cut_hits(marked: DataFrame) -> DataFrame:
     return marked.withColumn("text", F.when(F.col("text").isNotNull(), trimmed))
 
 
-def _phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Phrases]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """At least one block, each with no more than ``block_bytes`` and one further item."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("bytes"))
@@ -88,53 +116,107 @@ def _phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Itera
     placed = running(items, [], ["turn"], {"end": total(size)})
     placed = stage(placed.withColumn("block", F.floor(F.col("end") / block_bytes)))
     numbers = sorted(row.block for row in placed.select("block").distinct().collect())
-    for number in numbers or [0]:
-        block = placed.where(F.col("block") == number).select("item_id", "bytes").toArrow()
-        words = blocks.split_words(block["bytes"].combine_chunks(), _SEPARATORS)
-        lengths = np.minimum(words.per_text, window)
-        per_item = np.where(lengths > 0, words.per_text - lengths + 1, 0)
-        owners = np.repeat(np.arange(len(block)), per_item)
-        yield _Phrases(
-            words.values.dictionary_encode(),
-            blocks.ranges(blocks.offsets_of(words.per_text)[:-1], per_item),
-            lengths[owners],
-            block["item_id"].combine_chunks().dictionary_encode().take(owners),
-        )
-
-
-def _searcher(phrases: _Phrases, shard_bytes: int) -> Callable[..., Column]:
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    return [placed.where(F.col("block") == number) for number in numbers or [0]]
+
+
+def _phrases(part: DataFrame, window: int) -> _Phrases:
+    block = part.select("item_id", "bytes").toArrow()
+    words = blocks.split_words(block["bytes"].combine_chunks(), _SEPARATORS)
+    lengths = np.minimum(words.per_text, window)
+    per_item = np.where(lengths > 0, words.per_text - lengths + 1, 0)
+    owners = np.repeat(np.arange(len(block)), per_item)
+    return _Phrases(
+        words.values.dictionary_encode(),
+        blocks.ranges(blocks.offsets_of(words.per_text)[:-1], per_item),
+        lengths[owners],
+        block["item_id"].combine_chunks().dictionary_encode().take(owners),
+    )
+
+
+def _search_in_place(docs: DataFrame, phrases: _Phrases, shard_bytes: int) -> DataFrame:
+    """The packed rows with their ``hits``, from indexes that are dropped after use."""
+
+    def search(words: blocks.Words, _: pa.Array) -> _Occurrences:
+        return _occurrences(_Shard.of(words), phrases)
+
+    return pack(docs, hits=_hits(search, shard_bytes)(text_bytes(), F.lit(None).cast(_FOUND)))
+
+
+def _search_stored(docs: DataFrame, parts: Iterator[_Phrases], shard_bytes: int) -> DataFrame:
+    """The same from stored indexes. Rows are stored too, as their numbers must hold still."""
+    rows = stage(pack(docs, place=F.monotonically_increasing_id()))
+    rows = rows.withColumn("text", F.col(ROW)["text"])
+
+    def search_all() -> DataFrame:
+        shards = stage(_index_shards(rows, shard_bytes))
+        found = union_all(stage(_search_shards(shards, phrases)) for phrases in parts)
+        lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("items", "spans"))
+        return found.groupBy("place").agg(F.struct(*lists).alias("found"))
+
+    def recall(words: blocks.Words, found: pa.Array) -> _Occurrences:
+        owners, spans = _entries(found, "spans")
+        firsts = blocks.offsets_of(words.per_text)[owners] + spans.field("first_word").to_numpy()
+        return _Occurrences(firsts, spans.field("n_words").to_numpy(), *_entries(found, "items"))
+
+    joined = rows.join(stage_result(search_all), "place", "left")
+    return joined.select(ROW, _hits(recall, shard_bytes)(text_bytes(), "found").alias("hits"))
+
+
+def _index_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in blocks.bounded(batches, "bytes", shard_bytes):
+            shard = _Shard.of(blocks.split_words(texts["bytes"], _SEPARATORS))
+            lists = {
+                "places": texts["place"],
+                "per_text": pa.array(shard.per_text),
+                "vocabulary": shard.vocabulary,
+            }
+            row = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
+            yield pa.record_batch({**row, "index": [shard.index.to_bytes()]})
+
+    return rows.select("place", text_bytes().alias("bytes")).mapInArrow(build, _STORED_SHARD)
+
+
+def _search_shards(shards: DataFrame, phrases: _Phrases) -> DataFrame:
+    """The ``items`` and merged ``spans`` of each ``place`` that holds one of the phrases."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, per_text, vocabulary, index in zip(*batch.columns):
+                sizes = per_text.values.to_numpy()
+                shard = _Shard(sizes, vocabulary.values, FMIndex.from_bytes(index.as_py()))
+                found = _occurrences(shard, phrases)
+                owners, firsts, ends = _merge_spans(sizes, found)
+                spans = _span_lists(sizes, owners, firsts, ends)
+                items = _item_lists(found, len(sizes))
+                hits = pa.record_batch({"place": places.values, "items": items, "spans": spans})
+                yield hits.take(np.unique(owners))
+
+    spans = "array<struct<first_word: long, n_words: long>>"
+    return shards.mapInArrow(search, f"place long, items array<string>, spans {spans}")
+
+
+def _hits(
+    find: Callable[[blocks.Words, pa.Array], _Occurrences], shard_bytes: int
+) -> Callable[..., Column]:
+    """From texts and what was found in them before to their hits, by ``find`` on each shard."""
+
+    def of_shard(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        words = blocks.split_words(texts, _SEPARATORS)
+        found = find(words, earlier)
+        owners, firsts, ends = _merge_spans(words.per_text, found)
+        in_bytes = {"start": words.starts[firsts], "end": words.ends[ends - 1]}
+        spans = _span_lists(words.per_text, owners, firsts, ends, **in_bytes)
+        hits = {"n_words": words.per_text, "items": _item_lists(found, len(texts)), "spans": spans}
+        return pa.record_batch(hits).to_struct_array()
+
+    def of_batch(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         batch = pa.record_batch({"bytes": texts, "earlier": earlier})
         shards = blocks.bounded([batch], "bytes", shard_bytes)
-        return pa.concat_arrays([_search_shard(*shard.columns, phrases) for shard in shards])
+        return pa.concat_arrays([of_shard(*shard.columns) for shard in shards])
 
     # Spark would otherwise copy the call into a later filter and build every index twice.
-    return F.arrow_udf(search, _HITS).asNondeterministic()
-
-
-def _search_shard(texts: pa.Array, earlier: pa.Array, phrases: _Phrases) -> pa.Array:
-    """The hits of each text: those of the phrases, merged with those of ``earlier`` passes."""
-    words = blocks.split_words(texts, _SEPARATORS)
-    firsts, lengths, item_owners, items = _occurrences(words, phrases)
-    word_offsets = blocks.offsets_of(words.per_text)
-
-    old_owners, old_spans = _entries(earlier, "spans")
-    old_firsts = word_offsets[old_owners] + old_spans.field("first_word").to_numpy()
-    firsts = np.append(firsts, old_firsts)
-    ends = firsts + np.append(lengths, old_spans.field("n_words").to_numpy())
-    spans = _merge_spans(words, firsts, ends)
-
-    old_owners, old_items = _entries(earlier, "items")
-    found = pa.table(
-        {
-            "owner": np.append(item_owners, old_owners),
-            "item": pa.concat_arrays([items.cast(old_items.type), old_items]),
-        }
-    )
-    found = found.group_by(["owner", "item"], use_threads=False).aggregate([]).sort_by("owner")
-    items = blocks.list_array(found["item"].combine_chunks(), found["owner"].to_numpy(), len(texts))
-    hits = {"n_words": words.per_text, "items": items, "spans": spans}
-    return pa.record_batch(hits).to_struct_array()
+    return F.arrow_udf(of_batch, _HITS).asNondeterministic()
 
 
 def _entries(hits: pa.Array, field: str) -> tuple[np.ndarray, pa.Array]:
@@ -147,17 +229,10 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _occurrences(
-    words: blocks.Words, phrases: _Phrases
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """The first word and length of every occurrence; then pairs of a text and an item in it."""
-    encoded = words.values.dictionary_encode()
-    # Words become the symbols from 2 up; 1 closes a text and 0 the shard.
-    closed = np.insert(encoded.indices.to_numpy() + 2, np.cumsum(words.per_text), 1)
-    index = FMIndex(np.append(closed, np.int32(0)))
-    symbols = pc.add(pc.index_in(phrases.words.dictionary, encoded.dictionary), 2).fill_null(-1)
+def _occurrences(shard: _Shard, phrases: _Phrases) -> _Occurrences:
+    symbols = pc.add(pc.index_in(phrases.words.dictionary, shard.vocabulary), 2).fill_null(-1)
     symbols = symbols.to_numpy()[phrases.words.indices.to_numpy()]
-    rows, counts = index.search(symbols, phrases.starts, phrases.lengths)
+    rows, counts = shard.index.search(symbols, phrases.starts, phrases.lengths)
 
     # Equal windows have the same rows and length, and are located only once.
     found = np.flatnonzero(counts)
@@ -165,29 +240,39 @@ def _occurrences(
         rows[found] << 32 | phrases.lengths[found], return_index=True, return_inverse=True
     )
     rows, counts, lengths = (each[found[chosen]] for each in (rows, counts, phrases.lengths))
-    positions = index.locate(blocks.ranges(rows, counts))
-    owners = np.searchsorted(np.cumsum(words.per_text + 1), positions, "right")
+    positions = shard.index.locate(blocks.ranges(rows, counts))
+    owners = np.searchsorted(np.cumsum(shard.per_text + 1), positions, "right")
     phrase = np.repeat(np.arange(len(chosen)), counts)
 
     asked, items = _distinct_pairs(phrase_of, phrases.items.indices.to_numpy()[found])
     met, meeting = _distinct_pairs(phrase, owners)
     first_item, n_items = np.searchsorted(asked, met), np.bincount(asked)[met]
     item_ids = phrases.items.dictionary.take(items[blocks.ranges(first_item, n_items)])
-    return positions - owners, lengths[phrase], np.repeat(meeting, n_items), item_ids
+    return _Occurrences(positions - owners, lengths[phrase], np.repeat(meeting, n_items), item_ids)
 
 
-def _merge_spans(words: blocks.Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Per text, the maximal runs of the words that lie in any of the given ranges."""
-    order = np.argsort(firsts)
-    firsts, ends = firsts[order], np.maximum.accumulate(ends[order])
-    owners = words.owners[firsts]
+def _item_lists(found: _Occurrences, n_texts: int) -> pa.Array:
+    """Per text, its distinct items."""
+    pairs = pa.table({"owner": found.item_owners, "item": found.items.cast(pa.string())})
+    pairs = pairs.group_by(["owner", "item"], use_threads=False).aggregate([]).sort_by("owner")
+    return blocks.list_array(pairs["item"].combine_chunks(), pairs["owner"].to_numpy(), n_texts)
+
+
+def _merge_spans(
+    per_text: np.ndarray, found: _Occurrences
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and end of each maximal run of the words in any occurrence."""
+    order = np.argsort(found.firsts)
+    firsts, ends = found.firsts[order], np.maximum.accumulate((found.firsts + found.lengths)[order])
+    owners = np.searchsorted(np.cumsum(per_text), firsts, "right")
     opens = np.ones(len(firsts) + 1, np.bool_)
     opens[1:-1] = (firsts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
-    firsts, owners, ends = firsts[opens[:-1]], owners[opens[:-1]], ends[opens[1:]]
-    spans = {
-        "first_word": firsts - blocks.offsets_of(words.per_text)[owners],
-        "n_words": ends - firsts,
-        "start": words.starts[firsts],
-        "end": words.ends[ends - 1],
-    }
-    return blocks.list_array(pa.record_batch(spans).to_struct_array(), owners, len(words.per_text))
+    return owners[opens[:-1]], firsts[opens[:-1]], ends[opens[1:]]
+
+
+def _span_lists(
+    per_text: np.ndarray, owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray, **more
+) -> pa.Array:
+    """Per text, its runs counted from its own first word, with any ``more`` fields."""
+    spans = {"first_word": firsts - blocks.offsets_of(per_text)[owners], "n_words": ends - firsts}
+    return blocks.list_array(pa.record_batch(spans | more).to_struct_array(), owners, len(per_text))

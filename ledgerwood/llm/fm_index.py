@@ -1,5 +1,7 @@
 """The FM-index of one shard (Ferragina and Manzini, 2000), queried many phrases at a time."""
 
+from io import BytesIO
+
 import numpy as np
 
 from ledgerwood.llm.blocks import offsets_of
@@ -71,6 +73,29 @@ class FMIndex:
         self.sampled = BitVector(is_sampled)
         self.samples = suffixes[is_sampled]
 
+    def to_bytes(self) -> bytes:
+        """The index in a form that ``from_bytes`` opens without sorting anything again."""
+        vectors = [self.sampled, *(level for _, level in self.transform.levels)]
+        np.savez(
+            packed := BytesIO(),
+            bits=np.stack([vector.words for vector in vectors]).view(np.uint8),
+            leaf_starts=self.transform.leaf_starts,
+            first_rows=self.first_rows,
+            samples=self.samples,
+        )
+        return packed.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "FMIndex":
+        parts = np.load(BytesIO(packed))
+        index, tree = cls.__new__(cls), WaveletTree.__new__(WaveletTree)
+        index.first_rows, index.samples = parts["first_rows"], parts["samples"]
+        bits = np.unpackbits(parts["bits"], axis=1, count=index.first_rows[-1], bitorder="little")
+        index.sampled, *levels = map(BitVector, bits)
+        tree.levels = list(zip(reversed(range(len(levels))), levels))
+        tree.leaf_starts, index.transform = parts["leaf_starts"], tree
+        return index
+
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,10 @@ def test_index_locates_every_occurrence(text, phrase):
     expected = [at for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
+    stored = FMIndex.from_bytes(index.to_bytes())
+    (first,), (count,) = stored.search(symbols, np.array([0]), np.array([len(phrase)]))
+    assert sorted(stored.locate(np.arange(first, first + count))) == expected
+
 
 def test_report_equals_a_scan(spark, datasets, tmp_path):
     passage = corpus.prose(1, 13)
@@ -91,10 +96,12 @@ def test_many_shards_and_benchmark_blocks_with_odd_rows(spark):
     corpus.assert_clashing_columns_kept(marked)
 
 
-def test_touching_hits_are_cut_as_one_span(spark):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 1])
+def test_touching_hits_are_cut_as_one_span(spark, block_bytes):
     items = [{"item_id": n, "text": text} for n, text in enumerate(["b c", "c d", "e", "été"])]
     docs = corpus.documents(spark, corpus.numbered(["é a B, c d e! f été.", None]))
-    trimmed, untouched = cut_hits(find_contamination(docs, benchmark_of(spark, items))).collect()
+    marked = find_contamination(docs, benchmark_of(spark, items), benchmark_block_bytes=block_bytes)
+    trimmed, untouched = cut_hits(marked).orderBy("doc_id").collect()
     assert [tuple(span) for span in trimmed.hit_spans] == [(2, 4, 5, 13), (7, 1, 17, 22)]
     assert (trimmed.text, untouched.text) == ("é a ! f .", None)
 
@@ -104,3 +111,11 @@ def test_empty_tables(spark):
     (row,) = find_contamination(docs, benchmark).collect()
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
     assert find_contamination(corpus.documents(spark, []), benchmark).collect() == []
+
+
+@pytest.mark.parametrize("texts", [[], [None, "a b"]])
+def test_stored_indexes_without_texts_or_without_hits(spark, texts):
+    benchmark = benchmark_of(spark, [{"item_id": 1, "text": "x"}, {"item_id": 2, "text": "y"}])
+    docs = corpus.documents(spark, corpus.numbered(texts))
+    marked = find_contamination(docs, benchmark, benchmark_block_bytes=1).collect()
+    assert [(row.n_hit, row.item_ids) for row in marked] == [(0, [])] * len(texts)
