@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from ledgerwood.llm import blocks
 from ledgerwood.llm.columns import ROW, document_key, pack, text_bytes, unpack
 from ledgerwood.llm.golay import fuzzy_keys
-from ledgerwood.llm.staging import stage, stage_result
+from ledgerwood.llm.staging import stage, stage_and_measure, stage_result
 from ledgerwood.operators.hierarchy import connected_components
 from ledgerwood.operators.joins import skew_join
 
@@ -57,13 +57,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep exactly one row of each group: the lowest id, with ties settled by the row's content."""
+    """Keep exactly one row of each group: the lowest id, with ties settled by the row's content.
+
+    Only the keys that lose or repeat are joined to the rows, and only the repeated rows are ranked.
+    The texts are not shuffled while those keys are within Spark's broadcast threshold.
+    """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    firsts = stage(grouped.where("key = first").select("key").distinct())
-    content = F.xxhash64(F.to_json(F.col(ROW).dropFields("text")))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(content))
-    distinct = pack(docs, key=document_key()).withColumn("copy", copy).where("copy = 1")
-    return unpack(distinct.join(firsts, "key", "left_semi"))
+    keys = grouped.groupBy("key", F.expr("key = first AS leads")).count()
+    disputed = keys.where("NOT leads OR count > 1").drop("count")
+    disputed, (n_repeated,) = stage_and_measure(disputed, F.count_if("leads"))
+    rows = pack(docs, key=document_key())
+    kept = rows.join(disputed, "key", "left_anti").select(ROW)
+    if n_repeated:
+        repeated = skew_join(rows, disputed.where("leads"), "key", "left_semi")
+        content = F.xxhash64(F.to_json(F.col(ROW).dropFields("text")))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(content))
+        kept = kept.union(repeated.withColumn("copy", copy).where("copy = 1").select(ROW))
+    return unpack(kept)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 2, crowd: int = 16) -> DataFrame:

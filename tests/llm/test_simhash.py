@@ -105,5 +105,21 @@ def test_texts_are_shuffled_only_once(tuned_spark):
     assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
+def test_texts_stay_in_place_while_few_rows_go(spark):
+    docs = corpus.numbered([corpus.prose(n % 9, 50) for n in range(10)])
+    kept = drop_near_duplicates(corpus.documents(spark, docs))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(9))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_flood_of_one_row_leaves_the_same_row_with_or_without_a_broadcast(spark, tuned_spark):
+    flood = [{"doc_id": 1, "text": corpus.prose(0, 50), "source": str(n % 7)} for n in range(300)]
+    docs = flood + corpus.numbered([corpus.prose(n, 50) for n in range(3)], first_id=2)
+    shuffling = tuned_spark({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = rows_of(drop_near_duplicates(corpus.documents(spark, docs)))
+    assert sorted(row["doc_id"] for row in kept) == [1, 3, 4]
+    assert_same_rows(drop_near_duplicates(corpus.documents(shuffling, docs[::-1])), kept)
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.near_duplicates(spark, corpus.write_corpus(tmp_path, [])).collect() == []
