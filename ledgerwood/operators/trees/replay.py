@@ -8,13 +8,13 @@ published, so it does not matter how a log is cut into runs or waves.
 
 Spark divides the log into pools that touch no common tree, and ``triage`` takes out of a busy pool
 what does not depend on its turn. A task gets one wave of what is left of a pool, with only the
-paths and seats that the wave names, so no tree has to fit in a task. If there are several waves,
-all that none of them can reach is set aside once, and joined in again at the end.
+paths and seats that the wave names, so no tree has to fit in a task. The first wave finishes most
+pools. All that the later ones cannot reach is then set aside once, and joined in again at the end.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.operators.folds import WAVE_SIZE, fold_groups, in_waves
@@ -51,7 +51,7 @@ CHANGING_KINDS = (
 )
 _WAVE, _REPAIRED = "wave", "repaired"
 _WORK, _REST = "work_", "rest_"
-# A name and code with more holders than this is crowded, and its holders are not sent to a task.
+# A name and code with more holders than this is a crowd, for which a task may have no room.
 _MAX_NAMESAKES = 16
 
 
@@ -85,11 +85,24 @@ class _Reach:
             "node",
             "up",
             "coalesce(loop, top) AS tree",
-            f"namesakes > {_MAX_NAMESAKES} AS crowded",
+            "namesakes",
         )
-        self.holders, self.any_crowded = stage_and_count(holders, F.col("crowded"))
-        crowds = self.holders.where("crowded")
-        self.crowded_keys = crowds.select(*ACTIVITY_KEY, "crowded").distinct()
+        is_crowd = F.col("namesakes") > _MAX_NAMESAKES
+        self.holders, self._in_crowds = stage_and_count(holders, is_crowd)
+        self._crowds = self.holders.where(is_crowd).select(*ACTIVITY_KEY, "namesakes").distinct()
+
+    def crowded_keys(self, wave: DataFrame, room: int) -> DataFrame | None:
+        """The keys of the crowds that are left, if any, once each pool has filled its ``room``.
+
+        The smallest crowds go to the task first. A key that is left counts as ambiguous there.
+        """
+        if self._in_crowds <= room:
+            return None
+        smallest_first = Window.partitionBy("pool").orderBy("namesakes", *ACTIVITY_KEY)
+        crowds = _keys_in(wave, "pool").join(self._crowds, list(ACTIVITY_KEY))
+        crowds = crowds.withColumn("crowded", F.sum("namesakes").over(smallest_first) > room)
+        keys, count = stage_and_count(crowds.where("crowded").select(*ACTIVITY_KEY, "crowded"))
+        return keys if count else None
 
     def into_pools(self, calls: DataFrame) -> DataFrame:
         """Give calls that can affect each other one ``pool``.
@@ -110,7 +123,7 @@ class _Reach:
         pooled = skew_join(placed.withColumn("vertex", any_vertex), pools, "vertex", "left")
         return stage(pooled.select(*calls.columns, F.coalesce("component", "vertex").alias("pool")))
 
-    def paths(self, calls: DataFrame, with_crowds: bool = False) -> DataFrame:
+    def paths(self, calls: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
         """The activities that pooled calls can read or change, each with its ``pool``.
 
         Those are the named ones and their ancestors. Below them hang the chains of children that
@@ -118,8 +131,10 @@ class _Reach:
         """
         asked = calls.selectExpr(*ACTIVITY_KEY, "pool", "kind = 'delete_node' AS doomed")
         asked = asked.union(calls.selectExpr(*OTHER_KEY, "pool", "false")).distinct()
-        holders = self.holders if with_crowds else self.holders.where("NOT crowded")
-        named = skew_join(holders, asked, ACTIVITY_KEY)
+        if crowded is not None:
+            asked = asked.join(crowded, list(ACTIVITY_KEY), "left_anti")
+        named = skew_join(self.holders, asked, ACTIVITY_KEY)
+        named = stage(named.select("node", "up", "pool", "doomed"))
         ancestors = self._trees.ancestors(named.select("up", "pool"))
         above = stage(named.select("node", "pool").union(ancestors).distinct())
         lone = (
@@ -136,52 +151,66 @@ class _Reach:
 
 
 class _Step(NamedTuple):
-    """A forest after a wave, the activities that it lost with their ``mark``, and the outcomes."""
+    """A forest after a wave, the activities that it lost with their ``mark``, and the outcomes.
+
+    ``marks`` tells by which request each deleted or folded activity was marked.
+    """
 
     forest: Forest
     removed: DataFrame
     outcomes: DataFrame
+    marks: DataFrame
 
 
-def _apply_wave(work: Forest, wave: DataFrame, reach: _Reach) -> _Step:
-    paths = reach.paths(wave)
+def _apply_wave(work: Forest, wave: DataFrame, reach: _Reach, crowded: DataFrame | None) -> _Step:
+    paths = reach.paths(wave, crowded)
     links = skew_join(work.links, paths.selectExpr("m_id AS mer_id", "pool"), "mer_id", "left")
     seats = named_seats(links, union_all([wave, paths.selectExpr("pool", "m_id", "m_id other_id")]))
-    crowded_others = reach.crowded_keys.toDF(*OTHER_KEY, "other_crowded")
-    calls = skew_join(wave, reach.crowded_keys, ACTIVITY_KEY, "left")
-    calls = skew_join(calls, crowded_others, OTHER_KEY, "left")
+    if crowded is None:
+        calls = wave.selectExpr("*", "false AS crowded", "false AS other_crowded")
+    else:
+        calls = skew_join(wave, crowded, ACTIVITY_KEY, "left")
+        calls = skew_join(calls, crowded.toDF(*OTHER_KEY, "other_crowded"), OTHER_KEY, "left")
     parts = {turns.PATH: paths, turns.SEAT: seats, turns.CALL: calls.select("*", "free.*")}
     rows = union_all(part.withColumn("role", F.lit(role)) for role, part in parts.items())
     schema = f"""
-        pool BIGINT, request_id BIGINT, obstacle STRING, mark STRING, {SEAT_CHANGES},
-        {work.activities.schema.toNullable().toDDL()}
+        pool BIGINT, request_id BIGINT, obstacle STRING, mark STRING, marked_by BIGINT,
+        {SEAT_CHANGES}, {work.activities.schema.toNullable().toDDL()}
     """
     order = ["role", "request_id"]
     results = stage(fold_groups(rows.drop("free"), "pool", order, turns.take_turns, schema))
 
     changed = results.where("m_id IS NOT NULL").select(*work.activities.columns, "mark")
-    marked = union_all([work.activities.join(changed, "m_id", "left_anti"), changed])
+    marked = stage(union_all([work.activities.join(changed, "m_id", "left_anti"), changed]))
     new_links = results.selectExpr("mtu_id", "new_mer_id AS mer_id", "new_usr_id AS usr_id")
     links = reseated(links, results).select(*work.links.columns).unionByName(new_links.dropna())
     after = drop_and_fold(Forest(marked, links))
     removed = marked.join(after.activities, "m_id", "left_anti").fillna({"mark": "dropped"})
     verdicts = results.where("request_id IS NOT NULL")
-    return _Step(after, removed, outcomes(verdicts, F.col("obstacle")))
+    marks = results.where("mark IS NOT NULL").select("m_id", "mark", "marked_by")
+    return _Step(after, removed, outcomes(verdicts, F.col("obstacle")), marks)
 
 
-def _first_doubtful(wave: DataFrame, reach: _Reach, after: Forest) -> int | None:
+def _first_doubtful(work: Forest, wave: DataFrame, crowded: DataFrame, step: _Step) -> int | None:
     """The first call that took a crowded key for ambiguous when it may have been so no longer.
 
-    A key that ends a wave with two of its holders had them throughout. None goes before a delete.
+    A key is sure to be ambiguous until the request that takes its last holder but one.
     """
-    if not reach.any_crowded:
-        return None
-    left = reach.holders.join(after.activities.selectExpr("mer_node AS node"), "node", "left_semi")
-    shared = _holder_counts(left).where("namesakes > 1")
-    thinned = reach.crowded_keys.join(shared, list(ACTIVITY_KEY), "left_anti")
-    first_delete = of_kind(wave, "delete_node").agg(F.min("request_id")).scalar()
-    later = _keys_in(wave.where(F.col("request_id") > first_delete), "request_id")
-    return skew_join(later, thinned, ACTIVITY_KEY, "left_semi").agg(F.min("request_id")).first()[0]
+    nodes = work.activities.join(step.marks, "m_id", "left")
+    nodes = nodes.selectExpr("*", "IF(mark = 'dropped', marked_by, NULL) AS dropped_by")
+    walk = climb_activities(nodes, {"dropped_by": "least(lower.dropped_by, upper.dropped_by)"})
+    holders = walk.finish(skew_join(walk.nodes, crowded, ACTIVITY_KEY, "left_semi"))
+    losses = holders.groupBy(*ACTIVITY_KEY, F.least("marked_by", "dropped_by").alias("lost_to"))
+    last_first = Window.partitionBy(*ACTIVITY_KEY).orderBy(F.desc_nulls_first("lost_to"))
+    thinned = (
+        losses.count()
+        .withColumn("left_over", F.sum("count").over(last_first) - F.col("count"))
+        .where("left_over < 2")
+        .groupBy(*ACTIVITY_KEY)
+        .agg(F.min("lost_to").alias("thinned_by"))
+    )
+    named = skew_join(_keys_in(wave, "request_id"), thinned, ACTIVITY_KEY)
+    return named.where("request_id > thinned_by").agg(F.min("request_id")).first()[0]
 
 
 def _set_aside(whole: Forest, reached: DataFrame) -> tuple[Forest, Forest]:
@@ -203,23 +232,25 @@ def _replay_waves(work: Forest, calls: DataFrame, store: Store, wave_size: int)
     busy_size = min(BRANCH_SIZE, wave_size)
     work, settled, pooled = relieve_busy_pools(work, reach.into_pools(calls), busy_size, wave_size)
     waves, rest_in = in_waves(pooled, "pool", "request_id", wave_size), None
-    if len(waves) > 1:
-        work, rest = _set_aside(work, reach.paths(pooled, with_crowds=True))
-    for wave in waves:
+    for number, wave in enumerate(waves):
         with staging_scope(), store.commit(_WAVE) as draft:
-            if len(waves) > 1:
-                if rest_in is None:
-                    draft.write_all(**rest.tables(_REST))
-                    rest_in = draft.number
+            if number == 1:
+                later = stage(pooled.join(waves[0], "request_id", "left_anti"))
+                work, rest = _set_aside(work, _Reach(work.activities, later).paths(later))
+                draft.write_all(**rest.tables(_REST))
+                rest_in = draft.number
+            if number:
                 reach = _Reach(work.activities, wave)
-            step = _apply_wave(work, wave, reach)
-            doubtful = _first_doubtful(wave, reach, step.forest)
+            crowded = reach.crowded_keys(wave, wave_size)
+            step = _apply_wave(work, wave, reach, crowded)
+            doubtful = None if crowded is None else _first_doubtful(work, wave, crowded, step)
             if doubtful is not None:
-                step = _apply_wave(work, wave.where(F.col("request_id") < doubtful), reach)
+                step = _apply_wave(work, wave.where(F.col("request_id") < doubtful), reach, crowded)
             draft.facts["rest_in"] = rest_in
             tables = step.forest.tables(_WORK)
-            report = union_all([step.outcomes, *settled])
-            draft.write_all(**tables, removed=step.removed, outcomes=report)
+            if rest_in is not None:
+                tables["removed"] = step.removed
+            draft.write_all(**tables, outcomes=union_all([step.outcomes, *settled]))
         if doubtful is not None:
             return
         work, settled = Forest.stored_in(draft, _WORK), []

@@ -18,7 +18,7 @@ from ledgerwood.operators.trees.forest import Forest, with_children
 from ledgerwood.operators.trees.funding import update_budgets
 from ledgerwood.operators.trees.members import change_members
 from ledgerwood.operators.trees.requests import ACTIVITY_KEY, OTHER_KEY, of_kind, outcomes
-from ledgerwood.operators.trees.structure import climb_activities
+from ledgerwood.operators.trees.structure import as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage, stage_and_count
 
 # Null where the answer depends on the call's turn, or where nothing is in its way.
@@ -52,20 +52,25 @@ def keys_of_halves(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def _holders(activities: DataFrame, calls: DataFrame) -> DataFrame:
-    """Whether each activity may go, and whether it may lose all children or absorb one.
+    """Whether each named activity may go, and whether it may lose all children or absorb one.
 
     It goes with a deleted ancestor, or is folded once all its siblings have been deleted.
     """
-    doomed = of_kind(calls, "delete_node").selectExpr(*ACTIVITY_KEY, "true AS doomed").distinct()
+    asked = calls.selectExpr(*ACTIVITY_KEY, "kind = 'delete_node' AS doomed")
+    asked = asked.union(calls.selectExpr(*OTHER_KEY, "false")).dropna()
+    keys = stage(asked.groupBy(*ACTIVITY_KEY).agg(F.bool_or("doomed").alias("doomed")))
     nodes = activities.select(*ACTIVITY_KEY, "m_id", "mer_node", "mer_parent", "child_count")
-    nodes = stage(skew_join(nodes, doomed, ACTIVITY_KEY, "left").fillna(False, ["doomed"]))
+    named = stage(skew_join(nodes, keys, ACTIVITY_KEY))
+    doomed = named.where("doomed").select("m_id", "doomed")
+    nodes = nodes.join(doomed, "m_id", "left").fillna(False, ["doomed"])
+    nodes = stage(nodes.select("m_id", "mer_node", "mer_parent", "doomed"))
     thin = (
         nodes.groupBy("mer_parent")
         .agg((F.count_if(~F.col("doomed")) <= 1).alias("may_fold"))
         .where("may_fold")
     )
-    fated = climb_activities(nodes, {"doomed": "lower.doomed OR upper.doomed"}).finish()
-    fated = skew_join(fated, thin, "mer_parent", "left")
+    walk = climb_activities(nodes, {"doomed": "lower.doomed OR upper.doomed"})
+    fated = skew_join(walk.finish(as_nodes(named)), thin, "mer_parent", "left")
     return fated.join(thin.toDF("mer_node", "reshaped"), "mer_node", "left").selectExpr(
         *ACTIVITY_KEY, "m_id", "child_count", "doomed OR may_fold AS changing", "reshaped"
     )

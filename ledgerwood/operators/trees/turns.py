@@ -16,6 +16,7 @@ PATH, SEAT, CALL = range(3)
 
 _COLUMNS = SCHEMAS["activities"].names
 _STATE = ("children_sum", "child_count", "bereft")
+_CHANGES = (*_STATE, "fin", "mark", "marked_by")
 
 
 @dataclass(eq=False, kw_only=True)
@@ -25,6 +26,8 @@ class _Activity(Budget):
     children: set["_Activity"] = field(default_factory=set)
     bereft: bool = False
     mark: str | None = None
+    # The request that set the mark.
+    marked_by: int | None = None
 
     @property
     def m_id(self) -> int:
@@ -101,7 +104,7 @@ class _Turns:
     def delete_node(self, call: tuple) -> None:
         target = self._target(call)
         _require(not target.loops(), "ancestors_loop")
-        target.mark = "dropped"
+        target.mark, target.marked_by = "dropped", call.request_id
         if parent := target.parent:
             parent.bereft = True
             parent.children.remove(target)
@@ -109,7 +112,7 @@ class _Turns:
             parent.children_sum -= target.fin or 0
             if parent.child_count == 1:
                 lone = parent.children.pop()
-                lone.mark = "folded"
+                lone.mark, lone.marked_by = "folded", call.request_id
                 parent.child_count, parent.children_sum = lone.child_count, lone.children_sum
                 self.seating.move(lone.m_id, parent.m_id)
                 for child in lone.children:
@@ -154,8 +157,8 @@ class _Turns:
 
 
 def take_turns(rows: Iterator[tuple]) -> Iterator[dict]:
-    """Take paths, seats and calls, in that order; yield verdicts, activities and seat changes."""
-    turns = _Turns()
+    """Take paths, seats and calls, in that order; yield verdicts and all that they changed."""
+    turns, state_of, at_first = _Turns(), attrgetter(*_CHANGES), {}
     for role, records in groupby(rows, attrgetter("role")):
         for record in records:
             if role == PATH:
@@ -170,8 +173,10 @@ def take_turns(rows: Iterator[tuple]) -> Iterator[dict]:
                 yield {"request_id": record.request_id, "obstacle": obstacle}
         if role == PATH:
             for activity in turns.activities.values():
+                at_first[activity] = state_of(activity)
                 if parent := turns.activities.get(activity.row["mer_parent"]):
                     parent.adopt(activity)
     for activity in turns.activities.values():
-        yield activity.row | {name: getattr(activity, name) for name in (*_STATE, "fin", "mark")}
+        if (state := state_of(activity)) != at_first.get(activity):
+            yield activity.row | dict(zip(_CHANGES, state))
     yield from turns.seating.changes()

@@ -114,3 +114,33 @@ def test_waves_equal_one_call_after_the_other(run):
     assert dict(outcomes.collect()) == plain.replay(plain.log)
     assert_same_forest(stored_forest(run.store), plain)
     assert sum("rest_activities" in commit.schemas for commit in run.store.commits()) == 1
+
+
+def replay_a_crowd_that_thins_late(wave_size: int, spark, _: str, out_dir: str):
+    *doomed, survivor = outline("4", *["4.1"] * 30, "5", fin=Decimal(10))
+    log = []
+    for _ in range(3):
+        log += [call("delete_node", "4.1"), call("set_budget", "4.1", fin=Decimal(1))]
+    log += [call("delete_node", "4"), call("set_budget", "4.1", fin=Decimal(4))]
+    data_dir = write_tables(
+        Path(out_dir, "input"),
+        activities=[*doomed, survivor | {"mer_code": "4.1"}],
+        activity_requests=in_order(*log),
+    )
+    return tree_request_replay(spark, data_dir, wave_size, out_dir)
+
+
+@pytest.mark.parametrize(
+    ("run", "waves"),
+    [
+        ((partial(replay_a_crowd_that_thins_late, wave_size), "empty"), waves)
+        for wave_size, waves in [(31, 1), (30, 2)]
+    ],
+    ids=["the crowd fits a task", "the crowd is too large"],
+    indirect=["run"],
+)
+def test_calls_on_a_crowd_do_not_each_cost_a_wave(run, waves):
+    assert [(row["mer_code"], row["fin"]) for row in run.rows] == [("4.1", 4)]
+    reasons = [row.reason for row in sorted(run.store.read_all("outcomes").collect())]
+    assert reasons == ["activity_ambiguous"] * 6 + ["ok"] * 2
+    assert sum(commit.label == "wave" for commit in run.store.commits()) == waves
