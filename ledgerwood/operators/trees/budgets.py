@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.money import exact_sum, or_zero
 from ledgerwood.operators.hierarchy import climb
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.operators.joins import skew_join, sparse_join
 from ledgerwood.operators.trees.forest import DERIVED, TOTAL, Forest, families, is_fixed, leaves
-from ledgerwood.operators.trees.structure import as_nodes, climb_activities
+from ledgerwood.operators.trees.structure import activities_around, as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage
 
 
@@ -76,36 +76,39 @@ def headroom(activities: DataFrame) -> DataFrame:
     )
 
 
-def rollup(activities: DataFrame) -> DataFrame:
-    """Derived budgets recomputed from the leaves up, and their drift from the stored amounts.
+def _with_rolled_fin(activities: DataFrame) -> DataFrame:
+    """Add ``rolled_fin``: each budget after the derived ones are recomputed from the leaves up.
 
     A derived budget loses its own slack and whatever its derived children lose. So the slack is
-    summed over each connected stretch of derived activities.
+    summed over each connected stretch of derived activities, and only stale budgets and those
+    above them can change.
     """
-    derived = stage(
-        as_nodes(_inner_with_slack(activities))
-        .where(F.col("type_fin") == DERIVED)
-        .select("node", "up", "slack")
-        .join(climb_activities(activities).loop_nodes(), "node", "left_anti")
-    )
+    derived = as_nodes(_inner_with_slack(activities)).where(F.col("type_fin") == DERIVED)
+    derived = stage(derived.selectExpr("node", "up", "slack", "fin IS NULL AS unset"))
+    stale = derived.where("slack <> 0 OR unset").selectExpr("node AS mer_node")
+    walk = climb_activities(activities_around(activities, stale))
+    concerned = derived.join(walk.nodes.select("node"), "node", "left_semi")
+    derived = stage(concerned.join(walk.loop_nodes(), "node", "left_anti"))
     below = climb(derived).gather(exact_sum("slack", 4).alias("slack")).toDF("node", "slack_below")
-    losses = derived.join(below, "node", "left").select(
-        F.col("node").alias("mer_node"), (F.col("slack") + or_zero("slack_below")).alias("loss")
-    )
+    loss = (F.col("slack") + or_zero("slack_below")).alias("loss")
+    losses = derived.join(below, "node", "left").select("node", "unset", loss)
+    losses = stage(losses.where("loss <> 0 OR unset").selectExpr("node AS mer_node", "loss"))
     rolled = F.coalesce(or_zero("fin") - F.col("loss"), "fin").cast(TOTAL)
-    return activities.join(losses, "mer_node", "left").select(
-        "m_id",
-        "fin",
-        rolled.alias("rolled_fin"),
-        (rolled - F.col("fin")).cast(TOTAL).alias("drift"),
-    )
+    return sparse_join(activities, losses, "mer_node").withColumn("rolled_fin", rolled)
+
+
+def rollup(activities: DataFrame) -> DataFrame:
+    """Derived budgets recomputed from the leaves up, and their drift from the stored amounts."""
+    drift = (F.col("rolled_fin") - F.col("fin")).cast(TOTAL).alias("drift")
+    return _with_rolled_fin(activities).select("m_id", "fin", "rolled_fin", drift)
 
 
 def with_rolled_budgets(activities: DataFrame, rolled: DataFrame) -> DataFrame:
     """The activities with the budgets that ``rollup`` recomputed."""
-    fin = F.col("rolled_fin").cast(activities.schema["fin"].dataType)
-    amounts = rolled.select("m_id", fin.alias("fin"))
-    return activities.drop("fin").join(amounts, "m_id").select(*activities.columns)
+    changed = stage(rolled.where("NOT rolled_fin <=> fin").select("m_id", "rolled_fin"))
+    fin = F.coalesce(F.col("rolled_fin").cast(activities.schema["fin"].dataType), "fin")
+    funded = sparse_join(activities, changed, "m_id").withColumn("fin", fin)
+    return funded.select(*activities.columns)
 
 
 def member_budget_by_year(forest: Forest) -> DataFrame:

@@ -29,9 +29,10 @@ from ledgerwood.operators.trees.requests import (
     OTHER_KEY,
     activity_index,
     look_up,
+    named_activities,
     of_kind,
 )
-from ledgerwood.operators.trees.structure import as_nodes, climb_activities
+from ledgerwood.operators.trees.structure import activities_around, as_nodes, climb_activities
 from ledgerwood.sources.scratch import stage
 
 CAPS = ("allowed", "headroom")
@@ -63,10 +64,13 @@ def years_within(asked: dict, parent: dict) -> dict:
 def _resolve(activities: DataFrame, requests: DataFrame, refuse_loops: bool) -> DataFrame:
     """The requests with the status of their key, and their parent if it is already stored."""
     if refuse_loops:
-        index = activity_index(climb_activities(activities).finish())
+        holders = climb_activities(activities).finish()
     else:
-        index = activity_index(activities.withColumn("loop", F.lit(None).cast("long")))
-    calls = look_up(of_kind(requests, "add_node"), index, ACTIVITY_KEY, "status")
+        holders = activities.withColumn("loop", F.lit(None).cast("long"))
+    calls = of_kind(requests, "add_node")
+    holders = named_activities(holders, calls.select(*ACTIVITY_KEY).union(calls.select(*OTHER_KEY)))
+    index = stage(activity_index(holders.select(*ACTIVITY_KEY, "mer_node", "loop")))
+    calls = look_up(calls, index, ACTIVITY_KEY, "status")
     parent = ["mer_node AS mer_parent", "loop"]
     return stage(look_up(calls, index, OTHER_KEY, "parent_status", *parent))
 
@@ -97,10 +101,11 @@ def _classify(calls: DataFrame, ids: FreeIds) -> DataFrame:
     return stage(skew_join(calls, parents, "parent_call", "left").withColumn("mer_parent", parent))
 
 
-def _stored_parents(forest: Forest, ceilings: Ceilings, calls: DataFrame) -> DataFrame:
+def _stored_parents(forest: Forest, calls: DataFrame) -> DataFrame:
     """The legacy of each stored activity that a request names as its parent."""
-    activities = forest.activities
-    named = activities.join(calls.selectExpr("mer_parent AS mer_node").distinct(), "mer_node")
+    parents = stage(calls.selectExpr("mer_parent AS mer_node").distinct())
+    named = forest.activities.join(parents, "mer_node")
+    ceilings = Ceilings(activities_around(forest.activities, parents))
     members = (
         forest.links.groupBy(F.col("mer_id").alias("m_id"))
         .agg(F.count("*").alias("links"), F.count("usr_id").alias("users"))
@@ -201,14 +206,13 @@ def add_nodes(
     if cap not in CAPS:
         raise ValueError(f"cap must be one of {', '.join(CAPS)}")
     spark, columns = requests.sparkSession, forest.activities.columns
-    resolved, ceilings, ids = concurrently(
+    resolved, ids = concurrently(
         spark,
         lambda: _resolve(forest.activities, requests, refuse_loops=cap == "headroom"),
-        lambda: Ceilings(forest.activities),
         lambda: ids or FreeIds.after(forest),
     )
     calls, stored = concurrently(
-        spark, lambda: _classify(resolved, ids), lambda: _stored_parents(forest, ceilings, resolved)
+        spark, lambda: _classify(resolved, ids), lambda: _stored_parents(forest, resolved)
     )
     accepted = calls.where("m_id IS NOT NULL").select("request_id", *columns)
     settled = _settle(accepted, stored, forest, wave_size)

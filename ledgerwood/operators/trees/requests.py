@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.operators.joins import skew_join
+from ledgerwood.operators.joins import key_hashes, sift, skew_join
 
 ACTIVITY_KEY = ("mer_name", "mer_code")
 OTHER_KEY = ("other_name", "other_code")
@@ -34,6 +34,11 @@ def activity_index(activities: DataFrame) -> DataFrame:
     return _index(activities, ACTIVITY_KEY)
 
 
+def named_activities(activities: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every holder of the names and codes in ``keys``, and hardly any other activity."""
+    return sift(activities, ACTIVITY_KEY, key_hashes(keys.dropna()))
+
+
 def user_index(persons: DataFrame) -> DataFrame:
     return _index(persons.select("user_name", "person_id"), ["user_name"])
 
@@ -50,7 +55,8 @@ def look_up(
 
 def resolve_activity(requests: DataFrame, activities: DataFrame, *columns: str) -> DataFrame:
     """Add the ``status`` of each request's activity, and its ``columns`` where that is ok."""
-    return look_up(requests, activity_index(activities), ACTIVITY_KEY, "status", *columns)
+    index = activity_index(named_activities(activities, requests.select(*ACTIVITY_KEY)))
+    return look_up(requests, index, ACTIVITY_KEY, "status", *columns)
 
 
 def resolve_user(requests: DataFrame, users: DataFrame, prefix: str = "") -> DataFrame:

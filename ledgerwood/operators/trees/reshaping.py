@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.text import last_segment, or_empty
 from ledgerwood.functions.verdicts import first_that_applies
-from ledgerwood.operators.joins import skew_join, union_all
+from ledgerwood.operators.joins import skew_join, sparse_join, union_all
 from ledgerwood.operators.running import numbered
 from ledgerwood.operators.trees.forest import Forest, families, relink
 from ledgerwood.operators.trees.requests import of_kind, outcomes, resolve_activity, unresolved
-from ledgerwood.operators.trees.structure import climb_activities
+from ledgerwood.operators.trees.structure import activities_around, climb_activities
 from ledgerwood.sources.scratch import stage
 
 _MARKS = ("dropped", "folded", "recodes")
@@ -81,7 +81,7 @@ def _remaining(activities: DataFrame, fates: DataFrame) -> DataFrame:
         "mer_code": F.coalesce("new_code", "mer_code"),
         "mer_parent": F.coalesce("new_parent", "mer_parent"),
     }
-    staying = activities.join(news, "mer_node", "left").where("_goes IS NOT TRUE")
+    staying = sparse_join(activities, news, "mer_node").where("_goes IS NOT TRUE")
     return staying.withColumns(changes).select(*activities.columns)
 
 
@@ -104,26 +104,25 @@ def remove_subtrees(forest: Forest, targets: DataFrame) -> tuple[Forest, DataFra
     """
     activities = forest.activities
     targets = targets.select("mer_node", "mer_parent").distinct()
-    survivors = activities.join(targets, "mer_node", "left_anti")
-    bereft = (
-        targets.select("mer_parent")
-        .distinct()
-        .join(activities.selectExpr("mer_node AS mer_parent"), "mer_parent", "left_semi")
-    )
-    lone = _only_children(skew_join(survivors, bereft, "mer_parent", "left_semi"))
+    parents = stage(targets.select("mer_parent").distinct())
+    siblings = skew_join(activities, parents, "mer_parent", "left_semi")
+    bereft = activities.selectExpr("mer_node AS mer_parent").join(parents, "mer_parent", "semi")
+    survivors = siblings.join(targets, "mer_node", "left_anti")
+    lone = _only_children(survivors).join(bereft, "mer_parent", "left_semi")
     marked = {"dropped": targets, "folded": lone, "recodes": bereft.toDF("mer_node")}
     marks = stage(
         union_all(rows.selectExpr("mer_node", f"'{mark}' AS mark") for mark, rows in marked.items())
     )
     # After folding, a repaired parent's children all come from one family, so it can be ranked now.
-    repaired = marks.where("mark <> 'dropped'").selectExpr("mer_node AS mer_parent")
+    repaired = stage(marks.where("mark <> 'dropped'").selectExpr("mer_node AS mer_parent"))
     renumbered = (
         skew_join(activities, repaired, "mer_parent", "left_semi")
         .join(marks.where("mark = 'dropped'"), "mer_node", "left_anti")
         .select("m_id", "mer_node", "mer_parent", "mer_code")
     )
+    concerned = activities_around(activities, marks, below=True)
     marks = union_all([marks, _with_position(stage(renumbered))])
-    fates = stage(_fates(_with_marks(activities, marks)))
+    fates = stage(_fates(_with_marks(concerned, marks)))
     return _rebuild(forest, fates), fates.where("is_target AND dropped").select("mer_node")
 
 

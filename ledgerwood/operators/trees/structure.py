@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwood.concurrency import concurrently
 from ledgerwood.functions.money import or_zero
 from ledgerwood.functions.verdicts import first_that_applies
-from ledgerwood.operators.hierarchy import Climb, climb
+from ledgerwood.operators.hierarchy import Climb, around, climb
 from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.trees.forest import (
     DERIVED,
@@ -33,6 +33,12 @@ def climb_activities(activities: DataFrame, folds: Mapping[str, str] | None = No
     return climb(as_nodes(activities), folds, label="m_id")
 
 
+def activities_around(activities: DataFrame, starts: DataFrame, below: bool = False) -> DataFrame:
+    """All that a climb needs for each ``mer_node`` of ``starts``, or also for those ``below``."""
+    starts = starts.selectExpr("mer_node AS node")
+    return around(as_nodes(activities), starts, below).drop("node", "up")
+
+
 def _with_loop_flag(rows: DataFrame, walk: Climb) -> DataFrame:
     flagged = rows.join(walk.loop_nodes().withColumn("on_loop", F.lit(True)), "node", "left")
     return flagged.withColumn("on_loop", F.isnotnull("on_loop"))
