@@ -9,6 +9,7 @@ Spark plans as a join, so a call costs no scan per row and no Python. The answer
 
 The subqueries match with ``<=>`` although their tables have no null key. Spark then shuffles both
 sides of the join afresh, which is what adaptive execution needs to split a much-named activity.
+All calls of a statement share one shuffle of the facts.
 """
 
 from typing import NamedTuple
@@ -16,21 +17,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.functions.money import or_zero
 from ledgerwood.operators.joins import skew_join
 from ledgerwood.operators.trees.budgets import Ceilings, own_cap
 from ledgerwood.operators.trees.forest import (
     BUDGET,
     TOTAL,
     Forest,
+    families,
+    is_fixed,
     with_children,
     with_link_counts,
-    with_parent,
-    with_sibling_sum,
 )
 from ledgerwood.operators.trees.requests import ACTIVITY_KEY, activity_index, user_index
-from ledgerwood.sources.scratch import staging_scope
+from ledgerwood.sources.scratch import stage, staging_scope
 from ledgerwood.sources.store import Store
 
+_PARENT_TERMS = ("m_id", "fin", "year_start", "year_stop")
+_FACTS = (
+    *("m_id", "child_count", "link_count", "sibling_sum", "children_sum", "fixed_id", "cap"),
+    *(f"parent_{name}" for name in _PARENT_TERMS),
+)
+
 
 class _Function(NamedTuple):
     """``answer`` is SQL over the arguments and the activity's facts, which are null without one."""
@@ -45,15 +53,15 @@ def _or_zero(fact: str) -> str:
 
 
 def _year_within_parent(bound: str) -> _Function:
-    start, stop = "a.parent.year_start", "a.parent.year_stop"
+    start, stop = "a.parent_year_start", "a.parent_year_stop"
     fits = f"{start} IS NULL OR {stop} IS NULL OR asked BETWEEN {start} AND {stop}"
-    return _Function("INT", f"IF(a.is_unique, IF({fits}, asked, a.parent.{bound}), NULL)", "INT")
+    return _Function("INT", f"IF(a.is_unique, IF({fits}, asked, a.parent_{bound}), NULL)", "INT")
 
 
 FUNCTIONS = {
     "activity_exists": _Function("BOOLEAN", "a.is_unique IS NOT NULL"),
     "activity_id": _Function("BIGINT", "a.m_id"),
-    "activity_parent_id": _Function("BIGINT", "a.parent.m_id"),
+    "activity_parent_id": _Function("BIGINT", "a.parent_m_id"),
     "activity_is_leaf": _Function("BOOLEAN", "a.is_unique IS NOT NULL AND a.child_count = 0"),
     "activity_child_count": _Function("BIGINT", _or_zero("a.child_count")),
     "activity_member_count": _Function("BIGINT", _or_zero("a.link_count")),
@@ -70,7 +78,7 @@ FUNCTIONS = {
     ),
     "activity_sibling_sum": _Function(TOTAL, _or_zero("a.sibling_sum")),
     "activity_children_sum": _Function(TOTAL, _or_zero("a.children_sum")),
-    "activity_parent_fin": _Function(BUDGET, "IF(NOT a.is_unique, NULL, nvl(a.parent.fin, 0))"),
+    "activity_parent_fin": _Function(BUDGET, "IF(NOT a.is_unique, NULL, nvl(a.parent_fin, 0))"),
     "activity_fixed_id": _Function("BIGINT", "a.fixed_id"),
     "activity_allowed_amount": _Function(
         TOTAL, "IF(a.is_unique, IF(asked > a.cap, a.cap, asked), NULL)", TOTAL
@@ -80,16 +88,39 @@ FUNCTIONS = {
 }
 
 
+def _shared_by_siblings(activities: DataFrame) -> DataFrame:
+    """Per ``mer_parent`` its children's total and, if it exists, its own terms and its ceiling."""
+    totals = stage(families(activities).select("mer_node", "children_sum"))
+    parents = activities.select("mer_node", "mer_parent", "type_fin", *_PARENT_TERMS)
+    parents = stage(totals.join(parents, "mer_node", "left"))
+    return (
+        Ceilings(parents)
+        .attach(parents)
+        .select(
+            F.col("mer_node").alias("mer_parent"),
+            F.col("children_sum").alias("family_sum"),
+            *(F.col(name).alias(f"parent_{name}") for name in _PARENT_TERMS),
+            "fixed_id",
+            "fixed_fin",
+            "distance",
+        )
+    )
+
+
 def _profiles(forest: Forest) -> DataFrame:
-    """One row per name and code, with a struct of all that the functions ask."""
-    activities = forest.activities
-    rows = with_link_counts(with_children(activities), forest.links)
-    rows = with_sibling_sum(Ceilings(activities).attach(rows), activities)
-    rows = with_parent(rows, activities, "m_id", "fin", "year_start", "year_stop")
-    facts = "m_id parent child_count link_count sibling_sum children_sum fixed_id cap".split()
-    index = activity_index(rows.withColumn("cap", own_cap()).select(*ACTIVITY_KEY, *facts))
-    profiles = index.select(*ACTIVITY_KEY, F.struct("is_unique", *facts).alias("facts"))
-    return profiles.dropna(subset=ACTIVITY_KEY)
+    """One row per name and code, with all that the functions ask."""
+    rows = with_link_counts(with_children(forest.activities), forest.links)
+    rows = skew_join(rows, _shared_by_siblings(forest.activities), "mer_parent", "left")
+    rows = rows.withColumns(
+        {
+            "sibling_sum": or_zero(F.col("family_sum") - or_zero("fin")),
+            "fixed_id": F.when(is_fixed(), F.col("m_id")).otherwise(F.col("fixed_id")),
+            "fixed_fin": F.when(is_fixed(), F.col("fin")).otherwise(F.col("fixed_fin")),
+            "distance": F.when(is_fixed(), 0).otherwise(F.col("distance") + 1),
+        }
+    )
+    rows = rows.withColumn("cap", own_cap()).dropna(subset=ACTIVITY_KEY)
+    return activity_index(rows.select(*ACTIVITY_KEY, *_FACTS))
 
 
 def install_functions(forest: Forest, persons: DataFrame) -> None:
@@ -111,10 +142,13 @@ def install_functions(forest: Forest, persons: DataFrame) -> None:
     def define(head: str, returns: str, body: str) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURNS {returns} RETURN {body}")
 
-    facts = tables.read("profiles").schema["facts"].dataType.simpleString()
-    found = "(SELECT first(facts) FROM {profiles} WHERE mer_name <=> name AND mer_code <=> code)"
+    facts = tables.read("profiles").drop(*ACTIVITY_KEY).schema
+    fields = ", ".join(f"max({fact}) AS {fact}" for fact in facts.names)
+    match = f"FROM {views['profiles']} WHERE mer_name <=> name AND mer_code <=> code"
+    # Calls share a shuffle only if they read the same plain columns. The array prevents pruning.
+    found = f"element_at(array((SELECT struct({fields}) {match})), 1)"
     for name, (returns, answer, argument) in FUNCTIONS.items():
         declared = "name STRING, code STRING" + (f", asked {argument}" if argument else "")
         passed = "name, code" + (", asked" if argument else "")
-        define(f"_{name}(a {facts}, {declared})", returns, answer.format(**views))
-        define(f"{name}({declared})", returns, f"_{name}({found.format(**views)}, {passed})")
+        define(f"_{name}(a {facts.simpleString()}, {declared})", returns, answer.format(**views))
+        define(f"{name}({declared})", returns, f"_{name}({found}, {passed})")

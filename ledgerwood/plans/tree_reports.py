@@ -10,23 +10,34 @@ from ledgerwood.operators.trees.sql_functions import install_functions
 from ledgerwood.sources.store import Store
 from ledgerwood.sources.tables import read_table, read_tables
 
+# The ten calls that take only a name and code run once per distinct pair, on rows that are dealt as
+# their null-safe joins need them. Spark copies the arguments of all calls in a select list before
+# it joins for the first; one call per step keeps those copies out of the shuffles.
 _PREVIEW = """
-SELECT request_id,
-       activity_exists(mer_name, mer_code) AS node_exists,
-       activity_id(mer_name, mer_code) AS m_id,
-       activity_parent_id(mer_name, mer_code) AS parent_id,
-       activity_is_leaf(mer_name, mer_code) AS is_leaf,
-       activity_child_count(mer_name, mer_code) AS child_count,
-       activity_member_count(mer_name, mer_code) AS member_count,
-       activity_has_member(mer_name, mer_code, user_name) AS is_member,
-       activity_sibling_sum(mer_name, mer_code) AS sibling_sum,
-       activity_children_sum(mer_name, mer_code) AS children_sum,
-       activity_parent_fin(mer_name, mer_code) AS parent_fin,
-       activity_fixed_id(mer_name, mer_code) AS fixed_id,
-       activity_allowed_amount(mer_name, mer_code, fin) AS allowed,
-       activity_start_year(mer_name, mer_code, year_start) AS year_start,
-       activity_stop_year(mer_name, mer_code, year_stop) AS year_stop
+WITH answers AS (
+    FROM {requests}
+    |> SELECT DISTINCT mer_name AS name, mer_code AS code
+    |> DISTRIBUTE BY coalesce(name, ''), isnull(name), coalesce(code, ''), isnull(code)
+    |> EXTEND activity_exists(name, code) AS node_exists
+    |> EXTEND activity_id(name, code) AS m_id
+    |> EXTEND activity_parent_id(name, code) AS parent_id
+    |> EXTEND activity_is_leaf(name, code) AS is_leaf
+    |> EXTEND activity_child_count(name, code) AS child_count
+    |> EXTEND activity_member_count(name, code) AS member_count
+    |> EXTEND activity_sibling_sum(name, code) AS sibling_sum
+    |> EXTEND activity_children_sum(name, code) AS children_sum
+    |> EXTEND activity_parent_fin(name, code) AS parent_fin
+    |> EXTEND activity_fixed_id(name, code) AS fixed_id
+)
 FROM {requests}
+|> EXTEND activity_has_member(mer_name, mer_code, user_name) AS is_member
+|> EXTEND activity_allowed_amount(mer_name, mer_code, fin) AS allowed
+|> EXTEND activity_start_year(mer_name, mer_code, year_start) AS start_year
+|> EXTEND activity_stop_year(mer_name, mer_code, year_stop) AS stop_year
+|> LEFT JOIN answers ON array(mer_name, mer_code) = array(name, code)
+|> SELECT request_id, node_exists, m_id, parent_id, is_leaf, child_count, member_count, is_member,
+          sibling_sum, children_sum, parent_fin, fixed_id, allowed,
+          start_year AS year_start, stop_year AS year_stop
 """
 
 

@@ -82,6 +82,19 @@ def test_calls_on_one_busy_activity_are_spread_over_tasks(tuned_spark):
     assert joins and all(joins), plan
 
 
+def test_calls_of_one_statement_share_one_shuffle_of_the_facts(tuned_spark):
+    session = tuned_spark({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    install(session, outline("1", "1.1", "1.2"))
+    answers = session.sql(
+        """SELECT activity_id(name, code), activity_parent_id(name, code),
+                  activity_child_count(name, code)
+           FROM VALUES ('plan', '1'), ('plan', '1.2') AS t(name, code)"""
+    )
+    assert sorted(answers.collect()) == [(0, None, 2), (2, 0, 0)]
+    plan = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert plan.count("- Exchange hashpartitioning(coalesce(mer_name") == 1, plan
+
+
 def test_installing_again_replaces_the_functions_of_that_session_only(spark, session):
     other, question = spark.newSession(), "SELECT activity_child_count('plan', '1')"
     for codes, children in ((["1", "1.1"], 1), (["1"], 0)):
